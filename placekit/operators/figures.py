@@ -1,0 +1,292 @@
+"""Checks of totals and percentages in aggregated data, and the population lines built on it.
+
+The checks read two arrays per row, so that they serve typed tables and raw files alike:
+
+* ``_totals``: each ``total_column`` with its ``components``, ``total`` and ``component_sum``.
+* ``_measures``: each column that may hold percentages, with ``column_name``,
+  ``is_numeric``, its ``value`` as text and that value's ``status``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, NumericType
+
+from placekit.functions.checks import (
+    adds_up,
+    findings,
+    numeric_percentage_status,
+    percentage_status,
+    row_sum,
+)
+from placekit.functions.text import contains_any, number, quoted
+from placekit.operators.frames import latest
+from placekit.operators.lookup import GROUP_ROWS, join_summary
+from placekit.operators.places import base_places, clean_places
+from placekit.sources.rules import Rules
+
+# Texts in a column's name that mark a total, a percentage, and anything bounded by 100.
+TOTAL_MARKERS = ("total", "sum")
+PERCENTAGE_MARKERS = ("%", "percent", "rate")
+SHARE_MARKERS = (*PERCENTAGE_MARKERS, "share")
+# A numeric column holds percentages if this share of a file's first values lie in 0 to 100.
+PROBED_VALUES = 10
+PROBE_PERCENT = 80
+# Plausible numbers of people per household.
+HOUSEHOLD_SIZES = (1, 15)
+
+_AREA = ["district", "subcounty", "parish"]
+_NO_TOTALS = """CAST(array() AS array<struct<
+    total_column string, components array<string>, total bigint, component_sum bigint>>)"""
+_NO_MEASURES = """CAST(array() AS array<struct<
+    column_name string, is_numeric boolean, value string, status string>>)"""
+
+
+def find_totals(numeric_columns: list[str]) -> dict[str, list[str]]:
+    """Each total column's components: 'population_total' sums the other 'population' columns."""
+    totals = {}
+    for name in numeric_columns:
+        base = name.lower()
+        for marker in TOTAL_MARKERS:
+            base = base.replace(marker, "")
+        components = [
+            other for other in numeric_columns if other != name and base.strip("_") in other.lower()
+        ]
+        if base != name.lower() and components:
+            totals[name] = sorted(components)
+    return totals
+
+
+def _total(name: Column, components: Column, total: Column, component_sum: Column) -> Column:
+    return F.struct(
+        name.alias("total_column"),
+        components.alias("components"),
+        total.alias("total"),
+        component_sum.alias("component_sum"),
+    )
+
+
+def _measure(name: Column, is_numeric: Column, value: Column, status: Column) -> Column:
+    return F.struct(
+        name.alias("column_name"),
+        is_numeric.alias("is_numeric"),
+        value.cast("string").alias("value"),
+        status.alias("status"),
+    )
+
+
+def _numeric_columns(rows: DataFrame, kind: type = NumericType) -> list[str]:
+    fields = (field for field in rows.schema if isinstance(field.dataType, kind))
+    return [field.name for field in fields if field.name != "row_id"]
+
+
+def with_totals(rows: DataFrame, totals: dict[str, list[str]] | None = None) -> DataFrame:
+    """Add ``_totals`` to a typed table, found from its column names unless they are given."""
+    totals = find_totals(_numeric_columns(rows)) if totals is None else totals
+    fractional = _numeric_columns(rows, FractionalType)
+    rows = rows.withColumns({name: F.nanvl(quoted(name), F.lit(None)) for name in fractional})
+    entries = [
+        _total(F.lit(name), F.lit(parts), F.expr(f"{quoted(name)} + 0L"), row_sum(parts))
+        for name, parts in totals.items()
+    ]
+    return rows.withColumn("_totals", F.array(*entries) if entries else F.expr(_NO_TOTALS))
+
+
+def with_measures(rows: DataFrame) -> DataFrame:
+    """Add ``_measures`` to a typed table: its numbers, and texts that are named like shares."""
+    numeric = _numeric_columns(rows)
+    entries = []
+    for name in rows.columns:
+        value = F.col(quoted(name))
+        if name in numeric:
+            entries.append(_measure(F.lit(name), F.lit(True), value, numeric_percentage_status(value)))
+        elif any(marker in name.lower() for marker in SHARE_MARKERS):
+            entries.append(_measure(F.lit(name), F.lit(False), value, percentage_status(value)))
+    return rows.withColumn("_measures", F.array(*entries) if entries else F.expr(_NO_MEASURES))
+
+
+def with_record_figures(records: DataFrame) -> DataFrame:
+    """Add both arrays to raw records with ``header``, ``cells`` and per-column ``is_numeric``."""
+    columns = F.arrays_zip("header", "cells", "is_numeric")
+    figures = F.filter(columns, lambda column: column["is_numeric"])
+
+    def total(column: Column) -> Column:
+        stripped = F.regexp_replace(F.lower(column["header"]), "|".join(TOTAL_MARKERS), "")
+        parts = F.filter(
+            figures,
+            lambda other: (other["header"] != column["header"])
+            & F.contains(F.lower(other["header"]), F.btrim(stripped, F.lit("_ "))),
+        )
+        added = F.aggregate(
+            parts["cells"], F.lit(0.0), lambda so_far, cell: so_far + F.nvl(number(cell), F.lit(0))
+        )
+        return _total(column["header"], F.sort_array(parts["header"]), number(column["cells"]), added)
+
+    def measure(column: Column) -> Column:
+        cell = column["cells"]
+        return _measure(column["header"], column["is_numeric"], cell, percentage_status(cell))
+
+    def is_named(column: Column, markers: tuple[str, ...]) -> Column:
+        return contains_any(F.lower(column["header"]), markers)
+
+    totals = F.transform(F.filter(figures, lambda column: is_named(column, TOTAL_MARKERS)), total)
+    shares = F.filter(columns, lambda column: column["is_numeric"] | is_named(column, SHARE_MARKERS))
+    return records.withColumns(
+        {
+            "_totals": F.filter(totals, lambda entry: F.size(entry["components"]) > 0),
+            "_measures": F.transform(shares, measure),
+        }
+    )
+
+
+def row_verdicts() -> dict[str, Column]:
+    """``totals_ok`` and ``percentages_ok`` of a row with both arrays; never null."""
+
+    def misses(entry: Column) -> Column:
+        return ~adds_up(entry["total"], entry["component_sum"])
+
+    def strays(entry: Column) -> Column:
+        is_share = contains_any(F.lower(entry["column_name"]), SHARE_MARKERS)
+        return (entry["status"] != "valid") & is_share
+
+    return {
+        "totals_ok": F.size(F.filter("_totals", misses)) == 0,
+        "percentages_ok": F.size(F.filter("_measures", strays)) == 0,
+    }
+
+
+def check_totals(rows: DataFrame) -> DataFrame:
+    """One row per row and total with its ``difference``; ``passes`` is null without a total."""
+    totals = rows.select("row_id", "source_file", F.inline("_totals"))
+    total, component_sum = F.col("total"), F.col("component_sum")
+    return totals.withColumns(
+        {"difference": total - component_sum, "passes": adds_up(total, component_sum)}
+    )
+
+
+def totals_summary(checked: DataFrame) -> DataFrame:
+    """Per file and total column, the rows that passed, failed and were skipped."""
+    return checked.groupBy("source_file", "total_column", "components").agg(
+        F.expr("count_if(passes) AS passed"),
+        F.expr("count_if(NOT passes) AS failed"),
+        F.expr("count_if(passes IS NULL) AS skipped"),
+    )
+
+
+def failed_totals(checked: DataFrame) -> DataFrame:
+    """The totals that do not add up."""
+    return checked.where("NOT passes").drop("components", "passes")
+
+
+def percentage_columns(rows: DataFrame) -> DataFrame:
+    """Each file's percentage columns, found by name or by first values, with counts of all values."""
+    column = ["source_file", "column_name"]
+    cells = rows.select("row_id", "source_file", F.inline("_measures")).drop("value")
+    counts = cells.groupBy(*column).agg(
+        F.expr("count_if(status = 'valid') AS valid_values"),
+        F.expr("count_if(status = 'out_of_range') AS out_of_range"),
+        F.expr("count_if(status = 'bad_format') AS bad_format"),
+    )
+    # Spark applies a limit on row_number before the shuffle too, so a huge file sends
+    # only its first values from each task.
+    place = F.row_number().over(Window.partitionBy(*column).orderBy("row_id"))
+    probes = (
+        cells.where("is_numeric AND status IS NOT NULL")
+        .withColumn("place", place)
+        .where(F.col("place") <= PROBED_VALUES)
+        .groupBy(*column)
+        .agg(F.expr(f"100 * count_if(status = 'valid') >= {PROBE_PERCENT} * count(*) AS fits"))
+    )
+    judged = counts.join(probes, column, "left").select(
+        *column,
+        contains_any(F.lower("column_name"), PERCENTAGE_MARKERS).alias("by_name"),
+        F.coalesce("fits", F.lit(False)).alias("by_values"),
+        *counts.columns[2:],
+    )
+    return judged.where("by_name OR by_values")
+
+
+def bad_percentages(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each value of the :func:`percentage_columns` that is no number or out of range."""
+    cells = rows.select("row_id", "source_file", F.inline("_measures")).where("status != 'valid'")
+    flawed = columns.selectExpr(
+        "source_file", "column_name", "true AS counts", f"out_of_range + bad_format AS {GROUP_ROWS}"
+    ).where(F.col(GROUP_ROWS) > 0)
+    return (
+        join_summary(cells, flawed, ["source_file", "column_name"])
+        .where("counts")
+        .selectExpr("row_id", "source_file", "column_name", "value", "status AS issue")
+    )
+
+
+def current_area_lines(statistics: DataFrame, rules: Rules) -> DataFrame:
+    """The newest line per area (by base names) and year, for districts, subcounties and parishes."""
+    figures = statistics.select(
+        "row_id", "received_at", *_AREA, "year", "population_total", "households_total"
+    )
+    placed = base_places(clean_places(figures.where("year IS NOT NULL"), rules))
+    usable = placed.where("district IS NOT NULL AND (subcounty IS NOT NULL OR parish IS NULL)")
+    return latest(usable, [*_AREA, "year"])
+
+
+def check_rollups(lines: DataFrame) -> DataFrame:
+    """Compare each district and subcounty line with the sum of the lines one level down.
+
+    Every line is filed once as itself and once under its parent, so no join is needed.
+    """
+    roles = F.expr(
+        """inline(filter(array(
+            if(parish IS NULL, struct(subcounty AS unit, true AS is_own), NULL),
+            if(subcounty IS NULL, NULL,
+                struct(if(parish IS NULL, NULL, subcounty) AS unit, false AS is_own))
+        ), role -> role IS NOT NULL))"""
+    )
+    units = (
+        lines.select("district", "year", "population_total", roles)
+        .groupBy("district", "unit", "year")
+        .agg(
+            F.expr("bool_or(is_own) AS has_line"),
+            F.expr("sum(population_total) FILTER (WHERE is_own) AS reported"),
+            F.expr("count_if(NOT is_own) AS children"),
+            F.expr("sum(population_total) FILTER (WHERE NOT is_own) AS children_sum"),
+        )
+    )
+    agrees = adds_up(F.col("reported"), F.col("children_sum"))
+    return units.where("has_line").select(
+        "district",
+        F.coalesce("unit", F.lit("")).alias("subcounty"),
+        "year",
+        "reported",
+        "children",
+        "children_sum",
+        F.when(agrees, "ok").when(~agrees, "mismatch").otherwise("unchecked").alias("status"),
+    )
+
+
+def implausible_populations(lines: DataFrame) -> DataFrame:
+    """One row per line and ``issue``: not positive, a jump, or an odd household size."""
+    by_year = Window.partitionBy(*_AREA).orderBy("year")
+    series = lines.where("population_total IS NOT NULL").withColumn(
+        "previous_total", F.lag("population_total").over(by_year)
+    )
+    people, before, households = (
+        F.col(name).cast("bigint")
+        for name in ("population_total", "previous_total", "households_total")
+    )
+    fewest, most = (households * size for size in HOUSEHOLD_SIZES)
+    issues = findings(
+        {
+            "not_positive": people <= 0,
+            "jump": (people > 0) & (before > 0) & ((people > 2 * before) | (before > 2 * people)),
+            "household_size": (people > 0) & (households > 0) & ~people.between(fewest, most),
+        }
+    )
+    return series.select(
+        "row_id",
+        F.explode(issues).alias("issue"),
+        "year",
+        "population_total",
+        "previous_total",
+        "households_total",
+    )
