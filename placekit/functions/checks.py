@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placekit.functions.text import Text, is_present, number, quoted
+from placekit.functions.text import Text, built_once, is_present, number, quoted
 
 # The country's bounding box in degrees, limits included.
 LATITUDE_RANGE = (-1.5, 4.0)
@@ -18,6 +18,7 @@ QUALITY_THRESHOLD = 80
 Share = tuple[str, str]
 
 
+@built_once
 def coordinate_status(latitude: Text, longitude: Text) -> Column:
     """Judge two texts as 'valid', 'outside' the country, 'bad_format' or 'missing'."""
     north, east = number(latitude), number(longitude)
@@ -29,6 +30,7 @@ def coordinate_status(latitude: Text, longitude: Text) -> Column:
     )
 
 
+@built_once
 def percentage_status(text: Text) -> Column:
     """Judge a text as 'valid', 'out_of_range' or 'bad_format'; null if it is missing."""
     value = number(text)

@@ -9,10 +9,13 @@ from placekit.functions.text import (
     Text,
     blank_if_missing,
     blank_if_null,
+    built_once,
     camel_case,
+    is_plain,
     present,
     replace_each,
-    slug,
+    slug_of_any,
+    slug_of_plain,
     trim,
 )
 
@@ -33,13 +36,12 @@ SCHOOL_ABBREVIATIONS = {
 
 # What a name loses and what it spells out before it becomes an id.
 ID_PUNCTUATION = "'’\"`´.,;()[]{}"
-ID_EXPANSIONS = {
-    "&": "and",
-    "Sch ": "School ",
-    "Prim ": "Primary ",
-    "Sec ": "Secondary ",
-    "Jr ": "Junior ",
-    "Sr ": "Senior ",
+ID_SHORT_FORMS = {
+    "Sch": "School",
+    "Prim": "Primary",
+    "Sec": "Secondary",
+    "Jr": "Junior",
+    "Sr": "Senior",
 }
 
 # A text column is camel-cased if its name contains one of these.
@@ -50,6 +52,7 @@ PROPER_NAME_MARKERS = (
 VERBATIM_COLUMNS = ("facility_level",)
 
 
+@built_once
 def expand_school_name(text: Text) -> Column:
     """Camel-case a school name and spell out its abbreviations; '' if it is missing."""
     name = camel_case(text)
@@ -60,27 +63,36 @@ def expand_school_name(text: Text) -> Column:
     return blank_if_null(name)
 
 
-def plain_slug(text: Text) -> Column:
+@built_once
+def place_slug(text: Text) -> Column:
     """The slug of a text as written; 'unknown' if it is missing."""
-    return slug(blank_if_missing(text, UNKNOWN_SLUG))
+    return F.when(is_plain(text), slug_of_plain(text)).otherwise(
+        slug_of_any(blank_if_missing(text, UNKNOWN_SLUG))
+    )
 
 
+@built_once
 def name_slug(name: Text) -> Column:
     """The slug of a facility name without punctuation and with short forms spelled out."""
     bare = F.translate(trim(blank_if_missing(name, UNKNOWN_SLUG)), ID_PUNCTUATION, "")
-    return slug(replace_each(bare, ID_EXPANSIONS))
+    spelled_out = {"&": "and"} | {f"{short} ": f"{long} " for short, long in ID_SHORT_FORMS.items()}
+    return F.when(is_plain(name, except_after=ID_SHORT_FORMS), slug_of_plain(name)).otherwise(
+        slug_of_any(replace_each(bare, spelled_out))
+    )
 
 
+@built_once
 def facility_id(name: Text, place: Text) -> Column:
     """A readable id: "St. Abo's Sec School" in 'Lek' gives 'st-abos-secondary-school_lek'."""
-    return F.concat_ws("_", name_slug(name), plain_slug(place))
+    return F.concat_ws("_", name_slug(name), place_slug(place))
 
 
 def migrated_id(name: Text, subcounty: Text) -> Column:
     """The id that the migration gives: from both texts as stored, so "Abo's" becomes 'abo-s'."""
-    return F.concat_ws("_", plain_slug(name), plain_slug(subcounty))
+    return F.concat_ws("_", place_slug(name), place_slug(subcounty))
 
 
+@built_once
 def facility_level(text: Text) -> Column:
     """A level in capitals without white space ('hc II' gives 'HCII'); null if missing."""
     return F.upper(F.regexp_replace(present(text), r"(?U)\s++", ""))

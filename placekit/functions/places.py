@@ -11,7 +11,9 @@ from placekit.functions.text import (
     Text,
     any_of,
     blank_if_null,
+    built_once,
     camel_case,
+    column,
     contains_any,
     mapped,
     replace_each,
@@ -22,6 +24,8 @@ from placekit.functions.text import (
 )
 
 LEVELS = ("district", "subcounty", "parish", "village")
+# The levels whose base name can differ from their name.
+QUALIFIED_LEVELS = ("subcounty", "parish")
 COUNTRY_CODE = "UG"
 UNKNOWN_ABBREVIATION = "UNK"
 UNKNOWN_CODE = "UG.UNK.UNK"
@@ -71,33 +75,41 @@ def level_name(depth: Column) -> Column:
     return F.element_at(F.lit(list(LEVELS)), depth)
 
 
+@built_once
 def place_name(text: Text) -> Column:
     """The standard spelling of a place name; null if it is missing."""
     return replace_each(camel_case(text), {"Towncouncil": "Town Council"})
 
 
 def resolve_alias(district: Text, aliases: Mapping[str, str]) -> Column:
-    """Replace a standard-spelled district by the district it is an alias of."""
-    return F.coalesce(camel_case(mapped(district, aliases)), district)
+    """Replace a standard-spelled district by the (camel-cased) district it is an alias of."""
 
+    def camel_cased(target: str) -> str:
+        words = target.split()
+        return " ".join(w if len(w) <= 3 and w == w.upper() else w.capitalize() for w in words)
 
-def base_name(name: Text, level: str) -> Text:
-    """The name under which the hierarchy stores and matches a place.
+    targets = {alias: camel_cased(target) for alias, target in aliases.items()}
+    return F.coalesce(mapped(district, targets), district)
+
+
+@built_once
+def base_name(name: Text, level: str) -> Column:
+    """The name under which the hierarchy stores and matches a place, given its trimmed name.
 
     'Abo Subcounty' and 'SC Abo' are both 'Abo', while 'Abo TC' becomes
     'Abo Town Council' and stays a different place.
     """
     if level == "parish":
-        return trim(F.regexp_replace(trim(name), r" [Pp]arish\z", ""))
-    if level != "subcounty":
-        return name
-    spelled_out = replace_each(
-        trim(name),
-        {f" {form}": " Town Council" for form in TOWN_COUNCIL_FORMS}
-        | {f"{form} ": "Town Council " for form in TOWN_COUNCIL_FORMS},
-    )
-    qualified = rf"(?s)\A(?:(.*){any_of(SUBCOUNTY_ENDINGS)}|{any_of(SUBCOUNTY_BEGINNINGS)}(.*))\z"
-    return trim(F.regexp_replace(spelled_out, qualified, "$1$2"))
+        bare = F.regexp_replace(name, r" [Pp]arish\z", "")
+    elif level == "subcounty":
+        short = any_of(TOWN_COUNCIL_FORMS)
+        bare = F.regexp_replace(name, f" {short}", " Town Council")
+        bare = F.regexp_replace(bare, f"{short} ", "Town Council ")
+        ending, beginning = any_of(SUBCOUNTY_ENDINGS), any_of(SUBCOUNTY_BEGINNINGS)
+        bare = F.regexp_replace(bare, rf"(?s)\A(?:(.*){ending}|{beginning}(.*))\z", "$1$2")
+    else:
+        return column(name)
+    return F.when(F.contains(name, F.lit(" ")), trim(bare)).otherwise(column(name))
 
 
 def base_path(names: Sequence[Text]) -> Column:
@@ -105,6 +117,7 @@ def base_path(names: Sequence[Text]) -> Column:
     return F.array(*(base_name(name, level) for name, level in zip(names, LEVELS)))
 
 
+@built_once
 def strip_qualifiers(text: Text, level: str) -> Column:
     """Camel-case a place name and delete its level's qualifiers; '' if it is missing."""
     stripped = replace_each(camel_case(text), dict.fromkeys(QUALIFIERS[level], ""))

@@ -1,7 +1,8 @@
 """White space, missing values, numbers, letter case and slugs.
 
-Everything here is a built-in Spark expression. Patterns use possessive quantifiers,
-so that a pasted remark of any length is matched in linear time.
+Everything here is a built-in Spark expression. Most values arrive clean, so the costly
+rewrites stand behind one anchored match that lets such values pass. Patterns use
+possessive quantifiers, so that a pasted remark of any length is matched in linear time.
 """
 
 from __future__ import annotations
@@ -9,8 +10,8 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
-from collections.abc import Iterable, Mapping
-from functools import cache, reduce
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache, lru_cache, reduce, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,13 +26,31 @@ WHITE_SPACE = (
 # What people and spreadsheet exports write for "no value", in any case.
 MISSING_WORDS = ("na", "n/a", "nan", "none", "null")
 
-_MISSING = rf"(?U)\A\s*+(?i:{'|'.join(MISSING_WORDS)})?\s*+\z"
+_MISSING_WORD = f"(?i:{'|'.join(MISSING_WORDS)})"
+_MISSING = rf"(?U)\A\s*+{_MISSING_WORD}?\s*+\z"
 _NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 _SHORT_CAPITALS = r"(?<![^ ])([^ \p{Ll}])([^ \p{Ll}])([^ \p{Ll}]?)(?![^ ])"
-_CAMEL_CASED = r"\A(?:(?:[A-Z][a-z.'’\p{Ll}-]++|[A-Z0-9/&]{1,3}+)(?: (?!\z)|\z))++\z"
+_CAMEL_WORD = r"(?:[A-Z][a-zà-öø-ÿ.'’-]++|[A-Z0-9/&]{1,3}+)"
+_CAMEL_CASED = rf"\A(?!{_MISSING_WORD}\z){_CAMEL_WORD}(?: {_CAMEL_WORD})*+\z"
 _EXACT_DOUBLE_LIMIT = 2.0**53
 
 
+def built_once(builder: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember the expression that a function builds for given column names.
+
+    Each node of an expression costs several calls into the JVM, and jobs apply the same
+    large expressions to the same names again and again.
+    """
+    remembering = lru_cache(maxsize=1024)(builder)
+
+    @wraps(builder)
+    def build(*arguments):
+        by_name = all(isinstance(argument, str) for argument in arguments)
+        return (remembering if by_name else builder)(*arguments)
+
+    return build
+
+
 def column(text: Text) -> Column:
     """Accept a column or its name."""
     return F.col(text) if isinstance(text, str) else text
@@ -82,52 +101,62 @@ def mapped(text: Text, mapping: Mapping[str, str]) -> Column:
     return F.try_element_at(F.expr(f"map({entries})"), text)
 
 
+@built_once
 def trim(text: Text) -> Column:
     """Remove Unicode white space at both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+@built_once
 def squeeze(text: Text) -> Column:
     """Trim, and make each inner run of white space one space."""
     return F.trim(F.regexp_replace(text, r"(?U)\s++", " "))
 
 
+@built_once
 def present(text: Text) -> Column:
     """The text as written, or null if it is blank or a word for "no value"."""
     return F.when(matches(text, _MISSING), None).otherwise(column(text))
 
 
+@built_once
 def is_present(text: Text) -> Column:
     """Whether the text holds a value; never null."""
     return F.equal_null(matches(text, _MISSING), F.lit(False))
 
 
+@built_once
 def blank_if_null(text: Text) -> Column:
     """The text, or '' for null."""
     return F.coalesce(text, F.lit(""))
 
 
+@built_once
 def blank_if_missing(text: Text, filler: str = "") -> Column:
     """The text as written, or the filler if it holds no value."""
     return F.coalesce(F.regexp_replace(text, _MISSING, filler), F.lit(filler))
 
 
+@built_once
 def comparison_form(text: Text) -> Column:
     """Lower case with single spaces, for comparing free text; null if missing."""
     return F.lower(squeeze(present(text)))
 
 
+@built_once
 def number(text: Text) -> Column:
     """The plain decimal number that the text holds, or null: '1,200' and '45%' hold none."""
     return F.regexp_extract(text, _NUMBER, 1).try_cast("double")
 
 
+@built_once
 def whole_number(text: Text) -> Column:
     """The text's number if it is whole and fits 32 bits ('30.0' gives 30), else null."""
     value = number(text)
     return F.when(F.equal_null(F.rint(value), value), value.try_cast("int"))
 
 
+@built_once
 def head_count(text: Text) -> Column:
     """The text's number cut off toward zero; 0 if there is none or it exceeds 64 bits."""
     digits = F.regexp_extract(text, _NUMBER, 1)
@@ -138,19 +167,17 @@ def head_count(text: Text) -> Column:
     return F.coalesce(count, F.lit(0))
 
 
+@built_once
 def camel_case(text: Text) -> Column:
     """Capitalise each word, but keep acronyms of up to three characters; null if missing.
 
-    'ABO-EAST hc II' gives 'Abo-east Hc II'. Most names arrive in this form already,
-    and one anchored match lets them skip the rewrite.
+    'ABO-EAST hc II' gives 'Abo-east Hc II'.
     """
     # No tab survives squeezing, so "tab, space" can make each letter of an acronym a
     # word of its own for initcap, and be taken out again afterwards.
     spelled_out = F.regexp_replace(squeeze(text), _SHORT_CAPITALS, "$1\t $2\t $3")
-    return (
-        F.when(matches(text, _MISSING), None)
-        .when(matches(text, _CAMEL_CASED), column(text))
-        .otherwise(F.replace(F.initcap(spelled_out), F.lit("\t ")))
+    return F.when(matches(text, _CAMEL_CASED), column(text)).when(
+        is_present(text), F.replace(F.initcap(spelled_out), F.lit("\t "))
     )
 
 
@@ -175,12 +202,34 @@ def _plain_letters() -> tuple[str, str]:
     return "".join(plain), "".join(plain.values())
 
 
-def slug(text: Text, separator: str = "-") -> Column:
-    """Lower-case ASCII words joined by the separator: 'Café (St. Abo)' gives 'cafe-st-abo'."""
+def is_plain(text: Text, except_after: Iterable[str] = ()) -> Column:
+    """Whether a text holds a value made of ASCII words with single spaces between them.
+
+    No space may follow any of the texts ``except_after``.
+    """
+    space = "".join(f"(?<!{re.escape(ending)})" for ending in except_after) + " "
+    return matches(text, rf"\A(?!{_MISSING_WORD}\z)\p{{Alnum}}++(?:{space}\p{{Alnum}}++)*+\z")
+
+
+def slug_of_plain(text: Text, separator: str = "-") -> Column:
+    """The slug of a text that :func:`is_plain`."""
+    return F.lower(F.replace(text, F.lit(" "), F.lit(separator)))
+
+
+def slug_of_any(text: Text, separator: str = "-") -> Column:
+    """The slug of any text, which is evaluated only once and so may be costly."""
     plain = F.regexp_replace(F.translate(text, *_plain_letters()), r"\p{M}++", "")
     return F.btrim(F.regexp_replace(plain, "[^a-z0-9]++", separator), F.lit(separator))
 
 
+@built_once
+def slug(text: Text, separator: str = "-") -> Column:
+    """Lower-case ASCII words joined by the separator: 'Café (St. Abo)' gives 'cafe-st-abo'."""
+    return F.when(is_plain(text), slug_of_plain(text, separator)).otherwise(
+        slug_of_any(text, separator)
+    )
+
+
 def file_name(path: Text) -> Column:
     """The text after the last slash of a path."""
     return F.substring_index(path, "/", -1)

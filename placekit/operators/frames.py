@@ -68,6 +68,15 @@ def blank_missing_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: blank_if_missing(quoted(name)) for name in names})
 
 
+def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` for aggregates of texts, structs or lists.
+
+    Spark computes those by sorting. With a hash of the keys in front, nearly every
+    comparison is decided by one number instead of by long names that begin alike.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Keep each key's row with the latest ``received_at``, then the highest ``row_id``.
 
@@ -76,7 +85,7 @@ def latest(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFra
     """
     order = ("received_at", "row_id")
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    newest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"), *aggregates)
+    newest = aggregate(rows, keys, F.max(F.struct(*order, *others)).alias("_row"), *aggregates)
     return newest.select("*", "_row.*").drop("_row")
 
 

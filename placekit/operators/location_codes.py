@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from placekit.functions.places import (
     COUNTRY_CODE,
     LEVELS,
+    QUALIFIED_LEVELS,
     UNKNOWN_ABBREVIATION,
     UNKNOWN_CODE,
     abbreviation_base,
@@ -17,9 +18,9 @@ from placekit.functions.places import (
     level_name,
     place_type,
 )
-from placekit.functions.text import blank_if_null
+from placekit.functions.text import blank_if_null, trim
 from placekit.operators.edit_distance import close_spellings
-from placekit.operators.frames import checkpoint, compute_once, with_text_columns
+from placekit.operators.frames import aggregate, checkpoint, compute_once, with_text_columns
 from placekit.operators.hierarchy import DEPTH, above, own
 from placekit.operators.lookup import Lookup
 from placekit.operators.ordering import over_groups, rows_before
@@ -28,11 +29,18 @@ from placekit.operators.places import levels_of, named_levels
 
 def _known_places(nodes: DataFrame) -> DataFrame:
     """Each ``path`` of base names that rows can match, with the ``code`` of its last node."""
-    names = [F.get("names", depth) for depth in range(DEPTH)]
-    paths = compute_once(nodes, {"path": F.slice(base_path(names), 1, F.size("names"))})
+    named = nodes.select(
+        "position",
+        "code",
+        *(
+            (trim(F.get("names", at)) if level in QUALIFIED_LEVELS else F.get("names", at)).alias(level)
+            for at, level in enumerate(LEVELS)
+        ),
+    )
+    paths = compute_once(named, {"path": F.slice(base_path(LEVELS), 1, F.size("position"))})
     # array_contains is null, and so drops the row, if a name is null.
-    named = paths.where(~F.array_contains("path", ""))
-    return named.groupBy("path").agg(F.max_by("code", "position").alias("code"))
+    usable = paths.where("NOT array_contains(path, '')")
+    return aggregate(usable, ["path"], F.max_by("code", "position").alias("code"))
 
 
 def _path_levels(rows: DataFrame) -> list[str]:

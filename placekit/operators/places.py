@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placekit.functions.places import LEVELS, base_name, place_name, resolve_alias
+from placekit.functions.places import LEVELS, QUALIFIED_LEVELS, base_name, place_name, resolve_alias
 from placekit.functions.text import is_present, trim
 from placekit.operators.frames import compute_once, union_all, with_text_columns
 from placekit.sources.rules import Rules
@@ -23,13 +23,13 @@ def clean_places(rows: DataFrame, rules: Rules = Rules()) -> DataFrame:
     cleaned = compute_once(rows, {level: place_name(level) for level in levels_of(rows)})
     aliases = rules.targets("district")
     if aliases and "district" in rows.columns:
-        return compute_once(cleaned, {"district": resolve_alias("district", aliases)})
+        return cleaned.withColumn("district", resolve_alias("district", aliases))
     return cleaned
 
 
 def base_places(rows: DataFrame) -> DataFrame:
     """Reduce cleaned subcounties and parishes to their base names."""
-    qualified = [level for level in ("subcounty", "parish") if level in rows.columns]
+    qualified = [level for level in QUALIFIED_LEVELS if level in rows.columns]
     return compute_once(rows, {level: base_name(level, level) for level in qualified})
 
 
