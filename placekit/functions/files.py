@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placekit.functions.text import Text, contains_any, file_name, matches
+from placekit.functions.text import Text, built_once, contains_any, file_name, matches, text_array
 
 # Layout of the data folder.
 RAW_FOLDER = "raw/"
@@ -45,7 +43,7 @@ def lies_in(path: Text, folder: str = "", ending: str = CSV_ENDING) -> Column:
 
 def trend_jobs(path: Text) -> dict[str, Column]:
     """For each job on yearly statistics, whether the file's name asks for it."""
-    name = F.lower(file_name(path))
+    name = lowered_name(path)
     enrolment = contains_any(name, ("enrolment", "enrollment"))
     return {
         "primary_enrolment": enrolment & contains_any(name, ("primary",)),
@@ -67,61 +65,62 @@ def batch_jobs(path: Text) -> dict[str, Column]:
     }
 
 
-def _keyword_hits(text: Column, keywords: Sequence[str]) -> Column:
-    found = (F.contains(text, F.lit(keyword)) for keyword in keywords)
-    return F.size(F.array_remove(F.array(*found), False))
+def lowered_name(path: Text) -> Column:
+    """The file name in which keywords are sought."""
+    return F.lower(file_name(path))
 
 
-def _header_text(header: Text) -> Column:
+def lowered_headers(header: Text) -> Column:
+    """The headers as one text in which keywords are sought."""
     return F.lower(F.array_join(header, " "))
 
 
+def _keyword_hits(text: Text, keywords: Column) -> Column:
+    return F.size(F.filter(keywords, lambda keyword: F.contains(text, keyword)))
+
+
 def _points(condition: Column, points: int) -> Column:
     return F.when(condition, points).otherwise(0)
 
 
-def facility_score(path: Text, header: Text) -> Column:
-    """Evidence that a file holds one record per facility."""
-    headers = _header_text(header)
+@built_once
+def facility_score(name: Text, headers: Text) -> Column:
+    """Evidence in the lowered name and headers that a file holds one record per facility."""
     return (
-        _keyword_hits(F.lower(file_name(path)), FACILITY_NAME_KEYWORDS)
+        _keyword_hits(name, text_array(FACILITY_NAME_KEYWORDS))
         + _points(contains_any(headers, FACILITY_HEADER_KEYWORDS), 3)
         + _points(contains_any(headers, COORDINATE_HEADER_KEYWORDS), 2)
     )
 
 
-def aggregated_score(path: Text, header: Text, first_record: Text) -> Column:
+@built_once
+def aggregated_score(name: Text, headers: Text, first_record: Text) -> Column:
     """Evidence that a file holds figures summed up by place."""
     return (
-        _keyword_hits(F.lower(file_name(path)), AGGREGATED_NAME_KEYWORDS)
-        + _points(contains_any(_header_text(header), AGGREGATED_HEADER_KEYWORDS), 2)
+        _keyword_hits(name, text_array(AGGREGATED_NAME_KEYWORDS))
+        + _points(contains_any(headers, AGGREGATED_HEADER_KEYWORDS), 2)
         + _points(F.contains(first_record, F.lit("%")), 2)
     )
 
 
-def _theme_verdict(name: Column, score: Column, basis: str) -> Column:
-    return F.struct(name.alias("thematic_area"), score.alias("score"), F.lit(basis).alias("basis"))
+@built_once
+def theme_scores(text: Text) -> Column:
+    """For each theme in order, the number of its keywords in a lowered text."""
+    keywords = F.array(*map(text_array, THEME_KEYWORDS.values()))
+    return F.transform(keywords, lambda of_theme: _keyword_hits(text, of_theme))
 
 
-def _best_theme(text: Column, basis: str) -> Column:
-    scores = F.array(*(_keyword_hits(text, keywords) for keywords in THEME_KEYWORDS.values()))
-    best = F.array_max(scores)
-    name = F.element_at(F.lit(list(THEME_KEYWORDS)), F.array_position(scores, best).cast("int"))
-    return F.when(best > 0, _theme_verdict(name, best, basis))
-
-
-def theme(path: Text, header: Text) -> Column:
-    """A struct of ``thematic_area``, ``score`` and ``basis``; the name outranks the headers."""
-    return F.coalesce(
-        _best_theme(F.lower(file_name(path)), "name"),
-        _best_theme(_header_text(header), "headers"),
-        _theme_verdict(F.lit(NO_THEME), F.lit(0), "none"),
-    )
+@built_once
+def best_theme(scores: Text) -> Column:
+    """The first theme with the highest of the :func:`theme_scores`; 'general' if all are 0."""
+    with_none = F.array_prepend(scores, 0)
+    best = F.array_position(with_none, F.array_max(scores)).cast("int")
+    return F.element_at(text_array([NO_THEME, *THEME_KEYWORDS]), best)
 
 
 def school_level_by_name(path: Text) -> Column:
     """'Primary' or 'Secondary' if the file name says so, else null."""
-    name = F.lower(file_name(path))
+    name = lowered_name(path)
     return F.when(F.contains(name, F.lit("primary")), "Primary").when(
         F.contains(name, F.lit("secondary")), "Secondary"
     )

@@ -19,6 +19,7 @@ from placekit.functions.text import (
     replace_each,
     slug,
     squeeze,
+    text_array,
     title_case,
     trim,
 )
@@ -72,7 +73,7 @@ FILLER_WORDS = ("COUNCIL", "COUNTY")
 
 def level_name(depth: Column) -> Column:
     """The level at a depth counted from 1."""
-    return F.element_at(F.lit(list(LEVELS)), depth)
+    return F.element_at(text_array(LEVELS), depth)
 
 
 @built_once

@@ -68,6 +68,11 @@ def sql_text(text: str) -> str:
     return f"string(X'{text.encode().hex()}')"
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A literal array of texts."""
+    return F.expr(f"CAST(array({', '.join(map(sql_text, texts))}) AS array<string>)")
+
+
 def any_of(texts: Iterable[str]) -> str:
     """A pattern that matches any of the literal texts."""
     return "(?:" + "|".join(re.escape(text) for text in texts) + ")"
@@ -81,6 +86,8 @@ def matches(text: Text, pattern: str) -> Column:
 def contains_any(text: Text, parts: Iterable[str]) -> Column:
     """Whether any of the parts stands anywhere in the text, even inside a word."""
     parts = list(parts)
+    if len(parts) == 1:
+        return F.contains(text, F.lit(parts[0]))
     return matches(text, any_of(parts)) if parts else F.lit(False)
 
 
@@ -143,10 +150,20 @@ def comparison_form(text: Text) -> Column:
     return F.lower(squeeze(present(text)))
 
 
+def is_number(text: Text) -> Column:
+    """Whether the text is a plain decimal number, with or without an exponent."""
+    return matches(text, _NUMBER)
+
+
+def _digits(text: Text) -> Column:
+    # Null rather than '' for no match, because a cast that fails costs an exception.
+    return F.when(is_number(text), F.regexp_extract(text, _NUMBER, 1))
+
+
 @built_once
 def number(text: Text) -> Column:
     """The plain decimal number that the text holds, or null: '1,200' and '45%' hold none."""
-    return F.regexp_extract(text, _NUMBER, 1).try_cast("double")
+    return _digits(text).cast("double")
 
 
 @built_once
@@ -159,10 +176,9 @@ def whole_number(text: Text) -> Column:
 @built_once
 def head_count(text: Text) -> Column:
     """The text's number cut off toward zero; 0 if there is none or it exceeds 64 bits."""
-    digits = F.regexp_extract(text, _NUMBER, 1)
-    value = digits.try_cast("double")
+    value = number(text)
     count = F.when(F.abs(value) < _EXACT_DOUBLE_LIMIT, value.try_cast("bigint")).otherwise(
-        digits.try_cast("decimal(38,18)").try_cast("bigint")
+        _digits(text).try_cast("decimal(38,18)").try_cast("bigint")
     )
     return F.coalesce(count, F.lit(0))
 

@@ -15,7 +15,7 @@ from placekit.functions.places import base_name, place_name
 from placekit.functions.text import any_of, comparison_form, is_present, number, present, slug
 from placekit.models.naive_bayes import class_chances
 from placekit.operators.frames import checkpoint
-from placekit.operators.lookup import GROUP_ROWS, Lookup, join_summary
+from placekit.operators.lookup import GROUP_ROWS, Lookup, Summary
 
 # Words that say what kind of facility it is rather than which one.
 GENERIC_WORDS = (
@@ -87,7 +87,7 @@ def score_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
         F.expr("array(count_if(NOT same_facility), count_if(same_facility)) AS votes"),
     )
     profiles = Lookup(rows.select(F.col("row_id").alias("key"), _profile().alias("value")))
-    both = profiles.probe(distinct, [F.col(side) for side in _PAIR], "both").selectExpr(
+    both = profiles.probe(distinct, _PAIR, "both").selectExpr(
         "* EXCEPT (both)", "both[0] AS a", "both[1] AS b"
     )
     features = _agreements()
@@ -96,10 +96,10 @@ def score_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
             "* EXCEPT (a, b)", f"array({', '.join(features)}) AS bins"
         )
     )
-    scores = class_chances(compared, len(features), classes=2).selectExpr(
+    scores = class_chances(compared, len(features), classes=2, calibrate=False).selectExpr(
         *_PAIR, GROUP_ROWS, "chances[1] AS score"
     )
-    return join_summary(pairs, scores, _PAIR).selectExpr(
+    return Summary(scores, _PAIR).onto(pairs).selectExpr(
         "pair_id",
         "same_facility",
         "coalesce(score, 0D) AS score",

@@ -11,16 +11,24 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placekit.operators.frames import measured
+
 # Every feature takes the values 0 to BINS - 1, or null if it is unknown.
 BINS = 16
 _SMOOTHING = 0.5
+# The factors from which calibration chooses the one that damps the evidence best.
+_DAMPINGS = (1.0, 0.7, 0.5, 0.35, 0.25, 0.18, 0.12)
 
 
-def class_chances(rows: DataFrame, features: int, classes: int) -> DataFrame:
+def class_chances(rows: DataFrame, features: int, classes: int, calibrate: bool) -> DataFrame:
     """Add ``chances``, one per class; null if there is nothing else to learn from.
 
     ``bins`` holds a row's feature values. ``votes`` says how often the row was labelled
     with each class, so it is all zeros for an unlabelled row. Unknown features are ignored.
+
+    Related features repeat each other's evidence, which makes the chances too extreme.
+    ``calibrate`` damps all evidence by one common factor. That never changes which class
+    is the likeliest.
     """
     counts = _count(rows, features, classes)
     known = [[sum(feature) for feature in of_class] for of_class in counts]
@@ -34,13 +42,25 @@ def class_chances(rows: DataFrame, features: int, classes: int) -> DataFrame:
         prior = F.log(_literal(known, 2)[label][features] - votes)
         return F.aggregate(F.array_compact(F.transform("bins", evidence)), prior, lambda a, b: a + b)
 
-    return (
-        rows.withColumn("_logs", F.transform("votes", log_weight))
-        .withColumn("_odds", F.expr("transform(_logs, x -> nvl(exp(x - array_max(_logs)), 0))"))
-        .withColumn("_sum", F.expr("aggregate(_odds, 0D, (a, b) -> a + b)"))
-        .withColumn("chances", F.expr("if(_sum > 0, transform(_odds, x -> x / _sum), NULL)"))
-        .drop("_logs", "_odds", "_sum")
-    )
+    scored = rows.withColumn("_logs", F.transform("votes", log_weight))
+    damping = 1.0
+    if calibrate:
+        losses = {f"loss{at}": _log_loss(factor) for at, factor in enumerate(_DAMPINGS)}
+        scored, totals = measured(scored, **losses)
+        damping = min(zip(map(totals.get, losses), _DAMPINGS))[1]
+    return scored.withColumn("chances", F.expr(_chances(damping))).drop("_logs")
+
+
+def _chances(damping: float) -> str:
+    odds = f"transform(_logs, weight -> nvl(exp({damping}D * (weight - array_max(_logs))), 0))"
+    return f"""transform(array({odds}), odds -> aggregate(odds, 0D, (sum, one) -> sum + one,
+        sum -> if(sum > 0, transform(odds, one -> one / sum), NULL)))[0]"""
+
+
+def _log_loss(damping: float) -> Column:
+    """The total loss on the labels, in whole thousandths so that every run sums it alike."""
+    chance = f"{_chances(damping)}[int(array_position(votes, array_max(votes))) - 1]"
+    return F.expr(f"sum(bigint(-1000 * array_max(votes) * ln(greatest({chance}, 1e-9))))")
 
 
 def _count(rows: DataFrame, features: int, classes: int) -> list[list[list[int]]]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placekit.functions import files, headers
 from placekit.functions.checks import findings
-from placekit.functions.text import mapped, matches, number
+from placekit.functions.text import is_number, mapped, matches, text_array
 from placekit.operators.frames import compute_once
 from placekit.sources.raw_csv import records_of
 from placekit.sources.rules import Rules
@@ -21,25 +21,34 @@ def jobs_per_file(listing: DataFrame) -> DataFrame:
     return listing.select("file_id", jobs, "path").fillna({"job": "none"})
 
 
-def with_data_type(parsed: DataFrame) -> DataFrame:
-    """Add both scores and the ``data_type``: 'aggregated' if that scores higher, else 'facility'."""
-    scores = {
-        "facility_score": files.facility_score("path", "header"),
-        "aggregated_score": files.aggregated_score("path", "header", "first_record"),
-    }
-    verdict = F.expr("if(aggregated_score > facility_score, 'aggregated', 'facility')")
-    return compute_once(parsed, scores).withColumn("data_type", verdict)
-
-
-def with_theme(parsed: DataFrame) -> DataFrame:
-    """Add the ``thematic_area``, its ``score`` and the ``basis`` of that score."""
-    themed = compute_once(parsed, {"_theme": files.theme("path", "header")})
-    return themed.select("*", "_theme.*").drop("_theme")
+def with_evidence(parsed: DataFrame) -> DataFrame:
+    """Add ``data_type`` with its two scores, and ``thematic_area`` with its score and basis.
+
+    A file is 'aggregated' only if that scores higher. Its headers decide the theme only
+    if its name has no keyword.
+    """
+    texts = {"_name": files.lowered_name("path"), "_headers": files.lowered_headers("header")}
+    scored = compute_once(
+        compute_once(parsed, texts),
+        {
+            "facility_score": files.facility_score("_name", "_headers"),
+            "aggregated_score": files.aggregated_score("_name", "_headers", "first_record"),
+            "_by_name": files.theme_scores("_name"),
+            "_by_headers": files.theme_scores("_headers"),
+        },
+    ).withColumn("_scores", F.expr("if(array_max(_by_name) > 0, _by_name, _by_headers)"))
+    return scored.withColumn("thematic_area", files.best_theme("_scores")).selectExpr(
+        "* EXCEPT (_name, _headers, _by_name, _by_headers, _scores)",
+        "if(aggregated_score > facility_score, 'aggregated', 'facility') AS data_type",
+        "array_max(_scores) AS score",
+        """CASE WHEN array_max(_by_name) > 0 THEN 'name'
+            WHEN array_max(_by_headers) > 0 THEN 'headers' ELSE 'none' END AS basis""",
+    )
 
 
 def classify(parsed: DataFrame) -> DataFrame:
     """Add just ``data_type`` and ``thematic_area``."""
-    return with_theme(with_data_type(parsed)).select(*parsed.columns, "data_type", "thematic_area")
+    return with_evidence(parsed).drop("facility_score", "aggregated_score", "score", "basis")
 
 
 def school_levels(parsed: DataFrame) -> DataFrame:
@@ -117,7 +126,7 @@ def questionnaire_columns(parsed: DataFrame, rules: Rules) -> DataFrame:
 
     kept = F.filter("header", lambda header: ~headers.is_form_metadata(header, rules))
     absent = F.transform(
-        F.array_except(F.lit(list(renames)).cast("array<string>"), kept),
+        F.array_except(text_array(renames), kept),
         lambda header: entry(F.lit(0), header, F.lit("absent"), mapped(header, renames)),
     )
     return parsed.select("file_id", F.inline(F.concat(F.transform("header", treated), absent)))
@@ -136,7 +145,7 @@ def column_types(chunks: DataFrame) -> DataFrame:
     breadth = (
         F.when(F.col("is_header") | F.isnull("text"), None)
         .when(matches("text", _INTEGER), 0)
-        .when(F.isnotnull(number("text")), 1)
+        .when(is_number("text"), 1)
         .otherwise(2)
     )
     header = F.when(F.col("is_header"), F.col("text")).alias("header")

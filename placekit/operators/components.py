@@ -68,7 +68,7 @@ def _contract(links: DataFrame) -> DataFrame:
 
 def _with_lowest_parent(edges: DataFrame, of: str) -> DataFrame:
     lowest = Lookup(edges.groupBy("node").agg(F.min("parent")).toDF("key", "value"))
-    return lowest.probe(edges, [F.col(of)], "lowest")
+    return lowest.probe(edges, [of], "lowest")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

@@ -10,7 +10,7 @@ from placekit.functions.text import comparison_form
 from placekit.operators.components import connected_components
 from placekit.operators.edit_distance import close_spellings
 from placekit.operators.frames import checkpoint, compute_once
-from placekit.operators.lookup import GROUP_ROWS, join_summary, with_group_values
+from placekit.operators.lookup import GROUP_ROWS, Summary, with_group_values
 from placekit.operators.word_overlap import distinct_names, similarity_links
 
 # Shorter parish names are too often one letter apart by chance.
@@ -35,9 +35,10 @@ def exact_duplicates(identified: DataFrame, list_rows: bool = False) -> DataFram
 
 def rows_of_paired_names(rows: DataFrame, name_column: str, pairs: DataFrame) -> DataFrame:
     """One row per ``name`` that occurs in a similar pair and ``row_id`` that carries it."""
-    paired = checkpoint(pairs.select(F.explode(F.array("name1", "name2")).alias("name")).distinct())
-    named = compute_once(rows, {"name": comparison_form(name_column)}).select("name", "row_id")
-    return named.join(paired, "name", "left_semi")
+    ends = f"stack(2, name1, rows1, true, name2, rows2, true) AS (name, {GROUP_ROWS}, is_paired)"
+    paired = Summary(pairs.selectExpr(ends).distinct(), ["name"])
+    named = compute_once(rows, {"name": comparison_form(name_column)})
+    return paired.onto(named).where("is_paired").select("name", "row_id")
 
 
 def facility_clusters(rows: DataFrame, name_column: str) -> DataFrame:
@@ -60,7 +61,7 @@ def facility_clusters(rows: DataFrame, name_column: str) -> DataFrame:
         F.expr("min(struct(-rows, name)).name AS canonical_name"),
     )
     per_name = clusters.withColumnRenamed("rows", GROUP_ROWS)
-    return join_summary(rows, per_name, [*_AREA, "name"]).selectExpr(
+    return Summary(per_name, [*_AREA, "name"]).onto(rows).selectExpr(
         "row_id",
         "coalesce(cluster_id, row_id) AS cluster_id",
         "coalesce(cluster_size, 1) AS cluster_size",

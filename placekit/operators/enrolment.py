@@ -10,7 +10,7 @@ from placekit.functions.facilities import facility_id
 from placekit.functions.text import blank_if_missing, blank_if_null, camel_case, trim
 from placekit.operators.frames import checkpoint, compute_once, latest
 from placekit.operators.location_codes import LocationCoder
-from placekit.operators.lookup import GROUP_ROWS, join_summary
+from placekit.operators.lookup import GROUP_ROWS, Summary
 from placekit.operators.ordering import over_groups, sum_before
 from placekit.operators.places import base_places, clean_places
 from placekit.sources.rules import Rules
@@ -143,7 +143,7 @@ def school_year_profiles(current: DataFrame, exams: DataFrame, rules: Rules) ->
     ).selectExpr(
         "district", "year", "pass_rate", GROUP_ROWS, "if(rated > 0, better + 1, NULL) district_rank"
     )
-    ranked = join_summary(results, ranks, ["district", "year", "pass_rate"])
+    ranked = Summary(ranks, ["district", "year", "pass_rate"]).onto(results)
     learners = current.groupBy(*SCHOOL_YEAR).agg(F.sum("learners").alias("learners"))
     return learners.join(ranked, SCHOOL_YEAR, "full")
 

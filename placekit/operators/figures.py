@@ -22,7 +22,7 @@ from placekit.functions.checks import (
 )
 from placekit.functions.text import contains_any, number, quoted
 from placekit.operators.frames import latest
-from placekit.operators.lookup import GROUP_ROWS, join_summary
+from placekit.operators.lookup import GROUP_ROWS, Summary
 from placekit.operators.places import base_places, clean_places
 from placekit.sources.rules import Rules
 
@@ -214,7 +214,7 @@ def bad_percentages(rows: DataFrame, columns: DataFrame) -> DataFrame:
         "source_file", "column_name", "true AS counts", f"out_of_range + bad_format AS {GROUP_ROWS}"
     ).where(F.col(GROUP_ROWS) > 0)
     return (
-        join_summary(cells, flawed, ["source_file", "column_name"])
+        Summary(flawed, ["source_file", "column_name"]).onto(cells)
         .where("counts")
         .selectExpr("row_id", "source_file", "column_name", "value", "status AS issue")
     )

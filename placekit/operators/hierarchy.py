@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekit.functions.places import LEVELS, level_name
-from placekit.functions.text import Text, blank_if_null, slug
+from placekit.functions.text import Text, blank_if_null, built_once, slug
+from placekit.operators.frames import aggregate
 
 DEPTH = len(LEVELS)
 CHILD_LISTS = ("subcounties", "parishes", "villages")
@@ -22,11 +23,13 @@ NODE_COLUMNS = ("position", "ids", "names", "code")
 LEVEL_LETTERS = "DSPV"
 
 
+@built_once
 def own(path: Text) -> Column:
     """The entry of a path that belongs to the node itself."""
     return F.try_element_at(path, F.lit(-1))
 
 
+@built_once
 def above(path: Text) -> Column:
     """The path of the node's parent; empty for a district."""
     return F.slice(path, 1, F.size(path) - 1)
@@ -43,6 +46,7 @@ def node_id(slugs: Text) -> Column:
     return F.concat_ws("-", letter, slugs)
 
 
+@built_once
 def standard_ids(names: Text) -> Column:
     """The ids that a path of names should have; a null name counts as ''."""
     # Wrapping the slugs in a one-element array computes them once for all levels.
@@ -80,20 +84,29 @@ def flatten(tree: DataFrame) -> DataFrame:
 
 
 def nest(nodes: DataFrame) -> DataFrame:
-    """The tree of a set of nodes, siblings in order of position."""
-    fields = F.struct(own("ids").alias("id"), own("names").alias("name"), "code")
-    rows = nodes.select("position", fields.alias("node"))
-    for depth in range(DEPTH - 1, 0, -1):
-        is_child = F.size("position") > depth
-        child = F.when(is_child, F.struct(own("position").alias("at"), "node"))
-        # Nodes further up pass through as groups of one, and get their own list later.
-        families = rows.groupBy(F.slice("position", 1, depth).alias("position")).agg(
-            F.first(F.when(~is_child, F.col("node")), ignorenulls=True).alias("parent"),
-            F.sort_array(F.collect_list(child))["node"].alias(CHILD_LISTS[depth - 1]),
+    """The tree of a set of nodes, siblings in order of position.
+
+    A district ends up in one row, so one shuffle by district serves all three levels.
+    """
+    rows = nodes.selectExpr(
+        "position[0] AS district_no",
+        "position",
+        "struct(element_at(ids, -1) AS id, element_at(names, -1) AS name, code) AS node",
+    ).repartition("district_no")
+    for depth, children in reversed(list(enumerate(CHILD_LISTS, start=1))):
+        # Nodes further up pass through as families of one, and get their own list later.
+        members = rows.selectExpr(
+            "district_no", f"slice(position, 1, {depth}) position", f"get(position, {depth}) at", "node"
+        )
+        families = aggregate(
+            members,
+            ["district_no", "position"],
+            F.expr("first(node) FILTER (WHERE at IS NULL) AS parent"),
+            F.expr("sort_array(collect_list(struct(at, node)) FILTER (WHERE at > 0)) AS children"),
         )
-        node = F.struct("parent.id", "parent.name", "parent.code", CHILD_LISTS[depth - 1])
-        rows = families.select("position", node.alias("node"))
-    return rows.select(own("position").alias("district_no"), "node.*")
+        node = f"struct(parent.id, parent.name, parent.code, children.node AS {children}) AS node"
+        rows = families.selectExpr("district_no", "position", node)
+    return rows.select("district_no", "node.*")
 
 
 def describe(nodes: DataFrame, *further: Text) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placekit.functions.places import LEVELS, base_path
+from placekit.functions.places import LEVELS
 from placekit.functions.text import slug
-from placekit.operators.frames import checkpoint, compute_once, concurrently, union_all
-from placekit.operators.hierarchy import DEPTH, NODE_COLUMNS, above, level_letter, node_id
+from placekit.operators.frames import aggregate, checkpoint, compute_once, concurrently, union_all
+from placekit.operators.hierarchy import DEPTH, LEVEL_LETTERS, NODE_COLUMNS, above
 from placekit.operators.lookup import Lookup
 from placekit.operators.ordering import numbered
+from placekit.operators.places import base_places
 
 # An anchor is the stored node under which a branch of new nodes starts. This one
 # stands above the districts of an empty hierarchy.
@@ -28,20 +29,23 @@ def places_named(rows: DataFrame) -> DataFrame:
     spellings = rows.groupBy(*LEVELS).agg(
         F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row")
     )
-    paths = compute_once(spellings, {"names": base_path(LEVELS)})
-    slugs = F.array(*(slug(F.get("names", depth)) for depth in range(DEPTH)))
-    paths = compute_once(paths, {"slugs": slugs})
-    ids = F.array(*(node_id(F.slice("slugs", 1, depth + 1)) for depth in range(DEPTH)))
-    first_gap = F.array_position(F.array(*map(F.isnull, LEVELS), F.lit(True)), True).cast("int")
-    mentions = paths.withColumn("ids", ids).select(
-        "ids",
-        "first_row",
-        "last_row",
-        F.posexplode(F.slice("names", 1, first_gap - 1)).alias("depth", "name"),
+    slugged = compute_once(base_places(spellings), {"slugs": F.array(*map(slug, LEVELS))})
+    ids = (
+        f"concat_ws('-', '{letter}', slice(slugs, 1, {depth}))"
+        for depth, letter in enumerate(LEVEL_LETTERS.lower(), start=1)
+    )
+    gaps = ", ".join(f"{level} IS NULL" for level in LEVELS)
+    named = f"slice(array({', '.join(LEVELS)}), 1, int(array_position(array({gaps}, true), true)) - 1)"
+    mentions = (
+        slugged.withColumn("path", F.array(*map(F.expr, ids)))
+        .selectExpr("path", "first_row", "last_row", f"posexplode({named}) AS (at, name)")
+        .withColumn("ids", F.expr("slice(path, 1, at + 1)"))
     )
-    precedence = F.expr(f"if(depth = {DEPTH - 1}, ~last_row, first_row)")
-    return mentions.groupBy(F.expr("slice(ids, 1, depth + 1) AS ids")).agg(
-        F.min_by("name", precedence).alias("name"), F.min("first_row").alias("first_row")
+    return aggregate(
+        mentions,
+        ["ids"],
+        F.expr(f"min_by(name, if(at = {DEPTH - 1}, ~last_row, first_row)) AS name"),
+        F.min("first_row").alias("first_row"),
     )
 
 
@@ -54,26 +58,22 @@ def new_nodes(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     if stored is None:
         new = places_named(rows).withColumn("anchor", F.expr(_EMPTY_ROOT))
     else:
-        new = _unmatched(places_named(rows), stored)
-    new = numbered(new.withColumn("_parent", above("ids")), ["_parent"], ["first_row"], "rank")
-    starts_branch = F.size("_parent") == F.size("anchor.position")
-    position, number = (
-        F.col("rank") + F.when(starts_branch, F.col(f"anchor.{last}")).otherwise(0)
-        for last in ("last_position", "last_number")
-    )
-    digits = F.when(number < 10, F.concat(F.lit("0"), number)).otherwise(number.cast("string"))
-    step = F.struct(
-        position.alias("position"),
-        "name",
-        F.concat(level_letter(F.size("ids")), digits).alias("code"),
-    )
-    steps = Lookup(new.select(F.col("ids").alias("key"), step.alias("value")))
+        new = _unmatched(rows, stored)
+    new = numbered(new.withColumn("parent", above("ids")), ["parent"], ["first_row"], "rank")
+    starts_branch = "size(parent) = size(anchor.position)"
+    step = f"""struct(
+        rank + if({starts_branch}, anchor.last_position, 0) AS position,
+        name,
+        format_string('%s%02d', substr('{LEVEL_LETTERS}', size(ids), 1),
+            rank + if({starts_branch}, anchor.last_number, 0)) AS code)"""
+    steps = Lookup(new.selectExpr("ids AS key", f"{step} AS value"))
     branches = steps.along_path(new.select("ids", "anchor"), "ids", DEPTH, "steps")
-    return branches.withColumn("steps", F.array_compact("steps")).select(
-        F.concat("anchor.position", "steps.position").alias("position"),
+    below_anchor = F.expr(f"slice(steps, size(anchor.position) + 1, {DEPTH})")
+    return branches.withColumn("steps", below_anchor).selectExpr(
+        "concat(anchor.position, steps.position) AS position",
         "ids",
-        F.concat("anchor.names", "steps.name").alias("names"),
-        F.concat_ws("", "anchor.code", "steps.code").alias("code"),
+        "concat(anchor.names, steps.name) AS names",
+        "concat_ws('', anchor.code, steps.code) AS code",
     )
 
 
@@ -82,49 +82,49 @@ def extend(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
     added = new_nodes(rows, stored).withColumn("is_new", F.lit(True))
     if stored is None:
         return added
-    return union_all([stored.select(*NODE_COLUMNS, F.lit(False).alias("is_new")), added])
+    return union_all([stored.selectExpr(*NODE_COLUMNS, "false AS is_new"), added])
 
 
 def _anchors(stored: DataFrame) -> Lookup:
     """For each path of ids, the last stored node that has it and where its children end.
 
-    The empty path stands for the root, whose children are the districts.
+    Every node is filed once as itself and once as a child of its parent. The empty path
+    stands for the root, whose children are the districts.
     """
-    number = F.regexp_extract("code", r"(?<![0-9])[0-9]++\z", 0).try_cast("bigint")
-    as_parent = stored.select(*NODE_COLUMNS)
-    as_child = stored.select(
-        above("position").alias("position"),
-        F.element_at("position", -1).alias("child_position"),
-        number.alias("child_number"),
+    number = F.regexp_substr("code", F.lit(r"(?<![0-9])[0-9]++\z")).try_cast("bigint")
+    filed = stored.withColumn("number", number).selectExpr(
+        """stack(2,
+            position, struct(ids, names, code), NULL, NULL,
+            slice(position, 1, size(position) - 1), NULL, element_at(position, -1), number
+        ) AS (position, node, child_position, child_number)"""
     )
-    families = (
-        union_all([as_parent, as_child])
-        .groupBy("position")
-        .agg(
-            *(F.expr(f"coalesce(first({path}, true), array()) {path}") for path in ("ids", "names")),
-            F.max("code").alias("code"),
-            F.coalesce(F.max("child_position"), F.lit(0)).alias("last_position"),
-            F.greatest(F.count("child_position"), F.max("child_number")).alias("last_number"),
-        )
+    families = aggregate(
+        filed,
+        ["position"],
+        F.expr("first(node, true) AS node"),
+        F.expr("coalesce(max(child_position), 0) AS last_position"),
+        F.expr("greatest(count(child_position), max(child_number)) AS last_number"),
+    ).selectExpr(
+        "coalesce(node.ids, array()) AS key",
+        """struct(position, coalesce(node.names, array()) AS names, node.code,
+            last_position, last_number) AS value""",
     )
-    anchor = F.struct("position", "names", "code", "last_position", "last_number")
-    return Lookup(families.groupBy(F.col("ids").alias("key")).agg(F.max(anchor).alias("value")))
+    return Lookup(aggregate(families, ["key"], F.max("value").alias("value")))
 
 
-def _unmatched(places: DataFrame, stored: DataFrame) -> DataFrame:
+def _unmatched(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The places that match no stored node, each with its deepest matched ancestor as anchor.
 
     The last node with a place's path of ids is its match only if it hangs under the
     match of the place's parent, and not under an earlier duplicate of that.
     """
     places, anchors = concurrently(
-        stored.sparkSession, lambda: checkpoint(places), lambda: _anchors(stored)
+        stored.sparkSession, lambda: checkpoint(places_named(rows)), lambda: _anchors(stored)
     )
-    prefixes = [F.slice("ids", 1, length) for length in range(DEPTH + 1)]
-    anchor = F.aggregate(
-        F.slice("_found", 2, DEPTH),
-        F.coalesce(F.get("_found", 0), F.expr(_EMPTY_ROOT)),
-        lambda parent, node: F.when(above(node.position) == parent.position, node).otherwise(parent),
+    prefixes = [f"slice(ids, 1, {length})" for length in range(DEPTH + 1)]
+    anchor = F.expr(
+        f"""aggregate(slice(found, 2, {DEPTH}), coalesce(found[0], {_EMPTY_ROOT}), (parent, node) ->
+            if(slice(node.position, 1, size(node.position) - 1) = parent.position, node, parent))"""
     )
-    anchored = compute_once(anchors.probe(places, prefixes, "_found"), {"anchor": anchor})
-    return anchored.where(F.size("anchor.position") < F.size("ids")).drop("_found")
+    anchored = compute_once(anchors.probe(places, prefixes, "found"), {"anchor": anchor})
+    return anchored.where("size(anchor.position) < size(ids)").drop("found")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -49,13 +50,22 @@ def _path_levels(rows: DataFrame) -> list[str]:
 
 
 class LocationCoder:
-    """Codes rows against the nodes of one hierarchy, or against none."""
+    """Codes rows against the nodes of one hierarchy, or against none.
+
+    The lookup table is prepared on first use, once for all steps that share the coder.
+    """
 
     def __init__(self, nodes: DataFrame | None):
-        self._codes = None
-        if nodes is not None:
-            coded = _known_places(nodes).where("code != ''")
-            self._codes = Lookup(coded.toDF("key", "value"))
+        self._nodes = nodes
+        self._table: Lookup | None = None
+        self._preparing = threading.Lock()
+
+    def _codes(self) -> Lookup:
+        with self._preparing:
+            if self._table is None:
+                coded = _known_places(self._nodes).where("code != ''")
+                self._table = Lookup(coded.toDF("key", "value"))
+            return self._table
 
     def assign(
         self, rows: DataFrame, level_column: str | None = None, are_base_names: bool = False
@@ -67,10 +77,10 @@ class LocationCoder:
         """
         levels = _path_levels(rows)
         codes = {}
-        if self._codes is not None and levels:
+        if self._nodes is not None and levels:
             path = F.array(*levels) if are_base_names else base_path(levels)
             rows = compute_once(rows, {"_path": path})
-            rows = self._codes.along_path(rows, "_path", len(levels), "_codes")
+            rows = self._codes().along_path(rows, "_path", len(levels), "_codes")
             codes = {level: F.get("_codes", LEVELS.index(level)) for level in reversed(levels)}
         added = {"location_code": F.coalesce(*codes.values(), F.lit(UNKNOWN_CODE))}
         if level_column:
@@ -80,7 +90,7 @@ class LocationCoder:
 
     def assign_or_abbreviate(self, rows: DataFrame) -> DataFrame:
         """As :meth:`assign`, but without a hierarchy make codes from the place names."""
-        return abbreviated_codes(rows) if self._codes is None else self.assign(rows)
+        return abbreviated_codes(rows) if self._nodes is None else self.assign(rows)
 
 
 def abbreviations(rows: DataFrame) -> DataFrame:
@@ -100,7 +110,7 @@ def abbreviations(rows: DataFrame) -> DataFrame:
 def abbreviated_codes(rows: DataFrame) -> DataFrame:
     """Add a ``location_code`` such as 'UG.ZE.ABT.AB.UNK', which needs no hierarchy."""
     short = Lookup(abbreviations(rows).selectExpr("array(level, name) key", "abbreviation value"))
-    keys = [F.array(F.lit(level), level) for level in LEVELS]
+    keys = [f"array('{level}', {level})" for level in LEVELS]
     pieces = (F.coalesce(F.get("_short", at), F.lit(UNKNOWN_ABBREVIATION)) for at in range(DEPTH))
     coded = short.probe(with_text_columns(rows, LEVELS), keys, "_short").withColumn(
         "location_code", F.concat_ws(".", F.lit(COUNTRY_CODE), *pieces)

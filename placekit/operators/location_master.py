@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placekit.functions.checks import findings
 from placekit.functions.places import LEVELS, fold_variants, unified_code
 from placekit.functions.text import is_present, present
-from placekit.operators.frames import checkpoint, union_all, with_text_columns
+from placekit.operators.frames import aggregate, checkpoint, union_all, with_text_columns
 from placekit.operators.lookup import Lookup, with_group_values
 from placekit.operators.places import levels_of, named_levels
 
@@ -29,13 +29,13 @@ class PlaceValidator:
     def check(self, rows: DataFrame) -> DataFrame:
         """Add ``is_valid`` and ``unknown``, an array of each failing ``level`` and ``name``."""
         levels = levels_of(rows)
-        keys = [F.array(F.lit(level), level) for level in levels]
+        keys = [f"array('{level}', {level})" for level in levels]
         unknown = F.filter(
             named_levels(levels),
-            lambda place, at: F.lit(self._accepted.entries > 0)
-            & F.isnotnull(place["name"])
-            & F.isnull(F.get("_accepted", at)),
+            lambda place, at: F.isnotnull(place["name"]) & F.isnull(F.get("_accepted", at)),
         )
+        if not self._accepted.entries:
+            unknown = F.slice(unknown, 1, 0)
         checked = self._accepted.probe(rows, keys, "_accepted").withColumn("unknown", unknown)
         return checked.withColumn("is_valid", F.size("unknown") == 0).drop("_accepted")
 
@@ -69,9 +69,8 @@ def accepted_names(master: DataFrame) -> DataFrame:
 def resolve_variants(master: DataFrame) -> DataFrame:
     """Each level's standard names with the stored ``variants`` that fold into them."""
     names = accepted_names(master).withColumn("standard_name", fold_variants("name"))
-    return names.groupBy("level", "standard_name").agg(
-        F.sort_array(F.collect_list("name")).alias("variants")
-    )
+    variants = F.sort_array(F.collect_list("name")).alias("variants")
+    return aggregate(names, ["level", "standard_name"], variants)
 
 
 def _distinct_places(rows: DataFrame) -> DataFrame:
@@ -85,8 +84,11 @@ def _distinct_places(rows: DataFrame) -> DataFrame:
 def unified_codes(rows: DataFrame) -> DataFrame:
     """Each readable code of rows with cleaned places, with the names of its last row."""
     places = _distinct_places(rows.where(F.isnotnull("district")))
-    codes = places.groupBy(unified_code().alias("location_code")).agg(
-        F.max_by(F.struct(*LEVELS), "last_row").alias("names"), F.sum("records").alias("records")
+    codes = aggregate(
+        places.withColumn("location_code", unified_code()),
+        ["location_code"],
+        F.max_by(F.struct(*LEVELS), "last_row").alias("names"),
+        F.sum("records").alias("records"),
     )
     return codes.select("location_code", "names.*", "records")
 
@@ -94,9 +96,9 @@ def unified_codes(rows: DataFrame) -> DataFrame:
 def merge_into_master(master: DataFrame, rows: DataFrame) -> DataFrame:
     """The distinct records of the master and of rows with cleaned places.
 
-    A new record has no ``record_id``. Each ``location_code`` belongs to one record
-    (``owns_code``): that of the last incoming row, else its owner so far, else the last
-    stored one.
+    ``row_id`` is a stored record's id, or the last row that names a new one. Each
+    ``location_code`` belongs to one record (``owns_code``): that of the last incoming
+    row, else its owner so far, else the last stored one.
     """
     owned = F.col("owns_code") if "owns_code" in master.columns else F.lit(False)
     stored = master.select(
@@ -112,7 +114,7 @@ def merge_into_master(master: DataFrame, rows: DataFrame) -> DataFrame:
     claim = F.struct("last_row", "owned", "record_id")
     records = with_group_values(records, ["location_code"], F.max(claim).alias("best_claim"))
     return records.select(
-        "record_id",
+        F.coalesce("record_id", "last_row").alias("row_id"),
         *LEVELS,
         F.isnull("record_id").alias("is_new"),
         "location_code",

@@ -19,39 +19,32 @@ from placekit.session import broadcast_bytes, task_rows
 GROUP_ROWS = "_group_rows"
 # A key is hot only if it holds more than one part in this many, which bounds their number.
 _MAX_HOT_KEYS = 10_000
+# What a column is taken to need in a hash table besides the bytes of its value.
+_COLUMN_OVERHEAD = 32
 
 
-def _measured_table(table: DataFrame, **measures: Column) -> tuple[DataFrame, bool, dict]:
-    """Checkpoint a table and tell whether it is small enough to broadcast."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 32 * len(table.columns)
-    table, size = measured(table, bytes=F.sum(row_bytes), **measures)
-    return table, size["bytes"] <= broadcast_bytes(table.sparkSession), size
-
-
-def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join in which null equals null and the rows keep their column order."""
-    theirs = {key: f"_their_{key}" for key in keys}
-    same = [F.equal_null(key, other) for key, other in theirs.items()]
-    return rows.join(table.withColumnsRenamed(theirs), same, "left").drop(*theirs.values())
+class Summary:
+    """One row per key, prepared to be joined onto rows. :data:`GROUP_ROWS` counts those."""
 
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        self.table, self._is_small, size = _measured_table(table, joined=F.sum(GROUP_ROWS))
+        self._rows_per_salt = max(task_rows(table.sparkSession), size["joined"] // _MAX_HOT_KEYS)
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to each row the columns of its key's one row in ``summary``.
-
-    ``summary`` counts each key's rows in the column :data:`GROUP_ROWS`.
-    """
-    summary, is_small, size = _measured_table(summary, joined_rows=F.sum(GROUP_ROWS))
-    if is_small:
-        return _left_join(rows, F.broadcast(summary.drop(GROUP_ROWS)), keys)
-    per_salt = max(task_rows(rows.sparkSession), size["joined_rows"] // _MAX_HOT_KEYS)
-    salts = F.greatest(F.ceil(F.col(GROUP_ROWS) / per_salt), F.lit(1))
-    hot_keys = summary.select(*keys, salts.alias("_salts")).where("_salts > 1")
-    identity = ["row_id"] if "row_id" in rows.columns else map(quoted, rows.columns)
-    salt = F.pmod(F.xxhash64(*identity), F.coalesce("_salts", F.lit(1)))
-    salted = _left_join(rows, F.broadcast(hot_keys), keys).withColumn("_salt", salt)
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = _left_join(salted, copies.hint("merge"), [*keys, "_salt"])
-    return joined.drop("_salt", "_salts", GROUP_ROWS)
+    def onto(self, rows: DataFrame) -> DataFrame:
+        """Add to each row the columns of its key, or nulls. A null key is a key like any other."""
+        if self._is_small:
+            return _left_join(rows, F.broadcast(self.table.drop(GROUP_ROWS)), self._keys)
+        salts = f"greatest(ceil({GROUP_ROWS} / {self._rows_per_salt}), 1)"
+        hot_keys = self.table.selectExpr(*self._keys, f"{salts} AS _salts").where("_salts > 1")
+        identity = ["row_id"] if "row_id" in rows.columns else map(quoted, rows.columns)
+        salt = F.pmod(F.xxhash64(*identity), F.coalesce("_salts", F.lit(1)))
+        salted = _left_join(rows, F.broadcast(hot_keys), self._keys).withColumn("_salt", salt)
+        copies = self.table.selectExpr(
+            f"* EXCEPT ({GROUP_ROWS})", f"explode(sequence(0, {salts} - 1)) AS _salt"
+        )
+        joined = _left_join(salted, copies.hint("merge"), [*self._keys, "_salt"])
+        return joined.drop("_salt", "_salts")
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -59,41 +52,58 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 
     ``rows`` is read twice, so checkpoint it first if it is costly.
     """
-    summary = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS), *aggregates)
-    return join_summary(rows, summary, keys)
+    table = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS), *aggregates)
+    return Summary(table, keys).onto(rows)
 
 
 class Lookup:
     """A table with the columns ``key`` (unique) and ``value``, prepared for repeated use."""
 
     def __init__(self, table: DataFrame):
-        entries = table.select("key", "value").toDF("_key", "_value")
-        self._table, self._is_small, size = _measured_table(entries)
+        self._table, self._is_small, size = _measured_table(table.select("key", "value"))
         self.entries: int = size["rows"]
 
-    def probe(self, rows: DataFrame, keys: Sequence[Column], into: str) -> DataFrame:
-        """Add the array ``into`` with one value per key, null where there is no entry.
+    def probe(self, rows: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
+        """Add the array ``into`` with one value per key expression, null where there is none.
 
         With a large table only the distinct key combinations go through the joins, and
         the rows themselves are shuffled once.
         """
         if self._is_small:
             return _probe(rows, keys, F.broadcast(self._table), into)
-        keyed = rows.withColumn("_keys", F.array(*keys))
+        keyed = rows.withColumn("_keys", F.expr(f"array({', '.join(keys)})"))
         wanted = keyed.groupBy("_keys").agg(F.count("*").alias(GROUP_ROWS))
-        single_keys = [F.get("_keys", index) for index in range(len(keys))]
+        single_keys = [f"_keys[{at}]" for at in range(len(keys))]
         found = _probe(wanted, single_keys, self._table.hint("merge"), into)
-        return join_summary(keyed, found, ["_keys"]).drop("_keys")
+        return Summary(found, ["_keys"]).onto(keyed).drop("_keys")
 
     def along_path(self, rows: DataFrame, path: str, depth: int, into: str) -> DataFrame:
         """Probe with the first one, two and up to ``depth`` entries of the array ``path``."""
-        prefixes = [F.slice(path, 1, length) for length in range(1, depth + 1)]
-        return self.probe(rows, prefixes, into).withColumn(into, F.slice(into, 1, F.size(path)))
+        prefixes = [f"slice({path}, 1, {length})" for length in range(1, depth + 1)]
+        within_path = F.expr(f"slice({into}, 1, size({path}))")
+        return self.probe(rows, prefixes, into).withColumn(into, within_path)
+
+
+def _measured_table(table: DataFrame, **measures: Column) -> tuple[DataFrame, bool, dict]:
+    """Checkpoint a table and tell whether it is small enough to broadcast."""
+    overhead = _COLUMN_OVERHEAD * len(table.columns)
+    total_bytes = F.expr(f"sum(octet_length(string(struct(*))) + {overhead})")
+    table, size = measured(table, bytes=total_bytes, **measures)
+    return table, size["bytes"] <= broadcast_bytes(table.sparkSession), size
+
+
+def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join in which null equals null and the rows keep their column order."""
+    theirs = {key: f"_their_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
+    return rows.join(table.withColumnsRenamed(theirs), same, "left").drop(*theirs.values())
 
 
-def _probe(rows: DataFrame, keys: Sequence[Column], table: DataFrame, into: str) -> DataFrame:
-    entries = [f"_key{index}" for index in range(len(keys))]
-    values = [f"_value{index}" for index in range(len(keys))]
+def _probe(rows: DataFrame, keys: Sequence[str], table: DataFrame, into: str) -> DataFrame:
+    entries = [f"_key{at}" for at in range(len(keys))]
+    values = [f"_value{at}" for at in range(len(keys))]
     for key, entry, value in zip(keys, entries, values):
-        rows = rows.join(table.toDF(entry, value), key == F.col(entry), "left")
-    return rows.withColumn(into, F.array(*values)).drop(*entries, *values)
+        rows = rows.join(table.toDF(entry, value), F.expr(f"{key} = {entry}"), "left")
+    return rows.selectExpr(
+        f"* EXCEPT ({', '.join(entries + values)})", f"array({', '.join(values)}) AS {into}"
+    )

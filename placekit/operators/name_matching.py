@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from placekit.functions.facilities import name_slug
 from placekit.functions.text import Text, any_of, is_present
 from placekit.operators.frames import checkpoint, compute_once, union_all
+from placekit.session import shuffle_tasks
 
 # Words that say nothing about which school is meant.
 GENERIC_WORDS = ("primary", "secondary", "nursery", "school")
@@ -51,7 +52,9 @@ def match_school_names(wanted: DataFrame, register: DataFrame) -> DataFrame:
     entries = checkpoint(
         compute_once(entries, {"core": name_core("school_name")}).where("core != ''")
     )
-    cores = entries.select("is_wanted", "district", "core").distinct()
+    # Sketching multiplies the rows, so the tasks are not left to be merged by input size.
+    tasks = shuffle_tasks(entries.sparkSession)
+    cores = entries.select("is_wanted", "district", "core").distinct().repartition(tasks)
     sketch = F.expr(
         f"""xxhash64(district, slice(
             sort_array(transform(pieces, piece -> xxhash64(seed, piece))), 1, {_SKETCH_SIZE}))"""

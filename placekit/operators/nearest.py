@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekit.functions.checks import LATITUDE_RANGE, LONGITUDE_RANGE
-from placekit.operators.frames import checkpoint
-from placekit.session import broadcast_bytes
+from placekit.operators.frames import compute_once, measured
+from placekit.session import broadcast_bytes, shuffle_tasks
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -36,8 +36,8 @@ def nearest(origins: DataFrame, targets: DataFrame) -> DataFrame:
     near targets the lowest id wins. Without any target, both results are null.
     """
     sites = targets.groupBy("latitude", "longitude").agg(F.min("row_id").alias("target_id"))
-    sites = checkpoint(sites.select("target_id", _point().alias("site")))
-    origins = checkpoint(origins.select("row_id", _point().alias("origin")))
+    sites, size = measured(sites.select("target_id", _point().alias("site")))
+    origins = compute_once(origins, {"origin": _point()}).select("row_id", "origin")
     cells_per_grid = _cells_per_grid(sites)
     if not cells_per_grid:
         return origins.selectExpr("row_id", "bigint(NULL) target_id", "double(NULL) distance_km")
@@ -46,12 +46,12 @@ def nearest(origins: DataFrame, targets: DataFrame) -> DataFrame:
         fits = rows * _CELL_BYTES <= broadcast_bytes(table.sparkSession)
         return F.broadcast(table) if fits else table.hint("merge")
 
-    tasks = int(origins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(origins.sparkSession)
     frontier = origins.repartition(tasks, "row_id").withColumn("parent", _cell("origin", 0))
     for grid, cells in enumerate(cells_per_grid, start=1):
         frontier = _promising(frontier.join(sized(_cells(sites, grid), cells), "parent"))
     leaves = sites.withColumn("parent", _cell("site", len(cells_per_grid)))
-    reached = frontier.join(sized(leaves, sites.count()), "parent")
+    reached = frontier.join(sized(leaves, size["rows"]), "parent")
     reached = reached.withColumn("distance_km", _distance_km())
     best = F.min(F.struct(F.rint(F.col("distance_km") * 1e9), "target_id", "distance_km"))
     return (
@@ -116,11 +116,11 @@ def _promising(candidates: DataFrame) -> DataFrame:
     if "reach" in candidates.columns:
         candidates = candidates.where(to_box <= F.col("reach") + _SLACK)
         to_site = F.least(to_site, "reach")
-    measured = candidates.select(
+    distances = candidates.select(
         "row_id", "origin", "cell", to_box.alias("to_box"), to_site.alias("to_site")
     )
     return (
-        measured.withColumn("reach", F.min("to_site").over(Window.partitionBy("row_id")))
+        distances.withColumn("reach", F.min("to_site").over(Window.partitionBy("row_id")))
         .where(F.col("to_box") <= F.col("reach") + _SLACK)
         .selectExpr("row_id", "origin", "reach", "cell AS parent")
     )

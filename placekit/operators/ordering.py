@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from placekit.functions.text import Text, column
 from placekit.operators.frames import checkpoint, measured
-from placekit.session import task_rows
+from placekit.session import shuffle_tasks, task_rows
 
 
 @dataclass(frozen=True)
@@ -129,7 +129,7 @@ def _in_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, bool]:
     needed = math.ceil(size["rows"] / task_rows(spark))
     if needed <= 1:
         return rows, False
-    slices = min(needed, max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    slices = min(needed, max(2, shuffle_tasks(spark)))
     sliced = rows.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id())
     # Range bounds come from a sample. The checkpoint fixes them for both uses and for retries.
     return checkpoint(sliced), True

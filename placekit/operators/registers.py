@@ -13,82 +13,100 @@ from pyspark.sql import functions as F
 
 from placekit.functions.facilities import migrated_id
 from placekit.functions.text import is_present, quoted
-from placekit.operators.frames import checkpoint, compute_once, measured, union_all
-from placekit.operators.lookup import GROUP_ROWS, join_summary, with_group_values
+from placekit.operators.frames import aggregate, checkpoint, measured, union_all
+from placekit.operators.lookup import GROUP_ROWS, Summary, with_group_values
 from placekit.operators.ordering import numbered, over_groups, rows_before
 
+_HIGHEST_ID = 2**63 - 1
+
 
 def with_file_order(rows: DataFrame) -> DataFrame:
     """Add ``_batch``, the lowest row id of each row's file, by which files apply."""
     return with_group_values(rows, ["source_file"], F.min("row_id").alias("_batch"))
 
 
-def mark_upserts(incoming: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """Say what becomes of incoming rows if each ``_batch`` replaces all rows with its keys.
-
-    ``_is_update`` is true if the key was stored or came in an earlier batch, and
-    ``_survives`` if no later batch has it.
-    """
-    claims = [incoming.select(*keys, "_batch")] + ([] if stored is None else [stored.select(*keys)])
-    fates = (
-        union_all(claims)
-        .groupBy(*keys)
-        .agg(
-            F.count("_batch").alias(GROUP_ROWS),
-            F.bool_or(F.isnull("_batch")).alias("_was_stored"),
-            F.min("_batch").alias("_first"),
-            F.max("_batch").alias("_last"),
+class Upsert:
+    """The effect of batches (``_batch``) that each replace all earlier rows with their keys."""
+
+    def __init__(self, incoming: DataFrame, stored: Sequence[DataFrame], keys: Sequence[str]):
+        claims = [incoming.select(*keys, "_batch"), *(rows.select(*keys) for rows in stored)]
+        fates = (
+            union_all(claims)
+            .groupBy(*keys)
+            .agg(
+                F.expr(f"count(*) AS {GROUP_ROWS}"),
+                F.expr("bool_or(_batch IS NULL) AS _was_stored"),
+                F.expr("min(_batch) AS _first"),
+                F.expr("max(_batch) AS _last"),
+            )
+        )
+        self._fates = Summary(fates.where("_last IS NOT NULL"), keys)
+
+    def mark(self, incoming: DataFrame) -> DataFrame:
+        """Add ``_is_update`` (the key was there before the row's batch) and ``_survives``."""
+        return self._fates.onto(incoming).selectExpr(
+            "* EXCEPT (_was_stored, _first, _last)",
+            "_was_stored OR _batch > _first AS _is_update",
+            "_batch = _last AS _survives",
         )
-    )
-    return join_summary(incoming, fates.where(F.col(GROUP_ROWS) > 0), keys).selectExpr(
-        "* EXCEPT (_was_stored, _first, _last)",
-        "_was_stored OR _batch > _first AS _is_update",
-        "_batch = _last AS _survives",
-    )
 
+    def untouched(self, stored: DataFrame) -> DataFrame:
+        """The stored rows whose key no batch has."""
+        return self._fates.onto(stored).where("_last IS NULL").drop("_was_stored", "_first", "_last")
 
-def untouched(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key no incoming row has."""
-    return stored.join(checkpoint(incoming.select(*keys).distinct()), list(keys), "left_anti")
 
+def appended(entries: DataFrame, is_added: str) -> DataFrame:
+    """Checkpoint entries with a ``_stored_id`` that puts the added ones after the others.
 
-def append_entries(kept: DataFrame, added: DataFrame, order: Sequence[str], into: str) -> DataFrame:
-    """Stack the rows, giving the added ones the ids (``into``) that follow the highest kept one."""
-    kept, extent = measured(kept, highest=F.max(into))
-    added = numbered(added, [], order, "_number")
-    return union_all(
-        [kept, added.withColumn(into, F.col("_number") + extent["highest"]).drop("_number")]
+    The others keep their ``row_id``. The added ones keep their order by it, and its gaps
+    too unless that would overflow.
+    """
+    entries, ids = measured(
+        entries,
+        last_kept=F.expr(f"max(if({is_added}, NULL, row_id))"),
+        first=F.expr(f"min(if({is_added}, row_id, NULL))"),
+        last=F.expr(f"max(if({is_added}, row_id, NULL))"),
     )
+    if max(ids["last_kept"], 0) + ids["last"] - ids["first"] < _HIGHEST_ID:
+        number = f"row_id - ({ids['first']}) + 1"
+    else:
+        sides = entries.withColumn("_side", F.expr(is_added))
+        entries, number = numbered(sides, ["_side"], ["row_id"], "_number"), "_number"
+    stored_id = F.expr(f"if({is_added}, {number} + ({ids['last_kept']}), row_id)")
+    return entries.withColumn("_stored_id", stored_id).drop("_side", "_number")
 
 
 def merge_fields(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Merge incoming rows into stored ones field by field, one ``_batch`` after the other.
+    """Merge incoming rows into stored ones field by field.
+
+    Per key, the k-th incoming row by ``row_id`` updates the register's k-th row, or is
+    added if there is none. Its non-null fields overwrite. If the incoming rows have a
+    ``_batch``, that happens for one batch after the other.
 
-    Per key, a batch's k-th row by ``row_id`` updates the register's k-th row, or is added
-    if there is none. Its non-null fields overwrite. In the result, ``row_id`` is null for
-    added entries, and ``_incoming_id`` and ``_first_incoming_id`` are the ids of the last
-    and the first row merged in, null for untouched entries.
+    In the result, ``row_id`` is null for added entries. ``_incoming_id`` is the id of the
+    first row merged in, and null for untouched entries.
     """
-    rows = union_all([stored, incoming])
-    fields = [name for name in rows.columns if name not in (key, "row_id", "_batch")]
-    slots = over_groups(rows, [key, "_batch"], ["row_id"], _slot=rows_before())
-    # Stored rows have no batch, and take their turn before all others.
-    newest = (
-        F.expr(f"max_by({field}, if({field} IS NULL, NULL, _turn)) AS {field}")
-        for field in map(quoted, fields)
-    )
-    incoming_id = "if(_batch IS NULL, NULL, row_id)"
-    return (
-        slots.withColumn("_turn", F.coalesce("_batch", F.lit(-(2**63))))
-        .groupBy(key, "_slot")
-        .agg(
-            F.expr("max(if(_batch IS NULL, row_id, NULL)) AS row_id"),
-            F.expr(f"max({incoming_id}) AS _incoming_id"),
-            F.expr(f"min({incoming_id}) AS _first_incoming_id"),
-            *newest,
+    batch = ["_batch"] if "_batch" in incoming.columns else []
+    rows = union_all([stored, incoming.withColumn("_is_incoming", F.lit(True))])
+    slots = over_groups(rows, [key, "_is_incoming", *batch], ["row_id"], _slot=rows_before())
+    fields = [quoted(name) for name in rows.drop("row_id", key, "_is_incoming", *batch).columns]
+
+    old = slots.where("_is_incoming IS NULL")
+    new = slots.where("_is_incoming")
+    if batch:
+        newest = (f"max_by({field}, nvl2({field}, _batch, NULL)) AS {field}" for field in fields)
+        new = aggregate(new, [key, "_slot"], F.min("row_id").alias("row_id"), *map(F.expr, newest))
+    merged = (
+        old.alias("old")
+        .join(new.alias("new"), [key, "_slot"], "full")
+        .selectExpr(
+            "old.row_id",
+            key,
+            *(f"coalesce(new.{field}, old.{field}) AS {field}" for field in fields),
+            "new.row_id AS _incoming_id",
         )
-        .select(*map(quoted, rows.drop("_batch").columns), "_incoming_id", "_first_incoming_id")
     )
+    return merged.selectExpr(*map(quoted, rows.drop("_is_incoming", *batch).columns), "_incoming_id")
 
 
 def rekey(register: DataFrame) -> DataFrame:
@@ -97,12 +115,12 @@ def rekey(register: DataFrame) -> DataFrame:
     Adds ``_old_id``, ``_changed``, the number of ``_entries`` with the new id, and
     ``_kept``, which is true for the first of them.
     """
-    new_id = migrated_id("school_name", "subcounty")
-    rekeyed = checkpoint(
-        compute_once(register, {"_old_id": F.col("facility_id"), "facility_id": new_id})
-    )
+    ids = {"_old_id": F.col("facility_id"), "facility_id": migrated_id("school_name", "subcounty")}
     counted = with_group_values(
-        rekeyed, ["facility_id"], F.min("row_id").alias("_first"), F.count("*").alias("_entries")
+        checkpoint(register.withColumns(ids)),
+        ["facility_id"],
+        F.min("row_id").alias("_first"),
+        F.count("*").alias("_entries"),
     )
     return counted.selectExpr(
         "* EXCEPT (_first)", "NOT (_old_id <=> facility_id) AS _changed", "row_id = _first AS _kept"
@@ -111,14 +129,12 @@ def rekey(register: DataFrame) -> DataFrame:
 
 def duplicate_ids(register: DataFrame) -> DataFrame:
     """Each id that several entries have, with those entries and their (cleaned) districts."""
-    groups = (
-        register.where(is_present("facility_id"))
-        .groupBy("facility_id")
-        .agg(
-            F.count("*").alias("entries"),
-            F.min("row_id").alias("kept_row_id"),
-            F.sort_array(F.collect_list("row_id")).alias("row_ids"),
-            F.sort_array(F.collect_set("district")).alias("districts"),
-        )
+    groups = aggregate(
+        register.where(is_present("facility_id")),
+        ["facility_id"],
+        F.count("*").alias("entries"),
+        F.min("row_id").alias("kept_row_id"),
+        F.sort_array(F.collect_list("row_id")).alias("row_ids"),
+        F.sort_array(F.collect_set("district")).alias("districts"),
     )
     return groups.where("entries > 1").withColumn("cross_district", F.size("districts") > 1)

@@ -13,9 +13,9 @@ from placekit.functions.checks import any_value
 from placekit.functions.facilities import facility_id, migrated_id
 from placekit.functions.files import school_level_by_name
 from placekit.functions.text import blank_if_null, is_present, mapped, present
-from placekit.operators.frames import checkpoint, compute_once, union_all
+from placekit.operators.frames import aggregate, checkpoint, compute_once, union_all
 from placekit.operators.location_codes import LocationCoder
-from placekit.operators.lookup import GROUP_ROWS, join_summary
+from placekit.operators.lookup import GROUP_ROWS, Summary
 from placekit.operators.places import clean_places
 from placekit.sources.rules import Rules
 from placekit.sources.schemas import (
@@ -54,7 +54,7 @@ SCHOOL_JOBS = (PRIMARY_ENROLMENT, SECONDARY_ENROLMENT, ANY_ENROLMENT, EXAM)
 
 @dataclass(frozen=True)
 class Extraction:
-    """The ``schools`` of each file with cleaned places and ids, and facts about the ``files``."""
+    """The ``files`` with their records and first district, and their cleaned, keyed ``schools``."""
 
     files: DataFrame
     schools: DataFrame
@@ -78,24 +78,25 @@ def extract(rows: DataFrame, jobs: Sequence[SchoolJob], rules: Rules) -> Extract
         *(F.bool_or(has).alias(level) for level, has in has_grades.items()),
     )
     spellings = checkpoint(spellings.withColumns({name: present(name) for name in SCHOOL_COLUMNS}))
-    files = _describe_files(spellings, jobs)
-    located = join_summary(spellings, files.drop("records", "first_district"), FILE)
-    usable = located.dropna(subset=_IDENTITY).where("parish IS NOT NULL OR parish_use != 'groups'")
-    schools = usable.groupBy(
-        *FILE,
-        "_batch",
-        "institution_type",
-        *_IDENTITY,
-        F.expr("if(parish_use = 'groups', parish, NULL) AS grouping_parish"),
-    ).agg(
-        F.min("row_id").alias("row_id"),
-        F.sum("records").alias("records"),
-        F.min_by("first_year", "year_row").alias("first_year"),
+    files = Summary(_describe_files(spellings, jobs), FILE)
+    usable = (
+        files.onto(spellings)
+        .dropna(subset=_IDENTITY)
+        .where("parish IS NOT NULL OR parish_use != 'groups'")
+        .withColumn("grouping_parish", F.expr("if(parish_use = 'groups', parish, NULL)"))
+    )
+    schools = aggregate(
+        usable,
+        [*FILE, "_batch", "institution_type", *_IDENTITY, "grouping_parish"],
+        F.expr("min(row_id) AS row_id"),
+        F.expr("sum(records) AS records"),
+        F.expr("min_by(first_year, year_row) AS first_year"),
         F.expr("min_by(parish, if(parish IS NULL OR parish_use = 'ignored', NULL, row_id)) parish"),
     )
     cleaned = clean_places(schools.drop("grouping_parish"), rules)
     keyed = compute_once(cleaned, {"facility_id": facility_id("school_name", "subcounty")})
-    return Extraction(files.select(*FILE, "records", "first_district"), keyed)
+    facts = files.table.selectExpr(*FILE, "file_records AS records", "first_district AS district")
+    return Extraction(clean_places(facts, rules), keyed)
 
 
 def _describe_files(spellings: DataFrame, jobs: Sequence[SchoolJob]) -> DataFrame:
@@ -107,7 +108,7 @@ def _describe_files(spellings: DataFrame, jobs: Sequence[SchoolJob]) -> DataFram
     parish_use = mapped("job", {job.name: job.parish for job in jobs})
     return spellings.groupBy(*FILE).agg(
         F.count("*").alias(GROUP_ROWS),
-        F.sum("records").alias("records"),
+        F.sum("records").alias("file_records"),
         F.min("row_id").alias("_batch"),
         F.min_by("district", "row_id").alias("first_district"),
         F.when(F.count("parish") > 0, parish_use).otherwise("ignored").alias("parish_use"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekit.functions.text import comparison_form
-from placekit.operators.frames import checkpoint, compute_once
+from placekit.operators.frames import aggregate, checkpoint, compute_once
 from placekit.operators.lookup import with_group_values
 
 _NAMES_PER_SHARD = 1000
@@ -85,9 +85,8 @@ def _postings(names: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _ranked_words(postings: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return postings.groupBy(*scope, F.col("other").alias("one")).agg(
-        F.sort_array(F.collect_list(F.struct("frequency", "word"))).alias("ranked")
-    )
+    ranked = F.expr("sort_array(collect_list(struct(frequency, word))) AS ranked")
+    return aggregate(postings.withColumnRenamed("other", "one"), [*scope, "one"], ranked)
 
 
 def _overlaps(probes: DataFrame, postings: DataFrame, scope: Sequence[str]) -> DataFrame:

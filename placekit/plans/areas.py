@@ -10,7 +10,7 @@ from placekit.functions.text import blank_if_missing
 from placekit.operators import catalogue, figures, quality
 from placekit.operators.frames import checkpoint, concurrently
 from placekit.operators.location_master import unknown_names
-from placekit.operators.lookup import GROUP_ROWS, join_summary
+from placekit.operators.lookup import GROUP_ROWS, Summary
 from placekit.operators.places import clean_places, levels_of
 from placekit.operators.tabulate import UnitedColumns, merged_cells, numbered_records
 from placekit.plans.batch import BatchResult, run_batch
@@ -84,7 +84,7 @@ def _with_numeric_flags(files: DataFrame, chunks: DataFrame) -> DataFrame:
             F.expr(f"1 + max(filled_cells) div {CHUNK_RECORDS}").alias(GROUP_ROWS),
         )
     )
-    return join_summary(files, per_file, ["file_id"])
+    return Summary(per_file, ["file_id"]).onto(files)
 
 
 def _check(prepared: DataFrame, workspace: Workspace) -> tuple[DataFrame, list[Output]]:

@@ -7,7 +7,7 @@ its facility ids. Rows without an id are appended, once per file.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,21 +27,15 @@ from placekit.operators.tabulate import UnitedColumns, merged_cells, numbered_re
 from placekit.plans.batch import BatchResult, run_batch
 from placekit.plans.workspace import Workspace, hierarchy_output, of_file, report_prefix
 from placekit.sources.rules import Rules
-from placekit.sources.store import Output
+from placekit.sources.store import Output, Written
 
 THEMES = (*THEME_KEYWORDS, NO_THEME)
 
 _CHECKED = ("row_id", "source_file", "data_type", "thematic_area", *LEVELS, "facility_name", "status")
+_ADDED = ("location_code", "facility_id", "thematic_area")
 _UPSERT_KEY = ["thematic_area", "_entry"]
 
 
-@dataclass(frozen=True)
-class _Loaded:
-    registers: list[Output]
-    reports: DataFrame
-    report_output: Output
-
-
 def register_name(theme: str) -> str:
     """The name of a theme's register."""
     return f"{'facilities' if theme == NO_THEME else theme}_facilities_cleaned"
@@ -89,11 +83,10 @@ def load_health_facilities(
     prepared = checkpoint(prepare_health_rows(rows, workspace.rules))
 
     def entries(coded: DataFrame, theme: str) -> DataFrame:
-        added = ("location_code", "facility_id", "thematic_area")
-        return facilities.clean_fields(coded.select(*rows.columns, *added), except_for=added)
+        return facilities.clean_fields(coded.selectExpr(*rows.columns, *_ADDED), except_for=_ADDED)
 
-    loaded = _load(prepared, ["health"], entries, workspace)
-    workspace.publish(*loaded.registers, loaded.report_output)
+    _, outputs = _load(prepared, ["health"], entries, workspace)
+    workspace.publish(*outputs)
     return read_register(workspace, "health")
 
 
@@ -110,22 +103,13 @@ def load_facility_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
         )
 
         def entries(coded: DataFrame, theme: str) -> DataFrame:
-            added = ("location_code", "facility_id", "thematic_area")
-            return columns.widen(coded, theme, after=added)
-
-        themes = [theme for theme in THEMES if columns.names(theme) or columns.overflows]
-        loaded = _load(records, themes, entries, workspace)
-        details = loaded.reports.select(
-            "source_file",
-            "data_type",
-            "thematic_area",
-            mapped("thematic_area", {theme: register_name(theme) for theme in THEMES}).alias(
-                "register_name"
-            ),
-            "valid_coordinates",
-            "facilities",
-        )
-        return BatchResult([*loaded.registers, loaded.report_output], details)
+            return columns.widen(coded, theme, after=_ADDED)
+
+        themes = list(filter(columns.is_used_by, THEMES))
+        reports, outputs = _load(records, themes, entries, workspace)
+        register = mapped("thematic_area", {theme: register_name(theme) for theme in THEMES})
+        facts = ("source_file", "data_type", "thematic_area", "valid_coordinates", "facilities")
+        return BatchResult(outputs, reports.select(*facts, register.alias("register_name")))
 
     return run_batch("facility_files", chunks.withColumn("job", F.lit("facility")), workspace, process)
 
@@ -167,39 +151,45 @@ def _load(
     themes: Sequence[str],
     entries: Callable[[DataFrame, str], DataFrame],
     workspace: Workspace,
-) -> _Loaded:
-    """The steps that both forms of the job share. ``entries`` lays rows out for a register."""
+) -> tuple[DataFrame, list[Output | Written]]:
+    """The reports and outputs of both forms of the job. ``entries`` lays rows out for a register."""
+    spark = workspace.spark
     stored = {theme: read_register(workspace, theme) for theme in themes}
     stored = {theme: _with_entry(found) for theme, found in stored.items() if found is not None}
 
-    def grow_hierarchy() -> LocationCoder:
+    def grow_hierarchy() -> DataFrame:
         # Published first, so that no stored row ever carries a code that the hierarchy lacks.
         nodes = checkpoint(extend(workspace.nodes(), rows))
         workspace.publish(hierarchy_output(nodes))
-        return LocationCoder(nodes)
+        return nodes
 
-    def plan_upsert() -> DataFrame:
-        known = union_all([found.select(*_UPSERT_KEY) for found in stored.values()]) if stored else None
-        return registers.mark_upserts(registers.with_file_order(_with_entry(rows)), known, _UPSERT_KEY)
+    def plan_upsert() -> tuple[registers.Upsert, DataFrame]:
+        incoming = registers.with_file_order(_with_entry(rows))
+        upsert = registers.Upsert(incoming, list(stored.values()), _UPSERT_KEY)
+        return upsert, upsert.mark(incoming)
 
     def judge() -> DataFrame:
         return checkpoint(quality.facility_reports(rows.select(*_CHECKED), workspace.validator()))
 
-    coder, marked, reports = concurrently(workspace.spark, grow_hierarchy, plan_upsert, judge)
-    changes = marked.groupBy("source_file").agg(
-        F.expr("count_if(NOT _is_update) AS new_records"),
-        F.expr("count_if(_is_update) AS updated_records"),
-        F.count_distinct("facility_id").alias("facilities"),
-    )
-    reports = reports.join(changes, "source_file")
+    nodes, (upsert, marked), judged = concurrently(spark, grow_hierarchy, plan_upsert, judge)
+
+    def report() -> tuple[DataFrame, Written]:
+        changes = marked.groupBy("source_file").agg(
+            F.expr("count_if(NOT _is_update) AS new_records"),
+            F.expr("count_if(_is_update) AS updated_records"),
+            F.expr("count(DISTINCT facility_id) AS facilities"),
+        )
+        reports = checkpoint(judged.join(changes, "source_file"))
+        return reports, workspace.write(quality_output(reports, workspace))
 
-    surviving = coder.assign(marked.where("_survives"))
-    outputs = []
-    for theme in themes:
-        incoming = surviving.where(F.col("thematic_area") == theme)
-        parts = [entries(incoming, theme)]
+    def update_register(theme: str) -> Written:
+        surviving = marked.where(f"_survives AND thematic_area = '{theme}'")
+        parts = [entries(coder.assign(surviving), theme)]
         if theme in stored:
-            kept = registers.untouched(stored[theme], incoming, ["_entry"])
-            parts.insert(0, kept.drop("_entry"))
-        outputs.append(Output(f"facilities/{register_name(theme)}", union_all(parts)))
-    return _Loaded(outputs, reports, quality_output(reports, workspace))
+            parts.insert(0, upsert.untouched(stored[theme]).drop("_entry"))
+        return workspace.write(Output(f"facilities/{register_name(theme)}", union_all(parts)))
+
+    coder = LocationCoder(nodes)
+    updates = (partial(update_register, theme) for theme in themes)
+    (reports, written), *updated = concurrently(spark, report, *updates)
+    return reports, [written, *updated]

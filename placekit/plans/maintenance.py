@@ -88,12 +88,12 @@ def update_location_master(rows: DataFrame, workspace: Workspace) -> DataFrame:
     Returns the merged records with ``is_new``. Stored records keep their ids.
     """
     places = clean_places(rows, workspace.rules)
-    merged = checkpoint(location_master.merge_into_master(workspace.master(), places))
-    records = registers.append_entries(
-        merged.where("NOT is_new"), merged.where("is_new"), LEVELS, "record_id"
+    merged = location_master.merge_into_master(workspace.master(), places)
+    merged = registers.appended(merged, "is_new").selectExpr(
+        "_stored_id AS record_id", "* EXCEPT (row_id, _stored_id)"
     )
     parts = {
-        MASTER_RECORDS: records.drop("is_new"),
+        MASTER_RECORDS: merged.drop("is_new"),
         MASTER_NAMES: location_master.accepted_names(merged).orderBy("level", "name"),
         MASTER_CODES: merged.where("owns_code").select("location_code", *LEVELS),
     }

@@ -8,6 +8,8 @@ so a stopped run resumes with the job it was in.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from placekit.functions import files
 from placekit.functions.places import LEVELS
 from placekit.functions.text import present
 from placekit.operators.catalogue import classify
-from placekit.operators.frames import measured, union_all
+from placekit.operators.frames import concurrently, measured, union_all
 from placekit.operators.ordering import numbered
 from placekit.operators.schools import ANY_ENROLMENT
 from placekit.plans import areas, facilities, maintenance, school_surveys, trend_files
@@ -26,12 +28,15 @@ IGNORED = "none"
 _COMBINE_EXAMS = "combine_exams"
 _PROCESSED_FOLDER = "processed/"
 
-# Each entry runs one batch over the files of these jobs.
-_BATCHES = (
-    (("facility",), facilities.load_facility_files),
-    (("school_survey",), school_surveys.merge_questionnaire_files),
-    (trend_files.JOB_NAMES, trend_files.process_trend_files),
-    ((areas.AGGREGATED_FILES,), areas.clean_aggregated_files),
+# Steps that run one after the other. Within a step, each batch of jobs runs side by side
+# with the others, since they write different data sets.
+_STEPS = (
+    {("facility",): facilities.load_facility_files},
+    {("school_survey",): school_surveys.merge_questionnaire_files},
+    {
+        trend_files.JOB_NAMES: trend_files.process_trend_files,
+        (areas.AGGREGATED_FILES,): areas.clean_aggregated_files,
+    },
 )
 
 
@@ -52,16 +57,17 @@ def process_data_folder(chunks: DataFrame, workspace: Workspace) -> DataFrame:
 
     The status is 'completed', 'failed', or 'ignored' for a readable file without a job.
     """
-    jobs = [_COMBINE_EXAMS, *(job for names, _ in _BATCHES for job in names)]
+    jobs = [_COMBINE_EXAMS, *(job for step in _STEPS for names in step for job in names)]
     routed, counts = measured(route(chunks), **{job: F.count_if(F.col("job") == job) for job in jobs})
 
     def chunks_of(*names: str) -> DataFrame:
         return routed.where(F.col("job").isin(*names)).drop("data_type", "thematic_area")
 
     outcomes = [files_of(chunks_of(_COMBINE_EXAMS, IGNORED))]
-    for names, run in _BATCHES:
-        if any(counts[name] for name in names):
-            outcomes.append(run(chunks_of(*names), workspace))
+    for step in _STEPS:
+        due = (names for names in step if any(counts[name] for name in names))
+        batches = (partial(step[names], chunks_of(*names), workspace) for names in due)
+        outcomes += concurrently(workspace.spark, *batches)
     if counts[_COMBINE_EXAMS]:
         trend_files.combine_exam_files(chunks_of(_COMBINE_EXAMS), workspace)
     _accept_hierarchy_places(workspace)

@@ -9,7 +9,7 @@ from placekit.functions.checks import findings
 from placekit.functions.files import trend_jobs
 from placekit.functions.headers import renamed
 from placekit.functions.text import file_name
-from placekit.operators.frames import checkpoint, compute_once, concurrently, union_all
+from placekit.operators.frames import checkpoint, concurrently, union_all
 from placekit.operators.schools import EXAM, SCHOOL_JOBS
 from placekit.operators.tabulate import UnitedColumns, cell, numbered_records
 from placekit.plans import yearly
@@ -17,7 +17,7 @@ from placekit.plans.batch import BatchResult, batch_totals, lacking_columns, run
 from placekit.plans.workspace import Workspace, findings_output
 from placekit.sources.raw_csv import files_of, records_of
 from placekit.sources.schemas import GRADES, SCHOOL_COLUMNS
-from placekit.sources.store import Output
+from placekit.sources.store import Output, Written
 
 JOB_NAMES = (*(job.name for job in SCHOOL_JOBS), yearly.INSTITUTIONS)
 COMBINED_EXAM_FILES = "combined/exam_files"
@@ -60,50 +60,47 @@ def totals_per_job(outcomes: DataFrame) -> DataFrame:
 
 
 def _process(files: DataFrame, workspace: Workspace) -> BatchResult:
-    rules = workspace.rules
-    picked = {name: cell(name) for name in (*SCHOOL_COLUMNS, "year", "level", *GRADES)}
-    columns, records, coder = concurrently(
-        workspace.spark,
-        lambda: UnitedColumns.of(files, "job"),
-        lambda: checkpoint(numbered_records(files, "job", order=["file_id", "job"]).withColumns(picked)),
-        workspace.coder,
+    rules, coder = workspace.rules, workspace.coder()
+
+    def read_records() -> DataFrame:
+        picked = {name: cell(name) for name in (*SCHOOL_COLUMNS, "year", "level", *GRADES)}
+        return checkpoint(numbered_records(files, "job", order=["file_id", "job"]).withColumns(picked))
+
+    columns, records = concurrently(
+        workspace.spark, lambda: UnitedColumns.of(files, "job"), read_records
     )
+    is_count = F.col("job") == yearly.INSTITUTIONS
 
-    def school_outputs() -> list[Output]:
-        rows = records.where(F.col("job") != yearly.INSTITUTIONS)
-        upsert = yearly.SchoolUpsert.plan(rows, SCHOOL_JOBS, workspace)
-        register = yearly.register_output(*upsert.entries(coder))
-        return [register, yearly.processing_output(upsert.reports, workspace)]
+    def upsert() -> list[Written]:
+        return yearly.upsert_schools(records.where(~is_count), SCHOOL_JOBS, coder, workspace)[1]
 
-    def cleaned_outputs() -> list[Output]:
-        coded = yearly.code_school_rows(records, rules, coder)
-        outputs = []
-        for job in (job for job in SCHOOL_JOBS if columns.names(job.name)):
+    def clean_school_rows() -> list[Written]:
+        coded = checkpoint(yearly.code_school_rows(records.where(~is_count), rules, coder))
+        written = []
+        for job in (job for job in SCHOOL_JOBS if columns.is_used_by(job.name)):
             cleaned = columns.widen(
                 coded.where(F.col("job") == job.name),
                 job.name,
                 computed=SCHOOL_COLUMNS,
                 after=("location_code", "facility_id"),
             )
-            outputs.append(workspace.cleaned_output(job.name, cleaned))
-            if job is EXAM:
-                outputs.append(yearly.combined_exams_output(cleaned))
-        return outputs
+            written += yearly.write_cleaned(job, cleaned, workspace)
+        return written
 
-    def institution_outputs() -> list[Output]:
+    def clean_counts() -> list[Written]:
         job = yearly.INSTITUTIONS
-        coded = yearly.code_institution_counts(records.where(F.col("job") == job), rules, coder)
+        if not columns.is_used_by(job):
+            return []
+        coded = yearly.code_institution_counts(records.where(is_count), rules, coder)
         cleaned = columns.widen(
             coded, job, computed=("district", "subcounty"), after=("location_code", "thematic_area")
         )
         reports = yearly.institution_reports(coded, workspace.validator())
-        return [
-            workspace.cleaned_output(job, cleaned),
-            workspace.report_output(job, reports, "report_prefix"),
-        ]
+        outputs = workspace.cleaned_output(job, cleaned), yearly.institution_output(reports, workspace)
+        return [workspace.write(output) for output in outputs]
 
-    groups = concurrently(workspace.spark, school_outputs, cleaned_outputs, institution_outputs)
-    return BatchResult([output for group in groups for output in group])
+    groups = concurrently(workspace.spark, upsert, clean_school_rows, clean_counts)
+    return BatchResult([written for group in groups for written in group])
 
 
 def combine_exam_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
@@ -111,9 +108,7 @@ def combine_exam_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
 
     Returns their records, with ``names`` and ``cells``. Unreadable files are skipped.
     """
-    files = checkpoint(
-        compute_once(chunks, {"source_file": file_name("path"), "names": F.col("header")})
-    )
+    files = checkpoint(chunks.withColumns({"source_file": file_name("path"), "names": F.col("header")}))
     labels = ("file_id", "source_file", "file_records")
     records = records_of(files.withColumnRenamed("records", "file_records"), *labels, "names")
     combined = UnitedColumns.of(files).widen(records, before=("file_id", "record_no", "source_file"))

@@ -13,7 +13,7 @@ from placekit.operators.frames import checkpoint, empty_frame, measured
 from placekit.operators.hierarchy import flatten, nest
 from placekit.operators.location_codes import LocationCoder
 from placekit.operators.location_master import PlaceValidator
-from placekit.session import new_output_folder
+from placekit.session import new_output_folder, shuffle_tasks
 from placekit.sources.rules import Rules
 from placekit.sources.schemas import SCHEMAS
 from placekit.sources.store import Output, Store
@@ -128,7 +128,7 @@ class Workspace(Store):
         if not self.folder_per_file:
             return Output(name, rows, file_format, key)
         folder = F.right(slug(label, "_"), F.lit(_FOLDER_NAME_LENGTH))
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(self.spark)
         rows = rows.withColumn("file_folder", folder)
         # Range partitions keep a folder's rows together, yet share out those of a huge file.
         order = ["file_folder", "row_id" if "row_id" in rows.columns else "source_file"]
@@ -155,6 +155,12 @@ def hierarchy_output(nodes: DataFrame) -> Output:
     return Output(HIERARCHY, nest(nodes), "json")
 
 
+def school_register_output(entries: DataFrame) -> Output:
+    """Entries as the school register, each under its ``_stored_id``."""
+    stored = entries.selectExpr("_stored_id AS row_id", "* EXCEPT (row_id, _stored_id)")
+    return Output(SCHOOL_REGISTER, stored)
+
+
 def findings_output(name: str, rows: DataFrame) -> Output:
     """A run's summary or list of findings as JSON, replacing that of the run before."""
     return Output(f"reports/{name}", rows, "json")

@@ -21,10 +21,10 @@ from placekit.operators.location_codes import LocationCoder
 from placekit.operators.location_master import PlaceValidator, place_advice
 from placekit.operators.places import clean_places
 from placekit.operators.schools import ANY_ENROLMENT, EXAM, FILE, SchoolJob
-from placekit.plans.workspace import SCHOOL_REGISTER, Workspace, of_file, report_prefix
+from placekit.plans.workspace import Workspace, of_file, report_prefix, school_register_output
 from placekit.sources.rules import Rules
 from placekit.sources.schemas import PRIMARY_GRADES, REGISTER_COLUMNS, SECONDARY_GRADES
-from placekit.sources.store import Output
+from placekit.sources.store import Output, Written
 
 INSTITUTIONS = "institutions"
 COMBINED_EXAMS = "combined/exam_results"
@@ -36,28 +36,24 @@ _FOREIGN_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
 class SchoolUpsert:
-    """The extracted ``schools``, marked with their fate, and a processing report per file."""
-
-    stored: DataFrame
-    schools: DataFrame
-    reports: DataFrame
-
-    @classmethod
-    def plan(cls, rows: DataFrame, jobs: Sequence[SchoolJob], workspace: Workspace) -> SchoolUpsert:
-        """Extract the schools of rows that have a ``job``, and compare them with the register."""
+    """The schools of rows that have a ``job``, set against the workspace's register."""
 
+    def __init__(self, rows: DataFrame, jobs: Sequence[SchoolJob], workspace: Workspace):
         def extract() -> tuple[DataFrame, DataFrame]:
             extraction = schools.extract(rows, jobs, workspace.rules)
             return extraction.files, checkpoint(extraction.schools)
 
-        (files, found), stored, validator = concurrently(
+        (self._files, self._schools), self._stored, self._validator = concurrently(
             workspace.spark, extract, workspace.school_register, workspace.validator
         )
-        marked = registers.mark_upserts(found, stored, ["facility_id"])
+        self._labels = {job.name: job.report_label for job in jobs}
+        self._upsert = registers.Upsert(self._schools, [self._stored], ["facility_id"])
+
+    def reports(self) -> DataFrame:
+        """Per file: its records, and how many of its schools are new, updates and invalid."""
         counts = (
-            validator.check(marked)
+            self._validator.check(self._upsert.mark(self._schools))
             .groupBy(*FILE)
             .agg(
                 F.expr("count(*) AS schools"),
@@ -66,29 +62,28 @@ class SchoolUpsert:
                 F.expr("count_if(NOT is_valid) AS invalid_schools"),
             )
         )
-        label = mapped("job", {job.name: job.report_label for job in jobs})
-        files = clean_places(files.withColumnRenamed("first_district", "district"), workspace.rules)
-        reports = (
-            files.select(*FILE, report_prefix("district", label).alias("report_prefix"), "records")
+        prefix = report_prefix("district", mapped("job", self._labels))
+        return (
+            self._files.select(*FILE, prefix.alias("report_prefix"), "records")
             .join(counts, FILE, "left")
             .fillna(0)
             .withColumn("recommendations", place_advice("invalid_schools"))
         )
-        return cls(stored, marked, reports)
 
-    def entries(self, coder: LocationCoder) -> tuple[DataFrame, DataFrame]:
-        """The stored entries that stay, and the entries that the files add."""
-        added = schools.as_register_entries(self.schools, coder).where("_survives")
-        kept = registers.untouched(self.stored, self.schools, ["facility_id"])
-        return kept, added.select("row_id", *REGISTER_COLUMNS)
+    def entries(self, coder: LocationCoder) -> DataFrame:
+        """The register after the upsert. An entry that ``_is_added`` has its school's row id."""
+        coded = schools.as_register_entries(self._schools, coder)
+        added = self._upsert.mark(coded).where("_survives")
+        parts = [
+            self._upsert.untouched(self._stored).withColumn("_is_added", F.lit(False)),
+            added.selectExpr("row_id", *REGISTER_COLUMNS, "true AS _is_added"),
+        ]
+        return registers.appended(union_all(parts), "_is_added")
 
 
 @dataclass(frozen=True)
 class SchoolRun:
-    """The ``cleaned`` rows as stored, and the register's ``entries`` with their ``origin``.
-
-    An entry's origin is 'stored', or 'incoming' with the lowest row id of its school.
-    """
+    """The ``cleaned`` rows as stored, and the register's :meth:`SchoolUpsert.entries`."""
 
     cleaned: DataFrame
     entries: DataFrame
@@ -99,9 +94,21 @@ def processing_output(reports: DataFrame, workspace: Workspace) -> Output:
     return workspace.report_output("processing", reports, "report_prefix")
 
 
-def register_output(kept: DataFrame, added: DataFrame) -> Output:
-    """The school register with the added entries numbered after the kept ones."""
-    return Output(SCHOOL_REGISTER, registers.append_entries(kept, added, ["row_id"], "row_id"))
+def upsert_schools(
+    rows: DataFrame, jobs: Sequence[SchoolJob], coder: LocationCoder, workspace: Workspace
+) -> tuple[DataFrame, list[Written]]:
+    """The register's entries after the upsert, and its files and reports ready to publish."""
+    upsert = SchoolUpsert(rows, jobs, workspace)
+
+    def register() -> tuple[DataFrame, Written]:
+        entries = upsert.entries(coder)
+        return entries, workspace.write(school_register_output(entries.drop("_is_added")))
+
+    def reports() -> Written:
+        return workspace.write(processing_output(upsert.reports(), workspace))
+
+    (entries, written), report = concurrently(workspace.spark, register, reports)
+    return entries, [written, report]
 
 
 def code_school_rows(rows: DataFrame, rules: Rules, coder: LocationCoder) -> DataFrame:
@@ -110,9 +117,13 @@ def code_school_rows(rows: DataFrame, rules: Rules, coder: LocationCoder) -> Dat
     return coded.withColumn("facility_id", facility_id("school_name", "subcounty"))
 
 
-def combined_exams_output(cleaned: DataFrame) -> Output:
-    """Cleaned exam rows of all files in one data set, each with its cleaned file's name."""
-    return Output(COMBINED_EXAMS, with_output_name(cleaned), key=("source_file",))
+def write_cleaned(job: SchoolJob, cleaned: DataFrame, workspace: Workspace) -> list[Written]:
+    """Write a job's cleaned rows. Exam rows also join the combined output, with their file name."""
+    if job is not EXAM:
+        return [workspace.write(workspace.cleaned_output(job.name, cleaned))]
+    cleaned = checkpoint(cleaned)
+    combined = Output(COMBINED_EXAMS, with_output_name(cleaned), key=("source_file",))
+    return [workspace.write(workspace.cleaned_output(job.name, cleaned)), workspace.write(combined)]
 
 
 def with_output_name(cleaned: DataFrame) -> DataFrame:
@@ -129,22 +140,18 @@ def process_school_rows(
     The job for any level takes all files.
     """
     rows = _chosen(rows, None if job is ANY_ENROLMENT else job.name, source_file)
-    rules = workspace.rules
-    coder, upsert = concurrently(
-        workspace.spark,
-        workspace.coder,
-        lambda: SchoolUpsert.plan(rows.withColumn("job", F.lit(job.name)), [job], workspace),
+    rules, coder = workspace.rules, workspace.coder()
+
+    def clean() -> list[Written]:
+        figures = rows.drop(*_FOREIGN_COLUMNS.get(job, ())).withColumnRenamed("subtotal", "total")
+        cleaned = blank_missing_text(code_school_rows(figures, rules, coder))
+        return write_cleaned(job, cleaned, workspace)
+
+    tagged = rows.withColumn("job", F.lit(job.name))
+    cleaned, (entries, upserted) = concurrently(
+        workspace.spark, clean, lambda: upsert_schools(tagged, [job], coder, workspace)
     )
-    figures = rows.drop(*_FOREIGN_COLUMNS.get(job, ())).withColumnRenamed("subtotal", "total")
-    cleaned = blank_missing_text(code_school_rows(figures, rules, coder))
-    kept, added = upsert.entries(coder)
-    outputs = [register_output(kept, added), processing_output(upsert.reports, workspace)]
-    if job is EXAM:
-        cleaned = checkpoint(cleaned)
-        outputs.append(combined_exams_output(cleaned))
-    workspace.publish(workspace.cleaned_output(job.name, cleaned), *outputs)
-    origins = {"stored": kept, "incoming": added}
-    entries = union_all([part.withColumn("origin", F.lit(name)) for name, part in origins.items()])
+    workspace.publish(*cleaned, *upserted)
     return SchoolRun(workspace.cleaned_rows(job.name, source_file), entries)
 
 
@@ -178,10 +185,14 @@ def institution_reports(cleaned: DataFrame, validator: PlaceValidator) -> DataFr
 
 def report_on_institution_counts(
     rows: DataFrame, workspace: Workspace, source_file: str | None = None
-) -> Output:
+) -> DataFrame:
     """The reports on one file of institution counts, or on all files named as such."""
     cleaned = clean_places(_chosen(rows, INSTITUTIONS, source_file), workspace.rules)
-    reports = institution_reports(cleaned, workspace.validator())
+    return institution_reports(cleaned, workspace.validator())
+
+
+def institution_output(reports: DataFrame, workspace: Workspace) -> Output:
+    """Reports on institution counts as JSON, each named by its prefix and the run's time."""
     return workspace.report_output(INSTITUTIONS, reports, "report_prefix")
 
 
@@ -190,13 +201,17 @@ def process_institution_counts(
 ) -> DataFrame:
     """Run the job on one file, or on all files named as such; return the rows as stored."""
     rules = workspace.rules
-    coder, reports = concurrently(
-        workspace.spark,
-        workspace.coder,
-        lambda: report_on_institution_counts(rows, workspace, source_file),
-    )
-    coded = code_institution_counts(_chosen(rows, INSTITUTIONS, source_file), rules, coder)
-    workspace.publish(workspace.cleaned_output(INSTITUTIONS, blank_missing_text(coded)), reports)
+
+    def clean() -> Written:
+        chosen = _chosen(rows, INSTITUTIONS, source_file)
+        coded = code_institution_counts(chosen, rules, workspace.coder())
+        return workspace.write(workspace.cleaned_output(INSTITUTIONS, blank_missing_text(coded)))
+
+    def report() -> Written:
+        reports = report_on_institution_counts(rows, workspace, source_file)
+        return workspace.write(institution_output(reports, workspace))
+
+    workspace.publish(*concurrently(workspace.spark, clean, report))
     return workspace.cleaned_rows(INSTITUTIONS, source_file)
 
 

@@ -42,13 +42,13 @@ def discover_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_data_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file holds facility records or aggregated figures, with both scores."""
-    typed = catalogue.with_data_type(_readable_files(Tables(spark, data_dir)))
+    typed = catalogue.with_evidence(_readable_files(Tables(spark, data_dir)))
     return typed.select("file_id", "data_type", "facility_score", "aggregated_score")
 
 
 def detect_thematic_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's theme, from keywords in its name or else in its headers."""
-    themed = catalogue.with_theme(_readable_files(Tables(spark, data_dir)))
+    themed = catalogue.with_evidence(_readable_files(Tables(spark, data_dir)))
     return themed.select("file_id", "thematic_area", "score", "basis")
 
 

@@ -118,7 +118,7 @@ def process_enrolment_any_level(spark: SparkSession, data_dir: str) -> DataFrame
     run = yearly.process_school_rows(schools.ANY_ENROLMENT, tables.spread("enrolment"), workspace)
     return blank_missing_text(
         run.entries.selectExpr(
-            "if(origin = 'stored', origin, 'enrolment') AS origin",
+            "if(_is_added, 'enrolment', 'stored') AS origin",
             "row_id",
             "facility_id",
             *SCHOOL_COLUMNS,
@@ -132,7 +132,7 @@ def enrolment_processing_reports(spark: SparkSession, data_dir: str) -> DataFram
     """The processing report of each enrolment file, also stored as JSON under its name."""
     tables, workspace = _setting(spark, data_dir, "enrolment_processing_reports", folder_per_file=True)
     rows = tables.spread("enrolment").withColumn("job", F.lit(schools.ANY_ENROLMENT.name))
-    reports = checkpoint(yearly.SchoolUpsert.plan(rows, [schools.ANY_ENROLMENT], workspace).reports)
+    reports = checkpoint(yearly.SchoolUpsert(rows, [schools.ANY_ENROLMENT], workspace).reports())
     workspace.publish(yearly.processing_output(reports, workspace))
     return reports.drop("job", "recommendations")
 
@@ -169,17 +169,10 @@ def process_institution_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def institution_count_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processing report of each file of counts, also stored as JSON under its name."""
     tables, workspace = _setting(spark, data_dir, "institution_count_reports", folder_per_file=True)
-    reports = yearly.report_on_institution_counts(tables.read("institution_counts"), workspace)
-    workspace.publish(reports)
-    return reports.rows.select(
-        "source_file",
-        "report_prefix",
-        "records",
-        "unique_subcounties",
-        "unique_years",
-        "unique_levels",
-        "invalid_records",
-    )
+    rows = tables.read("institution_counts")
+    reports = checkpoint(yearly.report_on_institution_counts(rows, workspace))
+    workspace.publish(yearly.institution_output(reports, workspace))
+    return reports.drop("recommendations")
 
 
 def batch_trend_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,12 +30,8 @@ def _place_usage(tables: Tables) -> DataFrame:
 def assign_location_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each health survey row, the code of its most specific place that the hierarchy knows."""
     tables = Tables(spark, data_dir)
-    coder, rows = concurrently(
-        spark,
-        Workspace.scratch(tables, "assign_location_codes").coder,
-        lambda: _cleaned_places(tables),
-    )
-    return coder.assign(rows, "matched_level").drop(*LEVELS)
+    coder = Workspace.scratch(tables, "assign_location_codes").coder()
+    return coder.assign(_cleaned_places(tables), "matched_level").drop(*LEVELS)
 
 
 def place_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +64,8 @@ def cross_reference_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How precisely each data set can be coded against the stored hierarchy."""
     tables = Tables(spark, data_dir)
-    coder, usage = concurrently(
-        spark,
-        Workspace.scratch(tables, "location_match_rates").coder,
-        lambda: places.clean_places(_place_usage(tables), tables.rules),
-    )
+    coder = Workspace.scratch(tables, "location_match_rates").coder()
+    usage = places.clean_places(_place_usage(tables), tables.rules)
     return location_codes.match_rates(coder.assign(usage, "matched_level"))
 
 

@@ -9,7 +9,6 @@ from placekit.functions.facilities import expand_school_name, facility_id
 from placekit.functions.places import LEVELS, strip_qualifiers
 from placekit.operators import registers, schools
 from placekit.operators.facilities import clean_fields
-from placekit.operators.frames import concurrently
 from placekit.operators.places import base_places, clean_places
 from placekit.plans.workspace import Workspace
 from placekit.sources.schemas import FACILITY_DETAILS, REGISTER_COLUMNS, STAFF_COLUMNS
@@ -61,11 +60,8 @@ def extract_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct schools of each exam file, in the layout of the school register."""
     tables = Tables(spark, data_dir)
     rows = tables.spread("exam_results").withColumn("job", F.lit(schools.EXAM.name))
-    extraction, coder = concurrently(
-        spark,
-        lambda: schools.extract(rows, [schools.EXAM], tables.rules),
-        Workspace.scratch(tables, "extract_schools").coder,
-    )
+    coder = Workspace.scratch(tables, "extract_schools").coder()
+    extraction = schools.extract(rows, [schools.EXAM], tables.rules)
     entries = schools.as_register_entries(extraction.schools, coder)
     return entries.select("row_id", "source_file", "records", "first_year", *REGISTER_COLUMNS)
 

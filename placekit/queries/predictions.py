@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placekit.models import duplicate_matcher, facility_level, imputation
 from placekit.operators.enrolment import current_figures
-from placekit.operators.frames import checkpoint
 from placekit.plans.workspace import Workspace, findings_output
 from placekit.sources.tables import Tables
 
@@ -25,7 +24,7 @@ def learn_duplicate_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_facility_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level that each health survey row's services and staff suggest."""
     tables = Tables(spark, data_dir)
-    predictions = checkpoint(facility_level.predict_levels(tables.spread("health_facilities")))
+    predictions = facility_level.predict_levels(tables.spread("health_facilities"))
     Workspace.scratch(tables, "predict_facility_level").publish(
         findings_output("facility_level_accuracy", facility_level.accuracy_per_level(predictions))
     )

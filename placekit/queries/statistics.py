@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placekit.operators import enrolment, facilities
 from placekit.operators.figures import current_area_lines
-from placekit.operators.frames import concurrently
 from placekit.plans.workspace import Workspace
 from placekit.sources.tables import Tables
 
@@ -24,7 +23,7 @@ def enrolment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly enrolment by gender for every subcounty, every district and the country."""
     tables = Tables(spark, data_dir)
     workspace = Workspace.scratch(tables, "enrolment_rollup")
-    return enrolment.roll_up(*concurrently(spark, lambda: _current(tables), workspace.coder))
+    return enrolment.roll_up(_current(tables), workspace.coder())
 
 
 def enrolment_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from placekit.functions.files import CSV_ENDING
 from placekit.functions.text import matches, replace_each
 from placekit.operators.frames import checkpoint, empty_frame, measured
-from placekit.operators.lookup import GROUP_ROWS, join_summary, with_group_values
+from placekit.operators.lookup import GROUP_ROWS, Summary, with_group_values
 from placekit.operators.ordering import numbered, over_groups, previous, sum_before
 from placekit.sources import raw_csv
 from placekit.sources.filesystem import FileSystem
@@ -54,7 +54,7 @@ def read_csv_folder(
     files, counts = measured(files, large=F.count_if(is_large))
 
     def identified(rows: DataFrame, expected_rows: Column) -> DataFrame:
-        return join_summary(rows, files.withColumn(GROUP_ROWS, expected_rows), ["path"])
+        return Summary(files.withColumn(GROUP_ROWS, expected_rows), ["path"]).onto(rows)
 
     content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
     whole = identified(scanned.where(~is_large).select(path, content), F.lit(1))

@@ -8,6 +8,7 @@ Nothing is overwritten or deleted, so every earlier version stays readable.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from dataclasses import dataclass
 from functools import partial
@@ -42,6 +43,14 @@ class Output:
     partition_by: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class Written:
+    """An output whose files are complete but not yet published."""
+
+    name: str
+    entry: dict
+
+
 class Store:
     """Named data sets under one root folder, as of its newest or a given version.
 
@@ -62,6 +71,7 @@ class Store:
         self.version: int = state.get("version", 0)
         self.notes: dict = state.get("notes", {})
         self._datasets: dict = state.get("datasets", {})
+        self._publishing = threading.Lock()
 
     def names(self) -> list[str]:
         """The names of all data sets."""
@@ -77,24 +87,10 @@ class Store:
             return None
         return self._combine(self._parts(name), self._datasets[name]["key"])
 
-    def publish(self, *outputs: Output, notes: dict | None = None) -> None:
-        """Write the outputs side by side, then make them and the notes current in one step."""
-        written = concurrently(self.spark, *(partial(self._write, output) for output in outputs))
-        state = {
-            "version": self.version + 1,
-            "notes": self.notes | (notes or {}),
-            "datasets": self._datasets | dict(zip((output.name for output in outputs), written)),
-        }
-        self._files.create_text(self._version_file(state["version"]), json.dumps(state))
-        self.version, self.notes, self._datasets = state.values()
-
-    def _version_file(self, version: int) -> str:
-        return f"{self.root}/versions/{version:010d}.json"
-
-    def _parts(self, name: str) -> list[dict]:
-        return self._datasets.get(name, {}).get("parts", [])
-
-    def _write(self, output: Output) -> dict:
+    def write(self, output: Output | Written) -> Written:
+        """Write an output's files ahead of :meth:`publish`, while other work goes on."""
+        if isinstance(output, Written):
+            return output
         rows = output.rows
         kept = self._parts(output.name) if output.key or output.append else []
         if output.key and len(kept) >= MAX_KEYED_PARTS:
@@ -108,7 +104,25 @@ class Store:
             "partition_by": list(output.partition_by),
             "schema": rows.schema.jsonValue(),
         }
-        return {"key": list(output.key), "parts": [*kept, part]}
+        return Written(output.name, {"key": list(output.key), "parts": [*kept, part]})
+
+    def publish(self, *outputs: Output | Written, notes: dict | None = None) -> None:
+        """Write the outputs side by side, then make them and the notes current in one step."""
+        written = concurrently(self.spark, *(partial(self.write, output) for output in outputs))
+        with self._publishing:
+            state = {
+                "version": self.version + 1,
+                "notes": self.notes | (notes or {}),
+                "datasets": self._datasets | {done.name: done.entry for done in written},
+            }
+            self._files.create_text(self._version_file(state["version"]), json.dumps(state))
+            self.version, self.notes, self._datasets = state.values()
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/versions/{version:010d}.json"
+
+    def _parts(self, name: str) -> list[dict]:
+        return self._datasets.get(name, {}).get("parts", [])
 
     def _combine(self, parts: list[dict], key: list[str]) -> DataFrame:
         if key and len(parts) > 1:

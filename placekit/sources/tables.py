@@ -42,14 +42,7 @@ class Tables:
         A table too small to give each core a split of its own is dealt out in runs of
         neighbouring ids. A larger one is never shuffled for this.
         """
-        rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        sizes = FileSystem(self.spark, self.folder).file_sizes(self.path(name), at_most=cores)
-        splits = max(len(sizes), sum(sizes) // _UNSPLIT_BYTES)
-        tasks = min(cores, sum(sizes) // _WORTH_A_TASK_BYTES)
-        if tasks < 2 * max(splits, 1):
-            return rows
-        return rows.repartition(tasks, F.shiftright(rows.columns[0], 5))
+        return self._dealt_out(self.read(name), name)
 
     def submissions(self, *columns: str) -> DataFrame:
         """Columns of the school questionnaires, with rows that were exported twice taken once."""
@@ -72,9 +65,18 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only through a pattern.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._dealt_out(reader.parquet(f"{self.folder}/{{{name}.parquet}}"), name)
 
     @cached_property
     def rules(self) -> Rules:
         """The settings in the table ``mapping_rules``."""
         return Rules.from_table(self.read("mapping_rules"))
+
+    def _dealt_out(self, rows: DataFrame, name: str) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        sizes = FileSystem(self.spark, self.folder).file_sizes(self.path(name), at_most=cores)
+        splits = max(1, len(sizes), sum(sizes) // _UNSPLIT_BYTES)
+        tasks = min(cores, sum(sizes) // _WORTH_A_TASK_BYTES)
+        if tasks < 2 * splits:
+            return rows
+        return rows.repartition(tasks, F.shiftright(rows.columns[0], 5))

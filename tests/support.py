@@ -9,7 +9,7 @@ from functools import cached_property
 
 import pyarrow.parquet as pq
 
-import placekit.queries
+from placekit.queries import by_name
 
 
 class Data:
@@ -47,7 +47,7 @@ def functions_of(package, *parameters):
     return found
 
 
-QUERIES = functions_of(placekit.queries, "spark", "data_dir")
+QUERIES = by_name()
 
 
 def plain(value):
