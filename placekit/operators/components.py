@@ -63,7 +63,8 @@ def _contract(links: DataFrame) -> DataFrame:
             .selectExpr("if(parent = lowest[0], node, parent) AS node", "lowest[0] AS parent")
             .distinct()
         )
-    return edges.withColumnRenamed("parent", "component")
+    centres = edges.selectExpr("parent AS node", "parent").distinct()
+    return edges.union(centres).withColumnRenamed("parent", "component")
 
 
 def _with_lowest_parent(edges: DataFrame, of: str) -> DataFrame:

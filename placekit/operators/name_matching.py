@@ -1,9 +1,9 @@
 """Matching school names despite typos, by the overlap of their two-character pieces.
 
-Names of a district are compared only if one of their bottom-k sketches agrees (Broder,
-1997). A sketch keeps the four pieces with the lowest hashes, so two names at the
-threshold agree on it with a chance of at least 1/7, and on one of 32 with over 99%.
-Unrelated names rarely share four pieces at all. Every match is then verified exactly.
+Names of a district are compared only if they agree on a band of MinHash values (Broder,
+1997). With 30 bands of 5 values, a pair at the threshold is found with a chance of 99.6%,
+while one that shares a tenth of its pieces is compared once in 3,000 times. Every
+candidate is then verified exactly.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from placekit.session import shuffle_tasks
 GENERIC_WORDS = ("primary", "secondary", "nursery", "school")
 MIN_SIMILARITY = 0.7
 
-_SKETCHES = 32
-_SKETCH_SIZE = 4
+_BANDS = 30
+_BAND_SIZE = 5
 
 
 def name_core(name: Text) -> Column:
@@ -30,18 +30,11 @@ def name_core(name: Text) -> Column:
     return F.btrim(F.regexp_replace(name_slug(name), dropped, ""), F.lit("-"))
 
 
-def _pieces(core: str) -> Column:
-    padded = f"concat('-', {core}, '-')"
-    return F.expr(
-        f"array_distinct(transform(sequence(1, length({core}) + 1), at -> substr({padded}, at, 2)))"
-    )
-
-
 def match_school_names(wanted: DataFrame, register: DataFrame) -> DataFrame:
     """Pairs of ``wanted_id`` and ``register_id`` in one district with their ``similarity``.
 
     Both inputs have ``row_id``, a cleaned ``district`` and ``school_name``. Equal cores
-    are always found, and the work is done once per distinct core.
+    are always found, and the search is done once per distinct core.
     """
     entries = union_all(
         [
@@ -50,34 +43,54 @@ def match_school_names(wanted: DataFrame, register: DataFrame) -> DataFrame:
         ]
     ).where(F.isnotnull("district") & is_present("school_name"))
     entries = checkpoint(
-        compute_once(entries, {"core": name_core("school_name")}).where("core != ''")
-    )
-    # Sketching multiplies the rows, so the tasks are not left to be merged by input size.
-    tasks = shuffle_tasks(entries.sparkSession)
-    cores = entries.select("is_wanted", "district", "core").distinct().repartition(tasks)
-    sketch = F.expr(
-        f"""xxhash64(district, slice(
-            sort_array(transform(pieces, piece -> xxhash64(seed, piece))), 1, {_SKETCH_SIZE}))"""
-    )
-    seeded = compute_once(cores, {"pieces": _pieces("core")}).withColumn(
-        "seed", F.explode(F.sequence(F.lit(1), F.lit(_SKETCHES)))
-    )
-    sketches = compute_once(seeded, {"sketch": sketch})
-    asking = sketches.where("is_wanted").select("sketch", "district", "core")
-    offered = sketches.where("NOT is_wanted").selectExpr("sketch", "district", "core AS other")
-    candidates = asking.join(offered.hint("merge"), ["sketch", "district"]).drop("sketch").distinct()
-
-    own, other = _pieces("core"), _pieces("other")
-    similarity = F.size(F.array_intersect(own, other)) / F.size(F.array_union(own, other))
-    matches = checkpoint(
-        compute_once(candidates, {"similarity": similarity}).where(
-            F.col("similarity") >= MIN_SIMILARITY
-        )
+        compute_once(entries, {"core": name_core("school_name")})
+        .where("core != ''")
+        .drop("school_name")
     )
+    matches = checkpoint(_similar_cores(entries))
     left = entries.where("is_wanted").selectExpr("row_id AS wanted_id", "district", "core")
-    right = entries.where("NOT is_wanted").selectExpr("row_id register_id", "district", "core other")
+    right = entries.where("NOT is_wanted").selectExpr(
+        "row_id AS register_id", "district", "core AS other"
+    )
     return (
         left.join(matches, ["district", "core"])
         .join(right, ["district", "other"])
         .select("wanted_id", "register_id", "similarity")
     )
+
+
+def _similar_cores(entries: DataFrame) -> DataFrame:
+    # Cores are ASCII, so a piece fits one small number, which is quicker to compare than text.
+    pieces = """transform(sequence(1, length(core) + 1), at ->
+        128 * ascii(substr('-' || core, at, 1)) + ascii(substr(core || '-', at, 1)))"""
+    # The checkpoint fixes each core's number, which stands in for it during the search.
+    cores = checkpoint(
+        entries.groupBy("district", "core")
+        .agg(F.expr("bool_or(is_wanted) AS asks"), F.expr("bool_or(NOT is_wanted) AS is_offered"))
+        .selectExpr("*", f"array_distinct({pieces}) AS pieces", "monotonically_increasing_id() no")
+    )
+    bands = _bands(cores)
+    asking = bands.where("asks").select("band", "no")
+    offered = bands.where("is_offered").selectExpr("band", "no AS other_no")
+    candidates = asking.join(offered.hint("merge"), "band").drop("band").distinct()
+    others = cores.selectExpr("no AS other_no", "district", "core AS other", "pieces AS theirs")
+    compared = candidates.join(cores, "no").join(others, ["other_no", "district"])
+    return (
+        compute_once(compared, {"shared": F.size(F.array_intersect("pieces", "theirs"))})
+        .withColumn("similarity", F.expr("shared / (size(pieces) + size(theirs) - shared)"))
+        .where(F.col("similarity") >= MIN_SIMILARITY)
+        .select("district", "core", "other", "similarity")
+    )
+
+
+def _bands(cores: DataFrame) -> DataFrame:
+    """Each core's bands. They are minima over exploded pieces, taken within the core's task."""
+    hashed = cores.repartition(shuffle_tasks(cores.sparkSession), "no").selectExpr(
+        "no", "asks", "is_offered", "explode(transform(pieces, p -> xxhash64(district, p))) AS piece"
+    )
+    minima = ", ".join(f"min(xxhash64(piece, seed + {at}))" for at in range(_BAND_SIZE))
+    return (
+        hashed.selectExpr("*", f"explode(sequence(1, {_BANDS * _BAND_SIZE}, {_BAND_SIZE})) AS seed")
+        .groupBy("no", "asks", "is_offered", "seed")
+        .agg(F.expr(f"xxhash64({minima}) AS band"))
+    )

@@ -35,9 +35,11 @@ class Workspace(Store):
 
     Until a job has published a hierarchy, master or school register, the table of that
     kind in ``seed`` stands in for it; seed tables are never changed. ``rules`` default
-    to those of the seed. Cleaned rows and reports always carry their ``source_file``.
-    With ``folder_per_file`` they are also written into one folder per file or report
-    name, which suits thousands of files but not millions.
+    to those of the seed, or to the standard ones.
+
+    Cleaned rows and reports always carry their ``source_file``. With ``folder_per_file``
+    they are also written into one folder per file or report name, which suits thousands
+    of files but not millions.
     """
 
     def __init__(
@@ -63,7 +65,7 @@ class Workspace(Store):
     @property
     def rules(self) -> Rules:
         """The header and alias settings."""
-        return self._rules or (self.seed.rules if self.seed else Rules())
+        return self._rules or (self.seed.rules if self.seed else Rules.standard())
 
     def tree(self) -> DataFrame | None:
         """The nested hierarchy, or None if it is absent or unreadable."""

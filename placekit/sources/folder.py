@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.functions.files import CSV_ENDING
@@ -24,6 +24,8 @@ from placekit.sources.schemas import SCHEMAS
 WHOLE_FILE_BYTES = 16 << 20
 BLOCK_LINES = 2000
 
+_CONTENT = "make_valid_utf8(string(content)) AS content"
+_SEARCH = {"recursiveFileLookup": True, "pathGlobFilter": f"*{CSV_ENDING}"}
 _BALANCED = rf"\A{raw_csv.CELL}(?:(?:,|\r?\n){raw_csv.CELL})*+\z"
 
 
@@ -39,7 +41,7 @@ def read_csv_folder(
     fixed part of a pattern, and ``file_id`` counts the files in order of path.
     """
     location = str(location)
-    found = _reader(spark).format("binaryFile").load(location)
+    found = spark.read.options(**_SEARCH).format("binaryFile").load(location)
     uris = found.inputFiles()
     if not uris:
         return raw_csv.in_chunks(raw_csv.parse_files(empty_frame(spark, SCHEMAS["raw_files"])))
@@ -56,8 +58,7 @@ def read_csv_folder(
     def identified(rows: DataFrame, expected_rows: Column) -> DataFrame:
         return Summary(files.withColumn(GROUP_ROWS, expected_rows), ["path"]).onto(rows)
 
-    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-    whole = identified(scanned.where(~is_large).select(path, content), F.lit(1))
+    whole = identified(scanned.where(~is_large).select(path, F.expr(_CONTENT)), F.lit(1))
     empty = files.where("length IS NULL").withColumn("content", F.lit(""))
     chunks = raw_csv.in_chunks(raw_csv.parse_files(whole.unionByName(empty)))
     if not counts["large"]:
@@ -67,8 +68,17 @@ def read_csv_folder(
     return chunks.unionByName(raw_csv.in_chunks(_parse_pieces(_whole_records(blocks))))
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_ENDING}")
+def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The '.csv' files that land under a folder, as a stream in the layout of ``raw_files``.
+
+    Each file is one row, so this is for a flow of files of ordinary size.
+    """
+    layout = "path string, modificationTime timestamp, length bigint, content binary"
+    found = spark.readStream.format("binaryFile").schema(layout).options(**_SEARCH).load(str(folder))
+    files = found.withColumn("uri", F.col("_metadata.file_path")).select(
+        _relative_path(_base_folder(spark, str(folder))), "modificationTime", "content"
+    )
+    return files.selectExpr("xxhash64(path) file_id", "path", "modificationTime modified_at", _CONTENT)
 
 
 def _base_folder(spark: SparkSession, location: str) -> str:
@@ -88,14 +98,14 @@ def _relative_path(base_folder: str) -> Column:
 def _blocks(spark: SparkSession, location: str, above_bytes: int, block_lines: int) -> DataFrame:
     """The ``text`` of the large files in runs of whole lines, ordered by ``at``."""
     lines = (
-        _reader(spark)
+        spark.read.options(**_SEARCH)
         .text(location, lineSep="\n")
         .where(F.col("_metadata.file_size") > above_bytes)
         .selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS line_no",
-            "concat(make_valid_utf8(value), '\\n') AS line",
+            "value || '\\n' AS line",
         )
     )
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
@@ -121,7 +131,13 @@ def _whole_records(blocks: DataFrame) -> DataFrame:
         )
     )
     states = blocks.selectExpr(
-        "file_id", "at", "opens", "stays_open", "int(opens AND NOT stays_open) AS inverts"
+        "file_id",
+        "at",
+        "length",
+        "octet_length(text) AS bytes",
+        "opens",
+        "stays_open",
+        "int(opens AND NOT stays_open) AS inverts",
     )
     states = over_groups(states, ["file_id"], ["at"], inversions=sum_before("inverts"))
     settled = F.expr("if(opens = stays_open, int(opens) + inversions, NULL)")
@@ -129,11 +145,18 @@ def _whole_records(blocks: DataFrame) -> DataFrame:
         "starts_record", F.expr("1 - (coalesce(settled, 0) + inversions) % 2")
     )
     states = over_groups(states, ["file_id"], ["at"], starts=sum_before("starts_record"))
-    ends_open = F.expr("max_by(if(starts_record = 1, opens, stays_open), at) AS unclosed")
-    pieces = with_group_values(states, ["file_id"], ends_open).selectExpr(
-        "file_id", "at", "unclosed", "if(unclosed, 0, starts + starts_record) AS piece"
+    pieces = with_group_values(
+        states,
+        ["file_id"],
+        F.expr("max_by(if(starts_record = 1, opens, stays_open), at) AS unclosed"),
+        # Every line was given a line feed. If that makes one byte too many, with or without
+        # the three of a byte order mark, the file's last line had none.
+        F.expr("if(sum(bytes) - max(length) IN (1, -2), max(at), NULL) AS unterminated"),
+    ).selectExpr(
+        "file_id", "at", "unclosed", "unterminated", "if(unclosed, 0, starts + starts_record) piece"
     )
-    in_order = F.sort_array(F.collect_list(F.expr("if(unclosed, NULL, struct(at, text))")))
+    text = "if(at = unterminated, left(text, length(text) - 1), text) AS text"
+    in_order = F.sort_array(F.collect_list(F.expr(f"if(unclosed, NULL, struct(at, {text}))")))
     return (
         blocks.join(pieces, ["file_id", "at"])
         .groupBy("file_id", "path", "modified_at", "length", "unclosed", "piece")
@@ -143,7 +166,9 @@ def _whole_records(blocks: DataFrame) -> DataFrame:
 
 def _parse_pieces(pieces: DataFrame) -> DataFrame:
     """Parse pieces of whole records on their own, then give each its file's header and verdict."""
-    pieces = checkpoint(pieces.withColumn("lines", raw_csv.split_records("text")).drop("text"))
+    # Spark's line reader has already dropped the byte order mark.
+    lines = raw_csv.split_records("text", may_have_mark=False)
+    pieces = checkpoint(pieces.withColumn("lines", lines).drop("text"))
     facts = pieces.select(
         "file_id",
         "piece",

@@ -29,17 +29,17 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 CELL = rf'(?:"{QUOTED_TEXT}"|(?!")){PLAIN_TEXT}'
 _RECORD = rf"{CELL}(?:,{CELL})*+"
-# Skips a byte order mark and empty lines. After an unclosed quote, it takes all that is left.
-_NEXT_RECORD = (
-    rf'\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)((?:[^"\r\n]++|{_RECORD})(?=\r?\n|\z)|(?s:.++))'
-)
+# Skips empty lines. After an unclosed quote, it takes all that is left.
+_NEXT_RECORD = rf'(?:\r?\n)*+(?!\z)((?:[^"\r\n]++|{_RECORD})(?=\r?\n|\z)|(?s:.++))'
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _NEXT_CELL = rf'\G((?:"{QUOTED_TEXT}")?+[^,]*+),'
 _QUOTED_CELL = rf'(?s)\A"({QUOTED_TEXT})"(.*+)'
 
 
-def split_records(text: Text) -> Column:
-    """The non-empty records of a text, each still undivided."""
-    return F.regexp_extract_all(text, F.lit(_NEXT_RECORD))
+def split_records(text: Text, may_have_mark: bool = True) -> Column:
+    """The non-empty records of a text, each still undivided, after any byte order mark."""
+    mark = _BYTE_ORDER_MARK if may_have_mark else ""
+    return F.regexp_extract_all(text, F.lit(rf"\G{mark}{_NEXT_RECORD}"))
 
 
 def split_cells(record: Text) -> Column:

@@ -9,11 +9,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from placekit.sources import standard_forms
+
 # Rules are written by hand and become literals in query plans, so their number is bounded.
 MAX_RULES = 10_000
 
 # Sections of column_mappings.yaml and the kinds of rule that they hold.
-_YAML_SECTIONS = {
+_SELECTIVE_SECTIONS = {
     "file_patterns": "file",
     "data_type_mappings": "data_type",
     "thematic_mappings": "theme",
@@ -40,6 +42,11 @@ class Rules:
 
     entries: tuple[Rule, ...] = ()
 
+    @classmethod
+    def standard(cls) -> Rules:
+        """The rules for the standard facility and school forms, for use without settings."""
+        return cls._from_sections({"global_mappings": standard_forms.COMMON_HEADERS})
+
     @classmethod
     def from_table(cls, table: DataFrame) -> Rules:
         """Load a table of rule_no, rule_kind, selector, source_text and target_text."""
@@ -52,23 +59,31 @@ class Rules:
 
     @classmethod
     def from_yaml(cls, folder: str) -> Rules:
-        """Load column_mappings.yaml and location_mappings.yaml from a folder (needs PyYAML)."""
+        """Load column_mappings.yaml and location_mappings.yaml from a folder (needs PyYAML).
+
+        Without the sections survey_mappings and survey_drops, the standard ones apply.
+        """
         try:
             import yaml
         except ImportError as error:
             raise RuntimeError("reading YAML settings needs the package PyYAML") from error
 
-        def load(name: str) -> dict:
-            return yaml.safe_load((Path(folder) / name).read_text(encoding="utf-8")) or {}
+        sections = {}
+        for name in ("column_mappings.yaml", "location_mappings.yaml"):
+            sections |= yaml.safe_load((Path(folder) / name).read_text(encoding="utf-8")) or {}
+        return cls._from_sections(sections)
 
-        headers, places = load("column_mappings.yaml"), load("location_mappings.yaml")
-        rules = [Rule("global", "", *pair) for pair in headers.get("global_mappings", {}).items()]
-        for section, kind in _YAML_SECTIONS.items():
-            for selector, targets in headers.get(section, {}).items():
+    @classmethod
+    def _from_sections(cls, sections: dict) -> Rules:
+        rules = [Rule("global", "", *pair) for pair in sections.get("global_mappings", {}).items()]
+        for section, kind in _SELECTIVE_SECTIONS.items():
+            for selector, targets in sections.get(section, {}).items():
                 rules += [Rule(kind, selector.strip("*"), *pair) for pair in targets.items()]
-        rules += [Rule("survey", "", *pair) for pair in headers.get("survey_mappings", {}).items()]
-        rules += [Rule("survey_drop", "", text) for text in headers.get("survey_drops", [])]
-        for district, aliases in places.get("district_mappings", {}).items():
+        renames = sections.get("survey_mappings", standard_forms.QUESTIONNAIRE_HEADERS)
+        drops = sections.get("survey_drops", standard_forms.QUESTIONNAIRE_DROPS)
+        rules += [Rule("survey", "", *pair) for pair in renames.items()]
+        rules += [Rule("survey_drop", "", text) for text in drops]
+        for district, aliases in sections.get("district_mappings", {}).items():
             rules += [Rule("district", "", alias, district) for alias in aliases]
         return cls(tuple(rules))
 

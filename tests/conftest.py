@@ -1,6 +1,7 @@
 """A local Spark session, and the tables that tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from placekit.session import BROADCAST_BYTES, TASK_ROWS, build_session
 from placekit.sources.schemas import SCHEMAS
 from tests.awkward import write_tables
-from tests.support import Data
+from tests.support import QUERIES, Collected, Data
 
 
 @pytest.fixture(scope="session")
@@ -55,12 +56,34 @@ def empty(tmp_path_factory, small):
     return Data(folder)
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Make small data take the paths for large data: no broadcasts, salted keys, sliced groups."""
-    settings = {BROADCAST_BYTES: "0", TASK_ROWS: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session in which small data takes the paths for large: salted joins and sliced groups."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "0")
+    session.conf.set(TASK_ROWS, "25")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(params=["spark", "large_spark"])
+def either_spark(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def started_queries(request):
+    """The module's selected cases, each a (query, data, session) of names, running side by side.
+
+    Queries on small tables mostly wait for planning, so this saves most of their time.
+    """
+
+    def run(query, data, session):
+        frame = QUERIES[query](session, data.folder)
+        return Collected(frame.columns, frame.collect())
+
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in items if "case" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, case[0], *map(request.getfixturevalue, case[1:])) for case in cases}
+    pool.shutdown(cancel_futures=True)

@@ -6,6 +6,7 @@ import math
 import pkgutil
 from datetime import UTC, datetime
 from functools import cached_property
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 
@@ -35,6 +36,16 @@ class Data:
         return {rule["source_text"]: rule["target_text"] for rule in rules}
 
 
+class Collected(NamedTuple):
+    """A frame's result, usable where tests expect the frame."""
+
+    columns: list
+    rows: list
+
+    def collect(self):
+        return self.rows
+
+
 def functions_of(package, *parameters):
     """The package's public functions that take exactly these parameters, by name."""
     found = {}
@@ -87,3 +98,21 @@ def assert_same_rows(frame, expected):
             f"{len(surplus)} unexpected, such as {str(surplus[:3])[:900]}\n"
             f"{len(lacking)} lacking, such as {str(sorted(lacking, key=_order)[:3])[:900]}"
         )
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_before_publishing(workspace, after=0):
+    """Make a workspace stop with all files written, after publishing ``after`` times."""
+    publish, allowed = workspace.publish, iter(range(after))
+
+    def stopping(*outputs, **options):
+        written = [workspace.write(output) for output in outputs]
+        if next(allowed, None) is None:
+            raise Stopped
+        publish(*written, **options)
+
+    workspace.publish = stopping
+    return workspace
