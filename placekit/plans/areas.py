@@ -33,7 +33,7 @@ def prepare_area_rows(rows: DataFrame, rules: Rules, theme: str = "demographics"
 
 def quality_output(reports: DataFrame, workspace: Workspace) -> Output:
     """Quality reports on aggregated files, named by first district, theme and time."""
-    prefix = report_prefix("first_district", F.col("thematic_area"))
+    prefix = report_prefix("first_district", "thematic_area")
     return workspace.report_output("area_quality", reports, prefix)
 
 
@@ -46,11 +46,11 @@ def clean_area_statistics(
     """
     rows = of_file(rows, source_file)
     prepared = prepare_area_rows(rows, workspace.rules)
-    flagged, reports = _check(prepared, workspace)
+    flagged, _, outputs = _check(prepared, workspace)
     cleaned = flagged.select(*rows.columns, *_ADDED_COLUMNS).withColumns(
         {level: blank_if_missing(level) for level in levels_of(rows)}
     )
-    workspace.publish(workspace.cleaned_output(AREA_STATISTICS, cleaned), *reports)
+    workspace.publish(workspace.cleaned_output(AREA_STATISTICS, cleaned), *outputs)
     return workspace.cleaned_rows(AREA_STATISTICS, source_file)
 
 
@@ -64,11 +64,19 @@ def clean_aggregated_files(chunks: DataFrame, workspace: Workspace) -> DataFrame
         records = numbered_records(files, *carried, *(f"{level}_col" for level in LEVELS))
         placed = records.withColumns({level: catalogue.role_cell(level) for level in LEVELS})
         prepared = checkpoint(figures.with_record_figures(clean_places(placed, workspace.rules)))
-        flagged, reports = _check(prepared, workspace)
+        flagged, reports, outputs = _check(prepared, workspace)
         cleaned = UnitedColumns.of(files).widen(
             flagged.withColumn("cells", merged_cells()), after=(*LEVELS, *_ADDED_COLUMNS)
         )
-        return BatchResult([workspace.cleaned_output(AGGREGATED_FILES, cleaned), *reports])
+        failures = flagged.groupBy("source_file").agg(
+            F.expr("count_if(NOT totals_ok) AS failed_totals"),
+            F.expr("count_if(NOT percentages_ok) AS failed_percentages"),
+        )
+        details = reports.select("source_file", "thematic_area", "quality_score")
+        return BatchResult(
+            [workspace.cleaned_output(AGGREGATED_FILES, cleaned), *outputs],
+            details.join(failures, "source_file"),
+        )
 
     chunks = chunks.withColumn("job", F.lit(AGGREGATED_FILES))
     return run_batch("aggregated_files", chunks, workspace, process)
@@ -87,13 +95,14 @@ def _with_numeric_flags(files: DataFrame, chunks: DataFrame) -> DataFrame:
     return Summary(per_file, ["file_id"]).onto(files)
 
 
-def _check(prepared: DataFrame, workspace: Workspace) -> tuple[DataFrame, list[Output]]:
-    """The coded and flagged rows, and the reports on their files."""
+def _check(prepared: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame, list[Output]]:
+    """The coded and flagged rows, the reports on their files, and the outputs for those."""
     coder, validator = concurrently(workspace.spark, workspace.coder, workspace.validator)
     checked = validator.check(prepared)
-    reports = quality.area_reports(checked, figures.percentage_columns(prepared))
-    outputs = [
-        quality_output(reports, workspace),
-        findings_output("unmatched_places", unknown_names(checked, "source_file")),
-    ]
-    return coder.assign(prepared).withColumns(figures.row_verdicts()), outputs
+    flagged, reports = concurrently(
+        workspace.spark,
+        lambda: coder.assign(prepared).withColumns(figures.row_verdicts()),
+        lambda: checkpoint(quality.area_reports(checked, figures.percentage_columns(prepared))),
+    )
+    unmatched = findings_output("unmatched_places", unknown_names(checked, "source_file"))
+    return flagged, reports, [quality_output(reports, workspace), unmatched]

@@ -13,7 +13,7 @@ from placekit.operators.hierarchy import CHILD_LISTS
 from placekit.operators.location_master import accepted_names
 from placekit.operators.ordering import numbered
 from placekit.operators.tabulate import UnitedColumns, numbered_records
-from placekit.plans.facilities import register_name
+from placekit.plans.facilities import register_output
 from placekit.plans.workspace import HIERARCHY, MASTER_RECORDS, SCHOOL_REGISTER, Workspace
 from placekit.sources.folder import read_csv_folder
 from placekit.sources.raw_csv import files_of
@@ -83,7 +83,7 @@ def import_register(workspace: Workspace, location: str, theme: str | None = Non
         output = Output(SCHOOL_REGISTER, with_text_columns(rows.drop("source_file"), REGISTER_COLUMNS))
     else:
         rows = with_text_columns(rows, ["facility_id"]).withColumn("thematic_area", F.lit(theme))
-        output = Output(f"facilities/{register_name(theme)}", rows)
+        output = register_output(rows, theme)
     workspace.publish(output)
 
 

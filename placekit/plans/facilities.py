@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from placekit.functions.checks import coordinate_status
 from placekit.functions.facilities import facility_id
 from placekit.functions.files import NO_THEME, THEME_KEYWORDS
-from placekit.functions.headers import ROLE_KEYWORDS
+from placekit.functions.headers import COORDINATE_ROLES, ROLE_KEYWORDS
 from placekit.functions.places import LEVELS
 from placekit.functions.text import camel_case, mapped
 from placekit.operators import catalogue, facilities, quality, registers
@@ -25,13 +25,23 @@ from placekit.operators.location_codes import LocationCoder
 from placekit.operators.places import clean_places
 from placekit.operators.tabulate import UnitedColumns, merged_cells, numbered_records
 from placekit.plans.batch import BatchResult, run_batch
-from placekit.plans.workspace import Workspace, hierarchy_output, of_file, report_prefix
+from placekit.plans.workspace import (
+    Workspace,
+    findings_output,
+    hierarchy_output,
+    of_file,
+    report_prefix,
+)
 from placekit.sources.rules import Rules
 from placekit.sources.store import Output, Written
 
 THEMES = (*THEME_KEYWORDS, NO_THEME)
 
-_CHECKED = ("row_id", "source_file", "data_type", "thematic_area", *LEVELS, "facility_name", "status")
+# The columns that the checks read, and those that the job adds to a register's rows.
+_CHECKED = (
+    "row_id", "source_file", "data_type", "thematic_area", *LEVELS, "facility_name",
+    "raw_latitude", "raw_longitude", "status",
+)
 _ADDED = ("location_code", "facility_id", "thematic_area")
 _UPSERT_KEY = ["thematic_area", "_entry"]
 
@@ -46,45 +56,36 @@ def read_register(workspace: Workspace, theme: str) -> DataFrame | None:
     return workspace.read(f"facilities/{register_name(theme)}")
 
 
-def prepare_health_rows(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Health survey rows with cleaned places, name, id, coordinate status, type and theme."""
-    return facilities.identify(rows, rules).withColumns(
-        {
-            "status": coordinate_status("geo_points_latitude", "geo_points_longitude"),
-            "data_type": F.lit("facility"),
-            "thematic_area": F.lit("health"),
-        }
-    )
+def register_output(rows: DataFrame, theme: str) -> Output:
+    """Rows as a theme's register, in fully quoted CSV."""
+    return Output(f"facilities/{register_name(theme)}", rows)
 
 
 def quality_output(reports: DataFrame, workspace: Workspace) -> Output:
-    """Facility quality reports, each named by its first row's district, the theme and the time."""
-    prefix = report_prefix("first_district", F.col("thematic_area"))
+    """Quality reports, each named by its first row's district, the theme and the time."""
+    prefix = report_prefix("first_district", "thematic_area")
     return workspace.report_output("facility_quality", reports, prefix)
 
 
-def report_on_health_facilities(rows: DataFrame, workspace: Workspace) -> DataFrame:
-    """Publish and return the quality report of each health survey file, changing nothing else."""
+def check_health_rows(rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """Health survey rows cleaned and checked for the quality reports, without storing anything."""
     prepared, validator = concurrently(
         workspace.spark,
-        lambda: checkpoint(prepare_health_rows(rows, workspace.rules).select(*_CHECKED)),
+        lambda: checkpoint(_prepare_health_rows(rows, workspace.rules).select(*_CHECKED)),
         workspace.validator,
     )
-    reports = checkpoint(quality.facility_reports(prepared, validator))
-    workspace.publish(quality_output(reports, workspace))
-    return reports
+    return validator.check(prepared)
 
 
 def load_health_facilities(
     rows: DataFrame, workspace: Workspace, source_file: str | None = None
 ) -> DataFrame:
     """Run the job on health survey rows of one or all files; return the stored register."""
-    rows = of_file(rows, source_file)
-    prepared = checkpoint(prepare_health_rows(rows, workspace.rules))
 
     def entries(coded: DataFrame, theme: str) -> DataFrame:
         return facilities.clean_fields(coded.selectExpr(*rows.columns, *_ADDED), except_for=_ADDED)
 
+    prepared = checkpoint(_prepare_health_rows(of_file(rows, source_file), workspace.rules))
     _, outputs = _load(prepared, ["health"], entries, workspace)
     workspace.publish(*outputs)
     return read_register(workspace, "health")
@@ -101,31 +102,39 @@ def load_facility_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
             lambda: UnitedColumns.of(files, "thematic_area"),
             lambda: checkpoint(_prepare_records(files, workspace.rules)),
         )
-
-        def entries(coded: DataFrame, theme: str) -> DataFrame:
-            return columns.widen(coded, theme, after=_ADDED)
-
         themes = list(filter(columns.is_used_by, THEMES))
-        reports, outputs = _load(records, themes, entries, workspace)
+        reports, outputs = _load(records, themes, partial(columns.widen, after=_ADDED), workspace)
         register = mapped("thematic_area", {theme: register_name(theme) for theme in THEMES})
         facts = ("source_file", "data_type", "thematic_area", "valid_coordinates", "facilities")
         return BatchResult(outputs, reports.select(*facts, register.alias("register_name")))
 
-    return run_batch("facility_files", chunks.withColumn("job", F.lit("facility")), workspace, process)
+    chunks = chunks.withColumn("job", F.lit("facility"))
+    return run_batch("facility_files", chunks, workspace, process)
+
+
+def _with_coordinate_status(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("status", coordinate_status("raw_latitude", "raw_longitude"))
+
+
+def _prepare_health_rows(rows: DataFrame, rules: Rules) -> DataFrame:
+    described = facilities.identify(rows, rules).selectExpr(
+        "*",
+        *(f"geo_points_{axis} AS raw_{axis}" for axis in COORDINATE_ROLES),
+        "'facility' AS data_type",
+        "'health' AS thematic_area",
+    )
+    return _with_coordinate_status(described)
 
 
 def _prepare_records(files: DataFrame, rules: Rules) -> DataFrame:
     """Records with the columns that the job works on, and with their cells cleaned in place."""
     positions = [f"{role}_col" for role in ROLE_KEYWORDS]
     records = numbered_records(files, "data_type", "thematic_area", *positions)
-    roles = compute_once(
-        records,
-        {
-            **{level: catalogue.role_cell(level) for level in LEVELS},
-            "facility_name": camel_case(catalogue.role_cell("name")),
-            "status": coordinate_status(*map(catalogue.role_cell, ("latitude", "longitude"))),
-        },
-    )
+    roles = {
+        **{level: catalogue.role_cell(level) for level in LEVELS},
+        **{f"raw_{axis}": catalogue.role_cell(axis) for axis in COORDINATE_ROLES},
+        "facility_name": camel_case(catalogue.role_cell("name")),
+    }
 
     def cleaned(cell: Column, at: Column) -> Column:
         places = (F.when(at + 1 == F.col(f"{level}_col"), F.col(level)) for level in LEVELS)
@@ -133,7 +142,7 @@ def _prepare_records(files: DataFrame, rules: Rules) -> DataFrame:
 
     has_id = F.expr("name_col IS NOT NULL AND coalesce(subcounty_col, district_col) IS NOT NULL")
     place = F.nvl2("subcounty_col", "subcounty", "district")
-    return clean_places(roles, rules).select(
+    return _with_coordinate_status(clean_places(compute_once(records, roles), rules)).select(
         *_CHECKED,
         F.when(has_id, facility_id("facility_name", place)).alias("facility_id"),
         "names",
@@ -151,45 +160,49 @@ def _load(
     themes: Sequence[str],
     entries: Callable[[DataFrame, str], DataFrame],
     workspace: Workspace,
-) -> tuple[DataFrame, list[Output | Written]]:
-    """The reports and outputs of both forms of the job. ``entries`` lays rows out for a register."""
-    spark = workspace.spark
+) -> tuple[DataFrame, list[Written]]:
+    """The reports and outputs of the job. ``entries`` lays rows out for a theme's register."""
     stored = {theme: read_register(workspace, theme) for theme in themes}
     stored = {theme: _with_entry(found) for theme, found in stored.items() if found is not None}
 
-    def grow_hierarchy() -> DataFrame:
-        # Published first, so that no stored row ever carries a code that the hierarchy lacks.
-        nodes = checkpoint(extend(workspace.nodes(), rows))
-        workspace.publish(hierarchy_output(nodes))
-        return nodes
-
     def plan_upsert() -> tuple[registers.Upsert, DataFrame]:
         incoming = registers.with_file_order(_with_entry(rows))
         upsert = registers.Upsert(incoming, list(stored.values()), _UPSERT_KEY)
         return upsert, upsert.mark(incoming)
 
-    def judge() -> DataFrame:
-        return checkpoint(quality.facility_reports(rows.select(*_CHECKED), workspace.validator()))
+    def find_issues() -> tuple[DataFrame, DataFrame]:
+        checked = workspace.validator().check(rows.select(*_CHECKED))
+        return checked, checkpoint(quality.facility_issues(checked))
 
-    nodes, (upsert, marked), judged = concurrently(spark, grow_hierarchy, plan_upsert, judge)
-
-    def report() -> tuple[DataFrame, Written]:
-        changes = marked.groupBy("source_file").agg(
-            F.expr("count_if(NOT _is_update) AS new_records"),
-            F.expr("count_if(_is_update) AS updated_records"),
-            F.expr("count(DISTINCT facility_id) AS facilities"),
-        )
-        reports = checkpoint(judged.join(changes, "source_file"))
-        return reports, workspace.write(quality_output(reports, workspace))
+    nodes, (upsert, marked), (checked, issues) = concurrently(
+        workspace.spark,
+        lambda: checkpoint(extend(workspace.nodes(), rows)),
+        plan_upsert,
+        find_issues,
+    )
+    coder = LocationCoder(nodes)
 
     def update_register(theme: str) -> Written:
         surviving = marked.where(f"_survives AND thematic_area = '{theme}'")
         parts = [entries(coder.assign(surviving), theme)]
         if theme in stored:
             parts.insert(0, upsert.untouched(stored[theme]).drop("_entry"))
-        return workspace.write(Output(f"facilities/{register_name(theme)}", union_all(parts)))
+        return workspace.write(register_output(union_all(parts), theme))
 
-    coder = LocationCoder(nodes)
-    updates = (partial(update_register, theme) for theme in themes)
-    (reports, written), *updated = concurrently(spark, report, *updates)
-    return reports, [written, *updated]
+    def update_registers() -> list[Written]:
+        # Published first, so that no stored row ever carries a code that the hierarchy lacks.
+        workspace.publish(hierarchy_output(nodes))
+        return concurrently(workspace.spark, *(partial(update_register, name) for name in themes))
+
+    def report() -> tuple[DataFrame, list[Written]]:
+        changes = marked.groupBy("source_file").agg(
+            F.expr("count_if(NOT _is_update) AS new_records"),
+            F.expr("count_if(_is_update) AS updated_records"),
+            F.expr("count(DISTINCT facility_id) AS facilities"),
+        )
+        reports = checkpoint(quality.facility_reports(checked, issues).join(changes, "source_file"))
+        outputs = quality_output(reports, workspace), findings_output("facility_issues", issues)
+        return reports, [workspace.write(output) for output in outputs]
+
+    updated, (reports, reported) = concurrently(workspace.spark, update_registers, report)
+    return reports, [*updated, *reported]

@@ -52,6 +52,11 @@ def route(chunks: DataFrame) -> DataFrame:
     return classify(chunks).withColumn("job", F.coalesce(*by_place, by_content))
 
 
+def chunks_for(routed: DataFrame, *jobs: str) -> DataFrame:
+    """The chunks that :func:`route` gave to any of the jobs."""
+    return routed.where(F.col("job").isin(*jobs)).drop("data_type", "thematic_area")
+
+
 def process_data_folder(chunks: DataFrame, workspace: Workspace) -> DataFrame:
     """Process all files; return each one's job, ``status``, ``records`` and ``error``.
 
@@ -60,16 +65,13 @@ def process_data_folder(chunks: DataFrame, workspace: Workspace) -> DataFrame:
     jobs = [_COMBINE_EXAMS, *(job for step in _STEPS for names in step for job in names)]
     routed, counts = measured(route(chunks), **{job: F.count_if(F.col("job") == job) for job in jobs})
 
-    def chunks_of(*names: str) -> DataFrame:
-        return routed.where(F.col("job").isin(*names)).drop("data_type", "thematic_area")
-
-    outcomes = [files_of(chunks_of(_COMBINE_EXAMS, IGNORED))]
+    outcomes = [files_of(chunks_for(routed, _COMBINE_EXAMS, IGNORED))]
     for step in _STEPS:
         due = (names for names in step if any(counts[name] for name in names))
-        batches = (partial(step[names], chunks_of(*names), workspace) for names in due)
+        batches = (partial(step[names], chunks_for(routed, *names), workspace) for names in due)
         outcomes += concurrently(workspace.spark, *batches)
     if counts[_COMBINE_EXAMS]:
-        trend_files.combine_exam_files(chunks_of(_COMBINE_EXAMS), workspace)
+        trend_files.combine_exam_files(chunks_for(routed, _COMBINE_EXAMS), workspace)
     _accept_hierarchy_places(workspace)
 
     results = union_all([part.select("file_id", "records", "error") for part in outcomes])

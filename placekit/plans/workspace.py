@@ -168,7 +168,7 @@ def findings_output(name: str, rows: DataFrame) -> Output:
     return Output(f"reports/{name}", rows, "json")
 
 
-def report_prefix(district: Text, label: Column) -> Column:
+def report_prefix(district: Text, label: Text) -> Column:
     """How a report's name begins: 'Abo Hills' and 'health' give 'abo_hills_health'."""
     name = replace_each(F.lower(F.coalesce(district, F.lit("unknown"))), {" ": "_"})
     return F.concat_ws("_", name, label)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placekit.functions.files import TRENDS_FOLDER, batch_jobs, lies_in
+from placekit.functions.files import RAW_FOLDER, TRENDS_FOLDER, batch_jobs, lies_in
 from placekit.functions.places import LEVELS
 from placekit.functions.text import whole_number
 from placekit.operators import schools
@@ -198,6 +198,23 @@ def clean_area_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     ).fillna("")
 
 
+def batch_clean_aggregated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome and quality of each raw census, market or other file of summed-up figures."""
+    tables, workspace = _setting(spark, data_dir, "batch_clean_aggregated_files")
+    routed = router.route(_chunks(tables, lies_in("path", RAW_FOLDER)))
+    chunks = router.chunks_for(routed, areas.AGGREGATED_FILES)
+    return areas.clean_aggregated_files(chunks, workspace).select(
+        "file_id",
+        "path",
+        "error",
+        "thematic_area",
+        "records",
+        "failed_totals",
+        "failed_percentages",
+        "quality_score",
+    )
+
+
 def rekey_education_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The school register after the migration of its ids to the subcounty form."""
     _, workspace = _setting(spark, data_dir, "rekey_education_facilities")

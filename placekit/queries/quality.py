@@ -86,7 +86,10 @@ def facility_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report of each health survey file, also stored as JSON under its name."""
     tables = Tables(spark, data_dir)
     workspace = Workspace.scratch(tables, "facility_quality_report", folder_per_file=True)
-    return facilities.report_on_health_facilities(tables.read("health_facilities"), workspace).select(
+    checked = facilities.check_health_rows(tables.spread("health_facilities"), workspace)
+    reports = checkpoint(quality.facility_reports(checked, quality.facility_issues(checked)))
+    workspace.publish(facilities.quality_output(reports, workspace))
+    return reports.select(
         "source_file",
         "records",
         "valid_locations",
@@ -99,6 +102,14 @@ def facility_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def facility_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unknown place, bad coordinate and duplicate that a district should correct."""
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.scratch(tables, "facility_issues")
+    checked = facilities.check_health_rows(tables.spread("health_facilities"), workspace)
+    return quality.facility_issues(checked)
+
+
 def area_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of each file of population figures, also stored as JSON."""
     tables = Tables(spark, data_dir)

@@ -286,3 +286,21 @@ def health_coverage(data):
         midwives = sum(t.head_count(t.newest(rows)["enrolled_midwives"]) for rows in visits)
         year, people = population.get(area, (None, None))
         yield *area, len(visits), midwives, year, people, people and 10000 * len(visits) / people
+
+
+def facility_issues(data):
+    for file, rows in _by_file(data.health_facilities).items():
+        unknown = [
+            (place, row["row_id"])
+            for row in rows
+            for place in places.unknown_places(data, t.places(data, row))
+        ]
+        for (level, name), uses in t.grouped(unknown, lambda use: use[0]).items():
+            yield file, f"unknown_{level}", uses[0][1], len(uses), name
+        for row in (row for row in rows if t.health_status(row) in ("bad_format", "outside")):
+            written = f"{row['geo_points_latitude']} {row['geo_points_longitude']}"
+            yield file, f"coordinates_{t.health_status(row)}", row["row_id"], 1, written
+        for first_row, _, one, other, uses, other_uses, *_ in _similar(rows):
+            yield file, "similar_names", first_row, uses + other_uses, f"{one} ~ {other}"
+    for first_row, file, name, *_, entries, _ in exact_duplicate_facilities(data):
+        yield file, "exact_duplicate", first_row, entries, name

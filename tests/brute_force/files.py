@@ -1,7 +1,9 @@
 """Raw files: parsing, classification, headers and the outcomes of the batch jobs."""
 
 import re
+from statistics import mean
 
+from tests.brute_force import places
 from tests.brute_force import text as t
 
 THEMES = {
@@ -301,3 +303,47 @@ def stream_file_intake(data):
 
     for group, files in t.grouped(_under(data, "raw/"), key).items():
         yield *group, len(files), sum(len(file[3] or []) for file in files)
+
+
+def batch_clean_aggregated_files(data):
+    unclaimed = {file_id for file_id, job, _ in discover_input_files(data) if job == "none"}
+    numeric = {(row[0], row[1] - 1) for row in infer_csv_schemas(data) if row[3] != "string"}
+    for file_id, path, header, records in _readable(data, "raw/"):
+        has_grades = any(re.fullmatch("[ps][0-9]+", name.lower()) for name in header)
+        if file_id not in unclaimed or has_grades or _data_type(path, header, records)[0] == "facility":
+            continue
+        if not records:
+            yield file_id, path, "no data record", *[None] * 5
+            continue
+        names = [name.lower() for name in header]
+        figures = [at for at in range(len(header)) if (file_id, at) in numeric]
+        shares = [at for at, name in enumerate(names) if _hits(name, "% percent rate share")]
+        failed_totals = sum(_misses_a_total(names, figures, record) for record in records)
+        failed_shares = sum(False in (_is_percentage(row[at]) for at in shares) for row in records)
+        score = _aggregated_score(data, _roles(_standard_names(data, path, header)), names, figures, records)
+        yield file_id, path, None, _theme(path, header)[0], len(records), failed_totals, failed_shares, score
+
+
+def _is_percentage(cell):
+    return None if cell is None else t.number(cell) is not None and 0 <= t.number(cell) <= 100
+
+
+def _misses_a_total(names, figures, record):
+    for total in (at for at in figures if _hits(names[at], "total sum") and record[at]):
+        base = re.sub("total|sum", "", names[total]).strip("_ ")
+        parts = [at for at in figures if names[at] != names[total] and base in names[at]]
+        value, added = t.number(record[total]), sum(t.number(record[at]) or 0 for at in parts)
+        if parts and 100 * abs(value - added) > max(abs(value), 1):
+            return True
+    return False
+
+
+def _aggregated_score(data, roles, names, figures, records):
+    located = ({level: row[no - 1] for level, no in zip(t.LEVELS, roles) if no} for row in records)
+    known = [not places.unknown_places(data, t.places(data, row)) for row in located]
+    verdicts = []
+    for at, name in enumerate(names):
+        column = [_is_percentage(record[at]) for record in records if record[at] is not None]
+        by_values = at in figures and 5 * sum(column[:10]) >= 4 * len(column[:10])
+        verdicts += column * (bool(_hits(name, "% percent rate")) + by_values)
+    return 100.0 * mean(mean(part) for part in (known, verdicts) if part)
