@@ -31,7 +31,6 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 # Commands that run one job on the CSV files at a location.
 _FILE_JOBS = {
-    "folder": (router.process_data_folder, "route every file of a data folder to its job"),
     "facilities": (facilities.load_facility_files, "load facility files into their registers"),
     "questionnaires": (school_surveys.merge_questionnaire_files, "merge school questionnaires"),
     "aggregated": (areas.clean_aggregated_files, "clean and check figures summed up by place"),
@@ -67,15 +66,18 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--folder-per-file", action="store_true")
         return sub
 
-    location = {"help": "a CSV file, a glob pattern, or a folder to search at any depth"}
+    def on_files(name: str, summary: str, run: Command):
+        sub = command(name, summary, run)
+        sub.add_argument("location", help="a CSV file, a pattern, or a folder to search")
+        sub.add_argument("--data-folder", default="/", help="record paths relative to this")
+        return sub
+
+    command("folder", "route every file of a data folder to its job", _folder).add_argument("location")
     for name, (job, summary) in _FILE_JOBS.items():
-        sub = command(name, summary, _run_file_job)
-        sub.set_defaults(file_job=job)
-        sub.add_argument("location", **location)
-    sub = command("trends", "process enrolment, exam and institution count files", _trends)
-    sub.add_argument("location", **location)
+        on_files(name, summary, _run_file_job).set_defaults(file_job=job)
+    sub = on_files("trends", "process enrolment, exam and institution count files", _trends)
     sub.add_argument("--job", choices=trend_files.JOB_NAMES, help="instead of going by file names")
-    command("combine-exams", "combine cleaned exam files", _combine).add_argument("location", **location)
+    on_files("combine-exams", "combine cleaned exam files", _combine)
     sub = command("watch", "log and classify files as they land in a data folder", _watch)
     sub.add_argument("location", help="the data folder")
     sub.add_argument("--every", help="keep running and look this often, such as '1 minute'")
@@ -112,13 +114,22 @@ def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
     )
 
 
+def _chunks(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_csv_folder(spark, options.location, options.data_folder)
+
+
+def _folder(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    chunks = read_csv_folder(spark, options.location)
+    return router.process_data_folder(chunks, _workspace(spark, options)).orderBy("file_id")
+
+
 def _run_file_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    outcomes = options.file_job(read_csv_folder(spark, options.location), _workspace(spark, options))
+    outcomes = options.file_job(_chunks(spark, options), _workspace(spark, options))
     return outcomes.drop("fingerprint").orderBy("file_id")
 
 
 def _trends(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    chunks = read_csv_folder(spark, options.location)
+    chunks = _chunks(spark, options)
     if options.job:
         chunks = chunks.withColumn("job", F.lit(options.job))
     else:
@@ -129,7 +140,7 @@ def _trends(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _combine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     workspace = _workspace(spark, options)
-    trend_files.combine_exam_files(read_csv_folder(spark, options.location), workspace)
+    trend_files.combine_exam_files(_chunks(spark, options), workspace)
     return workspace.read(trend_files.COMBINED_EXAM_FILES)
 
 

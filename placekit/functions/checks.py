@@ -41,10 +41,13 @@ def percentage_status(text: Text) -> Column:
     )
 
 
-def numeric_percentage_status(value: Column) -> Column:
+def numeric_percentage_status(column_name: str) -> Column:
     """Judge a number as 'valid' or 'out_of_range'; null for null and NaN."""
-    known = F.isnotnull(F.nanvl(value.cast("double"), F.lit(None)))
-    return F.when(value.between(0, 100), "valid").when(known, "out_of_range")
+    value = quoted(column_name)
+    return F.expr(
+        f"""CASE WHEN {value} >= 0 AND {value} <= 100 THEN 'valid'
+            WHEN {value} IS NOT NULL AND NOT isnan({value}) THEN 'out_of_range' END"""
+    )
 
 
 def row_sum(columns: Sequence[str]) -> Column:

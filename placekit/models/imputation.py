@@ -72,6 +72,7 @@ def held_out_error(estimates: DataFrame) -> DataFrame:
 
 def _describe(current: DataFrame) -> DataFrame:
     """Each figure's ``log``, ``fold``, the ``typical`` log of the school's others, and features."""
+    # A school has at most two current figures per year, so the windows stay small.
     school = Window.partitionBy(*SCHOOL)
     nearby = school.orderBy(F.col("year").cast("bigint")).rangeBetween(-_NEARBY_YEARS, _NEARBY_YEARS)
     logs = current.selectExpr(

@@ -77,6 +77,11 @@ def with_roles(named: DataFrame) -> DataFrame:
     return compute_once(named, roles)
 
 
+def describe(parsed: DataFrame, rules: Rules) -> DataFrame:
+    """Add all that a job needs to know about a file: its type, theme, column names and roles."""
+    return with_roles(with_standard_names(classify(parsed), rules))
+
+
 def role_cell(role: str) -> Column:
     """A record's cell for a role, given the columns of :func:`with_roles`."""
     return F.try_element_at("cells", f"{role}_col")

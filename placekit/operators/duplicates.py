@@ -59,8 +59,9 @@ def facility_clusters(rows: DataFrame, name_column: str) -> DataFrame:
         ["cluster_id"],
         F.sum("rows").alias("cluster_size"),
         F.expr("min(struct(-rows, name)).name AS canonical_name"),
-    )
-    per_name = clusters.withColumnRenamed("rows", GROUP_ROWS)
+        min_rows=2,
+    ).withColumn("cluster_size", F.coalesce("cluster_size", "rows"))
+    per_name = clusters.where("cluster_size > 1").withColumnRenamed("rows", GROUP_ROWS)
     return Summary(per_name, [*_AREA, "name"]).onto(rows).selectExpr(
         "row_id",
         "coalesce(cluster_id, row_id) AS cluster_id",
@@ -94,4 +95,9 @@ def parish_spelling_groups(spellings: DataFrame) -> DataFrame:
         ["group"],
         F.expr("min(struct(-records, parish)).parish AS standard_parish"),
         F.count("*").alias("spellings"),
-    ).drop("group")
+        min_rows=2,
+    ).selectExpr(
+        *parishes.columns,
+        "coalesce(standard_parish, parish) AS standard_parish",
+        "coalesce(spellings, 1) AS spellings",
+    )

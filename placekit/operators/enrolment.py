@@ -100,6 +100,7 @@ def trends(current: DataFrame) -> DataFrame:
         .agg(F.sum("learners").alias("learners"), F.count("learners").alias("genders"))
         .where("genders = 2")
     )
+    # A school has one row per year by now, so the window stays small.
     earlier = F.lag(F.struct("year", "learners")).over(Window.partitionBy(*SCHOOL).orderBy("year"))
     compared = years.withColumn("earlier", earlier).selectExpr(
         *SCHOOL_YEAR,

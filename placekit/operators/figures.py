@@ -4,7 +4,7 @@ The checks read two arrays per row, so that they serve typed tables and raw file
 
 * ``_totals``: each ``total_column`` with its ``components``, ``total`` and ``component_sum``.
 * ``_measures``: each column that may hold percentages, with ``column_name``,
-  ``is_numeric``, its ``value`` as text and that value's ``status``.
+  ``is_numeric``, its ``status`` and, unless that is 'valid', its ``value`` as text.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def _measure(name: Column, is_numeric: Column, value: Column, status: Column) ->
     return F.struct(
         name.alias("column_name"),
         is_numeric.alias("is_numeric"),
-        value.cast("string").alias("value"),
+        F.when(status != "valid", value.cast("string")).alias("value"),
         status.alias("status"),
     )
 
@@ -98,11 +98,13 @@ def with_measures(rows: DataFrame) -> DataFrame:
     numeric = _numeric_columns(rows)
     entries = []
     for name in rows.columns:
-        value = F.col(quoted(name))
         if name in numeric:
-            entries.append(_measure(F.lit(name), F.lit(True), value, numeric_percentage_status(value)))
+            status = numeric_percentage_status(name)
         elif any(marker in name.lower() for marker in SHARE_MARKERS):
-            entries.append(_measure(F.lit(name), F.lit(False), value, percentage_status(value)))
+            status = percentage_status(quoted(name))
+        else:
+            continue
+        entries.append(_measure(F.lit(name), F.lit(name in numeric), F.col(quoted(name)), status))
     return rows.withColumn("_measures", F.array(*entries) if entries else F.expr(_NO_MEASURES))
 
 
@@ -266,6 +268,7 @@ def check_rollups(lines: DataFrame) -> DataFrame:
 
 def implausible_populations(lines: DataFrame) -> DataFrame:
     """One row per line and ``issue``: not positive, a jump, or an odd household size."""
+    # An area has one current line per year, so the window stays small.
     by_year = Window.partitionBy(*_AREA).orderBy("year")
     series = lines.where("population_total IS NOT NULL").withColumn(
         "previous_total", F.lag("population_total").over(by_year)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.functions.text import blank_if_missing, quoted
-from placekit.session import shared_folder
+from placekit.session import new_output_folder, shared_folder
 
 # Columns that identify where a row came from, and so are never cleaned.
 _PROVENANCE = ("source_file",)
@@ -24,12 +24,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Checkpoint rows, and in the same pass find their number (``rows``) and further sums."""
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, as a Parquet table: for bulky rows of which steps read parts."""
+    folder = new_output_folder(rows.sparkSession, "staged/rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def measured(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, **measures: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """Keep rows, and in the same pass find their number (``rows``) and further aggregates."""
     observation = Observation()
     measures = {"rows": F.count("*"), **measures}
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    kept = checkpoint(observed)
+    kept = keep(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return kept, {name: value or 0 for name, value in observation.get.items()}
 
 

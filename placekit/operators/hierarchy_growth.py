@@ -9,7 +9,7 @@ from placekit.functions.places import LEVELS
 from placekit.functions.text import slug
 from placekit.operators.frames import aggregate, checkpoint, compute_once, concurrently, union_all
 from placekit.operators.hierarchy import DEPTH, LEVEL_LETTERS, NODE_COLUMNS, above
-from placekit.operators.lookup import Lookup
+from placekit.operators.lookup import Lookup, with_group_values
 from placekit.operators.ordering import numbered
 from placekit.operators.places import base_places
 
@@ -85,6 +85,12 @@ def extend(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
     return union_all([stored.selectExpr(*NODE_COLUMNS, "false AS is_new"), added])
 
 
+def grown_districts(extended: DataFrame) -> DataFrame:
+    """Of the nodes from :func:`extend`, all those in districts that have a new one."""
+    nodes = checkpoint(extended.withColumn("district_no", F.get("position", 0)))
+    return with_group_values(nodes, ["district_no"], F.bool_or("is_new").alias("grew")).where("grew")
+
+
 def _anchors(stored: DataFrame) -> Lookup:
     """For each path of ids, the last stored node that has it and where its children end.
 

@@ -51,7 +51,7 @@ def level_summary(nodes: DataFrame) -> DataFrame:
 
 def audit_codes(nodes: DataFrame) -> DataFrame:
     """One row per node and ``issue``: a code or id that is absent, reused or out of place."""
-    counted = with_group_values(nodes, ["code"], F.count("*").alias("_holders"))
+    counted = with_group_values(nodes, ["code"], F.count("*").alias("_holders"), min_rows=2)
     parent_code = F.try_element_at("codes", F.lit(-2))
     has_code = F.length(blank_if_null("code")) > 0
     stem = F.concat(parent_code, level_letter(F.size("position")))

@@ -112,11 +112,12 @@ def merge_into_master(master: DataFrame, rows: DataFrame) -> DataFrame:
         .withColumn("location_code", unified_code())
     )
     claim = F.struct("last_row", "owned", "record_id")
-    records = with_group_values(records, ["location_code"], F.max(claim).alias("best_claim"))
+    records = with_group_values(records, ["location_code"], F.max(claim).alias("best"), min_rows=2)
+    owns_code = F.isnotnull("location_code") & (claim == F.coalesce("best", claim))
     return records.select(
         F.coalesce("record_id", "last_row").alias("row_id"),
         *LEVELS,
         F.isnull("record_id").alias("is_new"),
         "location_code",
-        (F.isnotnull("location_code") & (claim == F.col("best_claim"))).alias("owns_code"),
+        owns_code.alias("owns_code"),
     )

@@ -47,13 +47,16 @@ class Summary:
         return joined.drop("_salt", "_salts")
 
 
-def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, min_rows: int = 1
+) -> DataFrame:
     """Add aggregates of each row's group without bringing a group together in one task.
 
-    ``rows`` is read twice, so checkpoint it first if it is costly.
+    Groups of fewer than ``min_rows`` get nulls, which keeps the join small where most keys
+    are unique. ``rows`` is read twice, so checkpoint it first if it is costly.
     """
     table = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS), *aggregates)
-    return Summary(table, keys).onto(rows)
+    return Summary(table.where(f"{GROUP_ROWS} >= {min_rows}"), keys).onto(rows)
 
 
 class Lookup:

@@ -20,9 +20,12 @@ from placekit.operators.ordering import numbered, over_groups, rows_before
 _HIGHEST_ID = 2**63 - 1
 
 
-def with_file_order(rows: DataFrame) -> DataFrame:
-    """Add ``_batch``, the lowest row id of each row's file, by which files apply."""
-    return with_group_values(rows, ["source_file"], F.min("row_id").alias("_batch"))
+def file_order(rows: DataFrame) -> Summary:
+    """Each file's ``_batch``: its lowest row id, by which files apply."""
+    files = rows.groupBy("source_file").agg(
+        F.count("*").alias(GROUP_ROWS), F.min("row_id").alias("_batch")
+    )
+    return Summary(files, ["source_file"])
 
 
 class Upsert:
@@ -121,9 +124,13 @@ def rekey(register: DataFrame) -> DataFrame:
         ["facility_id"],
         F.min("row_id").alias("_first"),
         F.count("*").alias("_entries"),
+        min_rows=2,
     )
     return counted.selectExpr(
-        "* EXCEPT (_first)", "NOT (_old_id <=> facility_id) AS _changed", "row_id = _first AS _kept"
+        "* EXCEPT (_first, _entries)",
+        "NOT (_old_id <=> facility_id) AS _changed",
+        "coalesce(_entries, 1) AS _entries",
+        "coalesce(row_id = _first, true) AS _kept",
     )
 
 

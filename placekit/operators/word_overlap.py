@@ -81,7 +81,9 @@ def _postings(names: DataFrame, scope: Sequence[str]) -> DataFrame:
     postings = worded.where("size(words) > 1").selectExpr(
         *scope, "struct(first_row_id, name, rows) AS other", "words", "explode(words) AS word"
     )
-    return with_group_values(postings, [*scope, "word"], F.count("*").alias("frequency"))
+    frequency = F.count("*").alias("frequency")
+    counted = with_group_values(postings, [*scope, "word"], frequency, min_rows=2)
+    return counted.fillna(1, ["frequency"])
 
 
 def _ranked_words(postings: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placekit.functions.places import LEVELS
 from placekit.functions.text import blank_if_missing
 from placekit.operators import catalogue, figures, quality
-from placekit.operators.frames import checkpoint, concurrently
+from placekit.operators.frames import checkpoint, concurrently, stage
 from placekit.operators.location_master import unknown_names
 from placekit.operators.lookup import GROUP_ROWS, Summary
 from placekit.operators.places import clean_places, levels_of
@@ -58,14 +58,15 @@ def clean_aggregated_files(chunks: DataFrame, workspace: Workspace) -> DataFrame
     """Run the job on raw files, finding each one's places and numbers; return the outcomes."""
 
     def process(usable: DataFrame) -> BatchResult:
-        named = catalogue.with_standard_names(catalogue.classify(usable), workspace.rules)
-        files = checkpoint(catalogue.with_roles(_with_numeric_flags(named, usable)))
+        files, columns = concurrently(
+            workspace.spark, lambda: _with_numeric_flags(usable), lambda: UnitedColumns.of(usable)
+        )
         carried = ("data_type", "thematic_area", "header", "is_numeric")
         records = numbered_records(files, *carried, *(f"{level}_col" for level in LEVELS))
         placed = records.withColumns({level: catalogue.role_cell(level) for level in LEVELS})
-        prepared = checkpoint(figures.with_record_figures(clean_places(placed, workspace.rules)))
+        prepared = stage(figures.with_record_figures(clean_places(placed, workspace.rules)))
         flagged, reports, outputs = _check(prepared, workspace)
-        cleaned = UnitedColumns.of(files).widen(
+        cleaned = columns.widen(
             flagged.withColumn("cells", merged_cells()), after=(*LEVELS, *_ADDED_COLUMNS)
         )
         failures = flagged.groupBy("source_file").agg(
@@ -78,11 +79,11 @@ def clean_aggregated_files(chunks: DataFrame, workspace: Workspace) -> DataFrame
             details.join(failures, "source_file"),
         )
 
-    chunks = chunks.withColumn("job", F.lit(AGGREGATED_FILES))
+    chunks = catalogue.describe(chunks, workspace.rules).withColumn("job", F.lit(AGGREGATED_FILES))
     return run_batch("aggregated_files", chunks, workspace, process)
 
 
-def _with_numeric_flags(files: DataFrame, chunks: DataFrame) -> DataFrame:
+def _with_numeric_flags(chunks: DataFrame) -> DataFrame:
     flags = F.sort_array(F.collect_list(F.expr("struct(column_no, column_type != 'string' AS flag)")))
     per_file = (
         catalogue.column_types(chunks)
@@ -92,7 +93,7 @@ def _with_numeric_flags(files: DataFrame, chunks: DataFrame) -> DataFrame:
             F.expr(f"1 + max(filled_cells) div {CHUNK_RECORDS}").alias(GROUP_ROWS),
         )
     )
-    return Summary(per_file, ["file_id"]).onto(files)
+    return Summary(per_file, ["file_id"]).onto(chunks)
 
 
 def _check(prepared: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame, list[Output]]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placekit.functions.places import LEVELS
 from placekit.functions.text import quoted, trim
 from placekit.operators.catalogue import column_types
-from placekit.operators.frames import checkpoint, measured, union_all, with_text_columns
+from placekit.operators.frames import measured, stage, union_all, with_text_columns
 from placekit.operators.hierarchy import CHILD_LISTS
 from placekit.operators.location_master import accepted_names
 from placekit.operators.ordering import numbered
@@ -29,7 +29,7 @@ def read_csv_table(spark: SparkSession, location: str, infer_types: bool = True)
     Rows get a ``row_id`` in reading order and their ``source_file``. A column is numeric
     if all its cells in all files are. An unreadable file is an error here.
     """
-    chunks = checkpoint(read_csv_folder(spark, location).withColumn("names", F.col("header")))
+    chunks = stage(read_csv_folder(spark, location).withColumn("names", F.col("header")))
     unreadable = files_of(chunks).where("error IS NOT NULL").first()
     if unreadable:
         raise ValueError(f"cannot read {unreadable.path}: {unreadable.error}")

@@ -22,6 +22,7 @@ from placekit.operators import catalogue, facilities, quality, registers
 from placekit.operators.frames import checkpoint, compute_once, concurrently, union_all
 from placekit.operators.hierarchy_growth import extend
 from placekit.operators.location_codes import LocationCoder
+from placekit.operators.lookup import Summary
 from placekit.operators.places import clean_places
 from placekit.operators.tabulate import UnitedColumns, merged_cells, numbered_records
 from placekit.plans.batch import BatchResult, run_batch
@@ -85,7 +86,7 @@ def load_health_facilities(
     def entries(coded: DataFrame, theme: str) -> DataFrame:
         return facilities.clean_fields(coded.selectExpr(*rows.columns, *_ADDED), except_for=_ADDED)
 
-    prepared = checkpoint(_prepare_health_rows(of_file(rows, source_file), workspace.rules))
+    prepared = _prepare_health_rows(of_file(rows, source_file), workspace.rules)
     _, outputs = _load(prepared, ["health"], entries, workspace)
     workspace.publish(*outputs)
     return read_register(workspace, "health")
@@ -95,12 +96,10 @@ def load_facility_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
     """Run the job on raw files with any headers and themes; return each file's outcome."""
 
     def process(usable: DataFrame) -> BatchResult:
-        named = catalogue.with_standard_names(catalogue.classify(usable), workspace.rules)
-        files = checkpoint(catalogue.with_roles(named))
         columns, records = concurrently(
             workspace.spark,
-            lambda: UnitedColumns.of(files, "thematic_area"),
-            lambda: checkpoint(_prepare_records(files, workspace.rules)),
+            lambda: UnitedColumns.of(usable, "thematic_area"),
+            lambda: _prepare_records(usable, workspace.rules),
         )
         themes = list(filter(columns.is_used_by, THEMES))
         reports, outputs = _load(records, themes, partial(columns.widen, after=_ADDED), workspace)
@@ -108,8 +107,8 @@ def load_facility_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
         facts = ("source_file", "data_type", "thematic_area", "valid_coordinates", "facilities")
         return BatchResult(outputs, reports.select(*facts, register.alias("register_name")))
 
-    chunks = chunks.withColumn("job", F.lit("facility"))
-    return run_batch("facility_files", chunks, workspace, process)
+    described = catalogue.describe(chunks, workspace.rules).withColumn("job", F.lit("facility"))
+    return run_batch("facility_files", described, workspace, process)
 
 
 def _with_coordinate_status(rows: DataFrame) -> DataFrame:
@@ -142,12 +141,10 @@ def _prepare_records(files: DataFrame, rules: Rules) -> DataFrame:
 
     has_id = F.expr("name_col IS NOT NULL AND coalesce(subcounty_col, district_col) IS NOT NULL")
     place = F.nvl2("subcounty_col", "subcounty", "district")
-    return _with_coordinate_status(clean_places(compute_once(records, roles), rules)).select(
-        *_CHECKED,
-        F.when(has_id, facility_id("facility_name", place)).alias("facility_id"),
-        "names",
-        F.transform(merged_cells(), cleaned).alias("cells"),
-    )
+    placed = clean_places(compute_once(records, roles), rules)
+    keyed = compute_once(placed, {"facility_id": F.when(has_id, facility_id("facility_name", place))})
+    cells = F.transform(merged_cells(), cleaned).alias("cells")
+    return _with_coordinate_status(keyed).select(*_CHECKED, "facility_id", "names", cells)
 
 
 def _with_entry(rows: DataFrame) -> DataFrame:
@@ -156,35 +153,41 @@ def _with_entry(rows: DataFrame) -> DataFrame:
 
 
 def _load(
-    rows: DataFrame,
+    prepared: DataFrame,
     themes: Sequence[str],
     entries: Callable[[DataFrame, str], DataFrame],
     workspace: Workspace,
 ) -> tuple[DataFrame, list[Written]]:
-    """The reports and outputs of the job. ``entries`` lays rows out for a theme's register."""
+    """The reports and outputs of the job. ``entries`` lays rows out for a theme's register.
+
+    All decisions are made on a few columns. The others are read once, to be stored.
+    """
+    rows = checkpoint(_with_entry(prepared.select(*_CHECKED, "facility_id")))
     stored = {theme: read_register(workspace, theme) for theme in themes}
     stored = {theme: _with_entry(found) for theme, found in stored.items() if found is not None}
 
-    def plan_upsert() -> tuple[registers.Upsert, DataFrame]:
-        incoming = registers.with_file_order(_with_entry(rows))
-        upsert = registers.Upsert(incoming, list(stored.values()), _UPSERT_KEY)
-        return upsert, upsert.mark(incoming)
+    def plan_upsert() -> tuple[Summary, registers.Upsert]:
+        order = registers.file_order(rows)
+        return order, registers.Upsert(order.onto(rows), list(stored.values()), _UPSERT_KEY)
 
     def find_issues() -> tuple[DataFrame, DataFrame]:
         checked = workspace.validator().check(rows.select(*_CHECKED))
         return checked, checkpoint(quality.facility_issues(checked))
 
-    nodes, (upsert, marked), (checked, issues) = concurrently(
+    nodes, (order, upsert), (checked, issues) = concurrently(
         workspace.spark,
         lambda: checkpoint(extend(workspace.nodes(), rows)),
         plan_upsert,
         find_issues,
     )
-    coder = LocationCoder(nodes)
 
-    def update_register(theme: str) -> Written:
-        surviving = marked.where(f"_survives AND thematic_area = '{theme}'")
-        parts = [entries(coder.assign(surviving), theme)]
+    def code_survivors() -> DataFrame:
+        survivors = upsert.mark(order.onto(_with_entry(prepared))).where("_survives")
+        coded = LocationCoder(nodes).assign(survivors)
+        return checkpoint(coded) if len(themes) > 1 else coded
+
+    def update_register(coded: DataFrame, theme: str) -> Written:
+        parts = [entries(coded.where(f"thematic_area = '{theme}'"), theme)]
         if theme in stored:
             parts.insert(0, upsert.untouched(stored[theme]).drop("_entry"))
         return workspace.write(register_output(union_all(parts), theme))
@@ -192,9 +195,12 @@ def _load(
     def update_registers() -> list[Written]:
         # Published first, so that no stored row ever carries a code that the hierarchy lacks.
         workspace.publish(hierarchy_output(nodes))
-        return concurrently(workspace.spark, *(partial(update_register, name) for name in themes))
+        coded = code_survivors()
+        updates = (partial(update_register, coded, theme) for theme in themes)
+        return concurrently(workspace.spark, *updates)
 
     def report() -> tuple[DataFrame, list[Written]]:
+        marked = upsert.mark(order.onto(rows))
         changes = marked.groupBy("source_file").agg(
             F.expr("count_if(NOT _is_update) AS new_records"),
             F.expr("count_if(_is_update) AS updated_records"),

@@ -17,7 +17,7 @@ from placekit.functions import files
 from placekit.functions.places import LEVELS
 from placekit.functions.text import present
 from placekit.operators.catalogue import classify
-from placekit.operators.frames import concurrently, measured, union_all
+from placekit.operators.frames import concurrently, measured, stage, union_all
 from placekit.operators.ordering import numbered
 from placekit.operators.schools import ANY_ENROLMENT
 from placekit.plans import areas, facilities, maintenance, school_surveys, trend_files
@@ -63,8 +63,8 @@ def process_data_folder(chunks: DataFrame, workspace: Workspace) -> DataFrame:
     The status is 'completed', 'failed', or 'ignored' for a readable file without a job.
     """
     jobs = [_COMBINE_EXAMS, *(job for step in _STEPS for names in step for job in names)]
-    routed, counts = measured(route(chunks), **{job: F.count_if(F.col("job") == job) for job in jobs})
-
+    tallies = {job: F.count_if(F.col("job") == job) for job in jobs}
+    routed, counts = measured(route(chunks), stage, **tallies)
     outcomes = [files_of(chunks_for(routed, _COMBINE_EXAMS, IGNORED))]
     for step in _STEPS:
         due = (names for names in step if any(counts[name] for name in names))

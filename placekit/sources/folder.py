@@ -32,13 +32,15 @@ _BALANCED = rf"\A{raw_csv.CELL}(?:(?:,|\r?\n){raw_csv.CELL})*+\z"
 def read_csv_folder(
     spark: SparkSession,
     location: str,
+    relative_to: str | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
     """Chunks (see :mod:`placekit.sources.raw_csv`) of all '.csv' files at ``location``.
 
-    A folder is searched at any depth. Paths are given relative to the folder, or to the
-    fixed part of a pattern, and ``file_id`` counts the files in order of path.
+    A folder is searched at any depth, and ``file_id`` counts the files in order of path.
+    Jobs know a file by its path, which is ``relative_to`` a folder above the files: by
+    default the location's own, or the fixed part of a pattern.
     """
     location = str(location)
     found = spark.read.options(**_SEARCH).format("binaryFile").load(location)
@@ -49,7 +51,10 @@ def read_csv_folder(
     # Spark lists empty files but does not scan them, so the listing names the files.
     listed = spark.createDataFrame([(uri,) for uri in uris], "uri string")
     scanned = found.selectExpr("_metadata.file_path AS uri", "modificationTime AS modified_at", "*")
-    path = _relative_path(_base_folder(spark, location))
+    base = _base_folder(spark, str(relative_to or location))
+    if not f"{_base_folder(spark, location)}/".startswith(f"{base}/"):
+        raise ValueError(f"{location} does not lie in {relative_to}")
+    path = _relative_path(base)
     sizes = scanned.select(path, "modified_at", "length")
     files = numbered(listed.select(path).join(sizes, "path", "left"), [], ["path"], "file_id")
     is_large = F.col("length") > whole_file_bytes

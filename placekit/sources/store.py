@@ -106,6 +106,10 @@ class Store:
         }
         return Written(output.name, {"key": list(output.key), "parts": [*kept, part]})
 
+    def reread(self, written: Written) -> DataFrame:
+        """The rows just written, so that further outputs need not compute them again."""
+        return self._load(written.entry["parts"][-1:])
+
     def publish(self, *outputs: Output | Written, notes: dict | None = None) -> None:
         """Write the outputs side by side, then make them and the notes current in one step."""
         written = concurrently(self.spark, *(partial(self.write, output) for output in outputs))

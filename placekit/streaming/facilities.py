@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from placekit.functions.places import LEVELS
 from placekit.operators.facilities import identify
 from placekit.operators.frames import blank_missing_text, checkpoint, latest
-from placekit.operators.hierarchy_growth import extend
+from placekit.operators.hierarchy_growth import extend, grown_districts
 from placekit.operators.places import clean_places
-from placekit.plans.workspace import Workspace, hierarchy_output
+from placekit.plans.workspace import HIERARCHY, Workspace, hierarchy_output
 from placekit.sources.store import Output
 from placekit.streaming.runner import start
 
@@ -46,10 +48,17 @@ def keep_register_current(
 
 
 def grow_hierarchy(rows: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
-    """Merge the places of each batch into the workspace's hierarchy. Given codes never change."""
+    """Merge the places of each batch into the workspace's hierarchy. Given codes never change.
+
+    Once the hierarchy is stored, a batch writes only the districts that it adds to.
+    """
     places = clean_places(rows.select("row_id", *LEVELS), workspace.rules)
 
     def outputs(batch: DataFrame) -> list[Output]:
-        return [hierarchy_output(extend(workspace.nodes(), batch))]
+        stored = workspace.nodes()
+        nodes = extend(stored, batch)
+        if stored is None or HIERARCHY not in workspace.names():
+            return [hierarchy_output(nodes)]
+        return [replace(hierarchy_output(grown_districts(nodes)), key=("district_no",))]
 
     return start("hierarchy", places, workspace, outputs, every)

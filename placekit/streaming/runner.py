@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placekit.plans.workspace import Workspace
-from placekit.sources.store import Output
+from placekit.sources.store import Output, Written
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
@@ -18,7 +18,7 @@ def start(
     name: str,
     stream: DataFrame,
     workspace: Workspace,
-    outputs: Callable[[DataFrame], Sequence[Output]],
+    outputs: Callable[[DataFrame], Sequence[Output | Written]],
     every: str | None = None,
 ) -> StreamingQuery:
     """Publish the ``outputs`` of each micro-batch.

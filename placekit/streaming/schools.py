@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from placekit.functions.text import blank_if_null
 from placekit.operators.coordinates import check_coordinates
 from placekit.operators.enrolment import subtotal_fails
-from placekit.operators.frames import checkpoint
 from placekit.operators.places import clean_places
 from placekit.plans.workspace import Workspace
 from placekit.plans.yearly import code_school_rows
-from placekit.sources.store import Output
+from placekit.sources.store import Output, Written
 from placekit.streaming.runner import running_totals, start, utc_date
 
 LIVE_ENROLMENT = "live/enrolment"
@@ -29,10 +28,12 @@ def code_enrolment(rows: DataFrame, workspace: Workspace, every: str | None = No
     rules, coder = workspace.rules, workspace.coder()
     keys = ["location_code", "year"]
 
-    def outputs(batch: DataFrame) -> list[Output]:
-        coded = checkpoint(code_school_rows(batch, rules, coder))
+    def outputs(batch: DataFrame) -> list[Output | Written]:
+        coded = code_school_rows(batch, rules, coder)
+        stored = workspace.write(Output(LIVE_ENROLMENT, coded, "parquet", append=True))
         increments = (
-            coded.where("year IS NOT NULL")
+            workspace.reread(stored)
+            .where("year IS NOT NULL")
             .groupBy(*keys)
             .agg(
                 F.count("*").alias("records"),
@@ -44,7 +45,7 @@ def code_enrolment(rows: DataFrame, workspace: Workspace, every: str | None = No
         totals = running_totals(
             ENROLMENT_TOTALS, increments, keys, workspace, last_received_at=F.max("last_received_at")
         )
-        return [Output(LIVE_ENROLMENT, coded, "parquet", append=True), totals]
+        return [stored, totals]
 
     return start("enrolment", rows, workspace, outputs, every)
 

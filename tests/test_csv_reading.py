@@ -71,9 +71,13 @@ def test_files_on_disk_whole_or_in_blocks(spark, tmp_path, block_lines):
 def test_a_location_can_be_a_file_a_pattern_or_an_empty_folder(spark, tmp_path):
     write(tmp_path, {"x/one.csv": "a\n1", "x/two.csv": "a\n2", "y/one.csv": "a\n3", "z/a.txt": "a"})
 
-    def paths(location):
-        return [row[0] for row in rows_of(read_csv_folder(spark, tmp_path / location).select("path"))]
+    def paths(location, relative_to=None):
+        chunks = read_csv_folder(spark, tmp_path / location, relative_to)
+        return [row[0] for row in rows_of(chunks.select("path"))]
 
+    with pytest.raises(ValueError, match="does not lie in"):
+        paths("x", relative_to=tmp_path / "y")
+    assert paths("x/two.csv", relative_to=tmp_path) == ["x/two.csv"]
     assert paths("x/two.csv") == ["two.csv"]
     assert paths("*/one.csv") == ["x/one.csv", "y/one.csv"]
     assert paths("z") == []
