@@ -72,7 +72,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--data-folder", default="/", help="record paths relative to this")
         return sub
 
-    command("folder", "route every file of a data folder to its job", _folder).add_argument("location")
+    command(
+        "folder", "route every file of a data folder to its job", _folder
+    ).add_argument("location")
     for name, (job, summary) in _FILE_JOBS.items():
         on_files(name, summary, _run_file_job).set_defaults(file_job=job)
     sub = on_files("trends", "process enrolment, exam and institution count files", _trends)
@@ -98,7 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("read", "read a stored data set, or list them all", _read)
     sub.add_argument("dataset", nargs="?")
     sub.add_argument("--source-file", help="only the rows of this file")
-    sub = command("query", "run a ready-made query on a folder of tables", _query, in_workspace=False)
+    sub = command(
+        "query", "run a ready-made query on a folder of tables", _query, in_workspace=False
+    )
     sub.add_argument("name", choices=sorted(queries.by_name()), metavar="name")
     sub.add_argument("tables")
     return parser
@@ -159,7 +163,9 @@ def _merge_duplicates(spark: SparkSession, options: argparse.Namespace) -> DataF
 
 def _rekey(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     kept = maintenance.rekey_school_register(_workspace(spark, options), options.backup)
-    return kept.selectExpr("count(*) AS entries", "count_if(changed) AS changed", "sum(removed) removed")
+    return kept.selectExpr(
+        "count(*) AS entries", "count_if(changed) AS changed", "sum(removed) removed"
+    )
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -186,7 +192,9 @@ def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
         return None
     rows = workspace.read(options.dataset)
     if rows is None:
-        raise SystemExit(f"no data set {options.dataset}; there are: {', '.join(workspace.names())}")
+        raise SystemExit(
+            f"no data set {options.dataset}; there are: {', '.join(workspace.names())}"
+        )
     return of_file(rows, options.source_file)
 
 

@@ -54,5 +54,8 @@ def accuracy_per_level(predictions: DataFrame) -> DataFrame:
     return (
         predictions.where("stated_level IS NOT NULL")
         .groupBy("stated_level")
-        .agg(F.expr("count(*) AS records"), F.expr("avg(int(stated_level <=> predicted_level)) accuracy"))
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("avg(int(stated_level <=> predicted_level)) accuracy"),
+        )
     )

@@ -74,7 +74,9 @@ def _describe(current: DataFrame) -> DataFrame:
     """Each figure's ``log``, ``fold``, the ``typical`` log of the school's others, and features."""
     # A school has at most two current figures per year, so the windows stay small.
     school = Window.partitionBy(*SCHOOL)
-    nearby = school.orderBy(F.col("year").cast("bigint")).rangeBetween(-_NEARBY_YEARS, _NEARBY_YEARS)
+    nearby = school.orderBy(F.col("year").cast("bigint")).rangeBetween(
+        -_NEARBY_YEARS, _NEARBY_YEARS
+    )
     logs = current.selectExpr(
         *SCHOOL_YEAR,
         "gender",
@@ -91,9 +93,12 @@ def _describe(current: DataFrame) -> DataFrame:
     )
     others = "sort_array(filter(around, other -> other.year != year OR other.gender != gender))"
     typical = """coalesce(
-        (get(others, int((size(others) - 1) / 2)).log + get(others, int(size(others) / 2)).log) div 2,
+        (get(others, int((size(others) - 1) / 2)).log
+            + get(others, int(size(others) / 2)).log) div 2,
         (school_sum - coalesce(log, 0)) div nullif(school_count - nvl2(log, 1, 0), 0))"""
-    centred = compute_once(around, {"others": F.expr(others)}).withColumn("typical", F.expr(typical))
+    centred = compute_once(around, {"others": F.expr(others)}).withColumn(
+        "typical", F.expr(typical)
+    )
     return centred.selectExpr(
         *logs.columns,
         "typical",

@@ -40,7 +40,9 @@ def class_chances(rows: DataFrame, features: int, classes: int, calibrate: bool)
 
         # The logarithm of 0 is null, which rules out a class without other examples.
         prior = F.log(_literal(known, 2)[label][features] - votes)
-        return F.aggregate(F.array_compact(F.transform("bins", evidence)), prior, lambda a, b: a + b)
+        return F.aggregate(
+            F.array_compact(F.transform("bins", evidence)), prior, lambda a, b: a + b
+        )
 
     scored = rows.withColumn("_logs", F.transform("votes", log_weight))
     damping = 1.0

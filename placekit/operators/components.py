@@ -74,5 +74,7 @@ def _with_lowest_parent(edges: DataFrame, of: str) -> DataFrame:
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("is_child").alias("child"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("edges"), F.max("is_child").alias("child")
+    )
     return degrees.where("child AND edges > 1").isEmpty()

@@ -75,7 +75,9 @@ def parish_spelling_groups(spellings: DataFrame) -> DataFrame:
 
     ``spellings`` has base place names and the number of ``records`` that use them.
     """
-    parishes = checkpoint(spellings.groupBy(*_AREA, "parish").agg(F.sum("records").alias("records")))
+    parishes = checkpoint(
+        spellings.groupBy(*_AREA, "parish").agg(F.sum("records").alias("records"))
+    )
     names = parishes.select(*_AREA, F.col("parish").alias("name"))
     close = close_spellings(names, names, _AREA, max_edits=1).where(
         f"""name < candidate AND (edits = 0

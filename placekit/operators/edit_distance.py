@@ -64,12 +64,12 @@ def _signatures(max_edits: int, slack: int) -> Column:
     for _ in range(max_edits):
         remains = f"""array_distinct(flatten(transform({remains}, rest ->
             transform(sequence(0, length(rest)), at -> left(rest, at) || substr(rest, at + 2)))))"""
-    pieces = max_edits + 1
+    width = f"int(size div {max_edits + 1})"
     segments = f"""flatten(flatten(
         transform(sequence(length(text) - {slack}, length(text) + {slack}), size ->
         transform(sequence(0, {max_edits}), piece ->
         transform(sequence(-{slack}, {slack}), shift -> xxhash64(size, piece,
-            substr(text, int(piece * (size div {pieces})) + shift + 1, int(size div {pieces}))))))))"""
+            substr(text, piece * {width} + shift + 1, {width})))))))"""
     return F.expr(
         f"""concat(
             if(length(text) - {slack} <= {_SHORT_NAME},

@@ -109,7 +109,8 @@ def trends(current: DataFrame) -> DataFrame:
     )
     return compared.selectExpr(
         "*",
-        "if(previous_learners > 0, (learners - previous_learners) / previous_learners, NULL) growth",
+        """if(previous_learners > 0, (learners - previous_learners) / previous_learners, NULL)
+            AS growth""",
         """coalesce(previous_learners > 0
             AND (learners > 2 * previous_learners OR 2 * learners < previous_learners), false)
             AS sudden""",
@@ -190,7 +191,9 @@ def distinct_estimates(enrolment: DataFrame, rules: Rules) -> DataFrame:
     estimates = (
         stacked.where(F.isnotnull("period"))
         .groupBy("period", "kind")
-        .agg(F.count("*").alias("records"), F.approx_count_distinct("thing", _COUNT_ERROR).alias("n"))
+        .agg(
+            F.count("*").alias("records"), F.approx_count_distinct("thing", _COUNT_ERROR).alias("n")
+        )
     )
     return estimates.groupBy("period").agg(
         F.max("records").alias("records"),

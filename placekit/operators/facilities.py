@@ -119,7 +119,10 @@ def coverage(rows: DataFrame, area_lines: DataFrame, rules: Rules) -> DataFrame:
     supply = (
         latest(visits, [*area, "slug"])
         .groupBy(*area)
-        .agg(F.count("*").alias("facilities"), F.sum(head_count("enrolled_midwives")).alias("midwives"))
+        .agg(
+            F.count("*").alias("facilities"),
+            F.sum(head_count("enrolled_midwives")).alias("midwives"),
+        )
     )
     demand = (
         area_lines.where("subcounty IS NOT NULL AND parish IS NULL AND population_total > 0")

@@ -123,7 +123,9 @@ def with_record_figures(records: DataFrame) -> DataFrame:
         added = F.aggregate(
             parts["cells"], F.lit(0.0), lambda so_far, cell: so_far + F.nvl(number(cell), F.lit(0))
         )
-        return _total(column["header"], F.sort_array(parts["header"]), number(column["cells"]), added)
+        return _total(
+            column["header"], F.sort_array(parts["header"]), number(column["cells"]), added
+        )
 
     def measure(column: Column) -> Column:
         cell = column["cells"]
@@ -133,7 +135,9 @@ def with_record_figures(records: DataFrame) -> DataFrame:
         return contains_any(F.lower(column["header"]), markers)
 
     totals = F.transform(F.filter(figures, lambda column: is_named(column, TOTAL_MARKERS)), total)
-    shares = F.filter(columns, lambda column: column["is_numeric"] | is_named(column, SHARE_MARKERS))
+    shares = F.filter(
+        columns, lambda column: column["is_numeric"] | is_named(column, SHARE_MARKERS)
+    )
     return records.withColumns(
         {
             "_totals": F.filter(totals, lambda entry: F.size(entry["components"]) > 0),
@@ -182,7 +186,7 @@ def failed_totals(checked: DataFrame) -> DataFrame:
 
 
 def percentage_columns(rows: DataFrame) -> DataFrame:
-    """Each file's percentage columns, found by name or by first values, with counts of all values."""
+    """Each file's percentage columns, by name or by first values, with counts of all values."""
     column = ["source_file", "column_name"]
     cells = rows.select("row_id", "source_file", F.inline("_measures")).drop("value")
     counts = cells.groupBy(*column).agg(
@@ -223,7 +227,7 @@ def bad_percentages(rows: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def current_area_lines(statistics: DataFrame, rules: Rules) -> DataFrame:
-    """The newest line per area (by base names) and year, for districts, subcounties and parishes."""
+    """The newest line per area (by base names) and year, at all three levels."""
     figures = statistics.select(
         "row_id", "received_at", *_AREA, "year", "population_total", "households_total"
     )

@@ -96,7 +96,10 @@ def nest(nodes: DataFrame) -> DataFrame:
     for depth, children in reversed(list(enumerate(CHILD_LISTS, start=1))):
         # Nodes further up pass through as families of one, and get their own list later.
         members = rows.selectExpr(
-            "district_no", f"slice(position, 1, {depth}) position", f"get(position, {depth}) at", "node"
+            "district_no",
+            f"slice(position, 1, {depth}) position",
+            f"get(position, {depth}) at",
+            "node",
         )
         families = aggregate(
             members,

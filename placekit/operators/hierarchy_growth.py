@@ -35,7 +35,8 @@ def places_named(rows: DataFrame) -> DataFrame:
         for depth, letter in enumerate(LEVEL_LETTERS.lower(), start=1)
     )
     gaps = ", ".join(f"{level} IS NULL" for level in LEVELS)
-    named = f"slice(array({', '.join(LEVELS)}), 1, int(array_position(array({gaps}, true), true)) - 1)"
+    first_gap = f"int(array_position(array({gaps}, true), true))"
+    named = f"slice(array({', '.join(LEVELS)}), 1, {first_gap} - 1)"
     mentions = (
         slugged.withColumn("path", F.array(*map(F.expr, ids)))
         .selectExpr("path", "first_row", "last_row", f"posexplode({named}) AS (at, name)")
@@ -88,7 +89,9 @@ def extend(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
 def grown_districts(extended: DataFrame) -> DataFrame:
     """Of the nodes from :func:`extend`, all those in districts that have a new one."""
     nodes = checkpoint(extended.withColumn("district_no", F.get("position", 0)))
-    return with_group_values(nodes, ["district_no"], F.bool_or("is_new").alias("grew")).where("grew")
+    return with_group_values(
+        nodes, ["district_no"], F.bool_or("is_new").alias("grew")
+    ).where("grew")
 
 
 def _anchors(stored: DataFrame) -> Lookup:

@@ -9,7 +9,14 @@ from placekit.functions.checks import findings
 from placekit.functions.places import LEVELS, level_name
 from placekit.functions.text import blank_if_null, matches
 from placekit.operators.frames import aggregate
-from placekit.operators.hierarchy import DEPTH, LEVEL_LETTERS, above, level_letter, own, standard_ids
+from placekit.operators.hierarchy import (
+    DEPTH,
+    LEVEL_LETTERS,
+    above,
+    level_letter,
+    own,
+    standard_ids,
+)
 from placekit.operators.lookup import Lookup, with_group_values
 from placekit.operators.ordering import numbered
 
@@ -92,7 +99,9 @@ def merge_duplicates(nodes: DataFrame) -> DataFrame:
         F.min_by("code", "rank").alias("code"),
         F.min(F.slice("rank", 3, 3 * DEPTH)).alias("pooled_order"),
     )
-    merged = numbered(merged.withColumn("parent", above("path")), ["parent"], ["pooled_order"], "at")
+    merged = numbered(
+        merged.withColumn("parent", above("path")), ["parent"], ["pooled_order"], "at"
+    )
     places = Lookup(merged.selectExpr("path AS key", "at AS value"))
     below_district = [f"slice(path, 1, {depth + 1})" for depth in range(2, DEPTH + 1)]
     placed = places.probe(merged, below_district, "places").selectExpr(

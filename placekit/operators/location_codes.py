@@ -34,7 +34,9 @@ def _known_places(nodes: DataFrame) -> DataFrame:
         "position",
         "code",
         *(
-            (trim(F.get("names", at)) if level in QUALIFIED_LEVELS else F.get("names", at)).alias(level)
+            (
+                trim(F.get("names", at)) if level in QUALIFIED_LEVELS else F.get("names", at)
+            ).alias(level)
             for at, level in enumerate(LEVELS)
         ),
     )

@@ -86,7 +86,10 @@ def _similar_cores(entries: DataFrame) -> DataFrame:
 def _bands(cores: DataFrame) -> DataFrame:
     """Each core's bands. They are minima over exploded pieces, taken within the core's task."""
     hashed = cores.repartition(shuffle_tasks(cores.sparkSession), "no").selectExpr(
-        "no", "asks", "is_offered", "explode(transform(pieces, p -> xxhash64(district, p))) AS piece"
+        "no",
+        "asks",
+        "is_offered",
+        "explode(transform(pieces, p -> xxhash64(district, p))) AS piece",
     )
     minima = ", ".join(f"min(xxhash64(piece, seed + {at}))" for at in range(_BAND_SIZE))
     return (

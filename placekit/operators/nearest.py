@@ -82,7 +82,8 @@ def _cell(point: str, grid: int) -> Column:
 def _cells_per_grid(sites: DataFrame) -> list[int]:
     """The number of occupied cells of each grid that the descent needs."""
     cells = F.array(*(_cell("site", grid) for grid in range(1, _FINEST_GRID + 1)))
-    occupied = sites.select(F.posexplode(cells).alias("grid", "cell")).groupBy("grid", "cell").count()
+    placed = sites.select(F.posexplode(cells).alias("grid", "cell"))
+    occupied = placed.groupBy("grid", "cell").count()
     grids = occupied.groupBy("grid").agg(F.count("*").alias("cells"), F.max("count").alias("most"))
     counts = []
     for grid in sorted(grids.collect()):
@@ -94,7 +95,9 @@ def _cells_per_grid(sites: DataFrame) -> list[int]:
 
 def _cells(sites: DataFrame, grid: int) -> DataFrame:
     """Each occupied cell with its parent, its bounding box and one of its sites."""
-    return sites.groupBy(_cell("site", grid - 1).alias("parent"), _cell("site", grid).alias("cell")).agg(
+    return sites.groupBy(
+        _cell("site", grid - 1).alias("parent"), _cell("site", grid).alias("cell")
+    ).agg(
         *(F.expr(f"min(site.{axis}) AS low_{axis}") for axis in _AXES),
         *(F.expr(f"max(site.{axis}) AS high_{axis}") for axis in _AXES),
         *(F.expr(f"min_by(site.{axis}, target_id) AS some_{axis}") for axis in _AXES),

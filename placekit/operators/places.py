@@ -37,7 +37,9 @@ def named_levels(levels: list[str] | tuple[str, ...] = LEVELS) -> Column:
     """An array with a struct of ``depth``, ``level`` and ``name`` for each place column."""
     return F.array(
         *(
-            F.expr(f"struct({LEVELS.index(level) + 1} AS depth, '{level}' AS level, {level} AS name)")
+            F.expr(
+                f"struct({LEVELS.index(level) + 1} AS depth, '{level}' AS level, {level} AS name)"
+            )
             for level in levels
         )
     )

@@ -55,7 +55,9 @@ class Upsert:
 
     def untouched(self, stored: DataFrame) -> DataFrame:
         """The stored rows whose key no batch has."""
-        return self._fates.onto(stored).where("_last IS NULL").drop("_was_stored", "_first", "_last")
+        return self._fates.onto(stored).where("_last IS NULL").drop(
+            "_was_stored", "_first", "_last"
+        )
 
 
 def appended(entries: DataFrame, is_added: str) -> DataFrame:
@@ -109,7 +111,9 @@ def merge_fields(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
             "new.row_id AS _incoming_id",
         )
     )
-    return merged.selectExpr(*map(quoted, rows.drop("_is_incoming", *batch).columns), "_incoming_id")
+    return merged.selectExpr(
+        *map(quoted, rows.drop("_is_incoming", *batch).columns), "_incoming_id"
+    )
 
 
 def rekey(register: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ class SchoolJob:
 
 
 PRIMARY_ENROLMENT = SchoolJob("primary_enrolment", "groups", "Primary", "primary_enrollment")
-SECONDARY_ENROLMENT = SchoolJob("secondary_enrolment", "ignored", "Secondary", "secondary_enrollment")
+SECONDARY_ENROLMENT = SchoolJob(
+    "secondary_enrolment", "ignored", "Secondary", "secondary_enrollment"
+)
 ANY_ENROLMENT = SchoolJob("any_enrolment", "first", None, "enrollment")
 EXAM = SchoolJob("exam", "groups", "Primary", "ple_analysis")
 SCHOOL_JOBS = (PRIMARY_ENROLMENT, SECONDARY_ENROLMENT, ANY_ENROLMENT, EXAM)

@@ -84,7 +84,9 @@ def clean_aggregated_files(chunks: DataFrame, workspace: Workspace) -> DataFrame
 
 
 def _with_numeric_flags(chunks: DataFrame) -> DataFrame:
-    flags = F.sort_array(F.collect_list(F.expr("struct(column_no, column_type != 'string' AS flag)")))
+    flags = F.sort_array(
+        F.collect_list(F.expr("struct(column_no, column_type != 'string' AS flag)"))
+    )
     per_file = (
         catalogue.column_types(chunks)
         .groupBy("file_id")

@@ -44,14 +44,18 @@ def read_csv_table(spark: SparkSession, location: str, infer_types: bool = True)
         .agg(F.max("column_type").alias("column_type"))
         .where("column_type != 'string'")
     )
-    return table.withColumns({name: trim(quoted(name)).cast(kind) for name, kind in types.collect()})
+    return table.withColumns(
+        {name: trim(quoted(name)).cast(kind) for name, kind in types.collect()}
+    )
 
 
 def import_hierarchy(workspace: Workspace, path: str) -> None:
     """Make a JSON document ``{"districts": [...]}`` the workspace's hierarchy."""
     document = _read_document(workspace.spark, path, f"districts array<struct<{DISTRICT_SCHEMA}>>")
     districts = document.select(F.posexplode("districts").alias("at", "district"))
-    workspace.publish(Output(HIERARCHY, districts.selectExpr("at + 1L district_no", "district.*"), "json"))
+    workspace.publish(
+        Output(HIERARCHY, districts.selectExpr("at + 1L district_no", "district.*"), "json")
+    )
 
 
 def import_master(workspace: Workspace, path: str) -> None:
@@ -80,7 +84,9 @@ def import_register(workspace: Workspace, location: str, theme: str | None = Non
     """Make CSV files the school register, or else the facility register of a ``theme``."""
     rows = read_csv_table(workspace.spark, location, infer_types=False)
     if theme is None:
-        output = Output(SCHOOL_REGISTER, with_text_columns(rows.drop("source_file"), REGISTER_COLUMNS))
+        output = Output(
+            SCHOOL_REGISTER, with_text_columns(rows.drop("source_file"), REGISTER_COLUMNS)
+        )
     else:
         rows = with_text_columns(rows, ["facility_id"]).withColumn("thematic_area", F.lit(theme))
         output = register_output(rows, theme)
@@ -89,17 +95,22 @@ def import_register(workspace: Workspace, location: str, theme: str | None = Non
 
 def export_hierarchy(tree: DataFrame, folder: str) -> None:
     """Write text files that, joined in name order, are the document ``{"districts": [...]}``."""
-    district = F.to_json(F.struct("id", "name", "code", "subcounties"), {"ignoreNullFields": "false"})
+    district = F.to_json(
+        F.struct("id", "name", "code", "subcounties"), {"ignoreNullFields": "false"}
+    )
     districts, extent = measured(
         tree.select("district_no", district.alias("json")), first=F.min("district_no")
     )
     body = districts.selectExpr(
-        "1 AS section", "district_no", f"if(district_no = {extent['first']}, ' ', ',') || json AS line"
+        "1 AS section",
+        "district_no",
+        f"if(district_no = {extent['first']}, ' ', ',') || json AS line",
     )
     frame = tree.sparkSession.range(1).selectExpr(
         """stack(2, 0, '{"districts": [', 2, ']}') AS (section, line)"""
     )
-    union_all([body, frame]).orderBy("section", "district_no").select("line").write.text(str(folder))
+    lines = union_all([body, frame]).orderBy("section", "district_no")
+    lines.select("line").write.text(str(folder))
 
 
 def _read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:

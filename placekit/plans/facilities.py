@@ -142,7 +142,9 @@ def _prepare_records(files: DataFrame, rules: Rules) -> DataFrame:
     has_id = F.expr("name_col IS NOT NULL AND coalesce(subcounty_col, district_col) IS NOT NULL")
     place = F.nvl2("subcounty_col", "subcounty", "district")
     placed = clean_places(compute_once(records, roles), rules)
-    keyed = compute_once(placed, {"facility_id": F.when(has_id, facility_id("facility_name", place))})
+    keyed = compute_once(
+        placed, {"facility_id": F.when(has_id, facility_id("facility_name", place))}
+    )
     cells = F.transform(merged_cells(), cleaned).alias("cells")
     return _with_coordinate_status(keyed).select(*_CHECKED, "facility_id", "names", cells)
 

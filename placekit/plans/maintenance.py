@@ -64,7 +64,9 @@ def rekey_school_register(workspace: Workspace, backup_root: str) -> DataFrame:
     register = workspace.school_register()
     _back_up(Output(SCHOOL_REGISTER, register), backup_root)
     rekeyed = registers.rekey(register)
-    changes = rekeyed.where("_changed").selectExpr("row_id", "_old_id old_facility_id", "facility_id")
+    changes = rekeyed.where("_changed").selectExpr(
+        "row_id", "_old_id old_facility_id", "facility_id"
+    )
     groups = rekeyed.where("_entries > 1").selectExpr(
         "facility_id", "_entries AS entries", "row_id", "subcounty", "parish", "_kept AS kept"
     )
@@ -99,7 +101,10 @@ def update_location_master(rows: DataFrame, workspace: Workspace) -> DataFrame:
     }
     now = F.lit(datetime.now(UTC))
     workspace.publish(
-        *(Output(name, part.withColumn("last_updated", now), "json") for name, part in parts.items())
+        *(
+            Output(name, part.withColumn("last_updated", now), "json")
+            for name, part in parts.items()
+        )
     )
     return merged
 

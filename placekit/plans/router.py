@@ -80,7 +80,10 @@ def process_data_folder(chunks: DataFrame, workspace: Workspace) -> DataFrame:
         .selectExpr(
             "file_id",
             "path",
-            *(f"if(error IS NULL, {name}, NULL) AS {name}" for name in ("data_type", "thematic_area")),
+            *(
+                f"if(error IS NULL, {name}, NULL) AS {name}"
+                for name in ("data_type", "thematic_area")
+            ),
             "job",
         )
         .join(results, "file_id")

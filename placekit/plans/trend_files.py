@@ -64,7 +64,9 @@ def _process(files: DataFrame, workspace: Workspace) -> BatchResult:
 
     def read_records() -> DataFrame:
         picked = {name: cell(name) for name in (*SCHOOL_COLUMNS, "year", "level", *GRADES)}
-        return checkpoint(numbered_records(files, "job", order=["file_id", "job"]).withColumns(picked))
+        return checkpoint(
+            numbered_records(files, "job", order=["file_id", "job"]).withColumns(picked)
+        )
 
     columns, records = concurrently(
         workspace.spark, lambda: UnitedColumns.of(files, "job"), read_records
@@ -96,8 +98,10 @@ def _process(files: DataFrame, workspace: Workspace) -> BatchResult:
             coded, job, computed=("district", "subcounty"), after=("location_code", "thematic_area")
         )
         reports = yearly.institution_reports(coded, workspace.validator())
-        outputs = workspace.cleaned_output(job, cleaned), yearly.institution_output(reports, workspace)
-        return [workspace.write(output) for output in outputs]
+        return [
+            workspace.write(workspace.cleaned_output(job, cleaned)),
+            workspace.write(yearly.institution_output(reports, workspace)),
+        ]
 
     groups = concurrently(workspace.spark, upsert, clean_school_rows, clean_counts)
     return BatchResult([written for group in groups for written in group])
@@ -111,7 +115,9 @@ def combine_exam_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
     files = stage(chunks.withColumns({"source_file": file_name("path"), "names": F.col("header")}))
     labels = ("file_id", "source_file", "file_records")
     records = records_of(files.withColumnRenamed("records", "file_records"), *labels, "names")
-    combined = UnitedColumns.of(files).widen(records, before=("file_id", "record_no", "source_file"))
+    combined = UnitedColumns.of(files).widen(
+        records, before=("file_id", "record_no", "source_file")
+    )
     counts = files_of(files).selectExpr("path", "records", "error AS skipped_because")
     workspace.publish(
         Output(COMBINED_EXAM_FILES, combined), findings_output("combined_exam_files", counts)

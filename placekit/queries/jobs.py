@@ -42,7 +42,9 @@ def clean_health_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, workspace = _setting(spark, data_dir, "clean_health_facilities")
     register = facilities.load_health_facilities(tables.spread("health_facilities"), workspace)
     name = "health_facility_name AS facility_name"
-    return register.selectExpr("row_id", "source_file", *LEVELS, name, *_CODES, "thematic_area").fillna("")
+    return register.selectExpr(
+        "row_id", "source_file", *LEVELS, name, *_CODES, "thematic_area"
+    ).fillna("")
 
 
 def batch_clean_facility_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,9 @@ def batch_school_survey_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_primary_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, coded and keyed rows that the primary enrolment job stores."""
     tables, workspace = _setting(spark, data_dir, "process_primary_enrolment")
-    run = yearly.process_school_rows(schools.PRIMARY_ENROLMENT, tables.spread("enrolment"), workspace)
+    run = yearly.process_school_rows(
+        schools.PRIMARY_ENROLMENT, tables.spread("enrolment"), workspace
+    )
     return run.cleaned.drop("received_at").fillna("")
 
 
@@ -130,7 +134,9 @@ def process_enrolment_any_level(spark: SparkSession, data_dir: str) -> DataFrame
 
 def enrolment_processing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processing report of each enrolment file, also stored as JSON under its name."""
-    tables, workspace = _setting(spark, data_dir, "enrolment_processing_reports", folder_per_file=True)
+    tables, workspace = _setting(
+        spark, data_dir, "enrolment_processing_reports", folder_per_file=True
+    )
     rows = tables.spread("enrolment").withColumn("job", F.lit(schools.ANY_ENROLMENT.name))
     reports = checkpoint(yearly.SchoolUpsert(rows, [schools.ANY_ENROLMENT], workspace).reports())
     workspace.publish(yearly.processing_output(reports, workspace))

@@ -58,20 +58,29 @@ def place_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_school_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register entries that probably are a surveyed school, despite typos."""
     tables = Tables(spark, data_dir)
-    surveyed = tables.submissions("district", "school_name").withColumnRenamed("submission_id", "row_id")
+    surveyed = tables.submissions("district", "school_name").withColumnRenamed(
+        "submission_id", "row_id"
+    )
     register = tables.read("education_facilities").select(*surveyed.columns)
-    matches = match_school_names(*(clean_places(side, tables.rules) for side in (surveyed, register)))
+    matches = match_school_names(
+        *(clean_places(side, tables.rules) for side in (surveyed, register))
+    )
     return matches.toDF("submission_id", "row_id", "similarity")
 
 
 def nearest_health_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest health facility of every surveyed school with valid coordinates."""
     tables = Tables(spark, data_dir)
-    surveyed = tables.submissions("latitude", "longitude").withColumnRenamed("submission_id", "row_id")
+    surveyed = tables.submissions("latitude", "longitude").withColumnRenamed(
+        "submission_id", "row_id"
+    )
     found = nearest(
         valid_points(surveyed, "latitude", "longitude", "row_id"),
         valid_points(
-            tables.read("health_facilities"), "geo_points_latitude", "geo_points_longitude", "row_id"
+            tables.read("health_facilities"),
+            "geo_points_latitude",
+            "geo_points_longitude",
+            "row_id",
         ),
     ).toDF("submission_id", "health_row_id", "distance_km")
     is_near = F.coalesce(F.col("distance_km") <= WALKING_DISTANCE_KM, F.lit(False))

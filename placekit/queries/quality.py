@@ -18,7 +18,9 @@ _COORDINATES = ("geo_points_latitude", "geo_points_longitude")
 def validate_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of each health survey row's coordinates. Counts and bad rows are stored."""
     tables = Tables(spark, data_dir)
-    checked = coordinates.check_coordinates(tables.read("health_facilities"), *_COORDINATES, "row_id")
+    checked = coordinates.check_coordinates(
+        tables.read("health_facilities"), *_COORDINATES, "row_id"
+    )
     Workspace.scratch(tables, "validate_coordinates").publish(
         findings_output("coordinate_counts", checked.agg(*coordinates.coordinate_counts())),
         findings_output("invalid_coordinates", coordinates.invalid_coordinates(checked)),
@@ -119,6 +121,8 @@ def area_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         workspace.validator,
         lambda: areas.prepare_area_rows(tables.spread("area_statistics"), tables.rules),
     )
-    reports = checkpoint(quality.area_reports(validator.check(rows), figures.percentage_columns(rows)))
+    reports = checkpoint(
+        quality.area_reports(validator.check(rows), figures.percentage_columns(rows))
+    )
     workspace.publish(areas.quality_output(reports, workspace))
     return reports.drop("data_type", "thematic_area", "first_district")

@@ -20,7 +20,8 @@ def squeezed(text: str) -> str:
 
 
 def present(text: str) -> str:
-    return f"nullif(regexp_replace({text}, '(?i)^{_SPACE}*(na|n/a|nan|none|null)?{_SPACE}*$', ''), '')"
+    missing = f"(?i)^{_SPACE}*(na|n/a|nan|none|null)?{_SPACE}*$"
+    return f"nullif(regexp_replace({text}, '{missing}', ''), '')"
 
 
 def blank(text: str) -> str:

@@ -8,12 +8,14 @@ _CODES = f"{f.blanks('location_code')}, {_SCHOOL_ID}"
 _ENROLMENT = f.coded(f.cleaned("enrolment", 3), 3)
 
 
-def _prefix(district: str, label: str) -> str:
-    return f"replace(lower(coalesce(first({district} ORDER BY row_id), 'unknown')), ' ', '_') || '{label}'"
+def _prefix(label: str) -> str:
+    district = "coalesce(first(district ORDER BY row_id), 'unknown')"
+    return f"replace(lower({district}), ' ', '_') || '{label}'"
 
 
 PROCESS_PRIMARY_ENROLMENT = f"""
-    SELECT row_id, source_file, {f.blanks("district county subcounty parish school_name ownership")},
+    SELECT row_id, source_file,
+        {f.blanks("district county subcounty parish school_name ownership")},
         year, {f.blanks("gender")}, {f.PRIMARY}, subtotal AS total, {_CODES}
     FROM {_ENROLMENT} WHERE {f.file_named("primary")} AND {f.file_named("enroll?ment")}"""
 
@@ -60,7 +62,7 @@ PROCESS_ENROLMENT_ANY_LEVEL = f"""
 
 ENROLMENT_PROCESSING_REPORTS = f"""
     WITH files AS (
-        SELECT source_file, {_prefix("district", "_enrollment")} AS report_prefix, count(*) AS records
+        SELECT source_file, {_prefix("_enrollment")} AS report_prefix, count(*) AS records
         FROM {f.cleaned("enrolment", 1)} GROUP BY source_file),
     judged AS (
         SELECT source_file, len({locations.unknown_places(3)}) > 0 AS is_invalid,
@@ -82,11 +84,12 @@ PROCESS_INSTITUTION_COUNTS = f"""
     FROM {f.coded(f.cleaned("institution_counts", 2), 2)} WHERE {_IS_COUNT_FILE}"""
 
 INSTITUTION_COUNT_REPORTS = f"""
-    SELECT source_file, {_prefix("district", "_institutions_count")} AS report_prefix,
+    SELECT source_file, {_prefix("_institutions_count")} AS report_prefix,
         count(*) AS records, count(DISTINCT coalesce(subcounty, '')) AS unique_subcounties,
         count(DISTINCT year) AS unique_years, count(DISTINCT {f.blank("level")}) AS unique_levels,
         count(*) FILTER (len(places) > 0) AS invalid_records
-    FROM (SELECT *, {locations.unknown_places(2)} AS places FROM {f.cleaned("institution_counts", 2)})
+    FROM (SELECT *, {locations.unknown_places(2)} AS places
+        FROM {f.cleaned("institution_counts", 2)})
     WHERE {_IS_COUNT_FILE} GROUP BY source_file"""
 
 CLEAN_AREA_STATISTICS = f"""

@@ -30,7 +30,8 @@ def unknown_places(depth: int) -> str:
     return f"list_filter([{entries}], lambda place: place.fails AND place.name IS NOT NULL)"
 
 
-ASSIGN_LOCATION_CODES = f"SELECT row_id, location_code, matched_level FROM {f.coded(_FACILITIES, 4)}"
+ASSIGN_LOCATION_CODES = f"""
+    SELECT row_id, location_code, matched_level FROM {f.coded(_FACILITIES, 4)}"""
 
 LOCATION_MATCH_RATES = f"""
     SELECT dataset, matched_level, count(*) AS records, count(DISTINCT location_code) AS codes,
@@ -50,9 +51,11 @@ PLACE_ABBREVIATIONS = f"""
                 WHEN contains(capitals, 'PARISH') THEN 'PARISH'
                 WHEN regexp_matches(capitals, 'VILLAGE|CELL') THEN 'VILLAGE'
                 ELSE 'GENERIC' END AS place_type,
-            list_filter(string_split(capitals, ' '), lambda w: w NOT IN ('COUNCIL', 'COUNTY')) AS few,
+            list_filter(string_split(capitals, ' '), lambda w:
+                w NOT IN ('COUNCIL', 'COUNTY')) AS few,
             list_filter(few, lambda w:
-                w NOT IN ('TOWN', 'SUBCOUNTY', 'SUB', 'WARD', 'PARISH', 'VILLAGE', 'CELL')) AS fewer,
+                w NOT IN ('TOWN', 'SUBCOUNTY', 'SUB', 'WARD', 'PARISH', 'VILLAGE', 'CELL'))
+                AS fewer,
             CASE WHEN len(fewer) > 0 THEN fewer ELSE few END AS core
         FROM names),
     bases AS (

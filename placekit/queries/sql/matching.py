@@ -2,6 +2,8 @@
 
 from placekit.queries.sql import fragments as f
 
+GEO = ("geo_points_latitude", "geo_points_longitude")
+
 
 def similar_names(scope: str) -> str:
     """All similar pairs among the facility names that agree on an expression."""
@@ -43,8 +45,7 @@ NEAREST_HEALTH_FACILITY = f"""
             pow(sin(radians(h.north - s.north) / 2), 2) + cos(radians(h.north))
             * cos(radians(s.north)) * pow(sin(radians(h.east - s.east) / 2), 2))) AS distance_km
         FROM {valid_points(f.SUBMISSIONS, "latitude", "longitude")} s
-        LEFT JOIN {valid_points("health_facilities", "geo_points_latitude", "geo_points_longitude")} h
-            ON true)
+        LEFT JOIN {valid_points("health_facilities", *GEO)} h ON true)
     SELECT *, coalesce(distance_km <= 5, false) AS within_5_km FROM distances
     QUALIFY row_number() OVER (
         PARTITION BY submission_id ORDER BY round(distance_km, 9), health_row_id) = 1"""

@@ -15,8 +15,9 @@ def _expanded(name: str) -> str:
     # Without lookarounds a match uses up its borders, so a second pass finds the neighbours.
     name, border = f.camel(name), r"[^\p{L}\p{N}_]"
     for short, long in SCHOOL_ABBREVIATIONS.items():
+        word = f"(?i)(^|{border}){short}($|{border})"
         for _ in range(2):
-            name = rf"regexp_replace({name}, '(?i)(^|{border}){short}($|{border})', '\1{long}\2', 'g')"
+            name = rf"regexp_replace({name}, '{word}', '\1{long}\2', 'g')"
     return f"coalesce({name}, '')"
 
 

@@ -2,8 +2,8 @@
 
 from placekit.queries.sql import fragments as f
 from placekit.queries.sql import locations, matching
+from placekit.queries.sql.matching import GEO
 
-_GEO = ("geo_points_latitude", "geo_points_longitude")
 _NUMBERS = """year, population_male, population_female, population_total, households_rural,
     households_urban, households_total, literacy_rate, electricity_share, area_km2"""
 
@@ -24,8 +24,8 @@ CURRENT_AREA_LINES = f"""(
         PARTITION BY district, subcounty, parish, year {f.NEWEST_FIRST}) = 1)"""
 
 VALIDATE_COORDINATES = f"""
-    SELECT row_id, {f.coordinate_status(*_GEO)} AS status,
-        {f.number(_GEO[0])} AS latitude, {f.number(_GEO[1])} AS longitude
+    SELECT row_id, {f.coordinate_status(*GEO)} AS status,
+        {f.number(GEO[0])} AS latitude, {f.number(GEO[1])} AS longitude
     FROM health_facilities"""
 
 DISTRICT_COORDINATE_OUTLIERS = f"""
@@ -34,7 +34,7 @@ DISTRICT_COORDINATE_OUTLIERS = f"""
             quantile_disc(north, 0.5) OVER own AS centre_latitude,
             quantile_disc(east, 0.5) OVER own AS centre_longitude,
             greatest(abs(north - centre_latitude), abs(east - centre_longitude)) AS offset_degrees
-        FROM {matching.valid_points(f.cleaned("health_facilities", 1), *_GEO)}
+        FROM {matching.valid_points(f.cleaned("health_facilities", 1), *GEO)}
         WHERE district IS NOT NULL
         WINDOW own AS (PARTITION BY district) QUALIFY count(*) OVER own >= 5)
     SELECT *, quantile_disc(offset_degrees, 0.5) OVER (PARTITION BY district) AS typical_offset
@@ -111,14 +111,16 @@ CHECK_POPULATION_PLAUSIBILITY = f"""
 
 FACILITY_QUALITY_REPORT = f"""
     WITH files AS (
-        SELECT source_file, count(*) AS records, count(*) FILTER (len(places) = 0) AS valid_locations,
+        SELECT source_file, count(*) AS records,
+            count(*) FILTER (len(places) = 0) AS valid_locations,
             count(*) FILTER (status != 'missing') AS with_coordinates,
             count(*) FILTER (status = 'valid') AS valid_coordinates
         FROM (SELECT source_file, {locations.unknown_places(4)} AS places,
-                {f.coordinate_status(*_GEO)} AS status
+                {f.coordinate_status(*GEO)} AS status
             FROM {f.cleaned("health_facilities", 4)})
         GROUP BY source_file),
-    twins AS (SELECT source_file, count(*) AS n FROM ({matching.EXACT_DUPLICATE_FACILITIES}) GROUP BY 1),
+    twins AS (
+        SELECT source_file, count(*) AS n FROM ({matching.EXACT_DUPLICATE_FACILITIES}) GROUP BY 1),
     pairs AS (
         SELECT scope AS source_file, count(*) AS n
         FROM ({matching.similar_names("source_file")}) GROUP BY 1)
@@ -136,7 +138,8 @@ FACILITY_QUALITY_REPORT = f"""
 
 AREA_QUALITY_REPORT = f"""
     WITH files AS (
-        SELECT source_file, count(*) AS records, count(*) FILTER (len(places) = 0) AS valid_locations
+        SELECT source_file, count(*) AS records,
+            count(*) FILTER (len(places) = 0) AS valid_locations
         FROM (SELECT source_file, {locations.unknown_places(3)} AS places
             FROM {f.cleaned("area_statistics", 3)})
         GROUP BY source_file),

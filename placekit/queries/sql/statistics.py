@@ -17,13 +17,15 @@ CURRENT_ENROLMENT = f"""
             WHEN coalesce({f.SECONDARY}) IS NOT NULL THEN 'secondary' ELSE 'unknown' END AS stage,
         coalesce(subtotal, list_sum([{f.PRIMARY}, {f.SECONDARY}]))::BIGINT AS learners,
         count(*) OVER line AS versions
-    FROM (SELECT * REPLACE (lower({f.trimmed("gender")}) AS gender) FROM {_school_years("enrolment")})
+    FROM (SELECT * REPLACE (lower({f.trimmed("gender")}) AS gender)
+        FROM {_school_years("enrolment")})
     WHERE gender IN ('boys', 'girls')
     WINDOW line AS (PARTITION BY district, school_id, year, gender)
     QUALIFY row_number() OVER (line {f.NEWEST_FIRST}) = 1"""
 
 _UNITS = f"""(
-    SELECT ['subcounty', 'district', 'country'][grouping(district) + grouping(subcounty) + 1] AS level,
+    SELECT ['subcounty', 'district', 'country'][grouping(district) + grouping(subcounty) + 1]
+            AS level,
         district, subcounty, year, count(DISTINCT (district, school_id)) AS schools,
         coalesce(sum(learners) FILTER (gender = 'boys'), 0)::BIGINT AS boys,
         coalesce(sum(learners) FILTER (gender = 'girls'), 0)::BIGINT AS girls
@@ -52,7 +54,8 @@ SCHOOL_YEAR_PROFILE = f"""
         FROM ({CURRENT_ENROLMENT}) GROUP BY ALL),
     exams AS (
         SELECT district, school_id, year,
-            coalesce(list_sum([division_1, division_2, division_3, division_4]), 0)::BIGINT AS passed,
+            coalesce(list_sum([division_1, division_2, division_3, division_4]), 0)::BIGINT
+                AS passed,
             passed + coalesce(ungraded, 0) AS candidates,
             if(candidates > 0, passed / candidates, NULL) AS pass_rate
         FROM {_school_years("exam_results")}

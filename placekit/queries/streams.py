@@ -51,7 +51,9 @@ def stream_hierarchy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     facilities.grow_hierarchy(tables.stream("health_facilities"), workspace).awaitTermination()
     # Each id repeats its parent's slugs, so what follows them is the node's own slug.
     slugs = "transform(ids, (id, at) -> substr(id, coalesce(length(get(ids, at - 1)), 1) + 2))"
-    nodes = describe(flatten(workspace.read(HIERARCHY)), F.expr(f"array_join({slugs}, '/') slug_path"))
+    nodes = describe(
+        flatten(workspace.read(HIERARCHY)), F.expr(f"array_join({slugs}, '/') slug_path")
+    )
     return with_parent_code(nodes).select("slug_path", "level", "id", "name", "code", "parent_code")
 
 

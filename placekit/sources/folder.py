@@ -79,11 +79,13 @@ def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     Each file is one row, so this is for a flow of files of ordinary size.
     """
     layout = "path string, modificationTime timestamp, length bigint, content binary"
-    found = spark.readStream.format("binaryFile").schema(layout).options(**_SEARCH).load(str(folder))
+    found = spark.readStream.load(str(folder), "binaryFile", layout, **_SEARCH)
     files = found.withColumn("uri", F.col("_metadata.file_path")).select(
         _relative_path(_base_folder(spark, str(folder))), "modificationTime", "content"
     )
-    return files.selectExpr("xxhash64(path) file_id", "path", "modificationTime modified_at", _CONTENT)
+    return files.selectExpr(
+        "xxhash64(path) file_id", "path", "modificationTime modified_at", _CONTENT
+    )
 
 
 def _base_folder(spark: SparkSession, location: str) -> str:

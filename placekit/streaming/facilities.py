@@ -47,7 +47,9 @@ def keep_register_current(
     return start("facility_register", newest, workspace, outputs, every)
 
 
-def grow_hierarchy(rows: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
+def grow_hierarchy(
+    rows: DataFrame, workspace: Workspace, every: str | None = None
+) -> StreamingQuery:
     """Merge the places of each batch into the workspace's hierarchy. Given codes never change.
 
     Once the hierarchy is stored, a batch writes only the districts that it adds to.

@@ -20,7 +20,9 @@ ENROLMENT_TOTALS = "live/enrolment_totals"
 SURVEY_PROGRESS = "live/survey_progress"
 
 
-def code_enrolment(rows: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
+def code_enrolment(
+    rows: DataFrame, workspace: Workspace, every: str | None = None
+) -> StreamingQuery:
     """Store each enrolment row once, cleaned and coded, and keep totals per place and year.
 
     A batch's rows and totals are published together, so they always agree.
@@ -43,7 +45,11 @@ def code_enrolment(rows: DataFrame, workspace: Workspace, every: str | None = No
             )
         )
         totals = running_totals(
-            ENROLMENT_TOTALS, increments, keys, workspace, last_received_at=F.max("last_received_at")
+            ENROLMENT_TOTALS,
+            increments,
+            keys,
+            workspace,
+            last_received_at=F.max("last_received_at"),
         )
         return [stored, totals]
 
@@ -70,7 +76,8 @@ def monitor_survey(
     progress = (
         checked.dropDuplicates(["submission_id"])
         .groupBy(
-            utc_date("submitted_at").alias("survey_day"), blank_if_null("district").alias("district")
+            utc_date("submitted_at").alias("survey_day"),
+            blank_if_null("district").alias("district"),
         )
         .agg(
             F.expr("count(*) AS submissions"),

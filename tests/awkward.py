@@ -23,34 +23,42 @@ DISTRICTS = [
     "Kel-Hills", "Kel", "???", "ÑU", "Zo\U0001f600", "Zo\N{FULLWIDTH LATIN SMALL LETTER A}",
 ]
 SUBCOUNTIES = [
-    "Lek", "Lek", "Lek", "lek subcounty", "SC Lek", "Lek SC", "SC Lek SC", "LEK SUB COUNTY", "Lek TC",
-    "lek tc", "TC Lek", "Lek Towncouncil", f"Lek{NBSP}Town\tCouncil", "Kitchen", "Old Tchad", "SC",
-    "NA SC", "Hills Mir", "Mir", "Le\N{COMBINING ACUTE ACCENT}k", "County Council", "Leek", REMARK,
+    "Lek", "Lek", "Lek", "lek subcounty", "SC Lek", "Lek SC", "SC Lek SC", "LEK SUB COUNTY",
+    "Lek TC", "lek tc", "TC Lek", "Lek Towncouncil", f"Lek{NBSP}Town\tCouncil", "Kitchen",
+    "Old Tchad", "SC", "NA SC", "Hills Mir", "Mir", "Le\N{COMBINING ACUTE ACCENT}k",
+    "County Council", "Leek", REMARK,
 ]
 PARISHES = [
-    "Dorvan", "Dorvan", "dorvan parish", "Dorven", "Dorvens", "Dorvenst", "Borvenst", "Dorv", "Parish",
-    "Mir Ward", "MIR", "Mir", "Parish Parish", LONG_PLACE, LONG_PLACE + "s", "X" + LONG_PLACE, "Dörvan",
+    "Dorvan", "Dorvan", "dorvan parish", "Dorven", "Dorvens", "Dorvenst", "Borvenst", "Dorv",
+    "Parish", "Mir Ward", "MIR", "Mir", "Parish Parish", LONG_PLACE, LONG_PLACE + "s",
+    "X" + LONG_PLACE, "Dörvan",
+]
+VILLAGES = [
+    "Tuk", "TUK", "tuk", "Tuk Village", "Tuk Cell", "Tük", "Tuk-A", "Tuk A", "Village", "n'go II"
 ]
-VILLAGES = ["Tuk", "TUK", "tuk", "Tuk Village", "Tuk Cell", "Tük", "Tuk-A", "Tuk A", "Village", "n'go II"]
 SCHOOLS = [
     "Abo P/S", "Abo P/S", "abo ps", "Abo Primary School", "ABO N/PS", "Abo P.S.", "Abo Prim School",
-    "St. Abo's Sec School", "St Abo’s Sec. School", f"Abo Sec{NBSP}School", "Abo & Mir (Jr ) NPS", "...",
-    "Kel C/U sch", "Kel RC_", "éPS cu", "nursery", "Mirandola Primary", "Mirandolla School", "N.A.", REMARK,
+    "St. Abo's Sec School", "St Abo’s Sec. School", f"Abo Sec{NBSP}School", "Abo & Mir (Jr ) NPS",
+    "...", "Kel C/U sch", "Kel RC_", "éPS cu", "nursery", "Mirandola Primary", "Mirandolla School",
+    "N.A.", REMARK,
 ]
 FACILITIES = [
-    "Health Centre", "health  centre", "Clinic", "Tuk Health Centre", "Tuk Health Centre", "Centre Health",
-    "TUK HEALTH CENTRE III", "Tuk HC II", "Tuk Tuk Clinic", "Tuk Clinic", "Mir Clinic", "Mir Tuk Clinic",
+    "Health Centre", "health  centre", "Clinic", "Tuk Health Centre", "Tuk Health Centre",
+    "Centre Health", "TUK HEALTH CENTRE III", "Tuk HC II", "Tuk Tuk Clinic", "Tuk Clinic",
+    "Mir Clinic", "Mir Tuk Clinic",
     *(f"St. {name} Mission Health Post" for name in "Ann Bea Col Dee".split()),
     "a b c d e f g h i j", "a b c d e f g h x y z", "a b c d e f g x y w", REMARK, REMARK + " more",
 ]
 LATITUDES = [
-    "0.5", "0.5", "0.51", "0.52", "0.49", f" .5{NBSP}", "5e-1", "-1.5", "4.0", "4.000001", "3", "0", "0,57",
-    "1e999", "0.5°", "Infinity", "1d",
+    "0.5", "0.5", "0.51", "0.52", "0.49", f" .5{NBSP}", "5e-1", "-1.5", "4.0", "4.000001", "3", "0",
+    "0,57", "1e999", "0.5°", "Infinity", "1d",
+]
+LONGITUDES = [
+    "32.5", "32.5", "32.51", "32.47", "+32.53", "32.", "29.5", "35", "35.1", "0", "32.1 E"
 ]
-LONGITUDES = ["32.5", "32.5", "32.51", "32.47", "+32.53", "32.", "29.5", "35", "35.1", "0", "32.1 E"]
 COUNTS = [
-    "2", "2.0", "2.9", "-1.9", " 3 ", "two", "3-4", "1e3", "1,200", "007", "1e19", "1e-999", "1e999",
-    "9007199254740993", "9223372036854775808",
+    "2", "2.0", "2.9", "-1.9", " 3 ", "two", "3-4", "1e3", "1,200", "007", "1e19", "1e-999",
+    "1e999", "9007199254740993", "9223372036854775808",
 ]
 POOLS = {
     "district": DISTRICTS,
@@ -70,8 +78,8 @@ POOLS = {
     "institution_type": ["Primary", "Secondary", "Unknown"],
     "location_code": ["D01", "UG.UNK.UNK", " a,\"b\"\\\r\n\rc\\ ", "#007"],
     "facility_id": [
-        "abo-primary-school_lek", "abo-primary-school_lek", "abo-p-s_lek", "abo-ps_lek", "unknown_lek",
-        "st-abos-secondary-school_lek", "abo-p-s_abo", "unknown_unknown",
+        "abo-primary-school_lek", "abo-primary-school_lek", "abo-p-s_lek", "abo-ps_lek",
+        "unknown_lek", "st-abos-secondary-school_lek", "abo-p-s_abo", "unknown_unknown",
     ],
     "latitude": LATITUDES,
     "longitude": LONGITUDES,
@@ -82,18 +90,28 @@ POOLS = {
 YEARS = [2019, 2020, 2020, 2021, 2021, 2023, 21, 2**31 - 1, None]
 FIGURES = [None, None, None, 0, 0, 1, 50, 50, 99, 100, 101, 200, 1600, -50, 2**31 - 1, -(2**31)]
 DOUBLES = [None, float("nan"), float("inf"), -0.1, 100.1, 0.0, 100.0, *[55.5] * 9]
-TIMES = [datetime(2024, 1, 31, 23, 30, tzinfo=UTC) + timedelta(hours=h) for h in (0, 1, 24, 900, -9000)]
+TIMES = [
+    datetime(2024, 1, 31, 23, 30, tzinfo=UTC) + timedelta(hours=h) for h in (0, 1, 24, 900, -9000)
+]
 FILE_NAMES = {
     "enrolment": [
         "a/x_primary_enrolment.csv", "b/x_primary_enrolment.csv", "Secondary Enrollment é.csv",
         "primary_and_secondary_enrolment.csv", "primary_enrolment/returns.csv", "pupils.csv",
     ],
-    "exam_results": ["a/ple_analysis.csv", "b/People Analysis.CSV", "ple_analysis.csv.csv", "other.csv"],
+    "exam_results": [
+        "a/ple_analysis.csv", "b/People Analysis.CSV", "ple_analysis.csv.csv", "other.csv"
+    ],
     "institution_counts": ["a/Institutions_Count.csv", "number_of_institutions", "other.csv"],
 }
 ROWS = {
-    "enrolment": 900, "exam_results": 400, "institution_counts": 120, "area_statistics": 400,
-    "health_facilities": 500, "school_surveys": 250, "education_facilities": 150, "location_master": 25,
+    "enrolment": 900,
+    "exam_results": 400,
+    "institution_counts": 120,
+    "area_statistics": 400,
+    "health_facilities": 500,
+    "school_surveys": 250,
+    "education_facilities": 150,
+    "location_master": 25,
 }
 
 HEADERS = {
@@ -108,23 +126,29 @@ HEADERS = {
     ),
     "raw/facilities/water/{}_school_water.csv": "District|Name|Type|Well|lat|lon",
     "raw/facilities/education/{}/primary_school_dataset.csv": (
-        "District name|Sub county|Parish|Name of the school|Name of the school|School type|School photo|"
-        "_Geo location of the school_latitude|_Geo location of the school_altitude|"
+        "District name|Sub county|Parish|Name of the school|Name of the school|School type|"
+        "School photo|_Geo location of the school_latitude|_Geo location of the school_altitude|"
         "Total number of learners|Pupils per stall\n(average)|Odd.one|odd.ONE|_batch|Latitude|"
         "Facility_ID|LOCATION_CODE|status|action|County|position"
     ),
     "raw/trends/{}_primary_enrolment.csv": (
-        "district|county|subcounty|parish|school_name|ownership|year|P1|p1|subtotal|total|job|Year||cells"
+        "district|county|subcounty|parish|school_name|ownership|year|P1|p1|subtotal|total|"
+        "job|Year||cells"
     ),
     "raw/trends/{}_primary_secondary_enrollment_ple_analysis.csv": (
         "district|county|Subcounty|subcounty|School_name|school_name|ownership|year|s1"
     ),
-    "raw/trends/{}/PLE Analysis.csv": "district|county|Subcounty|Parish|School_name|Ownership|year|total",
+    "raw/trends/{}/PLE Analysis.csv": (
+        "district|county|Subcounty|Parish|School_name|Ownership|year|total"
+    ),
     "raw/trends/{}_returns.csv": "district|county|subcounty|school_name|ownership|S4| p1",
     "raw/trends/{}_institutions_count.csv": "district|subcounty|year|level|total",
-    "raw/demographics/{}_census.csv": "District|Subcounty|people_male|people_female|people_total|Urban (%)",
+    "raw/demographics/{}_census.csv": (
+        "District|Subcounty|people_male|people_female|people_total|Urban (%)"
+    ),
     "processed/ple_analysis/{}_ple_analysis_cleaned.csv": (
-        "district|District|subcounty|school_name|year|year|division_1|total|source_file|file_records"
+        "district|District|subcounty|school_name|year|year|division_1|total|"
+        "source_file|file_records"
     ),
 }
 CELL_POOLS = {
@@ -133,8 +157,9 @@ CELL_POOLS = {
     "%": POOLS["water_access_percent"], "people": ["1", "2", "3"],
 }
 BROKEN_CONTENTS = [
-    "", BOM, "\n\r\n", "district", BOM + "\n\ndistrict,name\r\n\r\n", 'a,b\n"open,1\n2,3\n', 'a\n"x""',
-    "a,b\n1,2,3\n", "a,b\n1,2,\n", 'a,b\n1"2,"3"4"5\n""\n \n,\n"\n\n","\r\n"\nx\ry,z\r', BOM + BOM + '"a,b"\n',
+    "", BOM, "\n\r\n", "district", BOM + "\n\ndistrict,name\r\n\r\n", 'a,b\n"open,1\n2,3\n',
+    'a\n"x""', "a,b\n1,2,3\n", "a,b\n1,2,\n", 'a,b\n1"2,"3"4"5\n""\n \n,\n"\n\n","\r\n"\nx\ry,z\r',
+    BOM + BOM + '"a,b"\n',
 ]
 ALIASES = [("Abo District", "ABO"), ("Abo City", "abo  district"), ("ABO", "Abo")]
 
@@ -198,7 +223,9 @@ def _rows(chance, table, schema, count):
     rows = []
     for row_id in _ids(chance, count):
         is_repeat = rows and chance.random() < 0.1
-        row = dict(chance.choice(rows)) if is_repeat else {field.name: value(field) for field in schema}
+        row = dict(chance.choice(rows)) if is_repeat else {
+            field.name: value(field) for field in schema
+        }
         lacking = chance.choice([(), (), (), ("p", "s"), ("p",), ("s",)])
         row.update({name: None for name in row if name[:-1] in lacking})
         if row.get("source_file", "").startswith("b/") and "parish" in row:
@@ -214,7 +241,7 @@ def _node(chance, slugs, parent_code):
     usual = ["abo", "lek", "dorvan", "tuk"][depth]
     pool = [DISTRICTS, SUBCOUNTIES + [" Lek  sc "], PARISHES, VILLAGES][depth]
     slugs = [*slugs, chance.choice([usual, usual, "mir", "kel-hills", "kel", "hills-mir", ""])]
-    code = f"{parent_code}{'DSPV'[depth]}{chance.choice(['01', '02', '03', '07', '99', '104', '5'])}"
+    code = parent_code + "DSPV"[depth] + chance.choice(["01", "02", "03", "07", "99", "104", "5"])
     node = {
         "id": chance.choice([None, usual, *["-".join(["dspv"[depth], *slugs])] * 8]),
         "name": _text(chance, pool),
@@ -242,7 +269,9 @@ def _raw_files(chance):
             writer = csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]))
             writer.writerow(names)
             for _ in range(chance.randrange(9)):
-                writer.writerow([_text(chance, pool) for pool in pools][: chance.choice([3, *[99] * 9])])
+                writer.writerow(
+                    [_text(chance, pool) for pool in pools][: chance.choice([3, *[99] * 9])]
+                )
             files.append((path, chance.choice(["", BOM]) + text.getvalue()))
         files += [(path, content) for content in chance.sample(BROKEN_CONTENTS, 4)]
         files += [(path + ".bak", "a\n1"), (path.replace(".csv", ".CSV"), "a\n1")]

@@ -191,9 +191,10 @@ def _area_lines(data):
     def key(row):
         return *t.bases(t.places(data, row))[:3], row["year"]
 
+    lines = t.grouped(data.area_statistics, key)
     return {
         (district, subcounty, parish, year): t.newest(rows)
-        for (district, subcounty, parish, year), rows in t.grouped(data.area_statistics, key).items()
+        for (district, subcounty, parish, year), rows in lines.items()
         if district and year is not None and (subcounty or not parish)
     }
 
@@ -215,7 +216,9 @@ def check_percentages(data):
             by_values = bool(first) and Fraction(first.count("valid"), len(first)) >= Fraction(4, 5)
             by_name = "percent" in column or "rate" in column
             if by_name or by_values:
-                yield file, column, by_name, by_values, *map(verdicts.count, ("valid", "out", "bad"))
+                yield file, column, by_name, by_values, *map(
+                    verdicts.count, ("valid", "out", "bad")
+                )
 
 
 def area_quality_report(data):
@@ -258,14 +261,16 @@ def check_area_rollups(data):
 
 
 def check_population_plausibility(data):
-    lines = {key: row for key, row in _area_lines(data).items() if row["population_total"] is not None}
+    lines = {
+        key: row for key, row in _area_lines(data).items() if row["population_total"] is not None
+    }
     for keys in t.grouped(lines, lambda key: key[:3]).values():
         before = None
         for row in (lines[key] for key in sorted(keys, key=lambda key: key[3])):
             people, homes = row["population_total"], row["households_total"]
             issues = {
                 "not_positive": people <= 0,
-                "jump": people > 0 < (before or 0) and max(people, before) > 2 * min(people, before),
+                "jump": people > 0 < (before or 0) and not 0.5 <= people / before <= 2,
                 "household_size": people > 0 < (homes or 0) and not 1 <= people / homes <= 15,
             }
             for issue in filter(issues.get, issues):

@@ -85,11 +85,13 @@ def _theme(path, header):
 
 
 def _fallback(name):
-    for prefix in "Number of |Total number of |Does the |Is there |What is the |Where is the ".split("|"):
+    prefixes = "Number of |Total number of |Does the |Is there |What is the |Where is the "
+    shortened = "Number:num Percentage:pct Available:avail Functional:func Infrastructure:infra"
+    for prefix in prefixes.split("|"):
         name = name.removeprefix(prefix)
     for suffix in (" (Yes/No)", " available", " present"):
         name = name.removesuffix(suffix)
-    for pair in "Number:num Percentage:pct Available:avail Functional:func Infrastructure:infra".split():
+    for pair in shortened.split():
         name = name.replace(*pair.split(":"))
     kept = "".join(c for c in name if c.isalnum() or c == "_" or not t.words(c))
     return "_".join(t.words(kept.lower().replace("_", " "))) or "unknown_column"
@@ -198,7 +200,9 @@ def standardize_headers(data):
 
 def standardize_headers_by_context(data):
     for file_id, path, header, records in _readable(data):
-        contexts = {"data_type": _data_type(path, header, records)[0], "theme": _theme(path, header)[0]}
+        contexts = {
+            "data_type": _data_type(path, header, records)[0], "theme": _theme(path, header)[0]
+        }
         for no, name in enumerate(header, 1):
             names = (_standard(data, name, kind, value.__eq__) for kind, value in contexts.items())
             yield file_id, no, name, *names
@@ -207,7 +211,9 @@ def standardize_headers_by_context(data):
 def select_survey_columns(data):
     exports = _readable(data, "raw/facilities/education/", "primary_school_dataset.csv")
     for file_id, _, header, _ in exports:
-        yield from ((file_id, no, name, *_treatment(data, name)) for no, name in enumerate(header, 1))
+        yield from (
+            (file_id, no, name, *_treatment(data, name)) for no, name in enumerate(header, 1)
+        )
         used = [name for name in header if _treatment(data, name)[0] == "rename"]
         for rule in data.mapping_rules:
             if rule["rule_kind"] == "survey" and rule["source_text"] not in used:
@@ -259,13 +265,17 @@ def batch_school_survey_files(data):
 
 
 def batch_trend_files(data):
-    for job in ("primary_enrolment", "secondary_enrolment", "any_enrolment", "exam", "institutions"):
+    for job in (
+        "primary_enrolment", "secondary_enrolment", "any_enrolment", "exam", "institutions"
+    ):
         files = [file for file in _under(data, "raw/trends/") if job in t.jobs_by_name(file[1])]
         good = []
         for _, _, header, records in files:
             names = set(header or [])
             if job == "exam":
-                names |= {name.lower() for name in names & {"Subcounty", "School_name", "Ownership"}}
+                names |= {
+                    name.lower() for name in names & {"Subcounty", "School_name", "Ownership"}
+                }
             complete = names >= {"district", "county", "subcounty", "school_name", "ownership"}
             if records and (complete or job == "institutions"):
                 good.append(len(records))
@@ -310,7 +320,8 @@ def batch_clean_aggregated_files(data):
     numeric = {(row[0], row[1] - 1) for row in infer_csv_schemas(data) if row[3] != "string"}
     for file_id, path, header, records in _readable(data, "raw/"):
         has_grades = any(re.fullmatch("[ps][0-9]+", name.lower()) for name in header)
-        if file_id not in unclaimed or has_grades or _data_type(path, header, records)[0] == "facility":
+        is_facility = _data_type(path, header, records)[0] == "facility"
+        if file_id not in unclaimed or has_grades or is_facility:
             continue
         if not records:
             yield file_id, path, "no data record", *[None] * 5
@@ -320,8 +331,11 @@ def batch_clean_aggregated_files(data):
         shares = [at for at, name in enumerate(names) if _hits(name, "% percent rate share")]
         failed_totals = sum(_misses_a_total(names, figures, record) for record in records)
         failed_shares = sum(False in (_is_percentage(row[at]) for at in shares) for row in records)
-        score = _aggregated_score(data, _roles(_standard_names(data, path, header)), names, figures, records)
-        yield file_id, path, None, _theme(path, header)[0], len(records), failed_totals, failed_shares, score
+        score = _aggregated_score(
+            data, _roles(_standard_names(data, path, header)), names, figures, records
+        )
+        theme = _theme(path, header)[0]
+        yield file_id, path, None, theme, len(records), failed_totals, failed_shares, score
 
 
 def _is_percentage(cell):

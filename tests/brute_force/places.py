@@ -174,10 +174,11 @@ def audit_hierarchy_codes(data):
     for position, path in nodes:
         node, parent_code = path[-1], path[-2].code if len(path) > 1 else None
         expected = re.escape(parent_code or "") + "DSPV"[len(path) - 1] + "[0-9]{2,}"
+        strays = node.code and parent_code and not re.fullmatch(expected, node.code)
         issues = {
             "no_code": not node.code,
             "code_reused": node.code and holders[node.code] > 1,
-            "code_outside_parent": node.code and parent_code and not re.fullmatch(expected, node.code),
+            "code_outside_parent": strays,
             "id_not_standard": node.id != _standard_id([step.name for step in path]),
         }
         for issue in filter(issues.get, issues):
@@ -262,7 +263,9 @@ def _unified(names):
 
 def unified_location_codes(data):
     paths = (t.places(data, row) for row in data.health_facilities)
-    return [(code, *same[-1], len(same)) for code, same in t.grouped(paths, _unified).items() if code]
+    return [
+        (code, *same[-1], len(same)) for code, same in t.grouped(paths, _unified).items() if code
+    ]
 
 
 def update_location_master(data):
@@ -305,7 +308,7 @@ def resolve_location_variants(data):
             for variant in [variant for variant in variants if variant in lowered][:1]:
                 result = lowered.replace(variant, form)
         return "".join(
-            letter if before.islower() or before.isupper() or not letter.isalpha() else letter.upper()
+            letter if before.islower() or before.isupper() else letter.upper()
             for before, letter in zip(" " + result, result)
         )
 
@@ -317,7 +320,9 @@ def resolve_location_variants(data):
 def validate_locations(data):
     for row in data.health_facilities:
         unknown = unknown_places(data, t.places(data, row))
-        yield row["row_id"], not unknown, [pair[0] for pair in unknown], [pair[1] for pair in unknown]
+        yield row["row_id"], not unknown, [pair[0] for pair in unknown], [
+            pair[1] for pair in unknown
+        ]
 
 
 def place_spelling_clusters(data):

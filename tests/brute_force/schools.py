@@ -81,7 +81,8 @@ def rekey_education_facilities(data):
 
     for key, (row, *others) in t.grouped(data.education_facilities, new_id).items():
         stored = t.pick(row, "school_name", "district", "subcounty")
-        yield key, row["row_id"], row["facility_id"], row["facility_id"] != key, len(others), *stored
+        old_id = row["facility_id"]
+        yield key, row["row_id"], old_id, old_id != key, len(others), *stored
 
 
 def orphans_after_rekey(data):
@@ -205,7 +206,9 @@ def merge_school_surveys(data):
             register.append(entry)
             entry.update(action="added", facility_id=key)
         given = [name for name in ("latitude", "longitude") if not t.missing(row[name])]
-        for name in (*LEVELS, "school_name", "ownership", "submission_id", "total_learners", *given):
+        for name in (
+            *LEVELS, "school_name", "ownership", "submission_id", "total_learners", *given
+        ):
             entry[name] = row[name]
         entry["location_code"] = places.code_of(data, t.pick(row, *LEVELS))
         entry["institution_type"] = "Primary"
@@ -222,7 +225,8 @@ def stream_survey_progress(data):
     for group, rows in t.grouped(data.submissions, key).items():
         status = Counter(t.coordinate_status(row["latitude"], row["longitude"]) for row in rows)
         learners = sum(row["total_learners"] or 0 for row in rows)
-        yield *group, len(rows), status["missing"], status["bad_format"] + status["outside"], learners
+        invalid = status["bad_format"] + status["outside"]
+        yield *group, len(rows), status["missing"], invalid, learners
 
 
 def check_enrolment_totals(data):
@@ -266,7 +270,9 @@ def current_enrolment(data):
             stage = "secondary" if _has(row, SECONDARY) else "unknown"
             stage = "primary" if _has(row, PRIMARY) else stage
             subcounty = t.base_subcounty(t.place(row["subcounty"]))
-            result.append((*school_year, gender, row["row_id"], subcounty, stage, learners, len(rows)))
+            result.append(
+                (*school_year, gender, row["row_id"], subcounty, stage, learners, len(rows))
+            )
     return result
 
 

@@ -202,7 +202,9 @@ def file_name(path):
 def jobs_by_name(path):
     name = file_name(path).lower()
     enrolment = "enrolment" in name or "enrollment" in name
-    jobs = [f"{level}_enrolment" for level in ("primary", "secondary") if enrolment and level in name]
+    jobs = [
+        f"{level}_enrolment" for level in ("primary", "secondary") if enrolment and level in name
+    ]
     jobs += ["any_enrolment"] if jobs else []
     jobs += ["exam"] if "ple" in name and "analysis" in name else []
     is_count = "number_of_institutions" in name or "institutions_count" in name

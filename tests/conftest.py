@@ -85,5 +85,7 @@ def started_queries(request):
     items = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params["case"] for item in items if "case" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, case[0], *map(request.getfixturevalue, case[1:])) for case in cases}
+    yield {
+        case: pool.submit(run, case[0], *map(request.getfixturevalue, case[1:])) for case in cases
+    }
     pool.shutdown(cancel_futures=True)

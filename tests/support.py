@@ -52,8 +52,8 @@ def functions_of(package, *parameters):
     for entry in pkgutil.iter_modules(package.__path__):
         module = importlib.import_module(f"{package.__name__}.{entry.name}")
         for name, function in inspect.getmembers(module, callable):
-            is_own = getattr(function, "__module__", None) == module.__name__
-            if is_own and name[0] != "_" and tuple(inspect.signature(function).parameters) == parameters:
+            is_own = getattr(function, "__module__", None) == module.__name__ and name[0] != "_"
+            if is_own and tuple(inspect.signature(function).parameters) == parameters:
                 found[name] = function
     return found
 

@@ -30,11 +30,19 @@ def assert_parsed_like_brute_force(chunks, contents):
     files = raw_csv.files_of(chunks).selectExpr("path", "error IS NULL", "header", "records")
     assert_same_rows(
         files,
-        [(path, True, file[0], len(file[1])) if file else (path, False, [], 0) for path, file in parsed.items()],
+        [
+            (path, True, file[0], len(file[1])) if file else (path, False, [], 0)
+            for path, file in parsed.items()
+        ],
     )
     assert_same_rows(
         raw_csv.records_of(chunks, "path"),
-        [(path, *record) for path, file in parsed.items() if file for record in enumerate(file[1], 1)],
+        [
+            (path, *record)
+            for path, file in parsed.items()
+            if file
+            for record in enumerate(file[1], 1)
+        ],
     )
 
 
@@ -86,7 +94,9 @@ def test_a_location_can_be_a_file_a_pattern_or_an_empty_folder(spark, tmp_path):
 def test_a_table_unites_columns_and_infers_types_over_all_files(spark, tmp_path):
     write(tmp_path, {"1.csv": "n,x.y,t\n007, 1 ,5\nNA,2,6\n", "2.csv": "t,x.y,N\nsix,2.5,up\n"})
     table = read_csv_table(spark, tmp_path)
-    assert table.dtypes[2:] == [("n", "bigint"), ("x.y", "double"), ("t", "string"), ("N_2", "string")]
+    assert table.dtypes[2:] == [
+        ("n", "bigint"), ("x.y", "double"), ("t", "string"), ("N_2", "string")
+    ]
     assert rows_of(table) == [
         (1, "1.csv", 7, 1.0, "5", None),
         (2, "1.csv", None, 2.0, "6", None),

@@ -113,11 +113,15 @@ def test_registers_unite_columns_and_keep_the_latest_file(workspace):
 def test_figures_are_cleaned_checked_and_combined(workspace):
     enrolment = workspace.cleaned_rows("secondary_enrolment").select("district", "s1", "total")
     assert rows_of(enrolment) == [("Abo", "30", "30")]
-    census = workspace.cleaned_rows("aggregated").select("location_code", "totals_ok", "percentages_ok")
+    census = workspace.cleaned_rows("aggregated").select(
+        "location_code", "totals_ok", "percentages_ok"
+    )
     assert rows_of(census) == [("D01", True, True), ("UG.UNK.UNK", False, False)]
     exams = workspace.read("combined/exam_files").select("school_name", "total", "absent")
     assert rows_of(exams) == [("A", "1", None), ("B", None, "2")]
-    assert ("Abo", "Lek", "Dorvan") in rows_of(workspace.master().select("district", "subcounty", "parish"))
+    assert ("Abo", "Lek", "Dorvan") in rows_of(
+        workspace.master().select("district", "subcounty", "parish")
+    )
 
 
 def test_a_corrected_file_without_ids_replaces_its_own_rows(spark, tmp_path):
@@ -143,7 +147,10 @@ def test_existing_documents_can_be_imported_and_exported(spark, tmp_path):
     (tmp_path / "master.json").write_text(json.dumps(master, indent=2))
     (tmp_path / "register.csv").write_text("school_name,facility_id\nAbo P/S,007\n")
     root = ["--workspace", str(tmp_path / "workspace")]
-    sources = (f"--{name.split('.')[0]}={tmp_path / name}" for name in ("hierarchy.json", "master.json", "register.csv"))
+    sources = (
+        f"--{name.split('.')[0]}={tmp_path / name}"
+        for name in ("hierarchy.json", "master.json", "register.csv")
+    )
     main(["import", *sources, *root])
     main(["export-hierarchy", str(tmp_path / "export"), *root])
 
@@ -151,8 +158,12 @@ def test_existing_documents_can_be_imported_and_exported(spark, tmp_path):
     assert json.loads("".join(part.read_text() for part in parts)) == hierarchy
     workspace = Workspace(spark, root[1])
     assert describe(workspace.nodes()).count() == 4
-    assert rows_of(workspace.master()) == [(1, "Abo", None, "Mir", None), (2, "Kel", None, None, None)]
-    assert rows_of(workspace.school_register().select("row_id", "facility_id", "parish")) == [(1, "007", None)]
+    assert rows_of(workspace.master()) == [
+        (1, "Abo", None, "Mir", None), (2, "Kel", None, None, None)
+    ]
+    assert rows_of(
+        workspace.school_register().select("row_id", "facility_id", "parish")
+    ) == [(1, "007", None)]
 
 
 def test_settings_load_from_yaml(tmp_path):
@@ -162,6 +173,8 @@ def test_settings_load_from_yaml(tmp_path):
     )
     (tmp_path / "location_mappings.yaml").write_text("district_mappings: {abo: [Abo City]}\n")
     rules = Rules.from_yaml(tmp_path)
-    assert rules.entries[:2] == (Rule("global", "", "Area", "district"), Rule("file", "water", "Site", "name"))
+    assert rules.entries[:2] == (
+        Rule("global", "", "Area", "district"), Rule("file", "water", "Site", "name")
+    )
     assert rules.targets("district") == {"Abo City": "abo"}
     assert rules.targets("survey") == Rules.standard().targets("survey")

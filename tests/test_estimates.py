@@ -22,7 +22,9 @@ def test_distinct_counts_are_within_five_percent(spark, data):
         rows = periods[estimate.period]
         paths = [t.places(data, row) for row in rows]
         exact = {
-            "schools": {t.facility_id(row["school_name"], path[1]) for row, path in zip(rows, paths)},
+            "schools": {
+                t.facility_id(row["school_name"], path[1]) for row, path in zip(rows, paths)
+            },
             "subcounties": {path[:2] for path in paths if all(path[:2])},
             "parishes": {path[:3] for path in paths if all(path[:3])},
         }
@@ -53,7 +55,9 @@ def test_name_matches_are_true_and_nearly_complete(spark, data):
         return set(zip(f"-{core}", f"{core}-")) if core else set()
 
     register = t.grouped(data.education_facilities, lambda row: t.places(data, row)[0])
-    register = {key: [(row["row_id"], pieces(row)) for row in rows] for key, rows in register.items()}
+    register = {
+        key: [(row["row_id"], pieces(row)) for row in rows] for key, rows in register.items()
+    }
     true = {}
     for row in data.submissions:
         own, district = pieces(row), t.places(data, row)[0]

@@ -57,7 +57,9 @@ def test_facility_files_loaded_in_two_runs_equal_one_run(tables, reopen, small):
     hierarchy = [row[:-1] for row in expected_places.extend_hierarchy(small)]
     assert_same_rows(describe(workspace.nodes()), hierarchy)
     reports = workspace.read("reports/facility_quality").collect()
-    assert sorted(row.source_file for row in reports) == sorted(files_in_order(small.health_facilities))
+    assert sorted(row.source_file for row in reports) == sorted(
+        files_in_order(small.health_facilities)
+    )
     assert all(row.new_records + row.updated_records == row.records for row in reports)
 
     assert rows_of(facilities.load_health_facilities(rows, reopen())) == register
@@ -79,7 +81,9 @@ def test_exam_job_survives_a_stop_and_a_rerun(tables, reopen, small):
     assert run(reopen()) == first
 
     file = cleaned[0][1]
-    assert rows_of(reopen().cleaned_rows("exam", file)) == [row for row in cleaned if row[1] == file]
+    assert rows_of(reopen().cleaned_rows("exam", file)) == [
+        row for row in cleaned if row[1] == file
+    ]
 
 
 def test_secondary_schools_enter_an_absent_register_without_parish(spark, tmp_path, tables):
@@ -106,7 +110,9 @@ def test_rows_and_reports_can_get_a_folder_per_file(tables, reopen):
     ]
     assert len(reports) == files
     for folder, report in reports:
-        assert re.fullmatch(re.escape(report["report_prefix"]) + r"_\d{8}_\d{6}", report["report_name"])
+        assert re.fullmatch(
+            re.escape(report["report_prefix"]) + r"_\d{8}_\d{6}", report["report_name"]
+        )
         assert folder.endswith(report["report_name"][-35:])
 
 
@@ -136,7 +142,10 @@ def test_area_job_reports_on_every_file(tables, reopen, small):
         reopen().read("reports/area_quality").select("source_file", "quality_score"),
         [(row[0], row[5]) for row in expected_facilities.area_quality_report(small)],
     )
-    unknown = (expected_places.unknown_places(small, expected_places.t.places(small, row)) for row in small.area_statistics)
+    unknown = (
+        expected_places.unknown_places(small, expected_places.t.places(small, row))
+        for row in small.area_statistics
+    )
     assert_same_rows(
         reopen().read("reports/unmatched_places").select("level", "name").distinct(),
         {pair for pairs in unknown for pair in pairs},
@@ -150,7 +159,8 @@ def test_maintenance_jobs_keep_their_first_backup_and_settle(spark, tmp_path, ta
     assert all(row.validation_passed for row in reopen().read("reports/hierarchy_levels").collect())
 
     assert maintenance.rekey_school_register(reopen(), backup).where("changed").count() > 0
-    assert maintenance.rekey_school_register(reopen(), backup).where("changed OR removed > 0").isEmpty()
+    again = maintenance.rekey_school_register(reopen(), backup)
+    assert again.where("changed OR removed > 0").isEmpty()
 
     kept = Store(spark, backup)
     assert rows_of(kept.read(HIERARCHY)) == rows_of(tables.read("location_hierarchy"))
@@ -164,7 +174,9 @@ def test_master_starts_empty_and_merging_again_changes_nothing(spark, tmp_path,
         workspace = Workspace(spark, tmp_path)
         merged = maintenance.update_location_master(tables.read("health_facilities"), workspace)
         parts = (workspace.read(name) for name in (MASTER_RECORDS, MASTER_NAMES, MASTER_CODES))
-        return merged.where("is_new").count(), [rows_of(part.drop("last_updated")) for part in parts]
+        return merged.where("is_new").count(), [
+            rows_of(part.drop("last_updated")) for part in parts
+        ]
 
     added, stored = run()
     assert added == len(stored[0]) > 0
@@ -175,8 +187,12 @@ def test_an_unreadable_hierarchy_counts_as_absent(spark, tmp_path, tables, small
     (tmp_path / "location_hierarchy.parquet").write_text("deliberately not Parquet")
     workspace = Workspace(spark, tmp_path / "workspace", Tables(spark, tmp_path), tables.rules)
     nodes = maintenance.extend_hierarchy(tables.read("health_facilities"), workspace)
-    assert_same_rows(nodes.select("code"), [row[:1] for row in expected_places.build_hierarchy(small)])
+    assert_same_rows(
+        nodes.select("code"), [row[:1] for row in expected_places.build_hierarchy(small)]
+    )
 
     assert workspace.tree() is not None
-    (Path(workspace.folders(HIERARCHY)[0]) / "part-damaged.json").write_text('{"district_no": 1, "id')
+    (
+        Path(workspace.folders(HIERARCHY)[0]) / "part-damaged.json"
+    ).write_text('{"district_no": 1, "id')
     assert workspace.tree() is None

@@ -32,8 +32,13 @@ def test_pair_score_ignores_own_verdicts_and_order(spark, awkward):
     tables = Tables(spark, awkward.folder)
     pairs, rows = tables.read("duplicate_labels"), tables.read("health_facilities")
     known = {row["row_id"] for row in awkward.health_facilities}
-    ends = {row["pair_id"]: {row["left_row_id"], row["right_row_id"]} for row in awkward.duplicate_labels}
-    recurring = Counter(frozenset(ids) for ids in ends.values() if ids <= known).most_common(1)[0][0]
+    ends = {
+        row["pair_id"]: {row["left_row_id"], row["right_row_id"]}
+        for row in awkward.duplicate_labels
+    }
+    recurring = Counter(
+        frozenset(ids) for ids in ends.values() if ids <= known
+    ).most_common(1)[0][0]
     chosen = [pair_id for pair_id, ids in ends.items() if ids == recurring]
     flipped = F.when(F.col("pair_id").isin(chosen), ~F.coalesce("same_facility", F.lit(False)))
     changed = pairs.toDF("pair_id", "right_row_id", "left_row_id", "same_facility").withColumn(
@@ -70,7 +75,9 @@ def test_a_level_stated_once_is_predicted_for_all_rows_but_its_own(spark, awkwar
 
 def test_imputation_halves_the_error_of_the_median(spark, medium):
     rows = QUERIES["impute_enrolment"](spark, medium.folder).collect()
-    assert {row[:5] for row in rows} == {(*row[:4], row[7]) for row in schools.current_enrolment(medium)}
+    assert {row[:5] for row in rows} == {
+        (*row[:4], row[7]) for row in schools.current_enrolment(medium)
+    }
     assert all(row.estimate >= 0 and row.imputed == (row.learners is None) for row in rows)
     known = [row for row in rows if not row.imputed]
     middle = median(row.learners for row in known)
@@ -88,7 +95,9 @@ def test_an_estimate_does_not_depend_on_its_own_figure(spark):
 
     def estimate(learners):
         own = ("Abo", "school-3", 2023, "boys", learners)
-        return impute(spark.createDataFrame([own, *others], CURRENT)).where("year = 2023").first()[-1]
+        return impute(
+            spark.createDataFrame([own, *others], CURRENT)
+        ).where("year = 2023").first()[-1]
 
     assert estimate(60) == estimate(6000) == estimate(None) == pytest.approx(64, rel=0.2)
 

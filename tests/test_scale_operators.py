@@ -60,8 +60,12 @@ def test_components_of_long_chains_hubs_and_small_scopes(spark):
     chain = chance.sample(range(300), 300)
     links = [("large", *pair) for pair in zip(chain, chain[1:])]
     links += [("large", 2000, leaf) for leaf in range(1000, 1200)]
-    links += [("small", 5003, 5002), ("small", 5001, 5004), ("small", 5004, 5003), ("small", 5008, 5009)]
-    found = connected_components(spark.createDataFrame(links, "scope string, one int, other int"), ["scope"])
+    links += [
+        ("small", 5003, 5002), ("small", 5001, 5004), ("small", 5004, 5003), ("small", 5008, 5009)
+    ]
+    found = connected_components(
+        spark.createDataFrame(links, "scope string, one int, other int"), ["scope"]
+    )
     expected = {node: 0 for node in chain} | {node: 1000 for node in (*range(1000, 1200), 2000)}
     expected |= {5001: 5001, 5002: 5001, 5003: 5001, 5004: 5001, 5008: 5008, 5009: 5008}
     assert_same_rows(found, expected.items())
@@ -74,13 +78,21 @@ def test_close_spellings_among_many_short_and_long_names(spark, max_edits):
     def misspelled(name):
         for _ in range(chance.randrange(3)):
             at = chance.randrange(len(name) + 1)
-            name = name[:at] + chance.choice(["", "a", "B", "é", "\U0001f600"]) + name[at + chance.randrange(2) :]
+            inserted = chance.choice(["", "a", "B", "é", "\U0001f600"])
+            name = name[:at] + inserted + name[at + chance.randrange(2) :]
         return name
 
-    stems = ["".join(chance.choices("abcé", k=size)) for size in (1, 3, 6, 22, 23, 24, 25, 26, 27, 70)]
+    stems = [
+        "".join(chance.choices("abcé", k=size)) for size in (1, 3, 6, 22, 23, 24, 25, 26, 27, 70)
+    ]
     names, candidates = ({misspelled(stem) for stem in stems * 12} for _ in range(2))
-    sides = (spark.createDataFrame([(1, n) for n in side], "scope int, name string") for side in (names, candidates))
-    distances = ((1, a, b, t.edit_distance(a.lower(), b.lower())) for a in names for b in candidates)
+    sides = (
+        spark.createDataFrame([(1, n) for n in side], "scope int, name string")
+        for side in (names, candidates)
+    )
+    distances = (
+        (1, a, b, t.edit_distance(a.lower(), b.lower())) for a in names for b in candidates
+    )
     expected = [pair for pair in distances if pair[-1] <= max_edits]
     assert_same_rows(close_spellings(*sides, ["scope"], max_edits), expected)
 
@@ -88,8 +100,13 @@ def test_close_spellings_among_many_short_and_long_names(spark, max_edits):
 def test_similar_names_with_sharded_common_words(spark, monkeypatch):
     monkeypatch.setattr(word_overlap, "_NAMES_PER_SHARD", 7)
     chance = random.Random(6)
-    texts = [" ".join(chance.choices("abcdefghijklmnopqrst", k=chance.randrange(1, 22))) for _ in range(200)]
-    rows = spark.createDataFrame(list(enumerate(dict.fromkeys(texts))), "row_id bigint, text string")
+    texts = [
+        " ".join(chance.choices("abcdefghijklmnopqrst", k=chance.randrange(1, 22)))
+        for _ in range(200)
+    ]
+    rows = spark.createDataFrame(
+        list(enumerate(dict.fromkeys(texts))), "row_id bigint, text string"
+    )
     pairs = word_overlap.similar_pairs(word_overlap.distinct_names(rows, "text"))
     expected = []
     for one, other in combinations(dict.fromkeys(texts), 2):
@@ -100,8 +117,12 @@ def test_similar_names_with_sharded_common_words(spark, monkeypatch):
 
 
 def test_names_that_all_resemble_each_other_need_few_links(spark):
-    rows = spark.range(500).selectExpr("1 scope", "id row_id", "'st. ' || id || ' health centre iii' text")
-    links = word_overlap.similarity_links(word_overlap.distinct_names(rows, "text", ["scope"]), ["scope"])
+    rows = spark.range(500).selectExpr(
+        "1 scope", "id row_id", "'st. ' || id || ' health centre iii' text"
+    )
+    links = word_overlap.similarity_links(
+        word_overlap.distinct_names(rows, "text", ["scope"]), ["scope"]
+    )
     assert sorted(rows_of(links.select("one", "other"))) == [(0, other) for other in range(500)]
 
 
@@ -116,7 +137,9 @@ def test_nearest_with_a_dense_town_and_remote_origins(spark):
     origins = points(60, 0.004) + points(60, 0.2) + points(60, 3) + corners + [(2.0, 33.0)]
     frames = (
         spark.createDataFrame(
-            [(no, *point) for no, point in enumerate(side)], "row_id bigint, latitude double, longitude double"
+            [
+                (no, *point) for no, point in enumerate(side)
+            ], "row_id bigint, latitude double, longitude double"
         )
         for side in (origins, targets)
     )
@@ -135,7 +158,9 @@ def test_batches_merge_field_by_field_as_if_in_turn(spark):
     ]
     schema = "row_id bigint, key string, x string, y string"
     merged = merge_fields(
-        spark.createDataFrame(stored, schema), spark.createDataFrame(incoming, schema + ", _batch int"), "key"
+        spark.createDataFrame(stored, schema),
+        spark.createDataFrame(incoming, schema + ", _batch int"),
+        "key",
     )
     assert_same_rows(
         merged,

@@ -25,7 +25,9 @@ def database(small):
 
 
 @pytest.mark.parametrize(
-    "case", [(name, "small", "spark") for name in QUERIES if definition(name)], ids=lambda case: case[0]
+    "case", [
+        (name, "small", "spark") for name in QUERIES if definition(name)
+    ], ids=lambda case: case[0]
 )
 def test_query_matches_its_sql(case, started_queries, database):
     expected = database.execute(definition(case[0]))

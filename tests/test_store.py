@@ -67,7 +67,9 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 def test_keyed_outputs_replace_only_their_keys_and_are_folded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_KEYED_PARTS", 3)
     store = Store(spark, tmp_path)
-    batches = [[("a", 1), ("b", 1), ("c", 1)], [("b", 2), ("b", 3)], [("c", 4), ("d", 4)], [("d", 5)]]
+    batches = [
+        [("a", 1), ("b", 1), ("c", 1)], [("b", 2), ("b", 3)], [("c", 4), ("d", 4)], [("d", 5)]
+    ]
     for batch in batches:
         store.publish(Output("one", pairs(spark, *batch), key=("key",)))
     assert rows_of(store.read("one")) == [("a", 1), ("b", 2), ("b", 3), ("c", 4), ("d", 5)]

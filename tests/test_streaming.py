@@ -55,7 +55,9 @@ def feed(spark, tmp_path, awkward):
 
 def test_facility_register(feed, awkward):
     _, workspace = feed("health_facilities", facilities.keep_register_current)
-    columns = ("facility_id", "row_id", "received_at", "first_received_at", "reports", "location_code")
+    columns = (
+        "facility_id", "row_id", "received_at", "first_received_at", "reports", "location_code"
+    )
     assert_same_rows(
         workspace.read(facilities.LIVE_REGISTER).select(*columns),
         [(*row[:5], row[-1]) for row in expected_facilities.stream_facility_upsert(awkward)],
@@ -99,7 +101,9 @@ def test_hierarchy_codes_never_change_and_leave_no_gaps(feed, awkward):
     codes = {node[-1]: node[-2] for node in final}
     for parent, siblings in t.grouped(codes, lambda ids: ids[:-1]).items():
         stem = codes.get(parent, "") + "DSPV"[len(parent)]
-        assert {codes[ids] for ids in siblings} == {f"{stem}{no + 1:02d}" for no in range(len(siblings))}
+        assert {codes[ids] for ids in siblings} == {
+            f"{stem}{no + 1:02d}" for no in range(len(siblings))
+        }
 
 
 def test_a_folder_on_disk_can_be_watched(spark, tmp_path):
