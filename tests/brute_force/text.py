@@ -5,6 +5,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from decimal import Decimal
+from functools import cache
 
 import regex
 
@@ -32,6 +33,7 @@ def words(text):
     return regex.findall(r"\P{White_Space}+", text)
 
 
+@cache
 def trim(text):
     return regex.sub(r"\A\p{White_Space}+|\p{White_Space}+\Z", "", text)
 
@@ -62,6 +64,7 @@ def head_count(text):
     return value if -(2**63) <= value < 2**63 else 0
 
 
+@cache
 def camel(text):
     if missing(text):
         return None
@@ -73,6 +76,7 @@ def camel(text):
     )
 
 
+@cache
 def place(text):
     return None if missing(text) else camel(text).replace("Towncouncil", "Town Council")
 
@@ -84,6 +88,7 @@ def places(data, row):
     return tuple(names)
 
 
+@cache
 def base_subcounty(name):
     name = trim(name)
     for old in (" TC", " tc", " Tc"):
@@ -136,6 +141,7 @@ def expand_school(text):
     return name
 
 
+@cache
 def slug(text):
     letters = unicodedata.normalize("NFD", text)
     plain = "".join(letter for letter in letters if unicodedata.category(letter)[0] != "M")
@@ -146,6 +152,7 @@ def slug_or_unknown(text):
     return "unknown" if missing(text) else slug(text)
 
 
+@cache
 def name_slug(name):
     if missing(name):
         return "unknown"

@@ -1,9 +1,6 @@
 """Loading tables into Python, and comparing Spark results with expected rows."""
 
-import importlib
-import inspect
 import math
-import pkgutil
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import NamedTuple
@@ -12,6 +9,8 @@ import pyarrow.parquet as pq
 
 from placekit.queries import by_name
 
+QUERIES = by_name()
+
 
 class Data:
     """The tables of a folder as lists of dictionaries, each in order of its first column."""
@@ -46,21 +45,6 @@ class Collected(NamedTuple):
         return self.rows
 
 
-def functions_of(package, *parameters):
-    """The package's public functions that take exactly these parameters, by name."""
-    found = {}
-    for entry in pkgutil.iter_modules(package.__path__):
-        module = importlib.import_module(f"{package.__name__}.{entry.name}")
-        for name, function in inspect.getmembers(module, callable):
-            is_own = getattr(function, "__module__", None) == module.__name__ and name[0] != "_"
-            if is_own and tuple(inspect.signature(function).parameters) == parameters:
-                found[name] = function
-    return found
-
-
-QUERIES = by_name()
-
-
 def plain(value):
     """Rows and lists as tuples, and times in UTC."""
     if isinstance(value, (list, tuple)):

@@ -2,10 +2,15 @@
 
 import pytest
 
-from tests import brute_force
-from tests.support import QUERIES, assert_same_rows, functions_of
-
-EXPECTED = functions_of(brute_force, "data")
+from tests.brute_force import facilities, files, places, schools
+from tests.support import QUERIES, assert_same_rows
+
+EXPECTED = {
+    name: function
+    for module in (facilities, files, places, schools)
+    for name, function in vars(module).items()
+    if name in QUERIES
+}
 
 # Between them, these use every operator that works differently on large data.
 SIZE_DEPENDENT = """
