@@ -20,7 +20,8 @@ from placekit.operators.frames import union_all
 from placekit.operators.lookup import with_group_values
 
 _FEW_CANDIDATES = 32
-_SHORT_NAME = 24
+# Longer names have segments too long to consist of a common ending such as "Town Council".
+_SHORT_NAME = 48
 
 
 def close_spellings(

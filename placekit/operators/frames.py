@@ -66,7 +66,8 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 def with_text_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add those of the text columns that the rows lack, as nulls."""
-    lacking = [name for name in names if name not in rows.columns]
+    existing = {name.lower() for name in rows.columns}
+    lacking = [name for name in names if name not in existing]
     return rows.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string"))) if lacking else rows
 
 

@@ -9,13 +9,13 @@ from placekit.functions.checks import findings
 from placekit.functions.files import trend_jobs
 from placekit.functions.headers import renamed
 from placekit.functions.text import file_name
-from placekit.operators.frames import checkpoint, concurrently, stage, union_all
+from placekit.operators.frames import checkpoint, concurrently, union_all
 from placekit.operators.schools import EXAM, SCHOOL_JOBS
 from placekit.operators.tabulate import UnitedColumns, cell, numbered_records
 from placekit.plans import yearly
 from placekit.plans.batch import BatchResult, batch_totals, lacking_columns, run_batch
 from placekit.plans.workspace import Workspace, findings_output
-from placekit.sources.raw_csv import files_of, records_of
+from placekit.sources.raw_csv import files_of, records_of, staged
 from placekit.sources.schemas import GRADES, SCHOOL_COLUMNS
 from placekit.sources.store import Output, Written
 
@@ -112,7 +112,7 @@ def combine_exam_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
 
     Returns their records, with ``names`` and ``cells``. Unreadable files are skipped.
     """
-    files = stage(chunks.withColumns({"source_file": file_name("path"), "names": F.col("header")}))
+    files = staged(chunks.withColumns({"source_file": file_name("path"), "names": F.col("header")}))
     labels = ("file_id", "source_file", "file_records")
     records = records_of(files.withColumnRenamed("records", "file_records"), *labels, "names")
     combined = UnitedColumns.of(files).widen(

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from placekit.functions.files import TRENDS_FOLDER, batch_jobs, lies_in
 from placekit.functions.headers import ROLE_KEYWORDS
 from placekit.operators import catalogue
-from placekit.operators.frames import stage
 from placekit.plans.workspace import SCHOOL_REGISTER, Workspace, findings_output
-from placekit.sources.raw_csv import files_of, in_chunks, parse_files, records_of
+from placekit.sources.raw_csv import files_of, in_chunks, parse_files, records_of, staged
 from placekit.sources.store import Output
 from placekit.sources.tables import Tables
 
@@ -21,7 +20,7 @@ def _readable_files(tables: Tables) -> DataFrame:
 def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data record of every readable CSV file. Headers and failures are stored as reports."""
     tables = Tables(spark, data_dir)
-    chunks = stage(in_chunks(parse_files(tables.spread("raw_files"))))
+    chunks = staged(in_chunks(parse_files(tables.spread("raw_files"))))
     files = files_of(chunks).select("file_id", "path", "header", "records", "error")
     Workspace.scratch(tables, "read_csv_files").publish(
         findings_output("file_headers", files.where("error IS NULL").drop("error")),
@@ -32,7 +31,7 @@ def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each readable file, from all its cells."""
-    return catalogue.column_types(in_chunks(_readable_files(Tables(spark, data_dir))))
+    return catalogue.column_types(staged(in_chunks(_readable_files(Tables(spark, data_dir)))))
 
 
 def discover_input_files(spark: SparkSession, data_dir: str) -> DataFrame:

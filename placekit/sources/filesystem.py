@@ -12,7 +12,9 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._files = self._path(path).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
@@ -26,18 +28,30 @@ class FileSystem:
         """The path from the root of its file system, without scheme and host."""
         return self._files.makeQualified(self._path(path)).toUri().getPath()
 
-    def file_sizes(self, path: str, at_most: int) -> list[int]:
-        """The sizes of the first few non-empty files at or under the path."""
+    def file_sizes(self, path: str, at_most: int) -> dict[str, int]:
+        """The sizes of the first few data files at or under the path."""
         listing = self._files.listStatusIterator(self._path(path))
-        sizes: list[int] = []
+        sizes: dict[str, int] = {}
         while len(sizes) < at_most and listing.hasNext():
             entry = listing.next()
+            found = entry.getPath().toString()
+            if found.rpartition("/")[2].startswith(("_", ".")):
+                continue
             if entry.isDirectory():
-                sizes += self.file_sizes(entry.getPath().toString(), at_most - len(sizes))
-            elif entry.getLen() > 0:
-                sizes.append(entry.getLen())
+                sizes |= self.file_sizes(found, at_most - len(sizes))
+            elif size := entry.getLen():
+                sizes[found] = size
         return sizes
 
+    def row_groups(self, path: str) -> int:
+        """The number of row groups of a Parquet file, which no reader can divide further."""
+        parquet = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = parquet.open(self._settings, self._path(path))
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
+
     def last_match(self, pattern: str) -> str | None:
         """The last path in name order that fits a glob pattern."""
         found = self._files.globStatus(self._path(pattern))

@@ -1,9 +1,4 @@
-"""Reading CSV files of any size from a folder, a pattern or a single path, as chunks.
-
-A small file is parsed in one task. A large one is read split by split; since a quoted
-cell may hold line breaks, a running check over blocks of lines finds the places where
-it can be cut between records.
-"""
+"""Reading CSV files of any size from a folder, a pattern or a single path."""
 
 from __future__ import annotations
 
@@ -13,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.functions.files import CSV_ENDING
-from placekit.functions.text import matches, replace_each
-from placekit.operators.frames import checkpoint, empty_frame, measured
-from placekit.operators.lookup import GROUP_ROWS, Summary, with_group_values
-from placekit.operators.ordering import numbered, over_groups, previous, sum_before
-from placekit.sources import raw_csv
+from placekit.functions.text import replace_each
+from placekit.operators.frames import empty_frame, measured
+from placekit.operators.lookup import GROUP_ROWS, Summary
+from placekit.operators.ordering import numbered
+from placekit.sources import large_csv, raw_csv
 from placekit.sources.filesystem import FileSystem
 from placekit.sources.schemas import SCHEMAS
 
@@ -26,7 +21,6 @@ BLOCK_LINES = 2000
 
 _CONTENT = "make_valid_utf8(string(content)) AS content"
 _SEARCH = {"recursiveFileLookup": True, "pathGlobFilter": f"*{CSV_ENDING}"}
-_BALANCED = rf"\A{raw_csv.CELL}(?:(?:,|\r?\n){raw_csv.CELL})*+\z"
 
 
 def read_csv_folder(
@@ -40,7 +34,8 @@ def read_csv_folder(
 
     A folder is searched at any depth, and ``file_id`` counts the files in order of path.
     Jobs know a file by its path, which is ``relative_to`` a folder above the files: by
-    default the location's own, or the fixed part of a pattern.
+    default the location's own, or the fixed part of a pattern. A file of more than
+    ``whole_file_bytes`` is shared among tasks.
     """
     location = str(location)
     found = spark.read.options(**_SEARCH).format("binaryFile").load(location)
@@ -68,9 +63,11 @@ def read_csv_folder(
     chunks = raw_csv.in_chunks(raw_csv.parse_files(whole.unionByName(empty)))
     if not counts["large"]:
         return chunks
-    blocks = _blocks(spark, location, whole_file_bytes, block_lines).select(path, "at", "text")
+    lines = spark.read.options(**_SEARCH).text(location, lineSep="\n")
+    lines = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
+    blocks = large_csv.in_blocks(lines, block_lines).select(path, "at", "text")
     blocks = identified(blocks, F.expr(f"length div {block_lines}"))
-    return chunks.unionByName(raw_csv.in_chunks(_parse_pieces(_whole_records(blocks))))
+    return chunks.unionByName(large_csv.parse_blocks(blocks))
 
 
 def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,116 +97,3 @@ def _relative_path(base_folder: str) -> Column:
     absolute = F.regexp_replace("uri", r"\A[^:/]++:(?://[^/]*+)?+", "")
     decoded = F.url_decode(replace_each(absolute, {"+": "%2B"}))
     return F.substr(decoded, F.lit(len(base_folder) + 2)).alias("path")
-
-
-def _blocks(spark: SparkSession, location: str, above_bytes: int, block_lines: int) -> DataFrame:
-    """The ``text`` of the large files in runs of whole lines, ordered by ``at``."""
-    lines = (
-        spark.read.options(**_SEARCH)
-        .text(location, lineSep="\n")
-        .where(F.col("_metadata.file_size") > above_bytes)
-        .selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS line_no",
-            "value || '\\n' AS line",
-        )
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    return lines.groupBy("uri", F.expr(f"array(split, line_no div {block_lines}) AS at")).agg(
-        F.array_join(in_order["line"], "").alias("text")
-    )
-
-
-def _whole_records(blocks: DataFrame) -> DataFrame:
-    """Join each block that starts inside a quoted cell to the one before it.
-
-    A block either settles whether a quote is open after it, or passes on or inverts the
-    state before it. So the state after any block follows from the last block that
-    settled it and the number of inversions since. A file that ends inside a quote
-    yields one empty piece marked ``unclosed``.
-    """
-    blocks = checkpoint(
-        blocks.withColumns(
-            {
-                "opens": ~matches("text", _BALANCED),
-                "stays_open": ~matches(F.concat(F.lit('"'), "text"), _BALANCED),
-            }
-        )
-    )
-    states = blocks.selectExpr(
-        "file_id",
-        "at",
-        "length",
-        "octet_length(text) AS bytes",
-        "opens",
-        "stays_open",
-        "int(opens AND NOT stays_open) AS inverts",
-    )
-    states = over_groups(states, ["file_id"], ["at"], inversions=sum_before("inverts"))
-    settled = F.expr("if(opens = stays_open, int(opens) + inversions, NULL)")
-    states = over_groups(states, ["file_id"], ["at"], settled=previous(settled)).withColumn(
-        "starts_record", F.expr("1 - (coalesce(settled, 0) + inversions) % 2")
-    )
-    states = over_groups(states, ["file_id"], ["at"], starts=sum_before("starts_record"))
-    pieces = with_group_values(
-        states,
-        ["file_id"],
-        F.expr("max_by(if(starts_record = 1, opens, stays_open), at) AS unclosed"),
-        # Every line was given a line feed. If that makes one byte too many, with or without
-        # the three of a byte order mark, the file's last line had none.
-        F.expr("if(sum(bytes) - max(length) IN (1, -2), max(at), NULL) AS unterminated"),
-    ).selectExpr(
-        "file_id", "at", "unclosed", "unterminated", "if(unclosed, 0, starts + starts_record) piece"
-    )
-    text = "if(at = unterminated, left(text, length(text) - 1), text) AS text"
-    in_order = F.sort_array(F.collect_list(F.expr(f"if(unclosed, NULL, struct(at, {text}))")))
-    return (
-        blocks.join(pieces, ["file_id", "at"])
-        .groupBy("file_id", "path", "modified_at", "length", "unclosed", "piece")
-        .agg(F.array_join(in_order["text"], "").alias("text"))
-    )
-
-
-def _parse_pieces(pieces: DataFrame) -> DataFrame:
-    """Parse pieces of whole records on their own, then give each its file's header and verdict."""
-    # Spark's line reader has already dropped the byte order mark.
-    lines = raw_csv.split_records("text", may_have_mark=False)
-    pieces = checkpoint(pieces.withColumn("lines", lines).drop("text"))
-    facts = pieces.select(
-        "file_id",
-        "piece",
-        F.size("lines").alias("size"),
-        F.slice("lines", 1, 2).alias("top"),
-        raw_csv.most_cells("lines").alias("cells"),
-    )
-    facts = over_groups(facts, ["file_id"], ["piece"], before=sum_before("size"))
-    facts = with_group_values(
-        facts,
-        ["file_id"],
-        F.expr("max(if(before = 0, get(top, 0), NULL)) AS header_line"),
-        F.expr("max(if(before <= 1, get(top, int(1 - before)), NULL)) AS first_record"),
-        F.expr("sum(size) - 1 AS records"),
-        F.expr("max(cells) AS most_cells"),
-        F.expr("min(piece) AS first_piece"),
-    ).withColumn("header", raw_csv.split_cells("header_line"))
-    error = (
-        F.when(F.col("unclosed"), raw_csv.UNCLOSED_QUOTE)
-        .when(F.isnull("header"), raw_csv.NO_HEADER)
-        .when(F.col("most_cells") > F.size("header"), raw_csv.OVERLONG_RECORD)
-    )
-    judged = pieces.join(facts, ["file_id", "piece"]).withColumn("error", error)
-    parsed = judged.selectExpr(
-        "file_id",
-        "path",
-        "modified_at",
-        "xxhash64(length, modified_at) AS fingerprint",
-        "if(error IS NULL, header, array()) AS header",
-        "if(error IS NULL, first_record, NULL) AS first_record",
-        "if(error IS NULL, records, 0L) AS records",
-        "error",
-        "greatest(before - 1, 0L) AS records_before",
-        "if(error IS NULL, slice(lines, if(before = 0, 2, 1), size), array()) AS lines",
-        "piece = first_piece AS is_first",
-    )
-    return parsed.where("size(lines) > 0 OR (records = 0 AND is_first)").drop("is_first")

@@ -23,7 +23,8 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 _WRITE_OPTIONS = {
-    "csv": {**_CSV, "quoteAll": True, "emptyValue": ""},
+    # A file with line breaks in its cells is read by one task, so files stay modest.
+    "csv": {**_CSV, "quoteAll": True, "emptyValue": "", "maxRecordsPerFile": 500_000},
     "json": {**_TIMESTAMPS, "ignoreNullFields": False},
     "parquet": {},
 }

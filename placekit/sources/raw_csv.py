@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from placekit.functions.files import lies_in
 from placekit.functions.text import Text, matches, present, replace_each
-from placekit.operators.frames import compute_once
+from placekit.operators.frames import compute_once, measured, stage
+from placekit.session import shuffle_tasks
 
 NO_HEADER = "no header"
 UNCLOSED_QUOTE = "unclosed quote"
@@ -24,6 +25,7 @@ OVERLONG_RECORD = "record with more cells than the header"
 NO_RECORDS = "no data record"
 
 CHUNK_RECORDS = 2000
+_CHUNKS_PER_TASK = 10
 
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -92,6 +94,17 @@ def in_chunks(parsed: DataFrame) -> DataFrame:
     return parsed.selectExpr(*kept, f"inline({runs})")
 
 
+def staged(chunks: DataFrame) -> DataFrame:
+    """Keep chunks for repeated use, with those of a huge file shared out among the tasks."""
+    chunks, size = measured(chunks, stage, largest=F.max("records"))
+    if size["largest"] <= _CHUNKS_PER_TASK * CHUNK_RECORDS:
+        return chunks
+    tasks = shuffle_tasks(chunks.sparkSession)
+    is_huge = F.col("records") > _CHUNKS_PER_TASK * CHUNK_RECORDS
+    shared_out = stage(chunks.where(is_huge).repartition(tasks, "file_id", "records_before"))
+    return chunks.where(~is_huge).unionByName(shared_out)
+
+
 def files_of(chunks: DataFrame) -> DataFrame:
     """One row per file, without its lines."""
     return chunks.where("records_before = 0").drop("records_before", "lines")

@@ -15,10 +15,12 @@ from placekit.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
 
-# Spark reads this much of a Parquet file in one task, however many cores stand idle.
-_UNSPLIT_BYTES = 128 << 20
+# Spark reads this much of a file in one task, however many cores stand idle.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 # A task with less to clean than this costs more to start than it saves.
 _WORTH_A_TASK_BYTES = 192 << 10
+# A table with this many files or more is left as Spark divides it.
+_FEW_FILES = 8
 
 
 class Tables:
@@ -74,9 +76,15 @@ class Tables:
 
     def _dealt_out(self, rows: DataFrame, name: str) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        sizes = FileSystem(self.spark, self.folder).file_sizes(self.path(name), at_most=cores)
-        splits = max(1, len(sizes), sum(sizes) // _UNSPLIT_BYTES)
-        tasks = min(cores, sum(sizes) // _WORTH_A_TASK_BYTES)
+        files = FileSystem(self.spark, self.folder)
+        sizes = files.file_sizes(self.path(name), at_most=_FEW_FILES)
+        tasks = min(cores, sum(sizes.values()) // _WORTH_A_TASK_BYTES)
+        if tasks < 2 or len(sizes) == _FEW_FILES:
+            return rows
+        splits = sum(
+            min(files.row_groups(path), 1 + size // _SMALLEST_SPLIT_BYTES)
+            for path, size in sizes.items()
+        )
         if tasks < 2 * splits:
             return rows
         return rows.repartition(tasks, F.shiftright(rows.columns[0], 5))

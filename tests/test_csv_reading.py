@@ -53,11 +53,11 @@ def write(folder, contents):
 
 
 def test_garbled_and_huge_contents(spark):
-    huge = ['a,b\n"' + 'x""\n,' * 100_000 + '",1\n', "a,b\n" + '1,"2"\n' * 4500, "a," * 20_000]
+    huge = ['a,b\n"' + 'x""\n,' * 100_000 + '",1\n', "a,b\n" + '1,"2"\n' * 24_500, "a," * 20_000]
     contents = {f"{no}.csv": text for no, text in enumerate([*random_contents(3000), *huge])}
     rows = [(0, path, datetime.now(UTC), content) for path, content in contents.items()]
     parsed = raw_csv.parse_files(spark.createDataFrame(rows, SCHEMAS["raw_files"]))
-    assert_parsed_like_brute_force(raw_csv.in_chunks(parsed).checkpoint(), contents)
+    assert_parsed_like_brute_force(raw_csv.staged(raw_csv.in_chunks(parsed)), contents)
 
 
 @pytest.mark.parametrize("block_lines", [None, 1, 3])

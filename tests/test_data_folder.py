@@ -133,6 +133,22 @@ def test_a_corrected_file_without_ids_replaces_its_own_rows(spark, tmp_path):
     assert rows_of(register.select("depth", "facility_id")) == [("13", None)]
 
 
+def test_a_questionnaire_replaces_only_what_it_asks(spark, tmp_path):
+    (tmp_path / "register.csv").write_text(
+        "facility_id,parish,village,latitude\nabo-primary-school_lek,Mir,Tuk,0.5\n"
+    )
+    (tmp_path / "export.csv").write_text(
+        "Sub county,Name of the school,Parish,_Geo location of the school_latitude\nLek,Abo PS,,\n"
+    )
+    root = ["--workspace", str(tmp_path / "workspace")]
+    main(["import", "--register", str(tmp_path / "register.csv"), *root])
+    main(["questionnaires", str(tmp_path / "export.csv"), *root])
+    register = Workspace(spark, root[1]).school_register()
+    assert rows_of(register.select("school_name", "parish", "village", "latitude")) == [
+        ("Abo Primary School", None, "Tuk", "0.5")
+    ]
+
+
 def test_existing_documents_can_be_imported_and_exported(spark, tmp_path):
     parish = {"id": "p-abo-lek-mir", "name": 'Mír "old"', "code": "D01S01P01", "villages": []}
     subcounty = {"id": "s-abo-lek", "name": "Lek", "code": "D01S01", "parishes": [parish]}

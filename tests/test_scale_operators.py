@@ -83,7 +83,9 @@ def test_close_spellings_among_many_short_and_long_names(spark, max_edits):
         return name
 
     stems = [
-        "".join(chance.choices("abcé", k=size)) for size in (1, 3, 6, 22, 23, 24, 25, 26, 27, 70)
+        "".join(chance.choices("abcé", k=size)) for size in (
+            1, 3, 6, 24, 46, 47, 48, 49, 50, 51, 70
+        )
     ]
     names, candidates = ({misspelled(stem) for stem in stems * 12} for _ in range(2))
     sides = (
