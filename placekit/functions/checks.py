@@ -31,9 +31,12 @@ def coordinate_status(latitude: Text, longitude: Text) -> Column:
 
 
 @built_once
-def percentage_status(text: Text) -> Column:
-    """Judge a text as 'valid', 'out_of_range' or 'bad_format'; null if it is missing."""
-    value = number(text)
+def percentage_status(figure: Text, text: Text) -> Column:
+    """Judge a value given as a double or as text: 'valid', 'out_of_range' or 'bad_format'.
+
+    A missing value, NaN included, gives null.
+    """
+    value = F.coalesce(F.nanvl(figure, F.lit(None)), number(text))
     return (
         F.when(value.between(0, 100), "valid")
         .when(F.isnotnull(value), "out_of_range")
@@ -41,15 +44,6 @@ def percentage_status(text: Text) -> Column:
     )
 
 
-def numeric_percentage_status(column_name: str) -> Column:
-    """Judge a number as 'valid' or 'out_of_range'; null for null and NaN."""
-    value = quoted(column_name)
-    return F.expr(
-        f"""CASE WHEN {value} >= 0 AND {value} <= 100 THEN 'valid'
-            WHEN {value} IS NOT NULL AND NOT isnan({value}) THEN 'out_of_range' END"""
-    )
-
-
 def row_sum(columns: Sequence[str]) -> Column:
     """Add a row's figures in at least 64 bits, null counting as 0."""
     return F.expr(" + ".join(f"coalesce({quoted(name)}, 0L)" for name in columns))

@@ -121,7 +121,9 @@ def base_path(names: Sequence[Text]) -> Column:
 @built_once
 def strip_qualifiers(text: Text, level: str) -> Column:
     """Camel-case a place name and delete its level's qualifiers; '' if it is missing."""
-    stripped = replace_each(camel_case(text), dict.fromkeys(QUALIFIERS[level], ""))
+    stripped = F.aggregate(
+        text_array(QUALIFIERS[level]), camel_case(text), lambda name, part: F.replace(name, part)
+    )
     return blank_if_null(squeeze(stripped))
 
 

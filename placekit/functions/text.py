@@ -141,7 +141,7 @@ def blank_if_null(text: Text) -> Column:
 @built_once
 def blank_if_missing(text: Text, filler: str = "") -> Column:
     """The text as written, or the filler if it holds no value."""
-    return F.coalesce(F.regexp_replace(text, _MISSING, filler), F.lit(filler))
+    return F.when(is_present(text), column(text)).otherwise(filler)
 
 
 @built_once

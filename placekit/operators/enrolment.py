@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placekit.functions.checks import adds_up, any_value, row_sum
 from placekit.functions.facilities import facility_id
 from placekit.functions.text import blank_if_missing, blank_if_null, camel_case, trim
-from placekit.operators.frames import checkpoint, compute_once, latest
+from placekit.operators.frames import checkpoint, compute_once, latest, union_all
 from placekit.operators.location_codes import LocationCoder
 from placekit.operators.lookup import GROUP_ROWS, Summary
 from placekit.operators.ordering import over_groups, sum_before
@@ -65,21 +65,19 @@ def current_figures(enrolment: DataFrame, rules: Rules) -> DataFrame:
 
 def roll_up(current: DataFrame, coder: LocationCoder) -> DataFrame:
     """Schools and learners per year for every subcounty, every district and the country."""
-    per_school = current.groupBy(*SCHOOL_YEAR, "subcounty").agg(
+    # A school has at most two lines a year. Telling the second the subcounty of the first
+    # turns the distinct counts into plain ones.
+    school_year = Window.partitionBy("school_id", "year", "district").orderBy("gender")
+    marked = current.withColumn("other", F.lag("subcounty").over(school_year))
+    units = [["year", "district", "subcounty"], ["year", "district"], ["year"]]
+    totals = marked.groupingSets(units, *units[0]).agg(
+        F.expr("array('subcounty', 'district', 'country')[bit_count(grouping_id())] AS level"),
+        F.expr(
+            "count_if(other IS NULL) + if(grouping_id() = 0, count_if(other != subcounty), 0)"
+        ).alias("schools"),
         F.expr("sum(if(gender = 'boys', coalesce(learners, 0), 0)) AS boys"),
         F.expr("sum(if(gender = 'girls', coalesce(learners, 0), 0)) AS girls"),
     )
-    units = [["year", "district", "subcounty"], ["year", "district"], ["year"]]
-    totals = (
-        per_school.withColumn("school", F.struct(*SCHOOL))
-        .groupingSets(units, *units[0])
-        .agg(
-            F.expr("array('subcounty', 'district', 'country')[bit_count(grouping_id())] AS level"),
-            F.count_distinct("school").alias("schools"),
-            F.sum("boys").alias("boys"),
-            F.sum("girls").alias("girls"),
-        )
-    )
     return coder.assign(totals, are_base_names=True).select(
         "level",
         blank_if_null("district").alias("district"),
@@ -195,7 +193,8 @@ def distinct_estimates(enrolment: DataFrame, rules: Rules) -> DataFrame:
             F.count("*").alias("records"), F.approx_count_distinct("thing", _COUNT_ERROR).alias("n")
         )
     )
-    return estimates.groupBy("period").agg(
+    at_least_all = enrolment.sparkSession.sql("SELECT 'all' AS period, 0L AS records")
+    return union_all([estimates, at_least_all]).groupBy("period").agg(
         F.max("records").alias("records"),
         *(
             F.expr(f"max(if(kind = {kind}, n, 0)) AS {name}")

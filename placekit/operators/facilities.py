@@ -22,9 +22,8 @@ from placekit.functions.text import (
     comparison_form,
     contains_any,
     head_count,
-    quoted,
 )
-from placekit.operators.frames import compute_once, latest
+from placekit.operators.frames import compute_once, latest, map_columns
 from placekit.operators.ordering import following, group_size, over_groups, previous, rows_before
 from placekit.operators.places import base_places, clean_places
 from placekit.sources.rules import Rules
@@ -42,17 +41,18 @@ def _counts_staff(name: str) -> bool:
 
 def clean_fields(rows: DataFrame, except_for: Sequence[str] = ()) -> DataFrame:
     """Camel-case names, turn staff counts into whole numbers and blank missing text."""
-
-    def cleaned(name: str) -> Column:
-        if _counts_staff(name):
-            return head_count(quoted(name))
-        if holds_proper_names(name):
-            return blank_if_null(camel_case(quoted(name)))
-        return blank_if_missing(quoted(name))
-
     skipped = ("source_file", *except_for)
     texts = [name for name, kind in rows.dtypes if kind == "string" and name not in skipped]
-    return rows.withColumns({name: cleaned(name) for name in texts})
+    staff = list(filter(_counts_staff, texts))
+    proper = [name for name in texts if name not in staff and holds_proper_names(name)]
+    return map_columns(
+        rows,
+        {
+            head_count: staff,
+            lambda text: blank_if_null(camel_case(text)): proper,
+            blank_if_missing: [name for name in texts if name not in staff + proper],
+        },
+    )
 
 
 def clean_cell(name: Column, cell: Column) -> Column:

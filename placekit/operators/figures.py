@@ -4,7 +4,7 @@ The checks read two arrays per row, so that they serve typed tables and raw file
 
 * ``_totals``: each ``total_column`` with its ``components``, ``total`` and ``component_sum``.
 * ``_measures``: each column that may hold percentages, with ``column_name``,
-  ``is_numeric``, its ``status`` and, unless that is 'valid', its ``value`` as text.
+  ``is_numeric``, and its value as a ``figure`` or as ``text``.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ from pyspark.sql.types import FractionalType, NumericType
 from placekit.functions.checks import (
     adds_up,
     findings,
-    numeric_percentage_status,
     percentage_status,
     row_sum,
 )
-from placekit.functions.text import contains_any, number, quoted
+from placekit.functions.text import contains_any, number, quoted, sql_text
 from placekit.operators.frames import latest
 from placekit.operators.lookup import GROUP_ROWS, Summary
 from placekit.operators.places import base_places, clean_places
@@ -39,8 +38,7 @@ HOUSEHOLD_SIZES = (1, 15)
 _AREA = ["district", "subcounty", "parish"]
 _NO_TOTALS = """CAST(array() AS array<struct<
     total_column string, components array<string>, total bigint, component_sum bigint>>)"""
-_NO_MEASURES = """CAST(array() AS array<struct<
-    column_name string, is_numeric boolean, value string, status string>>)"""
+_MEASURES = "array<struct<column_name string, is_numeric boolean, figure double, text string>>"
 
 
 def find_totals(numeric_columns: list[str]) -> dict[str, list[str]]:
@@ -67,15 +65,6 @@ def _total(name: Column, components: Column, total: Column, component_sum: Colum
     )
 
 
-def _measure(name: Column, is_numeric: Column, value: Column, status: Column) -> Column:
-    return F.struct(
-        name.alias("column_name"),
-        is_numeric.alias("is_numeric"),
-        F.when(status != "valid", value.cast("string")).alias("value"),
-        status.alias("status"),
-    )
-
-
 def _numeric_columns(rows: DataFrame, kind: type = NumericType) -> list[str]:
     fields = (field for field in rows.schema if isinstance(field.dataType, kind))
     return [field.name for field in fields if field.name != "row_id"]
@@ -96,16 +85,14 @@ def with_totals(rows: DataFrame, totals: dict[str, list[str]] | None = None) ->
 def with_measures(rows: DataFrame) -> DataFrame:
     """Add ``_measures`` to a typed table: its numbers, and texts that are named like shares."""
     numeric = _numeric_columns(rows)
-    entries = []
-    for name in rows.columns:
-        if name in numeric:
-            status = numeric_percentage_status(name)
-        elif any(marker in name.lower() for marker in SHARE_MARKERS):
-            status = percentage_status(quoted(name))
-        else:
-            continue
-        entries.append(_measure(F.lit(name), F.lit(name in numeric), F.col(quoted(name)), status))
-    return rows.withColumn("_measures", F.array(*entries) if entries else F.expr(_NO_MEASURES))
+    entries = [
+        f"({sql_text(name)}, true, double({quoted(name)}), string(NULL))"
+        if name in numeric
+        else f"({sql_text(name)}, false, double(NULL), string({quoted(name)}))"
+        for name in rows.columns
+        if name in numeric or any(marker in name.lower() for marker in SHARE_MARKERS)
+    ]
+    return rows.withColumn("_measures", F.expr(f"array({', '.join(entries)})").cast(_MEASURES))
 
 
 def with_record_figures(records: DataFrame) -> DataFrame:
@@ -128,8 +115,7 @@ def with_record_figures(records: DataFrame) -> DataFrame:
         )
 
     def measure(column: Column) -> Column:
-        cell = column["cells"]
-        return _measure(column["header"], column["is_numeric"], cell, percentage_status(cell))
+        return F.struct(column["header"], column["is_numeric"], F.lit(None), column["cells"])
 
     def is_named(column: Column, markers: tuple[str, ...]) -> Column:
         return contains_any(F.lower(column["header"]), markers)
@@ -141,7 +127,7 @@ def with_record_figures(records: DataFrame) -> DataFrame:
     return records.withColumns(
         {
             "_totals": F.filter(totals, lambda entry: F.size(entry["components"]) > 0),
-            "_measures": F.transform(shares, measure),
+            "_measures": F.transform(shares, measure).cast(_MEASURES),
         }
     )
 
@@ -154,7 +140,7 @@ def row_verdicts() -> dict[str, Column]:
 
     def strays(entry: Column) -> Column:
         is_share = contains_any(F.lower(entry["column_name"]), SHARE_MARKERS)
-        return (entry["status"] != "valid") & is_share
+        return is_share & (percentage_status(entry["figure"], entry["text"]) != "valid")
 
     return {
         "totals_ok": F.size(F.filter("_totals", misses)) == 0,
@@ -185,10 +171,15 @@ def failed_totals(checked: DataFrame) -> DataFrame:
     return checked.where("NOT passes").drop("components", "passes")
 
 
+def _judged_cells(rows: DataFrame) -> DataFrame:
+    cells = rows.select("row_id", "source_file", F.inline("_measures"))
+    return cells.withColumn("status", percentage_status("figure", "text"))
+
+
 def percentage_columns(rows: DataFrame) -> DataFrame:
     """Each file's percentage columns, by name or by first values, with counts of all values."""
     column = ["source_file", "column_name"]
-    cells = rows.select("row_id", "source_file", F.inline("_measures")).drop("value")
+    cells = _judged_cells(rows)
     counts = cells.groupBy(*column).agg(
         F.expr("count_if(status = 'valid') AS valid_values"),
         F.expr("count_if(status = 'out_of_range') AS out_of_range"),
@@ -196,7 +187,7 @@ def percentage_columns(rows: DataFrame) -> DataFrame:
     )
     # Spark applies a limit on row_number before the shuffle too, so a huge file sends
     # only its first values from each task.
-    place = F.row_number().over(Window.partitionBy(*column).orderBy("row_id"))
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*column), *column).orderBy("row_id"))
     probes = (
         cells.where("is_numeric AND status IS NOT NULL")
         .withColumn("place", place)
@@ -215,13 +206,14 @@ def percentage_columns(rows: DataFrame) -> DataFrame:
 
 def bad_percentages(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Each value of the :func:`percentage_columns` that is no number or out of range."""
-    cells = rows.select("row_id", "source_file", F.inline("_measures")).where("status != 'valid'")
+    cells = _judged_cells(rows).where("status != 'valid'")
     flawed = columns.selectExpr(
         "source_file", "column_name", "true AS counts", f"out_of_range + bad_format AS {GROUP_ROWS}"
     ).where(F.col(GROUP_ROWS) > 0)
     return (
         Summary(flawed, ["source_file", "column_name"]).onto(cells)
         .where("counts")
+        .withColumn("value", F.expr("coalesce(text, string(figure))"))
         .selectExpr("row_id", "source_file", "column_name", "value", "status AS issue")
     )
 

@@ -54,6 +54,25 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def map_columns(
+    rows: DataFrame, functions: Mapping[Callable[[Column], Column], Sequence[str]]
+) -> DataFrame:
+    """Apply each function to its many columns of one type.
+
+    The columns pass through one array per function. A copy of the expression for each of
+    them would generate a method too long for the JVM to compile.
+    """
+    arrays, results = {}, {}
+    for function, names in functions.items():
+        if names:
+            array = f"_mapped{len(arrays)}"
+            values = F.expr(f"array({', '.join(map(quoted, names))})")
+            arrays[array] = F.transform(values, lambda value: function(value))
+            results |= {name: f"{array}[{at}] AS {quoted(name)}" for at, name in enumerate(names)}
+    columns = (results.get(name, quoted(name)) for name in rows.columns)
+    return rows.withColumns(arrays).selectExpr(*columns)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames, uniting their columns by name."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekit.functions.places import LEVELS
 from placekit.operators import hierarchy_repair, location_master, registers
-from placekit.operators.frames import checkpoint
+from placekit.operators.frames import checkpoint, concurrently
 from placekit.operators.hierarchy import flatten
 from placekit.operators.hierarchy_growth import extend
 from placekit.operators.places import clean_places
@@ -23,7 +24,7 @@ from placekit.plans.workspace import (
     findings_output,
     hierarchy_output,
 )
-from placekit.sources.store import Output, Store
+from placekit.sources.store import Output, Store, Written
 
 
 def extend_hierarchy(rows: DataFrame, workspace: Workspace) -> DataFrame:
@@ -89,6 +90,13 @@ def update_location_master(rows: DataFrame, workspace: Workspace) -> DataFrame:
 
     Returns the merged records with ``is_new``. Stored records keep their ids.
     """
+    merged, written = write_merged_master(rows, workspace)
+    workspace.publish(*written)
+    return merged
+
+
+def write_merged_master(rows: DataFrame, workspace: Workspace) -> tuple[DataFrame, list[Written]]:
+    """:func:`update_location_master` up to, but without, publishing."""
     places = clean_places(rows, workspace.rules)
     merged = location_master.merge_into_master(workspace.master(), places)
     merged = registers.appended(merged, "is_new").selectExpr(
@@ -100,13 +108,11 @@ def update_location_master(rows: DataFrame, workspace: Workspace) -> DataFrame:
         MASTER_CODES: merged.where("owns_code").select("location_code", *LEVELS),
     }
     now = F.lit(datetime.now(UTC))
-    workspace.publish(
-        *(
-            Output(name, part.withColumn("last_updated", now), "json")
-            for name, part in parts.items()
-        )
-    )
-    return merged
+
+    def write(name: str) -> Written:
+        return workspace.write(Output(name, parts[name].withColumn("last_updated", now), "json"))
+
+    return merged, concurrently(workspace.spark, *(partial(write, name) for name in parts))
 
 
 def _back_up(original: Output, backup_root: str) -> None:

@@ -8,7 +8,7 @@ so a stopped run resumes with the job it was in.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,20 +23,15 @@ from placekit.operators.schools import ANY_ENROLMENT
 from placekit.plans import areas, facilities, maintenance, school_surveys, trend_files
 from placekit.plans.workspace import Workspace, findings_output
 from placekit.sources.raw_csv import files_of
+from placekit.sources.store import Written
+
+Batch = Callable[[DataFrame, Workspace], DataFrame]
 
 IGNORED = "none"
 _COMBINE_EXAMS = "combine_exams"
 _PROCESSED_FOLDER = "processed/"
-
-# Steps that run one after the other. Within a step, each batch of jobs runs side by side
-# with the others, since they write different data sets.
-_STEPS = (
-    {("facility",): facilities.load_facility_files},
-    {("school_survey",): school_surveys.merge_questionnaire_files},
-    {
-        trend_files.JOB_NAMES: trend_files.process_trend_files,
-        (areas.AGGREGATED_FILES,): areas.clean_aggregated_files,
-    },
+_JOBS = (
+    "facility", "school_survey", *trend_files.JOB_NAMES, areas.AGGREGATED_FILES, _COMBINE_EXAMS
 )
 
 
@@ -62,49 +57,59 @@ def process_data_folder(chunks: DataFrame, workspace: Workspace) -> DataFrame:
 
     The status is 'completed', 'failed', or 'ignored' for a readable file without a job.
     """
-    jobs = [_COMBINE_EXAMS, *(job for step in _STEPS for names in step for job in names)]
-    tallies = {job: F.count_if(F.col("job") == job) for job in jobs}
+    tallies = {job: F.count_if(F.col("job") == job) for job in _JOBS}
     routed, counts = measured(route(chunks), stage, **tallies)
-    outcomes = [files_of(chunks_for(routed, _COMBINE_EXAMS, IGNORED))]
-    for step in _STEPS:
-        due = (names for names in step if any(counts[name] for name in names))
-        batches = (partial(step[names], chunks_for(routed, *names), workspace) for names in due)
-        outcomes += concurrently(workspace.spark, *batches)
-    if counts[_COMBINE_EXAMS]:
-        trend_files.combine_exam_files(chunks_for(routed, _COMBINE_EXAMS), workspace)
-    _accept_hierarchy_places(workspace)
 
-    results = union_all([part.select("file_id", "records", "error") for part in outcomes])
-    summary = (
-        files_of(routed)
-        .selectExpr(
-            "file_id",
-            "path",
-            *(
-                f"if(error IS NULL, {name}, NULL) AS {name}"
-                for name in ("data_type", "thematic_area")
-            ),
-            "job",
-        )
-        .join(results, "file_id")
-        .selectExpr(
-            "* EXCEPT (records, error)",
-            f"nvl2(error, 'failed', if(job = '{IGNORED}', 'ignored', 'completed')) AS status",
-            "nvl2(error, 0, records) AS records",
-            "error",
-        )
+    def run(batch: Batch, *jobs: str) -> DataFrame | None:
+        is_due = any(counts[job] for job in jobs)
+        return batch(chunks_for(routed, *jobs), workspace) if is_due else None
+
+    # What runs side by side writes different data sets.
+    facility_files, _ = concurrently(
+        workspace.spark,
+        lambda: run(facilities.load_facility_files, "facility"),
+        lambda: run(trend_files.combine_exam_files, _COMBINE_EXAMS),
+    )
+    questionnaires = run(school_surveys.merge_questionnaire_files, "school_survey")
+    trends, aggregated, master = concurrently(
+        workspace.spark,
+        lambda: run(trend_files.process_trend_files, *trend_files.JOB_NAMES),
+        lambda: run(areas.clean_aggregated_files, areas.AGGREGATED_FILES),
+        lambda: _write_master(workspace),
     )
-    output = findings_output("data_folder", summary)
-    workspace.publish(output)
-    return workspace.read(output.name)
+
+    unlogged = files_of(chunks_for(routed, _COMBINE_EXAMS, IGNORED))
+    parts = (facility_files, questionnaires, trends, aggregated, unlogged)
+    outcomes = [part for part in parts if part is not None]
+    summary = findings_output("data_folder", _summary(files_of(routed), outcomes))
+    workspace.publish(*master, summary)
+    return workspace.read(summary.name)
 
 
-def _accept_hierarchy_places(workspace: Workspace) -> None:
-    """Add the hierarchy's most specific places to the master, in document order."""
+def _write_master(workspace: Workspace) -> list[Written]:
+    """The master with the hierarchy's most specific places added, in document order."""
     nodes = workspace.nodes()
     if nodes is None:
-        return
+        return []
     leaves = nodes.where("element_at(fanouts, -1) = 0").select(
         "position", *(present(F.get("names", at)).alias(level) for at, level in enumerate(LEVELS))
     )
-    maintenance.update_location_master(numbered(leaves, [], ["position"], "row_id"), workspace)
+    rows = numbered(leaves, [], ["position"], "row_id")
+    return maintenance.write_merged_master(rows, workspace)[1]
+
+
+def _summary(routed_files: DataFrame, outcomes: list[DataFrame]) -> DataFrame:
+    described = routed_files.selectExpr(
+        "file_id",
+        "path",
+        "if(error IS NULL, data_type, NULL) AS data_type",
+        "if(error IS NULL, thematic_area, NULL) AS thematic_area",
+        "job",
+    )
+    results = union_all([part.select("file_id", "records", "error") for part in outcomes])
+    return described.join(results, "file_id").selectExpr(
+        "* EXCEPT (records, error)",
+        f"nvl2(error, 'failed', if(job = '{IGNORED}', 'ignored', 'completed')) AS status",
+        "nvl2(error, 0, records) AS records",
+        "error",
+    )

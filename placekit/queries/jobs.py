@@ -9,7 +9,7 @@ from placekit.functions.files import RAW_FOLDER, TRENDS_FOLDER, batch_jobs, lies
 from placekit.functions.places import LEVELS
 from placekit.functions.text import whole_number
 from placekit.operators import schools
-from placekit.operators.frames import blank_missing_text, checkpoint
+from placekit.operators.frames import blank_missing_text, checkpoint, map_columns
 from placekit.operators.tabulate import cell
 from placekit.plans import (
     areas,
@@ -155,14 +155,15 @@ def combine_exam_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all stored cleaned exam files in one layout, each naming its file."""
     tables, workspace = _setting(spark, data_dir, "combine_exam_files")
     chunks = _chunks(tables, batch_jobs("path")["combine_exams"])
-    numbers = ("year", *EXAM_COUNTS)
-    columns = (
-        (whole_number(cell(name)) if name in numbers else cell(name)).alias(name)
-        for name in (*SCHOOL_COLUMNS, "year", "gender", *EXAM_COUNTS, *_CODES)
-    )
-    return trend_files.combine_exam_files(chunks, workspace).select(
-        "file_id", "record_no", "source_file", "file_records", *columns
+    names = (*SCHOOL_COLUMNS, "year", "gender", *EXAM_COUNTS, *_CODES)
+    records = trend_files.combine_exam_files(chunks, workspace).select(
+        "file_id",
+        "record_no",
+        "source_file",
+        "file_records",
+        *(cell(name).alias(name) for name in names),
     )
+    return map_columns(records, {whole_number: ("year", *EXAM_COUNTS)})
 
 
 def process_institution_counts(spark: SparkSession, data_dir: str) -> DataFrame:
