@@ -11,7 +11,7 @@ from placekit.operators.components import connected_components
 from placekit.operators.edit_distance import close_spellings
 from placekit.operators.frames import checkpoint, compute_once
 from placekit.operators.lookup import GROUP_ROWS, Summary, with_group_values
-from placekit.operators.word_overlap import distinct_names, similarity_links
+from placekit.operators.word_overlap import distinct_names, resemblances
 
 # Shorter parish names are too often one letter apart by chance.
 MIN_TYPO_LENGTH = 5
@@ -48,7 +48,10 @@ def facility_clusters(rows: DataFrame, name_column: str) -> DataFrame:
     """
     rows = checkpoint(rows.select("row_id", *_AREA, comparison_form(name_column).alias("name")))
     names = distinct_names(rows.dropna(subset=_AREA), "name", _AREA)
-    components = connected_components(similarity_links(names, _AREA), _AREA)
+    links = resemblances(names, _AREA).selectExpr(
+        *_AREA, "one.first_row_id AS one", "other.first_row_id AS other"
+    )
+    components = connected_components(links, _AREA)
     labelled = checkpoint(
         names.join(components, F.col("first_row_id") == F.col("node"), "left").select(
             *_AREA, "name", "rows", F.coalesce("component", "first_row_id").alias("cluster_id")

@@ -4,6 +4,9 @@ Two names are similar if they share at least two words and at least 80% of the s
 one's. A name that may lack m of its words must share one of its m + 1 rarest, so only
 those are looked up (prefix filtering; Chaudhuri and others, 2006). Common words such as
 'health' are thus seldom a join key, and where they are, their names are cut into shards.
+
+A thousand names that differ in one word make half a million pairs. Only
+:func:`similar_pairs` lists them; to count or connect them, :func:`resemblances` suffice.
 """
 
 from __future__ import annotations
@@ -18,7 +21,6 @@ from placekit.operators.frames import aggregate, checkpoint, compute_once
 from placekit.operators.lookup import with_group_values
 
 _NAMES_PER_SHARD = 1000
-_WORDS_NEEDED = "greatest(2, int((4 * size(ranked) + 4) div 5))"
 
 
 def distinct_names(rows: DataFrame, name_column: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -36,8 +38,7 @@ def distinct_names(rows: DataFrame, name_column: str, scope: Sequence[str] = ())
 def similar_pairs(names: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every similar pair within a scope once, the name seen earlier first."""
     postings = _postings(names, scope)
-    probes = _ranked_words(postings, scope).withColumn("needed", F.expr(_WORDS_NEEDED))
-    pairs = _overlaps(probes, postings, scope).where(
+    pairs = _overlaps(_probes(postings, scope), postings, scope).where(
         "array(size(ranked), one.first_row_id) < array(size(words), other.first_row_id)"
     )
     ordered = pairs.selectExpr("*", "least(one, other) AS first", "greatest(one, other) AS second")
@@ -53,26 +54,36 @@ def similar_pairs(names: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def similarity_links(names: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Links ``one``-``other`` between first row ids that connect just what the pairs connect.
+def resemblances(names: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Links between names (``one``, ``other``) that connect just what the similar pairs do.
+
+    A name that may lack one word is replaced by its sets of all other words, and each
+    distinct set is looked up once, for the first name that has it. So names that all
+    resemble each other are linked in a star. A name can be linked to itself.
 
-    A thousand names that differ in one word make half a million pairs. Here a name that
-    may lack one word is replaced by its sets of all other words, and each distinct set
-    is looked up once, which links those names in a star.
+    Over a scope, ``pair_ends`` adds up to twice the number of similar pairs.
     """
     postings = _postings(names, scope)
-    ranked = _ranked_words(postings, scope).withColumn("needed", F.expr(_WORDS_NEEDED))
-    word_sets = F.expr(
-        """if(needed = size(ranked) - 1,
-            transform(ranked, word -> array_remove(ranked, word)), array(ranked))"""
+    # A name with all n words has all n sets. The whole name, weighted 1 - n, corrects for that.
+    word_sets = """inline(if(needed = size(ranked) - 1,
+        array_append(
+            transform(ranked, word -> (array_remove(ranked, word) AS ranked, needed, 1 AS weight)),
+            (ranked, size(ranked) AS needed, 1 - size(ranked) AS weight)),
+        array((ranked, needed, 1 AS weight))))"""
+    probes = aggregate(
+        _probes(postings, scope)
+        .selectExpr(*scope, "one", "size(ranked) AS own_size", word_sets)
+        .where("ranked[size(ranked) - needed].frequency > 1"),
+        [*scope, "ranked", "needed", "own_size"],
+        F.min("one").alias("one"),
+        F.sum("weight").alias("weight"),
     )
-    probes = (
-        ranked.withColumn("ranked", F.explode(word_sets))
-        .where("ranked[size(ranked) - needed].frequency > 1")
-        .groupBy(*scope, "ranked", "needed")
-        .agg(F.min("one.first_row_id").alias("one"))
+    # Each name behind a set also finds itself, which the link of the first to itself stands
+    # for. Names of one size find each other, while other pairs count from the shorter name.
+    ends = "if(one = other, 0, 1 + int(sign(size(words) - own_size)))"
+    return _overlaps(probes, postings, scope).selectExpr(
+        *scope, "one", "other", f"weight * {ends} AS pair_ends"
     )
-    return _overlaps(probes, postings, scope).selectExpr(*scope, "one", "other.first_row_id other")
 
 
 def _postings(names: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -86,9 +97,14 @@ def _postings(names: DataFrame, scope: Sequence[str]) -> DataFrame:
     return counted.fillna(1, ["frequency"])
 
 
-def _ranked_words(postings: DataFrame, scope: Sequence[str]) -> DataFrame:
-    ranked = F.expr("sort_array(collect_list(struct(frequency, word))) AS ranked")
-    return aggregate(postings.withColumnRenamed("other", "one"), [*scope, "one"], ranked)
+def _probes(postings: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each name (``one``) with its words ``ranked`` rarest first, and the number ``needed``."""
+    return aggregate(
+        postings.withColumnRenamed("other", "one"),
+        [*scope, "one"],
+        F.expr("sort_array(collect_list(struct(frequency, word))) AS ranked"),
+        F.expr("greatest(2, int((4 * count(*) + 4) div 5)) AS needed"),
+    )
 
 
 def _overlaps(probes: DataFrame, postings: DataFrame, scope: Sequence[str]) -> DataFrame:

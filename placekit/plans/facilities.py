@@ -68,14 +68,14 @@ def quality_output(reports: DataFrame, workspace: Workspace) -> Output:
     return workspace.report_output("facility_quality", reports, prefix)
 
 
-def check_health_rows(rows: DataFrame, workspace: Workspace) -> DataFrame:
-    """Health survey rows cleaned and checked for the quality reports, without storing anything."""
+def check_health_rows(rows: DataFrame, workspace: Workspace) -> quality.FacilityChecks:
+    """The job's checks on health survey rows, without storing anything."""
     prepared, validator = concurrently(
         workspace.spark,
         lambda: checkpoint(_prepare_health_rows(rows, workspace.rules).select(*_CHECKED)),
         workspace.validator,
     )
-    return validator.check(prepared)
+    return quality.FacilityChecks(validator.check(prepared))
 
 
 def load_health_facilities(
@@ -172,15 +172,11 @@ def _load(
         order = registers.file_order(rows)
         return order, registers.Upsert(order.onto(rows), list(stored.values()), _UPSERT_KEY)
 
-    def find_issues() -> tuple[DataFrame, DataFrame]:
-        checked = workspace.validator().check(rows.select(*_CHECKED))
-        return checked, checkpoint(quality.facility_issues(checked))
-
-    nodes, (order, upsert), (checked, issues) = concurrently(
+    nodes, (order, upsert), checks = concurrently(
         workspace.spark,
         lambda: checkpoint(extend(workspace.nodes(), rows)),
         plan_upsert,
-        find_issues,
+        lambda: quality.FacilityChecks(workspace.validator().check(rows)),
     )
 
     def code_survivors() -> DataFrame:
@@ -201,16 +197,20 @@ def _load(
         updates = (partial(update_register, coded, theme) for theme in themes)
         return concurrently(workspace.spark, *updates)
 
-    def report() -> tuple[DataFrame, list[Written]]:
+    def report() -> tuple[DataFrame, Written]:
         marked = upsert.mark(order.onto(rows))
         changes = marked.groupBy("source_file").agg(
             F.expr("count_if(NOT _is_update) AS new_records"),
             F.expr("count_if(_is_update) AS updated_records"),
             F.expr("count(DISTINCT facility_id) AS facilities"),
         )
-        reports = checkpoint(quality.facility_reports(checked, issues).join(changes, "source_file"))
-        outputs = quality_output(reports, workspace), findings_output("facility_issues", issues)
-        return reports, [workspace.write(output) for output in outputs]
+        reports = checkpoint(checks.reports().join(changes, "source_file"))
+        return reports, workspace.write(quality_output(reports, workspace))
 
-    updated, (reports, reported) = concurrently(workspace.spark, update_registers, report)
-    return reports, [*updated, *reported]
+    updated, (reports, reported), issues = concurrently(
+        workspace.spark,
+        update_registers,
+        report,
+        lambda: workspace.write(findings_output("facility_issues", checks.issues())),
+    )
+    return reports, [*updated, reported, issues]

@@ -88,8 +88,8 @@ def facility_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report of each health survey file, also stored as JSON under its name."""
     tables = Tables(spark, data_dir)
     workspace = Workspace.scratch(tables, "facility_quality_report", folder_per_file=True)
-    checked = facilities.check_health_rows(tables.spread("health_facilities"), workspace)
-    reports = checkpoint(quality.facility_reports(checked, quality.facility_issues(checked)))
+    checks = facilities.check_health_rows(tables.spread("health_facilities"), workspace)
+    reports = checkpoint(checks.reports())
     workspace.publish(facilities.quality_output(reports, workspace))
     return reports.select(
         "source_file",
@@ -108,8 +108,7 @@ def facility_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unknown place, bad coordinate and duplicate that a district should correct."""
     tables = Tables(spark, data_dir)
     workspace = Workspace.scratch(tables, "facility_issues")
-    checked = facilities.check_health_rows(tables.spread("health_facilities"), workspace)
-    return quality.facility_issues(checked)
+    return facilities.check_health_rows(tables.spread("health_facilities"), workspace).issues()
 
 
 def area_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

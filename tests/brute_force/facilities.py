@@ -305,7 +305,7 @@ def facility_issues(data):
         for row in (row for row in rows if t.health_status(row) in ("bad_format", "outside")):
             written = f"{row['geo_points_latitude']} {row['geo_points_longitude']}"
             yield file, f"coordinates_{t.health_status(row)}", row["row_id"], 1, written
-        for first_row, _, one, other, uses, other_uses, *_ in _similar(rows):
-            yield file, "similar_names", first_row, uses + other_uses, f"{one} ~ {other}"
+        for first_row, name, uses in {pair[1:6:2] for pair in _similar(rows)}:
+            yield file, "similar_name", first_row, uses, name
     for first_row, file, name, *_, entries, _ in exact_duplicate_facilities(data):
         yield file, "exact_duplicate", first_row, entries, name

@@ -14,7 +14,7 @@ from placekit.operators.nearest import nearest
 from placekit.operators.registers import appended, merge_fields
 from tests.brute_force import text as t
 from tests.brute_force.facilities import distance_km
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 
 def test_windows_over_a_hot_group(either_spark):
@@ -109,23 +109,27 @@ def test_similar_names_with_sharded_common_words(spark, monkeypatch):
     rows = spark.createDataFrame(
         list(enumerate(dict.fromkeys(texts))), "row_id bigint, text string"
     )
-    pairs = word_overlap.similar_pairs(word_overlap.distinct_names(rows, "text"))
+    names = word_overlap.distinct_names(rows, "text")
+    pairs = word_overlap.similar_pairs(names)
     expected = []
     for one, other in combinations(dict.fromkeys(texts), 2):
         first, second = set(one.split()), set(other.split())
         if len(first & second) >= max(2, 0.8 * min(len(first), len(second))):
             expected.append((one, other, len(first & second)))
     assert_same_rows(pairs.select("name1", "name2", "shared_words"), expected)
+    ends = word_overlap.resemblances(names, []).agg(F.sum("pair_ends"))
+    assert ends.first()[0] == 2 * len(expected)
 
 
 def test_names_that_all_resemble_each_other_need_few_links(spark):
     rows = spark.range(500).selectExpr(
         "1 scope", "id row_id", "'st. ' || id || ' health centre iii' text"
     )
-    links = word_overlap.similarity_links(
-        word_overlap.distinct_names(rows, "text", ["scope"]), ["scope"]
-    )
-    assert sorted(rows_of(links.select("one", "other"))) == [(0, other) for other in range(500)]
+    names = word_overlap.distinct_names(rows, "text", ["scope"])
+    links = word_overlap.resemblances(names, ["scope"]).collect()
+    ids = sorted((link.one.first_row_id, link.other.first_row_id) for link in links)
+    assert ids == [(0, other) for other in range(500)]
+    assert sum(link.pair_ends for link in links) == 500 * 499
 
 
 def test_nearest_with_a_dense_town_and_remote_origins(spark):
