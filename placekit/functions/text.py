@@ -13,6 +13,7 @@ import unicodedata
 from collections.abc import Callable, Iterable, Mapping
 from functools import cache, lru_cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,12 +42,17 @@ def built_once(builder: Callable[..., Column]) -> Callable[..., Column]:
     Each node of an expression costs several calls into the JVM, and jobs apply the same
     large expressions to the same names again and again.
     """
-    remembering = lru_cache(maxsize=1024)(builder)
+
+    # An expression lives in the JVM of one Spark context, so that is part of the key.
+    @lru_cache(maxsize=1024)
+    def remembered(context: SparkContext, *arguments: str) -> Column:
+        return builder(*arguments)
 
     @wraps(builder)
-    def build(*arguments):
-        by_name = all(isinstance(argument, str) for argument in arguments)
-        return (remembering if by_name else builder)(*arguments)
+    def build(*arguments, **options):
+        if options or not all(isinstance(argument, str) for argument in arguments):
+            return builder(*arguments, **options)
+        return remembered(SparkContext.getOrCreate(), *arguments)
 
     return build
 

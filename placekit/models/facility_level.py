@@ -44,7 +44,7 @@ def predict_levels(rows: DataFrame) -> DataFrame:
     return scored.select(
         "row_id",
         "stated_level",
-        F.element_at(levels, best).alias("predicted_level"),
+        F.get(levels, best - 1).alias("predicted_level"),
         F.array_max("chances").alias("confidence"),
     )
 

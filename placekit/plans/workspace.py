@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.functions.text import Text, replace_each, slug
-from placekit.operators.frames import checkpoint, empty_frame, measured
+from placekit.operators.frames import empty_frame, measured
 from placekit.operators.hierarchy import flatten, nest
 from placekit.operators.location_codes import LocationCoder
 from placekit.operators.location_master import PlaceValidator
@@ -27,6 +27,8 @@ MASTER_NAMES = "locations/master_names"
 MASTER_CODES = "locations/master_codes"
 SCHOOL_REGISTER = "facilities/education_facilities"
 
+# More folders than this from one run would burden the file system more than they help.
+MAX_FOLDERS = 1000
 _FOLDER_NAME_LENGTH = 120
 
 
@@ -38,8 +40,8 @@ class Workspace(Store):
     to those of the seed, or to the standard ones.
 
     Cleaned rows and reports always carry their ``source_file``. With ``folder_per_file``
-    they are also written into one folder per file or report name, which suits thousands
-    of files but not millions.
+    they are also written into one folder per file or report name, as long as a run
+    needs no more than :data:`MAX_FOLDERS`.
     """
 
     def __init__(
@@ -130,11 +132,15 @@ class Workspace(Store):
         if not self.folder_per_file:
             return Output(name, rows, file_format, key)
         folder = F.right(slug(label, "_"), F.lit(_FOLDER_NAME_LENGTH))
-        tasks = shuffle_tasks(self.spark)
-        rows = rows.withColumn("file_folder", folder)
+        rows, size = measured(
+            rows.withColumn("file_folder", folder), folders=F.approx_count_distinct("file_folder")
+        )
+        if size["folders"] > MAX_FOLDERS:
+            log.warning("%s would need about %d folders and is kept in one", name, size["folders"])
+            return Output(name, rows, file_format, key)
         # Range partitions keep a folder's rows together, yet share out those of a huge file.
         order = ["file_folder", "row_id" if "row_id" in rows.columns else "source_file"]
-        rows = checkpoint(rows).repartitionByRange(tasks, *order)
+        rows = rows.repartitionByRange(shuffle_tasks(self.spark), *order)
         return Output(name, rows, file_format, key, partition_by=("file_folder",))
 
     def _seed_table(self, table: str) -> DataFrame | None:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekit.functions.files import lies_in
-from placekit.functions.text import Text, matches, present, replace_each
+from placekit.functions.text import Text, built_once, matches, present, replace_each
 from placekit.operators.frames import compute_once, measured, stage
 from placekit.session import shuffle_tasks
 
@@ -44,6 +44,7 @@ def split_records(text: Text, may_have_mark: bool = True) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G{mark}{_NEXT_RECORD}"))
 
 
+@built_once
 def split_cells(record: Text) -> Column:
     """The cells of a record, unquoted and untrimmed."""
 
@@ -58,9 +59,16 @@ def split_cells(record: Text) -> Column:
     )
 
 
+@built_once
 def most_cells(records: Text) -> Column:
     """The number of cells in the widest of the records."""
-    return F.array_max(F.transform(records, lambda record: F.size(split_cells(record))))
+
+    def cells(record: Column) -> Column:
+        commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+        by_pattern = F.regexp_count(F.concat(record, F.lit(",")), F.lit(_NEXT_CELL))
+        return F.when(F.contains(record, F.lit('"')), by_pattern).otherwise(commas + 1)
+
+    return F.array_max(F.transform(records, cells))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
