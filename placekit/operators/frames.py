@@ -10,6 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from placekit.functions.text import blank_if_missing, quoted
 from placekit.session import new_output_folder, shared_folder
@@ -83,6 +84,12 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
 
 
+def figure_columns(rows: DataFrame, kind: type = NumericType) -> list[str]:
+    """The names of the numeric columns other than ``row_id``."""
+    fields = (field for field in rows.schema if isinstance(field.dataType, kind))
+    return [field.name for field in fields if field.name != "row_id"]
+
+
 def with_text_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add those of the text columns that the rows lack, as nulls."""
     existing = {name.lower() for name in rows.columns}

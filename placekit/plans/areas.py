@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placekit.functions.places import LEVELS
 from placekit.functions.text import blank_if_missing
-from placekit.operators import catalogue, figures, quality
+from placekit.operators import catalogue, percentages, quality, totals
 from placekit.operators.frames import checkpoint, concurrently, stage
 from placekit.operators.location_master import unknown_names
 from placekit.operators.lookup import GROUP_ROWS, Summary
@@ -28,7 +28,8 @@ _ADDED_COLUMNS = ("location_code", "thematic_area", "totals_ok", "percentages_ok
 def prepare_area_rows(rows: DataFrame, rules: Rules, theme: str = "demographics") -> DataFrame:
     """Typed rows with cleaned places, their type and theme, and the arrays that checks read."""
     labels = {"data_type": F.lit("aggregated"), "thematic_area": F.lit(theme)}
-    return figures.with_measures(figures.with_totals(clean_places(rows, rules))).withColumns(labels)
+    totalled = totals.with_totals(clean_places(rows, rules))
+    return percentages.with_measures(totalled).withColumns(labels)
 
 
 def quality_output(reports: DataFrame, workspace: Workspace) -> Output:
@@ -64,7 +65,8 @@ def clean_aggregated_files(chunks: DataFrame, workspace: Workspace) -> DataFrame
         carried = ("data_type", "thematic_area", "header", "is_numeric")
         records = numbered_records(files, *carried, *(f"{level}_col" for level in LEVELS))
         placed = records.withColumns({level: catalogue.role_cell(level) for level in LEVELS})
-        prepared = stage(figures.with_record_figures(clean_places(placed, workspace.rules)))
+        totalled = totals.with_record_totals(clean_places(placed, workspace.rules))
+        prepared = stage(percentages.with_record_measures(totalled))
         flagged, reports, outputs = _check(prepared, workspace)
         cleaned = columns.widen(
             flagged.withColumn("cells", merged_cells()), after=(*LEVELS, *_ADDED_COLUMNS)
@@ -102,10 +104,11 @@ def _check(prepared: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFr
     """The coded and flagged rows, the reports on their files, and the outputs for those."""
     coder, validator = concurrently(workspace.spark, workspace.coder, workspace.validator)
     checked = validator.check(prepared)
+    verdicts = {"totals_ok": totals.all_add_up(), "percentages_ok": percentages.all_shares_valid()}
     flagged, reports = concurrently(
         workspace.spark,
-        lambda: coder.assign(prepared).withColumns(figures.row_verdicts()),
-        lambda: checkpoint(quality.area_reports(checked, figures.percentage_columns(prepared))),
+        lambda: coder.assign(prepared).withColumns(verdicts),
+        lambda: checkpoint(quality.area_reports(checked, percentages.percentage_columns(prepared))),
     )
     unmatched = findings_output("unmatched_places", unknown_names(checked, "source_file"))
     return flagged, reports, [quality_output(reports, workspace), unmatched]

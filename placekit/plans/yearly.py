@@ -23,18 +23,12 @@ from placekit.operators.places import clean_places
 from placekit.operators.schools import ANY_ENROLMENT, EXAM, FILE, SchoolJob
 from placekit.plans.workspace import Workspace, of_file, report_prefix, school_register_output
 from placekit.sources.rules import Rules
-from placekit.sources.schemas import PRIMARY_GRADES, REGISTER_COLUMNS, SECONDARY_GRADES
+from placekit.sources.schemas import REGISTER_COLUMNS
 from placekit.sources.store import Output, Written
 
 INSTITUTIONS = "institutions"
 COMBINED_EXAMS = "combined/exam_results"
 
-# Columns of the shared enrolment table that a job's own files do not have.
-_FOREIGN_COLUMNS = {
-    schools.PRIMARY_ENROLMENT: SECONDARY_GRADES,
-    schools.SECONDARY_ENROLMENT: PRIMARY_GRADES,
-}
-
 
 class SchoolUpsert:
     """The schools of rows that have a ``job``, set against the workspace's register."""
@@ -143,7 +137,7 @@ def process_school_rows(
     rules, coder = workspace.rules, workspace.coder()
 
     def clean() -> list[Written]:
-        figures = rows.drop(*_FOREIGN_COLUMNS.get(job, ())).withColumnRenamed("subtotal", "total")
+        figures = rows.withColumnRenamed("subtotal", "total")
         cleaned = blank_missing_text(code_school_rows(figures, rules, coder))
         return write_cleaned(job, cleaned, workspace)
 

@@ -22,7 +22,7 @@ from placekit.plans import (
 )
 from placekit.plans.workspace import Workspace
 from placekit.sources.raw_csv import in_chunks, parse_files
-from placekit.sources.schemas import EXAM_COUNTS, SCHOOL_COLUMNS
+from placekit.sources.schemas import EXAM_COUNTS, PRIMARY_GRADES, SCHOOL_COLUMNS, SECONDARY_GRADES
 from placekit.sources.tables import Tables
 
 _CODES = ("location_code", "facility_id")
@@ -105,7 +105,7 @@ def process_primary_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
     run = yearly.process_school_rows(
         schools.PRIMARY_ENROLMENT, tables.spread("enrolment"), workspace
     )
-    return run.cleaned.drop("received_at").fillna("")
+    return run.cleaned.drop("received_at", *SECONDARY_GRADES).fillna("")
 
 
 def process_secondary_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def process_secondary_enrolment(spark: SparkSession, data_dir: str) -> DataFrame
     tables, workspace = _setting(spark, data_dir, "process_secondary_enrolment")
     rows = tables.spread("enrolment")
     run = yearly.process_school_rows(schools.SECONDARY_ENROLMENT, rows, workspace)
-    return run.cleaned.drop("received_at", "parish").fillna("")
+    return run.cleaned.drop("received_at", "parish", *PRIMARY_GRADES).fillna("")
 
 
 def process_enrolment_any_level(spark: SparkSession, data_dir: str) -> DataFrame:

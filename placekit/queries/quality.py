@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placekit.operators import coordinates, figures, quality
+from placekit.operators import coordinates, percentages, population, quality, totals
 from placekit.operators.frames import checkpoint, concurrently
 from placekit.operators.places import clean_places
 from placekit.plans import areas, facilities
@@ -40,32 +40,32 @@ def district_coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFram
 def check_enrolment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolment rows whose total misses the sum of their grades. The counts are stored."""
     tables = Tables(spark, data_dir)
-    rows = figures.with_totals(tables.read("enrolment"), {"subtotal": list(GRADES)})
-    checked = figures.check_totals(rows)
+    rows = totals.with_totals(tables.read("enrolment"), {"subtotal": list(GRADES)})
+    checked = totals.check_totals(rows)
     counts = checked.selectExpr("count(passes) AS checked", "count_if(passes) AS passed")
     Workspace.scratch(tables, "check_enrolment_totals").publish(
         findings_output("enrolment_totals", counts)
     )
-    return figures.failed_totals(checked).drop("total_column")
+    return totals.failed_totals(checked).drop("total_column")
 
 
 def check_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and total column, how many rows add up. The failed rows are stored."""
     tables = Tables(spark, data_dir)
-    checked = figures.check_totals(figures.with_totals(tables.read("area_statistics")))
+    checked = totals.check_totals(totals.with_totals(tables.read("area_statistics")))
     Workspace.scratch(tables, "check_area_totals").publish(
-        findings_output("failed_totals", figures.failed_totals(checked))
+        findings_output("failed_totals", totals.failed_totals(checked))
     )
-    return figures.totals_summary(checked)
+    return totals.totals_summary(checked)
 
 
 def check_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's percentage columns with counts of good and bad values. Bad ones are stored."""
     tables = Tables(spark, data_dir)
-    rows = figures.with_measures(tables.spread("area_statistics"))
-    columns = checkpoint(figures.percentage_columns(rows))
+    rows = percentages.with_measures(tables.spread("area_statistics"))
+    columns = checkpoint(percentages.percentage_columns(rows))
     Workspace.scratch(tables, "check_percentages").publish(
-        findings_output("bad_percentages", figures.bad_percentages(rows, columns))
+        findings_output("bad_percentages", percentages.bad_percentages(rows, columns))
     )
     return columns
 
@@ -73,15 +73,15 @@ def check_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_area_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """District and subcounty populations against the sums of their sub-locations."""
     tables = Tables(spark, data_dir)
-    lines = figures.current_area_lines(tables.read("area_statistics"), tables.rules)
-    return figures.check_rollups(lines)
+    lines = population.current_area_lines(tables.read("area_statistics"), tables.rules)
+    return population.check_rollups(lines)
 
 
 def check_population_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Populations that are not positive, jump between reports or do not fit the households."""
     tables = Tables(spark, data_dir)
-    lines = figures.current_area_lines(tables.read("area_statistics"), tables.rules)
-    return figures.implausible_populations(lines)
+    lines = population.current_area_lines(tables.read("area_statistics"), tables.rules)
+    return population.implausible_populations(lines)
 
 
 def facility_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def area_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: areas.prepare_area_rows(tables.spread("area_statistics"), tables.rules),
     )
     reports = checkpoint(
-        quality.area_reports(validator.check(rows), figures.percentage_columns(rows))
+        quality.area_reports(validator.check(rows), percentages.percentage_columns(rows))
     )
     workspace.publish(areas.quality_output(reports, workspace))
     return reports.drop("data_type", "thematic_area", "first_district")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placekit.operators import enrolment, facilities
-from placekit.operators.figures import current_area_lines
+from placekit.operators.population import current_area_lines
 from placekit.plans.workspace import Workspace
 from placekit.sources.tables import Tables
 
