@@ -55,13 +55,18 @@ def clean_fields(rows: DataFrame, except_for: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def clean_cell(name: Column, cell: Column) -> Column:
-    """:func:`clean_fields` for one cell of a raw record, whose column name is data too."""
+def field_kind(name: Column) -> Column:
+    """How :func:`clean_fields` treats a column whose name is data: 'staff', 'proper' or null."""
     renamed = F.startswith(name, F.lit(_STAFF_PREFIX)) & ~F.endswith(name, F.lit(_ANSWER_ENDING))
     proper = contains_any(name, PROPER_NAME_MARKERS) & ~name.isin(*VERBATIM_COLUMNS)
+    return F.when(renamed | name.isin(*STAFF_COLUMNS), "staff").when(proper, "proper")
+
+
+def clean_cell(kind: Column, cell: Column) -> Column:
+    """:func:`clean_fields` for one cell of a raw record, given its :func:`field_kind`."""
     return (
-        F.when(renamed | name.isin(*STAFF_COLUMNS), head_count(cell).cast("string"))
-        .when(proper, camel_case(cell))
+        F.when(kind == "staff", head_count(cell).cast("string"))
+        .when(kind == "proper", camel_case(cell))
         .otherwise(cell)
     )
 

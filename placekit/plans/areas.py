@@ -12,7 +12,7 @@ from placekit.operators.frames import checkpoint, concurrently, stage
 from placekit.operators.location_master import unknown_names
 from placekit.operators.lookup import GROUP_ROWS, Summary
 from placekit.operators.places import clean_places, levels_of
-from placekit.operators.tabulate import UnitedColumns, merged_cells, numbered_records
+from placekit.operators.tabulate import Tabulation
 from placekit.plans.batch import BatchResult, run_batch
 from placekit.plans.workspace import Workspace, findings_output, of_file, report_prefix
 from placekit.sources.raw_csv import CHUNK_RECORDS
@@ -59,17 +59,16 @@ def clean_aggregated_files(chunks: DataFrame, workspace: Workspace) -> DataFrame
     """Run the job on raw files, finding each one's places and numbers; return the outcomes."""
 
     def process(usable: DataFrame) -> BatchResult:
-        files, columns = concurrently(
-            workspace.spark, lambda: _with_numeric_flags(usable), lambda: UnitedColumns.of(usable)
-        )
+        table = Tabulation(_with_numeric_flags(usable))
         carried = ("data_type", "thematic_area", "header", "is_numeric")
-        records = numbered_records(files, *carried, *(f"{level}_col" for level in LEVELS))
+        positions = (f"{level}_col" for level in LEVELS)
+        records = table.records(*carried, *positions, merge_equal_names=True)
         placed = records.withColumns({level: catalogue.role_cell(level) for level in LEVELS})
         totalled = totals.with_record_totals(clean_places(placed, workspace.rules))
         prepared = stage(percentages.with_record_measures(totalled))
         flagged, reports, outputs = _check(prepared, workspace)
-        cleaned = columns.widen(
-            flagged.withColumn("cells", merged_cells()), after=(*LEVELS, *_ADDED_COLUMNS)
+        cleaned = table.widen(
+            flagged.withColumn("cells", F.col("merged_cells")), after=(*LEVELS, *_ADDED_COLUMNS)
         )
         failures = flagged.groupBy("source_file").agg(
             F.expr("count_if(NOT totals_ok) AS failed_totals"),

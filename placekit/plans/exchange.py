@@ -12,7 +12,7 @@ from placekit.operators.frames import measured, stage, union_all, with_text_colu
 from placekit.operators.hierarchy import CHILD_LISTS
 from placekit.operators.location_master import accepted_names
 from placekit.operators.ordering import numbered
-from placekit.operators.tabulate import UnitedColumns, numbered_records
+from placekit.operators.tabulate import Tabulation
 from placekit.plans.facilities import register_output
 from placekit.plans.workspace import HIERARCHY, MASTER_RECORDS, SCHOOL_REGISTER, Workspace
 from placekit.sources.folder import read_csv_folder
@@ -33,7 +33,8 @@ def read_csv_table(spark: SparkSession, location: str, infer_types: bool = True)
     unreadable = files_of(chunks).where("error IS NOT NULL").first()
     if unreadable:
         raise ValueError(f"cannot read {unreadable.path}: {unreadable.error}")
-    table = UnitedColumns.of(chunks).widen(numbered_records(chunks))
+    tabulation = Tabulation(chunks)
+    table = tabulation.widen(tabulation.records())
     if not infer_types:
         return table
     # The type names happen to sort from the narrowest to the widest.

@@ -24,7 +24,7 @@ from placekit.operators.hierarchy_growth import extend
 from placekit.operators.location_codes import LocationCoder
 from placekit.operators.lookup import Summary
 from placekit.operators.places import clean_places
-from placekit.operators.tabulate import UnitedColumns, merged_cells, numbered_records
+from placekit.operators.tabulate import Tabulation
 from placekit.plans.batch import BatchResult, run_batch
 from placekit.plans.workspace import (
     Workspace,
@@ -96,18 +96,17 @@ def load_facility_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
     """Run the job on raw files with any headers and themes; return each file's outcome."""
 
     def process(usable: DataFrame) -> BatchResult:
-        columns, records = concurrently(
-            workspace.spark,
-            lambda: UnitedColumns.of(usable, "thematic_area"),
-            lambda: _prepare_records(usable, workspace.rules),
-        )
-        themes = list(filter(columns.is_used_by, THEMES))
-        reports, outputs = _load(records, themes, partial(columns.widen, after=_ADDED), workspace)
+        table = Tabulation(usable, group="thematic_area")
+        themes = list(filter(table.is_used_by, THEMES))
+        records = _prepare_records(table, workspace.rules)
+        reports, outputs = _load(records, themes, partial(table.widen, after=_ADDED), workspace)
         register = mapped("thematic_area", {theme: register_name(theme) for theme in THEMES})
         facts = ("source_file", "data_type", "thematic_area", "valid_coordinates", "facilities")
         return BatchResult(outputs, reports.select(*facts, register.alias("register_name")))
 
-    described = catalogue.describe(chunks, workspace.rules).withColumn("job", F.lit("facility"))
+    described = catalogue.describe(chunks, workspace.rules).withColumns(
+        {"job": F.lit("facility"), "kinds": F.transform("names", facilities.field_kind)}
+    )
     return run_batch("facility_files", described, workspace, process)
 
 
@@ -125,10 +124,12 @@ def _prepare_health_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     return _with_coordinate_status(described)
 
 
-def _prepare_records(files: DataFrame, rules: Rules) -> DataFrame:
+def _prepare_records(table: Tabulation, rules: Rules) -> DataFrame:
     """Records with the columns that the job works on, and with their cells cleaned in place."""
     positions = [f"{role}_col" for role in ROLE_KEYWORDS]
-    records = numbered_records(files, "data_type", "thematic_area", *positions)
+    records = table.records(
+        "data_type", "thematic_area", "kinds", *positions, merge_equal_names=True
+    )
     roles = {
         **{level: catalogue.role_cell(level) for level in LEVELS},
         **{f"raw_{axis}": catalogue.role_cell(axis) for axis in COORDINATE_ROLES},
@@ -137,7 +138,7 @@ def _prepare_records(files: DataFrame, rules: Rules) -> DataFrame:
 
     def cleaned(cell: Column, at: Column) -> Column:
         places = (F.when(at + 1 == F.col(f"{level}_col"), F.col(level)) for level in LEVELS)
-        return F.coalesce(*places, facilities.clean_cell(F.get("names", at), cell))
+        return F.coalesce(*places, facilities.clean_cell(F.get("kinds", at), cell))
 
     has_id = F.expr("name_col IS NOT NULL AND coalesce(subcounty_col, district_col) IS NOT NULL")
     place = F.nvl2("subcounty_col", "subcounty", "district")
@@ -145,8 +146,9 @@ def _prepare_records(files: DataFrame, rules: Rules) -> DataFrame:
     keyed = compute_once(
         placed, {"facility_id": F.when(has_id, facility_id("facility_name", place))}
     )
-    cells = F.transform(merged_cells(), cleaned).alias("cells")
-    return _with_coordinate_status(keyed).select(*_CHECKED, "facility_id", "names", cells)
+    cells = F.transform("merged_cells", cleaned)
+    prepared = _with_coordinate_status(keyed).withColumn("cells", cells)
+    return prepared.drop("merged_cells", "kinds", *positions)
 
 
 def _with_entry(rows: DataFrame) -> DataFrame:

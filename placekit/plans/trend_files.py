@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +13,12 @@ from placekit.functions.files import trend_jobs
 from placekit.functions.headers import renamed
 from placekit.functions.text import file_name
 from placekit.operators.frames import checkpoint, concurrently, union_all
-from placekit.operators.schools import EXAM, SCHOOL_JOBS
-from placekit.operators.tabulate import UnitedColumns, cell, numbered_records
+from placekit.operators.schools import EXAM, SCHOOL_JOBS, SchoolJob
+from placekit.operators.tabulate import Tabulation
 from placekit.plans import yearly
 from placekit.plans.batch import BatchResult, batch_totals, lacking_columns, run_batch
 from placekit.plans.workspace import Workspace, findings_output
-from placekit.sources.raw_csv import files_of, records_of, staged
+from placekit.sources.raw_csv import files_of, staged
 from placekit.sources.schemas import GRADES, SCHOOL_COLUMNS
 from placekit.sources.store import Output, Written
 
@@ -61,40 +64,28 @@ def totals_per_job(outcomes: DataFrame) -> DataFrame:
 
 def _process(files: DataFrame, workspace: Workspace) -> BatchResult:
     rules, coder = workspace.rules, workspace.coder()
-
-    def read_records() -> DataFrame:
-        picked = {name: cell(name) for name in (*SCHOOL_COLUMNS, "year", "level", *GRADES)}
-        return checkpoint(
-            numbered_records(files, "job", order=["file_id", "job"]).withColumns(picked)
-        )
-
-    columns, records = concurrently(
-        workspace.spark, lambda: UnitedColumns.of(files, "job"), read_records
+    wanted = (*SCHOOL_COLUMNS, "year", "level", *GRADES)
+    table = Tabulation(files, group="job", wanted=wanted, order=["file_id", "job"])
+    records = checkpoint(
+        table.records("job").withColumns({name: table.cell(name) for name in wanted})
     )
     is_count = F.col("job") == yearly.INSTITUTIONS
 
     def upsert() -> list[Written]:
         return yearly.upsert_schools(records.where(~is_count), SCHOOL_JOBS, coder, workspace)[1]
 
-    def clean_school_rows() -> list[Written]:
-        coded = checkpoint(yearly.code_school_rows(records.where(~is_count), rules, coder))
-        written = []
-        for job in (job for job in SCHOOL_JOBS if columns.is_used_by(job.name)):
-            cleaned = columns.widen(
-                coded.where(F.col("job") == job.name),
-                job.name,
-                computed=SCHOOL_COLUMNS,
-                after=("location_code", "facility_id"),
-            )
-            written += yearly.write_cleaned(job, cleaned, workspace)
-        return written
+    def clean_school_rows(job: SchoolJob) -> list[Written]:
+        coded = yearly.code_school_rows(records.where(F.col("job") == job.name), rules, coder)
+        codes = ("location_code", "facility_id")
+        cleaned = table.widen(coded, job.name, computed=SCHOOL_COLUMNS, after=codes)
+        return yearly.write_cleaned(job, cleaned, workspace)
 
     def clean_counts() -> list[Written]:
         job = yearly.INSTITUTIONS
-        if not columns.is_used_by(job):
+        if not table.is_used_by(job):
             return []
         coded = yearly.code_institution_counts(records.where(is_count), rules, coder)
-        cleaned = columns.widen(
+        cleaned = table.widen(
             coded, job, computed=("district", "subcounty"), after=("location_code", "thematic_area")
         )
         reports = yearly.institution_reports(coded, workspace.validator())
@@ -103,23 +94,31 @@ def _process(files: DataFrame, workspace: Workspace) -> BatchResult:
             workspace.write(yearly.institution_output(reports, workspace)),
         ]
 
-    groups = concurrently(workspace.spark, upsert, clean_school_rows, clean_counts)
+    cleanings = (
+        partial(clean_school_rows, job) for job in SCHOOL_JOBS if table.is_used_by(job.name)
+    )
+    groups = concurrently(workspace.spark, upsert, clean_counts, *cleanings)
     return BatchResult([written for group in groups for written in group])
 
 
-def combine_exam_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
+def combine_exam_files(
+    chunks: DataFrame, workspace: Workspace, columns: Sequence[str] = ()
+) -> DataFrame:
     """Store cleaned exam files as one data set with all their columns, and report on each file.
 
-    Returns their records, with ``names`` and ``cells``. Unreadable files are skipped.
+    Returns the records with their file's name and size and the given ``columns``, which are
+    null where a file lacks them. Unreadable files are skipped.
     """
-    files = staged(chunks.withColumns({"source_file": file_name("path"), "names": F.col("header")}))
-    labels = ("file_id", "source_file", "file_records")
-    records = records_of(files.withColumnRenamed("records", "file_records"), *labels, "names")
-    combined = UnitedColumns.of(files).widen(
-        records, before=("file_id", "record_no", "source_file")
+    files = staged(chunks.withColumn("names", F.col("header")))
+    table = Tabulation(files, wanted=columns, order=())
+    records = table.records("file_id", "records").withColumn(
+        "source_file", file_name("source_file")
     )
+    origin = ("file_id", "record_no", "source_file")
+    combined = table.widen(records, before=origin)
     counts = files_of(files).selectExpr("path", "records", "error AS skipped_because")
     workspace.publish(
         Output(COMBINED_EXAM_FILES, combined), findings_output("combined_exam_files", counts)
     )
-    return records
+    cells = (table.cell(name).alias(name) for name in columns)
+    return records.select(*origin, F.col("records").alias("file_records"), *cells)

@@ -10,7 +10,6 @@ from placekit.functions.places import LEVELS
 from placekit.functions.text import whole_number
 from placekit.operators import schools
 from placekit.operators.frames import blank_missing_text, checkpoint, map_columns
-from placekit.operators.tabulate import cell
 from placekit.plans import (
     areas,
     facilities,
@@ -156,13 +155,7 @@ def combine_exam_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, workspace = _setting(spark, data_dir, "combine_exam_files")
     chunks = _chunks(tables, batch_jobs("path")["combine_exams"])
     names = (*SCHOOL_COLUMNS, "year", "gender", *EXAM_COUNTS, *_CODES)
-    records = trend_files.combine_exam_files(chunks, workspace).select(
-        "file_id",
-        "record_no",
-        "source_file",
-        "file_records",
-        *(cell(name).alias(name) for name in names),
-    )
+    records = trend_files.combine_exam_files(chunks, workspace, names)
     return map_columns(records, {whole_number: ("year", *EXAM_COUNTS)})
 
 

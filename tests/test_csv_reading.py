@@ -108,6 +108,6 @@ def test_rare_columns_beyond_the_limit_are_kept_as_json(spark, tmp_path, monkeyp
     monkeypatch.setattr("placekit.operators.tabulate.MAX_COLUMNS", 1)
     write(tmp_path, {"1.csv": "rare,a\nx,1\n", "2.csv": "a\n2\n"})
     assert rows_of(read_csv_table(spark, tmp_path).select("a", "other_fields")) == [
-        (1, '[{"names":"rare","cells":"x"}]'),
+        (1, '[{"name":"rare","value":"x"}]'),
         (2, None),
     ]
