@@ -14,7 +14,7 @@ from placekit.sources import standard_forms
 # Rules are written by hand and become literals in query plans, so their number is bounded.
 MAX_RULES = 10_000
 
-# Sections of column_mappings.yaml and the kinds of rule that they hold.
+# The sections of YAML settings whose rules have a selector, and the kinds of those rules.
 _SELECTIVE_SECTIONS = {
     "file_patterns": "file",
     "data_type_mappings": "data_type",
@@ -59,7 +59,7 @@ class Rules:
 
     @classmethod
     def from_yaml(cls, folder: str) -> Rules:
-        """Load column_mappings.yaml and location_mappings.yaml from a folder (needs PyYAML).
+        """Load the sections of all '.yaml' files in a local folder (needs PyYAML).
 
         Without the sections survey_mappings and survey_drops, the standard ones apply.
         """
@@ -68,9 +68,11 @@ class Rules:
         except ImportError as error:
             raise RuntimeError("reading YAML settings needs the package PyYAML") from error
 
-        sections = {}
-        for name in ("column_mappings.yaml", "location_mappings.yaml"):
-            sections |= yaml.safe_load((Path(folder) / name).read_text(encoding="utf-8")) or {}
+        files, sections = sorted(Path(folder).glob("*.yaml")), {}
+        if not files:
+            raise FileNotFoundError(f"no '.yaml' file in {folder}")
+        for file in files:
+            sections |= yaml.safe_load(file.read_text(encoding="utf-8")) or {}
         return cls._from_sections(sections)
 
     @classmethod

@@ -46,6 +46,18 @@ def start(
     )
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregation
+    merges copies before the shuffle. In a stream the current time is that of the batch, also
+    on a replay, so a row is new if it was seen at only one time.
+    """
+    seen = stream.withColumn("_batch_time", F.current_timestamp())
+    times = seen.groupBy(*stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _new"))
+    return times.where("_new").drop("_new")
+
+
 def running_totals(
     name: str, increments: DataFrame, keys: Sequence[str], workspace: Workspace, **merges: Column
 ) -> Output:

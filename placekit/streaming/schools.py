@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from placekit.functions.checks import coordinate_status
+from placekit.functions.places import LEVELS
 from placekit.functions.text import blank_if_null
-from placekit.operators.coordinates import check_coordinates
 from placekit.operators.enrolment import subtotal_fails
+from placekit.operators.frames import checkpoint
 from placekit.operators.places import clean_places
 from placekit.plans.workspace import Workspace
 from placekit.plans.yearly import code_school_rows
 from placekit.sources.store import Output, Written
-from placekit.streaming.runner import running_totals, start, utc_date
+from placekit.streaming.runner import first_arrivals, running_totals, start, utc_date
 
 LIVE_ENROLMENT = "live/enrolment"
 ENROLMENT_TOTALS = "live/enrolment_totals"
@@ -62,32 +64,24 @@ def monitor_survey(
     """Keep daily counts of submissions and coordinate problems per district.
 
     There is no watermark, because a copy counts once and a late submission counts on its
-    own day however late either comes. The state holds one id per submission.
+    own day however late either comes. The state holds one small row per submission.
     """
-    checked = check_coordinates(
-        clean_places(submissions.drop("subcounty", "parish", "village"), workspace.rules),
-        "latitude",
-        "longitude",
+    keys = ["survey_day", "district"]
+    described = clean_places(submissions.drop(*LEVELS[1:]), workspace.rules).select(
         "submission_id",
-        "submitted_at",
-        "district",
+        utc_date("submitted_at").alias("survey_day"),
+        blank_if_null("district").alias("district"),
+        coordinate_status("latitude", "longitude").alias("status"),
         "total_learners",
     )
-    progress = (
-        checked.dropDuplicates(["submission_id"])
-        .groupBy(
-            utc_date("submitted_at").alias("survey_day"),
-            blank_if_null("district").alias("district"),
-        )
-        .agg(
+
+    def outputs(arrived: DataFrame) -> list[Output]:
+        increments = arrived.groupBy(*keys).agg(
             F.expr("count(*) AS submissions"),
             F.expr("count_if(status = 'missing') AS missing_coordinates"),
             F.expr("count_if(status IN ('bad_format', 'outside')) AS invalid_coordinates"),
             F.expr("sum(coalesce(total_learners, 0)) AS learners"),
         )
-    )
-
-    def outputs(changed: DataFrame) -> list[Output]:
-        return [Output(SURVEY_PROGRESS, changed, "parquet", key=("survey_day", "district"))]
+        return [running_totals(SURVEY_PROGRESS, checkpoint(increments), keys, workspace)]
 
-    return start("survey_progress", progress, workspace, outputs, every)
+    return start("survey_progress", first_arrivals(described), workspace, outputs, every)

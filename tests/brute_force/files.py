@@ -6,6 +6,17 @@ from statistics import mean
 from tests.brute_force import places
 from tests.brute_force import text as t
 
+# Wording that headers lose or shorten, and the keywords of each theme.
+PREFIXES = [
+    "Number of ", "Total number of ", "Does the ", "Is there ", "What is the ", "Where is the ",
+]
+SHORTENED = {
+    "Number": "num",
+    "Percentage": "pct",
+    "Available": "avail",
+    "Functional": "func",
+    "Infrastructure": "infra",
+}
 THEMES = {
     "health": "health medical clinic hospital hc facility centre center",
     "education": "school education learning university college",
@@ -85,14 +96,12 @@ def _theme(path, header):
 
 
 def _fallback(name):
-    prefixes = "Number of |Total number of |Does the |Is there |What is the |Where is the "
-    shortened = "Number:num Percentage:pct Available:avail Functional:func Infrastructure:infra"
-    for prefix in prefixes.split("|"):
+    for prefix in PREFIXES:
         name = name.removeprefix(prefix)
     for suffix in (" (Yes/No)", " available", " present"):
         name = name.removesuffix(suffix)
-    for pair in shortened.split():
-        name = name.replace(*pair.split(":"))
+    for long, short in SHORTENED.items():
+        name = name.replace(long, short)
     kept = "".join(c for c in name if c.isalnum() or c == "_" or not t.words(c))
     return "_".join(t.words(kept.lower().replace("_", " "))) or "unknown_column"
 

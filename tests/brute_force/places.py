@@ -237,7 +237,7 @@ def place_abbreviations(data):
     taken = Counter()
     for level, name in dict.fromkeys(pair for pairs in mentions for pair in pairs if pair[1]):
         upper = name.upper()
-        clues = "TOWN COUNCIL|SUBCOUNTY|SUB COUNTY|WARD|PARISH|VILLAGE|CELL".split("|")
+        clues = ("TOWN COUNCIL", "SUBCOUNTY", "SUB COUNTY", "WARD", "PARISH", "VILLAGE", "CELL")
         clue = next((clue for clue in clues if clue in upper), "GENERIC")
         kind = {"SUB COUNTY": "SUBCOUNTY", "CELL": "VILLAGE"}.get(clue, clue.replace(" ", "_"))
         skipped = "TOWN COUNCIL SUBCOUNTY SUB COUNTY WARD PARISH VILLAGE CELL".split()

@@ -111,15 +111,22 @@ def bases(names):
     return tuple(None if name is None else rule(name) for rule, name in zip(rules, names))
 
 
+# What the school survey job deletes from each level's names, in order.
+QUALIFIERS = {
+    "district": [],
+    "subcounty": [
+        " Subcounty", " subcounty", " Sub County", " sub county", " TC", " tc", "TC ", "tc ", "Tc",
+        " SC", " sc", "SC ", "sc ", "Sc", "Subcounty ", "subcounty ", "Sub County ", "sub county ",
+        "TC", "tc", "SC", "sc",
+    ],
+    "parish": [" Parish", " parish", "Parish ", "parish ", "Parish", "parish"],
+    "village": [" Village", " village", "Village ", "village ", "Village", "village"],
+}
+
+
 def strip_qualifiers(text, level):
-    word = level.capitalize()
-    deleted = {
-        "district": "",
-        "subcounty": " Subcounty| subcounty| Sub County| sub county| TC| tc|TC |tc |Tc| SC| sc|SC |"
-        "sc |Sc|Subcounty |subcounty |Sub County |sub county |TC|tc|SC|sc",
-    }.get(level, f" {word}| {level}|{word} |{level} |{word}|{level}")
     name = camel(text) or ""
-    for part in deleted.split("|"):
+    for part in QUALIFIERS[level]:
         name = name.replace(part, "")
     return " ".join(words(name))
 
@@ -158,9 +165,8 @@ def name_slug(name):
         return "unknown"
     name = "".join(letter for letter in trim(name) if letter not in "'’\"`´.,;()[]{}")
     name = name.replace("&", "and")
-    for long in ("School", "Primary", "Secondary", "Junior", "Senior"):
-        short = {"Primary": "Prim", "Junior": "Jr", "Senior": "Sr"}.get(long, long[:3])
-        name = name.replace(short + " ", long + " ")
+    name = name.replace("Sch ", "School ").replace("Prim ", "Primary ")
+    name = name.replace("Sec ", "Secondary ").replace("Jr ", "Junior ").replace("Sr ", "Senior ")
     return slug(name)
 
 
@@ -182,7 +188,8 @@ def health_status(row):
 
 
 def edit_distance(one, other):
-    if abs(len(one) - len(other)) > 3:
+    """The edit distance if it is at most 3, else some larger number."""
+    if one == other or abs(len(one) - len(other)) > 3:
         return abs(len(one) - len(other))
     costs = list(range(len(other) + 1))
     for done, letter in enumerate(one, start=1):

@@ -184,10 +184,10 @@ def test_existing_documents_can_be_imported_and_exported(spark, tmp_path):
 
 def test_settings_load_from_yaml(tmp_path):
     pytest.importorskip("yaml")
-    (tmp_path / "column_mappings.yaml").write_text(
+    (tmp_path / "headers.yaml").write_text(
         'global_mappings: {"Area": district}\nfile_patterns: {"*water*": {"Site": name}}\n'
     )
-    (tmp_path / "location_mappings.yaml").write_text("district_mappings: {abo: [Abo City]}\n")
+    (tmp_path / "places.yaml").write_text("district_mappings: {abo: [Abo City]}\n")
     rules = Rules.from_yaml(tmp_path)
     assert rules.entries[:2] == (
         Rule("global", "", "Area", "district"), Rule("file", "water", "Site", "name")
