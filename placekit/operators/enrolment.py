@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placekit.functions.checks import adds_up, any_value, row_sum
 from placekit.functions.facilities import facility_id
 from placekit.functions.text import blank_if_missing, blank_if_null, camel_case, trim
-from placekit.operators.frames import checkpoint, compute_once, latest, union_all
+from placekit.operators.frames import checkpoint, compute_once, concurrently, latest, union_all
 from placekit.operators.location_codes import LocationCoder
 from placekit.operators.lookup import GROUP_ROWS, Summary
 from placekit.operators.ordering import over_groups, sum_before
@@ -117,6 +117,15 @@ def trends(current: DataFrame) -> DataFrame:
 
 def school_year_profiles(current: DataFrame, exams: DataFrame, rules: Rules) -> DataFrame:
     """Learners and exam results per school and year, ranked by pass rate within the district."""
+    sizes = current.groupBy(*SCHOOL_YEAR).agg(F.sum("learners").alias("learners"))
+    sizes, ranked = concurrently(
+        current.sparkSession, lambda: checkpoint(sizes), lambda: ranked_exams(exams, rules)
+    )
+    return sizes.join(ranked, SCHOOL_YEAR, "full")
+
+
+def ranked_exams(exams: DataFrame, rules: Rules) -> DataFrame:
+    """Each school's newest exam result per year, with its rank by pass rate in the district."""
     sittings = _school_years(
         exams,
         rules,
@@ -143,9 +152,7 @@ def school_year_profiles(current: DataFrame, exams: DataFrame, rules: Rules) ->
     ).selectExpr(
         "district", "year", "pass_rate", GROUP_ROWS, "if(rated > 0, better + 1, NULL) district_rank"
     )
-    ranked = Summary(ranks, ["district", "year", "pass_rate"]).onto(results)
-    learners = current.groupBy(*SCHOOL_YEAR).agg(F.sum("learners").alias("learners"))
-    return learners.join(ranked, SCHOOL_YEAR, "full")
+    return Summary(ranks, ["district", "year", "pass_rate"]).onto(results)
 
 
 def reconcile_counts(counts: DataFrame, current: DataFrame, rules: Rules) -> DataFrame:

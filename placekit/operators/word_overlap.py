@@ -39,7 +39,7 @@ def similar_pairs(names: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every similar pair within a scope once, the name seen earlier first."""
     postings = _postings(names, scope)
     pairs = _overlaps(_probes(postings, scope), postings, scope).where(
-        "array(size(ranked), one.first_row_id) < array(size(words), other.first_row_id)"
+        "array(own_size, one.first_row_id) < array(size(words), other.first_row_id)"
     )
     ordered = pairs.selectExpr("*", "least(one, other) AS first", "greatest(one, other) AS second")
     return ordered.selectExpr(
@@ -57,9 +57,10 @@ def similar_pairs(names: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def resemblances(names: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Links between names (``one``, ``other``) that connect just what the similar pairs do.
 
-    A name that may lack one word is replaced by its sets of all other words, and each
-    distinct set is looked up once, for the first name that has it. So names that all
-    resemble each other are linked in a star. A name can be linked to itself.
+    Words that no other name has are left out. A name that may lack one more is replaced by
+    its sets of all other words, and each distinct set is looked up once, for the first name
+    that has it. So names that all resemble each other are linked in a star. A name can be
+    linked to itself.
 
     Over a scope, ``pair_ends`` adds up to twice the number of similar pairs.
     """
@@ -71,9 +72,7 @@ def resemblances(names: DataFrame, scope: Sequence[str]) -> DataFrame:
             (ranked, size(ranked) AS needed, 1 - size(ranked) AS weight)),
         array((ranked, needed, 1 AS weight))))"""
     probes = aggregate(
-        _probes(postings, scope)
-        .selectExpr(*scope, "one", "size(ranked) AS own_size", word_sets)
-        .where("ranked[size(ranked) - needed].frequency > 1"),
+        _probes(postings, scope).selectExpr(*scope, "one", "own_size", word_sets),
         [*scope, "ranked", "needed", "own_size"],
         F.min("one").alias("one"),
         F.sum("weight").alias("weight"),
@@ -87,37 +86,33 @@ def resemblances(names: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _postings(names: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """One row per name and word, with the number of names in the scope that have the word."""
+    """One row per name and word that others share, with the number of names that have it."""
     worded = compute_once(names, {"words": F.array_distinct(F.split("name", " "))})
     postings = worded.where("size(words) > 1").selectExpr(
         *scope, "struct(first_row_id, name, rows) AS other", "words", "explode(words) AS word"
     )
     frequency = F.count("*").alias("frequency")
     counted = with_group_values(postings, [*scope, "word"], frequency, min_rows=2)
-    return counted.fillna(1, ["frequency"])
+    return counted.where("frequency IS NOT NULL")
 
 
 def _probes(postings: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each name (``one``) with its words ``ranked`` rarest first, and the number ``needed``."""
-    return aggregate(
-        postings.withColumnRenamed("other", "one"),
-        [*scope, "one"],
+    """Each name (``one``) whose shared words, ``ranked`` rarest first, are the ``needed`` many."""
+    names = aggregate(
+        postings.selectExpr(*scope, "other AS one", "size(words) AS own_size", "frequency", "word"),
+        [*scope, "one", "own_size"],
         F.expr("sort_array(collect_list(struct(frequency, word))) AS ranked"),
-        F.expr("greatest(2, int((4 * count(*) + 4) div 5)) AS needed"),
+        F.expr("greatest(2, int((4 * own_size + 4) div 5)) AS needed"),
     )
+    return names.where("size(ranked) >= needed")
 
 
 def _overlaps(probes: DataFrame, postings: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each probe with each name that has ``needed`` of its ``ranked`` words, exactly once."""
     shards = F.ceil(F.col("frequency") / _NAMES_PER_SHARD)
-    lookups = (
-        probes.selectExpr("*", "inline(slice(ranked, 1, size(ranked) - needed + 1))")
-        .where("frequency > 1")
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    )
-    sharded = postings.where("frequency > 1").withColumn(
-        "shard", F.pmod(F.xxhash64("other.first_row_id"), shards)
-    )
+    prefixes = probes.selectExpr("*", "inline(slice(ranked, 1, size(ranked) - needed + 1))")
+    lookups = prefixes.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    sharded = postings.withColumn("shard", F.pmod(F.xxhash64("other.first_row_id"), shards))
     met = lookups.join(sharded.drop("frequency").hint("merge"), [*scope, "word", "shard"])
     met = compute_once(met, {"shared": F.array_intersect("ranked.word", "words")})
     # A pair can meet on several words; it counts only at the rarest one it shares.

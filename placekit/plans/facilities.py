@@ -194,8 +194,9 @@ def _load(
 
     def update_registers() -> list[Written]:
         # Published first, so that no stored row ever carries a code that the hierarchy lacks.
-        workspace.publish(hierarchy_output(nodes))
-        coded = code_survivors()
+        _, coded = concurrently(
+            workspace.spark, lambda: workspace.publish(hierarchy_output(nodes)), code_survivors
+        )
         updates = (partial(update_register, coded, theme) for theme in themes)
         return concurrently(workspace.spark, *updates)
 
