@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placekit.functions.text import quoted
 from placekit.operators.frames import measured
-from placekit.session import broadcast_bytes, task_rows
+from placekit.session import broadcast_bytes, shuffle_tasks, task_rows
 
 # The column of a summary that counts the rows of each key.
 GROUP_ROWS = "_group_rows"
@@ -28,12 +28,12 @@ class Summary:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        self.table, self._is_small, size = _measured_table(table, joined=F.sum(GROUP_ROWS))
+        self.table, self._join, size = _measured_table(table, joined=F.sum(GROUP_ROWS))
         self._rows_per_salt = max(task_rows(table.sparkSession), size["joined"] // _MAX_HOT_KEYS)
 
     def onto(self, rows: DataFrame) -> DataFrame:
         """Add to each row the columns of its key, or nulls. A null key is a key like any other."""
-        if self._is_small:
+        if self._join == "broadcast":
             return _left_join(rows, F.broadcast(self.table.drop(GROUP_ROWS)), self._keys)
         salts = f"greatest(ceil({GROUP_ROWS} / {self._rows_per_salt}), 1)"
         hot_keys = self.table.selectExpr(*self._keys, f"{salts} AS _salts").where("_salts > 1")
@@ -43,7 +43,7 @@ class Summary:
         copies = self.table.selectExpr(
             f"* EXCEPT ({GROUP_ROWS})", f"explode(sequence(0, {salts} - 1)) AS _salt"
         )
-        joined = _left_join(salted, copies.hint("merge"), [*self._keys, "_salt"])
+        joined = _left_join(salted, copies.hint(self._join), [*self._keys, "_salt"])
         return joined.drop("_salt", "_salts")
 
 
@@ -63,7 +63,7 @@ class Lookup:
     """A table with the columns ``key`` (unique) and ``value``, prepared for repeated use."""
 
     def __init__(self, table: DataFrame):
-        self._table, self._is_small, size = _measured_table(table.select("key", "value"))
+        self._table, self._join, size = _measured_table(table.select("key", "value"))
         self.entries: int = size["rows"]
 
     def probe(self, rows: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
@@ -72,12 +72,12 @@ class Lookup:
         With a large table only the distinct key combinations go through the joins, and
         the rows themselves are shuffled once.
         """
-        if self._is_small:
+        if self._join == "broadcast":
             return _probe(rows, keys, F.broadcast(self._table), into)
         keyed = rows.withColumn("_keys", F.expr(f"array({', '.join(keys)})"))
         wanted = keyed.groupBy("_keys").agg(F.count("*").alias(GROUP_ROWS))
         single_keys = [f"_keys[{at}]" for at in range(len(keys))]
-        found = _probe(wanted, single_keys, self._table.hint("merge"), into)
+        found = _probe(wanted, single_keys, self._table.hint(self._join), into)
         return Summary(found, ["_keys"]).onto(keyed).drop("_keys")
 
     def along_path(self, rows: DataFrame, path: str, depth: int, into: str) -> DataFrame:
@@ -87,12 +87,19 @@ class Lookup:
         return self.probe(rows, prefixes, into).withColumn(into, within_path)
 
 
-def _measured_table(table: DataFrame, **measures: Column) -> tuple[DataFrame, bool, dict]:
-    """Checkpoint a table and tell whether it is small enough to broadcast."""
+def _measured_table(table: DataFrame, **measures: Column) -> tuple[DataFrame, str, dict]:
+    """Checkpoint a table and choose the join for its size.
+
+    It is broadcast if all of it fits the limit, hashed per task if a task's share does, and
+    otherwise sorted, which can spill.
+    """
     overhead = _COLUMN_OVERHEAD * len(table.columns)
     total_bytes = F.expr(f"sum(octet_length(string(struct(*))) + {overhead})")
     table, size = measured(table, bytes=total_bytes, **measures)
-    return table, size["bytes"] <= broadcast_bytes(table.sparkSession), size
+    limit, tasks = broadcast_bytes(table.sparkSession), shuffle_tasks(table.sparkSession)
+    if size["bytes"] <= limit:
+        return table, "broadcast", size
+    return table, "shuffle_hash" if size["bytes"] <= limit * tasks else "merge", size
 
 
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The operators that avoid hot groups and all-pairs work still give the exact answer."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -12,6 +13,7 @@ from placekit.operators.edit_distance import close_spellings
 from placekit.operators.lookup import with_group_values
 from placekit.operators.nearest import nearest
 from placekit.operators.registers import appended, merge_fields
+from placekit.session import BROADCAST_BYTES
 from tests.brute_force import text as t
 from tests.brute_force.facilities import distance_km
 from tests.support import assert_same_rows
@@ -55,6 +57,20 @@ def test_no_task_gets_a_whole_hot_group(large_spark, operator):
     assert max(row["count"] for row in tasks.groupBy("task").count().collect()) < 500
 
 
+@pytest.mark.parametrize(
+    ("limit", "join"),
+    [(10**6, "BroadcastHashJoin"), (50_000, "ShuffledHashJoin"), (1000, "SortMergeJoin")],
+)
+def test_the_measured_size_decides_the_join(spark, capsys, limit, join):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, limit)
+    rows = session.range(3000).selectExpr("id AS row_id", "nullif(id % 1000, 0) AS key")
+    counted = with_group_values(rows, ["key"], F.count("*").alias("number"))
+    counted.explain()
+    assert re.search(r"\w+Join", capsys.readouterr().out)[0] == join
+    assert counted.where("number = 3").count() == 3000
+
+
 def test_components_of_long_chains_hubs_and_small_scopes(spark):
     chance = random.Random(4)
     chain = chance.sample(range(300), 300)
