@@ -72,9 +72,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--data-folder", default="/", help="record paths relative to this")
         return sub
 
-    command(
-        "folder", "route every file of a data folder to its job", _folder
-    ).add_argument("location")
+    sub = command("folder", "route every file of a data folder to its job", _folder)
+    sub.add_argument("location", help="the data folder")
     for name, (job, summary) in _FILE_JOBS.items():
         on_files(name, summary, _run_file_job).set_defaults(file_job=job)
     sub = on_files("trends", "process enrolment, exam and institution count files", _trends)

@@ -22,6 +22,7 @@ from placekit.functions.text import (
     comparison_form,
     contains_any,
     head_count,
+    text_array,
 )
 from placekit.operators.frames import compute_once, latest, map_columns
 from placekit.operators.ordering import following, group_size, over_groups, previous, rows_before
@@ -29,21 +30,21 @@ from placekit.operators.places import base_places, clean_places
 from placekit.sources.rules import Rules
 from placekit.sources.schemas import STAFF_COLUMNS
 
-# Header rules give staff counts this prefix, and yes-or-no answers that ending.
-_STAFF_PREFIX = "staff_"
-_ANSWER_ENDING = "_yn"
-
-
-def _counts_staff(name: str) -> bool:
-    renamed = name.startswith(_STAFF_PREFIX) and not name.endswith(_ANSWER_ENDING)
-    return renamed or name in STAFF_COLUMNS
+# The columns that count staff, under their own names and under those that header rules give.
+STAFF_COUNTS = (
+    *STAFF_COLUMNS,
+    "staff_lab_assistant", "staff_lab_technician", "staff_medical_officers",
+    "staff_nursing_assistants", "staff_clinical_officer", "staff_midwives",
+    "staff_nursing_officers", "staff_vht_chw", "staff_comprehensive_nurse",
+    "staff_enrolled_nurses", "staff_health_info",
+)
 
 
 def clean_fields(rows: DataFrame, except_for: Sequence[str] = ()) -> DataFrame:
     """Camel-case names, turn staff counts into whole numbers and blank missing text."""
     skipped = ("source_file", *except_for)
     texts = [name for name, kind in rows.dtypes if kind == "string" and name not in skipped]
-    staff = list(filter(_counts_staff, texts))
+    staff = [name for name in texts if name in STAFF_COUNTS]
     proper = [name for name in texts if name not in staff and holds_proper_names(name)]
     return map_columns(
         rows,
@@ -57,9 +58,8 @@ def clean_fields(rows: DataFrame, except_for: Sequence[str] = ()) -> DataFrame:
 
 def field_kind(name: Column) -> Column:
     """How :func:`clean_fields` treats a column whose name is data: 'staff', 'proper' or null."""
-    renamed = F.startswith(name, F.lit(_STAFF_PREFIX)) & ~F.endswith(name, F.lit(_ANSWER_ENDING))
     proper = contains_any(name, PROPER_NAME_MARKERS) & ~name.isin(*VERBATIM_COLUMNS)
-    return F.when(renamed | name.isin(*STAFF_COLUMNS), "staff").when(proper, "proper")
+    return F.when(F.array_contains(text_array(STAFF_COUNTS), name), "staff").when(proper, "proper")
 
 
 def clean_cell(kind: Column, cell: Column) -> Column:

@@ -79,6 +79,21 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def union_keeping_text(frames: Sequence[DataFrame]) -> DataFrame:
+    """:func:`union_all` in which a column that is text in any frame is text in all.
+
+    Typed tables and raw files can feed one data set. Spark would cast the files' text to the
+    tables' types, and fail on the first cell that does not fit.
+    """
+    texts = {name.lower() for frame in frames for name, kind in frame.dtypes if kind == "string"}
+
+    def as_text(frame: DataFrame) -> DataFrame:
+        typed = [name for name, kind in frame.dtypes if kind != "string" and name.lower() in texts]
+        return frame.withColumns({name: F.col(quoted(name)).cast("string") for name in typed})
+
+    return union_all([as_text(frame) for frame in frames]) if len(frames) > 1 else frames[0]
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimiser knows to be empty."""
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)

@@ -89,9 +89,8 @@ def extend(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
 def grown_districts(extended: DataFrame) -> DataFrame:
     """Of the nodes from :func:`extend`, all those in districts that have a new one."""
     nodes = checkpoint(extended.withColumn("district_no", F.get("position", 0)))
-    return with_group_values(
-        nodes, ["district_no"], F.bool_or("is_new").alias("grew")
-    ).where("grew")
+    marked = with_group_values(nodes, ["district_no"], F.bool_or("is_new").alias("grew"))
+    return marked.where("grew")
 
 
 def _anchors(stored: DataFrame) -> Lookup:

@@ -30,16 +30,9 @@ from placekit.operators.places import levels_of, named_levels
 
 def _known_places(nodes: DataFrame) -> DataFrame:
     """Each ``path`` of base names that rows can match, with the ``code`` of its last node."""
-    named = nodes.select(
-        "position",
-        "code",
-        *(
-            (
-                trim(F.get("names", at)) if level in QUALIFIED_LEVELS else F.get("names", at)
-            ).alias(level)
-            for at, level in enumerate(LEVELS)
-        ),
-    )
+    names = {level: F.get("names", at) for at, level in enumerate(LEVELS)}
+    trimmed = {level: trim(names[level]) for level in QUALIFIED_LEVELS}
+    named = nodes.select("position", "code", "names").withColumns(names | trimmed)
     paths = compute_once(named, {"path": F.slice(base_path(LEVELS), 1, F.size("position"))})
     # array_contains is null, and so drops the row, if a name is null.
     usable = paths.where("NOT array_contains(path, '')")

@@ -19,7 +19,7 @@ from placekit.functions.headers import COORDINATE_ROLES, ROLE_KEYWORDS
 from placekit.functions.places import LEVELS
 from placekit.functions.text import camel_case, mapped
 from placekit.operators import catalogue, facilities, quality, registers
-from placekit.operators.frames import checkpoint, compute_once, concurrently, union_all
+from placekit.operators.frames import checkpoint, compute_once, concurrently, union_keeping_text
 from placekit.operators.hierarchy_growth import extend
 from placekit.operators.location_codes import LocationCoder
 from placekit.operators.lookup import Summary
@@ -83,11 +83,11 @@ def load_health_facilities(
 ) -> DataFrame:
     """Run the job on health survey rows of one or all files; return the stored register."""
 
-    def entries(coded: DataFrame, theme: str) -> DataFrame:
+    def layout(coded: DataFrame, theme: str) -> DataFrame:
         return facilities.clean_fields(coded.selectExpr(*rows.columns, *_ADDED), except_for=_ADDED)
 
     prepared = _prepare_health_rows(of_file(rows, source_file), workspace.rules)
-    _, outputs = _load(prepared, ["health"], entries, workspace)
+    _, outputs = _Load(prepared, ["health"], layout, workspace).write()
     workspace.publish(*outputs)
     return read_register(workspace, "health")
 
@@ -99,7 +99,8 @@ def load_facility_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
         table = Tabulation(usable, group="thematic_area")
         themes = list(filter(table.is_used_by, THEMES))
         records = _prepare_records(table, workspace.rules)
-        reports, outputs = _load(records, themes, partial(table.widen, after=_ADDED), workspace)
+        layout = partial(table.widen, after=_ADDED)
+        reports, outputs = _Load(records, themes, layout, workspace).write()
         register = mapped("thematic_area", {theme: register_name(theme) for theme in THEMES})
         facts = ("source_file", "data_type", "thematic_area", "valid_coordinates", "facilities")
         return BatchResult(outputs, reports.select(*facts, register.alias("register_name")))
@@ -156,64 +157,81 @@ def _with_entry(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_entry", F.expr("coalesce(facility_id, 'file:' || source_file)"))
 
 
-def _load(
-    prepared: DataFrame,
-    themes: Sequence[str],
-    entries: Callable[[DataFrame, str], DataFrame],
-    workspace: Workspace,
-) -> tuple[DataFrame, list[Written]]:
-    """The reports and outputs of the job. ``entries`` lays rows out for a theme's register.
+class _Load:
+    """One run of the job on prepared rows. ``layout`` shapes rows for a theme's register.
 
     All decisions are made on a few columns. The others are read once, to be stored.
     """
-    rows = checkpoint(_with_entry(prepared.select(*_CHECKED, "facility_id")))
-    stored = {theme: read_register(workspace, theme) for theme in themes}
-    stored = {theme: _with_entry(found) for theme, found in stored.items() if found is not None}
 
-    def plan_upsert() -> tuple[Summary, registers.Upsert]:
-        order = registers.file_order(rows)
-        return order, registers.Upsert(order.onto(rows), list(stored.values()), _UPSERT_KEY)
-
-    nodes, (order, upsert), checks = concurrently(
-        workspace.spark,
-        lambda: checkpoint(extend(workspace.nodes(), rows)),
-        plan_upsert,
-        lambda: quality.FacilityChecks(workspace.validator().check(rows)),
-    )
+    def __init__(
+        self,
+        prepared: DataFrame,
+        themes: Sequence[str],
+        layout: Callable[[DataFrame, str], DataFrame],
+        workspace: Workspace,
+    ):
+        self._prepared = _with_entry(prepared)
+        self._themes = themes
+        self._layout = layout
+        self._workspace = workspace
+        self._rows = checkpoint(self._prepared.select(*_CHECKED, "facility_id", "_entry"))
+        self._stored = {
+            theme: _with_entry(register)
+            for theme in themes
+            if (register := read_register(workspace, theme)) is not None
+        }
+        self._nodes, (self._order, self._upsert), self._checks = concurrently(
+            workspace.spark,
+            lambda: checkpoint(extend(workspace.nodes(), self._rows)),
+            self._plan_upsert,
+            lambda: quality.FacilityChecks(workspace.validator().check(self._rows)),
+        )
 
-    def code_survivors() -> DataFrame:
-        survivors = upsert.mark(order.onto(_with_entry(prepared))).where("_survives")
-        coded = LocationCoder(nodes).assign(survivors)
-        return checkpoint(coded) if len(themes) > 1 else coded
-
-    def update_register(coded: DataFrame, theme: str) -> Written:
-        parts = [entries(coded.where(f"thematic_area = '{theme}'"), theme)]
-        if theme in stored:
-            parts.insert(0, upsert.untouched(stored[theme]).drop("_entry"))
-        return workspace.write(register_output(union_all(parts), theme))
-
-    def update_registers() -> list[Written]:
-        # Published first, so that no stored row ever carries a code that the hierarchy lacks.
-        _, coded = concurrently(
-            workspace.spark, lambda: workspace.publish(hierarchy_output(nodes)), code_survivors
+    def write(self) -> tuple[DataFrame, list[Written]]:
+        """Publish the hierarchy. Return the reports, and the other outputs ready to publish."""
+        updated, (reports, reported), issues = concurrently(
+            self._workspace.spark, self._write_registers, self._write_reports, self._write_issues
         )
-        updates = (partial(update_register, coded, theme) for theme in themes)
-        return concurrently(workspace.spark, *updates)
-
-    def report() -> tuple[DataFrame, Written]:
-        marked = upsert.mark(order.onto(rows))
-        changes = marked.groupBy("source_file").agg(
-            F.expr("count_if(NOT _is_update) AS new_records"),
-            F.expr("count_if(_is_update) AS updated_records"),
-            F.expr("count(DISTINCT facility_id) AS facilities"),
+        return reports, [*updated, reported, issues]
+
+    def _plan_upsert(self) -> tuple[Summary, registers.Upsert]:
+        order = registers.file_order(self._rows)
+        stored = list(self._stored.values())
+        return order, registers.Upsert(order.onto(self._rows), stored, _UPSERT_KEY)
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return self._upsert.mark(self._order.onto(rows))
+
+    def _write_registers(self) -> list[Written]:
+        # The hierarchy goes first, so that no stored row ever carries a code that it lacks.
+        publish_hierarchy = partial(self._workspace.publish, hierarchy_output(self._nodes))
+        _, coded = concurrently(self._workspace.spark, publish_hierarchy, self._code_survivors)
+        updates = (partial(self._write_register, coded, theme) for theme in self._themes)
+        return concurrently(self._workspace.spark, *updates)
+
+    def _code_survivors(self) -> DataFrame:
+        coded = LocationCoder(self._nodes).assign(self._marked(self._prepared).where("_survives"))
+        return checkpoint(coded) if len(self._themes) > 1 else coded
+
+    def _write_register(self, coded: DataFrame, theme: str) -> Written:
+        register = self._layout(coded.where(F.col("thematic_area") == theme), theme)
+        if theme in self._stored:
+            kept = self._upsert.untouched(self._stored[theme]).drop("_entry")
+            register = union_keeping_text([kept, register])
+        return self._workspace.write(register_output(register, theme))
+
+    def _write_reports(self) -> tuple[DataFrame, Written]:
+        changes = (
+            self._marked(self._rows)
+            .groupBy("source_file")
+            .agg(
+                F.expr("count_if(NOT _is_update) AS new_records"),
+                F.expr("count_if(_is_update) AS updated_records"),
+                F.expr("count(DISTINCT facility_id) AS facilities"),
+            )
         )
-        reports = checkpoint(checks.reports().join(changes, "source_file"))
-        return reports, workspace.write(quality_output(reports, workspace))
+        reports = checkpoint(self._checks.reports().join(changes, "source_file"))
+        return reports, self._workspace.write(quality_output(reports, self._workspace))
 
-    updated, (reports, reported), issues = concurrently(
-        workspace.spark,
-        update_registers,
-        report,
-        lambda: workspace.write(findings_output("facility_issues", checks.issues())),
-    )
-    return reports, [*updated, reported, issues]
+    def _write_issues(self) -> Written:
+        return self._workspace.write(findings_output("facility_issues", self._checks.issues()))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placekit.operators.frames import concurrently, union_all
+from placekit.operators.frames import concurrently, union_keeping_text
 from placekit.operators.lookup import with_group_values
 from placekit.sources.filesystem import FileSystem
 from placekit.sources.formats import read_files, write_files
@@ -133,7 +133,7 @@ class Store:
             return _newest_per_key([self._load([part]) for part in parts], key)
         # Spark scans alike folders together, unless they have partition folders inside.
         alike = groupby(parts, lambda part: part if part["partition_by"] else part | {"folder": ""})
-        return union_all([self._load(list(run)) for _, run in alike])
+        return union_keeping_text([self._load(list(run)) for _, run in alike])
 
     def _load(self, parts: list[dict]) -> DataFrame:
         folders = [f"{self.root}/{part['folder']}" for part in parts]
@@ -142,6 +142,8 @@ class Store:
 
 
 def _newest_per_key(parts: list[DataFrame], key: list[str] | tuple[str, ...]) -> DataFrame:
-    rows = union_all([part.withColumn("_part", F.lit(no)) for no, part in enumerate(parts)])
+    rows = union_keeping_text(
+        [part.withColumn("_part", F.lit(no)) for no, part in enumerate(parts)]
+    )
     rows = with_group_values(rows, key, F.max("_part").alias("_newest"))
     return rows.where("_part = _newest").drop("_part", "_newest")

@@ -19,8 +19,8 @@ abo,lek subcounty,tuk HC II,,Yes,2.5,0.5,32.5
 Abo,Lek TC,Mir Clinic,No,,two,0,0
 """,
     "raw/facilities/health/b_health_facilities.csv": """\
-district,subcounty,facility_name,beds
-Abo,Lek TC,MIR CLINIC,4
+district,subcounty,facility_name,beds,Staff housing
+Abo,Lek TC,MIR CLINIC,4,Yes
 """,
     "raw/facilities/health/broken.csv": 'District,Name\nAbo,"never closed\n',
     "raw/facilities/water/wells.csv": "District,Depth\nAbo,12\nAbo,12\n",
@@ -102,6 +102,8 @@ def test_registers_unite_columns_and_keep_the_latest_file(workspace):
         ("mir-clinic_lek-tc", "MIR Clinic", None, None, "4", "D01S02"),
         ("tuk-hc-ii_lek-subcounty", "Tuk HC II", "Yes", "2", None, "D01S01"),
     ]
+    housing = facilities.read_register(workspace, "health").select("staff_housing")
+    assert rows_of(housing) == [("Yes",), (None,)]
     columns = ("facility_id", "institution_type", "boys_count", "location_code")
     assert rows_of(workspace.school_register().select(*columns)) == [
         ("abo-primary-school_lek", "Primary", "40", "D01S01"),
@@ -177,9 +179,8 @@ def test_existing_documents_can_be_imported_and_exported(spark, tmp_path):
     assert rows_of(workspace.master()) == [
         (1, "Abo", None, "Mir", None), (2, "Kel", None, None, None)
     ]
-    assert rows_of(
-        workspace.school_register().select("row_id", "facility_id", "parish")
-    ) == [(1, "007", None)]
+    register = workspace.school_register().select("row_id", "facility_id", "parish")
+    assert rows_of(register) == [(1, "007", None)]
 
 
 def test_settings_load_from_yaml(tmp_path):

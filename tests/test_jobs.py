@@ -192,7 +192,6 @@ def test_an_unreadable_hierarchy_counts_as_absent(spark, tmp_path, tables, small
     )
 
     assert workspace.tree() is not None
-    (
-        Path(workspace.folders(HIERARCHY)[0]) / "part-damaged.json"
-    ).write_text('{"district_no": 1, "id')
+    damaged = Path(workspace.folders(HIERARCHY)[0]) / "part-damaged.json"
+    damaged.write_text('{"district_no": 1, "id')
     assert workspace.tree() is None

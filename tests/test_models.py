@@ -36,9 +36,8 @@ def test_pair_score_ignores_own_verdicts_and_order(spark, awkward):
         row["pair_id"]: {row["left_row_id"], row["right_row_id"]}
         for row in awkward.duplicate_labels
     }
-    recurring = Counter(
-        frozenset(ids) for ids in ends.values() if ids <= known
-    ).most_common(1)[0][0]
+    listings = Counter(frozenset(ids) for ids in ends.values() if ids <= known)
+    recurring = max(listings, key=listings.get)
     chosen = [pair_id for pair_id, ids in ends.items() if ids == recurring]
     flipped = F.when(F.col("pair_id").isin(chosen), ~F.coalesce("same_facility", F.lit(False)))
     changed = pairs.toDF("pair_id", "right_row_id", "left_row_id", "same_facility").withColumn(
@@ -95,9 +94,8 @@ def test_an_estimate_does_not_depend_on_its_own_figure(spark):
 
     def estimate(learners):
         own = ("Abo", "school-3", 2023, "boys", learners)
-        return impute(
-            spark.createDataFrame([own, *others], CURRENT)
-        ).where("year = 2023").first()[-1]
+        current = spark.createDataFrame([own, *others], CURRENT)
+        return impute(current).where("year = 2023").first().estimate
 
     assert estimate(60) == estimate(6000) == estimate(None) == pytest.approx(64, rel=0.2)
 

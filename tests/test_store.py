@@ -82,3 +82,10 @@ def test_appended_outputs_unite_their_columns(spark, tmp_path):
     for batch in (rows, rows, rows.withColumn("extra", F.lit("x"))):
         store.publish(Output("log", batch, append=True))
     assert rows_of(store.read("log")) == [("a", 1, "x"), ("a", 1, None), ("a", 1, None)]
+
+
+def test_a_column_that_is_text_in_one_part_is_read_as_text(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for batch in (pairs(spark, ("a", 30)), pairs(spark, ("b", "'about 30'"))):
+        store.publish(Output("one", batch, key=("key",)))
+    assert rows_of(store.read("one")) == [("a", "30"), ("b", "about 30")]
