@@ -114,6 +114,8 @@ ROWS = {
     "location_master": 25,
 }
 
+# Headers that mean something to Spark's SQL or collide once case is ignored.
+HOSTILE = "|*|.|`| |${env:HOME}|old|new|I|\N{LATIN SMALL LETTER DOTLESS I}|\N{KELVIN SIGN}|k|a--b"
 HEADERS = {
     "raw/facilities/health/{}_health_facilities.csv": (
         "District|Subcounty/Towncouncil|Parish Name/ Ward|Village name/ cell|"
@@ -129,11 +131,11 @@ HEADERS = {
         "District name|Sub county|Parish|Name of the school|Name of the school|School type|"
         "School photo|_Geo location of the school_latitude|_Geo location of the school_altitude|"
         "Total number of learners|Pupils per stall\n(average)|Odd.one|odd.ONE|_batch|Latitude|"
-        "Facility_ID|LOCATION_CODE|status|action|County|position"
+        "Facility_ID|LOCATION_CODE|status|action|County|position" + HOSTILE
     ),
     "raw/trends/{}_primary_enrolment.csv": (
         "district|county|subcounty|parish|school_name|ownership|year|P1|p1|subtotal|total|"
-        "job|Year||cells"
+        "job|Year||cells" + HOSTILE
     ),
     "raw/trends/{}_primary_secondary_enrollment_ple_analysis.csv": (
         "district|county|Subcounty|subcounty|School_name|school_name|ownership|year|s1"
@@ -148,7 +150,7 @@ HEADERS = {
     ),
     "processed/ple_analysis/{}_ple_analysis_cleaned.csv": (
         "district|District|subcounty|school_name|year|year|division_1|total|"
-        "source_file|file_records"
+        "source_file|file_records" + HOSTILE
     ),
 }
 CELL_POOLS = {

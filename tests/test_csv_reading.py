@@ -104,6 +104,11 @@ def test_a_table_unites_columns_and_infers_types_over_all_files(spark, tmp_path)
     ]
 
 
+def test_a_header_cannot_read_the_environment(spark, tmp_path):
+    write(tmp_path, {"1.csv": "${env:PATH}\nx\n"})
+    assert read_csv_table(spark, tmp_path).first()["$ {env:PATH}"] == "x"
+
+
 def test_rare_columns_beyond_the_limit_are_kept_as_json(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("placekit.operators.tabulate.MAX_COLUMNS", 1)
     write(tmp_path, {"1.csv": "rare,a\nx,1\n", "2.csv": "a\n2\n"})
