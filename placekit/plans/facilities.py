@@ -65,7 +65,7 @@ def register_output(rows: DataFrame, theme: str) -> Output:
 def quality_output(reports: DataFrame, workspace: Workspace) -> Output:
     """Quality reports, each named by its first row's district, the theme and the time."""
     prefix = report_prefix("first_district", "thematic_area")
-    return workspace.report_output("facility_quality", reports, prefix)
+    return workspace.report_output("facility_quality", reports, prefix, upserted="records")
 
 
 def check_health_rows(rows: DataFrame, workspace: Workspace) -> quality.FacilityChecks:

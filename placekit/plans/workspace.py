@@ -114,8 +114,22 @@ class Workspace(Store):
         """Cleaned rows as CSV that replace the job's earlier rows from the same files."""
         return self._per_file(f"cleaned/{job}", rows, "csv", ("source_file",), "source_file")
 
-    def report_output(self, name: str, reports: DataFrame, prefix: Text) -> Output:
-        """One JSON record per file, with the run's time and a name made of prefix and time."""
+    def report_output(
+        self, name: str, reports: DataFrame, prefix: Text, upserted: str | None = None
+    ) -> Output:
+        """One JSON record per file, with the run's time and a name made of prefix and time.
+
+        A stored report stands if this run found the same, so a rerun changes nothing. Of the
+        counts ``new_<upserted>`` and ``updated_<upserted>``, only something new is a change.
+        """
+        stored = self.read(f"reports/{name}")
+        if stored is not None:
+            counts = (f"new_{upserted}", f"updated_{upserted}")
+            findings = (column for column in reports.columns if column not in counts)
+            same = [f"this.{column} <=> stored.{column}" for column in findings]
+            same += [f"this.{counts[0]} = 0"] if upserted else []
+            unchanged = F.expr(" AND ".join(same))
+            reports = reports.alias("this").join(stored.alias("stored"), unchanged, "left_anti")
         now = datetime.now(UTC)
         stamped = reports.withColumns(
             {

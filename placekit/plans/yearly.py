@@ -85,7 +85,7 @@ class SchoolRun:
 
 def processing_output(reports: DataFrame, workspace: Workspace) -> Output:
     """Processing reports as JSON, each named by its prefix and the run's time."""
-    return workspace.report_output("processing", reports, "report_prefix")
+    return workspace.report_output("processing", reports, "report_prefix", upserted="schools")
 
 
 def upsert_schools(

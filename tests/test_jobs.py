@@ -64,18 +64,19 @@ def test_facility_files_loaded_in_two_runs_equal_one_run(tables, reopen, small):
 
     assert rows_of(facilities.load_health_facilities(rows, reopen())) == register
     assert_same_rows(describe(reopen().nodes()), hierarchy)
+    assert_same_rows(reopen().read("reports/facility_quality"), reports)
 
 
 def test_exam_job_survives_a_stop_and_a_rerun(tables, reopen, small):
     def run(workspace):
         yearly.process_school_rows(schools.EXAM, tables.read("exam_results"), workspace)
-        names = (SCHOOL_REGISTER, "cleaned/exam", yearly.COMBINED_EXAMS)
+        names = (SCHOOL_REGISTER, "cleaned/exam", yearly.COMBINED_EXAMS, "reports/processing")
         return [rows_of(reopen().read(name)) for name in names]
 
     with pytest.raises(Stopped):
         run(stop_before_publishing(reopen()))
     assert reopen().names() == []
-    register, cleaned, combined = first = run(reopen())
+    register, cleaned, combined, _ = first = run(reopen())
     assert len(cleaned) == len(combined) == len(list(expected_schools.process_exam_results(small)))
     assert len({row[0] for row in register}) == len(register) > len(small.education_facilities)
     assert run(reopen()) == first
@@ -115,6 +116,11 @@ def test_rows_and_reports_can_get_a_folder_per_file(tables, reopen):
         )
         assert folder.endswith(report["report_name"][-35:])
 
+    stored, again = rows_of(workspace.read("reports/institutions")), reopen(folder_per_file=True)
+    rerun = yearly.process_institution_counts(tables.read("institution_counts"), again)
+    assert rows_of(rerun) == rows_of(cleaned)
+    assert rows_of(again.read("reports/institutions")) == stored
+
 
 def test_survey_job_stores_all_answers_and_teaches_the_hierarchy(tables, reopen, small):
     merged = school_surveys.merge_submissions(tables.read("school_surveys"), reopen())
