@@ -15,12 +15,14 @@ FACILITY_LEVELS = ("CLINIC", "HCII", "HCIII", "HCIV", "HOSPITAL")
 
 
 def _answer_bin(text: Column) -> Column:
-    return mapped(F.lower(trim(text)), {"no": "0", "yes": "1"}).cast("int")
+    answers = {"no": 0, "yes": 1}
+    as_usual = (F.when(text == answer.capitalize(), value) for answer, value in answers.items())
+    any_form = (F.when(F.lower(trim(text)) == answer, value) for answer, value in answers.items())
+    return F.coalesce(*as_usual, *any_form)
 
 
-def _staff_bin(text: Column) -> Column:
+def _staff_bin(count: Column) -> Column:
     """Small counts get a bin each, and larger ones share bins of growing width."""
-    count = number(text)
     return F.when(count >= 0, F.least(F.log1p(count) * 3, F.lit(BINS - 1)).cast("int"))
 
 
@@ -29,7 +31,7 @@ def predict_levels(rows: DataFrame) -> DataFrame:
     stated = mapped(facility_level("health_center_level"), {name: name for name in FACILITY_LEVELS})
     bins = F.concat(
         F.transform(F.array(*SERVICE_COLUMNS), _answer_bin),
-        F.transform(F.array(*STAFF_COLUMNS), _staff_bin),
+        F.transform(F.transform(F.array(*STAFF_COLUMNS), lambda text: number(text)), _staff_bin),
     )
     levels = F.lit(list(FACILITY_LEVELS))
     votes = F.transform(levels, lambda level: F.equal_null(level, "stated_level").cast("int"))

@@ -40,22 +40,17 @@ def level_letter(depth: Column) -> Column:
     return F.substr(F.lit(LEVEL_LETTERS), depth, F.lit(1))
 
 
-def node_id(slugs: Text) -> Column:
-    """The id for the slugs from the district down, such as 'p-abo-lek-mir'."""
-    letter = F.substr(F.lit(LEVEL_LETTERS.lower()), F.size(slugs), F.lit(1))
-    return F.concat_ws("-", letter, slugs)
+@built_once
+def standard_id(names: Text) -> Column:
+    """The id for the names from the district down, such as 'p-abo-lek-mir'; null counts as ''."""
+    slugs = F.transform(names, lambda name: blank_if_null(slug(name)))
+    return F.concat_ws("-", F.lower(level_letter(F.size(names))), slugs)
 
 
 @built_once
 def standard_ids(names: Text) -> Column:
-    """The ids that a path of names should have; a null name counts as ''."""
-    # Wrapping the slugs in a one-element array computes them once for all levels.
-    slugs = F.array(F.transform(names, lambda name: slug(blank_if_null(name))))
-    return F.flatten(
-        F.transform(
-            slugs, lambda path: F.transform(path, lambda _, at: node_id(F.slice(path, 1, at + 1)))
-        )
-    )
+    """The :func:`standard_id` of a node and of each of its ancestors."""
+    return F.transform(names, lambda _, at: standard_id(F.slice(names, 1, at + 1)))
 
 
 def flatten(tree: DataFrame) -> DataFrame:

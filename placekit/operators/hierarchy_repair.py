@@ -15,6 +15,7 @@ from placekit.operators.hierarchy import (
     above,
     level_letter,
     own,
+    standard_id,
     standard_ids,
 )
 from placekit.operators.lookup import Lookup, with_group_values
@@ -70,7 +71,7 @@ def audit_codes(nodes: DataFrame) -> DataFrame:
             "no_code": ~has_code,
             "code_reused": has_code & (F.col("_holders") > 1),
             "code_outside_parent": has_code & (parent_code != "") & ~extends_parent,
-            "id_not_standard": ~F.equal_null(own("ids"), own(standard_ids("names"))),
+            "id_not_standard": ~F.equal_null(own("ids"), standard_id("names")),
         }
     )
     return counted.withColumn("issue", F.explode(issues)).drop("_holders")

@@ -1,8 +1,8 @@
 """Finding each file's percentage columns, and the values in them that are none.
 
 The checks read the array ``_measures``, which holds a row's every column that may be a
-percentage: its ``column_name``, whether it ``is_numeric``, and its value as a ``figure`` or
-as ``text``. So they serve typed tables and raw files alike.
+percentage: its ``column_name``, whether it ``is_numeric`` and by name ``is_share``, and its
+value as a ``figure`` or as ``text``. So they serve typed tables and raw files alike.
 """
 
 from __future__ import annotations
@@ -22,38 +22,38 @@ SHARE_MARKERS = (*PERCENTAGE_MARKERS, "share")
 PROBED_VALUES = 10
 PROBE_PERCENT = 80
 
-_MEASURES = "array<struct<column_name string, is_numeric boolean, figure double, text string>>"
+_MEASURES = """array<struct<
+    column_name string, is_numeric boolean, is_share boolean, figure double, text string>>"""
 
 
 def with_measures(rows: DataFrame) -> DataFrame:
     """Add ``_measures`` to a typed table: its numbers, and texts that are named like shares."""
-    numeric = figure_columns(rows)
-    entries = [
-        f"({sql_text(name)}, true, double({quoted(name)}), string(NULL))"
-        if name in numeric
-        else f"({sql_text(name)}, false, double(NULL), string({quoted(name)}))"
-        for name in rows.columns
-        if name in numeric or any(marker in name.lower() for marker in SHARE_MARKERS)
-    ]
+    numeric, entries = figure_columns(rows), []
+    for name in rows.columns:
+        is_share = any(marker in name.lower() for marker in SHARE_MARKERS)
+        if name in numeric:
+            entries.append(f"({sql_text(name)}, true, {is_share}, double({quoted(name)}), NULL)")
+        elif is_share:
+            entries.append(f"({sql_text(name)}, false, true, NULL, string({quoted(name)}))")
     return rows.withColumn("_measures", F.expr(f"array({', '.join(entries)})").cast(_MEASURES))
 
 
 def with_record_measures(records: DataFrame) -> DataFrame:
     """Add ``_measures`` to raw records with ``header``, ``cells`` and per-column ``is_numeric``."""
-    columns = F.expr("transform(header, (name, at) -> (name, is_numeric[at], NULL, cells[at]))")
-    measures = F.filter(columns.cast(_MEASURES), lambda one: one["is_numeric"] | _is_share(one))
-    return records.withColumn("_measures", measures)
 
+    def measure(name: Column, at: Column) -> Column:
+        is_share = contains_any(F.lower(name), SHARE_MARKERS)
+        return F.struct(name, F.get("is_numeric", at), is_share, F.lit(None), F.get("cells", at))
 
-def _is_share(measure: Column) -> Column:
-    return contains_any(F.lower(measure["column_name"]), SHARE_MARKERS)
+    columns = F.transform("header", measure).cast(_MEASURES)
+    return records.withColumn("_measures", F.filter(columns, lambda m: m.is_numeric | m.is_share))
 
 
 def all_shares_valid() -> Column:
     """Whether none of a row's columns that are named like shares has a bad value; never null."""
 
-    def strays(one: Column) -> Column:
-        return _is_share(one) & (percentage_status(one["figure"], one["text"]) != "valid")
+    def strays(measure: Column) -> Column:
+        return measure.is_share & (percentage_status(measure.figure, measure.text) != "valid")
 
     return F.size(F.filter("_measures", strays)) == 0
 

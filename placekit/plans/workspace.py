@@ -73,7 +73,8 @@ class Workspace(Store):
         """The nested hierarchy, or None if it is absent or unreadable."""
         stored = self.read(HIERARCHY)
         if stored is None:
-            return self._seed_table("location_hierarchy")
+            table = "location_hierarchy"
+            return self.seed.spread(table) if self._is_seeded(table) else None
         # Damage is told from the data, never from an exception: a lost executor must not
         # pass for an unreadable hierarchy.
         stored, size = measured(stored, damaged=F.count_if(F.isnull("district_no")))
@@ -157,14 +158,15 @@ class Workspace(Store):
         rows = rows.repartitionByRange(shuffle_tasks(self.spark), *order)
         return Output(name, rows, file_format, key, partition_by=("file_folder",))
 
-    def _seed_table(self, table: str) -> DataFrame | None:
-        return self.seed.optional(table) if self.seed else None
+    def _is_seeded(self, table: str) -> bool:
+        return self.seed is not None and self.seed.is_readable(table)
 
     def _state(self, name: str, table: str) -> DataFrame:
-        rows = self.read(name)
-        if rows is None:
-            rows = self._seed_table(table)
-        return empty_frame(self.spark, SCHEMAS[table]) if rows is None else rows
+        if name in self.names():
+            return self.read(name)
+        if self._is_seeded(table):
+            return self.seed.read(table)
+        return empty_frame(self.spark, SCHEMAS[table])
 
 
 def of_file(rows: DataFrame, source_file: str | None) -> DataFrame:

@@ -16,7 +16,7 @@ from placekit.sources.tables import Tables
 
 
 def _stored_nodes(tables: Tables) -> DataFrame:
-    return flatten(tables.read("location_hierarchy"))
+    return flatten(tables.spread("location_hierarchy"))
 
 
 def _facility_places(tables: Tables) -> DataFrame:

@@ -72,7 +72,7 @@ def location_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_location_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names at which hierarchy lookups break off, each with a suggested correction."""
     tables = Tables(spark, data_dir)
-    nodes = flatten(tables.read("location_hierarchy"))
+    nodes = flatten(tables.spread("location_hierarchy"))
     return location_codes.unmatched_places(_cleaned_places(tables), nodes)
 
 

@@ -50,16 +50,16 @@ class Tables:
         """Columns of the school questionnaires, with rows that were exported twice taken once."""
         return self.read("school_surveys").select("submission_id", *columns).distinct()
 
-    def optional(self, name: str) -> DataFrame | None:
-        """Read a table of stored state, or return None if it is absent or unreadable."""
+    def is_readable(self, name: str) -> bool:
+        """Whether a table is there and is Parquet."""
         try:
             self.spark.read.option("ignoreCorruptFiles", True).parquet(self.path(name))
         except AnalysisException as error:
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
             log.warning("%s is absent or unreadable", self.path(name))
-            return None
-        return self.read(name)
+            return False
+        return True
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they appear, with its declared schema."""
@@ -79,12 +79,12 @@ class Tables:
         files = FileSystem(self.spark, self.folder)
         sizes = files.file_sizes(self.path(name), at_most=_FEW_FILES)
         tasks = min(cores, sum(sizes.values()) // _WORTH_A_TASK_BYTES)
-        if tasks < 2 or len(sizes) == _FEW_FILES:
+        if tasks <= 2 or len(sizes) == _FEW_FILES:
             return rows
         splits = sum(
             min(files.row_groups(path), 1 + size // _SMALLEST_SPLIT_BYTES)
             for path, size in sizes.items()
         )
-        if tasks < 2 * splits:
+        if tasks <= 2 * splits:
             return rows
         return rows.repartition(tasks, F.shiftright(rows.columns[0], 5))
