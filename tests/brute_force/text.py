@@ -189,8 +189,10 @@ def health_status(row):
 
 def edit_distance(one, other):
     """The edit distance if it is at most 3, else some larger number."""
-    if one == other or abs(len(one) - len(other)) > 3:
+    if abs(len(one) - len(other)) > 3:
         return abs(len(one) - len(other))
+    while one and other and one[-1] == other[-1]:
+        one, other = one[:-1], other[:-1]
     costs = list(range(len(other) + 1))
     for done, letter in enumerate(one, start=1):
         before, costs = costs, [done]
