@@ -119,7 +119,7 @@ class Store:
                 "notes": self.notes | (notes or {}),
                 "datasets": self._datasets | {done.name: done.entry for done in written},
             }
-            self._files.create_text(self._version_file(state["version"]), json.dumps(state))
+            self._files.create(self._version_file(state["version"]), json.dumps(state).encode())
             self.version, self.notes, self._datasets = state.values()
 
     def _version_file(self, version: int) -> str:
