@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listing_of(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan. The list stays in the JVM."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    texts = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, texts).toDF(), spark).toDF("uri")
 
 
 class FileSystem:
@@ -43,6 +52,10 @@ class FileSystem:
                 sizes[found] = size
         return sizes
 
+    def total_bytes(self, path: str) -> int:
+        """The size of all files at or under the path."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def row_groups(self, path: str) -> int:
         """The number of row groups of a Parquet file, which no reader can divide further."""
         parquet = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")

@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 
@@ -23,8 +24,11 @@ from placekit.operators.lookup import with_group_values
 from placekit.sources.filesystem import FileSystem
 from placekit.sources.formats import read_files, write_files
 
-# Beyond this many folders, the later ones of a keyed data set are folded into one.
-MAX_KEYED_PARTS = 16
+# The newest parts of a keyed data set are folded into one once there are this many of them,
+# and the oldest is no larger than the others together.
+FOLDED_PARTS = 4
+# A version lists so many parts of an appended data set, and names the version with those before.
+LISTED_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -81,43 +85,47 @@ class Store:
         """The folders that hold a data set's files, oldest first."""
         return [f"{self.root}/{part['folder']}" for part in self._parts(name)]
 
-    def read(self, name: str) -> DataFrame | None:
-        """A data set's current rows, or None if it was never published."""
+    def read(
+        self, name: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame | None:
+        """A data set's current rows, or None if it was never published.
+
+        ``only`` chooses rows by their key, before the parts of a keyed data set are merged.
+        """
         if name not in self._datasets:
             return None
-        return self._combine(self._parts(name), self._datasets[name]["key"])
+        return self._combine(self._parts(name), self._datasets[name]["key"], only)
 
     def write(self, output: Output | Written) -> Written:
         """Write an output's files ahead of :meth:`publish`, while other work goes on."""
         if isinstance(output, Written):
             return output
-        rows = output.rows
-        kept = self._parts(output.name) if output.key or output.append else []
-        if output.key and len(kept) >= MAX_KEYED_PARTS:
-            rows = _newest_per_key([*(self._load([part]) for part in kept[1:]), rows], output.key)
-            kept = kept[:1]
-        folder = f"{output.name}/v{self.version + 1}-{uuid.uuid4().hex[:8]}"
-        write_files(rows, f"{self.root}/{folder}", output.format, output.partition_by)
-        part = {
-            "folder": folder,
-            "format": output.format,
-            "partition_by": list(output.partition_by),
-            "schema": rows.schema.jsonValue(),
-        }
-        return Written(output.name, {"key": list(output.key), "parts": [*kept, part]})
+        entry = {"key": list(output.key), "parts": []}
+        if output.key:
+            entry["parts"] = self._folded(output)
+        elif output.append and (stored := self._datasets.get(output.name)):
+            is_full = len(stored["parts"]) >= LISTED_PARTS
+            entry |= {"earlier": self.version} if is_full else stored
+        return Written(output.name, entry | {"parts": [*entry["parts"], self._write_part(output)]})
 
     def reread(self, written: Written) -> DataFrame:
         """The rows just written, so that further outputs need not compute them again."""
         return self._load(written.entry["parts"][-1:])
 
-    def publish(self, *outputs: Output | Written, notes: dict | None = None) -> None:
-        """Write the outputs side by side, then make them and the notes current in one step."""
+    def publish(
+        self, *outputs: Output | Written, notes: dict | None = None, withdraw: Sequence[str] = ()
+    ) -> None:
+        """Write the outputs side by side, then make them and the notes current in one step.
+
+        The data sets to ``withdraw`` are no longer listed from then on.
+        """
         written = concurrently(self.spark, *(partial(self.write, output) for output in outputs))
         with self._publishing:
+            kept = {name: entry for name, entry in self._datasets.items() if name not in withdraw}
             state = {
                 "version": self.version + 1,
                 "notes": self.notes | (notes or {}),
-                "datasets": self._datasets | {done.name: done.entry for done in written},
+                "datasets": kept | {done.name: done.entry for done in written},
             }
             self._files.create(self._version_file(state["version"]), json.dumps(state).encode())
             self.version, self.notes, self._datasets = state.values()
@@ -126,24 +134,55 @@ class Store:
         return f"{self.root}/versions/{version:010d}.json"
 
     def _parts(self, name: str) -> list[dict]:
-        return self._datasets.get(name, {}).get("parts", [])
-
-    def _combine(self, parts: list[dict], key: list[str]) -> DataFrame:
+        entry = self._datasets.get(name, {"parts": []})
+        runs = [entry["parts"]]
+        while "earlier" in entry:
+            state = json.loads(self._files.read_text(self._version_file(entry["earlier"])))
+            entry = state["datasets"][name]
+            runs.append(entry["parts"])
+        return [part for run in reversed(runs) for part in run]
+
+    def _write_part(self, output: Output) -> dict:
+        folder = f"{output.name}/v{self.version + 1}-{uuid.uuid4().hex[:8]}"
+        write_files(output.rows, f"{self.root}/{folder}", output.format, output.partition_by)
+        part = {
+            "folder": folder,
+            "format": output.format,
+            "partition_by": list(output.partition_by),
+            "schema": output.rows.schema.jsonValue(),
+        }
+        if output.key:
+            part["bytes"] = self._files.total_bytes(f"{self.root}/{folder}")
+        return part
+
+    def _folded(self, output: Output) -> list[dict]:
+        """The stored parts, after folding the newest ones if that is due.
+
+        A part is rewritten only along with as much newer data, so n runs leave about log n
+        parts, and rewrite each row about log n times.
+        """
+        parts = self._parts(output.name)
+        sizes = [part.get("bytes", 0) for part in parts]
+        for at in range(len(parts) - FOLDED_PARTS + 1):
+            if sizes[at] <= sum(sizes[at + 1 :]):
+                rows = self._combine(parts[at:], output.key, lambda rows: rows)
+                folded = replace(output, rows=rows, partition_by=parts[-1]["partition_by"])
+                return [*parts[:at], self._write_part(folded)]
+        return parts
+
+    def _combine(
+        self, parts: list[dict], key: Sequence[str], only: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         if key and len(parts) > 1:
-            return _newest_per_key([self._load([part]) for part in parts], key)
+            ranked = [self._load([p]).withColumn("_part", F.lit(n)) for n, p in enumerate(parts)]
+            rows = only(union_keeping_text(ranked))
+            rows = with_group_values(rows, key, F.max("_part").alias("_newest"), min_rows=2)
+            return rows.where("_part = coalesce(_newest, _part)").drop("_part", "_newest")
         # Spark scans alike folders together, unless they have partition folders inside.
         alike = groupby(parts, lambda part: part if part["partition_by"] else part | {"folder": ""})
-        return union_keeping_text([self._load(list(run)) for _, run in alike])
+        return only(union_keeping_text([self._load(list(run)) for _, run in alike]))
 
     def _load(self, parts: list[dict]) -> DataFrame:
         folders = [f"{self.root}/{part['folder']}" for part in parts]
         schema = StructType.fromJson(parts[0]["schema"])
         return read_files(self.spark, folders, parts[0]["format"], schema)
-
-
-def _newest_per_key(parts: list[DataFrame], key: list[str] | tuple[str, ...]) -> DataFrame:
-    rows = union_keeping_text(
-        [part.withColumn("_part", F.lit(no)) for no, part in enumerate(parts)]
-    )
-    rows = with_group_values(rows, key, F.max("_part").alias("_newest"))
-    return rows.where("_part = _newest").drop("_part", "_newest")

@@ -65,9 +65,8 @@ def running_totals(
 
     Columns are summed unless ``merges`` gives another aggregate for them.
     """
-    stored = workspace.read(name)
-    if stored is not None:
-        touched = stored.join(increments, list(keys), "left_semi")
+    touched = workspace.read(name, lambda stored: stored.join(increments, list(keys), "left_semi"))
+    if touched is not None:
         values = (column for column in increments.columns if column not in keys)
         increments = (
             increments.unionByName(touched)

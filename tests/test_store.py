@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from placekit.sources import store as store_module
@@ -64,11 +65,11 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert Store(spark, tmp_path).notes == {"writer": 1}
 
 
-def test_keyed_outputs_replace_only_their_keys_and_are_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_KEYED_PARTS", 3)
+def test_keyed_outputs_replace_only_their_keys_and_are_folded(spark, tmp_path):
     store = Store(spark, tmp_path)
     batches = [
-        [("a", 1), ("b", 1), ("c", 1)], [("b", 2), ("b", 3)], [("c", 4), ("d", 4)], [("d", 5)]
+        [("a", 1), ("b", 1), ("c", 1)], [("b", 2), ("b", 3)], [("c", 4), ("d", 4)], [("d", 0)],
+        [("d", 5)],
     ]
     for batch in batches:
         store.publish(Output("one", pairs(spark, *batch), key=("key",)))
@@ -76,6 +77,30 @@ def test_keyed_outputs_replace_only_their_keys_and_are_folded(spark, tmp_path, m
     assert len(store.folders("one")) == 2
 
 
+def test_small_updates_never_rewrite_a_large_part(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    large = spark.range(5000).selectExpr("string(id) AS key", "0 AS value")
+    store.publish(Output("one", large, key=("key",)))
+    (first,) = store.folders("one")
+    for value in range(1, 10):
+        store.publish(Output("one", pairs(spark, ("7", value)), key=("key",)))
+    assert store.folders("one")[0] == first and len(store.folders("one")) <= 5
+
+    merged = Observation()
+    chosen = store.read("one", lambda rows: rows.where("key = '7'").observe(merged, F.count("*")))
+    assert list(merged.get.values()) == [len(store.folders("one"))]
+    assert rows_of(chosen) == [("7", 9)]
+
+
+def test_versions_stay_small_however_often_rows_are_appended(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for number in range(50):
+        store.publish(Output("log", pairs(spark, ("a", number)), "json", append=True))
+    sizes = [path.stat().st_size for path in sorted((tmp_path / "versions").glob("[0-9]*.json"))]
+    assert max(sizes) < 1.1 * max(sizes[: store_module.LISTED_PARTS])
+    assert sorted(rows_of(Store(spark, tmp_path).read("log"))) == [("a", n) for n in range(50)]
+
+
 def test_appended_outputs_unite_their_columns(spark, tmp_path):
     store = Store(spark, tmp_path)
     rows = pairs(spark, ("a", 1))
