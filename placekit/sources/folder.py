@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from placekit.functions.files import CSV_ENDING
 from placekit.functions.text import replace_each
-from placekit.operators.frames import empty_frame, measured
+from placekit.operators.frames import measured
 from placekit.operators.lookup import GROUP_ROWS, Summary
 from placekit.operators.ordering import numbered
 from placekit.sources import large_csv, raw_csv
-from placekit.sources.filesystem import FileSystem
-from placekit.sources.schemas import SCHEMAS
+from placekit.sources.filesystem import FileSystem, listing_of
 
 WHOLE_FILE_BYTES = 16 << 20
 BLOCK_LINES = 2000
 
-_CONTENT = "make_valid_utf8(string(content)) AS content"
 _SEARCH = {"recursiveFileLookup": True, "pathGlobFilter": f"*{CSV_ENDING}"}
 
 
@@ -27,6 +25,7 @@ def read_csv_folder(
     spark: SparkSession,
     location: str,
     relative_to: str | None = None,
+    encoding: str = "utf-8",
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
@@ -35,16 +34,12 @@ def read_csv_folder(
     A folder is searched at any depth, and ``file_id`` counts the files in order of path.
     Jobs know a file by its path, which is ``relative_to`` a folder above the files: by
     default the location's own, or the fixed part of a pattern. A file of more than
-    ``whole_file_bytes`` is shared among tasks.
+    ``whole_file_bytes`` is shared among tasks, with the same result.
     """
     location = str(location)
     found = spark.read.options(**_SEARCH).format("binaryFile").load(location)
-    uris = found.inputFiles()
-    if not uris:
-        return raw_csv.in_chunks(raw_csv.parse_files(empty_frame(spark, SCHEMAS["raw_files"])))
-
     # Spark lists empty files but does not scan them, so the listing names the files.
-    listed = spark.createDataFrame([(uri,) for uri in uris], "uri string")
+    listed = listing_of(found)
     scanned = found.selectExpr("_metadata.file_path AS uri", "modificationTime AS modified_at", "*")
     base = _base_folder(spark, str(relative_to or location))
     if not f"{_base_folder(spark, location)}/".startswith(f"{base}/"):
@@ -58,7 +53,7 @@ def read_csv_folder(
     def identified(rows: DataFrame, expected_rows: Column) -> DataFrame:
         return Summary(files.withColumn(GROUP_ROWS, expected_rows), ["path"]).onto(rows)
 
-    whole = identified(scanned.where(~is_large).select(path, F.expr(_CONTENT)), F.lit(1))
+    whole = identified(scanned.where(~is_large).select(path, _content(encoding)), F.lit(1))
     empty = files.where("length IS NULL").withColumn("content", F.lit(""))
     chunks = raw_csv.in_chunks(raw_csv.parse_files(whole.unionByName(empty)))
     if not counts["large"]:
@@ -67,10 +62,10 @@ def read_csv_folder(
     lines = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
     blocks = large_csv.in_blocks(lines, block_lines).select(path, "at", "text")
     blocks = identified(blocks, F.expr(f"length div {block_lines}"))
-    return chunks.unionByName(large_csv.parse_blocks(blocks))
+    return chunks.unionByName(large_csv.parse_blocks(blocks, encoding))
 
 
-def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+def stream_csv_folder(spark: SparkSession, folder: str, encoding: str = "utf-8") -> DataFrame:
     """The '.csv' files that land under a folder, as a stream in the layout of ``raw_files``.
 
     Each file is one row, so this is for a flow of files of ordinary size.
@@ -78,13 +73,20 @@ def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     layout = "path string, modificationTime timestamp, length bigint, content binary"
     found = spark.readStream.load(str(folder), "binaryFile", layout, **_SEARCH)
     files = found.withColumn("uri", F.col("_metadata.file_path")).select(
-        _relative_path(_base_folder(spark, str(folder))), "modificationTime", "content"
+        _relative_path(_base_folder(spark, str(folder))), "modificationTime", _content(encoding)
     )
     return files.selectExpr(
-        "xxhash64(path) file_id", "path", "modificationTime modified_at", _CONTENT
+        "xxhash64(path) file_id", "path", "modificationTime modified_at", "content"
     )
 
 
+def _content(encoding: str) -> Column:
+    # In any encoding, Spark's line reader drops the bytes of a UTF-8 byte order mark.
+    unmarked = "if(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content)"
+    content = F.expr("content" if encoding == "utf-8" else unmarked).cast("string")
+    return raw_csv.decoded(content, encoding).alias("content")
+
+
 def _base_folder(spark: SparkSession, location: str) -> str:
     fixed = re.split(r"[*?\[{]", location)[0]
     files = FileSystem(spark, location)

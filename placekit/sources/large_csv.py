@@ -33,21 +33,24 @@ def in_blocks(lines: DataFrame, block_lines: int) -> DataFrame:
     )
 
 
-def parse_blocks(blocks: DataFrame) -> DataFrame:
+def parse_blocks(blocks: DataFrame, encoding: str) -> DataFrame:
     """Chunks from blocks that have their ``file_id``, ``path``, ``modified_at`` and ``length``."""
     endings = {
         "opens": ~matches("text", _NO_OPEN_QUOTE),
         "stays_open": ~matches(F.concat(F.lit('"'), "text"), _NO_OPEN_QUOTE),
     }
-    blocks = stage(blocks.withColumns({**endings, "bytes": F.octet_length("text")}))
+    blocks = blocks.withColumns(
+        {"bytes": F.octet_length("text"), "text": raw_csv.decoded("text", encoding)}
+    )
+    blocks = stage(blocks.withColumns(endings))
     text = "if(is_unterminated, left(text, length(text) - 1), text) AS text"
     in_order = F.sort_array(F.collect_list(F.expr(f"if(unclosed, NULL, struct(at, {text}))")))
     # Spark's line reader has already dropped the byte order mark.
     lines = raw_csv.split_records(F.array_join(in_order["text"], ""), may_have_mark=False)
     pieces = (
         blocks.join(_assign_pieces(blocks.drop("text")), ["file_id", "at"])
-        .groupBy("file_id", "path", "modified_at", "length", "unclosed", "piece")
-        .agg(lines.alias("lines"))
+        .groupBy("file_id", "path", "modified_at", "unclosed", "piece")
+        .agg(lines.alias("lines"), F.bool_and(F.is_valid_utf8("text")).alias("is_text"))
     )
     return raw_csv.in_chunks(_with_file_verdict(pieces))
 
@@ -96,14 +99,17 @@ def _with_file_verdict(pieces: DataFrame) -> DataFrame:
     }
     pieces = stage(pieces.withColumns(summaries))
     facts = over_groups(
-        pieces.select("file_id", "piece", *summaries),
+        pieces.select("file_id", "piece", "is_text", *summaries),
         ["file_id"],
         ["piece"],
         before=sum_before("size"),
     )
+    hashed = facts.join(pieces.select("file_id", "piece", "lines"), ["file_id", "piece"])
     facts = with_group_values(
-        facts,
+        stage(hashed.withColumn("hash", raw_csv.fingerprint("lines", "before")).drop("lines")),
         ["file_id"],
+        F.expr("bit_xor(hash) AS fingerprint"),
+        F.expr("bool_and(is_text) AS is_all_text"),
         F.expr("max(if(before = 0, get(top, 0), NULL)) AS header"),
         F.expr("max(if(before <= 1, get(top, int(1 - before)), NULL)) AS first_record"),
         F.expr("sum(size) - 1 AS records"),
@@ -111,7 +117,8 @@ def _with_file_verdict(pieces: DataFrame) -> DataFrame:
         F.expr("min(piece) AS first_piece"),
     ).withColumn("header", raw_csv.split_cells("header"))
     error = (
-        F.when(F.col("unclosed"), raw_csv.UNCLOSED_QUOTE)
+        F.when(~F.col("is_all_text"), raw_csv.NOT_UTF8)
+        .when(F.col("unclosed"), raw_csv.UNCLOSED_QUOTE)
         .when(F.isnull("header"), raw_csv.NO_HEADER)
         .when(F.col("most_cells") > F.size("header"), raw_csv.OVERLONG_RECORD)
     )
@@ -120,7 +127,7 @@ def _with_file_verdict(pieces: DataFrame) -> DataFrame:
         "file_id",
         "path",
         "modified_at",
-        "xxhash64(length, modified_at) AS fingerprint",
+        "if(error IS NULL, fingerprint, 0L) AS fingerprint",
         "if(error IS NULL, header, array()) AS header",
         "if(error IS NULL, first_record, NULL) AS first_record",
         "if(error IS NULL, records, 0L) AS records",

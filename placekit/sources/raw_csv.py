@@ -15,15 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekit.functions.files import lies_in
-from placekit.functions.text import Text, built_once, matches, present, replace_each
+from placekit.functions.text import Text, built_once, column, matches, present, replace_each
 from placekit.operators.frames import compute_once, measured, stage
 from placekit.session import shuffle_tasks
 
+NOT_UTF8 = "text that is not UTF-8"
 NO_HEADER = "no header"
 UNCLOSED_QUOTE = "unclosed quote"
 OVERLONG_RECORD = "record with more cells than the header"
 NO_RECORDS = "no data record"
 
+# Files can be cut at any line in these encodings, since they all extend ASCII.
+ENCODINGS = ("utf-8", "iso-8859-1", "windows-1252")
+
 CHUNK_RECORDS = 2000
 _CHUNKS_PER_TASK = 10
 
@@ -38,6 +42,23 @@ _NEXT_CELL = rf'\G((?:"{QUOTED_TEXT}")?+[^,]*+),'
 _QUOTED_CELL = rf'(?s)\A"({QUOTED_TEXT})"(.*+)'
 
 
+def decoded(text: Text, encoding: str) -> Column:
+    """Text that holds the bytes of a file, read in one of the :data:`ENCODINGS`."""
+    if encoding not in ENCODINGS:
+        raise ValueError(f"the encoding must be one of {', '.join(ENCODINGS)}")
+    if encoding == "utf-8":
+        return column(text)
+    beyond_ascii = bytes(range(0x80, 0x100))
+    latin = F.decode(column(text).cast("binary"), "iso-8859-1")
+    return F.translate(latin, beyond_ascii.decode("latin1"), beyond_ascii.decode(encoding, "replace"))
+
+
+def fingerprint(records: str, before: str = "0") -> Column:
+    """A hash of records and their numbers. Those of a file's parts combine by XOR."""
+    hashes = f"transform({records}, (record, at) -> xxhash64(bigint({before} + at), record))"
+    return F.expr(f"aggregate({hashes}, 0L, (so_far, one) -> so_far ^ one)")
+
+
 def split_records(text: Text, may_have_mark: bool = True) -> Column:
     """The non-empty records of a text, each still undivided, after any byte order mark."""
     mark = _BYTE_ORDER_MARK if may_have_mark else ""
@@ -76,15 +97,17 @@ def parse_files(files: DataFrame) -> DataFrame:
     cut = compute_once(files.where(lies_in("path")), {"lines": split_records("content")})
     cut = compute_once(cut, {"header": split_cells(F.get("lines", 0))})
     error = (
-        F.when(F.isnull("header"), NO_HEADER)
+        F.when(~F.is_valid_utf8("content"), NOT_UTF8)
+        .when(F.isnull("header"), NO_HEADER)
         .when(~matches(F.element_at("lines", -1), rf"\A{_RECORD}\z"), UNCLOSED_QUOTE)
         .when(most_cells("lines") > F.size("header"), OVERLONG_RECORD)
     )
-    return compute_once(cut, {"error": error}).selectExpr(
+    judged = compute_once(cut, {"error": error}).withColumn("fingerprint", fingerprint("lines"))
+    return judged.selectExpr(
         "file_id",
         "path",
         "modified_at",
-        "xxhash64(content) AS fingerprint",
+        "if(error IS NULL, fingerprint, 0L) AS fingerprint",
         "if(error IS NULL, header, array()) AS header",
         "if(error IS NULL, get(lines, 1), NULL) AS first_record",
         "if(error IS NULL, size(lines) - 1L, 0L) AS records",

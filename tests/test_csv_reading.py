@@ -109,10 +109,31 @@ def test_a_header_cannot_read_the_environment(spark, tmp_path):
     assert read_csv_table(spark, tmp_path).first()["$ {env:PATH}"] == "x"
 
 
-def test_rare_columns_beyond_the_limit_are_kept_as_json(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("placekit.operators.tabulate.MAX_COLUMNS", 1)
-    write(tmp_path, {"1.csv": "rare,a\nx,1\n", "2.csv": "a\n2\n"})
-    assert rows_of(read_csv_table(spark, tmp_path).select("a", "other_fields")) == [
-        (1, '[{"name":"rare","value":"x"}]'),
-        (2, None),
-    ]
+def test_every_name_becomes_a_column(spark, tmp_path):
+    wide = [f"extra{number}" for number in range(650)]
+    write(tmp_path, {"1.csv": f"{','.join(wide)}\n{'x,' * 649}last\n", "2.csv": "a\n2\n"})
+    table = read_csv_table(spark, tmp_path, infer_types=False)
+    assert table.columns[2:] == [*wide, "a"]
+    assert rows_of(table.select("extra649", "a")) == [("last", None), (None, "2")]
+
+
+def test_a_file_is_known_by_its_records_whatever_its_size(spark, tmp_path):
+    lines = [f'{number},"two\nlines"\n' for number in range(10, 30)]
+    texts = {"same": lines, "copy": lines, "edited": ["99" + lines[0][2:], *lines[1:]]}
+    texts["swapped"] = [*lines[:-2], lines[-1], lines[-2]]
+    write(tmp_path, {f"{name}.csv": "a,b\n" + "".join(text) for name, text in texts.items()})
+    whole, in_blocks = (
+        dict(rows_of(read_csv_folder(spark, tmp_path, **limits).select("path", "fingerprint")))
+        for limits in ({}, {"whole_file_bytes": 10, "block_lines": 3})
+    )
+    assert whole == in_blocks
+    assert whole["same.csv"] == whole["copy.csv"] and len(set(whole.values())) == 3
+
+
+@pytest.mark.parametrize("limits", [{}, {"whole_file_bytes": 1, "block_lines": 1}])
+def test_text_in_another_encoding_is_set_aside_unless_that_is_named(spark, tmp_path, limits):
+    (tmp_path / "1.csv").write_bytes("name\nAbo\nCafé Mir’s".encode("windows-1252"))
+    refused = read_csv_folder(spark, tmp_path, **limits)
+    assert rows_of(refused.select("error", "lines")) == [(raw_csv.NOT_UTF8, ())]
+    chunks = read_csv_folder(spark, tmp_path, encoding="windows-1252", **limits)
+    assert rows_of(raw_csv.records_of(chunks)) == [(1, ("Abo",)), (2, ("Café Mir’s",))]
