@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit import queries
+from placekit.operators.catalogue import changes_by_settings
 from placekit.plans import (
     areas,
     exchange,
@@ -23,6 +24,7 @@ from placekit.plans.workspace import Workspace, of_file
 from placekit.session import build_session
 from placekit.sources.folder import read_csv_folder, stream_csv_folder
 from placekit.sources.formats import write_files
+from placekit.sources.raw_csv import ENCODINGS, files_of
 from placekit.sources.rules import Rules
 from placekit.sources.tables import Tables
 from placekit.streaming import intake
@@ -53,6 +55,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="placekit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
+    def with_settings(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--seed", help="folder of tables to start from")
+        sub.add_argument("--settings", help="local YAML file with settings, or a folder of them")
+
     def command(name: str, summary: str, run: Command, in_workspace: bool = True):
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
@@ -61,26 +67,33 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--show", type=int, default=20, help="rows to show without --output")
         if in_workspace:
             sub.add_argument("--workspace", required=True, help="folder of the stored results")
-            sub.add_argument("--seed", help="folder of tables to start from")
-            sub.add_argument("--settings", help="local folder with the YAML settings")
             sub.add_argument("--folder-per-file", action="store_true")
+            with_settings(sub)
+        return sub
+
+    def on_folder(name: str, summary: str, run: Command, in_workspace: bool = True):
+        sub = command(name, summary, run, in_workspace)
+        sub.add_argument("location", help="the data folder")
+        sub.add_argument("--encoding", choices=ENCODINGS, default=ENCODINGS[0])
         return sub
 
     def on_files(name: str, summary: str, run: Command):
         sub = command(name, summary, run)
         sub.add_argument("location", help="a CSV file, a pattern, or a folder to search")
         sub.add_argument("--data-folder", default="/", help="record paths relative to this")
+        sub.add_argument("--encoding", choices=ENCODINGS, default=ENCODINGS[0])
         return sub
 
-    sub = command("folder", "route every file of a data folder to its job", _folder)
-    sub.add_argument("location", help="the data folder")
+    on_folder("folder", "route every file of a data folder to its job", _folder)
+    sub = on_folder("preview", "list what edited settings would change", _preview, False)
+    sub.add_argument("edited", nargs="+", help="local YAML files or folders with the edits")
+    with_settings(sub)
     for name, (job, summary) in _FILE_JOBS.items():
         on_files(name, summary, _run_file_job).set_defaults(file_job=job)
     sub = on_files("trends", "process enrolment, exam and institution count files", _trends)
     sub.add_argument("--job", choices=trend_files.JOB_NAMES, help="instead of going by file names")
     on_files("combine-exams", "combine cleaned exam files", _combine)
-    sub = command("watch", "log and classify files as they land in a data folder", _watch)
-    sub.add_argument("location", help="the data folder")
+    sub = on_folder("watch", "log and classify files as they land in a data folder", _watch)
     sub.add_argument("--every", help="keep running and look this often, such as '1 minute'")
 
     for name, summary, run in (
@@ -93,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--hierarchy", help="nested JSON document")
     sub.add_argument("--master", help="JSON document with name lists and records")
     sub.add_argument("--register", help="CSV of the school register, or of a --theme's register")
-    sub.add_argument("--theme", choices=facilities.THEMES)
+    sub.add_argument("--theme", help="such as health, water or general")
     sub = command("export-hierarchy", "write the hierarchy as one JSON document", _export_hierarchy)
     sub.add_argument("folder")
     sub = command("read", "read a stored data set, or list them all", _read)
@@ -108,24 +121,32 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
-    return Workspace(
-        spark,
-        options.workspace,
-        seed=Tables(spark, options.seed) if options.seed else None,
-        rules=Rules.from_yaml(options.settings) if options.settings else None,
-        folder_per_file=options.folder_per_file,
-    )
+    seed = Tables(spark, options.seed) if options.seed else None
+    rules = _rules(spark, options) if options.settings else None
+    return Workspace(spark, options.workspace, seed, rules, options.folder_per_file)
+
+
+def _rules(spark: SparkSession, options: argparse.Namespace) -> Rules:
+    rules = Tables(spark, options.seed).rules if options.seed else Rules.standard()
+    return rules.with_yaml(options.settings) if options.settings else rules
 
 
 def _chunks(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return read_csv_folder(spark, options.location, options.data_folder)
+    return read_csv_folder(spark, options.location, options.data_folder, options.encoding)
 
 
 def _folder(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    chunks = read_csv_folder(spark, options.location)
+    chunks = read_csv_folder(spark, options.location, encoding=options.encoding)
     return router.process_data_folder(chunks, _workspace(spark, options)).orderBy("file_id")
 
 
+def _preview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    files = files_of(read_csv_folder(spark, options.location, encoding=options.encoding))
+    current = _rules(spark, options)
+    changes = changes_by_settings(files, current, current.with_yaml(*options.edited))
+    return changes.orderBy("file_id", "aspect", "column_no")
+
+
 def _run_file_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     outcomes = options.file_job(_chunks(spark, options), _workspace(spark, options))
     return outcomes.drop("fingerprint").orderBy("file_id")
@@ -149,7 +170,7 @@ def _combine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     workspace = _workspace(spark, options)
-    files = stream_csv_folder(spark, options.location)
+    files = stream_csv_folder(spark, options.location, options.encoding)
     intake.watch_files(files, workspace, options.every).awaitTermination()
     return workspace.read(intake.INTAKE_TOTALS)
 

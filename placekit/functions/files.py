@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placekit.functions.text import Text, built_once, contains_any, file_name, matches, text_array
+from placekit.functions.text import Text, contains_any, file_name, matches, text_array
+from placekit.sources.conventions import Conventions
 
 # Layout of the data folder.
 RAW_FOLDER = "raw/"
@@ -17,22 +18,11 @@ CSV_ENDING = ".csv"
 QUESTIONNAIRE_ENDING = "primary_school_dataset.csv"
 CLEANED_EXAMS_ENDING = "_ple_analysis_cleaned.csv"
 
-# Keywords of each theme; on a tie the earlier theme wins.
-THEME_KEYWORDS = {
-    "health": ("health", "medical", "clinic", "hospital", "hc", "facility", "centre", "center"),
-    "education": ("school", "education", "learning", "university", "college"),
-    "water": ("water", "borehole", "well", "source", "supply"),
-    "demographics": ("population", "census", "demographic", "people"),
-    "economic": ("market", "business", "economic", "income", "trade"),
-    "infrastructure": ("infrastructure", "road", "bridge", "building"),
-}
 NO_THEME = "general"
 
-# Keywords in file names and headers that point to facility records or to aggregated figures.
-FACILITY_NAME_KEYWORDS = ("facility", "health", "school", "clinic", "hospital", "centre", "center")
+# Keywords in headers that point to facility records or to aggregated figures.
 FACILITY_HEADER_KEYWORDS = ("facility", "clinic", "hospital", "centre")
 COORDINATE_HEADER_KEYWORDS = ("lat", "geo")
-AGGREGATED_NAME_KEYWORDS = ("population", "demographic", "economic", "summary", "total", "count")
 AGGREGATED_HEADER_KEYWORDS = ("total", "sum", "count")
 
 
@@ -83,39 +73,36 @@ def _points(condition: Column, points: int) -> Column:
     return F.when(condition, points).otherwise(0)
 
 
-@built_once
-def facility_score(name: Text, headers: Text) -> Column:
+def facility_score(name: Text, headers: Text, conventions: Conventions) -> Column:
     """Evidence in the lowered name and headers that a file holds one record per facility."""
     return (
-        _keyword_hits(name, text_array(FACILITY_NAME_KEYWORDS))
+        _keyword_hits(name, text_array(conventions.facility_keywords))
         + _points(contains_any(headers, FACILITY_HEADER_KEYWORDS), 3)
         + _points(contains_any(headers, COORDINATE_HEADER_KEYWORDS), 2)
     )
 
 
-@built_once
-def aggregated_score(name: Text, headers: Text, first_record: Text) -> Column:
+def aggregated_score(
+    name: Text, headers: Text, first_record: Text, conventions: Conventions
+) -> Column:
     """Evidence that a file holds figures summed up by place."""
     return (
-        _keyword_hits(name, text_array(AGGREGATED_NAME_KEYWORDS))
+        _keyword_hits(name, text_array(conventions.aggregated_keywords))
         + _points(contains_any(headers, AGGREGATED_HEADER_KEYWORDS), 2)
         + _points(F.contains(first_record, F.lit("%")), 2)
     )
 
 
-@built_once
-def theme_scores(text: Text) -> Column:
-    """For each theme in order, the number of its keywords in a lowered text."""
-    keywords = F.array(*map(text_array, THEME_KEYWORDS.values()))
+def theme_scores(text: Text, conventions: Conventions) -> Column:
+    """For 'general' and then each theme, the number of its keywords in a lowered text."""
+    keywords = F.array(*map(text_array, [(), *conventions.themes.values()]))
     return F.transform(keywords, lambda of_theme: _keyword_hits(text, of_theme))
 
 
-@built_once
-def best_theme(scores: Text) -> Column:
+def best_theme(scores: Text, conventions: Conventions) -> Column:
     """The first theme with the highest of the :func:`theme_scores`; 'general' if all are 0."""
-    with_none = F.array_prepend(scores, 0)
-    best = F.array_position(with_none, F.array_max(scores)).cast("int")
-    return F.element_at(text_array([NO_THEME, *THEME_KEYWORDS]), best)
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    return F.element_at(text_array([NO_THEME, *conventions.themes]), best)
 
 
 def school_level_by_name(path: Text) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,42 +16,21 @@ from placekit.functions.text import (
     mapped,
     replace_each,
 )
+from placekit.sources.conventions import Conventions
 from placekit.sources.rules import Rules
 
-# Questionnaire wording that a header without a rule loses or shortens, in this order.
-HEADER_PREFIXES = (
-    "Number of ", "Total number of ", "Does the ", "Is there ", "What is the ", "Where is the ",
-)
-HEADER_SUFFIXES = (" (Yes/No)", " available", " present")
-HEADER_ABBREVIATIONS = {
-    "Number": "num",
-    "Percentage": "pct",
-    "Available": "avail",
-    "Functional": "func",
-    "Infrastructure": "infra",
-}
 UNKNOWN_COLUMN = "unknown_column"
-
-# Texts in a standard name that make a column fit a role.
-ROLE_KEYWORDS = {
-    "district": ("district",),
-    "subcounty": ("subcounty", "sub county", "town council"),
-    "parish": ("parish", "ward"),
-    "village": ("village", "cell"),
-    "name": ("name", "health facility"),
-    "latitude": ("lat",),
-    "longitude": ("lon", "lng"),
-}
 COORDINATE_ROLES = ("latitude", "longitude")
 
 
-def fallback_name(header: Text) -> Column:
+def fallback_name(header: Text, conventions: Conventions = Conventions()) -> Column:
     """A snake-case name from the header's own words: 'Number of Beds' gives 'beds'."""
-    prefixes = "".join(f"(?:{re.escape(prefix)})?" for prefix in HEADER_PREFIXES)
+    prefixes = "".join(f"(?:{re.escape(prefix)})?" for prefix in conventions.prefixes)
     name = F.regexp_replace(header, rf"\A{prefixes}", "")
-    for suffix in HEADER_SUFFIXES:
+    for suffix in conventions.suffixes:
         name = F.regexp_replace(name, rf"{re.escape(suffix)}\z", "")
-    name = F.regexp_replace(replace_each(name, HEADER_ABBREVIATIONS), r"(?U)[^\p{L}\p{N}_\s]", "")
+    name = replace_each(name, conventions.abbreviations)
+    name = F.regexp_replace(name, r"(?U)[^\p{L}\p{N}_\s]", "")
     name = F.btrim(F.regexp_replace(F.lower(name), r"(?U)[\s_]++", "_"), F.lit("_"))
     return F.regexp_replace(name, r"\A\z", UNKNOWN_COLUMN)
 
@@ -63,7 +42,7 @@ def name_by_file(header: Text, path: Text, rules: Rules) -> Column:
         F.when(F.contains(name, F.lit(selector)), mapped(header, targets))
         for selector, targets in rules.in_order("file")
     )
-    return F.coalesce(mapped(header, rules.targets("global")), *by_file, fallback_name(header))
+    return _standard_name(header, rules, by_file)
 
 
 def name_by_context(header: Text, kind: str, context: Text, rules: Rules) -> Column:
@@ -72,7 +51,12 @@ def name_by_context(header: Text, kind: str, context: Text, rules: Rules) -> Col
         F.when(column(context) == selector, mapped(header, targets))
         for selector, targets in rules.in_order(kind)
     )
-    return F.coalesce(mapped(header, rules.targets("global")), *by_context, fallback_name(header))
+    return _standard_name(header, rules, by_context)
+
+
+def _standard_name(header: Text, rules: Rules, selective: Iterable[Column]) -> Column:
+    fallback = fallback_name(header, rules.conventions)
+    return F.coalesce(mapped(header, rules.targets("global")), *selective, fallback)
 
 
 def renamed(header: Text, targets: Mapping[str, str]) -> Column:
@@ -94,12 +78,11 @@ def questionnaire_name(header: Text, rules: Rules) -> Column:
     return F.when(~is_form_metadata(header, rules), renamed(header, rules.targets("survey")))
 
 
-def role_position(names: Text, role: str) -> Column:
+def role_position(names: Text, role: str, conventions: Conventions) -> Column:
     """Position from 1 of the column that plays a role, or null.
 
     The first fitting column wins, except that the last one does for coordinates.
     """
-    fitting = F.transform(
-        names, lambda name, index: F.when(contains_any(name, ROLE_KEYWORDS[role]), index)
-    )
+    texts = conventions.roles[role]
+    fitting = F.transform(names, lambda name, at: F.when(contains_any(F.lower(name), texts), at))
     return (F.array_max(fitting) if role in COORDINATE_ROLES else F.array_min(fitting)) + 1

@@ -82,8 +82,15 @@ def place_name(text: Text) -> Column:
     return replace_each(camel_case(text), {"Towncouncil": "Town Council"})
 
 
+def alias_target(district: Text) -> Column:
+    """A district as a rule names it, camel-cased. Here a word for "no value" is a name too."""
+    word = squeeze(district)
+    is_acronym = (F.length(word) <= 3) & (F.upper(word) == word)
+    return F.coalesce(camel_case(district), F.when(is_acronym, word).otherwise(F.initcap(word)))
+
+
 def resolve_alias(district: Text, aliases: Mapping[str, str]) -> Column:
-    """Replace a standard-spelled district by the (camel-cased) district it is an alias of."""
+    """Replace a standard-spelled district by the :func:`alias_target` that it is an alias of."""
 
     def camel_cased(target: str) -> str:
         words = target.split()

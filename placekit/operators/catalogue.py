@@ -9,6 +9,7 @@ from placekit.functions import files, headers
 from placekit.functions.checks import findings
 from placekit.functions.text import is_number, mapped, matches, text_array
 from placekit.operators.frames import compute_once
+from placekit.sources.conventions import ROLE_COLUMNS, ROLE_KEYWORDS, Conventions
 from placekit.sources.raw_csv import records_of
 from placekit.sources.rules import Rules
 
@@ -21,7 +22,7 @@ def jobs_per_file(listing: DataFrame) -> DataFrame:
     return listing.select("file_id", jobs, "path").fillna({"job": "none"})
 
 
-def with_evidence(parsed: DataFrame) -> DataFrame:
+def with_evidence(parsed: DataFrame, conventions: Conventions) -> DataFrame:
     """Add ``data_type`` with its two scores, and ``thematic_area`` with its score and basis.
 
     A file is 'aggregated' only if that scores higher. Its headers decide the theme only
@@ -31,13 +32,13 @@ def with_evidence(parsed: DataFrame) -> DataFrame:
     scored = compute_once(
         compute_once(parsed, texts),
         {
-            "facility_score": files.facility_score("_name", "_headers"),
-            "aggregated_score": files.aggregated_score("_name", "_headers", "first_record"),
-            "_by_name": files.theme_scores("_name"),
-            "_by_headers": files.theme_scores("_headers"),
+            "facility_score": files.facility_score(*texts, conventions),
+            "aggregated_score": files.aggregated_score(*texts, "first_record", conventions),
+            "_by_name": files.theme_scores("_name", conventions),
+            "_by_headers": files.theme_scores("_headers", conventions),
         },
     ).withColumn("_scores", F.expr("if(array_max(_by_name) > 0, _by_name, _by_headers)"))
-    return scored.withColumn("thematic_area", files.best_theme("_scores")).selectExpr(
+    return scored.withColumn("thematic_area", files.best_theme("_scores", conventions)).selectExpr(
         "* EXCEPT (_name, _headers, _by_name, _by_headers, _scores)",
         "if(aggregated_score > facility_score, 'aggregated', 'facility') AS data_type",
         "array_max(_scores) AS score",
@@ -46,9 +47,10 @@ def with_evidence(parsed: DataFrame) -> DataFrame:
     )
 
 
-def classify(parsed: DataFrame) -> DataFrame:
+def classify(parsed: DataFrame, conventions: Conventions) -> DataFrame:
     """Add just ``data_type`` and ``thematic_area``."""
-    return with_evidence(parsed).drop("facility_score", "aggregated_score", "score", "basis")
+    evidence = ("facility_score", "aggregated_score", "score", "basis")
+    return with_evidence(parsed, conventions).drop(*evidence)
 
 
 def school_levels(parsed: DataFrame) -> DataFrame:
@@ -71,15 +73,38 @@ def with_standard_names(parsed: DataFrame, rules: Rules) -> DataFrame:
     return compute_once(parsed, {"names": names})
 
 
-def with_roles(named: DataFrame) -> DataFrame:
+def with_roles(named: DataFrame, conventions: Conventions) -> DataFrame:
     """Add ``district_col`` and so on: the position among ``names`` of each role's column."""
-    roles = {f"{role}_col": headers.role_position("names", role) for role in headers.ROLE_KEYWORDS}
-    return compute_once(named, roles)
+    positions = (headers.role_position("names", role, conventions) for role in ROLE_KEYWORDS)
+    return compute_once(named, dict(zip(ROLE_COLUMNS, positions)))
 
 
 def describe(parsed: DataFrame, rules: Rules) -> DataFrame:
     """Add all that a job needs to know about a file: its type, theme, column names and roles."""
-    return with_roles(with_standard_names(classify(parsed), rules))
+    named = with_standard_names(classify(parsed, rules.conventions), rules)
+    return with_roles(named, rules.conventions)
+
+
+def changes_by_settings(parsed: DataFrame, current: Rules, edited: Rules) -> DataFrame:
+    """Everything that :func:`describe` would find differently in readable files after an edit.
+
+    One row per file and ``aspect``, with the ``old_value`` and ``new_value`` as text. The aspect
+    'standard_name' has a row per changed ``column_no``; for the others that is 0.
+    """
+    per_file = ("data_type", "thematic_area", *ROLE_COLUMNS)
+    results = F.expr(f"concat(array({', '.join(f'string({name})' for name in per_file)}), names)")
+    files_read = parsed.where("error IS NULL").select("file_id", "path", "header", "first_record")
+    before = describe(files_read, current).select(*files_read.columns, results.alias("old"))
+    both = describe(before, edited).withColumn("new", results)
+    pairs = both.select("file_id", "path", F.posexplode(F.arrays_zip("old", "new")))
+    return pairs.where("NOT (col.old <=> col.new)").select(
+        "file_id",
+        "path",
+        F.coalesce(F.get(text_array(per_file), "pos"), F.lit("standard_name")).alias("aspect"),
+        F.greatest(F.col("pos") - len(per_file) + 1, F.lit(0)).alias("column_no"),
+        F.col("col.old").alias("old_value"),
+        F.col("col.new").alias("new_value"),
+    )
 
 
 def role_cell(role: str) -> Column:

@@ -27,24 +27,17 @@ from placekit.functions.text import (
 from placekit.operators.frames import compute_once, latest, map_columns
 from placekit.operators.ordering import following, group_size, over_groups, previous, rows_before
 from placekit.operators.places import base_places, clean_places
+from placekit.sources.conventions import Conventions
 from placekit.sources.rules import Rules
-from placekit.sources.schemas import STAFF_COLUMNS
-
-# The columns that count staff, under their own names and under those that header rules give.
-STAFF_COUNTS = (
-    *STAFF_COLUMNS,
-    "staff_lab_assistant", "staff_lab_technician", "staff_medical_officers",
-    "staff_nursing_assistants", "staff_clinical_officer", "staff_midwives",
-    "staff_nursing_officers", "staff_vht_chw", "staff_comprehensive_nurse",
-    "staff_enrolled_nurses", "staff_health_info",
-)
 
 
-def clean_fields(rows: DataFrame, except_for: Sequence[str] = ()) -> DataFrame:
+def clean_fields(
+    rows: DataFrame, conventions: Conventions = Conventions(), except_for: Sequence[str] = ()
+) -> DataFrame:
     """Camel-case names, turn staff counts into whole numbers and blank missing text."""
     skipped = ("source_file", *except_for)
     texts = [name for name, kind in rows.dtypes if kind == "string" and name not in skipped]
-    staff = [name for name in texts if name in STAFF_COUNTS]
+    staff = [name for name in texts if name in conventions.staff_columns]
     proper = [name for name in texts if name not in staff and holds_proper_names(name)]
     return map_columns(
         rows,
@@ -56,10 +49,11 @@ def clean_fields(rows: DataFrame, except_for: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def field_kind(name: Column) -> Column:
+def field_kind(name: Column, conventions: Conventions) -> Column:
     """How :func:`clean_fields` treats a column whose name is data: 'staff', 'proper' or null."""
     proper = contains_any(name, PROPER_NAME_MARKERS) & ~name.isin(*VERBATIM_COLUMNS)
-    return F.when(F.array_contains(text_array(STAFF_COUNTS), name), "staff").when(proper, "proper")
+    staff = F.array_contains(text_array(conventions.staff_columns), name)
+    return F.when(staff, "staff").when(proper, "proper")
 
 
 def clean_cell(kind: Column, cell: Column) -> Column:

@@ -74,6 +74,8 @@ class Lookup:
         """
         if self._join == "broadcast":
             return _probe(rows, keys, F.broadcast(self._table), into)
+        if rows.isStreaming:
+            return _probe(rows, keys, self._table.hint(self._join), into)
         keyed = rows.withColumn("_keys", F.expr(f"array({', '.join(keys)})"))
         wanted = keyed.groupBy("_keys").agg(F.count("*").alias(GROUP_ROWS))
         single_keys = [f"_keys[{at}]" for at in range(len(keys))]

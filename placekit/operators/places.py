@@ -7,9 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placekit.functions.places import LEVELS, QUALIFIED_LEVELS, base_name, place_name, resolve_alias
+from placekit.functions.places import (
+    LEVELS,
+    QUALIFIED_LEVELS,
+    alias_target,
+    base_name,
+    place_name,
+    resolve_alias,
+)
 from placekit.functions.text import is_present, trim
 from placekit.operators.frames import compute_once, union_all, with_text_columns
+from placekit.operators.lookup import Lookup
 from placekit.sources.rules import Rules
 
 
@@ -21,10 +29,14 @@ def levels_of(rows: DataFrame) -> list[str]:
 def clean_places(rows: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Give all place columns their standard spelling, null if missing, and resolve aliases."""
     cleaned = compute_once(rows, {level: place_name(level) for level in levels_of(rows)})
-    aliases = rules.targets("district")
-    if aliases and "district" in rows.columns:
-        return cleaned.withColumn("district", resolve_alias("district", aliases))
-    return cleaned
+    if "district" not in rows.columns:
+        return cleaned
+    aliases = rules.many_aliases(rows.sparkSession)
+    if aliases is None:
+        return cleaned.withColumn("district", resolve_alias("district", rules.targets("district")))
+    targets = Lookup(aliases.select("alias", alias_target("district")).toDF("key", "value"))
+    resolved = targets.probe(cleaned, ["district"], "_target")
+    return resolved.withColumn("district", F.expr("coalesce(_target[0], district)")).drop("_target")
 
 
 def base_places(rows: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from placekit.functions.checks import coordinate_status
 from placekit.functions.facilities import facility_id
-from placekit.functions.files import NO_THEME, THEME_KEYWORDS
-from placekit.functions.headers import COORDINATE_ROLES, ROLE_KEYWORDS
+from placekit.functions.files import NO_THEME
+from placekit.functions.headers import COORDINATE_ROLES
 from placekit.functions.places import LEVELS
 from placekit.functions.text import camel_case, mapped
 from placekit.operators import catalogue, facilities, quality, registers
@@ -33,11 +33,10 @@ from placekit.plans.workspace import (
     of_file,
     report_prefix,
 )
+from placekit.sources.conventions import ROLE_COLUMNS
 from placekit.sources.rules import Rules
 from placekit.sources.store import Output, Written
 
-THEMES = (*THEME_KEYWORDS, NO_THEME)
-
 # The columns that the checks read, and those that the job adds to a register's rows.
 _CHECKED = (
     "row_id", "source_file", "data_type", "thematic_area", *LEVELS, "facility_name",
@@ -84,7 +83,8 @@ def load_health_facilities(
     """Run the job on health survey rows of one or all files; return the stored register."""
 
     def layout(coded: DataFrame, theme: str) -> DataFrame:
-        return facilities.clean_fields(coded.selectExpr(*rows.columns, *_ADDED), except_for=_ADDED)
+        stored = coded.selectExpr(*rows.columns, *_ADDED)
+        return facilities.clean_fields(stored, workspace.rules.conventions, except_for=_ADDED)
 
     prepared = _prepare_health_rows(of_file(rows, source_file), workspace.rules)
     _, outputs = _Load(prepared, ["health"], layout, workspace).write()
@@ -94,19 +94,21 @@ def load_health_facilities(
 
 def load_facility_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
     """Run the job on raw files with any headers and themes; return each file's outcome."""
+    conventions = workspace.rules.conventions
 
     def process(usable: DataFrame) -> BatchResult:
         table = Tabulation(usable, group="thematic_area")
-        themes = list(filter(table.is_used_by, THEMES))
+        themes = list(filter(table.is_used_by, dict.fromkeys([*conventions.themes, NO_THEME])))
         records = _prepare_records(table, workspace.rules)
         layout = partial(table.widen, after=_ADDED)
         reports, outputs = _Load(records, themes, layout, workspace).write()
-        register = mapped("thematic_area", {theme: register_name(theme) for theme in THEMES})
+        register = mapped("thematic_area", {theme: register_name(theme) for theme in themes})
         facts = ("source_file", "data_type", "thematic_area", "valid_coordinates", "facilities")
         return BatchResult(outputs, reports.select(*facts, register.alias("register_name")))
 
+    kinds = F.transform("names", lambda name: facilities.field_kind(name, conventions))
     described = catalogue.describe(chunks, workspace.rules).withColumns(
-        {"job": F.lit("facility"), "kinds": F.transform("names", facilities.field_kind)}
+        {"job": F.lit("facility"), "kinds": kinds}
     )
     return run_batch("facility_files", described, workspace, process)
 
@@ -127,9 +129,8 @@ def _prepare_health_rows(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def _prepare_records(table: Tabulation, rules: Rules) -> DataFrame:
     """Records with the columns that the job works on, and with their cells cleaned in place."""
-    positions = [f"{role}_col" for role in ROLE_KEYWORDS]
     records = table.records(
-        "data_type", "thematic_area", "kinds", *positions, merge_equal_names=True
+        "data_type", "thematic_area", "kinds", *ROLE_COLUMNS, merge_equal_names=True
     )
     roles = {
         **{level: catalogue.role_cell(level) for level in LEVELS},
@@ -149,7 +150,7 @@ def _prepare_records(table: Tabulation, rules: Rules) -> DataFrame:
     )
     cells = F.transform("merged_cells", cleaned)
     prepared = _with_coordinate_status(keyed).withColumn("cells", cells)
-    return prepared.drop("merged_cells", "kinds", *positions)
+    return prepared.drop("merged_cells", "kinds", *ROLE_COLUMNS)
 
 
 def _with_entry(rows: DataFrame) -> DataFrame:

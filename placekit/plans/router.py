@@ -22,6 +22,7 @@ from placekit.operators.ordering import numbered
 from placekit.operators.schools import ANY_ENROLMENT
 from placekit.plans import areas, facilities, maintenance, school_surveys, trend_files
 from placekit.plans.workspace import Workspace, findings_output
+from placekit.sources.conventions import Conventions
 from placekit.sources.raw_csv import files_of
 from placekit.sources.store import Written
 
@@ -35,7 +36,7 @@ _JOBS = (
 )
 
 
-def route(chunks: DataFrame) -> DataFrame:
+def route(chunks: DataFrame, conventions: Conventions) -> DataFrame:
     """Add ``data_type``, ``thematic_area`` and the one ``job`` of each file."""
     by_place = (F.when(takes, job) for job, takes in files.batch_jobs("path").items())
     by_content = (
@@ -44,7 +45,7 @@ def route(chunks: DataFrame) -> DataFrame:
         .when(F.col("data_type") == "facility", "facility")
         .otherwise(areas.AGGREGATED_FILES)
     )
-    return classify(chunks).withColumn("job", F.coalesce(*by_place, by_content))
+    return classify(chunks, conventions).withColumn("job", F.coalesce(*by_place, by_content))
 
 
 def chunks_for(routed: DataFrame, *jobs: str) -> DataFrame:
@@ -58,7 +59,7 @@ def process_data_folder(chunks: DataFrame, workspace: Workspace) -> DataFrame:
     The status is 'completed', 'failed', or 'ignored' for a readable file without a job.
     """
     tallies = {job: F.count_if(F.col("job") == job) for job in _JOBS}
-    routed, counts = measured(route(chunks), stage, **tallies)
+    routed, counts = measured(route(chunks, workspace.rules.conventions), stage, **tallies)
 
     def run(batch: Batch, *jobs: str) -> DataFrame | None:
         is_due = any(counts[job] for job in jobs)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placekit.functions.files import TRENDS_FOLDER, batch_jobs, lies_in
-from placekit.functions.headers import ROLE_KEYWORDS
 from placekit.operators import catalogue
 from placekit.plans.workspace import SCHOOL_REGISTER, Workspace, findings_output
+from placekit.sources.conventions import ROLE_COLUMNS, Conventions
 from placekit.sources.raw_csv import files_of, in_chunks, parse_files, records_of, staged
 from placekit.sources.store import Output
 from placekit.sources.tables import Tables
@@ -41,13 +41,13 @@ def discover_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_data_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file holds facility records or aggregated figures, with both scores."""
-    typed = catalogue.with_evidence(_readable_files(Tables(spark, data_dir)))
+    typed = catalogue.with_evidence(_readable_files(Tables(spark, data_dir)), Conventions())
     return typed.select("file_id", "data_type", "facility_score", "aggregated_score")
 
 
 def detect_thematic_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's theme, from keywords in its name or else in its headers."""
-    themed = catalogue.with_evidence(_readable_files(Tables(spark, data_dir)))
+    themed = catalogue.with_evidence(_readable_files(Tables(spark, data_dir)), Conventions())
     return themed.select("file_id", "thematic_area", "score", "basis")
 
 
@@ -80,7 +80,30 @@ def resolve_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column of each file holds each place level, the name and the coordinates."""
     tables = Tables(spark, data_dir)
     named = catalogue.with_standard_names(_readable_files(tables), tables.rules)
-    return catalogue.with_roles(named).select("file_id", *(f"{role}_col" for role in ROLE_KEYWORDS))
+    return catalogue.with_roles(named, tables.rules.conventions).select("file_id", *ROLE_COLUMNS)
+
+
+def preview_settings_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would change in each file with a theme for exams and some sharper keywords."""
+    tables = Tables(spark, data_dir)
+    now = tables.rules.conventions
+    edit = {
+        "thematic_detection": {**now.themes, "exams": ["analysis", "division"]},
+        "facility_indicators": [*now.facility_keywords, "borehole"],
+        "aggregated_indicators": [*now.aggregated_keywords, "census"],
+        "fallback_rules": {
+            "remove_prefixes": [*now.prefixes, "Name of the "],
+            "remove_suffixes": [*now.suffixes, " (average)"],
+            "abbreviations": {**now.abbreviations, "Population": "pop"},
+        },
+        "standard_location_columns": {
+            "subcounty": [*now.roles["subcounty"], "sub_county", "town_council"]
+        },
+        "facility_name_columns": [*now.roles["name"], "health_facility"],
+        "coordinate_columns": {"latitude": ["latitude"]},
+    }
+    parsed, edited = parse_files(tables.spread("raw_files")), tables.rules.with_sections(edit)
+    return catalogue.changes_by_settings(parsed, tables.rules, edited).drop("path")
 
 
 def register_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

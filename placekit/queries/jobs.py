@@ -201,7 +201,7 @@ def clean_area_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_clean_aggregated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome and quality of each raw census, market or other file of summed-up figures."""
     tables, workspace = _setting(spark, data_dir, "batch_clean_aggregated_files")
-    routed = router.route(_chunks(tables, lies_in("path", RAW_FOLDER)))
+    routed = router.route(_chunks(tables, lies_in("path", RAW_FOLDER)), tables.rules.conventions)
     chunks = router.chunks_for(routed, areas.AGGREGATED_FILES)
     return areas.clean_aggregated_files(chunks, workspace).select(
         "file_id",

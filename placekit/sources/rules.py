@@ -1,24 +1,34 @@
-"""Settings that rename headers, drop form metadata and resolve district aliases."""
+"""Settings that rename headers, drop form metadata, resolve aliases and name the keywords."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 from pathlib import Path
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placekit.sources import standard_forms
+from placekit.sources.conventions import SECTIONS, Conventions
 
-# Rules are written by hand and become literals in query plans, so their number is bounded.
-MAX_RULES = 10_000
+log = logging.getLogger(__name__)
 
-# The sections of YAML settings whose rules have a selector, and the kinds of those rules.
-_SELECTIVE_SECTIONS = {
+# Up to so many district aliases are written into a query's plan. More are joined as a table.
+LITERAL_ALIASES = 200
+
+# The sections of a settings file that hold rules, and the kinds of those rules.
+_KINDS = {
+    "global_mappings": "global",
     "file_patterns": "file",
     "data_type_mappings": "data_type",
     "thematic_mappings": "theme",
+    "survey_mappings": "survey",
+    "survey_drops": "survey_drop",
+    "district_mappings": "district",
 }
 
 
@@ -38,56 +48,70 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Rules:
-    """Rules in order of precedence."""
+    """Rules in order of precedence, and the conventions that apply where no rule does.
+
+    A table with many district aliases keeps them in ``alias_table`` instead of ``entries``.
+    """
 
     entries: tuple[Rule, ...] = ()
+    conventions: Conventions = field(default_factory=Conventions)
+    alias_table: DataFrame | None = None
 
     @classmethod
     def standard(cls) -> Rules:
         """The rules for the standard facility and school forms, for use without settings."""
-        return cls._from_sections({"global_mappings": standard_forms.COMMON_HEADERS})
+        return cls().with_sections(
+            {
+                "global_mappings": standard_forms.COMMON_HEADERS,
+                "survey_mappings": standard_forms.QUESTIONNAIRE_HEADERS,
+                "survey_drops": standard_forms.QUESTIONNAIRE_DROPS,
+            }
+        )
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Rules:
         """Load a table of rule_no, rule_kind, selector, source_text and target_text."""
-        columns = ("rule_no", "rule_kind", "selector", "source_text", "target_text")
-        rows = table.select(*columns).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} mapping rules; is this the settings table?")
+        table = table.select("rule_no", "rule_kind", "selector", "source_text", "target_text")
+        table, aliases = table.fillna(""), None
+        rows = table.take(LITERAL_ALIASES + 1)
+        if len(rows) > LITERAL_ALIASES:
+            rows = table.where("rule_kind != 'district'").collect()
+            aliases = (
+                table.where("rule_kind = 'district'")
+                .groupBy(F.col("source_text").alias("alias"))
+                .agg(F.min_by("target_text", "rule_no").alias("district"))
+            )
         rows.sort(key=lambda row: row.rule_no)
-        return cls(tuple(Rule(*(text or "" for text in row[1:])) for row in rows))
-
-    @classmethod
-    def from_yaml(cls, folder: str) -> Rules:
-        """Load the sections of all '.yaml' files in a local folder (needs PyYAML).
+        return cls(tuple(Rule(*row[1:]) for row in rows), alias_table=aliases)
 
-        Without the sections survey_mappings and survey_drops, the standard ones apply.
-        """
+    def with_yaml(self, *locations: str) -> Rules:
+        """:meth:`with_sections` for local YAML files, or folders of them (needs PyYAML)."""
         try:
             import yaml
         except ImportError as error:
             raise RuntimeError("reading YAML settings needs the package PyYAML") from error
 
-        files, sections = sorted(Path(folder).glob("*.yaml")), {}
-        if not files:
-            raise FileNotFoundError(f"no '.yaml' file in {folder}")
-        for file in files:
-            sections |= yaml.safe_load(file.read_text(encoding="utf-8")) or {}
-        return cls._from_sections(sections)
-
-    @classmethod
-    def _from_sections(cls, sections: dict) -> Rules:
-        rules = [Rule("global", "", *pair) for pair in sections.get("global_mappings", {}).items()]
-        for section, kind in _SELECTIVE_SECTIONS.items():
-            for selector, targets in sections.get(section, {}).items():
-                rules += [Rule(kind, selector.strip("*"), *pair) for pair in targets.items()]
-        renames = sections.get("survey_mappings", standard_forms.QUESTIONNAIRE_HEADERS)
-        drops = sections.get("survey_drops", standard_forms.QUESTIONNAIRE_DROPS)
-        rules += [Rule("survey", "", *pair) for pair in renames.items()]
-        rules += [Rule("survey_drop", "", text) for text in drops]
-        for district, aliases in sections.get("district_mappings", {}).items():
-            rules += [Rule("district", "", alias, district) for alias in aliases]
-        return cls(tuple(rules))
+        rules = self
+        for location in map(Path, locations):
+            files = sorted(location.glob("*.yaml")) if location.is_dir() else [location]
+            if not files:
+                raise FileNotFoundError(f"no '.yaml' file in {location}")
+            for file in files:
+                rules = rules.with_sections(yaml.safe_load(file.read_text("utf-8")) or {})
+        return rules
+
+    def with_sections(self, sections: Mapping) -> Rules:
+        """The rules after each given section has replaced its kind. Unknown ones are logged."""
+        for name in sorted(sections.keys() - {*_KINDS, *SECTIONS}):
+            log.warning("the settings section %s is unknown and has no effect", name)
+        given = {kind: sections[name] for name, kind in _KINDS.items() if name in sections}
+        new = (rule for kind, section in given.items() for rule in _rules_of(kind, section))
+        return replace(
+            self,
+            entries=(*new, *(rule for rule in self.entries if rule.kind not in given)),
+            conventions=self.conventions.with_sections(sections),
+            alias_table=None if "district" in given else self.alias_table,
+        )
 
     def targets(self, kind: str) -> dict[str, str]:
         """Map source to target over all rules of a kind; the earlier of two rules wins."""
@@ -99,6 +123,23 @@ class Rules:
         runs = groupby(rules, key=lambda rule: rule.selector)
         return [(selector, _first_targets(list(run))) for selector, run in runs]
 
+    def many_aliases(self, spark: SparkSession) -> DataFrame | None:
+        """Each ``alias`` and its ``district``, or None if they are few enough for a literal."""
+        aliases = self.targets("district")
+        if len(aliases) <= LITERAL_ALIASES:
+            return self.alias_table
+        return spark.createDataFrame(list(aliases.items()), "alias string, district string")
+
+
+def _rules_of(kind: str, section: Mapping | list) -> list[Rule]:
+    if kind == "survey_drop":
+        return [Rule(kind, "", text) for text in section]
+    if kind == "district":
+        return [Rule(kind, "", alias, name) for name in section for alias in section[name]]
+    if kind in ("global", "survey"):
+        return [Rule(kind, "", *pair) for pair in section.items()]
+    return [Rule(kind, key.strip("*"), *pair) for key in section for pair in section[key].items()]
+
 
 def _first_targets(rules: list[Rule]) -> dict[str, str]:
     targets: dict[str, str] = {}

@@ -20,11 +20,12 @@ INTAKE_TOTALS = "live/intake_totals"
 
 def watch_files(files: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
     """Log each raw CSV file once, with its classification or error, and keep monthly totals."""
+    conventions = workspace.rules.conventions
     keys = ["intake_month", "data_type", "thematic_area"]
 
     def outputs(batch: DataFrame) -> list[Output]:
         entries = checkpoint(
-            classify(parse_files(batch)).selectExpr(
+            classify(parse_files(batch), conventions).selectExpr(
                 "file_id",
                 "path",
                 "modified_at",

@@ -74,7 +74,7 @@ def _hits(text, keywords):
     return sum(keyword in text.lower() for keyword in keywords.split())
 
 
-def _data_type(path, header, records):
+def _data_type(path, header, records, edited=False):
     def in_header(keywords):
         return any(_hits(name, keywords) for name in header)
 
@@ -83,53 +83,56 @@ def _data_type(path, header, records):
     facility += 3 * in_header("facility clinic hospital centre") + 2 * in_header("lat geo")
     aggregated = _hits(name, "population demographic economic summary total count")
     aggregated += 2 * in_header("total sum count")
+    if edited:
+        facility, aggregated = facility + _hits(name, "borehole"), aggregated + _hits(name, "census")
     aggregated += 2 * any("%" in (cell or "") for record in records[:1] for cell in record)
     return "aggregated" if aggregated > facility else "facility", facility, aggregated
 
 
-def _theme(path, header):
+def _theme(path, header, edited=False):
+    themes = THEMES | {"exams": "analysis division"} if edited else THEMES
     for basis, text in (("name", t.file_name(path)), ("headers", " ".join(header))):
-        best = max(THEMES, key=lambda theme: _hits(text, THEMES[theme]))
-        if _hits(text, THEMES[best]):
-            return best, _hits(text, THEMES[best]), basis
+        best = max(themes, key=lambda theme: _hits(text, themes[theme]))
+        if _hits(text, themes[best]):
+            return best, _hits(text, themes[best]), basis
     return "general", 0, "none"
 
 
-def _fallback(name):
-    for prefix in PREFIXES:
+def _fallback(name, edited):
+    for prefix in PREFIXES + ["Name of the "] * edited:
         name = name.removeprefix(prefix)
-    for suffix in (" (Yes/No)", " available", " present"):
+    for suffix in [" (Yes/No)", " available", " present"] + [" (average)"] * edited:
         name = name.removesuffix(suffix)
-    for long, short in SHORTENED.items():
+    for long, short in [*SHORTENED.items()] + [("Population", "pop")] * edited:
         name = name.replace(long, short)
     kept = "".join(c for c in name if c.isalnum() or c == "_" or not t.words(c))
     return "_".join(t.words(kept.lower().replace("_", " "))) or "unknown_column"
 
 
-def _standard(data, name, kind, selects):
+def _standard(data, name, kind, selects, edited=False):
     rules = [rule for rule in data.mapping_rules if rule["source_text"] == name]
     fitting = [rule for rule in rules if rule["rule_kind"] == "global"]
     fitting += [rule for rule in rules if rule["rule_kind"] == kind and selects(rule["selector"])]
-    return fitting[0]["target_text"] if fitting else _fallback(name)
+    return fitting[0]["target_text"] if fitting else _fallback(name, edited)
 
 
-def _standard_names(data, path, header):
+def _standard_names(data, path, header, edited=False):
     file = t.file_name(path).lower()
-    return [_standard(data, name, "file", lambda selector: selector in file) for name in header]
+    return [_standard(data, name, "file", file.__contains__, edited) for name in header]
 
 
-def _roles(names):
+def _roles(names, edited=False):
     def fitting(*parts):
         found = [no for no, name in enumerate(names, 1) if any(p in name.lower() for p in parts)]
         return found or [None]
 
     return (
         fitting("district")[0],
-        fitting("subcounty", "sub county", "town council")[0],
+        fitting("subcounty", "sub county", "town council", *["sub_county", "town_council"] * edited)[0],
         fitting("parish", "ward")[0],
         fitting("village", "cell")[0],
-        fitting("name", "health facility")[0],
-        fitting("lat")[-1],
+        fitting("name", "health facility", *["health_facility"] * edited)[0],
+        fitting("latitude" if edited else "lat")[-1],
         fitting("lon", "lng")[-1],
     )
 
@@ -234,6 +237,22 @@ def resolve_column_roles(data):
         yield file_id, *_roles(_standard_names(data, path, header))
 
 
+def preview_settings_change(data):
+    def results(path, header, records, edited):
+        names = _standard_names(data, path, header, edited)
+        roles = (f"{role}_col" for role in (*t.LEVELS, "name", "latitude", "longitude"))
+        return {
+            ("data_type", 0): _data_type(path, header, records, edited)[0],
+            ("thematic_area", 0): _theme(path, header, edited)[0],
+            **{("standard_name", no): name for no, name in enumerate(names, 1)},
+            **{(role, 0): no and str(no) for role, no in zip(roles, _roles(names, edited))},
+        }
+
+    for file_id, *file in _readable(data):
+        old, new = results(*file, edited=False), results(*file, edited=True)
+        yield from ((file_id, *key, old[key], new[key]) for key in old if old[key] != new[key])
+
+
 def batch_clean_facility_files(data):
     for file_id, path, header, records in _under(data, "raw/facilities/"):
         if not records:

@@ -9,7 +9,6 @@ from placekit.operators.hierarchy import describe
 from placekit.plans import facilities, router
 from placekit.plans.workspace import Workspace
 from placekit.sources.folder import read_csv_folder
-from placekit.sources.rules import Rule, Rules
 from tests.support import Stopped, assert_same_rows, rows_of, stop_before_publishing
 
 FILES = {
@@ -181,17 +180,3 @@ def test_existing_documents_can_be_imported_and_exported(spark, tmp_path):
     ]
     register = workspace.school_register().select("row_id", "facility_id", "parish")
     assert rows_of(register) == [(1, "007", None)]
-
-
-def test_settings_load_from_yaml(tmp_path):
-    pytest.importorskip("yaml")
-    (tmp_path / "headers.yaml").write_text(
-        'global_mappings: {"Area": district}\nfile_patterns: {"*water*": {"Site": name}}\n'
-    )
-    (tmp_path / "places.yaml").write_text("district_mappings: {abo: [Abo City]}\n")
-    rules = Rules.from_yaml(tmp_path)
-    assert rules.entries[:2] == (
-        Rule("global", "", "Area", "district"), Rule("file", "water", "Site", "name")
-    )
-    assert rules.targets("district") == {"Abo City": "abo"}
-    assert rules.targets("survey") == Rules.standard().targets("survey")
