@@ -40,7 +40,7 @@ def predict_levels(rows: DataFrame) -> DataFrame:
         described.withColumn("votes", votes),
         features=len(SERVICE_COLUMNS) + len(STAFF_COLUMNS),
         classes=len(FACILITY_LEVELS),
-        calibrate=True,
+        calibrate_by="row_id",
     )
     best = F.array_position("chances", F.array_max("chances")).cast("int")
     return scored.select(

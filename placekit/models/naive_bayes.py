@@ -7,12 +7,12 @@ leaving a row out is a subtraction instead of training again.
 from __future__ import annotations
 
 import json
+from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placekit.operators.frames import measured
-
 # Every feature takes the values 0 to BINS - 1, or null if it is unknown.
 BINS = 16
 _SMOOTHING = 0.5
@@ -20,63 +20,75 @@ _SMOOTHING = 0.5
 _DAMPINGS = (1.0, 0.7, 0.5, 0.35, 0.25, 0.18, 0.12)
 
 
-def class_chances(rows: DataFrame, features: int, classes: int, calibrate: bool) -> DataFrame:
+def class_chances(
+    rows: DataFrame, features: int, classes: int, calibrate_by: str | None = None
+) -> DataFrame:
     """Add ``chances``, one per class; null if there is nothing else to learn from.
 
     ``bins`` holds a row's feature values. ``votes`` says how often the row was labelled
     with each class, so it is all zeros for an unlabelled row. Unknown features are ignored.
 
-    Related features repeat each other's evidence, which makes the chances too extreme.
-    ``calibrate`` damps all evidence by one common factor. That never changes which class
-    is the likeliest.
+    Related features repeat each other's evidence, which makes the chances too extreme. Given
+    the id column ``calibrate_by``, the rows are halved by its hash, and the evidence in each
+    half is damped by the factor that does best in a model of the other half alone. That never
+    changes which class is the likeliest.
     """
+    half = F.pmod(F.hash(calibrate_by), F.lit(2)) if calibrate_by else F.lit(0)
+    rows = rows.withColumn("_half", half)
     counts = _count(rows, features, classes)
-    known = [[sum(feature) for feature in of_class] for of_class in counts]
+    damping = "1D"
+    if calibrate_by:
+        within_half = rows.withColumn("_logs", _log_weights(counts, F.col("_half")))
+        losses = within_half.groupBy("_half").agg(*map(_log_loss, _DAMPINGS)).fillna(0).collect()
+        best = {half: min(zip(totals, _DAMPINGS), key=itemgetter(0))[1] for half, *totals in losses}
+        damping = f"if(_half = 0, {best.get(1, 1)}D, {best.get(0, 1)}D)"
+    scored = rows.withColumn("_logs", _log_weights(counts.sum(axis=0, keepdims=True), F.lit(0)))
+    return scored.withColumn("chances", F.expr(_chances(damping))).drop("_logs", "_half")
+
+
+def _log_weights(counts: np.ndarray, model: Column) -> Column:
+    """Each class's log weight under one of the models in ``counts``, less the row's own votes."""
+    alike, known = _literal(counts)[model], _literal(counts.sum(axis=3))[model]
 
     def log_weight(votes: Column, label: Column) -> Column:
         def evidence(value: Column, feature: Column) -> Column:
-            alike = _literal(counts, 3)[label][feature][value] - votes + _SMOOTHING
-            return F.log(alike / (_literal(known, 2)[label][feature] - votes + _SMOOTHING * BINS))
+            others = alike[label][feature][value] - votes + _SMOOTHING
+            return F.log(others / (known[label][feature] - votes + _SMOOTHING * BINS))
 
         # The logarithm of 0 is null, which rules out a class without other examples.
-        prior = F.log(_literal(known, 2)[label][features] - votes)
+        prior = F.log(F.element_at(known[label], -1) - votes)
         return F.aggregate(
             F.array_compact(F.transform("bins", evidence)), prior, lambda a, b: a + b
         )
 
-    scored = rows.withColumn("_logs", F.transform("votes", log_weight))
-    damping = 1.0
-    if calibrate:
-        losses = {f"loss{at}": _log_loss(factor) for at, factor in enumerate(_DAMPINGS)}
-        scored, totals = measured(scored, **losses)
-        damping = min(zip(map(totals.get, losses), _DAMPINGS))[1]
-    return scored.withColumn("chances", F.expr(_chances(damping))).drop("_logs")
+    return F.transform("votes", log_weight)
 
 
-def _chances(damping: float) -> str:
-    odds = f"transform(_logs, weight -> nvl(exp({damping}D * (weight - array_max(_logs))), 0))"
+def _chances(damping: str) -> str:
+    odds = f"transform(_logs, weight -> nvl(exp({damping} * (weight - array_max(_logs))), 0))"
     return f"""transform(array({odds}), odds -> aggregate(odds, 0D, (sum, one) -> sum + one,
         sum -> if(sum > 0, transform(odds, one -> one / sum), NULL)))[0]"""
 
 
 def _log_loss(damping: float) -> Column:
     """The total loss on the labels, in whole thousandths so that every run sums it alike."""
-    chance = f"{_chances(damping)}[int(array_position(votes, array_max(votes))) - 1]"
+    chance = f"{_chances(f'{damping}D')}[int(array_position(votes, array_max(votes))) - 1]"
     return F.expr(f"sum(bigint(-1000 * array_max(votes) * ln(greatest({chance}, 1e-9))))")
 
 
-def _count(rows: DataFrame, features: int, classes: int) -> list[list[list[int]]]:
-    """Votes per class, feature and bin. An extra, constant feature counts the class itself."""
-    labelled = rows.select("bins", F.posexplode("votes").alias("label", "votes")).where("votes > 0")
-    cells = labelled.select(
-        "label", "votes", F.posexplode(F.array_append("bins", 0)).alias("feature", "bin")
+def _count(rows: DataFrame, features: int, classes: int) -> np.ndarray:
+    """Votes per half, class, feature and bin. An extra, constant feature counts the class."""
+    labelled = rows.select("_half", "bins", F.posexplode("votes").alias("label", "votes"))
+    cells = labelled.where("votes > 0").select(
+        "_half", "label", "votes", F.posexplode(F.array_append("bins", 0)).alias("feature", "bin")
     )
-    table = cells.where("bin IS NOT NULL").groupBy("label", "feature", "bin").sum("votes")
-    counts = [[[0] * BINS for _ in range(features + 1)] for _ in range(classes)]
-    for label, feature, value, votes in table.collect():
-        counts[label][feature][value] = votes
+    table = cells.where("bin IS NOT NULL").groupBy("_half", "label", "feature", "bin").sum("votes")
+    counts = np.zeros((2, classes, features + 1, BINS), np.int64)
+    for *cell, votes in table.collect():
+        counts[tuple(cell)] = votes
     return counts
 
 
-def _literal(table: list, depth: int) -> Column:
-    return F.from_json(F.lit(json.dumps(table)), "array<" * depth + "bigint" + ">" * depth)
+def _literal(table: np.ndarray) -> Column:
+    nested = "array<" * table.ndim + "bigint" + ">" * table.ndim
+    return F.from_json(F.lit(json.dumps(table.tolist())), nested)

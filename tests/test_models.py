@@ -72,6 +72,17 @@ def test_a_level_stated_once_is_predicted_for_all_rows_but_its_own(spark, awkwar
     assert outcomes == {("HCIV", None, None): 1, (None, "HCIV", 1.0): rows.count() - 1}
 
 
+def test_a_rows_own_level_changes_neither_its_prediction_nor_its_confidence(spark, small):
+    ids = [row["row_id"] for row in small.health_facilities[:25]]
+    rows = Tables(spark, small.folder).read("health_facilities").where(F.col("row_id").isin(ids))
+    is_chosen, outcomes = F.col("row_id") == ids[2], set()
+    for level in ("Clinic", "HCIII", "Hospital"):
+        stated = F.when(is_chosen, level).otherwise(F.col("health_center_level"))
+        predicted = predict_levels(rows.withColumn("health_center_level", stated))
+        outcomes.add(predicted.where(is_chosen).first()[2:])
+    assert len(outcomes) == 1
+
+
 def test_imputation_halves_the_error_of_the_median(spark, medium):
     rows = QUERIES["impute_enrolment"](spark, medium.folder).collect()
     assert {row[:5] for row in rows} == {
