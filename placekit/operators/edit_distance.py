@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placekit.operators.frames import union_all
-from placekit.operators.lookup import with_group_values
+from placekit.operators.frames import stage, union_all
+from placekit.operators.lookup import pair_up, with_group_values
 
 _FEW_CANDIDATES = 32
 # Longer names have segments too long to consist of a common ending such as "Town Council".
@@ -46,15 +46,17 @@ def close_spellings(
     )
     both = both.where("candidates > 0 AND NOT unasked").withColumn("text", F.lower("name"))
 
-    def signed(rows: DataFrame, signatures: Column) -> DataFrame:
-        few = F.col("candidates") <= _FEW_CANDIDATES
-        signatures = F.when(few, F.array(F.lit(0))).otherwise(F.array_distinct(signatures))
-        return rows.select(*scope, "name", "text", F.explode(signatures).alias("signature"))
-
-    asking = signed(both.where("NOT is_candidate"), _signatures(max_edits, slack=max_edits))
-    offered = signed(both.where("is_candidate"), _signatures(max_edits, slack=0))
+    signatures = (
+        F.when(F.col("candidates") <= _FEW_CANDIDATES, F.array(F.lit(0)))
+        .when(F.col("is_candidate"), _signatures(max_edits, slack=0))
+        .otherwise(_signatures(max_edits, slack=max_edits))
+    )
+    signature = F.explode(F.array_distinct(signatures)).alias("signature")
+    signed = stage(both.select(*scope, "name", "text", "is_candidate", signature))
+    asking = signed.where("NOT is_candidate").drop("is_candidate")
+    offered = signed.where("is_candidate").drop("is_candidate")
     offered = offered.withColumnsRenamed({"name": "candidate", "text": "other_text"})
-    pairs = asking.join(offered.hint("merge"), ["signature", *scope])
+    pairs = pair_up(asking, offered, ["signature", *scope])
     edits = F.levenshtein("text", "other_text", max_edits).alias("edits")
     return pairs.select(*scope, "name", "candidate", edits).where("edits >= 0").distinct()
 

@@ -89,6 +89,32 @@ class Lookup:
         return self.probe(rows, prefixes, into).withColumn(into, within_path)
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which one key may yield more pairs than a task should handle.
+
+    The left rows of such a key are dealt over several copies of its right rows.
+    """
+    both = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    sizes = both.groupBy(*keys).agg(
+        F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights")
+    )
+    spark = left.sparkSession
+    salts = f"least(lefts, ceil(lefts / {task_rows(spark)} * rights), {shuffle_tasks(spark)})"
+    hot = sizes.selectExpr(*keys, f"{salts} AS _salts").where("_salts > 1")
+    hot, size = measured(hot.orderBy(F.desc("_salts"), *keys).limit(_MAX_HOT_KEYS))
+    if not size["rows"]:
+        return left.join(right.hint("merge"), list(keys))
+    salts, own = F.coalesce("_salts", F.lit(1)), F.xxhash64(*map(quoted, left.columns))
+    dealt, copied = (
+        rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_salts")
+        for rows, salt in (
+            (left, F.pmod(own, salts)),
+            (right, F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
+    )
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def _measured_table(table: DataFrame, **measures: Column) -> tuple[DataFrame, str, dict]:
     """Checkpoint a table and choose the join for its size.
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from placekit.functions.facilities import name_slug
 from placekit.functions.text import Text, any_of, is_present
-from placekit.operators.frames import checkpoint, compute_once, union_all
+from placekit.operators.frames import checkpoint, compute_once, stage, union_all
+from placekit.operators.lookup import pair_up
 from placekit.session import shuffle_tasks
 
 # Words that say nothing about which school is meant.
@@ -52,11 +53,8 @@ def match_school_names(wanted: DataFrame, register: DataFrame) -> DataFrame:
     right = entries.where("NOT is_wanted").selectExpr(
         "row_id AS register_id", "district", "core AS other"
     )
-    return (
-        left.join(matches, ["district", "core"])
-        .join(right, ["district", "other"])
-        .select("wanted_id", "register_id", "similarity")
-    )
+    pairs = pair_up(pair_up(left, matches, ["district", "core"]), right, ["district", "other"])
+    return pairs.select("wanted_id", "register_id", "similarity")
 
 
 def _similar_cores(entries: DataFrame) -> DataFrame:
@@ -69,10 +67,10 @@ def _similar_cores(entries: DataFrame) -> DataFrame:
         .agg(F.expr("bool_or(is_wanted) AS asks"), F.expr("bool_or(NOT is_wanted) AS is_offered"))
         .selectExpr("*", f"array_distinct({pieces}) AS pieces", "monotonically_increasing_id() no")
     )
-    bands = _bands(cores)
+    bands = stage(_bands(cores))
     asking = bands.where("asks").select("band", "no")
     offered = bands.where("is_offered").selectExpr("band", "no AS other_no")
-    candidates = asking.join(offered.hint("merge"), "band").drop("band").distinct()
+    candidates = pair_up(asking, offered, ["band"]).drop("band").distinct()
     others = cores.selectExpr("no AS other_no", "district", "core AS other", "pieces AS theirs")
     compared = candidates.join(cores, "no").join(others, ["other_no", "district"])
     return (

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekit.functions.checks import LATITUDE_RANGE, LONGITUDE_RANGE
-from placekit.operators.frames import compute_once, measured
+from placekit.operators.frames import compute_once, measured, stage
+from placekit.operators.lookup import pair_up
 from placekit.session import broadcast_bytes, shuffle_tasks
 
 EARTH_RADIUS_KM = 6371.0
@@ -42,16 +43,17 @@ def nearest(origins: DataFrame, targets: DataFrame) -> DataFrame:
     if not cells_per_grid:
         return origins.selectExpr("row_id", "bigint(NULL) target_id", "double(NULL) distance_km")
 
-    def sized(table: DataFrame, rows: int) -> DataFrame:
-        fits = rows * _CELL_BYTES <= broadcast_bytes(table.sparkSession)
-        return F.broadcast(table) if fits else table.hint("merge")
+    def descend(frontier: DataFrame, table: DataFrame, rows: int) -> DataFrame:
+        if rows * _CELL_BYTES <= broadcast_bytes(table.sparkSession):
+            return frontier.join(F.broadcast(table), "parent")
+        return pair_up(stage(frontier), table, ["parent"])
 
     tasks = shuffle_tasks(origins.sparkSession)
     frontier = origins.repartition(tasks, "row_id").withColumn("parent", _cell("origin", 0))
     for grid, cells in enumerate(cells_per_grid, start=1):
-        frontier = _promising(frontier.join(sized(_cells(sites, grid), cells), "parent"))
+        frontier = _promising(descend(frontier, _cells(sites, grid), cells))
     leaves = sites.withColumn("parent", _cell("site", len(cells_per_grid)))
-    reached = frontier.join(sized(leaves, size["rows"]), "parent")
+    reached = descend(frontier, leaves, size["rows"])
     reached = reached.withColumn("distance_km", _distance_km())
     best = F.min(F.struct(F.rint(F.col("distance_km") * 1e9), "target_id", "distance_km"))
     return (

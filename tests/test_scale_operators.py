@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from placekit.operators import ordering, word_overlap
 from placekit.operators.components import connected_components
 from placekit.operators.edit_distance import close_spellings
-from placekit.operators.lookup import with_group_values
+from placekit.operators.lookup import pair_up, with_group_values
 from placekit.operators.nearest import nearest
 from placekit.operators.registers import appended, merge_fields
 from placekit.session import BROADCAST_BYTES
@@ -201,3 +201,13 @@ def test_added_entries_follow_the_stored_ones(spark, added, ids):
     rows = [(7, False), (2, False), *((row_id, True) for row_id in added)]
     entries = appended(spark.createDataFrame(rows, "row_id bigint, is_new boolean"), "is_new")
     assert [row[-1] for row in entries.orderBy("is_new", "row_id").collect()] == [2, 7, *ids]
+
+
+def test_a_key_that_is_hot_on_both_sides_is_paired_up_in_several_tasks(large_spark):
+    left, right = (
+        large_spark.range(60).selectExpr("if(id < 40, 0, id) AS key", f"id AS {side}")
+        for side in ("one", "other")
+    )
+    pairs = pair_up(left, right, ["key"])
+    assert rows_of(pairs) == rows_of(left.join(right, "key"))
+    assert "_salt" in pairs._jdf.queryExecution().executedPlan().toString()
