@@ -40,7 +40,8 @@ def district_coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFram
 def check_enrolment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolment rows whose total misses the sum of their grades. The counts are stored."""
     tables = Tables(spark, data_dir)
-    rows = totals.with_totals(tables.read("enrolment"), {"subtotal": list(GRADES)})
+    reported = tables.read("enrolment").where("subtotal IS NOT NULL")
+    rows = totals.with_totals(reported, {"subtotal": list(GRADES)})
     checked = totals.check_totals(rows)
     counts = checked.selectExpr("count(passes) AS checked", "count_if(passes) AS passed")
     Workspace.scratch(tables, "check_enrolment_totals").publish(
