@@ -102,6 +102,14 @@ def _parser() -> argparse.ArgumentParser:
     ):
         command(name, summary, run).add_argument("--backup", required=True, help="backup folder")
 
+    sub = command("recode", "give the school register current location codes", _recode)
+    sub.add_argument("--backup", required=True, help="backup folder")
+    sub.add_argument("--hierarchy", help="nested JSON document to import first")
+    sub.add_argument("--register", help="CSV of the school register to import first")
+    sub.set_defaults(master=None, theme=None)
+    sub = command("reconcile", "check and complete the places of CSV files", _reconcile)
+    sub.add_argument("location", help="a CSV file, a pattern, or a folder to search")
+
     sub = command("import", "start a workspace from existing files", _import)
     sub.add_argument("--hierarchy", help="nested JSON document")
     sub.add_argument("--master", help="JSON document with name lists and records")
@@ -109,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--theme", help="such as health, water or general")
     sub = command("export-hierarchy", "write the hierarchy as one JSON document", _export_hierarchy)
     sub.add_argument("folder")
+    command("export-master", "publish the master as one JSON document", _export_master)
     sub = command("read", "read a stored data set, or list them all", _read)
     sub.add_argument("dataset", nargs="?")
     sub.add_argument("--source-file", help="only the rows of this file")
@@ -188,6 +197,18 @@ def _rekey(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _recode(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    _import(spark, options)
+    workspace = _workspace(spark, options)
+    maintenance.recode_school_register(workspace, options.backup)
+    return workspace.read("reports/code_changes")
+
+
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    rows = exchange.read_csv_table(spark, options.location, infer_types=False)
+    return maintenance.reconcile_places({options.location: rows}, _workspace(spark, options))
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     workspace = _workspace(spark, options)
     if options.hierarchy:
@@ -199,10 +220,17 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export_hierarchy(spark: SparkSession, options: argparse.Namespace) -> None:
-    tree = _workspace(spark, options).tree()
-    if tree is None:
+    nodes = _workspace(spark, options).nodes()
+    if nodes is None:
         raise SystemExit(f"there is no readable hierarchy in {options.workspace}")
-    exchange.export_hierarchy(tree, options.folder)
+    exchange.export_hierarchy(nodes, options.folder)
+
+
+def _export_master(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    workspace = _workspace(spark, options)
+    entries = exchange.export_master(workspace)
+    print(*workspace.folders(exchange.MASTER_DOCUMENT))
+    return entries.groupBy("section").count()
 
 
 def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:

@@ -15,6 +15,7 @@ from placekit.functions.text import (
     camel_case,
     column,
     contains_any,
+    is_present,
     mapped,
     replace_each,
     slug,
@@ -134,6 +135,23 @@ def strip_qualifiers(text: Text, level: str) -> Column:
     return blank_if_null(squeeze(stripped))
 
 
+def code_change(old: Text, new: Text) -> Column:
+    """What it means that a location code became another: 'D12' to 'D12S01' is 'refined'."""
+
+    def lies_within(inner: Text, outer: Text) -> Column:
+        next_letter = F.substr(inner, F.length(outer) + 1, F.lit(1))
+        return F.startswith(inner, outer) & next_letter.isin("S", "P", "V")
+
+    return (
+        F.when(column(old) == column(new), "unchanged")
+        .when(column(new) == UNKNOWN_CODE, "unmatched")
+        .when(~is_present(old) | (column(old) == UNKNOWN_CODE), "assigned")
+        .when(lies_within(new, old), "refined")
+        .when(lies_within(old, new), "coarsened")
+        .otherwise("moved")
+    )
+
+
 def fold_variants(name: Text) -> Column:
     """Title-case a name with one family's variant folded: 'abo TC' gives 'Abo Towncouncil'."""
     lowered = F.lower(name)

@@ -1,4 +1,4 @@
-"""The place hierarchy: nested as it is stored, flat as it is worked on.
+"""The place hierarchy: nested as it is exchanged, flat as it is stored and worked on.
 
 A *tree* has one row per district with its descendants in nested lists. *Nodes* are one
 row per place, with its ``code`` and three arrays that run from the district down to
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from placekit.functions.places import LEVELS, level_name
 from placekit.functions.text import Text, blank_if_null, built_once, slug
 from placekit.operators.frames import aggregate
+from placekit.operators.lookup import Lookup
 
 DEPTH = len(LEVELS)
 CHILD_LISTS = ("subcounties", "parishes", "villages")
@@ -78,6 +79,21 @@ def flatten(tree: DataFrame) -> DataFrame:
     return rows.selectExpr(*paths).withColumn("code", own("codes"))
 
 
+def with_fanouts(nodes: DataFrame) -> DataFrame:
+    """Add the ``fanouts`` of :func:`flatten` to nodes that lack them."""
+    if "fanouts" in nodes.columns:
+        return nodes
+    children = Lookup(nodes.groupBy(above("position")).count().toDF("key", "value"))
+    counted = children.along_path(nodes, "position", DEPTH, "fanouts")
+    return counted.withColumn("fanouts", F.expr("transform(fanouts, n -> int(coalesce(n, 0)))"))
+
+
+def leaves(nodes: DataFrame) -> DataFrame:
+    """The nodes without children."""
+    parents = nodes.select(above("position").alias("position")).distinct()
+    return nodes.join(parents, "position", "left_anti")
+
+
 def nest(nodes: DataFrame) -> DataFrame:
     """The tree of a set of nodes, siblings in order of position.
 

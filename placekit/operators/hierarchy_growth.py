@@ -9,7 +9,7 @@ from placekit.functions.places import LEVELS
 from placekit.functions.text import slug
 from placekit.operators.frames import aggregate, checkpoint, compute_once, concurrently, union_all
 from placekit.operators.hierarchy import DEPTH, LEVEL_LETTERS, NODE_COLUMNS, above
-from placekit.operators.lookup import Lookup, with_group_values
+from placekit.operators.lookup import Lookup
 from placekit.operators.ordering import numbered
 from placekit.operators.places import base_places
 
@@ -24,9 +24,11 @@ def places_named(rows: DataFrame) -> DataFrame:
     """The distinct places in rows with cleaned place columns: ``ids``, ``name``, ``first_row``.
 
     A row names places from its district down to its first missing level. Spellings with
-    one slug are one place, which takes the first spelling; a village takes the last.
+    one slug are one place, which takes the first spelling; a village takes the last. If the
+    rows have a ``_batch``, a place gets the first that names it, and its name from that one.
     """
-    spellings = rows.groupBy(*LEVELS).agg(
+    batch = "_batch" if "_batch" in rows.columns else F.lit(0).cast("long").alias("_batch")
+    spellings = rows.select(batch, "row_id", *LEVELS).groupBy("_batch", *LEVELS).agg(
         F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row")
     )
     slugged = compute_once(base_places(spellings), {"slugs": F.array(*map(slug, LEVELS))})
@@ -39,13 +41,14 @@ def places_named(rows: DataFrame) -> DataFrame:
     named = f"slice(array({', '.join(LEVELS)}), 1, {first_gap} - 1)"
     mentions = (
         slugged.withColumn("path", F.array(*map(F.expr, ids)))
-        .selectExpr("path", "first_row", "last_row", f"posexplode({named}) AS (at, name)")
+        .selectExpr("path", "_batch", "first_row", "last_row", f"posexplode({named}) AS (at, name)")
         .withColumn("ids", F.expr("slice(path, 1, at + 1)"))
     )
     return aggregate(
         mentions,
         ["ids"],
-        F.expr(f"min_by(name, if(at = {DEPTH - 1}, ~last_row, first_row)) AS name"),
+        F.expr(f"min_by(name, struct(_batch, if(at = {DEPTH - 1}, ~last_row, first_row))) name"),
+        F.min("_batch").alias("_batch"),
         F.min("first_row").alias("first_row"),
     )
 
@@ -68,13 +71,14 @@ def new_nodes(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         format_string('%s%02d', substr('{LEVEL_LETTERS}', size(ids), 1),
             rank + if({starts_branch}, anchor.last_number, 0)) AS code)"""
     steps = Lookup(new.selectExpr("ids AS key", f"{step} AS value"))
-    branches = steps.along_path(new.select("ids", "anchor"), "ids", DEPTH, "steps")
+    branches = steps.along_path(new.select("ids", "anchor", "_batch"), "ids", DEPTH, "steps")
     below_anchor = F.expr(f"slice(steps, size(anchor.position) + 1, {DEPTH})")
     return branches.withColumn("steps", below_anchor).selectExpr(
         "concat(anchor.position, steps.position) AS position",
         "ids",
         "concat(anchor.names, steps.name) AS names",
         "concat_ws('', anchor.code, steps.code) AS code",
+        "_batch",
     )
 
 
@@ -86,11 +90,12 @@ def extend(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
     return union_all([stored.selectExpr(*NODE_COLUMNS, "false AS is_new"), added])
 
 
-def grown_districts(extended: DataFrame) -> DataFrame:
-    """Of the nodes from :func:`extend`, all those in districts that have a new one."""
-    nodes = checkpoint(extended.withColumn("district_no", F.get("position", 0)))
-    marked = with_group_values(nodes, ["district_no"], F.bool_or("is_new").alias("grew"))
-    return marked.where("grew")
+def bearing_on(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored nodes that :func:`new_nodes` needs: all districts, and those named in full."""
+    ids = F.concat(F.lit("d-"), slug("district")).alias("key")
+    named = rows.select("district").dropna().distinct().select(ids, F.lit(True).alias("value"))
+    marked = Lookup(named.distinct()).probe(stored, ["ids[0]"], "_is_named")
+    return marked.where("size(position) = 1 OR _is_named[0]").drop("_is_named")
 
 
 def _anchors(stored: DataFrame) -> Lookup:

@@ -1,4 +1,4 @@
-"""Finding and mending faults in a hierarchy. All functions take the nodes of ``flatten``."""
+"""Finding and mending faults in a hierarchy."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from placekit.operators.hierarchy import (
     own,
     standard_id,
     standard_ids,
+    with_fanouts,
 )
 from placekit.operators.lookup import Lookup, with_group_values
 from placekit.operators.ordering import numbered
@@ -58,7 +59,7 @@ def level_summary(nodes: DataFrame) -> DataFrame:
 
 
 def audit_codes(nodes: DataFrame) -> DataFrame:
-    """One row per node and ``issue``: a code or id that is absent, reused or out of place."""
+    """One row per flattened node and ``issue``: a code or id absent, reused or out of place."""
     counted = with_group_values(nodes, ["code"], F.count("*").alias("_holders"), min_rows=2)
     parent_code = F.try_element_at("codes", F.lit(-2))
     has_code = F.length(blank_if_null("code")) > 0
@@ -89,7 +90,7 @@ def merge_duplicates(nodes: DataFrame) -> DataFrame:
     merits = f"""transform(ids, (id, at) -> array(
         -fanouts[at],
         if(startswith(id, substr('{LEVEL_LETTERS.lower()}', at + 1, 1) || '-'), 1L, 0L)))"""
-    ranked = nodes.selectExpr(
+    ranked = with_fanouts(nodes).selectExpr(
         "concat(array(string(position[0])), transform(names, name -> coalesce(name, ''))) AS path",
         f"concat(flatten(reverse({merits})), position) AS rank",
         "code",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -28,15 +29,19 @@ from placekit.operators.ordering import over_groups, rows_before
 from placekit.operators.places import levels_of, named_levels
 
 
-def _known_places(nodes: DataFrame) -> DataFrame:
-    """Each ``path`` of base names that rows can match, with the ``code`` of its last node."""
+def _with_paths(nodes: DataFrame, *carried: str) -> DataFrame:
+    """The nodes that rows can match, each with its ``path`` of base names."""
     names = {level: F.get("names", at) for at, level in enumerate(LEVELS)}
     trimmed = {level: trim(names[level]) for level in QUALIFIED_LEVELS}
-    named = nodes.select("position", "code", "names").withColumns(names | trimmed)
+    named = nodes.select("position", "code", "names", *carried).withColumns(names | trimmed)
     paths = compute_once(named, {"path": F.slice(base_path(LEVELS), 1, F.size("position"))})
     # array_contains is null, and so drops the row, if a name is null.
-    usable = paths.where("NOT array_contains(path, '')")
-    return aggregate(usable, ["path"], F.max_by("code", "position").alias("code"))
+    return paths.where("NOT array_contains(path, '')")
+
+
+def known_places(nodes: DataFrame) -> DataFrame:
+    """Each ``path`` of base names that rows can match, with the ``code`` of its last node."""
+    return aggregate(_with_paths(nodes), ["path"], F.max_by("code", "position").alias("code"))
 
 
 def _path_levels(rows: DataFrame) -> list[str]:
@@ -48,17 +53,21 @@ class LocationCoder:
     """Codes rows against the nodes of one hierarchy, or against none.
 
     The lookup table is prepared on first use, once for all steps that share the coder.
+    ``abbreviate`` can take the place of :func:`abbreviations`, to continue stored ones.
     """
 
-    def __init__(self, nodes: DataFrame | None):
+    def __init__(
+        self, nodes: DataFrame | None, abbreviate: Callable[[DataFrame], DataFrame] | None = None
+    ):
         self._nodes = nodes
+        self._abbreviate = abbreviate or abbreviations
         self._table: Lookup | None = None
         self._preparing = threading.Lock()
 
     def _codes(self) -> Lookup:
         with self._preparing:
             if self._table is None:
-                coded = _known_places(self._nodes).where("code != ''")
+                coded = known_places(self._nodes).where("code != ''")
                 self._table = Lookup(coded.toDF("key", "value"))
             return self._table
 
@@ -85,26 +94,48 @@ class LocationCoder:
 
     def assign_or_abbreviate(self, rows: DataFrame) -> DataFrame:
         """As :meth:`assign`, but without a hierarchy make codes from the place names."""
-        return abbreviated_codes(rows) if self._nodes is None else self.assign(rows)
+        if self._nodes is None:
+            return _abbreviated_codes(rows, self._abbreviate(rows))
+        return self.assign(rows)
+
 
+def assign_in_turn(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """:meth:`LocationCoder.assign`, with each ``_batch`` of rows seeing the hierarchy of its time.
 
-def abbreviations(rows: DataFrame) -> DataFrame:
+    That is the nodes whose own ``_batch`` is null or lower.
+    """
+    last = F.max(F.struct("position", "code", "_batch")).alias("node")
+    versions = aggregate(_with_paths(nodes, "_batch"), ["path", "_batch"], last)
+    history = aggregate(versions, ["path"], F.sort_array(F.collect_list("node")))
+    placed = compute_once(rows, {"_path": base_path(LEVELS)})
+    found = Lookup(history.toDF("key", "value")).along_path(placed, "_path", DEPTH, "_found")
+    codes = """array_compact(transform(_found, nodes -> nullif(try_element_at(
+        filter(nodes, node -> node._batch IS NULL OR node._batch < _batch), -1).code, '')))"""
+    code = F.coalesce(own(F.expr(codes)), F.lit(UNKNOWN_CODE))
+    return found.withColumn("location_code", code).drop("_path", "_found")
+
+
+def abbreviations(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """A ``place_type`` and an ``abbreviation`` for each distinct level and cleaned name.
 
-    Names that share a ``base`` are numbered in order of first mention: AB, AB1, AB2.
+    Names that share a ``base`` are numbered in order of first mention: AB, AB1, AB2. The
+    ``stored`` result of earlier calls stays as it is, and its numbering is continued.
     """
     mentions = rows.select("row_id", F.inline(named_levels(levels_of(rows)))).where("name != ''")
     names = mentions.groupBy("depth", "level", "name").agg(F.min("row_id").alias("first_row"))
     names = names.withColumn("place_type", place_type("name"))
     names = names.withColumn("base", abbreviation_base("name", "place_type"))
-    ranked = over_groups(names, ["base"], ["first_row", "depth"], earlier=rows_before())
-    abbreviation = F.expr("concat_ws('', base, string(nullif(earlier, 0)))")
+    if stored is not None:
+        names = union_all([stored, names.join(stored, ["level", "name"], "left_anti")])
+    order = ["first_row", "depth", "abbreviation"]
+    ranked = over_groups(with_text_columns(names, order), ["base"], order, earlier=rows_before())
+    abbreviation = F.expr("nvl(abbreviation, concat_ws('', base, string(nullif(earlier, 0))))")
     return ranked.select("level", "name", "place_type", "base", abbreviation.alias("abbreviation"))
 
 
-def abbreviated_codes(rows: DataFrame) -> DataFrame:
+def _abbreviated_codes(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Add a ``location_code`` such as 'UG.ZE.ABT.AB.UNK', which needs no hierarchy."""
-    short = Lookup(abbreviations(rows).selectExpr("array(level, name) key", "abbreviation value"))
+    short = Lookup(table.selectExpr("array(level, name) key", "abbreviation value"))
     keys = [f"array('{level}', {level})" for level in LEVELS]
     pieces = (F.coalesce(F.get("_short", at), F.lit(UNKNOWN_ABBREVIATION)) for at in range(DEPTH))
     coded = short.probe(with_text_columns(rows, LEVELS), keys, "_short").withColumn(
@@ -126,7 +157,7 @@ def unmatched_places(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
     A sibling is suggested if it is at most two edits away, ignoring case.
     """
-    known = checkpoint(_known_places(nodes).select("path"))
+    known = checkpoint(known_places(nodes).select("path"))
     levels = _path_levels(rows)
     paths = compute_once(rows.groupBy(*levels).count(), {"path": base_path(levels)})
     found = Lookup(known.selectExpr("path AS key", "true AS value")).along_path(

@@ -72,6 +72,16 @@ def previous(value: Text) -> Measure:
     )
 
 
+def lowest_before(value: Text) -> Measure:
+    """The lowest value among the earlier rows of the group."""
+    return Measure(
+        column(value),
+        lambda values, window: F.min(values).over(_preceding(window)),
+        lambda values, order: F.min(values),
+        F.least,
+    )
+
+
 def following(value: Text) -> Measure:
     """The value of the group's next row. The value itself must never be null."""
     return Measure(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from placekit.functions.facilities import migrated_id
 from placekit.functions.text import is_present, quoted
 from placekit.operators.frames import aggregate, checkpoint, measured, union_all
-from placekit.operators.lookup import GROUP_ROWS, Summary, with_group_values
+from placekit.operators.lookup import GROUP_ROWS, Lookup, Summary, with_group_values
 from placekit.operators.ordering import numbered, over_groups, rows_before
 
 _HIGHEST_ID = 2**63 - 1
@@ -60,11 +60,11 @@ class Upsert:
         )
 
 
-def appended(entries: DataFrame, is_added: str) -> DataFrame:
+def appended(entries: DataFrame, is_added: str, keep_gaps: bool = True) -> DataFrame:
     """Checkpoint entries with a ``_stored_id`` that puts the added ones after the others.
 
-    The others keep their ``row_id``. The added ones keep their order by it, and its gaps
-    too unless that would overflow.
+    The others keep their ``row_id``. The added ones keep their order by it, and with
+    ``keep_gaps``, which saves ranking them, its gaps too unless that would overflow.
     """
     entries, ids = measured(
         entries,
@@ -72,7 +72,7 @@ def appended(entries: DataFrame, is_added: str) -> DataFrame:
         first=F.expr(f"min(if({is_added}, row_id, NULL))"),
         last=F.expr(f"max(if({is_added}, row_id, NULL))"),
     )
-    if max(ids["last_kept"], 0) + ids["last"] - ids["first"] < _HIGHEST_ID:
+    if keep_gaps and max(ids["last_kept"], 0) + ids["last"] - ids["first"] < _HIGHEST_ID:
         number = f"row_id - ({ids['first']}) + 1"
     else:
         sides = entries.withColumn("_side", F.expr(is_added))
@@ -81,20 +81,37 @@ def appended(entries: DataFrame, is_added: str) -> DataFrame:
     return entries.withColumn("_stored_id", stored_id).drop("_side", "_number")
 
 
+def paired(stored: DataFrame, incoming: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_slot``, which pairs a key's k-th incoming and k-th stored row.
+
+    Rows count by ``row_id``, and each ``_batch`` counts anew. Only keys and ids are ranked, and
+    only the later rows of repeated keys are joined back. Each side is read twice.
+    """
+    batch = ["_batch"] if "_batch" in incoming.columns else []
+    sides = (stored.select(key, "row_id"), incoming.select(key, "row_id", *batch))
+    ids = union_all([rows.withColumn("_side", F.lit(side)) for side, rows in enumerate(sides)])
+    ranked = over_groups(ids, [key, "_side", *batch], ["row_id"], value=rows_before())
+    later = Lookup(ranked.where("value > 0").selectExpr("array(_side, row_id) AS key", "value"))
+    slot = F.expr("coalesce(_slot[0], 0)")
+    return tuple(
+        later.probe(rows, [f"array({side}, row_id)"], "_slot").withColumn("_slot", slot)
+        for side, rows in enumerate((stored, incoming))
+    )
+
+
 def merge_fields(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Merge incoming rows into stored ones field by field.
+    """Merge incoming rows into the stored ones that they are :func:`paired` with.
 
-    Per key, the k-th incoming row by ``row_id`` updates the register's k-th row, or is
-    added if there is none. Its non-null fields overwrite. If the incoming rows have a
-    ``_batch``, that happens for one batch after the other.
+    A row's non-null fields overwrite, and it is added if it has no partner. If the incoming
+    rows have a ``_batch``, that happens for one batch after the other.
 
     In the result, ``row_id`` is null for added entries. ``_incoming_id`` is the id of the
     first row merged in, and null for untouched entries.
     """
     batch = ["_batch"] if "_batch" in incoming.columns else []
-    rows = union_all([stored, incoming.withColumn("_is_incoming", F.lit(True))])
-    slots = over_groups(rows, [key, "_is_incoming", *batch], ["row_id"], _slot=rows_before())
-    fields = [quoted(name) for name in rows.drop("row_id", key, "_is_incoming", *batch).columns]
+    slots = union_all([stored, incoming.withColumn("_is_incoming", F.lit(True))])
+    columns = slots.drop("_slot", "_is_incoming", *batch).columns
+    fields = [quoted(name) for name in columns if name not in ("row_id", key)]
 
     old = slots.where("_is_incoming IS NULL")
     new = slots.where("_is_incoming")
@@ -111,9 +128,7 @@ def merge_fields(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
             "new.row_id AS _incoming_id",
         )
     )
-    return merged.selectExpr(
-        *map(quoted, rows.drop("_is_incoming", *batch).columns), "_incoming_id"
-    )
+    return merged.selectExpr(*map(quoted, columns), "_incoming_id")
 
 
 def rekey(register: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from placekit.operators.lookup import GROUP_ROWS, Summary
 from placekit.operators.places import clean_places, levels_of
 from placekit.operators.tabulate import Tabulation
 from placekit.plans.batch import BatchResult, run_batch
-from placekit.plans.workspace import Workspace, findings_output, of_file, report_prefix
+from placekit.plans.workspace import Workspace, of_file, report_prefix
 from placekit.sources.raw_csv import CHUNK_RECORDS
 from placekit.sources.rules import Rules
 from placekit.sources.store import Output
@@ -109,5 +109,6 @@ def _check(prepared: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFr
         lambda: coder.assign(prepared).withColumns(verdicts),
         lambda: checkpoint(quality.area_reports(checked, percentages.percentage_columns(prepared))),
     )
-    unmatched = findings_output("unmatched_places", unknown_names(checked, "source_file"))
+    unknown = unknown_names(checked, "source_file")
+    unmatched = workspace.file_findings_output("unmatched_places", unknown, reports)
     return flagged, reports, [quality_output(reports, workspace), unmatched]

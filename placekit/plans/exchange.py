@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.functions.places import LEVELS
 from placekit.functions.text import quoted, trim
+from placekit.operators import documents
 from placekit.operators.catalogue import column_types
-from placekit.operators.frames import measured, stage, union_all, with_text_columns
-from placekit.operators.hierarchy import CHILD_LISTS
-from placekit.operators.location_master import accepted_names
+from placekit.operators.frames import checkpoint, empty_frame, stage, union_all, with_text_columns
+from placekit.operators.hierarchy import flatten
+from placekit.operators.location_master import accepted_names, merge_into_master
 from placekit.operators.ordering import numbered
 from placekit.operators.tabulate import Tabulation
 from placekit.plans.facilities import register_output
-from placekit.plans.workspace import HIERARCHY, MASTER_RECORDS, SCHOOL_REGISTER, Workspace
+from placekit.plans.workspace import MASTER_RECORDS, SCHOOL_REGISTER, Workspace
 from placekit.sources.folder import read_csv_folder
+from placekit.sources.formats import write_files
 from placekit.sources.raw_csv import files_of
 from placekit.sources.schemas import DISTRICT_SCHEMA, REGISTER_COLUMNS
 from placekit.sources.store import Output
 
-_NAME_LISTS = dict(zip(LEVELS, ("districts", *CHILD_LISTS)))
+MASTER_DOCUMENT = "exports/location_master"
+
+_NAME_LISTS = dict(zip(LEVELS, documents.NAME_LISTS))
 
 
 def read_csv_table(spark: SparkSession, location: str, infer_types: bool = True) -> DataFrame:
@@ -54,9 +60,8 @@ def import_hierarchy(workspace: Workspace, path: str) -> None:
     """Make a JSON document ``{"districts": [...]}`` the workspace's hierarchy."""
     document = _read_document(workspace.spark, path, f"districts array<struct<{DISTRICT_SCHEMA}>>")
     districts = document.select(F.posexplode("districts").alias("at", "district"))
-    workspace.publish(
-        Output(HIERARCHY, districts.selectExpr("at + 1L district_no", "district.*"), "json")
-    )
+    nodes = flatten(districts.selectExpr("at + 1L district_no", "district.*"))
+    workspace.publish(*workspace.write_hierarchy(nodes))
 
 
 def import_master(workspace: Workspace, path: str) -> None:
@@ -94,24 +99,21 @@ def import_register(workspace: Workspace, location: str, theme: str | None = Non
     workspace.publish(output)
 
 
-def export_hierarchy(tree: DataFrame, folder: str) -> None:
+def export_hierarchy(nodes: DataFrame, folder: str) -> None:
     """Write text files that, joined in name order, are the document ``{"districts": [...]}``."""
-    district = F.to_json(
-        F.struct("id", "name", "code", "subcounties"), {"ignoreNullFields": "false"}
-    )
-    districts, extent = measured(
-        tree.select("district_no", district.alias("json")), first=F.min("district_no")
-    )
-    body = districts.selectExpr(
-        "1 AS section",
-        "district_no",
-        f"if(district_no = {extent['first']}, ' ', ',') || json AS line",
-    )
-    frame = tree.sparkSession.range(1).selectExpr(
-        """stack(2, 0, '{"districts": [', 2, ']}') AS (section, line)"""
-    )
-    lines = union_all([body, frame]).orderBy("section", "district_no")
-    lines.select("line").write.text(str(folder))
+    write_files(documents.hierarchy_lines(nodes), str(folder), "text")
+
+
+def export_master(workspace: Workspace) -> DataFrame:
+    """Publish the master as one JSON document in place of the last; return its entries as read.
+
+    See :mod:`placekit.operators.documents` for the layout of both.
+    """
+    no_rows = empty_frame(workspace.spark, "row_id bigint")
+    records = checkpoint(merge_into_master(workspace.master(), no_rows))
+    lines = documents.master_lines(records, datetime.now(UTC))
+    workspace.publish(Output(MASTER_DOCUMENT, lines, "text"))
+    return documents.master_entries(workspace.read(MASTER_DOCUMENT))
 
 
 def _read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -19,20 +19,21 @@ from placekit.functions.headers import COORDINATE_ROLES
 from placekit.functions.places import LEVELS
 from placekit.functions.text import camel_case, mapped
 from placekit.operators import catalogue, facilities, quality, registers
-from placekit.operators.frames import checkpoint, compute_once, concurrently, union_keeping_text
+from placekit.operators.frames import (
+    checkpoint,
+    compute_once,
+    concurrently,
+    stage,
+    union_all,
+    union_keeping_text,
+)
 from placekit.operators.hierarchy_growth import extend
 from placekit.operators.location_codes import LocationCoder
 from placekit.operators.lookup import Summary
 from placekit.operators.places import clean_places
 from placekit.operators.tabulate import Tabulation
 from placekit.plans.batch import BatchResult, run_batch
-from placekit.plans.workspace import (
-    Workspace,
-    findings_output,
-    hierarchy_output,
-    of_file,
-    report_prefix,
-)
+from placekit.plans.workspace import Workspace, of_file, report_prefix
 from placekit.sources.conventions import ROLE_COLUMNS
 from placekit.sources.rules import Rules
 from placekit.sources.store import Output, Written
@@ -100,6 +101,7 @@ def load_facility_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
         table = Tabulation(usable, group="thematic_area")
         themes = list(filter(table.is_used_by, dict.fromkeys([*conventions.themes, NO_THEME])))
         records = _prepare_records(table, workspace.rules)
+        records = records.withColumn("row_id", F.col("row_id") + _last_row_id(workspace, themes))
         layout = partial(table.widen, after=_ADDED)
         reports, outputs = _Load(records, themes, layout, workspace).write()
         register = mapped("thematic_area", {theme: register_name(theme) for theme in themes})
@@ -113,6 +115,13 @@ def load_facility_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
     return run_batch("facility_files", described, workspace, process)
 
 
+def _last_row_id(workspace: Workspace, themes: Sequence[str]) -> int:
+    """The highest id in the themes' registers, after which the records of new files count on."""
+    stored = (read_register(workspace, theme) for theme in themes)
+    ids = [register.select("row_id") for register in stored if register is not None]
+    return union_all(ids).agg(F.greatest(F.max("row_id"), F.lit(0))).first()[0] if ids else 0
+
+
 def _with_coordinate_status(rows: DataFrame) -> DataFrame:
     return rows.withColumn("status", coordinate_status("raw_latitude", "raw_longitude"))
 
@@ -161,7 +170,8 @@ def _with_entry(rows: DataFrame) -> DataFrame:
 class _Load:
     """One run of the job on prepared rows. ``layout`` shapes rows for a theme's register.
 
-    All decisions are made on a few columns. The others are read once, to be stored.
+    The rows are cleaned once and staged as Parquet. All decisions read a few of its columns;
+    the others are read once, to be stored.
     """
 
     def __init__(
@@ -171,19 +181,19 @@ class _Load:
         layout: Callable[[DataFrame, str], DataFrame],
         workspace: Workspace,
     ):
-        self._prepared = _with_entry(prepared)
+        self._prepared = stage(_with_entry(prepared))
         self._themes = themes
         self._layout = layout
         self._workspace = workspace
-        self._rows = checkpoint(self._prepared.select(*_CHECKED, "facility_id", "_entry"))
+        self._rows = self._prepared.select(*_CHECKED, "facility_id", "_entry")
         self._stored = {
             theme: _with_entry(register)
             for theme in themes
             if (register := read_register(workspace, theme)) is not None
         }
-        self._nodes, (self._order, self._upsert), self._checks = concurrently(
+        self._hierarchy, (self._order, self._upsert), self._checks = concurrently(
             workspace.spark,
-            lambda: checkpoint(extend(workspace.nodes(), self._rows)),
+            lambda: workspace.write_hierarchy(extend(workspace.nodes(), self._rows)),
             self._plan_upsert,
             lambda: quality.FacilityChecks(workspace.validator().check(self._rows)),
         )
@@ -205,14 +215,14 @@ class _Load:
 
     def _write_registers(self) -> list[Written]:
         # The hierarchy goes first, so that no stored row ever carries a code that it lacks.
-        publish_hierarchy = partial(self._workspace.publish, hierarchy_output(self._nodes))
+        publish_hierarchy = partial(self._workspace.publish, *self._hierarchy)
         _, coded = concurrently(self._workspace.spark, publish_hierarchy, self._code_survivors)
         updates = (partial(self._write_register, coded, theme) for theme in self._themes)
         return concurrently(self._workspace.spark, *updates)
 
     def _code_survivors(self) -> DataFrame:
-        coded = LocationCoder(self._nodes).assign(self._marked(self._prepared).where("_survives"))
-        return checkpoint(coded) if len(self._themes) > 1 else coded
+        coder = LocationCoder(self._workspace.reread(self._hierarchy[0]))
+        return coder.assign(self._marked(self._prepared).where("_survives"))
 
     def _write_register(self, coded: DataFrame, theme: str) -> Written:
         register = self._layout(coded.where(F.col("thematic_area") == theme), theme)
@@ -235,4 +245,6 @@ class _Load:
         return reports, self._workspace.write(quality_output(reports, self._workspace))
 
     def _write_issues(self) -> Written:
-        return self._workspace.write(findings_output("facility_issues", self._checks.issues()))
+        issues, files = self._checks.issues(), self._order.table
+        output = self._workspace.file_findings_output("facility_issues", issues, files)
+        return self._workspace.write(output)

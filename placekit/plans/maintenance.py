@@ -2,61 +2,118 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placekit.functions.places import LEVELS
-from placekit.operators import hierarchy_repair, location_master, registers
-from placekit.operators.frames import checkpoint, concurrently
-from placekit.operators.hierarchy import flatten
+from placekit.functions.places import LEVELS, code_change
+from placekit.functions.text import blank_if_null
+from placekit.operators import hierarchy_repair, location_master, place_paths, registers
+from placekit.operators.frames import checkpoint, concurrently, stage, union_all, with_text_columns
 from placekit.operators.hierarchy_growth import extend
+from placekit.operators.location_codes import LocationCoder, known_places
 from placekit.operators.places import clean_places
 from placekit.plans.workspace import (
-    HIERARCHY,
     MASTER_CODES,
     MASTER_NAMES,
     MASTER_RECORDS,
     SCHOOL_REGISTER,
     Workspace,
     findings_output,
-    hierarchy_output,
+    nodes_output,
 )
+from placekit.sources.schemas import SCHOOL_COLUMNS
 from placekit.sources.store import Output, Store, Written
 
+SCHOOL_SPREADSHEET = "exports/education_facilities"
+RECONCILED_PLACES = "locations/reconciled"
+
 
 def extend_hierarchy(rows: DataFrame, workspace: Workspace) -> DataFrame:
     """Add the places of the rows to the stored hierarchy; return all nodes with ``is_new``."""
     nodes = checkpoint(extend(workspace.nodes(), clean_places(rows, workspace.rules)))
-    workspace.publish(hierarchy_output(nodes))
+    workspace.publish(*workspace.write_hierarchy(nodes))
     return nodes
 
 
 def validate_hierarchy(nodes: DataFrame, workspace: Workspace) -> DataFrame:
     """Publish the summary per level and the list of duplicate names; return the summary."""
-    summary = findings_output("hierarchy_levels", hierarchy_repair.level_summary(nodes))
-    duplicates = findings_output("hierarchy_duplicates", hierarchy_repair.duplicate_names(nodes))
+    summary, duplicates = _validation(nodes)
     workspace.publish(summary, duplicates)
     return workspace.read(summary.name)
 
 
 def merge_hierarchy_duplicates(workspace: Workspace, backup_root: str) -> DataFrame:
-    """Back up the hierarchy, merge equally named siblings, and validate what was stored.
+    """Back up the hierarchy, merge equally named siblings, and validate what was written.
 
     Returns the nodes as read back.
     """
-    tree = workspace.tree()
-    if tree is None:
-        raise LookupError(f"there is no readable hierarchy in {workspace.root}")
-    _back_up(Output(HIERARCHY, tree, "json"), backup_root)
-    workspace.publish(hierarchy_output(hierarchy_repair.merge_duplicates(flatten(tree))))
-    nodes = flatten(workspace.read(HIERARCHY))
-    validate_hierarchy(nodes, workspace)
+    stored = _required_nodes(workspace)
+    _, (written, document) = concurrently(
+        workspace.spark,
+        lambda: _back_up(nodes_output(stored), backup_root),
+        lambda: workspace.write_hierarchy(hierarchy_repair.merge_duplicates(stored)),
+    )
+    nodes = workspace.reread(written)
+    workspace.publish(written, document, *_validation(nodes))
     return nodes
 
 
+def reconcile_places(datasets: Mapping[str, DataFrame], workspace: Workspace) -> DataFrame:
+    """Check, complete and code the places of each ``dataset``; see :func:`place_paths.reconcile`.
+
+    The result is stored, along with the conflicts and the records per data set and status.
+    """
+    rows = union_all(
+        [
+            with_text_columns(table, LEVELS).select(F.lit(name).alias("dataset"), "row_id", *LEVELS)
+            for name, table in datasets.items()
+        ]
+    )
+    known = checkpoint(known_places(_required_nodes(workspace)).select("path"))
+    reconciled = place_paths.reconcile(clean_places(rows, workspace.rules), known)
+    coded = workspace.coder().assign(reconciled, are_base_names=True)
+    written = workspace.write(Output(RECONCILED_PLACES, coded, "parquet"))
+    result = workspace.reread(written)
+    counts = result.groupBy("dataset", "status").agg(F.count("*").alias("records"))
+    workspace.publish(
+        written,
+        findings_output("place_conflicts", place_paths.conflicts(result, known)),
+        findings_output("place_statuses", counts),
+    )
+    return result
+
+
+def recode_school_register(workspace: Workspace, backup_root: str) -> DataFrame:
+    """Back up the register and code it anew, against the hierarchy with its duplicates merged.
+
+    Nothing but the codes changes. A sorted copy for spreadsheets and the number of entries per
+    kind of change are published too. Returns the entries with ``old_location_code`` and ``change``.
+    """
+    register = workspace.school_register()
+    _back_up(Output(SCHOOL_REGISTER, register), backup_root)
+    coder = LocationCoder(hierarchy_repair.merge_duplicates(_required_nodes(workspace)))
+    places = clean_places(register.select(F.struct("*").alias("old"), *LEVELS), workspace.rules)
+    coded = stage(coder.assign(places).select("old", "location_code"))
+    entries = coded.select(
+        F.col("old").withField("location_code", F.col("location_code")).alias("new"),
+        F.col("old.location_code").alias("old_location_code"),
+        code_change("old.location_code", "location_code").alias("change"),
+    )
+    recoded = entries.select("new.*")
+    changes = entries.groupBy("change").agg(F.count("*").alias("entries"))
+    in_order = recoded.orderBy(*map(blank_if_null, SCHOOL_COLUMNS), "row_id")
+    workspace.publish(
+        Output(SCHOOL_REGISTER, recoded),
+        Output(SCHOOL_SPREADSHEET, in_order, "spreadsheet"),
+        findings_output("code_changes", changes),
+    )
+    return entries.select("new.*", "old_location_code", "change")
+
+
 def rekey_school_register(workspace: Workspace, backup_root: str) -> DataFrame:
     """Back up the register, move all ids to the subcounty form and keep one entry per id.
 
@@ -115,6 +172,20 @@ def write_merged_master(rows: DataFrame, workspace: Workspace) -> tuple[DataFram
     return merged, concurrently(workspace.spark, *(partial(write, name) for name in parts))
 
 
+def _required_nodes(workspace: Workspace) -> DataFrame:
+    nodes = workspace.nodes()
+    if nodes is None:
+        raise LookupError(f"there is no readable hierarchy in {workspace.root}")
+    return nodes
+
+
+def _validation(nodes: DataFrame) -> tuple[Output, Output]:
+    return (
+        findings_output("hierarchy_levels", hierarchy_repair.level_summary(nodes)),
+        findings_output("hierarchy_duplicates", hierarchy_repair.duplicate_names(nodes)),
+    )
+
+
 def _back_up(original: Output, backup_root: str) -> None:
     """Keep the first backup at a location, so that a restarted job cannot spoil it."""
     backup = Store(original.rows.sparkSession, backup_root)

@@ -18,6 +18,7 @@ from placekit.functions.places import LEVELS
 from placekit.functions.text import present
 from placekit.operators.catalogue import classify
 from placekit.operators.frames import concurrently, measured, stage, union_all
+from placekit.operators.hierarchy import leaves
 from placekit.operators.ordering import numbered
 from placekit.operators.schools import ANY_ENROLMENT
 from placekit.plans import areas, facilities, maintenance, school_surveys, trend_files
@@ -92,10 +93,10 @@ def _write_master(workspace: Workspace) -> list[Written]:
     nodes = workspace.nodes()
     if nodes is None:
         return []
-    leaves = nodes.where("element_at(fanouts, -1) = 0").select(
+    places = leaves(nodes).select(
         "position", *(present(F.get("names", at)).alias(level) for at, level in enumerate(LEVELS))
     )
-    rows = numbered(leaves, [], ["position"], "row_id")
+    rows = numbered(places, [], ["position"], "row_id")
     return maintenance.write_merged_master(rows, workspace)[1]
 
 

@@ -3,32 +3,39 @@
 from __future__ import annotations
 
 import logging
+import threading
+from collections.abc import Callable
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.functions.text import Text, replace_each, slug
-from placekit.operators.frames import empty_frame, measured
-from placekit.operators.hierarchy import flatten, nest
-from placekit.operators.location_codes import LocationCoder
+from placekit.operators.documents import hierarchy_lines
+from placekit.operators.frames import empty_frame, stage
+from placekit.operators.hierarchy import NODE_COLUMNS, flatten
+from placekit.operators.location_codes import LocationCoder, abbreviations
 from placekit.operators.location_master import PlaceValidator
+from placekit.operators.lookup import Lookup
 from placekit.session import new_output_folder, shuffle_tasks
+from placekit.sources.formats import is_damaged_parquet
 from placekit.sources.rules import Rules
 from placekit.sources.schemas import SCHEMAS
-from placekit.sources.store import Output, Store
+from placekit.sources.store import Output, Store, Written
 from placekit.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# The hierarchy as jobs work on it, and as the nested JSON document for other tools.
+NODES = "locations/nodes"
 HIERARCHY = "locations/hierarchy"
+ABBREVIATIONS = "locations/abbreviations"
 MASTER_RECORDS = "locations/master_records"
 MASTER_NAMES = "locations/master_names"
 MASTER_CODES = "locations/master_codes"
 SCHOOL_REGISTER = "facilities/education_facilities"
 
-# More folders than this from one run would burden the file system more than they help.
-MAX_FOLDERS = 1000
 _FOLDER_NAME_LENGTH = 120
 
 
@@ -40,8 +47,7 @@ class Workspace(Store):
     to those of the seed, or to the standard ones.
 
     Cleaned rows and reports always carry their ``source_file``. With ``folder_per_file``
-    they are also written into one folder per file or report name, as long as a run
-    needs no more than :data:`MAX_FOLDERS`.
+    they are also written into one folder per file or report name, however many there are.
     """
 
     def __init__(
@@ -56,6 +62,8 @@ class Workspace(Store):
         self.seed = seed
         self.folder_per_file = folder_per_file
         self._rules = rules
+        self._prepared: dict[str, tuple[list[str], Any]] = {}
+        self._preparing = {name: threading.Lock() for name in (NODES, MASTER_RECORDS)}
 
     @classmethod
     def scratch(cls, seed: Tables, label: str, folder_per_file: bool = False) -> Workspace:
@@ -69,24 +77,23 @@ class Workspace(Store):
         """The header and alias settings."""
         return self._rules or (self.seed.rules if self.seed else Rules.standard())
 
-    def tree(self) -> DataFrame | None:
-        """The nested hierarchy, or None if it is absent or unreadable."""
-        stored = self.read(HIERARCHY)
-        if stored is None:
-            table = "location_hierarchy"
-            return self.seed.spread(table) if self._is_seeded(table) else None
-        # Damage is told from the data, never from an exception: a lost executor must not
-        # pass for an unreadable hierarchy.
-        stored, size = measured(stored, damaged=F.count_if(F.isnull("district_no")))
-        if size["damaged"]:
-            log.warning("the hierarchy in %s is unreadable", self.folders(HIERARCHY))
-            return None
-        return stored
-
     def nodes(self) -> DataFrame | None:
         """The flat hierarchy, or None if it is absent or unreadable."""
-        tree = self.tree()
-        return None if tree is None else flatten(tree)
+        if NODES in self.names():
+            if not is_damaged_parquet(self.spark, self.folders(NODES)):
+                return self.read(NODES)
+            log.warning("the hierarchy in %s is unreadable", self.root)
+            return None
+        # Workspaces of release 0.1 hold only the tree, with one district per line.
+        if HIERARCHY in self.names():
+            return flatten(self.read(HIERARCHY))
+        table = "location_hierarchy"
+        return flatten(self.seed.spread(table)) if self._is_seeded(table) else None
+
+    def write_hierarchy(self, nodes: DataFrame) -> tuple[Written, Output]:
+        """Write the nodes; return them and their JSON document, to be published together."""
+        written = self.write(nodes_output(nodes))
+        return written, Output(HIERARCHY, hierarchy_lines(self.reread(written)), "text")
 
     def master(self) -> DataFrame:
         """The records of the location master; empty if there is none."""
@@ -98,18 +105,18 @@ class Workspace(Store):
 
     def coder(self) -> LocationCoder:
         """A coder for the current hierarchy."""
-        return LocationCoder(self.nodes())
+        return self._once(NODES, lambda: LocationCoder(self.nodes(), self._abbreviate))
 
     def validator(self) -> PlaceValidator:
         """A validator for the current master."""
-        return PlaceValidator(self.master())
+        return self._once(MASTER_RECORDS, lambda: PlaceValidator(self.master()))
 
     def cleaned_rows(self, job: str, source_file: str | None = None) -> DataFrame:
         """What a job has cleaned so far, from all files or from one."""
-        rows = self.read(f"cleaned/{job}")
+        rows = self.read(f"cleaned/{job}", lambda stored: of_file(stored, source_file))
         if rows is None:
             raise LookupError(f"the job {job} has not run in {self.root}")
-        return of_file(rows.drop("file_folder"), source_file)
+        return rows.drop("file_folder")
 
     def cleaned_output(self, job: str, rows: DataFrame) -> Output:
         """Cleaned rows as CSV that replace the job's earlier rows from the same files."""
@@ -141,18 +148,41 @@ class Workspace(Store):
         key = tuple(column for column in ("job", "source_file") if column in reports.columns)
         return self._per_file(f"reports/{name}", stamped, "json", key, "report_name")
 
+    def file_findings_output(self, name: str, findings: DataFrame, checked: DataFrame) -> Output:
+        """Findings by ``source_file`` that replace those of the ``checked`` files, and no others.
+
+        A file that is checked again and has no findings thus loses its old ones.
+        """
+        stored = self.read(f"reports/{name}")
+        if stored is not None:
+            files = Lookup(checked.selectExpr("source_file AS key", "true AS value").distinct())
+            kept = files.probe(stored, ["source_file"], "_checked").where("_checked[0] IS NULL")
+            findings = kept.drop("_checked").unionByName(findings)
+        return findings_output(name, findings)
+
+    def _once(self, name: str, prepare: Callable[[], Any]) -> Any:
+        """Share what is prepared from a data set among all steps that see the same state of it."""
+        with self._preparing[name]:
+            state = self.folders(name)
+            if name not in self._prepared or self._prepared[name][0] != state:
+                self._prepared[name] = state, prepare()
+            return self._prepared[name][1]
+
+    def _abbreviate(self, rows: DataFrame) -> DataFrame:
+        """Abbreviations are stored before they are used, so that no later run gives one again."""
+        self.publish(Output(ABBREVIATIONS, abbreviations(rows, self.read(ABBREVIATIONS)), "json"))
+        return self.read(ABBREVIATIONS)
+
     def _per_file(
         self, name: str, rows: DataFrame, file_format: str, key: tuple[str, ...], label: str
     ) -> Output:
         if not self.folder_per_file:
             return Output(name, rows, file_format, key)
-        folder = F.right(slug(label, "_"), F.lit(_FOLDER_NAME_LENGTH))
-        rows, size = measured(
-            rows.withColumn("file_folder", folder), folders=F.approx_count_distinct("file_folder")
-        )
-        if size["folders"] > MAX_FOLDERS:
-            log.warning("%s would need about %d folders and is kept in one", name, size["folders"])
-            return Output(name, rows, file_format, key)
+        whole = slug(label, "_")
+        digest = F.left(F.md5(label), F.lit(12))
+        shortened = F.concat_ws("_", F.left(whole, F.lit(_FOLDER_NAME_LENGTH)), digest)
+        folder = F.when(F.length(whole) <= _FOLDER_NAME_LENGTH, whole).otherwise(shortened)
+        rows = stage(rows.withColumn("file_folder", folder))
         # Range partitions keep a folder's rows together, yet share out those of a huge file.
         order = ["file_folder", "row_id" if "row_id" in rows.columns else "source_file"]
         rows = rows.repartitionByRange(shuffle_tasks(self.spark), *order)
@@ -174,9 +204,9 @@ def of_file(rows: DataFrame, source_file: str | None) -> DataFrame:
     return rows if source_file is None else rows.where(F.col("source_file") == source_file)
 
 
-def hierarchy_output(nodes: DataFrame) -> Output:
-    """Nodes as nested JSON, one district per line."""
-    return Output(HIERARCHY, nest(nodes), "json")
+def nodes_output(nodes: DataFrame, append: bool = False) -> Output:
+    """Nodes as the whole flat hierarchy, or as additions to it."""
+    return Output(NODES, nodes.select(*NODE_COLUMNS), "parquet", append=append)
 
 
 def school_register_output(entries: DataFrame) -> Output:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from placekit.functions.places import LEVELS
 from placekit.operators import hierarchy_repair
-from placekit.operators.hierarchy import describe, flatten, with_parent_code
+from placekit.operators.hierarchy import describe, flatten, nest, with_parent_code
 from placekit.operators.hierarchy_growth import new_nodes
 from placekit.operators.places import clean_places
 from placekit.plans import maintenance
-from placekit.plans.workspace import HIERARCHY, Workspace, hierarchy_output
+from placekit.plans.workspace import Workspace
+from placekit.sources.store import Output
 from placekit.sources.tables import Tables
 
 
@@ -48,12 +49,13 @@ def extend_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_hierarchy_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new hierarchy after being published as nested JSON and loaded again."""
+    """A new hierarchy after being published as nested JSON, a district per line, and loaded."""
     tables = Tables(spark, data_dir)
     workspace = Workspace.scratch(tables, "export_hierarchy_json")
     nodes = new_nodes(clean_places(_facility_places(tables), tables.rules))
-    workspace.publish(hierarchy_output(nodes))
-    return workspace.read(HIERARCHY).select("code", "id", "name", "subcounties")
+    districts = Output("exports/districts", nest(nodes), "json")
+    workspace.publish(districts)
+    return workspace.read(districts.name).select("code", "id", "name", "subcounties")
 
 
 def validate_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

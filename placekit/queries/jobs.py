@@ -223,6 +223,14 @@ def rekey_education_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recode_school_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old and the new location code of each register entry, and what the change means."""
+    _, workspace = _setting(spark, data_dir, "recode_school_register")
+    return maintenance.recode_school_register(workspace, f"{workspace.root}/backup").select(
+        "row_id", "facility_id", "old_location_code", "location_code", "change"
+    )
+
+
 def route_and_clean_any_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job and the outcome of every CSV file after the whole data folder was processed."""
     tables, workspace = _setting(spark, data_dir, "route_and_clean_any_file")

@@ -8,7 +8,7 @@ from placekit.functions.places import LEVELS
 from placekit.operators import location_codes, location_master, places
 from placekit.operators.frames import checkpoint, concurrently
 from placekit.operators.hierarchy import flatten
-from placekit.plans import maintenance
+from placekit.plans import exchange, maintenance
 from placekit.plans.workspace import Workspace, findings_output
 from placekit.sources.schemas import DATASETS
 from placekit.sources.tables import Tables
@@ -103,3 +103,23 @@ def update_location_master(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = tables.read("health_facilities").select("row_id", *LEVELS)
     merged = maintenance.update_location_master(rows, workspace)
     return merged.drop("record_id").fillna("", list(LEVELS))
+
+
+def export_master_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the updated master after it was published as one JSON document and read."""
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.scratch(tables, "export_master_json")
+    rows = tables.read("health_facilities").select("row_id", *LEVELS)
+    maintenance.update_location_master(rows, workspace)
+    return exchange.export_master(workspace)
+
+
+def reconcile_place_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the places of each facility and school row fit together, with gaps filled."""
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.scratch(tables, "reconcile_place_paths")
+    names = ("health_facilities", "enrolment", "exam_results")
+    datasets = {name: tables.spread(name) for name in names}
+    return maintenance.reconcile_places(datasets, workspace).select(
+        "dataset", "row_id", "status", "candidates", *LEVELS, "location_code"
+    )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placekit.functions.places import LEVELS
-from placekit.operators.hierarchy import describe, flatten, with_parent_code
-from placekit.plans.workspace import HIERARCHY, Workspace
+from placekit.operators.hierarchy import describe, with_parent_code
+from placekit.plans.workspace import NODES, Workspace
 from placekit.sources.tables import Tables
 from placekit.streaming import facilities, intake, schools
 
@@ -51,9 +51,7 @@ def stream_hierarchy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     facilities.grow_hierarchy(tables.stream("health_facilities"), workspace).awaitTermination()
     # Each id repeats its parent's slugs, so what follows them is the node's own slug.
     slugs = "transform(ids, (id, at) -> substr(id, coalesce(length(get(ids, at - 1)), 1) + 2))"
-    nodes = describe(
-        flatten(workspace.read(HIERARCHY)), F.expr(f"array_join({slugs}, '/') slug_path")
-    )
+    nodes = describe(workspace.read(NODES), F.expr(f"array_join({slugs}, '/') slug_path"))
     return with_parent_code(nodes).select("slug_path", "level", "id", "name", "code", "parent_code")
 
 

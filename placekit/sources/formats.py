@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,19 +28,28 @@ _WRITE_OPTIONS = {
     "csv": {**_CSV, "quoteAll": True, "emptyValue": "", "maxRecordsPerFile": 500_000},
     "json": {**_TIMESTAMPS, "ignoreNullFields": False},
     "parquet": {},
+    "spreadsheet": {**_CSV, "emptyValue": "", "maxRecordsPerFile": 500_000},
+    "text": {"lineSep": "\n"},
 }
 _READ_OPTIONS = {
     "csv": {**_CSV, "multiLine": True, "mode": "FAILFAST"},
     "json": {**_TIMESTAMPS},
     "parquet": {},
+    "text": {"lineSep": "\n"},
 }
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def write_files(
     rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Write rows into a new folder: fully quoted CSV, JSON Lines or Parquet."""
-    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    """Write rows into a new folder: fully quoted CSV, JSON Lines, Parquet or lines of text.
+
+    The format 'spreadsheet' is CSV that is quoted only where needed, with a byte order mark.
+    """
+    if file_format == "spreadsheet":
+        rows = rows.toDF(_BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:])
+    writer = rows.write.format(_source(file_format)).options(**_WRITE_OPTIONS[file_format])
     writer.partitionBy(*partition_by).save(folder)
 
 
@@ -47,6 +57,22 @@ def read_files(
     spark: SparkSession, folders: Sequence[str], file_format: str, schema: StructType
 ) -> DataFrame:
     """Read back what :func:`write_files` wrote. In CSV, empty text comes back as null."""
-    reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
+    source = _source(file_format)
+    reader = spark.read.format(source).options(**_READ_OPTIONS[source])
     rows = reader.schema(schema).load(list(folders))
     return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
+
+
+def is_damaged_parquet(spark: SparkSession, folders: Sequence[str]) -> bool:
+    """Whether a file is cut short or is no Parquet at all. A passing failure is raised instead."""
+    try:
+        spark.read.parquet(*folders, mergeSchema=True)
+    except Py4JJavaError as error:
+        if "CANNOT_READ_FILE_FOOTER" not in str(error):
+            raise
+        return True
+    return False
+
+
+def _source(file_format: str) -> str:
+    return "csv" if file_format == "spreadsheet" else file_format

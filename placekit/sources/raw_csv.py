@@ -48,9 +48,9 @@ def decoded(text: Text, encoding: str) -> Column:
         raise ValueError(f"the encoding must be one of {', '.join(ENCODINGS)}")
     if encoding == "utf-8":
         return column(text)
-    beyond_ascii = bytes(range(0x80, 0x100))
+    high = bytes(range(0x80, 0x100))
     latin = F.decode(column(text).cast("binary"), "iso-8859-1")
-    return F.translate(latin, beyond_ascii.decode("latin1"), beyond_ascii.decode(encoding, "replace"))
+    return F.translate(latin, high.decode("latin1"), high.decode(encoding, "replace"))
 
 
 def fingerprint(records: str, before: str = "0") -> Column:

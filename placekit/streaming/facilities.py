@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placekit.functions.places import LEVELS
 from placekit.operators.facilities import identify
-from placekit.operators.frames import blank_missing_text, checkpoint, latest
-from placekit.operators.hierarchy_growth import extend, grown_districts
+from placekit.operators.frames import blank_missing_text, checkpoint, latest, measured
+from placekit.operators.hierarchy_growth import bearing_on, extend, new_nodes
 from placekit.operators.places import clean_places
-from placekit.plans.workspace import HIERARCHY, Workspace, hierarchy_output
+from placekit.plans.workspace import HIERARCHY, NODES, Workspace, nodes_output
 from placekit.sources.store import Output
 from placekit.streaming.runner import start
 
@@ -52,15 +50,16 @@ def grow_hierarchy(
 ) -> StreamingQuery:
     """Merge the places of each batch into the workspace's hierarchy. Given codes never change.
 
-    Once the hierarchy is stored, a batch writes only the districts that it adds to.
+    Once the hierarchy is stored, a batch works only on the districts that it names, and writes
+    only its new nodes. The JSON document would go stale and is withdrawn; export it on demand.
     """
     places = clean_places(rows.select("row_id", *LEVELS), workspace.rules)
 
     def outputs(batch: DataFrame) -> list[Output]:
         stored = workspace.nodes()
-        nodes = extend(stored, batch)
-        if stored is None or HIERARCHY not in workspace.names():
-            return [hierarchy_output(nodes)]
-        return [replace(hierarchy_output(grown_districts(nodes)), key=("district_no",))]
+        if stored is None or NODES not in workspace.names():
+            return [nodes_output(extend(stored, batch))]
+        added, size = measured(new_nodes(batch, bearing_on(stored, batch)))
+        return [nodes_output(added, append=True)] if size["rows"] else []
 
-    return start("hierarchy", places, workspace, outputs, every)
+    return start("hierarchy", places, workspace, outputs, every, withdraw=[HIERARCHY])

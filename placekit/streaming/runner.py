@@ -20,8 +20,9 @@ def start(
     workspace: Workspace,
     outputs: Callable[[DataFrame], Sequence[Output | Written]],
     every: str | None = None,
+    withdraw: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Publish the ``outputs`` of each micro-batch.
+    """Publish the ``outputs`` of each micro-batch, and ``withdraw`` what they make stale.
 
     With ``every`` (such as '1 minute') the query keeps running; without, it ends once
     it has read what is there. A batch's number is published in the same step as its
@@ -31,7 +32,7 @@ def start(
 
     def apply(batch: DataFrame, number: int) -> None:
         if number > workspace.notes.get(note, -1):
-            workspace.publish(*outputs(batch), notes={note: number})
+            workspace.publish(*outputs(batch), notes={note: number}, withdraw=withdraw)
         else:
             # Spark saves a batch's state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
