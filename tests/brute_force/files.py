@@ -84,7 +84,8 @@ def _data_type(path, header, records, edited=False):
     aggregated = _hits(name, "population demographic economic summary total count")
     aggregated += 2 * in_header("total sum count")
     if edited:
-        facility, aggregated = facility + _hits(name, "borehole"), aggregated + _hits(name, "census")
+        facility += _hits(name, "borehole")
+        aggregated += _hits(name, "census")
     aggregated += 2 * any("%" in (cell or "") for record in records[:1] for cell in record)
     return "aggregated" if aggregated > facility else "facility", facility, aggregated
 
@@ -126,9 +127,10 @@ def _roles(names, edited=False):
         found = [no for no, name in enumerate(names, 1) if any(p in name.lower() for p in parts)]
         return found or [None]
 
+    with_underscores = ["sub_county", "town_council"] * edited
     return (
         fitting("district")[0],
-        fitting("subcounty", "sub county", "town council", *["sub_county", "town_council"] * edited)[0],
+        fitting("subcounty", "sub county", "town council", *with_underscores)[0],
         fitting("parish", "ward")[0],
         fitting("village", "cell")[0],
         fitting("name", "health facility", *["health_facility"] * edited)[0],

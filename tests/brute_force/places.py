@@ -185,7 +185,7 @@ def audit_hierarchy_codes(data):
             yield *position, issue, LEVELS[len(path) - 1], node.id, node.code
 
 
-def clean_hierarchy_duplicates(data):
+def merged_tree(data):
     def merge(siblings, names):
         prefix = "dspv?"[len(names)] + "-"
         for name, same in t.grouped(siblings, lambda node: node.name or "").items():
@@ -198,7 +198,45 @@ def clean_hierarchy_duplicates(data):
         district.name = district.name or ""
         district.id = _standard_id([district.name])
         district.children = list(merge(district.children, [district.name]))
-    return [_described(*entry) for entry in walk(tree)]
+    return tree
+
+
+def clean_hierarchy_duplicates(data):
+    return [_described(*entry) for entry in walk(merged_tree(data))]
+
+
+def recode_school_register(data):
+    codes = code_table(merged_tree(data))
+    for row in data.education_facilities:
+        old, new = row["location_code"], look_up(codes, t.bases(t.places(data, row)))[0]
+        fitting = {
+            "unchanged": old == new,
+            "unmatched": new == "UG.UNK.UNK",
+            "assigned": old == "UG.UNK.UNK" or t.missing(old),
+            "refined": any(new.startswith(f"{old}{letter}") for letter in "SPV"),
+            "coarsened": any(f"{old}".startswith(new + letter) for letter in "SPV"),
+        }
+        change = next(filter(fitting.get, fitting), "moved")
+        yield row["row_id"], row["facility_id"], old, new, change
+
+
+def reconcile_place_paths(data):
+    known = t.grouped(filter(all, stored_codes(data)), lambda path: (len(path), path[-1]))
+    for table in ("health_facilities", "enrolment", "exam_results"):
+        for row in getattr(data, table):
+            names = t.bases(t.places(data, row))
+            depth = max((at for at, name in enumerate(names, 1) if name is not None), default=0)
+            ending = known.get((depth, names[depth - 1]), [])
+            fitting = [p for p in ending if all(name in (None, own) for name, own in zip(names, p))]
+            if len(fitting) == 1:
+                status = "completed" if None in names[:depth] else "consistent"
+                names = (*fitting[0], *names[depth:])
+            elif depth:
+                status = "ambiguous" if fitting else "conflict" if ending else "unknown"
+            else:
+                status = "empty"
+            code = look_up(stored_codes(data), names)[0]
+            yield table, row["row_id"], status, len(fitting), *names, code
 
 
 def assign_location_codes(data):
@@ -278,6 +316,17 @@ def update_location_master(data):
         yield *record, record in new, code, code is not None and owners[code] == record
 
 
+def export_master_json(data):
+    records = list(update_location_master(data))
+    for at, section in enumerate(("districts", *LISTS[:3])):
+        for position, name in enumerate(sorted({record[at] for record in records} - {""}), 1):
+            yield section, position, "", *(name if level == at else "" for level in range(4))
+    for *names, _, code, owns_code in records:
+        yield "hierarchy", None, "", *names
+        if owns_code:
+            yield "location_codes", None, code, *names
+
+
 def extract_locations(data):
     uses = [
         (level, t.trim(row[level]), table)

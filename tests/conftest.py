@@ -28,6 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -79,7 +81,7 @@ def started_queries(request):
 
     def run(query, data, session):
         frame = QUERIES[query](session, data.folder)
-        return Collected(frame.columns, frame.collect())
+        return Collected(frame.columns, frame.collect(), [kind for _, kind in frame.dtypes])
 
     items = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params["case"] for item in items if "case" in item.fixturenames]

@@ -1,11 +1,13 @@
 """Loading tables into Python, and comparing Spark results with expected rows."""
 
+import json
 import math
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from placekit.queries import by_name
 
@@ -40,11 +42,18 @@ class Collected(NamedTuple):
 
     columns: list
     rows: list
+    types: list
 
     def collect(self):
         return self.rows
 
 
+def table_of(spark, rows, schema):
+    """A frame of dictionaries, in which the fields that a row lacks are null."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+
+
 def plain(value):
     """Rows and lists as tuples, and times in UTC."""
     if isinstance(value, (list, tuple)):

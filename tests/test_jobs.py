@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from placekit.operators import schools
-from placekit.operators.hierarchy import describe
+from placekit.operators.hierarchy import NODE_COLUMNS, describe, flatten
 from placekit.plans import areas, facilities, maintenance, school_surveys, yearly
 from placekit.plans.workspace import (
-    HIERARCHY,
     MASTER_CODES,
     MASTER_NAMES,
     MASTER_RECORDS,
+    NODES,
     SCHOOL_REGISTER,
     Workspace,
 )
@@ -169,7 +169,8 @@ def test_maintenance_jobs_keep_their_first_backup_and_settle(spark, tmp_path, ta
     assert again.where("changed OR removed > 0").isEmpty()
 
     kept = Store(spark, backup)
-    assert rows_of(kept.read(HIERARCHY)) == rows_of(tables.read("location_hierarchy"))
+    original = flatten(tables.read("location_hierarchy")).select(*NODE_COLUMNS)
+    assert rows_of(kept.read(NODES)) == rows_of(original)
     assert rows_of(kept.read(SCHOOL_REGISTER).fillna("")) == rows_of(
         tables.read("education_facilities").fillna("")
     )
@@ -197,7 +198,7 @@ def test_an_unreadable_hierarchy_counts_as_absent(spark, tmp_path, tables, small
         nodes.select("code"), [row[:1] for row in expected_places.build_hierarchy(small)]
     )
 
-    assert workspace.tree() is not None
-    damaged = Path(workspace.folders(HIERARCHY)[0]) / "part-damaged.json"
-    damaged.write_text('{"district_no": 1, "id')
-    assert workspace.tree() is None
+    assert workspace.nodes() is not None
+    damaged = Path(workspace.folders(NODES)[0]) / "part-damaged.parquet"
+    damaged.write_text("deliberately not Parquet")
+    assert workspace.nodes() is None

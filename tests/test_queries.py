@@ -1,5 +1,8 @@
 """Every query with an exact answer returns what its brute-force version does."""
 
+import tomllib
+from pathlib import Path
+
 import pytest
 
 from tests.brute_force import facilities, files, places, schools
@@ -18,6 +21,7 @@ SIZE_DEPENDENT = """
     clean_hierarchy_duplicates district_coordinate_outliers enrolment_processing_reports
     facility_change_history facility_duplicate_clusters fallback_location_codes
     merge_school_surveys nearest_health_facility place_spelling_clusters
+    export_master_json recode_school_register reconcile_place_paths
     process_enrolment_any_level rekey_education_facilities school_year_profile
     similar_facility_names unmatched_location_report update_location_master validate_locations
 """.split()
@@ -25,7 +29,7 @@ SIZE_DEPENDENT = """
 SENSITIVE_TO_NO_ROWS = """
     batch_clean_facility_files batch_trend_files cross_reference_districts extend_hierarchy
     merge_school_surveys nearest_health_facility process_exam_results stream_enrolment_coding
-    stream_survey_progress validate_hierarchy
+    export_master_json stream_survey_progress validate_hierarchy
 """.split()
 
 CASES = [
@@ -33,12 +37,26 @@ CASES = [
     *((query, "awkward", "large_spark") for query in SIZE_DEPENDENT),
     *((query, "empty", "spark") for query in SENSITIVE_TO_NO_ROWS),
 ]
+OTHER_CASES = [(query, "awkward", "spark") for query in sorted(QUERIES.keys() - EXPECTED.keys())]
+SCHEMAS = tomllib.loads((Path(__file__).parent / "query_schemas.toml").read_text("utf-8"))
+
+
+def assert_schema(result, query):
+    found = ", ".join(map(" ".join, zip(result.columns, result.types)))
+    assert found == " ".join(SCHEMAS[query].split())
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
 def test_query_matches_brute_force(case, started_queries, request):
     query, data, _ = case
-    assert_same_rows(started_queries[case].result(), EXPECTED[query](request.getfixturevalue(data)))
+    result = started_queries[case].result()
+    assert_same_rows(result, EXPECTED[query](request.getfixturevalue(data)))
+    assert_schema(result, query)
+
+
+@pytest.mark.parametrize("case", OTHER_CASES, ids="-".join)
+def test_other_queries_keep_their_schema(case, started_queries):
+    assert_schema(started_queries[case].result(), case[0])
 
 
 def test_only_estimates_and_the_router_lack_a_brute_force_version():

@@ -23,7 +23,8 @@ colour_scheme: dark
 def folder(tmp_path):
     pytest.importorskip("yaml")
     (tmp_path / "settings.yaml").write_text(SETTINGS)
-    (tmp_path / "solar.csv").write_text("District,Division,Plant,How many fitters\nAbo,Lek,tuk,2.5\n")
+    content = "District,Division,Plant,How many fitters\nAbo,Lek,tuk,2.5\n"
+    (tmp_path / "solar.csv").write_text(content)
     return tmp_path
 
 
