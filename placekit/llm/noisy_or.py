@@ -10,8 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-_STEPS = 400
-_STEP_SIZE = 1.0
+_STEPS = 300
+_STEP_SIZE = 0.5
+_FIRST_LEAK = -5.0
+_LOWEST_LOGIT = -14.0
 
 
 class Bags(NamedTuple):
@@ -37,29 +39,36 @@ def probability(hazard: np.ndarray) -> np.ndarray:
     return 0.0 - np.expm1(-hazard)
 
 
-def loss_slopes(bags: Bags, weights: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
-    """The gradient of the labels' negative log-likelihood by the weights, and by the bias."""
+def loss_slopes(bags: Bags, weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
+    """The gradient of the labels' negative log-likelihood by the weights, the bias and the leak."""
     own = hazards(bias + np.bincount(bags.instance, weights[bags.feature], len(bags.bag)))
     total = np.bincount(bags.bag, own, len(bags.labels)) + bags.featureless * hazards(bias)
-    by_hazard = 1 - bags.labels / np.maximum(probability(total), 1e-12)
+    by_hazard = 1 - bags.labels / probability(total + hazards(leak))
     by_logit = by_hazard[bags.bag] * probability(own)
     by_bias = by_logit.sum() + by_hazard @ bags.featureless * probability(hazards(bias))
-    return np.bincount(bags.feature, by_logit[bags.instance], len(weights)), by_bias
+    by_leak = by_hazard.sum() * probability(hazards(leak))
+    by_weights = np.bincount(bags.feature, by_logit[bags.instance], len(weights))
+    return np.append(by_weights, [by_bias, by_leak])
 
 
-def fit(bags: Bags, features: int, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights and the bias, by projected RMSProp with an L1 penalty.
+def fit(bags: Bags, trust: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """The weights and the bias, by projected gradient steps of normalised size.
 
-    Weights are never negative, so harmless words cannot outweigh a harmful one. The bias is drawn
-    to one positive instance more than the labels show, which keeps it finite.
+    The more ``trust`` (above 0, up to 1) a feature has, the higher its weight starts and the lower
+    its L1 penalty is. Weights are never negative, so harmless words cannot outweigh a harmful one.
+
+    Every bag also holds an unseen instance, whose logit is the *leak*. It takes the blame for
+    labels that no feature explains, which would otherwise raise the bias and condemn large bags.
     """
     instances = len(bags.bag) + bags.featureless.sum()
-    parameters = np.append(np.zeros(features), np.log((bags.labels.sum() + 1) / (instances + 1)))
+    parameters = np.append(2 * trust, [-np.log(instances + 1), _FIRST_LEAK])
+    lowest = np.append(np.zeros_like(trust), [_LOWEST_LOGIT, _LOWEST_LOGIT])
     scale = np.zeros_like(parameters)
-    for step in range(_STEPS):
-        by_weights, by_bias = loss_slopes(bags, parameters[:-1], parameters[-1])
-        slopes = np.append(by_weights + penalty, by_bias - np.exp(-hazards(parameters[-1])))
+    for progress in np.arange(_STEPS) / _STEPS:
+        slopes = loss_slopes(bags, parameters[:-2], *parameters[-2:])
+        # The penalty sets in gradually, or the leak would take all the blame from the start.
+        slopes[:-2] -= penalty * np.log(trust) * min(1, 3 * progress)
         scale = np.maximum(0.9 * scale, np.abs(slopes))
-        parameters -= _STEP_SIZE * (1 - step / _STEPS) ** 2 * slopes / (scale + 1e-9)
-        np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    return parameters[:-1], float(parameters[-1])
+        parameters -= _STEP_SIZE * (1 - progress) * slopes / (scale + 1e-9)
+        np.maximum(parameters, lowest, out=parameters)
+    return parameters[:-2], float(parameters[-2])

@@ -7,10 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from placekit.llm.arrays import offsets_of, row_numbers
-from placekit.llm.texts import split_chunks, text_bytes
+from placekit.llm.texts import split_chunks, text_bytes, word_hashes
 
-# In bytes. The short n-grams catch stems in any inflection, the long ones tell words apart.
-_GRAM_SIZES = (4, 6)
+# In bytes. N-grams catch a stem in inflections that the training text lacks.
+_GRAM_SIZES = (4, 6, 8)
 
 
 class Sentences:
@@ -28,6 +28,7 @@ class Sentences:
         is_end = _flags(pc.match_substring_regex(vocabulary, r"""[.!?]["')\]»”]*$"""))
         is_start = np.append(_flags(pc.match_substring(vocabulary, "\n"))[positions], True)
         is_start[1:-1] |= is_end[positions[:-1]] & (self._padding > 0)[positions[1:]]
+        is_start[:-1] &= (unpadded > 0)[positions]
         is_start[offsets] = True
         # The first chunk of each sentence, and the first sentence of each text.
         self.starts = np.flatnonzero(is_start)
@@ -44,18 +45,22 @@ class Sentences:
 
 
 def character_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram of each word as an integer, and the word's position.
+    """Each n-gram of each word, and the whole word, as an integer; and the word's position.
 
     Words are lower-cased. Their ends, and all but letters and digits, become one space.
     """
     space, nothing = (pa.scalar(text, vocabulary.type) for text in (" ", ""))
     padded = pc.binary_join_element_wise(space, pc.utf8_lower(vocabulary), space, nothing)
-    data, offsets = text_bytes(pc.replace_substring_regex(padded, r"[^\pL\pM\pN]+", " "))
+    words = pc.replace_substring_regex(padded, r"[^\pL\pM\pN]+", " ")
+    data, offsets = text_bytes(words)
     word = row_numbers(offsets)
     room = offsets[1:][word] - np.arange(len(data))
-    windows = np.ndarray(len(data), "<i8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    windows = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
     grams = [windows[room >= size] & (1 << 8 * size) - 1 for size in _GRAM_SIZES]
-    return np.concatenate(grams), np.concatenate([word[room >= size] for size in _GRAM_SIZES])
+    owners = [word[room >= size] for size in _GRAM_SIZES]
+    grams.append(word_hashes(words))
+    owners.append(np.arange(len(words)))
+    return np.concatenate(grams).view(np.int64), np.concatenate(owners)
 
 
 def _flags(flags: pa.BooleanArray) -> np.ndarray:

@@ -32,7 +32,8 @@ from placekit.llm.sentences import Sentences, character_grams
 from placekit.llm.texts import split_chunks
 from placekit.llm.workers import map_texts, text_function
 
-_JUDGEMENT = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
+_SENTENCE = "struct<start: long, end: long, score: double>"
+_JUDGEMENT = f"struct<score: double, sentences: array<{_SENTENCE}>>"
 # How many standard errors are taken off an n-gram's share of toxic documents when ranking it.
 _CAUTION = 2.0
 
@@ -49,7 +50,7 @@ class Training:
     max_documents: int = 100_000
     max_features: int = 8192
     max_occurrences: int = 2_000_000
-    penalty: float = 0.3
+    penalty: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -64,19 +65,19 @@ class ToxicityModel:
         """A struct of the whole text's ``score`` from 0 to 1 and its offending ``sentences``.
 
         If the score reaches the threshold, those are the sentences that reach it too, or else the
-        worst; each with its ``start``, ``end`` (characters from 0) and own ``score``. A null or
-        empty text scores 0. Nothing but the text counts, so equal texts score alike.
+        worst; each with its ``start``, ``end`` (characters from 0) and own ``score``. A sentence
+        without a weighted n-gram scores 0, as does a null or empty text, so mere length condemns
+        nothing. Only the text counts, so equal texts score alike.
         """
         judge = partial(self._judge, threshold=threshold)
         return text_function(SparkSession.active(), judge, _JUDGEMENT)(text)
 
     def _judge(self, texts: pa.Array, threshold: float) -> pa.Array:
         sentences = Sentences(texts)
-        positions, _, vocabulary = sentences.chunks
-        word, feature = _features_of_words(vocabulary, self.grams)
-        weights = np.bincount(word, self.weights[feature], len(vocabulary))[positions]
-        hazards = noisy_or.hazards(self.bias + np.add.reduceat(weights, sentences.starts[:-1]))
+        sentence, feature = _features(sentences, self.grams)
         text = row_numbers(sentences.offsets)
+        evidence = np.bincount(sentence, self.weights[feature], len(text))
+        hazards = noisy_or.hazards(self.bias + evidence) * (evidence > 0)
         own = noisy_or.probability(hazards)
         scores = noisy_or.probability(np.bincount(text, hazards, len(texts)))
         worst = np.zeros(len(texts))
@@ -99,16 +100,16 @@ def train(documents: DataFrame, labels: DataFrame, bounds: Training = Training()
     toxic_share = examples.agg(F.expr("sum(toxic * length) / sum(length)")).first()[0]
     if not toxic_share:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
-    grams = _typical_grams(examples, toxic_share, bounds.max_features)
+    grams, trust = _typical_grams(examples, toxic_share, bounds.max_features)
     bags = _collect_bags(examples, grams, bounds.max_occurrences)
-    weights, bias = noisy_or.fit(bags, len(grams), bounds.penalty)
+    weights, bias = noisy_or.fit(bags, trust, bounds.penalty)
     return ToxicityModel(grams[weights > 0], weights[weights > 0], bias)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     labels = labels.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labels = stage(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = documents.select("doc_id", "text").where("text != ''")
     examples = texts.join(F.broadcast(labels), "doc_id").groupBy("text")
     return stage(
@@ -118,8 +119,8 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _typical_grams(examples: DataFrame, toxic_share: float, limit: int) -> np.ndarray:
-    """The n-grams with the highest Wilson lower bound of their share of toxic documents."""
+def _typical_grams(examples: DataFrame, toxic_share: float, limit: int) -> list[np.ndarray]:
+    """The n-grams whose share of toxic documents has the highest Wilson lower bound, and that."""
     counts = map_texts(examples, _count_grams, "gram long, seen double, toxic double")
     counts = counts.groupBy("gram").agg(F.sum("seen").alias("n"), F.sum("toxic").alias("toxic"))
     z = _CAUTION
@@ -127,8 +128,8 @@ def _typical_grams(examples: DataFrame, toxic_share: float, limit: int) -> np.nd
     ranked = counts.withColumn("bound", F.expr(f"(toxic + {z * z / 2} - {spread}) / (n + {z * z})"))
     # Twice the odds of an ordinary n-gram.
     ranked = ranked.where(F.col("bound") > 2 * toxic_share / (1 + toxic_share))
-    best = ranked.orderBy(F.desc("bound"), "gram").limit(limit).select("gram")
-    return np.sort(stage(best).toArrow()["gram"].to_numpy())
+    best = ranked.orderBy(F.desc("bound"), "gram").limit(limit).select("gram", "bound")
+    return [column.to_numpy() for column in best.toArrow().sort_by("gram").columns]
 
 
 def _count_grams(batch: pa.RecordBatch) -> dict:
@@ -143,29 +144,30 @@ def _count_grams(batch: pa.RecordBatch) -> dict:
     return {"gram": grams, **dict(zip(("seen", "toxic"), sums))}
 
 
-def _features_of_words(vocabulary: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each known n-gram in each word: the position of the word and that of the n-gram."""
+def _features(sentences: Sentences, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a sentence and the position of a known n-gram in it, in order."""
+    positions, _, vocabulary = sentences.chunks
     grams, word = character_grams(vocabulary)
     feature = find_sorted(known, grams)
-    return word[feature >= 0], feature[feature >= 0]
+    word, feature = word[feature >= 0], feature[feature >= 0]
+    per_word = np.bincount(word, minlength=len(vocabulary))
+    per_chunk = per_word[positions]
+    occurring = feature[np.argsort(word)][ranges(offsets_of(per_word)[positions], per_chunk)]
+    sentence = np.repeat(row_numbers(sentences.starts), per_chunk)
+    return np.divmod(sorted_distinct(sentence * len(known) + occurring), len(known))
 
 
 def _reduce_to_bags(batch: pa.RecordBatch, grams: np.ndarray) -> dict:
     """Of each text only its number of sentences, and which of the n-grams occur in which."""
     sentences = Sentences(batch["text"])
-    positions, offsets, vocabulary = sentences.chunks
-    word, feature = _features_of_words(vocabulary, grams)
-    per_word = np.bincount(word, minlength=len(vocabulary))
-    feature, per_chunk = feature[np.argsort(word, kind="stable")], per_word[positions]
-    occurring = feature[ranges(offsets_of(per_word)[positions], per_chunk)]
-    sentence = np.repeat(row_numbers(sentences.starts), per_chunk)
-    offsets = offsets_of(per_chunk)[offsets]
+    sentence, feature = _features(sentences, grams)
+    offsets = np.searchsorted(sentence, sentences.offsets)
     return {
         "draw": batch["draw"],
         "toxic": batch["toxic"],
         "sentences": np.diff(sentences.offsets),
         "sentence": to_lists(sentence.astype(np.int32), offsets),
-        "feature": to_lists(occurring.astype(np.int32), offsets),
+        "feature": to_lists(feature.astype(np.int32), offsets),
     }
 
 
