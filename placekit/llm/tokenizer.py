@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from placekit.llm.workers import text_function
 TOKEN_ID = np.dtype("<u4")
 _CACHED_CHUNKS = 150_000
 _LONGEST_CACHED_CHUNK = 64
-_ENCODED_AT_ONCE = 2048
+_ENCODED_AT_ONCE = 128
 # A tokenizer is used chunk by chunk only if that changes none of the ids of this text.
 _PROBE = "It's 3.50,  isn't it?\n\nNew York, of the U.S.A.\t...Été  à\xa0 l'île.\r\n  x = 1 \n"
 
@@ -75,9 +76,15 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        dividers = (
+            (token_id, token.content)
+            for token_id, token in self._tokenizer.get_added_tokens_decoder().items()
+            if not (token.lstrip or token.rstrip or token.single_word or token.normalized)
+        )
+        self._divider = min(dividers, default=None)
         probe = split_chunks(pa.array([_PROBE]))
-        *chunks, whole = self._encode([*probe.vocabulary.take(probe.positions).tolist(), _PROBE])
-        self._split = split_chunks if b"".join(chunks) == whole else _unsplit
+        by_chunks = b"".join(self._encode(probe.vocabulary.take(probe.positions).tolist()))
+        self._split = split_chunks if by_chunks == self._ids(_PROBE).tobytes() else _unsplit
 
     def encode_chunks(self, texts: pa.Array) -> tuple[Words, list[bytes], np.ndarray]:
         """The chunks of the texts, with the ids and the number of ids of each distinct one."""
@@ -98,13 +105,25 @@ class _Encoder:
         return chunks, encoded, sizes
 
     def _encode(self, chunks: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, TOKEN_ID).tobytes()
-            for start in range(0, len(chunks), _ENCODED_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                chunks[start : start + _ENCODED_AT_ONCE], add_special_tokens=False
-            )
-        ]
+        """The ids of each chunk. A call is costly, so runs of chunks share one if they can."""
+        encoded = []
+        for start in range(0, len(chunks), _ENCODED_AT_ONCE):
+            run = chunks[start : start + _ENCODED_AT_ONCE]
+            together = self._encode_together(run) if self._divider else []
+            is_intact = len(together) == len(run)
+            encoded += together if is_intact else [self._ids(chunk).tobytes() for chunk in run]
+        return encoded
+
+    def _encode_together(self, chunks: list[str]) -> list[bytes]:
+        """No token reaches across a special one. A chunk that holds it adds a surplus entry."""
+        divider_id, divider = self._divider
+        ids = self._ids(divider.join([*chunks, ""]))
+        ends, data = (np.flatnonzero(ids == divider_id) * ids.itemsize).tolist(), ids.tobytes()
+        return [data[start + ids.itemsize : end] for start, end in pairwise([-ids.itemsize, *ends])]
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID)
 
 
 def _unsplit(texts: pa.Array) -> Words:
