@@ -60,7 +60,7 @@ def seat_members(members: DataFrame, block_rows: int) -> DataFrame:
     seated = salted_join(members, buckets, "bucket", "size", "node")
     seated = stage(seated.select("bucket", "node", "length", "cell"))
 
-    share = F.greatest(F.lit(1 / block_rows), F.least(F.col("length") / _BLOCK_CHARACTERS, F.lit(1)))
+    share = F.expr(f"greatest(1 / {block_rows}, least(length / {_BLOCK_CHARACTERS}, 1))")
     cells = (
         seated.groupBy("cell", "node", "length")
         .count()

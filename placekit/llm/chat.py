@@ -41,7 +41,8 @@ def format_chats(
 
     Conversations are compared by their roles and whole texts in the order of ``turn``; null comes
     last, and ties go by a digest. Of equal ones, the lowest id stays. A repeated row counts once, a
-    null role or text is empty, and a turn without ``conv_id`` is left out. Other columns are ignored.
+    null role or text is empty, and a turn without ``conv_id`` is left out. Other columns are
+    ignored, and no turns give no rows.
     """
     role, text = text_or_empty("role"), text_or_empty()
     turns = turns.where("conv_id IS NOT NULL").select(
@@ -61,8 +62,8 @@ def format_chats(
     parts = turns.groupBy("conv_id", "part").agg(
         F.collect_set(F.struct("turn", F.hex("digest"), "role", "text")).alias("turns")
     )
-    maximal = stage(_maximal_conversations(numbered)).select(
-        "conv_id", F.explode(F.expr(f"sequence(0, int((turns - 1) div {part_turns}))")).alias("part")
+    maximal = stage(_maximal_conversations(numbered)).selectExpr(
+        "conv_id", f"explode(sequence(0, int((turns - 1) div {part_turns}))) AS part"
     )
     return _render(parts.join(maximal, ["conv_id", "part"]), template)
 

@@ -51,7 +51,8 @@ def lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarra
 def _lowest_parents(links: DataFrame) -> DataFrame:
     """For each ``end`` of a link: the ``lowest`` of itself and its parents, and its links."""
     ends = links.select(F.explode(F.array("node", "parent")).alias("end"), "parent")
-    return stage(ends.groupBy("end").agg(F.min("parent").alias("lowest"), F.count("*").alias("size")))
+    facts = F.min("parent").alias("lowest"), F.count("*").alias("size")
+    return stage(ends.groupBy("end").agg(*facts))
 
 
 def _resolve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

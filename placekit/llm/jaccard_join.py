@@ -67,7 +67,8 @@ def _digest() -> Column:
 
 def _identity(doc_id: Column, digest: Column) -> Column:
     """Tells documents apart, and sorts the first of a class before the others."""
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), digest.alias("digest"))
+    unnamed = doc_id.isNull().alias("unnamed")
+    return F.struct(unnamed, doc_id.alias("doc_id"), digest.alias("digest"))
 
 
 def _classes_of_texts(documents: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
@@ -88,7 +89,9 @@ def _classes_of_texts(documents: DataFrame, forest: Forest, block_texts: int) ->
         "text",
     )
     linked = stage(_connect(found).join(texts.select("node", "own"), "node"))
-    firsts = linked.groupBy("component").agg(F.min("own").alias("first"), F.count("*").alias("size"))
+    firsts = linked.groupBy("component").agg(
+        F.min("own").alias("first"), F.count("*").alias("size")
+    )
     linked = salted_join(linked.drop("own"), stage(firsts), "component", "size", "node")
     return stage(
         texts.join(linked, "node", "left").selectExpr(
@@ -159,7 +162,9 @@ def _verify(tiles: Tiles, forest: Forest) -> dict:
     return {"node": nodes[is_linked], "links": links[is_linked], "root": roots[is_linked]}
 
 
-def _buckets_by_tree(seats: pa.Array, cell: np.ndarray, trees: int) -> tuple[np.ndarray, np.ndarray]:
+def _buckets_by_tree(
+    seats: pa.Array, cell: np.ndarray, trees: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each row's bucket in each tree, -1 where it has none, and whether that is in this cell."""
     row, seats = row_numbers(offsets_of(seats.value_lengths().to_numpy())), seats.flatten()
     bucket = seats.field("bucket").to_numpy()

@@ -135,7 +135,9 @@ def _uniform(words: Vocabulary) -> float:
     return 1 / (words.size - END)
 
 
-def _choose_words(texts: DataFrame, order: int, size: int, min_count: int) -> tuple[Vocabulary, int]:
+def _choose_words(
+    texts: DataFrame, order: int, size: int, min_count: int
+) -> tuple[Vocabulary, int]:
     """The vocabulary, and the number of distinct words that it leaves out."""
     counts = map_texts(texts, _count_words, "word long, seen long")
     counts = stage(counts.groupBy("word").agg(F.sum("seen").alias("seen")))

@@ -141,8 +141,9 @@ class Forest:
 
     def _candidate_pairs(self, tries: DataFrame) -> dict[tuple[int, int], float]:
         depths = F.lit(list(range(self.trunk, self.trunk + _BRANCH_LEVELS + 1)))
-        sizes = tries.withColumn("depth", F.explode(depths)).groupBy("tree", "depth", self._prefix())
-        pairs = sizes.count().groupBy("tree", "depth").agg(F.expr("sum(count / 2 * (count - 1))"))
+        prefixes = tries.withColumn("depth", F.explode(depths))
+        sizes = prefixes.groupBy("tree", "depth", self._prefix()).count()
+        pairs = sizes.groupBy("tree", "depth").agg(F.expr("sum(count / 2 * (count - 1))"))
         return {(tree, depth): count for tree, depth, count in pairs.collect()}
 
     def _prefix(self) -> Column:

@@ -86,7 +86,9 @@ def perplexities(
     )
 
 
-def _sum_weights(texts: DataFrame, model: NgramModel, shard_grams: int, max_waves: int) -> DataFrame:
+def _sum_weights(
+    texts: DataFrame, model: NgramModel, shard_grams: int, max_waves: int
+) -> DataFrame:
     """Per ``document``: its ``rows``, and the ``tokens`` and ``weight`` of them all."""
     vocabulary, word_weights = model.vocabulary, model.word_weights
     shards = max(1, math.ceil(model.weights.count() / shard_grams))

@@ -105,7 +105,8 @@ class Forest:
         heights = units @ normal
         order, half = np.lexsort((rows, heights)), len(rows) // 2
         offset = float(heights[order[half - 1]] + heights[order[half]]) / 2
-        return _Split(normal, offset, self._grow(rows[order[:half]]), self._grow(rows[order[half:]]))
+        below, above = rows[order[:half]], rows[order[half:]]
+        return _Split(normal, offset, self._grow(below), self._grow(above))
 
 
 def _search(queries: Vectors, shard: Vectors, k: int, index: Index) -> Hits:

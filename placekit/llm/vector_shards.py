@@ -37,7 +37,7 @@ class Hits(NamedTuple):
 
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector is there, and all its components are finite numbers."""
-    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < math.inf, F.lit(False)))
+    finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
     return F.coalesce(finite, F.lit(False))
 
 
