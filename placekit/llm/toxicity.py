@@ -42,12 +42,14 @@ _CAUTION = 2.0
 class Training:
     """The bounds of the fit.
 
-    It uses up to ``max_documents`` labelled documents, chosen by a hash of their id, and the
-    ``max_features`` n-grams most typical of the toxic ones. Should those occur more than
-    ``max_occurrences`` times, a random share of the documents is used that has about so many.
+    It uses up to ``max_documents`` labelled documents, chosen by a hash of their id. In about
+    ``max_screened`` of them it finds the ``max_features`` n-grams most typical of the toxic ones.
+    Should those occur more than ``max_occurrences`` times, the weights are fitted to a random
+    share of the documents that has about so many.
     """
 
     max_documents: int = 100_000
+    max_screened: int = 15_000
     max_features: int = 8192
     max_occurrences: int = 2_000_000
     penalty: float = 1.0
@@ -97,10 +99,11 @@ def train(documents: DataFrame, labels: DataFrame, bounds: Training = Training()
     toxic example, the model scores every text 0.
     """
     examples = _examples(documents, labels, bounds.max_documents)
-    toxic_share = examples.agg(F.expr("sum(toxic * length) / sum(length)")).first()[0]
-    if not toxic_share:
+    count, share = examples.selectExpr("count(*)", "sum(toxic * length) / sum(length)").first()
+    if not share:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
-    grams, trust = _typical_grams(examples, toxic_share, bounds.max_features)
+    screened = examples.where(F.pmod("draw", F.lit(count)) < bounds.max_screened)
+    grams, trust = _typical_grams(screened, share, bounds.max_features)
     bags = _collect_bags(examples, grams, bounds.max_occurrences)
     weights, bias = noisy_or.fit(bags, trust, bounds.penalty)
     return ToxicityModel(grams[weights > 0], weights[weights > 0], bias)
