@@ -22,7 +22,13 @@ from placekit.functions.places import (
 )
 from placekit.functions.text import blank_if_null, trim
 from placekit.operators.edit_distance import close_spellings
-from placekit.operators.frames import aggregate, checkpoint, compute_once, with_text_columns
+from placekit.operators.frames import (
+    aggregate,
+    checkpoint,
+    compute_once,
+    union_all,
+    with_text_columns,
+)
 from placekit.operators.hierarchy import DEPTH, above, own
 from placekit.operators.lookup import Lookup
 from placekit.operators.ordering import over_groups, rows_before
