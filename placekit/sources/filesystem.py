@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +72,16 @@ class FileSystem:
         found = self._files.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().toString() if found else None
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder of a new name under ``parent``, and remove just that after the block."""
+        folder = f"{parent.rstrip('/')}/temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))
