@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,12 +12,13 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 
 from placekit.llm.arrays import offsets_of, ranges
-from placekit.llm.texts import Words, split_chunks
+from placekit.llm.texts import Words, split_chunks, word_hashes
 from placekit.llm.workers import text_function
 
 TOKEN_ID = np.dtype("<u4")
-_CACHED_CHUNKS = 150_000
-_LONGEST_CACHED_CHUNK = 64
+_SLOT = np.dtype([("key", "u8"), ("start", "u4"), ("size", "u4")])
+_SLOTS = 1 << 22
+_CACHED_IDS = 12 << 20
 _ENCODED_AT_ONCE = 128
 # A tokenizer is used chunk by chunk only if that changes none of the ids of this text.
 _PROBE = "It's 3.50,  isn't it?\n\nNew York, of the U.S.A.\t...Été  à\xa0 l'île.\r\n  x = 1 \n"
@@ -48,14 +48,13 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text. For use inside tasks."""
-        chunks, encoded, sizes = self._encoder().encode_chunks(texts)
-        ids, starts = np.frombuffer(b"".join(encoded), TOKEN_ID), offsets_of(sizes)
-        sizes = sizes[chunks.positions]
-        return ids[ranges(starts[chunks.positions], sizes)], offsets_of(sizes)[chunks.offsets]
+        encoder = self._encoder()
+        chunks, starts, sizes = encoder.look_up(texts)
+        return encoder.ids[ranges(starts, sizes)], offsets_of(sizes)[chunks]
 
     def _count(self, texts: pa.Array) -> pa.Array:
-        chunks, _, sizes = self._encoder().encode_chunks(texts)
-        return pa.array(np.diff(offsets_of(sizes[chunks.positions])[chunks.offsets]))
+        chunks, _, sizes = self._encoder().look_up(texts)
+        return pa.array(np.diff(offsets_of(sizes)[chunks]))
 
     def _encoder(self) -> _Encoder:
         if self.version not in _encoders:
@@ -64,9 +63,10 @@ class Tokenizer:
 
 
 class _Encoder:
-    """Encodes each distinct chunk once, and remembers recent chunks from task to task.
+    """Encodes each distinct chunk once, and remembers chunks from task to task.
 
-    Most tokenizers never merge across the end of a word, and most words of a corpus repeat.
+    Most tokenizers never merge across the end of a word, and most words of a corpus repeat. The
+    cache is a table of fixed size, in which a chunk is known by its 64-bit hash and has one slot.
     """
 
     def __init__(self, definition: bytes):
@@ -74,8 +74,8 @@ class _Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._slots = np.zeros(_SLOTS, _SLOT)
+        self.ids, self._used = np.empty(_CACHED_IDS, TOKEN_ID), 0
         dividers = (
             (token_id, token.content)
             for token_id, token in self._tokenizer.get_added_tokens_decoder().items()
@@ -83,43 +83,45 @@ class _Encoder:
         )
         self._divider = min(dividers, default=None)
         probe = split_chunks(pa.array([_PROBE]))
-        by_chunks = b"".join(self._encode(probe.vocabulary.take(probe.positions).tolist()))
-        self._split = split_chunks if by_chunks == self._ids(_PROBE).tobytes() else _unsplit
-
-    def encode_chunks(self, texts: pa.Array) -> tuple[Words, list[bytes], np.ndarray]:
-        """The chunks of the texts, with the ids and the number of ids of each distinct one."""
-        chunks = self._split(texts)
-        distinct = chunks.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._recent) > _CACHED_CHUNKS:
-            self._older, self._recent = self._recent, {}
-        recent, older = self._recent, self._older
-        lacking = [chunk for chunk in distinct if chunk not in recent]
-        recent.update((chunk, older[chunk]) for chunk in lacking if chunk in older)
-        new = [chunk for chunk in lacking if chunk not in older]
-        recent.update(zip(new, self._encode(new)))
-        encoded = [recent[chunk] for chunk in distinct]
-        for chunk in new:
-            if len(chunk) > _LONGEST_CACHED_CHUNK:
-                del recent[chunk]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
-        return chunks, encoded, sizes
-
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        """The ids of each chunk. A call is costly, so runs of chunks share one if they can."""
-        encoded = []
-        for start in range(0, len(chunks), _ENCODED_AT_ONCE):
-            run = chunks[start : start + _ENCODED_AT_ONCE]
-            together = self._encode_together(run) if self._divider else []
-            is_intact = len(together) == len(run)
-            encoded += together if is_intact else [self._ids(chunk).tobytes() for chunk in run]
-        return encoded
-
-    def _encode_together(self, chunks: list[str]) -> list[bytes]:
-        """No token reaches across a special one. A chunk that holds it adds a surplus entry."""
-        divider_id, divider = self._divider
-        ids = self._ids(divider.join([*chunks, ""]))
-        ends, data = (np.flatnonzero(ids == divider_id) * ids.itemsize).tolist(), ids.tobytes()
-        return [data[start + ids.itemsize : end] for start, end in pairwise([-ids.itemsize, *ends])]
+        by_chunks, _ = self._encode(probe.vocabulary.take(probe.positions).tolist())
+        self._split = split_chunks if np.array_equal(by_chunks, self._ids(_PROBE)) else _unsplit
+
+    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's offset among the chunks, and each chunk's start and size in ``ids``."""
+        if self._used >= _CACHED_IDS:
+            self._slots["key"], self._used = 0, 0
+        positions, offsets, distinct = self._split(texts)
+        keys = word_hashes(distinct)
+        places = (keys % _SLOTS).astype(np.intp)
+        found = self._slots.take(places)
+        lacking = np.flatnonzero(found["key"] != keys)
+        chunks = distinct.take(lacking).to_numpy(zero_copy_only=False).tolist()
+        if chunks:
+            runs = range(0, len(chunks), _ENCODED_AT_ONCE)
+            encoded = (self._encode(chunks[at : at + _ENCODED_AT_ONCE]) for at in runs)
+            ids, sizes = map(np.concatenate, zip(*encoded))
+            starts = self._used + offsets_of(sizes)
+            if starts[-1] > len(self.ids):
+                self.ids = np.resize(self.ids, starts[-1])
+            self.ids[self._used : starts[-1]], self._used = ids, starts[-1]
+            found[lacking] = np.rec.fromarrays([keys[lacking], starts[:-1], sizes], _SLOT)
+            self._slots[places[lacking]] = found[lacking]
+        return offsets, *(found[field].astype(np.intp)[positions] for field in ("start", "size"))
+
+    def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks, and how many each has.
+
+        A call is costly, so the chunks share one, divided by a special token that no other token
+        can reach across. That fails only if one of them holds this token itself.
+        """
+        if self._divider:
+            divider_id, divider = self._divider
+            ids = self._ids(divider.join([*chunks, ""]))
+            ends = np.flatnonzero(ids == divider_id)
+            if len(ends) == len(chunks):
+                return ids[ids != divider_id], np.diff(ends, prepend=-1) - 1
+        apart = [self._ids(chunk) for chunk in chunks]
+        return np.concatenate(apart), np.array([len(ids) for ids in apart])
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
