@@ -129,7 +129,7 @@ def standard_columns(parsed: DataFrame, rules: Rules) -> DataFrame:
 
 def columns_by_context(parsed: DataFrame, rules: Rules) -> DataFrame:
     """Each column's name by the rules for its file's data type, and by those for its theme."""
-    return _per_column(classify(parsed), "data_type", "thematic_area").select(
+    return _per_column(classify(parsed, rules.conventions), "data_type", "thematic_area").select(
         "file_id",
         "column_no",
         "header",
