@@ -10,6 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from placekit.functions.text import quoted
 from placekit.operators.frames import measured
@@ -121,8 +130,8 @@ def _measured_table(table: DataFrame, **measures: Column) -> tuple[DataFrame, st
     It is broadcast if all of it fits the limit, hashed per task if a task's share does, and
     otherwise sorted, which can spill.
     """
-    overhead = _COLUMN_OVERHEAD * len(table.columns)
-    total_bytes = F.expr(f"sum(octet_length(string(struct(*))) + {overhead})")
+    sizes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
+    total_bytes = F.expr(f"sum({_COLUMN_OVERHEAD * len(table.columns)}L + {sizes})")
     table, size = measured(table, bytes=total_bytes, **measures)
     limit, tasks = broadcast_bytes(table.sparkSession), shuffle_tasks(table.sparkSession)
     if size["bytes"] <= limit:
@@ -130,6 +139,20 @@ def _measured_table(table: DataFrame, **measures: Column) -> tuple[DataFrame, st
     return table, "shuffle_hash" if size["bytes"] <= limit * tasks else "merge", size
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about how many bytes a value takes. Only deeply nested ones are cast to tell."""
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_of(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"nvl(octet_length({value}), 0)"
+    if isinstance(kind, AtomicType):
+        return "8"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, (StringType, NumericType)):
+        text = f"concat_ws('', {value})" if kind.elementType == StringType() else "''"
+        return f"nvl(8L * array_size({value}), 0) + octet_length({text})"
+    return f"nvl(octet_length(string({value})), 0)"
+
+
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join in which null equals null and the rows keep their column order."""
     theirs = {key: f"_their_{key}" for key in keys}
