@@ -1,3 +1,3 @@
 """Clean, code and link facility records and yearly statistics by place, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
