@@ -12,7 +12,7 @@ from placekit.operators.components import connected_components
 from placekit.operators.edit_distance import close_spellings
 from placekit.operators.lookup import pair_up, with_group_values
 from placekit.operators.nearest import nearest
-from placekit.operators.registers import appended, merge_fields
+from placekit.operators.registers import appended, merge_fields, paired
 from placekit.session import BROADCAST_BYTES
 from tests.brute_force import text as t
 from tests.brute_force.facilities import distance_km
@@ -179,11 +179,12 @@ def test_batches_merge_field_by_field_as_if_in_turn(spark):
         (20, "a", None, "second", 2), (21, "a", "again", None, 2), (22, "a", "third", None, 2),
     ]
     schema = "row_id bigint, key string, x string, y string"
-    merged = merge_fields(
+    sides = paired(
         spark.createDataFrame(stored, schema),
         spark.createDataFrame(incoming, schema + ", _batch int"),
         "key",
     )
+    merged = merge_fields(*sides, "key")
     assert_same_rows(
         merged,
         [
