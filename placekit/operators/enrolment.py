@@ -32,14 +32,21 @@ def subtotal_fails() -> Column:
 
 
 def _school_years(rows: DataFrame, rules: Rules, *figures: Column) -> DataFrame:
-    """Rows that name a school and a year, keyed so that qualifiers and case do not matter."""
-    wanted = rows.where("year IS NOT NULL").select(
-        "row_id", "received_at", "district", "subcounty", "school_name", "year", *figures
-    )
-    named = compute_once(clean_places(wanted, rules), {"school_name": camel_case("school_name")})
-    placed = base_places(named.dropna(subset=["district", "subcounty", "school_name"]))
+    """Rows that name a school and a year, keyed so that qualifiers and case do not matter.
+
+    A school's names recur year after year, so each spelling of them is cleaned only once.
+    """
+    written = {name: f"{name}_as_written" for name in ("district", "subcounty", "school_name")}
+    keys = list(written.values())
+    wanted = rows.select("row_id", "received_at", *written, "year", *figures)
+    wanted = wanted.where("year IS NOT NULL").withColumnsRenamed(written)
+    spellings = wanted.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
+    spellings = spellings.withColumns({name: F.col(key) for name, key in written.items()})
+    named = compute_once(clean_places(spellings, rules), {"school_name": camel_case("school_name")})
+    placed = base_places(named.dropna(subset=list(written)))
     keyed = compute_once(placed, {"school_id": facility_id("school_name", "subcounty")})
-    return keyed.drop("school_name")
+    cleaned = Summary(keyed.drop("school_name"), keys).onto(wanted)
+    return cleaned.where("school_id IS NOT NULL").drop(*keys)
 
 
 def current_figures(enrolment: DataFrame, rules: Rules) -> DataFrame:
