@@ -6,6 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+_CACHED_VALUES = 1 << 14
+_UNPACKED_AT_ONCE = 1 << 18
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -52,8 +56,12 @@ def find_sorted(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value in the sorted array ``known``, or -1."""
     if not len(known):
         return np.full(len(wanted), -1)
-    positions = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return np.where(known[positions] == wanted, positions, -1)
+    # In an array too large for the processor's cache, searches in ascending order are much faster.
+    order = np.argsort(wanted) if len(known) > _CACHED_VALUES else slice(None)
+    wanted, positions = wanted[order], np.empty(len(wanted), np.intp)
+    nearest = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    positions[order] = np.where(known[nearest] == wanted, nearest, -1)
+    return positions
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -74,3 +82,17 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+
+
+def packed(shard: np.ndarray, **columns: np.ndarray) -> dict:
+    """Entries as one row of lists per ``shard``, which is far cheaper to shuffle than rows."""
+    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+    runs = run_offsets(shard[order])
+    lists = {name: to_lists(values[order], runs) for name, values in columns.items()}
+    return {"shard": shard[order[runs[:-1]]], **lists}
+
+
+def unpacked(rows: pa.RecordBatch | pa.Table, *names: str) -> Iterator[tuple[np.ndarray, ...]]:
+    """The values of columns of lists, from as many whole rows at a time as the first allows."""
+    for part in bounded_slices(pc.list_value_length(rows[names[0]]).to_numpy(), _UNPACKED_AT_ONCE):
+        yield tuple(from_lists(rows[name][part])[0] for name in names)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placekit.session import broadcast_bytes, new_output_folder, task_rows
+from placekit.session import broadcast_bytes, new_output_folder, shared_folder, task_rows
+from placekit.sources.filesystem import FileSystem
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # So many of the largest keys are salted; no other holds more than that fraction of the rows.
@@ -20,8 +25,19 @@ def stage(rows: DataFrame) -> DataFrame:
     Later steps then survive the loss of executors without going further back, so Spark is
     told to free the shuffle files of this step at once.
     """
+    return _write_and_read(rows, new_output_folder(rows.sparkSession, "staged/corpus"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`stage` for tables that are needed only inside the block, and are then removed."""
+    shared = shared_folder(spark)
+    with FileSystem(spark, shared).temporary_folder(shared) as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = new_output_folder(spark, "staged/corpus")
     setting = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:

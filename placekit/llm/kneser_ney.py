@@ -12,26 +12,45 @@ other, and can be answered by different shards.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placekit.llm.arrays import find_sorted, offsets_of, ranges, run_offsets
-from placekit.llm.frames import stage, text_or_empty
+from placekit.llm.arrays import (
+    find_sorted,
+    from_lists,
+    offsets_of,
+    packed,
+    ranges,
+    row_numbers,
+    run_offsets,
+    scramble,
+    to_lists,
+    unpacked,
+)
+from placekit.llm.frames import scratch, stage, text_or_empty
 from placekit.llm.texts import split_words, word_hashes
-from placekit.llm.workers import map_texts
+from placekit.llm.workers import map_batches, map_texts
 from placekit.operators.frames import union_all
 
 # No word has the id 0, so the ids of an n-gram side by side also tell its order.
 START, END, UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 # For counts of 1, 2 and more, where there is too little text to estimate discounts.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# N-grams travel in lists. A task counts about so many, and a stored row holds about so many.
+_COUNTED_PER_TASK = 600_000
+_GRAMS_PER_ROW = 512
+_COUNTS = "gram array<long>, seen array<long>, count array<long>"
+_ESTIMATES = "shard long, gram array<long>, share array<double>, backoff array<double>"
+# The shard of the weights that every task needs: those of single words and of a text's start.
+_SHARED = -1
 
 
 @dataclass(frozen=True)
@@ -55,6 +74,10 @@ class Vocabulary:
         """The bits of so many last words of an n-gram."""
         return (1 << words * self.bits) - 1
 
+    def shard_of(self, grams: np.ndarray, shards: int) -> np.ndarray:
+        """The shard of each n-gram's last two words, which has all weights that a token needs."""
+        return _hash_below(grams & self.mask(2), shards)
+
     def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each word and at the end of each text, and the texts' offsets."""
         words = split_words(texts)
@@ -73,51 +96,73 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The weights of single words by id, of longer n-grams as a table, and of starting a text."""
+    """The weights of single words by id, of starting a text, and of longer n-grams by shard."""
 
     vocabulary: Broadcast[Vocabulary]
     word_weights: Broadcast[np.ndarray]
-    weights: DataFrame
     start_weight: float
+    weights: DataFrame
+    shards: int
+
+
+class _Counts(NamedTuple):
+    """N-grams, how often each was ``seen``, and the ``count`` by which it is smoothed."""
+
+    gram: np.ndarray
+    seen: np.ndarray
+    count: np.ndarray
 
 
 def train(
-    documents: DataFrame, order: int = 3, vocabulary_size: int = 1_000_000, min_count: int = 2
+    documents: DataFrame,
+    order: int = 3,
+    vocabulary_size: int = 1_000_000,
+    min_count: int = 2,
+    shard_grams: int = 250_000,
 ) -> NgramModel:
     """Count all n-grams of every ``text``, and estimate the model from them.
 
     Words are the runs between white space, as written. The vocabulary holds the most frequent ones
     that occur ``min_count`` times; all others share the probability of one unknown word. N-grams
     seen less often are counted but not stored: their mass goes to the lower order. Null is the
-    empty text, repeated rows count each time, and no rows give a uniform model.
+    empty text, repeated rows count each time, and no rows give a uniform model. The stored n-grams
+    lie in shards of about ``shard_grams``.
     """
     if order < 2 or order * (vocabulary_size + _FIRST_WORD - 1).bit_length() > 63:
         raise ValueError("need an order of 2 or more, whose word ids fit into 63 bits together")
-    context = documents.sparkSession.sparkContext
-    texts = documents.select(text_or_empty().alias("text"))
-    words, unknown_words = _choose_words(texts, order, vocabulary_size, min_count)
-    vocabulary = context.broadcast(words)
-
-    counts = map_texts(texts, partial(_count_grams, vocabulary=vocabulary), "gram long, seen long")
-    counts = stage(counts.groupBy("gram").agg(F.sum("seen").alias("seen")))
-    counts, levels = counts.withColumn("count", F.col("seen")), {}
-    for length in range(order, 0, -1):
-        levels[length] = _discounted(counts, words, min_count if length > 1 else 1)
-        if length > 1:
-            counts = _continuation_counts(counts, words, length - 1)
-    weights = stage(_interpolate(levels, words))
-
-    starts = [words.mask(length) // words.mask(1) * START for length in range(1, order)]
-    is_short = F.col("gram") <= words.mask(1)
-    short = weights.where(is_short | F.col("gram").isin(starts)).toArrow()
-    grams, values = short["gram"].to_numpy(), short["weight"].to_numpy()
-    word_weights = np.zeros(words.size)
-    word_weights[grams[grams < words.size]] = values[grams < words.size]
-    word_weights += word_weights[0] + math.log(_uniform(words))
+    spark, texts = documents.sparkSession, documents.select(text_or_empty().alias("text"))
+    words, unknown_words, tokens = _choose_words(texts, order, vocabulary_size, min_count)
+    vocabulary = spark.sparkContext.broadcast(words)
+    with scratch(spark) as keep:
+        *longer, single = _count(texts, vocabulary, 1 + tokens // _COUNTED_PER_TASK, keep)
+        tallies = [_tally(counts, min_count) for counts in longer]
+        shards = 1 + sum(stored for _, stored in tallies) // shard_grams
+        deal = partial(_deal_estimates, vocabulary=vocabulary, min_count=min_count, shards=shards)
+        estimates = [
+            map_batches(counts, partial(deal, taken=taken), _ESTIMATES)
+            for counts, (taken, _) in zip(longer, tallies)
+        ]
+        chances = spark.sparkContext.broadcast(_word_chances(single.toArrow(), words))
+        weights = stage(
+            union_all(estimates)
+            .groupBy("shard")
+            .applyInArrow(
+                lambda shard: _interpolate(shard, vocabulary.value, chances.value),
+                "shard long, gram array<long>, weight array<double>",
+            )
+        )
+
+    shared = weights.where(F.col("shard") == _SHARED).toArrow()
+    grams, values = from_lists(shared["gram"])[0], from_lists(shared["weight"])[0]
+    word_weights = np.log(chances.value)
+    word_weights[grams[grams < words.size]] += values[grams < words.size]
     word_weights[UNKNOWN] -= math.log(max(1, unknown_words))
-    start_weight = float(values[np.isin(grams, starts)].sum())
     return NgramModel(
-        vocabulary, context.broadcast(word_weights), weights.where(~is_short), start_weight
+        vocabulary,
+        spark.sparkContext.broadcast(word_weights),
+        start_weight=float(values[grams & words.mask(1) == START].sum()),
+        weights=weights.where(F.col("shard") != _SHARED),
+        shards=shards,
     )
 
 
@@ -131,19 +176,21 @@ def discounts(grams_by_count: Mapping[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _uniform(words: Vocabulary) -> float:
-    return 1 / (words.size - END)
+def _hash_below(values: np.ndarray, limit: int) -> np.ndarray:
+    return ((scramble(values) >> 32).astype(np.int64) * limit) >> 32
 
 
 def _choose_words(
     texts: DataFrame, order: int, size: int, min_count: int
-) -> tuple[Vocabulary, int]:
-    """The vocabulary, and the number of distinct words that it leaves out."""
-    counts = map_texts(texts, _count_words, "word long, seen long")
-    counts = stage(counts.groupBy("word").agg(F.sum("seen").alias("seen")))
-    frequent = counts.where(F.col("seen") >= min_count).orderBy(F.desc("seen"), "word").limit(size)
-    hashes = np.sort(frequent.select("word").toArrow()["word"].to_numpy())
-    return Vocabulary(hashes, order), counts.count() - len(hashes)
+) -> tuple[Vocabulary, int, int]:
+    """The vocabulary, the number of distinct words that it leaves out, and that of all words."""
+    with scratch(texts.sparkSession) as keep:
+        counts = map_texts(texts, _count_words, "word long, seen long")
+        counts = keep(counts.groupBy("word").agg(F.sum("seen").alias("seen")))
+        frequent = counts.where(F.col("seen") >= min_count).orderBy(F.desc("seen"), "word")
+        hashes = np.sort(frequent.limit(size).select("word").toArrow()["word"].to_numpy())
+        distinct, tokens = counts.selectExpr("count(*)", "coalesce(sum(seen), 0)").first()
+    return Vocabulary(hashes, order), distinct - len(hashes), tokens
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -152,62 +199,143 @@ def _count_words(batch: pa.RecordBatch) -> dict:
     return {"word": word_hashes(words.vocabulary).view(np.int64)[seen > 0], "seen": seen[seen > 0]}
 
 
-def _count_grams(batch: pa.RecordBatch, vocabulary: Broadcast[Vocabulary]) -> dict:
-    grams = np.sort(vocabulary.value.grams(batch["text"])[0])
-    runs = run_offsets(grams)
-    return {"gram": grams[runs[:-1]], "seen": np.diff(runs)}
-
-
-def _last_words(words: Vocabulary, length: int) -> Column:
-    return F.col("gram").bitwiseAND(words.mask(length))
+def _count(
+    texts: DataFrame,
+    vocabulary: Broadcast[Vocabulary],
+    shards: int,
+    keep: Callable[[DataFrame], DataFrame],
+) -> list[DataFrame]:
+    """The counts of each order from the highest down, every context within one row.
 
-
-def _continuation_counts(longer: DataFrame, words: Vocabulary, length: int) -> DataFrame:
-    """N-grams one word shorter, counted by the distinct words before them.
-
-    Nothing can come before the start of a text, so there the plain count stands.
+    Below the highest order, an n-gram is counted by the distinct words before it. Nothing can
+    come before the start of a text, so there the plain count stands.
     """
-    counts = longer.groupBy(_last_words(words, length).alias("gram")).agg(
-        F.sum("seen").alias("seen"), F.count("*").alias("count")
-    )
-    is_at_start = F.shiftright("gram", (length - 1) * words.bits) == START
-    count = F.when(is_at_start, F.col("seen")).otherwise(F.col("count"))
-    return stage(counts.withColumn("count", count))
-
-
-def _discounted(counts: DataFrame, words: Vocabulary, min_count: int) -> DataFrame:
-    """The stored n-grams of one order: each one's ``share``, and its context's ``backoff``."""
-    histogram = counts.groupBy(F.least("count", F.lit(5))).count().collect()
-    taken = F.lit(list(discounts(dict(histogram))))
-    left = F.col("count") - F.get(taken, F.least("count", F.lit(3)).cast("int") - 1)
-    counts = counts.withColumns(
-        {
-            "context": F.shiftright("gram", words.bits),
-            "left": F.when(F.col("seen") >= min_count, left),
-        }
-    )
-    contexts = counts.groupBy("context").agg(
-        F.sum("count").alias("total"), F.sum("left").alias("all_left")
-    )
-    # A context has at most one n-gram per word of the vocabulary, which bounds this join's keys.
-    stored = counts.where("left IS NOT NULL").join(contexts.where("all_left > 0"), "context")
-    return stage(
-        stored.selectExpr("gram", "left / total AS share", "1 - all_left / total AS backoff")
-    )
 
-
-def _interpolate(levels: Mapping[int, DataFrame], words: Vocabulary) -> DataFrame:
-    """The weights of all n-grams, and of the empty one, from the lowest order up."""
-    weights, shorter = [], None
-    for length in sorted(levels):
-        if shorter is None:
-            level = levels[length].withColumn("lower", F.lit(_uniform(words)))
-        else:
-            level = levels[length].join(shorter, _last_words(words, length - 1) == F.col("suffix"))
-        shorter = level.selectExpr("gram AS suffix", "share + backoff * lower AS lower")
-        as_context = levels[length].groupBy(F.shiftright("gram", words.bits).alias("gram"))
-        weights += [
-            level.selectExpr("gram", "log1p(share / (backoff * lower)) AS weight"),
-            as_context.agg(F.log(F.max("backoff")).alias("weight")),
-        ]
-    return union_all(weights).groupBy("gram").agg(F.sum("weight").alias("weight"))
+    def dealt(counts: _Counts, length: int) -> dict:
+        counts = _added_up([counts])
+        context = counts.gram >> vocabulary.value.bits if length > 1 else counts.gram
+        return packed(_hash_below(context, shards), **counts._asdict())
+
+    def deal_grams(batch: pa.RecordBatch) -> dict:
+        grams, _ = vocabulary.value.grams(batch["text"])
+        return dealt(_Counts(grams, *np.ones((2, len(grams)), np.int64)), vocabulary.value.order)
+
+    def deal_endings(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+        words = vocabulary.value
+        for gram, seen, _ in _unpacked_counts(batches):
+            ending = gram & words.mask(length)
+            count = np.where(ending >> (length - 1) * words.bits == START, seen, 1)
+            yield pa.record_batch(dealt(_Counts(ending, seen, count), length))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _in_rows(_added_up_in_steps(_unpacked_counts(batches)), vocabulary.value)
+
+    levels, parts = [], map_texts(texts, deal_grams, f"shard long, {_COUNTS}")
+    for shorter in reversed(range(vocabulary.value.order)):
+        levels.append(keep(parts.groupBy("shard").applyInArrow(add_up, _COUNTS)))
+        endings = partial(deal_endings, length=shorter)
+        parts = map_batches(levels[-1], endings, f"shard long, {_COUNTS}")
+    return levels
+
+
+def _unpacked_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[_Counts]:
+    return (_Counts(*part) for batch in batches for part in unpacked(batch, *_Counts._fields))
+
+
+def _added_up(parts: list[_Counts]) -> _Counts:
+    gram, *tallies = map(np.concatenate, zip(*parts))
+    order = np.argsort(gram)
+    starts = run_offsets(gram[order])[:-1]
+    return _Counts(gram[order[starts]], *(np.add.reduceat(n[order], starts) for n in tallies))
+
+
+def _added_up_in_steps(parts: Iterable[_Counts]) -> _Counts:
+    """A hot context is added up as it streams in, and has at most one n-gram per word."""
+    waiting: list[_Counts] = []
+    for part in parts:
+        waiting.append(part)
+        if sum(len(counts.gram) for counts in waiting[1:]) > _COUNTED_PER_TASK:
+            waiting = [_added_up(waiting)]
+    return _added_up(waiting)
+
+
+def _in_rows(counts: _Counts, words: Vocabulary) -> pa.RecordBatch:
+    contexts = run_offsets(counts.gram >> words.bits)
+    rows = contexts[run_offsets(contexts[:-1] // _GRAMS_PER_ROW)]
+    return pa.record_batch([to_lists(values, rows) for values in counts], list(_Counts._fields))
+
+
+def _tally(counts: DataFrame, min_count: int) -> tuple[tuple[float, ...], int]:
+    """The discounts of one order, and how many of its n-grams are stored."""
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for seen, count in (part for batch in batches for part in unpacked(batch, "seen", "count")):
+            count = np.minimum(count, 5)
+            grams, stored = (np.bincount(n, minlength=6) for n in (count, count[seen >= min_count]))
+            yield pa.record_batch({"count": np.arange(6), "grams": grams, "stored": stored})
+
+    parts = map_batches(counts.drop("gram"), tally, "count long, grams long, stored long")
+    totals = parts.groupBy("count").sum("grams", "stored").collect()
+    return discounts({row[0]: row[1] for row in totals}), sum(row[2] for row in totals)
+
+
+def _estimates(
+    counts: _Counts, words: Vocabulary, taken: tuple[float, ...], min_count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stored n-grams of whole contexts, each one's share, and what its context leaves over."""
+    context = row_numbers(run_offsets(counts.gram >> words.bits))
+    totals = np.bincount(context, counts.count)
+    is_stored = counts.seen >= min_count
+    context, count = context[is_stored], counts.count[is_stored]
+    share = (count - np.take(taken, np.minimum(count, 3) - 1)) / totals[context]
+    return counts.gram[is_stored], share, 1 - np.bincount(context, share)[context]
+
+
+def _word_chances(rows: pa.Table, words: Vocabulary) -> np.ndarray:
+    """The lowest order, interpolated with equal chances for all ids that a text can have."""
+    counts = _Counts(*(from_lists(rows[name])[0] for name in _Counts._fields))
+    taken = discounts(dict(enumerate(np.bincount(np.minimum(counts.count, 5)).tolist())))
+    ids, share, _ = _estimates(counts, words, taken, min_count=1)
+    return np.bincount(ids, share, words.size) + (1 - share.sum()) / (words.size - END)
+
+
+def _deal_estimates(
+    batches: Iterable[pa.RecordBatch],
+    vocabulary: Broadcast[Vocabulary],
+    taken: tuple[float, ...],
+    min_count: int,
+    shards: int,
+) -> Iterator[pa.RecordBatch]:
+    """Send the stored n-grams to their shards, and their contexts, with no share, to theirs."""
+    words = vocabulary.value
+    for counts in _unpacked_counts(batches):
+        gram, share, backoff = _estimates(counts, words, taken, min_count)
+        firsts = run_offsets(gram >> words.bits)[:-1]
+        gram = np.append(gram, gram[firsts] >> words.bits)
+        share = np.append(share, np.zeros(len(firsts)))
+        backoff = np.append(backoff, backoff[firsts])
+        if len(gram):
+            shard = words.shard_of(gram, shards)
+            yield pa.record_batch(packed(shard, gram=gram, share=share, backoff=backoff))
+
+
+def _interpolate(shard: pa.Table, words: Vocabulary, word_chances: np.ndarray) -> pa.Table:
+    """The weights of one shard, from the lowest order up. A stored n-gram's ending is here too."""
+    gram, share, backoff = (from_lists(shard[name])[0] for name in ("gram", "share", "backoff"))
+    order = np.argsort(gram)
+    gram, share, backoff = gram[order], share[order], backoff[order]
+    weight, shorter, chances = np.log(backoff), np.arange(words.size), word_chances
+    for length in range(2, words.order + 1):
+        is_due = (share > 0) & (gram > words.mask(length - 1)) & (gram <= words.mask(length))
+        endings = np.searchsorted(shorter, gram[is_due] & words.mask(length - 1))
+        backed_off = backoff[is_due] * chances[endings]
+        weight[is_due] = np.log1p(share[is_due] / backed_off)
+        shorter, chances = gram[is_due], share[is_due] + backed_off
+
+    starts = run_offsets(gram)[:-1]
+    gram, weight = gram[starts], np.add.reduceat(weight, starts)
+    is_shared = (gram <= words.mask(1)) | (gram & words.mask(1) == START)
+    rows = run_offsets(is_shared, np.arange(len(gram)) // _GRAMS_PER_ROW)
+    numbers = np.where(is_shared[rows[:-1]], _SHARED, shard["shard"][0].as_py())
+    lists = {"gram": to_lists(gram, rows), "weight": to_lists(weight, rows)}
+    return pa.table({"shard": numbers, **lists})

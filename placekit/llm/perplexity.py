@@ -7,38 +7,32 @@ N-grams travel to their shards in arrays, and come back as one sum per document
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekit.llm.arrays import (
-    bounded_slices,
     find_sorted,
     from_lists,
     offsets_of,
     row_numbers,
     run_offsets,
-    scramble,
     to_lists,
+    unpacked,
 )
 from placekit.llm.frames import salted_join, stage, text_or_empty
 from placekit.llm.kneser_ney import END, NgramModel, Vocabulary
-from placekit.llm.workers import map_batches, map_texts
+from placekit.llm.workers import map_texts
 from placekit.operators.frames import union_all
 from placekit.operators.lookup import with_group_values
 
 # The load of the shards is estimated from one document in so many.
 _SAMPLED_ONE_IN = 50
-# A shard is copied to another task for every so many lookups per n-gram that it can hold.
-_LOOKUPS_PER_GRAM = 8
-_LOOKED_UP_AT_ONCE = 1 << 19
 _REQUESTS = "shard long, copy long, documents array<long>, sizes array<long>, grams array<long>"
 _SUMS = pa.schema(
     {"document": pa.int64(), "rows": pa.int64(), "tokens": pa.int64(), "weight": pa.float64()}
@@ -61,21 +55,22 @@ def classify_quality(
 
 
 def perplexities(
-    documents: DataFrame, model: NgramModel, shard_grams: int = 250_000, max_waves: int = 4
+    documents: DataFrame, model: NgramModel, task_tokens: int = 2_000_000, max_waves: int = 4
 ) -> DataFrame:
     """For every row its ``doc_id``, ``lang``, ``tokens`` and ``perplexity`` per token.
 
     The end of a text is a token, so a null or empty text has one. Texts are scored whole, repeated
     rows alike, and other columns are ignored. The log perplexity is rounded to four decimals.
 
-    The other arguments only shape the work. A corpus much larger than the model is scored in up to
-    ``max_waves`` parts in turn, so that the n-grams of just one part lie on disk.
+    The other arguments only shape the work. A shard is copied until each task has about
+    ``task_tokens``, and a corpus much larger than the model is scored in up to ``max_waves`` parts
+    in turn, so that the n-grams of just one part lie on disk.
     """
     text = text_or_empty()
     rows = documents.select(
         "doc_id", "lang", text.alias("text"), F.xxhash64("doc_id", text).alias("document")
     )
-    sums = _sum_weights(rows.select("document", "text"), model, shard_grams, max_waves)
+    sums = _sum_weights(rows.select("document", "text"), model, task_tokens, max_waves)
     weight = F.col("weight") + F.col("rows") * model.start_weight
     rows = rows.drop("text").withColumn("partition", F.spark_partition_id())
     return salted_join(rows, sums, "document", "rows", "partition").select(
@@ -87,19 +82,15 @@ def perplexities(
 
 
 def _sum_weights(
-    texts: DataFrame, model: NgramModel, shard_grams: int, max_waves: int
+    texts: DataFrame, model: NgramModel, task_tokens: int, max_waves: int
 ) -> DataFrame:
     """Per ``document``: its ``rows``, and the ``tokens`` and ``weight`` of them all."""
     vocabulary, word_weights = model.vocabulary, model.word_weights
-    shards = max(1, math.ceil(model.weights.count() / shard_grams))
-    tasks = _expected_lookups(texts, vocabulary, shards) / (shard_grams * _LOOKUPS_PER_GRAM)
+    tasks = _expected_lookups(texts, vocabulary, model.shards) / task_tokens
     waves = int(np.clip(np.ceil(tasks.mean()), 1, max_waves))
     copies = np.maximum(1, np.rint(tasks / waves)).astype(np.int64)
-
-    deal_weights = partial(_deal_weights, vocabulary=vocabulary, copies=copies)
-    weights = map_batches(
-        model.weights, deal_weights, "shard long, copies long, grams array<long>, of array<double>"
-    ).withColumn("copy", F.explode(F.expr("sequence(0, copies - 1)")))
+    of_shard = F.from_json(F.lit(str(copies.tolist())), "array<long>")[F.col("shard").cast("int")]
+    weights = model.weights.withColumn("copy", F.explode(F.sequence(F.lit(0), of_shard - 1)))
 
     def look_up(requests: pa.Table, shard: pa.Table) -> pa.Table:
         sums = _look_up(requests, shard, vocabulary.value, word_weights.value)
@@ -127,24 +118,6 @@ def _expected_lookups(texts: DataFrame, vocabulary: Broadcast, shards: int) -> n
     return lookups
 
 
-def _shard_of(grams: np.ndarray, words: Vocabulary, shards: int) -> np.ndarray:
-    return ((scramble(grams & words.mask(2)) >> 32).astype(np.int64) * shards) >> 32
-
-
-def _deal_weights(
-    batches: Iterable[pa.RecordBatch], vocabulary: Broadcast[Vocabulary], copies: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        shard = _shard_of(batch["gram"].to_numpy(), vocabulary.value, len(copies))
-        order = np.argsort(shard)
-        runs = run_offsets(shard[order])
-        shards = shard[order[runs[:-1]]]
-        grams, weights = (to_lists(batch[name].take(order), runs) for name in ("gram", "weight"))
-        yield pa.record_batch(
-            {"shard": shards, "copies": copies[shards], "grams": grams, "of": weights}
-        )
-
-
 def _deal_grams(
     batch: pa.RecordBatch, vocabulary: Broadcast[Vocabulary], copies: np.ndarray
 ) -> dict:
@@ -154,7 +127,7 @@ def _deal_grams(
     """
     grams, offsets = vocabulary.value.grams(batch["text"])
     documents = batch["document"].to_numpy()[row_numbers(offsets)]
-    shard = _shard_of(grams, vocabulary.value, len(copies))
+    shard = vocabulary.value.shard_of(grams, len(copies))
     copy = documents % copies[shard]
     task = offsets_of(copies)[shard] + copy
     order = np.argsort(task.astype(np.min_scalar_type(copies.sum())), kind="stable")
@@ -173,15 +146,11 @@ def _deal_grams(
 def _look_up(
     requests: pa.Table, shard: pa.Table, words: Vocabulary, word_weights: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    known, weights = from_lists(shard["grams"])[0], from_lists(shard["of"])[0]
+    known, weights = from_lists(shard["gram"])[0], from_lists(shard["weight"])[0]
     order = np.argsort(known)
     # An n-gram that is not found has the position -1, and so the weight 0.
     known, weights = known[order], np.append(weights[order], 0)
-    sizes = pc.list_value_length(requests["grams"]).to_numpy()
-    for part in bounded_slices(sizes, _LOOKED_UP_AT_ONCE):
-        documents, tokens, grams = (
-            from_lists(requests[name][part])[0] for name in ("documents", "sizes", "grams")
-        )
+    for grams, documents, tokens in unpacked(requests, "grams", "documents", "sizes"):
         last = grams & words.mask(1)
         weight = word_weights[last]
         for length in range(2, words.order + 1):
