@@ -52,9 +52,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, for each class of :func:`jaccard_classes`: its first."""
     classes = _classes_of_texts(documents, forest, block_texts)
-    firsts = classes.where("digest = first.digest").select("first")
-    rows = documents.select(whole_row(), _identity(_doc_id(), _digest()).alias("first"))
-    return rows.dropDuplicates(["first"]).join(firsts, "first").select("row.*")
+    # One plain key lets the join reuse the shuffle that merges repeated rows.
+    key = F.expr("concat(digest, binary(concat_ws('', string(doc_id)))) AS key")
+    firsts = classes.where("digest = first.digest").select("first.*").select(key)
+    rows = documents.select(whole_row(), _doc_id(), _digest()).select("row", key)
+    return rows.dropDuplicates(["key"]).join(firsts, "key").select("row.*")
 
 
 def _doc_id() -> Column:
@@ -62,7 +64,8 @@ def _doc_id() -> Column:
 
 
 def _digest() -> Column:
-    return F.unhex(F.md5(text_or_empty())).alias("digest")
+    """Known never to be null, so that no join hashes a text a second time to check for that."""
+    return F.coalesce(F.unhex(F.md5(text_or_empty())), F.lit(b"")).alias("digest")
 
 
 def _identity(doc_id: Column, digest: Column) -> Column:
@@ -73,15 +76,14 @@ def _identity(doc_id: Column, digest: Column) -> Column:
 
 def _classes_of_texts(documents: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
     """Per distinct text: its ``digest``, ``copies``, ``links`` and its class's ``first``."""
-    rows = documents.select(
-        _identity(_doc_id(), _digest()).alias("own"), text_or_empty().alias("text")
-    )
+    rows = documents.select(_doc_id(), _digest(), text_or_empty().alias("text"))
     texts = _distinct_texts(rows, forest)
     members = forest.buckets(texts).withColumn("indexed", F.lit(True))
-    texts = texts.select("node", "own", "copies")
+    own = _identity(F.col("doc_id"), F.col("digest")).alias("own")
+    texts = texts.select("node", "digest", "copies", own)
     candidates = seat_members(members, block_texts).join(texts, "node")
     found = compare_in_tiles(
-        candidates.join(rows.dropDuplicates(["own"]), "own"),
+        candidates.join(rows.drop("doc_id").dropDuplicates(["digest"]), "digest"),
         partial(_verify, forest=forest),
         "node long, links long, root long",
         "seats",
@@ -95,7 +97,7 @@ def _classes_of_texts(documents: DataFrame, forest: Forest, block_texts: int) ->
     linked = salted_join(linked.drop("own"), stage(firsts), "component", "size", "node")
     return stage(
         texts.join(linked, "node", "left").selectExpr(
-            "own.digest",
+            "digest",
             "copies",
             "coalesce(links, 0) + copies - 1 AS links",
             "coalesce(first, own) AS first",
@@ -105,14 +107,14 @@ def _classes_of_texts(documents: DataFrame, forest: Forest, block_texts: int) ->
 
 def _distinct_texts(rows: DataFrame, forest: Forest) -> DataFrame:
     labels = text_function(rows.sparkSession, forest.labels, LABELS_TYPE)
-    labelled = rows.select("own", F.length("text").alias("length"), labels("text").alias("labels"))
-    texts = labelled.groupBy("own.digest").agg(
-        F.min("own").alias("own"),
+    labelled = rows.withColumns({"length": F.length("text"), "labels": labels("text")})
+    texts = labelled.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
         F.first("length").alias("length"),
         F.first("labels").alias("labels"),
     )
-    return stage(texts.drop("digest").withColumn("node", F.monotonically_increasing_id()))
+    return stage(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _connect(found: DataFrame) -> DataFrame:
