@@ -43,6 +43,13 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[run_offsets(values)[:-1]]
 
 
+def added_up(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in ascending order, and each one's sums of the values."""
+    order = np.argsort(keys)
+    starts = run_offsets(keys[order])[:-1]
+    return keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in values)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to ``limit`` at most. A larger row stands alone."""
     offsets, start = offsets_of(sizes), 0

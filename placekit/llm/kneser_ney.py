@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekit.llm.arrays import (
+    added_up,
     find_sorted,
     from_lists,
     offsets_of,
@@ -243,10 +244,7 @@ def _unpacked_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[_Counts]:
 
 
 def _added_up(parts: list[_Counts]) -> _Counts:
-    gram, *tallies = map(np.concatenate, zip(*parts))
-    order = np.argsort(gram)
-    starts = run_offsets(gram[order])[:-1]
-    return _Counts(gram[order[starts]], *(np.add.reduceat(n[order], starts) for n in tallies))
+    return _Counts(*added_up(*map(np.concatenate, zip(*parts))))
 
 
 def _added_up_in_steps(parts: Iterable[_Counts]) -> _Counts:
@@ -332,8 +330,7 @@ def _interpolate(shard: pa.Table, words: Vocabulary, word_chances: np.ndarray) -
         weight[is_due] = np.log1p(share[is_due] / backed_off)
         shorter, chances = gram[is_due], share[is_due] + backed_off
 
-    starts = run_offsets(gram)[:-1]
-    gram, weight = gram[starts], np.add.reduceat(weight, starts)
+    gram, weight = added_up(gram, weight)
     is_shared = (gram <= words.mask(1)) | (gram & words.mask(1) == START)
     rows = run_offsets(is_shared, np.arange(len(gram)) // _GRAMS_PER_ROW)
     numbers = np.where(is_shared[rows[:-1]], _SHARED, shard["shard"][0].as_py())

@@ -2,7 +2,8 @@
 
 The model grows with its training text, so it is joined and never broadcast. It is sharded by the
 last two words of each n-gram, which puts all the weights that one token needs into one shard.
-N-grams travel to their shards in arrays, and come back as one sum per document and shard.
+N-grams travel to their shards in arrays, and so do the sums that come back: one per document and
+shard, which under a very large model is nearly one per token.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekit.llm.arrays import (
+    added_up,
     find_sorted,
     from_lists,
     offsets_of,
+    packed,
     row_numbers,
     run_offsets,
     to_lists,
@@ -34,9 +37,8 @@ from placekit.operators.lookup import with_group_values
 # The load of the shards is estimated from one document in so many.
 _SAMPLED_ONE_IN = 50
 _REQUESTS = "shard long, copy long, documents array<long>, sizes array<long>, grams array<long>"
-_SUMS = pa.schema(
-    {"document": pa.int64(), "rows": pa.int64(), "tokens": pa.int64(), "weight": pa.float64()}
-)
+_SUMS = {"document": "long", "rows": "long", "tokens": "long", "weight": "double"}
+_PARTIAL_SUMS = ", ".join(["shard long", *(f"{name} array<{of}>" for name, of in _SUMS.items())])
 
 
 def classify_quality(
@@ -93,16 +95,17 @@ def _sum_weights(
     weights = model.weights.withColumn("copy", F.explode(F.sequence(F.lit(0), of_shard - 1)))
 
     def look_up(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        sums = _look_up(requests, shard, vocabulary.value, word_weights.value)
-        return pa.Table.from_batches(sums, _SUMS)
+        parts = _look_up(requests, shard, vocabulary.value, word_weights.value)
+        nothing = [np.empty(0, kind) for kind in _SUMS.values()]
+        sums = dict(zip(_SUMS, added_up(*map(np.concatenate, zip(nothing, *parts)))))
+        return pa.table(packed(sums["document"] % copies.sum(), **sums))
 
     def score(wave: DataFrame) -> DataFrame:
         deal_grams = partial(_deal_grams, vocabulary=vocabulary, copies=copies)
         requests = map_texts(wave, deal_grams, _REQUESTS).groupBy("shard", "copy")
-        sums = requests.cogroup(weights.groupBy("shard", "copy")).applyInArrow(
-            look_up, "document long, rows long, tokens long, weight double"
-        )
-        return stage(sums.groupBy("document").agg(*(F.sum(n).alias(n) for n in _SUMS.names[1:])))
+        met = requests.cogroup(weights.groupBy("shard", "copy"))
+        sums = met.applyInArrow(look_up, _PARTIAL_SUMS).groupBy("shard")
+        return stage(sums.applyInArrow(_add_up, ", ".join(map(" ".join, _SUMS.items()))))
 
     wave = F.pmod(F.hash("document"), F.lit(waves))
     return union_all([score(texts.where(wave == number)) for number in range(waves)])
@@ -145,7 +148,7 @@ def _deal_grams(
 
 def _look_up(
     requests: pa.Table, shard: pa.Table, words: Vocabulary, word_weights: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[tuple[np.ndarray, ...]]:
     known, weights = from_lists(shard["gram"])[0], from_lists(shard["weight"])[0]
     order = np.argsort(known)
     # An n-gram that is not found has the position -1, and so the weight 0.
@@ -157,4 +160,9 @@ def _look_up(
             weight += weights[find_sorted(known, grams & words.mask(length))]
         starts = offsets_of(tokens)[:-1]
         ends = np.add.reduceat((last == END).astype(np.int64), starts)
-        yield pa.record_batch([documents, ends, tokens, np.add.reduceat(weight, starts)], _SUMS)
+        yield documents, ends, tokens, np.add.reduceat(weight, starts)
+
+
+def _add_up(partial_sums: pa.Table) -> pa.Table:
+    columns = (from_lists(partial_sums[name])[0] for name in _SUMS)
+    return pa.table(dict(zip(_SUMS, added_up(*columns))))
