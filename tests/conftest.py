@@ -43,6 +43,12 @@ def medium(data_root):
     return Data(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(data_root):
+    """Sample tables with nulls, repeated rows and repeated keys, which not every set-up has."""
+    return Data(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory, small):
     folder = tmp_path_factory.mktemp("awkward")
