@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from placekit.llm.vector_shards import Hits, Vectors, is_finite, search_shards
+from placekit.llm.vector_shards import Hits, Vectors, is_finite, search_shards, usable_vectors
 
 _TILE_QUERIES = 256
 _TILE_CANDIDATES = 4096
@@ -28,11 +28,15 @@ def exact_top_k(
     """Each query's ``k`` largest inner products with the corpus rows of other ids.
 
     Integer vectors get exact ``long`` scores, which stop at the ends of that type's range. Others
-    get ``double`` scores. :func:`search_shards` defines the columns, ties and odd rows.
+    get ``double`` scores. :func:`usable_vectors` defines what becomes of odd rows, and
+    :func:`search_shards` the columns and ties.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     elements = (rows.schema["embedding"].dataType.elementType for rows in (queries, corpus))
     score_type = "long" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
-    return search_shards(queries, corpus, k, partial(_search, k=k), score_type, shard_rows)
+    sides = (usable_vectors(rows, score_type, shard_rows) for rows in (queries, corpus))
+    return search_shards(*sides, k, partial(_search, k=k))
 
 
 def best_columns(scores: np.ndarray, k: int) -> np.ndarray:

@@ -1,27 +1,27 @@
 """Approximate nearest neighbours by cosine, from forests of random-projection trees.
 
-Every shard of the corpus grows its own forest, so all rows are indexed and no vector is shuffled
-once per tree. A query walks all trees of a forest through one priority queue, most promising
-branch first, and the rows of the leaves that it reaches are ranked by their exact cosine. How many
-leaves it visits is measured in each shard against brute force: few where vectors form clusters,
-many where they are spread evenly.
+One tree at the top cuts the corpus into regions, and sends each query to the nearest of them. Below
+it every shard grows its own forest, so all rows are indexed and no vector is shuffled once per
+tree. A query walks all trees of a forest through one priority queue, most promising branch first,
+and the rows of the leaves that it reaches are ranked by their exact cosine. How many regions and
+leaves it visits is measured against brute force: few where vectors form clusters, many where they
+are spread evenly.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, islice
-from typing import NamedTuple
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekit.llm.exact_search import best_columns
-from placekit.llm.vector_shards import Hits, Vectors, search_shards
+from placekit.llm.projection_trees import Forest, normalized
+from placekit.llm.regions import Routing, route
+from placekit.llm.vector_shards import Hits, Vectors, search_shards, usable_vectors
 
 # Candidates are screened in single precision; any this close to the k-th is scored exactly.
 _SCREENING_ERROR = 1e-4
@@ -29,7 +29,10 @@ _SCREENING_ERROR = 1e-4
 
 @dataclass(frozen=True)
 class Index:
-    """The shape of each shard's forest, and the recall that ``trial_queries`` must reach in it."""
+    """The shape of each shard's forest, and the recall that ``trial_queries`` must reach in it.
+
+    The recall of the whole search is about that times the recall of the ``routing``.
+    """
 
     trees: int = 16
     leaf_rows: int = 64
@@ -37,6 +40,7 @@ class Index:
     trial_queries: int = 64
     shard_rows: int = 16_384
     seed: int = 0
+    routing: Routing = Routing()
 
 
 def nearest_neighbours(
@@ -45,74 +49,23 @@ def nearest_neighbours(
     """The ``k`` nearest corpus rows of other ids that are found for each query.
 
     ``score`` is the exact cosine in double precision. Zero vectors take no part;
-    :func:`search_shards` defines the columns, ties and other odd rows.
+    :func:`usable_vectors` defines what becomes of other odd rows, and :func:`search_shards` the
+    columns and ties.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     has_direction = F.exists("embedding", lambda x: x != 0)
-    queries, corpus = queries.where(has_direction), corpus.where(has_direction)
-    search = partial(_search, k=k, index=index)
-    return search_shards(queries, corpus, k, search, "double", index.shard_rows)
-
-
-class _Split(NamedTuple):
-    normal: np.ndarray
-    offset: float
-    below: _Split | np.ndarray
-    above: _Split | np.ndarray
-
-
-class Forest:
-    """Trees over unit vectors. Each node halves its rows along the line between two of them."""
-
-    def __init__(self, units: np.ndarray, index: Index):
-        self._units, self._leaf_rows = units, max(1, index.leaf_rows)
-        self._random = np.random.default_rng(index.seed)
-        self._roots = [self._grow(np.arange(len(units))) for _ in range(index.trees)]
-
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees, by the sum of squared distances to the planes crossed."""
-        arrival = count()
-        queue = [(0.0, next(arrival), root) for root in self._roots]
-        while queue:
-            distance, _, node = heapq.heappop(queue)
-            while isinstance(node, _Split):
-                normal, offset, below, above = node
-                margin = float(query.dot(normal)) - offset
-                node, beyond = (above, below) if margin > 0 else (below, above)
-                heapq.heappush(queue, (distance + margin * margin, next(arrival), beyond))
-            yield node
-
-    def leaves_needed(self, trials: np.ndarray, truths: list[np.ndarray], recall: float) -> int:
-        """How many leaves the trial queries need to find that share of their true neighbours."""
-        found_after = []
-        for query, truth in zip(trials, truths):
-            missing = set(truth.tolist())
-            for visited, leaf in enumerate(self.leaves(query), 1):
-                found = missing.intersection(leaf.tolist())
-                found_after += [visited] * len(found)
-                missing -= found
-                if not missing:
-                    break
-        return int(np.quantile(found_after or [1], recall, method="higher"))
-
-    def _grow(self, rows: np.ndarray) -> _Split | np.ndarray:
-        if len(rows) <= self._leaf_rows:
-            return rows
-        units = self._units[rows]
-        normal = np.subtract(*units[self._random.integers(len(rows), size=2)])
-        if not np.linalg.norm(normal):
-            normal = self._random.standard_normal(len(normal), np.float32)
-        normal /= np.linalg.norm(normal)
-        heights = units @ normal
-        order, half = np.lexsort((rows, heights)), len(rows) // 2
-        offset = float(heights[order[half - 1]] + heights[order[half]]) / 2
-        below, above = rows[order[:half]], rows[order[half:]]
-        return _Split(normal, offset, self._grow(below), self._grow(above))
+    sides = (
+        usable_vectors(rows.where(has_direction), "double", index.shard_rows)
+        for rows in (queries, corpus)
+    )
+    return search_shards(*route(*sides, k, index.routing), k, partial(_search, k=k, index=index))
 
 
 def _search(queries: Vectors, shard: Vectors, k: int, index: Index) -> Hits:
-    wanted, wanted_norms, wanted_units = _measured(queries.matrix)
-    vectors, norms, units = _measured(shard.matrix)
-    forest = Forest(units, index)
+    wanted, wanted_norms, wanted_units = normalized(queries.matrix)
+    vectors, norms, units = normalized(shard.matrix)
+    forest = Forest(units, index.trees, index.leaf_rows, index.seed)
     leaves = _calibrate(
         forest, Vectors(queries.ids, wanted_units), Vectors(shard.ids, units), k, index
     )
@@ -132,14 +85,6 @@ def _search(queries: Vectors, shard: Vectors, k: int, index: Index) -> Hits:
     return Hits(*map(np.concatenate, zip(*hits)))
 
 
-def _measured(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows scaled by a power of two so that no square overflows, their norms and unit vectors."""
-    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    scaled = np.ldexp(matrix, -exponents)
-    norms = np.sqrt((scaled * scaled).sum(axis=1))
-    return scaled, norms, (scaled / norms[:, None]).astype(np.float32)
-
-
 def _calibrate(forest: Forest, queries: Vectors, shard: Vectors, k: int, index: Index) -> int:
     """The number of leaves to visit. Rows of the shard fill up a small block of queries."""
     random = np.random.default_rng(index.seed)

@@ -1,4 +1,7 @@
-"""What vector searches share: every block of queries meets every shard of the corpus once."""
+"""What vector searches share: in each region, every block of queries meets every shard once.
+
+An exact search has one region. An index cuts the corpus into many, and sends a query to a few.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placekit.llm.arrays import from_lists
+from placekit.llm.arrays import from_lists, offsets_of
 from placekit.llm.frames import stage
 from placekit.llm.workers import ship_library
 
@@ -35,60 +38,69 @@ class Hits(NamedTuple):
     score: np.ndarray
 
 
+class VectorTable(NamedTuple):
+    """Staged rows with a ``region``, how many each region has, and how many fit in one task."""
+
+    rows: DataFrame
+    sizes: np.ndarray
+    part_rows: int
+
+    @property
+    def parts(self) -> np.ndarray:
+        """The number of shards or blocks of each region."""
+        return -(-self.sizes // self.part_rows)
+
+
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector is there, and all its components are finite numbers."""
     finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
     return F.coalesce(finite, F.lit(False))
 
 
+def usable_vectors(rows: DataFrame, kind: str, shard_rows: int) -> VectorTable:
+    """The ``vec_id`` and ``embedding`` of rows, as one region. Other columns are ignored.
+
+    Rows without an id or a finite vector take no part. Of several rows with one id, the smallest
+    vector counts.
+    """
+    rows = rows.where(F.col("vec_id").isNotNull() & is_finite("embedding"))
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>"))
+    rows = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    rows = stage(rows.withColumn("region", F.lit(0)))
+    count, width = rows.agg(F.count("*"), F.avg(F.size("embedding"))).first()
+    part_rows = max(1, min(shard_rows, int(_SHARD_COMPONENTS / (width or 1))))
+    return VectorTable(rows, np.array([count]), part_rows)
+
+
 def search_shards(
-    queries: DataFrame,
-    corpus: DataFrame,
-    k: int,
-    search: Callable[[Vectors, Vectors], Hits],
-    score_type: str,
-    shard_rows: int,
+    queries: VectorTable, corpus: VectorTable, k: int, search: Callable[[Vectors, Vectors], Hits]
 ) -> DataFrame:
-    """Run ``search(queries, shard)`` for all blocks and shards, and merge each query's hits.
+    """Run ``search(block, shard)`` within every region, and merge each query's hits.
 
-    Both frames have ``vec_id`` and ``embedding``; other columns are ignored. Rows without an id
-    or a finite vector take no part. Of several rows with one id, the smallest vector counts.
     Shorter vectors are padded with zeros. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
-    ``score``, highest first and ties to the smaller id; nothing if either side is empty.
+    a ``score`` of the components' type, highest first and ties to the smaller id; nothing if
+    either side is empty.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    queries, blocks = _dealt(queries, score_type, shard_rows, "block")
-    corpus, shards = _dealt(corpus, score_type, shard_rows, "shard")
+    score_type = corpus.rows.schema["embedding"].dataType.elementType.typeName()
+    first_shards = offsets_of(corpus.parts)
 
     def search_pair(key: tuple, block: pa.Table, shard: pa.Table) -> pa.Table:
         hits = Hits(*np.empty((2, 0), np.int64), np.empty(0, score_type))
         if len(block) and len(shard):
-            hits = search(*_as_matrices(block, shard))
-        return pa.table({"shard": np.full(len(hits.score), key[1].as_py()), **hits._asdict()})
-
-    ship_library(corpus.sparkSession)
-    queries = queries.withColumn("shard", F.explode(F.expr(f"sequence(0L, {shards - 1})")))
-    corpus = corpus.withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1})")))
-    hits = (
-        queries.groupBy("block", "shard")
-        .cogroup(corpus.groupBy("block", "shard"))
-        .applyInArrow(search_pair, f"shard long, query_id long, vec_id long, score {score_type}")
-    )
-    return _merge_in_tree(hits, k, shards)
+            hits = search(*as_matrices(block, shard))
+        number = first_shards[key[0].as_py()] + key[2].as_py()
+        return pa.table({"shard": np.full(len(hits.score), number), **hits._asdict()})
 
+    ship_library(corpus.rows.sparkSession)
+    blocks = _dealt(queries, "block", corpus, "shard").groupBy("region", "block", "shard")
+    shards = _dealt(corpus, "shard", queries, "block").groupBy("region", "block", "shard")
+    schema = f"shard long, query_id long, vec_id long, score {score_type}"
+    hits = blocks.cogroup(shards).applyInArrow(search_pair, schema)
+    return _merge_in_tree(hits, k, int(first_shards[-1]))
 
-def _dealt(rows: DataFrame, kind: str, shard_rows: int, into: str) -> tuple[DataFrame, int]:
-    """The usable rows, dealt by id into parts of a bounded size, and the number of parts."""
-    rows = rows.where(F.col("vec_id").isNotNull() & is_finite("embedding"))
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>"))
-    rows = stage(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-    count, components = rows.agg(F.count("*"), F.sum(F.size("embedding"))).first()
-    parts = max(1, math.ceil(count / shard_rows), math.ceil((components or 0) / _SHARD_COMPONENTS))
-    return rows.withColumn(into, F.pmod(F.xxhash64("vec_id"), F.lit(parts))), parts
 
-
-def _as_matrices(*tables: pa.Table) -> list[Vectors]:
+def as_matrices(*tables: pa.Table | pa.RecordBatch) -> list[Vectors]:
+    """The vectors of each table in order of their ids, all padded to one width."""
     tables = [table.sort_by("vec_id") for table in tables]
     ragged = [from_lists(table["embedding"]) for table in tables]
     width = max(np.diff(offsets).max() for _, offsets in ragged)
@@ -100,6 +112,16 @@ def _as_matrices(*tables: pa.Table) -> list[Vectors]:
     return vectors
 
 
+def _dealt(own: VectorTable, part: str, other: VectorTable, partner: str) -> DataFrame:
+    """Rows dealt by id into the parts of their region, once for each of the other side's there."""
+    parts, partners = (
+        F.from_json(F.lit(str(side.parts.tolist())), "array<long>")[F.col("region")]
+        for side in (own, other)
+    )
+    dealt = own.rows.where(partners > 0).withColumn(part, F.pmod(F.xxhash64("vec_id"), parts))
+    return dealt.withColumn(partner, F.explode(F.sequence(F.lit(0), partners - 1)))
+
+
 def _merge_in_tree(hits: DataFrame, k: int, shards: int) -> DataFrame:
     """Merge the top lists of a bounded number of shards at a time, until one is left per query."""
     hit = F.struct((-F.col("score")).alias("loss"), "vec_id")

@@ -9,7 +9,10 @@ import pytest
 
 from placekit.llm import queries, sql
 from placekit.llm.exact_search import best_columns, exact_top_k, quantized
-from placekit.llm.projection_forest import Forest, Index, nearest_neighbours
+from placekit.llm.projection_forest import Index, nearest_neighbours
+from placekit.llm.projection_trees import Forest
+from placekit.llm.regions import Routing, route
+from placekit.llm.vector_shards import usable_vectors
 from tests.llm.support import frame, with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -80,13 +83,15 @@ def test_nothing_to_search(spark, search):
     assert search(empty, empty, 5).columns == ["query_id", "rank", "vec_id", "score"]
 
 
-def test_approximate_search_with_ties_and_odd_rows(spark):
+@pytest.mark.parametrize("index", [Index(), Index(shard_rows=2, routing=Routing(8, 1))])
+def test_approximate_search_with_ties_and_odd_rows(spark, index):
     vectors = {1: [1.0, 0.0], 2: [2.0, 0.0], 3: [4.0], 4: [-1.0, 1.0], 5: [0.5, 2.0]}
     rows = [*vectors.items(), *UNUSABLE, (1, vectors[1])]
     rows += [(6, [0.0, -0.0]), (7, []), (8, [2.0**700])]
     corpus = with_clashes(frame(spark, rows, SCHEMA))
     vectors[8] = [1.0]
-    assert result(nearest_neighbours(corpus, corpus, 9)) == brute_force(vectors, vectors, 9, cosine)
+    found = nearest_neighbours(corpus, corpus, 9, index)
+    assert result(found) == brute_force(vectors, vectors, 9, cosine)
 
 
 def test_approximate_search_finds_nine_in_ten(spark, data_root):
@@ -105,10 +110,39 @@ def test_clustered_vectors_need_few_leaves():
     points = random.normal(size=(200, 32)).repeat(40, axis=0) + random.normal(0, 0.2, (8000, 32))
     units = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
     truths = best_columns(units[::200] @ units.T, 6)
-    leaves = Forest(units, Index()).leaves_needed(units[::200], truths, 0.96)
+    forest = Forest(units, Index().trees, Index().leaf_rows)
+    leaves = forest.leaves_needed(units[::200], truths, 0.96)
     assert leaves * Index().leaf_rows < 0.1 * len(units)
 
 
+def clusters(spread):
+    random = np.random.default_rng(4)
+    points = random.normal(size=(200, 16)).repeat(40, axis=0) + random.normal(0, spread, (8000, 16))
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def test_queries_among_clusters_visit_few_regions(spark):
+    corpus = frame(spark, list(enumerate(clusters(0.1).tolist())), SCHEMA)
+    sides = (corpus.where("vec_id % 20 = 0"), corpus)
+    visiting, filed = route(*(usable_vectors(rows, "double", 125) for rows in sides), 5)
+    assert (len(filed.sizes), filed.sizes.sum()) == (64, 8000)
+    assert visiting.sizes @ filed.sizes < 0.15 * 400 * 8000
+
+
+@pytest.mark.parametrize("spread, copies", [(0.1, 0), (10, 0), (0.1, 2700)])
+def test_search_over_many_regions_finds_nine_in_ten(spark, spread, copies):
+    units = clusters(spread)
+    units[:copies] = units[0]
+    corpus = frame(spark, list(enumerate(units.tolist())), SCHEMA)
+    asking = corpus.where("vec_id % 20 = 0")
+    found = result(nearest_neighbours(asking, corpus, 5, Index(leaf_rows=8, shard_rows=500)))
+    cosines = (units[::20] @ units.T).round(12)
+    cosines[np.arange(400), np.arange(0, 8000, 20)] = -2
+    truths = best_columns(cosines, 5)
+    assert len({row[::2] for row in found}) == len(found) == truths.size
+    assert sum(id_ in truths[query // 20] for query, _, id_, _ in found) >= 0.9 * truths.size
+
+
 def test_exact_search_equals_its_sql(spark, medium):
     database = duckdb.connect()
     database.read_parquet(f"{medium.folder}/embeddings.parquet").create_view("embeddings")
