@@ -4,6 +4,10 @@ A ``node`` is an item with a unique number, and is a member of several buckets.
 share many, so all buckets with the same lowest node form one *cell*, to which each member is
 sent once. A large cell is cut into *blocks*, and each pair of its blocks is a *tile*: a bounded
 piece of work that any task can take.
+
+The tiles of a cell grow with the square of its size. Where one match settles an item, most are
+never needed: all blocks first meet one block, which settles nearly all of a family of near copies,
+and then only the items still *open* meet the rest of their cell.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekit.llm.arrays import run_offsets
@@ -60,7 +64,7 @@ def seat_members(members: DataFrame, block_rows: int) -> DataFrame:
     seated = salted_join(members, buckets, "bucket", "size", "node")
     seated = stage(seated.select("bucket", "node", "length", "cell"))
 
-    share = F.expr(f"greatest(1 / {block_rows}, least(length / {_BLOCK_CHARACTERS}, 1))")
+    share = _share_of_block(F.col("length"), block_rows)
     cells = (
         seated.groupBy("cell", "node", "length")
         .count()
@@ -72,15 +76,48 @@ def seat_members(members: DataFrame, block_rows: int) -> DataFrame:
     return seated.groupBy("node").agg(F.collect_list(seat).alias("seats"))
 
 
+def meeting_all(items: DataFrame) -> DataFrame:
+    """Deal seated items into blocks so that each two of a cell meet in exactly one tile.
+
+    There is a row per item and ``cell``. Its ``block`` is one of the cell's ``blocks``, of which
+    the first ``open_blocks`` meet all.
+    """
+    cells = F.expr("array_distinct(transform(seats, seat -> struct(seat.cell, seat.blocks)))")
+    dealt = {"block": F.pmod(F.hash("node"), F.col("blocks")), "open_blocks": F.col("blocks")}
+    return items.select("*", F.inline(cells)).withColumns(dealt)
+
+
+def meeting_first_block(items: DataFrame) -> DataFrame:
+    """Deal seated items so that they meet one block of each cell. Most cells have no other."""
+    return meeting_all(items).withColumn("open_blocks", F.lit(1))
+
+
+def in_crowded_cells(items: DataFrame) -> DataFrame:
+    """A row per seated item and ``cell`` in which :func:`meeting_first_block` leaves pairs out."""
+    return meeting_all(items).where("blocks > 1").select(*items.columns, "cell")
+
+
+def meeting_open_items(crowds: DataFrame, length: Column, block_rows: int) -> DataFrame:
+    """Deal the members of crowded cells so that two meet if either of them ``is_open``."""
+    crowds, share = stage(crowds), _share_of_block(length, block_rows)
+    blocks = (
+        F.ceil(F.sum(F.when(F.col("is_open") == is_open, share).otherwise(0))).alias(name)
+        for name, is_open in (("open_blocks", True), ("settled_blocks", False))
+    )
+    cells = crowds.groupBy("cell").agg(*blocks, F.count("*").alias("members"))
+    dealt = salted_join(crowds, stage(cells.where("open_blocks > 0")), "cell", "members", "node")
+    block = """if(is_open, pmod(hash(node), open_blocks),
+        open_blocks + pmod(hash(node), settled_blocks))"""
+    return dealt.selectExpr("*", f"{block} AS block", "open_blocks + settled_blocks AS blocks")
+
+
 def compare_in_tiles(
-    items: DataFrame, compare: Callable[[Tiles], dict], schema: str, *columns: str
+    dealt: DataFrame, compare: Callable[[Tiles], dict], schema: str, *columns: str
 ) -> DataFrame:
-    """Send seated items to their tiles, where ``compare`` makes the columns of the result."""
-    cells = F.expr("array_distinct(transform(seats, seat -> struct(seat.cell, seat.blocks)))")
+    """Send dealt items to their tiles, where ``compare`` makes the columns of the result."""
+    partners = F.expr("sequence(0, if(block < open_blocks, blocks, open_blocks) - 1)")
     rows = (
-        items.select("node", *columns, F.inline(cells))
-        .withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
-        .withColumn("partner", F.explode(F.expr("sequence(0, blocks - 1)")))
+        dealt.withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select(*_TILE, "block", "node", *columns)
     )
@@ -91,6 +128,10 @@ def compare_in_tiles(
     return map_batches(rows.repartition(*_TILE).sortWithinPartitions(*_TILE), compare_all, schema)
 
 
+def _share_of_block(length: Column, block_rows: int) -> Column:
+    return F.greatest(F.lit(1 / block_rows), F.least(length / _BLOCK_CHARACTERS, F.lit(1)))
+
+
 def _beside_an_equal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         buckets = batch["bucket"].to_numpy()

@@ -3,11 +3,12 @@
 Equal texts are merged first. An LSH forest proposes candidates among the distinct ones, and each
 candidate pair is verified once, on its two whole shingle sets. The links are counted and
 connected inside the tasks that verify them, so a group of near copies never becomes a table of
-pairs.
+pairs. Where only the classes are wanted, texts that are already connected need not be compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
@@ -17,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekit.llm.arrays import offsets_of, row_numbers, run_offsets
-from placekit.llm.buckets import Tiles, compare_in_tiles, seat_members
+from placekit.llm.buckets import (
+    Tiles,
+    compare_in_tiles,
+    in_crowded_cells,
+    meeting_all,
+    meeting_first_block,
+    meeting_open_items,
+    seat_members,
+)
 from placekit.llm.components import connected_components, lowest_connected
 from placekit.llm.frames import salted_join, stage, text_or_empty, whole_row
 from placekit.llm.lsh_forest import LABELS_TYPE, TREE_MASK, Forest
@@ -38,7 +47,9 @@ def jaccard_classes(
     get equal results. Other columns are ignored. ``block_texts`` only sizes the tasks.
     """
     rows = documents.select(_doc_id(), _digest())
-    classes = _classes_of_texts(documents, forest, block_texts)
+    classes = _classes_of_texts(
+        documents, forest, block_texts, lambda texts: _links(meeting_all(texts), forest)
+    )
     return salted_join(rows, classes, "digest", "copies", "doc_id").select(
         "doc_id",
         F.col("first.doc_id").alias("class_id"),
@@ -51,7 +62,8 @@ def drop_near_duplicates(
     documents: DataFrame, forest: Forest = Forest(), block_texts: int = 768
 ) -> DataFrame:
     """One row, with all its columns, for each class of :func:`jaccard_classes`: its first."""
-    classes = _classes_of_texts(documents, forest, block_texts)
+    find_links = partial(_connecting_links, forest=forest, block_texts=block_texts)
+    classes = _classes_of_texts(documents, forest, block_texts, find_links)
     # One plain key lets the join reuse the shuffle that merges repeated rows.
     key = F.expr("concat(digest, binary(concat_ws('', string(doc_id)))) AS key")
     firsts = classes.where("digest = first.digest").select("first.*").select(key)
@@ -74,22 +86,21 @@ def _identity(doc_id: Column, digest: Column) -> Column:
     return F.struct(unnamed, doc_id.alias("doc_id"), digest.alias("digest"))
 
 
-def _classes_of_texts(documents: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
-    """Per distinct text: its ``digest``, ``copies``, ``links`` and its class's ``first``."""
+def _classes_of_texts(
+    documents: DataFrame,
+    forest: Forest,
+    block_texts: int,
+    find_links: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Per distinct text: ``digest``, ``copies``, the ``links`` found and its class's ``first``."""
     rows = documents.select(_doc_id(), _digest(), text_or_empty().alias("text"))
     texts = _distinct_texts(rows, forest)
     members = forest.buckets(texts).withColumn("indexed", F.lit(True))
     own = _identity(F.col("doc_id"), F.col("digest")).alias("own")
     texts = texts.select("node", "digest", "copies", own)
     candidates = seat_members(members, block_texts).join(texts, "node")
-    found = compare_in_tiles(
-        candidates.join(rows.drop("doc_id").dropDuplicates(["digest"]), "digest"),
-        partial(_verify, forest=forest),
-        "node long, links long, root long",
-        "seats",
-        "copies",
-        "text",
-    )
+    candidates = candidates.join(rows.drop("doc_id").dropDuplicates(["digest"]), "digest")
+    found = find_links(candidates.select("node", "seats", "copies", "text"))
     linked = stage(_connect(found).join(texts.select("node", "own"), "node"))
     firsts = linked.groupBy("component").agg(
         F.min("own").alias("first"), F.count("*").alias("size")
@@ -117,6 +128,31 @@ def _distinct_texts(rows: DataFrame, forest: Forest) -> DataFrame:
     return stage(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _links(dealt: DataFrame, forest: Forest) -> DataFrame:
+    verify, schema = partial(_verify, forest=forest), "node long, links long, root long"
+    return compare_in_tiles(dealt, verify, schema, "seats", "copies", "text")
+
+
+def _connecting_links(candidates: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
+    """Links that connect just what all links do, without comparing a large family pair by pair.
+
+    The texts that a first pass unites in the largest class of a crowded cell are settled there.
+    """
+    candidates = stage(candidates)
+    found, crowds = _links(meeting_first_block(candidates), forest), in_crowded_cells(candidates)
+    if crowds.isEmpty():
+        return found
+    found = stage(found)
+    crowds = stage(crowds.join(_connect(found).drop("links"), "node", "left"))
+    classes = crowds.groupBy("cell", F.coalesce("component", "node").alias("component")).count()
+    largest = classes.groupBy("cell").agg(
+        F.expr("max(struct(count, component)).component AS largest"), F.sum("count").alias("size")
+    )
+    crowds = salted_join(crowds, stage(largest), "cell", "size", "node")
+    crowds = crowds.withColumn("is_open", F.coalesce("component", "node") != F.col("largest"))
+    return found.union(_links(meeting_open_items(crowds, F.length("text"), block_texts), forest))
+
+
 def _connect(found: DataFrame) -> DataFrame:
     """Add up each node's ``links``, and unite the groups that it joined in different tiles."""
     nodes = stage(

@@ -53,6 +53,15 @@ def test_links_and_classes_equal_those_of_all_pairs(request, session, threshold,
     assert sorted(map(tuple, found.collect())) == brute_force(rows, threshold)
 
 
+@pytest.mark.parametrize(("session", "threshold"), [("spark", 0.8), ("large_spark", 0.7)])
+def test_skipping_connected_pairs_leaves_the_same_documents(request, session, threshold):
+    rows = families(random.Random(0))
+    documents = frame(request.getfixturevalue(session), rows)
+    remaining = drop_near_duplicates(documents, Forest(threshold=threshold), block_texts=4)
+    firsts = [doc_id for doc_id, *_, is_first in brute_force(rows, threshold) if is_first]
+    assert sorted(row.doc_id for row in remaining.collect()) == firsts
+
+
 def test_odd_documents(spark):
     long, other = prose(random.Random(1), 30_000), prose(random.Random(2), 10_000)
     cases = [
