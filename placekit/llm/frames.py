@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ _SALTED_KEYS = 10_000
 # What one id takes up in a broadcast hash table.
 _BYTES_PER_ID = 32
 
+Stage = Callable[[DataFrame], DataFrame]
+_temporary_stage: ContextVar[Stage | None] = ContextVar("temporary_stage", default=None)
+
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows as Parquet to the shared folder and read them back.
@@ -25,11 +29,24 @@ def stage(rows: DataFrame) -> DataFrame:
     Later steps then survive the loss of executors without going further back, so Spark is
     told to free the shuffle files of this step at once.
     """
+    if keep := _temporary_stage.get():
+        return keep(rows)
     return _write_and_read(rows, new_output_folder(rows.sparkSession, "staged/corpus"))
 
 
+def stage_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job and :func:`stage` its result. The tables that it stages on the way are removed."""
+    with scratch(spark) as keep:
+        outside = _temporary_stage.set(keep)
+        try:
+            result = job()
+        finally:
+            _temporary_stage.reset(outside)
+        return stage(result)
+
+
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Stage]:
     """A :func:`stage` for tables that are needed only inside the block, and are then removed."""
     shared = shared_folder(spark)
     with FileSystem(spark, shared).temporary_folder(shared) as folder:
