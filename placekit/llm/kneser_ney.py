@@ -6,7 +6,8 @@ The model is stored as one *weight* per n-gram, such that the log probability of
 the sum of the weights of the n-grams of all orders in it. An n-gram's weight is the log of how much
 likelier it is than backing off would make it, plus the log of the share that it leaves to the lower
 order when it is the context of the next word. The lookups of a text thus do not depend on each
-other, and can be answered by different shards.
+other, and can be answered by different shards. Words and n-grams are known by 64-bit hashes, so
+there can be any number of them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -41,66 +43,63 @@ from placekit.llm.texts import split_words, word_hashes
 from placekit.llm.workers import map_batches, map_texts
 from placekit.operators.frames import union_all
 
-# No word has the id 0, so the ids of an n-gram side by side also tell its order.
-START, END, UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
+# These stand where a word has its hash.
+START, END, UNKNOWN = 1, 2, 3
 # For counts of 1, 2 and more, where there is too little text to estimate discounts.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # N-grams travel in lists. A task counts about so many, and a stored row holds about so many.
 _COUNTED_PER_TASK = 600_000
 _GRAMS_PER_ROW = 512
-_COUNTS = "gram array<long>, seen array<long>, count array<long>"
-_ESTIMATES = "shard long, gram array<long>, share array<double>, backoff array<double>"
-# The shard of the weights that every task needs: those of single words and of a text's start.
+_ESTIMATED = {"gram": "long", "ending": "long", "share": "double", "backoff": "double"}
+_ESTIMATES = ", ".join(
+    ["shard long", *(f"{name} array<{of}>" for name, of in _ESTIMATED.items()), "length long"]
+)
+# The shard of the weights that every task needs: those of common words and of a text's start.
 _SHARED = -1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted hashes of the known words. An n-gram is their ids packed into one integer."""
+    """What every task knows of the words: the sorted hashes of the ``common`` ones.
 
-    hashes: np.ndarray
-    order: int
+    If the model ``pools_rare`` words, a text comes with a list of its other ``known`` words.
+    Otherwise an unknown word can keep its hash, for which no weight will be found.
+    """
 
-    @property
-    def size(self) -> int:
-        """One more than the largest id."""
-        return len(self.hashes) + _FIRST_WORD
-
-    @property
-    def bits(self) -> int:
-        """The width of one id. The last word of an n-gram is in the lowest bits."""
-        return (self.size - 1).bit_length()
-
-    def mask(self, words: int) -> int:
-        """The bits of so many last words of an n-gram."""
-        return (1 << words * self.bits) - 1
-
-    def shard_of(self, grams: np.ndarray, shards: int) -> np.ndarray:
-        """The shard of each n-gram's last two words, which has all weights that a token needs."""
-        return _hash_below(grams & self.mask(2), shards)
-
-    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each word and at the end of each text, and the texts' offsets."""
-        words = split_words(texts)
-        known = find_sorted(self.hashes, word_hashes(words.vocabulary).view(np.int64))
-        ids = np.where(known < 0, UNKNOWN, known + _FIRST_WORD)
+    common: np.ndarray
+    order: int
+    pools_rare: bool
+
+    def grams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The n-gram that ends at each word and at the end of each text, and the texts' offsets.
+
+        An n-gram is a column of word hashes.
+        """
+        words = split_words(texts["text"])
+        hashes = word_hashes(words.vocabulary).view(np.int64)
+        if self.pools_rare:
+            is_listed = np.isin(hashes, from_lists(texts["known"])[0])
+            hashes = np.where(is_listed | (find_sorted(self.common, hashes) >= 0), hashes, UNKNOWN)
         sizes, lead = np.diff(words.offsets), self.order - 1
         starts = offsets_of(sizes + self.order)
-        padded = np.full(starts[-1] + lead, START)
-        padded[ranges(starts[:-1] + lead, sizes)] = ids[words.positions]
+        padded = np.full(starts[-1], START)
+        padded[ranges(starts[:-1] + lead, sizes)] = hashes[words.positions]
         padded[starts[1:] - 1] = END
-        grams = np.zeros(starts[-1], np.int64)
-        for at in range(self.order):
-            grams = grams << self.bits | padded[at : at + len(grams)]
-        return grams[ranges(starts[:-1], sizes + 1)], offsets_of(sizes + 1)
+        places = ranges(starts[:-1], sizes + 1) + np.arange(self.order)[:, None]
+        return padded[places], offsets_of(sizes + 1)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The weights of single words by id, of starting a text, and of longer n-grams by shard."""
+    """The weights of common words, of any token, of starting a text, and of all else by shard.
+
+    ``other_words`` are the known words beyond the common ones, if texts must be told of them.
+    """
 
     vocabulary: Broadcast[Vocabulary]
+    other_words: DataFrame | None
     word_weights: Broadcast[np.ndarray]
+    token_weight: float
     start_weight: float
     weights: DataFrame
     shards: int
@@ -109,59 +108,83 @@ class NgramModel:
 class _Counts(NamedTuple):
     """N-grams, how often each was ``seen``, and the ``count`` by which it is smoothed."""
 
-    gram: np.ndarray
+    words: np.ndarray
     seen: np.ndarray
     count: np.ndarray
 
+    def columns(self) -> dict[str, np.ndarray]:
+        return dict(zip(_count_names(len(self.words)), (*self.words, self.seen, self.count)))
+
+
+class _Tally(NamedTuple):
+    """One order's discounts, its stored n-grams, its counts' sum, and what is taken from that."""
+
+    taken: tuple[float, ...]
+    stored: int
+    total: int
+    discounted: float
+
 
 def train(
     documents: DataFrame,
     order: int = 3,
-    vocabulary_size: int = 1_000_000,
+    common_words: int = 1_000_000,
     min_count: int = 2,
     shard_grams: int = 250_000,
 ) -> NgramModel:
     """Count all n-grams of every ``text``, and estimate the model from them.
 
-    Words are the runs between white space, as written. The vocabulary holds the most frequent ones
-    that occur ``min_count`` times; all others share the probability of one unknown word. N-grams
-    seen less often are counted but not stored: their mass goes to the lower order. Null is the
-    empty text, repeated rows count each time, and no rows give a uniform model. The stored n-grams
-    lie in shards of about ``shard_grams``.
+    Words are the runs between white space, as written. The vocabulary holds all that occur
+    ``min_count`` times; the others share the probability of one unknown word. N-grams seen less
+    often are counted but not stored: their mass goes to the lower order. Null is the empty text,
+    repeated rows count each time, and no rows give a uniform model.
+
+    The other arguments only shape the work. The ``common_words`` most frequent words are broadcast.
+    All further ones lie with the longer n-grams in shards of about ``shard_grams``.
     """
-    if order < 2 or order * (vocabulary_size + _FIRST_WORD - 1).bit_length() > 63:
-        raise ValueError("need an order of 2 or more, whose word ids fit into 63 bits together")
+    if order < 2:
+        raise ValueError("need an order of 2 or more")
     spark, texts = documents.sparkSession, documents.select(text_or_empty().alias("text"))
-    words, unknown_words, tokens = _choose_words(texts, order, vocabulary_size, min_count)
-    vocabulary = spark.sparkContext.broadcast(words)
+    common, other_words, known, unknown, tokens = _choose_words(texts, common_words, min_count)
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(common, order, pools_rare=unknown > 0))
+    starts = np.concatenate(ending_hashes(np.full((order - 1, 1), START)))
+    tasks = 1 + tokens // _COUNTED_PER_TASK
     with scratch(spark) as keep:
-        *longer, single = _count(texts, vocabulary, 1 + tokens // _COUNTED_PER_TASK, keep)
-        tallies = [_tally(counts, min_count) for counts in longer]
-        shards = 1 + sum(stored for _, stored in tallies) // shard_grams
-        deal = partial(_deal_estimates, vocabulary=vocabulary, min_count=min_count, shards=shards)
-        estimates = [
-            map_batches(counts, partial(deal, taken=taken), _ESTIMATES)
-            for counts, (taken, _) in zip(longer, tallies)
-        ]
-        chances = spark.sparkContext.broadcast(_word_chances(single.toArrow(), words))
+        counts = _count(with_known_words(texts, vocabulary, other_words), vocabulary, tasks, keep)
+        tallies = {length: _tally(rows, min_count) for length, rows in counts.items()}
+        shards = 1 + sum(tally.stored for tally in tallies.values()) // shard_grams
+        # What the words leave over goes evenly to them, the unknown word and the end of a text.
+        even = (tallies[1].discounted / tallies[1].total if tallies[1].total else 1) / (known + 2)
+        chances = partial(_word_chances, tally=tallies[1], even=even)
+
+        def estimates(length: int) -> DataFrame:
+            deal = partial(_deal_estimates, min_count=min_count, shards=shards, word_shards=tasks)
+            deal = partial(deal, length=length, taken=tallies[length].taken)
+            return map_batches(counts[length], deal, _ESTIMATES)
+
+        deal_words = partial(_deal_words, chances=chances, even=even, pooled=unknown, shards=shards)
+        words = map_batches(counts[1], deal_words, _ESTIMATES)
+        met = estimates(2).groupBy("shard").cogroup(counts[1].groupBy("shard"))
+        pairs = met.applyInArrow(
+            lambda rows, last: _back_off_to_words(rows, last, chances, shards), _ESTIMATES
+        )
         weights = stage(
-            union_all(estimates)
+            union_all([words, pairs, *map(estimates, range(3, order + 1))])
             .groupBy("shard")
             .applyInArrow(
-                lambda shard: _interpolate(shard, vocabulary.value, chances.value),
+                lambda shard: _interpolate(shard, vocabulary.value, starts),
                 "shard long, gram array<long>, weight array<double>",
             )
         )
 
     shared = weights.where(F.col("shard") == _SHARED).toArrow()
-    grams, values = from_lists(shared["gram"])[0], from_lists(shared["weight"])[0]
-    word_weights = np.log(chances.value)
-    word_weights[grams[grams < words.size]] += values[grams < words.size]
-    word_weights[UNKNOWN] -= math.log(max(1, unknown_words))
+    grams, values = added_up(from_lists(shared["gram"])[0], from_lists(shared["weight"])[0])
     return NgramModel(
         vocabulary,
-        spark.sparkContext.broadcast(word_weights),
-        start_weight=float(values[grams & words.mask(1) == START].sum()),
+        other_words,
+        spark.sparkContext.broadcast(np.append(values, 0)[find_sorted(grams, common)]),
+        token_weight=math.log(even),
+        start_weight=float(values[np.isin(grams, starts)].sum()),
         weights=weights.where(F.col("shard") != _SHARED),
         shards=shards,
     )
@@ -177,21 +200,54 @@ def discounts(grams_by_count: Mapping[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _hash_below(values: np.ndarray, limit: int) -> np.ndarray:
-    return ((scramble(values) >> 32).astype(np.int64) * limit) >> 32
+def ending_hashes(words: np.ndarray) -> list[np.ndarray]:
+    """The hashes of the n-grams' last words, of their last two words, and so on up to all."""
+    return list(accumulate(words[::-1], lambda rest, word: scramble(rest).view(np.int64) + word))
+
+
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each word or pair of words. A longer n-gram lies with its last two words."""
+    return ((scramble(hashes) >> 32).astype(np.int64) * shards) >> 32
+
+
+def with_known_words(
+    texts: DataFrame, vocabulary: Broadcast[Vocabulary], other_words: DataFrame | None
+) -> DataFrame:
+    """Add ``known``: the hashes of those ``other_words`` that occur in the row's ``text``."""
+    none = F.array().cast("array<long>")
+    if other_words is None:
+        return texts.withColumn("known", none)
+
+    def uncommon_words(batch: pa.RecordBatch) -> dict:
+        words = split_words(batch["text"])
+        hashes = word_hashes(words.vocabulary).view(np.int64)
+        is_due = (find_sorted(vocabulary.value.common, hashes) < 0)[words.positions]
+        digests = batch["digest"].to_numpy()[row_numbers(words.offsets)]
+        return {"digest": digests[is_due], "word": hashes[words.positions[is_due]]}
+
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    uses = map_texts(texts, uncommon_words, "digest long, word long")
+    known = uses.join(other_words, "word", "left_semi")
+    known = stage(known.groupBy("digest").agg(F.collect_set("word").alias("known")))
+    listed = texts.join(known, "digest", "left").drop("digest")
+    return stage(listed.withColumn("known", F.coalesce("known", none)))
 
 
 def _choose_words(
-    texts: DataFrame, order: int, size: int, min_count: int
-) -> tuple[Vocabulary, int, int]:
-    """The vocabulary, the number of distinct words that it leaves out, and that of all words."""
+    texts: DataFrame, common_words: int, min_count: int
+) -> tuple[np.ndarray, DataFrame | None, int, int, int]:
+    """The common and the other words, and the numbers of known words, unknown words and tokens."""
     with scratch(texts.sparkSession) as keep:
         counts = map_texts(texts, _count_words, "word long, seen long")
         counts = keep(counts.groupBy("word").agg(F.sum("seen").alias("seen")))
-        frequent = counts.where(F.col("seen") >= min_count).orderBy(F.desc("seen"), "word")
-        hashes = np.sort(frequent.limit(size).select("word").toArrow()["word"].to_numpy())
-        distinct, tokens = counts.selectExpr("count(*)", "coalesce(sum(seen), 0)").first()
-    return Vocabulary(hashes, order), distinct - len(hashes), tokens
+        totals = ("count(*)", f"count_if(seen >= {min_count})", "coalesce(sum(seen), 0)")
+        distinct, known, tokens = counts.selectExpr(*totals).first()
+        words = counts.where(F.col("seen") >= min_count)
+        common = words.orderBy(F.desc("seen"), "word").limit(common_words).select("word")
+        hashes = np.union1d(common.toArrow()["word"].to_numpy(), [END, UNKNOWN])
+        others = words.select("word").join(common, "word", "left_anti")
+        others = stage(others) if common_words < known < distinct else None
+    return hashes, others, known, distinct - known, tokens
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -205,46 +261,65 @@ def _count(
     vocabulary: Broadcast[Vocabulary],
     shards: int,
     keep: Callable[[DataFrame], DataFrame],
-) -> list[DataFrame]:
-    """The counts of each order from the highest down, every context within one row.
+) -> dict[int, DataFrame]:
+    """The counts of the n-grams of each length, every context within one row.
 
     Below the highest order, an n-gram is counted by the distinct words before it. Nothing can
     come before the start of a text, so there the plain count stands.
     """
 
-    def dealt(counts: _Counts, length: int) -> dict:
+    def schema(length: int) -> str:
+        return ", ".join(["shard long", *(f"{name} array<long>" for name in _count_names(length))])
+
+    def dealt(counts: _Counts) -> dict:
         counts = _added_up([counts])
-        context = counts.gram >> vocabulary.value.bits if length > 1 else counts.gram
-        return packed(_hash_below(context, shards), **counts._asdict())
+        return packed(shard_of(_contexts(counts.words), shards), **counts.columns())
 
     def deal_grams(batch: pa.RecordBatch) -> dict:
-        grams, _ = vocabulary.value.grams(batch["text"])
-        return dealt(_Counts(grams, *np.ones((2, len(grams)), np.int64)), vocabulary.value.order)
-
-    def deal_endings(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-        words = vocabulary.value
-        for gram, seen, _ in _unpacked_counts(batches):
-            ending = gram & words.mask(length)
-            count = np.where(ending >> (length - 1) * words.bits == START, seen, 1)
-            yield pa.record_batch(dealt(_Counts(ending, seen, count), length))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _in_rows(_added_up_in_steps(_unpacked_counts(batches)), vocabulary.value)
-
-    levels, parts = [], map_texts(texts, deal_grams, f"shard long, {_COUNTS}")
-    for shorter in reversed(range(vocabulary.value.order)):
-        levels.append(keep(parts.groupBy("shard").applyInArrow(add_up, _COUNTS)))
-        endings = partial(deal_endings, length=shorter)
-        parts = map_batches(levels[-1], endings, f"shard long, {_COUNTS}")
+        grams, offsets = vocabulary.value.grams(batch)
+        return dealt(_Counts(grams, *np.ones((2, offsets[-1]), np.int64)))
+
+    def deal_endings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, seen, _ in _unpacked_counts(batches):
+            count = np.where(words[1] == START, seen, 1)
+            yield pa.record_batch(dealt(_Counts(words[1:], seen, count)))
+
+    def add_up(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        yield _in_rows(_added_up_in_steps(_unpacked_counts(batches)), key[0].as_py())
+
+    order = vocabulary.value.order
+    levels, parts = {}, map_texts(texts, deal_grams, schema(order))
+    for length in range(order, 0, -1):
+        levels[length] = keep(parts.groupBy("shard").applyInArrow(add_up, schema(length)))
+        parts = map_batches(levels[length], deal_endings, schema(length - 1))
     return levels
 
 
+def _count_names(length: int) -> list[str]:
+    return [*(f"word{at}" for at in range(length)), "seen", "count"]
+
+
+def _contexts(words: np.ndarray) -> np.ndarray:
+    """The hash of all but the last word of each n-gram. A single word stands for itself."""
+    return ending_hashes(words[:-1])[-1] if len(words) > 1 else words[0]
+
+
 def _unpacked_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[_Counts]:
-    return (_Counts(*part) for batch in batches for part in unpacked(batch, *_Counts._fields))
+    for batch in batches:
+        names = (name for name in batch.column_names if name != "shard")
+        for *words, seen, count in unpacked(batch, *names):
+            yield _Counts(np.stack(words), seen, count)
 
 
 def _added_up(parts: list[_Counts]) -> _Counts:
-    return _Counts(*added_up(*map(np.concatenate, zip(*parts))))
+    words, *counts = (np.concatenate(values, axis=-1) for values in zip(*parts))
+    grams = ending_hashes(words)[-1]
+    order = np.argsort(grams)
+    starts = run_offsets(grams[order])[:-1]
+    sums = (np.add.reduceat(values[order], starts) for values in counts)
+    return _Counts(words.take(order[starts], axis=1), *sums)
 
 
 def _added_up_in_steps(parts: Iterable[_Counts]) -> _Counts:
@@ -252,86 +327,130 @@ def _added_up_in_steps(parts: Iterable[_Counts]) -> _Counts:
     waiting: list[_Counts] = []
     for part in parts:
         waiting.append(part)
-        if sum(len(counts.gram) for counts in waiting[1:]) > _COUNTED_PER_TASK:
+        if sum(len(counts.seen) for counts in waiting[1:]) > _COUNTED_PER_TASK:
             waiting = [_added_up(waiting)]
     return _added_up(waiting)
 
 
-def _in_rows(counts: _Counts, words: Vocabulary) -> pa.RecordBatch:
-    contexts = run_offsets(counts.gram >> words.bits)
-    rows = contexts[run_offsets(contexts[:-1] // _GRAMS_PER_ROW)]
-    return pa.record_batch([to_lists(values, rows) for values in counts], list(_Counts._fields))
-
+def _in_rows(counts: _Counts, shard: int) -> pa.RecordBatch:
+    contexts = _contexts(counts.words)
+    order = np.argsort(contexts)
+    runs = run_offsets(contexts[order])
+    rows = runs[run_offsets(runs[:-1] // _GRAMS_PER_ROW)]
+    lists = {name: to_lists(values[order], rows) for name, values in counts.columns().items()}
+    return pa.record_batch({"shard": np.full(len(rows) - 1, shard), **lists})
 
-def _tally(counts: DataFrame, min_count: int) -> tuple[tuple[float, ...], int]:
-    """The discounts of one order, and how many of its n-grams are stored."""
 
+def _tally(counts: DataFrame, min_count: int) -> _Tally:
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seen, count in (part for batch in batches for part in unpacked(batch, "seen", "count")):
-            count = np.minimum(count, 5)
-            grams, stored = (np.bincount(n, minlength=6) for n in (count, count[seen >= min_count]))
-            yield pa.record_batch({"count": np.arange(6), "grams": grams, "stored": stored})
+            kind = np.minimum(count, 5)
+            grams, stored = (np.bincount(n, minlength=6) for n in (kind, kind[seen >= min_count]))
+            total = np.bincount(kind, count, 6).astype(np.int64)
+            sums = {"grams": grams, "stored": stored, "total": total}
+            yield pa.record_batch({"count": np.arange(6), **sums})
+
+    schema = "count long, grams long, stored long, total long"
+    parts = map_batches(counts.select("seen", "count"), tally, schema)
+    totals = sorted(parts.groupBy("count").sum("grams", "stored", "total").collect())
+    taken = discounts({row[0]: row[1] for row in totals})
+    discounted = sum(row[1] * taken[min(row[0], 3) - 1] for row in totals)
+    return _Tally(taken, sum(row[2] for row in totals), sum(row[3] for row in totals), discounted)
+
+
+def _less_discounts(count: np.ndarray, taken: tuple[float, ...]) -> np.ndarray:
+    return count - np.take(taken, np.minimum(count, 3) - 1)
+
+
+def _word_chances(count: np.ndarray, tally: _Tally, even: float) -> np.ndarray:
+    """The lowest order, interpolated with an even chance for every word."""
+    return _less_discounts(count, tally.taken) / tally.total + even
 
-    parts = map_batches(counts.drop("gram"), tally, "count long, grams long, stored long")
-    totals = parts.groupBy("count").sum("grams", "stored").collect()
-    return discounts({row[0]: row[1] for row in totals}), sum(row[2] for row in totals)
 
+def _estimate_rows(shard: np.ndarray, length: int, *columns: np.ndarray) -> pa.RecordBatch:
+    rows = packed(shard, **dict(zip(_ESTIMATED, columns)))
+    return pa.record_batch({**rows, "length": np.full(len(rows["shard"]), length)})
 
-def _estimates(
-    counts: _Counts, words: Vocabulary, taken: tuple[float, ...], min_count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stored n-grams of whole contexts, each one's share, and what its context leaves over."""
-    context = row_numbers(run_offsets(counts.gram >> words.bits))
-    totals = np.bincount(context, counts.count)
-    is_stored = counts.seen >= min_count
-    context, count = context[is_stored], counts.count[is_stored]
-    share = (count - np.take(taken, np.minimum(count, 3) - 1)) / totals[context]
-    return counts.gram[is_stored], share, 1 - np.bincount(context, share)[context]
 
+def _factor_rows(shard: np.ndarray, gram: np.ndarray, factor: np.ndarray) -> pa.RecordBatch:
+    """Estimates of the length 0, which add the log of a factor to the weights of n-grams."""
+    return _estimate_rows(shard, 0, gram, np.zeros_like(gram), np.zeros(len(gram)), factor)
 
-def _word_chances(rows: pa.Table, words: Vocabulary) -> np.ndarray:
-    """The lowest order, interpolated with equal chances for all ids that a text can have."""
-    counts = _Counts(*(from_lists(rows[name])[0] for name in _Counts._fields))
-    taken = discounts(dict(enumerate(np.bincount(np.minimum(counts.count, 5)).tolist())))
-    ids, share, _ = _estimates(counts, words, taken, min_count=1)
-    return np.bincount(ids, share, words.size) + (1 - share.sum()) / (words.size - END)
+
+def _of_length(estimates: pa.Table, length: int) -> list[np.ndarray]:
+    rows = estimates.filter(estimates["length"].to_numpy() == length)
+    return [from_lists(rows[name])[0] for name in _ESTIMATED]
+
+
+def _deal_words(
+    batches: Iterable[pa.RecordBatch], chances: Callable, even: float, pooled: int, shards: int
+) -> Iterator[pa.RecordBatch]:
+    """Send each word to its shard, with how much likelier it is than one never seen."""
+    for (word,), _, count in _unpacked_counts(batches):
+        factor = chances(count) / even / np.where(word == UNKNOWN, max(1, pooled), 1)
+        yield _factor_rows(shard_of(word, shards), word, factor)
 
 
 def _deal_estimates(
     batches: Iterable[pa.RecordBatch],
-    vocabulary: Broadcast[Vocabulary],
+    length: int,
     taken: tuple[float, ...],
     min_count: int,
     shards: int,
+    word_shards: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Send the stored n-grams to their shards, and their contexts, with no share, to theirs."""
-    words = vocabulary.value
+    """Send off the stored n-grams with their shares, and their contexts with what they leave over.
+
+    Pairs of words first go to where their last word was counted.
+    """
     for counts in _unpacked_counts(batches):
-        gram, share, backoff = _estimates(counts, words, taken, min_count)
-        firsts = run_offsets(gram >> words.bits)[:-1]
-        gram = np.append(gram, gram[firsts] >> words.bits)
-        share = np.append(share, np.zeros(len(firsts)))
-        backoff = np.append(backoff, backoff[firsts])
-        if len(gram):
-            shard = words.shard_of(gram, shards)
-            yield pa.record_batch(packed(shard, gram=gram, share=share, backoff=backoff))
+        is_stored = counts.seen >= min_count
+        if not is_stored.any():
+            continue
+        context = row_numbers(run_offsets(_contexts(counts.words)))
+        share = _less_discounts(counts.count, taken) / np.bincount(context, counts.count)[context]
+        words, context, share = counts.words[:, is_stored], context[is_stored], share[is_stored]
+        backoff = 1 - np.bincount(context, share)[context]
+        firsts = run_offsets(context)[:-1]
+        grams, contexts = ending_hashes(words), ending_hashes(words[:-1, firsts])
+        by, limit = (0, word_shards) if length == 2 else (1, shards)
+        shard = shard_of(grams[by], limit)
+        yield _estimate_rows(shard, length, grams[-1], grams[-2], share, backoff)
+        yield _factor_rows(shard_of(contexts[by], limit), contexts[-1], backoff[firsts])
+
+
+def _back_off_to_words(
+    pairs: pa.Table, words: pa.Table, chances: Callable, shards: int
+) -> pa.Table:
+    """Multiply each pair's backoff by the chance of its last word, and send all to their shards."""
+    word, count = added_up(from_lists(words["word0"])[0], from_lists(words["count"])[0])
+    gram, ending, share, backoff = _of_length(pairs, 2)
+    backoff = backoff * chances(count)[find_sorted(word, ending)]
+    context, _, _, left_over = _of_length(pairs, 0)
+    return pa.Table.from_batches(
+        [
+            _estimate_rows(shard_of(gram, shards), 2, gram, ending, share, backoff),
+            _factor_rows(shard_of(context, shards), context, left_over),
+        ]
+    )
 
 
-def _interpolate(shard: pa.Table, words: Vocabulary, word_chances: np.ndarray) -> pa.Table:
+def _interpolate(shard: pa.Table, words: Vocabulary, starts: np.ndarray) -> pa.Table:
     """The weights of one shard, from the lowest order up. A stored n-gram's ending is here too."""
-    gram, share, backoff = (from_lists(shard[name])[0] for name in ("gram", "share", "backoff"))
-    order = np.argsort(gram)
-    gram, share, backoff = gram[order], share[order], backoff[order]
-    weight, shorter, chances = np.log(backoff), np.arange(words.size), word_chances
+    gram, _, _, factor = _of_length(shard, 0)
+    parts, shorter, chances = [(gram, np.log(factor))], None, None
     for length in range(2, words.order + 1):
-        is_due = (share > 0) & (gram > words.mask(length - 1)) & (gram <= words.mask(length))
-        endings = np.searchsorted(shorter, gram[is_due] & words.mask(length - 1))
-        backed_off = backoff[is_due] * chances[endings]
-        weight[is_due] = np.log1p(share[is_due] / backed_off)
-        shorter, chances = gram[is_due], share[is_due] + backed_off
-
-    gram, weight = added_up(gram, weight)
-    is_shared = (gram <= words.mask(1)) | (gram & words.mask(1) == START)
+        gram, ending, share, backed_off = _of_length(shard, length)
+        if length > 2:
+            backed_off = backed_off * chances[find_sorted(shorter, ending)]
+        parts.append((gram, np.log1p(share / backed_off)))
+        if length < words.order:
+            shorter, chances = added_up(gram, share + backed_off)
+
+    gram, weight = added_up(*map(np.concatenate, zip(*parts)))
+    is_shared = (find_sorted(words.common, gram) >= 0) | np.isin(gram, starts)
+    order = np.argsort(is_shared, kind="stable")
+    gram, weight, is_shared = gram[order], weight[order], is_shared[order]
     rows = run_offsets(is_shared, np.arange(len(gram)) // _GRAMS_PER_ROW)
     numbers = np.where(is_shared[rows[:-1]], _SHARED, shard["shard"][0].as_py())
     lists = {"gram": to_lists(gram, rows), "weight": to_lists(weight, rows)}

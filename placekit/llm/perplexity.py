@@ -1,7 +1,8 @@
 """Judging the quality of documents by their perplexity under a model of trusted text.
 
 The model grows with its training text, so it is joined and never broadcast. It is sharded by the
-last two words of each n-gram, which puts all the weights that one token needs into one shard.
+last two words of each n-gram, which puts the longer n-grams of one token into one shard. Single
+words are joined in the same way, but for the commonest, whose weights every task has.
 N-grams travel to their shards in arrays, and so do the sums that come back: one per document and
 shard, which under a very large model is nearly one per token.
 """
@@ -29,7 +30,13 @@ from placekit.llm.arrays import (
     unpacked,
 )
 from placekit.llm.frames import salted_join, stage, text_or_empty
-from placekit.llm.kneser_ney import END, NgramModel, Vocabulary
+from placekit.llm.kneser_ney import (
+    NgramModel,
+    Vocabulary,
+    ending_hashes,
+    shard_of,
+    with_known_words,
+)
 from placekit.llm.workers import map_texts
 from placekit.operators.frames import union_all
 from placekit.operators.lookup import with_group_values
@@ -37,7 +44,7 @@ from placekit.operators.lookup import with_group_values
 # The load of the shards is estimated from one document in so many.
 _SAMPLED_ONE_IN = 50
 _REQUESTS = "shard long, copy long, documents array<long>, sizes array<long>, grams array<long>"
-_SUMS = {"document": "long", "rows": "long", "tokens": "long", "weight": "double"}
+_SUMS = {"document": "long", "weight": "double"}
 _PARTIAL_SUMS = ", ".join(["shard long", *(f"{name} array<{of}>" for name, of in _SUMS.items())])
 
 
@@ -74,6 +81,7 @@ def perplexities(
     )
     sums = _sum_weights(rows.select("document", "text"), model, task_tokens, max_waves)
     weight = F.col("weight") + F.col("rows") * model.start_weight
+    weight += F.col("tokens") * model.token_weight
     rows = rows.drop("text").withColumn("partition", F.spark_partition_id())
     return salted_join(rows, sums, "document", "rows", "partition").select(
         "doc_id",
@@ -88,14 +96,21 @@ def _sum_weights(
 ) -> DataFrame:
     """Per ``document``: its ``rows``, and the ``tokens`` and ``weight`` of them all."""
     vocabulary, word_weights = model.vocabulary, model.word_weights
+    texts = with_known_words(texts, vocabulary, model.other_words)
     tasks = _expected_lookups(texts, vocabulary, model.shards) / task_tokens
     waves = int(np.clip(np.ceil(tasks.mean()), 1, max_waves))
     copies = np.maximum(1, np.rint(tasks / waves)).astype(np.int64)
     of_shard = F.from_json(F.lit(str(copies.tolist())), "array<long>")[F.col("shard").cast("int")]
     weights = model.weights.withColumn("copy", F.explode(F.sequence(F.lit(0), of_shard - 1)))
 
+    def weigh_common_words(batch: pa.RecordBatch) -> dict:
+        grams, offsets = vocabulary.value.grams(batch)
+        found = find_sorted(vocabulary.value.common, grams[-1])
+        weight = np.add.reduceat(np.where(found < 0, 0, word_weights.value[found]), offsets[:-1])
+        return {"document": batch["document"], "tokens": np.diff(offsets), "weight": weight}
+
     def look_up(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        parts = _look_up(requests, shard, vocabulary.value, word_weights.value)
+        parts = _look_up(requests, shard)
         nothing = [np.empty(0, kind) for kind in _SUMS.values()]
         sums = dict(zip(_SUMS, added_up(*map(np.concatenate, zip(nothing, *parts)))))
         return pa.table(packed(sums["document"] % copies.sum(), **sums))
@@ -108,7 +123,11 @@ def _sum_weights(
         return stage(sums.applyInArrow(_add_up, ", ".join(map(" ".join, _SUMS.items()))))
 
     wave = F.pmod(F.hash("document"), F.lit(waves))
-    return union_all([score(texts.where(wave == number)) for number in range(waves)])
+    joined = union_all([score(texts.where(wave == number)) for number in range(waves)])
+    common = map_texts(texts, weigh_common_words, "document long, tokens long, weight double")
+    parts = common.unionByName(joined, allowMissingColumns=True).groupBy("document")
+    sums = (F.sum(name).alias(name) for name in ("tokens", "weight"))
+    return stage(parts.agg(F.count("tokens").alias("rows"), *sums))
 
 
 def _expected_lookups(texts: DataFrame, vocabulary: Broadcast, shards: int) -> np.ndarray:
@@ -117,7 +136,7 @@ def _expected_lookups(texts: DataFrame, vocabulary: Broadcast, shards: int) -> n
     requests = map_texts(texts.sample(1 / _SAMPLED_ONE_IN, seed=0), deal_grams, _REQUESTS)
     lookups = np.zeros(shards)
     for shard, sampled in requests.groupBy("shard").agg(F.sum(F.size("grams"))).collect():
-        lookups[shard] = sampled * _SAMPLED_ONE_IN
+        lookups[shard] = sampled * _SAMPLED_ONE_IN / (vocabulary.value.order - 1)
     return lookups
 
 
@@ -128,9 +147,13 @@ def _deal_grams(
 
     Where a token goes depends only on itself and its document, so a task can safely be run again.
     """
-    grams, offsets = vocabulary.value.grams(batch["text"])
+    words, offsets = vocabulary.value.grams(batch)
+    last, *longer = ending_hashes(words)
+    is_joined = find_sorted(vocabulary.value.common, last) < 0
     documents = batch["document"].to_numpy()[row_numbers(offsets)]
-    shard = vocabulary.value.shard_of(grams, len(copies))
+    documents = np.append(documents.repeat(len(longer)), documents[is_joined])
+    grams = np.append(np.stack(longer, axis=1), last[is_joined])
+    shard = shard_of(np.append(longer[0].repeat(len(longer)), last[is_joined]), len(copies))
     copy = documents % copies[shard]
     task = offsets_of(copies)[shard] + copy
     order = np.argsort(task.astype(np.min_scalar_type(copies.sum())), kind="stable")
@@ -146,21 +169,13 @@ def _deal_grams(
     }
 
 
-def _look_up(
-    requests: pa.Table, shard: pa.Table, words: Vocabulary, word_weights: np.ndarray
-) -> Iterator[tuple[np.ndarray, ...]]:
+def _look_up(requests: pa.Table, shard: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
     known, weights = from_lists(shard["gram"])[0], from_lists(shard["weight"])[0]
     order = np.argsort(known)
     # An n-gram that is not found has the position -1, and so the weight 0.
     known, weights = known[order], np.append(weights[order], 0)
-    for grams, documents, tokens in unpacked(requests, "grams", "documents", "sizes"):
-        last = grams & words.mask(1)
-        weight = word_weights[last]
-        for length in range(2, words.order + 1):
-            weight += weights[find_sorted(known, grams & words.mask(length))]
-        starts = offsets_of(tokens)[:-1]
-        ends = np.add.reduceat((last == END).astype(np.int64), starts)
-        yield documents, ends, tokens, np.add.reduceat(weight, starts)
+    for grams, documents, sizes in unpacked(requests, "grams", "documents", "sizes"):
+        yield documents, np.add.reduceat(weights[find_sorted(known, grams)], offsets_of(sizes)[:-1])
 
 
 def _add_up(partial_sums: pa.Table) -> pa.Table:

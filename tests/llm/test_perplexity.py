@@ -87,6 +87,21 @@ def test_perplexities_equal_the_textbook(request, session, order, min_count, siz
     assert Counter(row[:3] for row in found) == tokens
 
 
+@pytest.mark.parametrize(
+    ("order", "common_words", "min_count"), [(3, 4, 1), (3, 4, 2), (2, 0, 1), (5, 3_000_000, 1)]
+)
+def test_words_count_whether_or_not_they_are_broadcast(spark, order, common_words, min_count):
+    chance = random.Random(1)
+    trusted = [rambling(chance, 20) for _ in range(80)]
+    texts = [*trusted[:10], *(rambling(chance, 30) for _ in range(10)), "never seen", ""]
+    documents = frame(spark, list(enumerate(trusted)))
+    model = kneser_ney.train(documents, order, common_words, min_count, 200)
+    rows = frame(spark, [(number, "en", text) for number, text in enumerate(texts)], SCHEMA)
+    found = [row.perplexity for row in sorted(perplexities(rows, model).collect())]
+    textbook = Textbook(trusted, order, min_count)
+    assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-4)
+
+
 def test_without_training_text_all_documents_tie_and_are_kept(spark):
     model = kneser_ney.train(frame(spark, []))
     judged = classify_quality(frame(spark, [(1, None, "a b"), (2, None, "")], SCHEMA), model, 0.1)
