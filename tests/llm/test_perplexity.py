@@ -102,6 +102,19 @@ def test_words_count_whether_or_not_they_are_broadcast(spark, order, common_word
     assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-4)
 
 
+def test_the_query_scores_with_all_trusted_grams(spark, tmp_path):
+    chance = random.Random(2)
+    texts = [rambling(chance, 20) for _ in range(40)]
+    rows = [(number, "en", text) for number, text in enumerate(texts)]
+    frame(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    marks = [(number, int(number < 30), 0) for number in range(40)]
+    labels = frame(spark, marks, "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.quality_by_perplexity(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = map(Textbook(texts[:30], 3, 1).perplexity, texts)
+    assert [row.perplexity for row in found] == pytest.approx(list(expected), rel=1e-4)
+
+
 def test_without_training_text_all_documents_tie_and_are_kept(spark):
     model = kneser_ney.train(frame(spark, []))
     judged = classify_quality(frame(spark, [(1, None, "a b"), (2, None, "")], SCHEMA), model, 0.1)
