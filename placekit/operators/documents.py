@@ -6,6 +6,7 @@ Written as text, its part files make up the document when they are joined in nam
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from placekit.functions.text import blank_if_null, text_array
 from placekit.operators.frames import union_all
 from placekit.operators.hierarchy import CHILD_LISTS, DEPTH, own
 from placekit.operators.location_master import accepted_names
-from placekit.operators.ordering import numbered, over_groups, previous
+from placekit.operators.ordering import Measure, numbered, over_groups, previous, sum_before
 
 # The master's lists of names, in the order of the levels.
 NAME_LISTS = ("districts", *CHILD_LISTS)
@@ -24,6 +25,17 @@ NAME_LISTS = ("districts", *CHILD_LISTS)
 _RECORDS, _CODES = "hierarchy", "location_codes"
 _AFTER_ALL = 2**63 - 1
 
+_OPENING, _CLOSING = f'{{"{NAME_LISTS[0]}":[', "]}"
+_NODE_ENDS = (*(f',"{name}":[' for name in CHILD_LISTS), "}")
+_HEADINGS = (_OPENING, *(f'],"{name}":[' for name in (*CHILD_LISTS, _RECORDS)), f'],"{_CODES}":{{')
+
+# Patterns of what the lines hold.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_VALUE = f"(?:{_STRING}|null)"
+_NODE = rf'\A[ ,](\{{"id":{_VALUE},"name":{_VALUE},"code":{_VALUE})(.*)\z'
+_RECORD = rf"\{{(?:{_STRING}:{_VALUE}(?:,{_STRING}:{_VALUE})*+)?\}}"
+_LAST_LINE = rf'\}},"last_updated":{_STRING}\}}'
+
 
 def hierarchy_lines(nodes: DataFrame) -> DataFrame:
     """The document ``{"districts": [...]}``, with each node's children nested in it."""
@@ -34,7 +46,7 @@ def hierarchy_lines(nodes: DataFrame) -> DataFrame:
         _separator(own("position") == F.when(depth == 1, first_district).otherwise(1)),
         F.lit("{"),
         _unbracketed(F.to_json(fields, {"ignoreNullFields": "false"})),
-        F.element_at(text_array([*(f',"{name}":[' for name in CHILD_LISTS), "}"]), depth),
+        F.element_at(text_array(_NODE_ENDS), depth),
     )
     lines = nodes.select("position", opening.alias("opening")).selectExpr(
         f"""stack(2, position, opening, array_append(position, {_AFTER_ALL}L), ']}}')
@@ -48,6 +60,46 @@ def hierarchy_lines(nodes: DataFrame) -> DataFrame:
     return lines.orderBy(*(F.get("place", at) for at in range(DEPTH))).select("value")
 
 
+def parse_hierarchy(lines: DataFrame) -> DataFrame | None:
+    """The nodes in a text scan, or None unless it is one whole :func:`hierarchy_lines` document."""
+    line, depth, before = F.col("value"), F.col("depth"), F.col("before")
+    lines = _placed(lines).withColumn(
+        "depth", F.array_position(text_array(_NODE_ENDS), F.regexp_extract(line, _NODE, 2))
+    )
+    if not _all(lines, (depth > 0) | line.isin(_OPENING, _CLOSING)):
+        return None
+
+    fields = F.concat(F.regexp_extract(line, _NODE, 1), F.lit("}"))
+    node = F.when(depth > 0, F.from_json(fields, "id string, name string, code string"))
+    opens = line.endswith("[").cast("int") - (line == _CLOSING).cast("int")
+    levels = range(1, DEPTH + 1)
+    counts = {f"count{at}": sum_before((depth == at).cast("int")) for at in levels}
+    measures = {"before": previous(line), "open": sum_before(opens), **counts}
+    lines = over_groups(lines, [], ["place"], **measures)
+    fits = (
+        F.when(depth > 0, (F.col("open") == depth) & _is_separated(line, before))
+        .when(line == _OPENING, before.isNull())
+        .otherwise(F.col("open") > 0)
+    )
+    if not _all(lines, fits) or lines.agg(F.sum(opens)).first()[0] != 0:
+        return None
+
+    lines = lines.select("place", "depth", F.struct(node.alias("node"), *counts).alias("own"))
+    parents = {f"at{at}": previous(F.when(depth == at, F.col("own"))) for at in levels}
+    nodes = over_groups(lines.where(depth > 0), [], ["place"], **parents)
+    path = [F.when(depth == at, F.col("own")).otherwise(F.col(f"at{at}")) for at in levels]
+    # Siblings are counted on from the number of nodes that their level had before their parent.
+    firsts = [0, *(parent[f"count{at}"] for at, parent in zip(levels[1:], path))]
+    paths = {
+        "position": [step[count] - first + 1 for count, step, first in zip(counts, path, firsts)],
+        "ids": [step["node"]["id"] for step in path],
+        "names": [step["node"]["name"] for step in path],
+    }
+    size = depth.cast("int")
+    arrays = (F.slice(F.array(*steps), 1, size).alias(name) for name, steps in paths.items())
+    return nodes.select(*arrays, "own.node.code")
+
+
 def master_lines(records: DataFrame, updated: datetime) -> DataFrame:
     """The document of sorted name lists, records and code owners, from a merged master."""
     record = F.struct(*LEVELS)
@@ -68,12 +120,7 @@ def master_lines(records: DataFrame, updated: datetime) -> DataFrame:
     entries = numbered(entries, ["section"], ["key"], "number").select(
         "section", "number", F.concat(_separator(F.col("number") == 1), "json").alias("value")
     )
-    headings = [
-        f'{{"{NAME_LISTS[0]}":[',
-        *(f'],"{name}":[' for name in (*NAME_LISTS[1:], _RECORDS)),
-        f'],"{_CODES}":{{',
-        f'}},"last_updated":"{updated.isoformat()}"}}',
-    ]
+    headings = [*_HEADINGS, f'}},"last_updated":"{updated.isoformat()}"}}']
     frame = records.sparkSession.range(1).select(
         F.posexplode(text_array(headings)).alias("section", "value")
     )
@@ -86,19 +133,69 @@ def master_entries(lines: DataFrame) -> DataFrame:
     The columns are ``section``, a name's ``position`` in its list, ``location_code`` and the
     four levels, with '' where an entry has none.
     """
-    line = F.col("value")
-    is_entry = F.left(line, F.lit(1)).isin(" ", ",")
+    section, entries = F.col("section"), _in_sections(_placed(lines)).where(_is_entry())
+    entries = _with_contents(numbered(entries, ["section"], ["place"], "position"))
+    names = (
+        F.when(section == listing, F.col("name")).otherwise(
+            F.coalesce(f"record.{level}", f"coded.value.{level}")
+        )
+        for level, listing in zip(LEVELS, NAME_LISTS)
+    )
+    return entries.select(
+        "section",
+        F.when(F.isnotnull("name"), F.col("position")).alias("position"),
+        blank_if_null("coded.key").alias("location_code"),
+        *(blank_if_null(name).alias(level) for level, name in zip(LEVELS, names)),
+    )
+
+
+def parse_master(lines: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The records in a text scan, and each listed ``level`` and ``name``.
+
+    None unless the scan is one whole :func:`master_lines` document.
+    """
+    line, section, lines = F.col("value"), F.col("section"), _placed(lines)
+    # One line more than a master has besides its entries is enough to tell that this is none.
+    others = lines.where(~_is_entry()).select("place", "value").take(len(_HEADINGS) + 2)
+    others = tuple(row.value for row in sorted(others))
+    if others[:-1] != _HEADINGS or not re.fullmatch(_LAST_LINE, others[-1]):
+        return None
+
+    entries = _in_sections(lines, before=previous(line)).where(_is_entry())
+    fits = (
+        F.when(section.isin(*NAME_LISTS), line.rlike(rf"\A.{_VALUE}\z"))
+        .when(section == _RECORDS, line.rlike(rf"\A.{_RECORD}\z"))
+        .when(section == _CODES, line.rlike(rf"\A.{_STRING}:{_RECORD}\z"))
+    )
+    if not _all(entries, fits & _is_separated(line, F.col("before"))):
+        return None
+    entries = _with_contents(entries)
+    level = F.get(text_array(LEVELS), F.array_position(text_array(NAME_LISTS), section) - 1)
+    listed = entries.where(section.isin(*NAME_LISTS)).select(level.alias("level"), "name")
+    return entries.where(section == _RECORDS).select("record.*"), listed
+
+
+def _placed(lines: DataFrame) -> DataFrame:
     place = ["_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id()"]
-    placed = lines.selectExpr("value", f"struct({', '.join(place)}) AS place")
-    heading = F.when(~is_entry, F.regexp_extract(line, r'"(\w+)"', 1))
-    entries = over_groups(placed, [], ["place"], section=previous(heading)).where(is_entry)
+    return lines.selectExpr("value", f"struct({', '.join(place)}) AS place")
+
+
+def _is_entry() -> Column:
+    return F.left("value", F.lit(1)).isin(" ", ",")
+
+
+def _in_sections(placed: DataFrame, **measures: Measure) -> DataFrame:
+    heading = F.when(~_is_entry(), F.regexp_extract("value", r'"(\w+)"', 1))
+    return over_groups(placed, [], ["place"], section=previous(heading), **measures)
 
+
+def _with_contents(entries: DataFrame) -> DataFrame:
     def parsed(opening: str, schema: str, closing: str) -> Column:
-        text = F.concat(F.lit(opening), F.substr(line, F.lit(2)), F.lit(closing))
+        text = F.concat(F.lit(opening), F.substr("value", F.lit(2)), F.lit(closing))
         return F.from_json(text, schema)
 
     section, record = F.col("section"), f"struct<{', '.join(f'{n}: string' for n in LEVELS)}>"
-    entries = numbered(entries, ["section"], ["place"], "position").withColumns(
+    return entries.withColumns(
         {
             "name": F.when(section.isin(*NAME_LISTS), parsed("[", "array<string>", "]")[0]),
             "record": F.when(section == _RECORDS, parsed("", record, "")),
@@ -107,18 +204,14 @@ def master_entries(lines: DataFrame) -> DataFrame:
             ),
         }
     )
-    names = (
-        F.when(section == listing, F.col("name")).otherwise(
-            F.coalesce(f"record.{level}", f"coded.value.{level}")
-        )
-        for level, listing in zip(LEVELS, NAME_LISTS)
-    )
-    return entries.select(
-        "section",
-        F.when(F.isnotnull("name"), F.col("position")).alias("position"),
-        blank_if_null("coded.key").alias("location_code"),
-        *(blank_if_null(name).alias(level) for level, name in zip(LEVELS, names)),
-    )
+
+
+def _all(rows: DataFrame, condition: Column) -> bool:
+    return rows.where(~F.coalesce(condition, F.lit(False))).isEmpty()
+
+
+def _is_separated(line: Column, before: Column) -> Column:
+    return line.startswith(_separator(before.endswith("[") | before.endswith("{")))
 
 
 def _json(value: Column) -> Column:

@@ -57,28 +57,24 @@ def read_csv_table(spark: SparkSession, location: str, infer_types: bool = True)
 
 
 def import_hierarchy(workspace: Workspace, path: str) -> None:
-    """Make a JSON document ``{"districts": [...]}`` the workspace's hierarchy."""
-    document = _read_document(workspace.spark, path, f"districts array<struct<{DISTRICT_SCHEMA}>>")
-    districts = document.select(F.posexplode("districts").alias("at", "district"))
-    nodes = flatten(districts.selectExpr("at + 1L district_no", "district.*"))
+    """Make a JSON document ``{"districts": [...]}`` the workspace's hierarchy.
+
+    An export of this library, in parts or joined, is read in parallel. Any other layout is one row.
+    """
+    nodes = documents.parse_hierarchy(workspace.spark.read.text(str(path)))
+    if nodes is None:
+        nodes = _read_foreign_hierarchy(workspace.spark, path)
     workspace.publish(*workspace.write_hierarchy(nodes))
 
 
 def import_master(workspace: Workspace, path: str) -> None:
     """Make a JSON document with four name lists and ``hierarchy`` records the master.
 
-    A listed name that no record has becomes a record of its own.
+    A listed name that no record has becomes a record of its own. An export of this library, in
+    parts or joined, is read in parallel. Any other layout is one row.
     """
-    lists = ", ".join(f"{name} array<string>" for name in _NAME_LISTS.values())
-    record = ", ".join(f"{level} string" for level in LEVELS)
-    document = _read_document(workspace.spark, path, f"{lists}, hierarchy array<struct<{record}>>")
-    records = document.select(F.inline("hierarchy"))
-    listed = union_all(
-        [
-            document.select(F.lit(level).alias("level"), F.explode(names).alias("name"))
-            for level, names in _NAME_LISTS.items()
-        ]
-    )
+    own = documents.parse_master(workspace.spark.read.text(str(path)))
+    records, listed = own or _read_foreign_master(workspace.spark, path)
     loose = listed.subtract(accepted_names(records)).selectExpr(
         *(f"if(level = '{level}', name, NULL) AS {level}" for level in LEVELS)
     )
@@ -116,5 +112,25 @@ def export_master(workspace: Workspace) -> DataFrame:
     return documents.master_entries(workspace.read(MASTER_DOCUMENT))
 
 
+def _read_foreign_hierarchy(spark: SparkSession, path: str) -> DataFrame:
+    document = _read_document(spark, path, f"districts array<struct<{DISTRICT_SCHEMA}>>")
+    districts = document.select(F.posexplode("districts").alias("at", "district"))
+    return flatten(districts.selectExpr("at + 1L district_no", "district.*"))
+
+
+def _read_foreign_master(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    lists = ", ".join(f"{name} array<string>" for name in _NAME_LISTS.values())
+    record = ", ".join(f"{level} string" for level in LEVELS)
+    document = _read_document(spark, path, f"{lists}, hierarchy array<struct<{record}>>")
+    records = document.select(F.inline("hierarchy"))
+    listed = union_all(
+        [
+            document.select(F.lit(level).alias("level"), F.explode(names).alias("name"))
+            for level, names in _NAME_LISTS.items()
+        ]
+    )
+    return records, listed
+
+
 def _read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(str(path), multiLine=True, mode="FAILFAST")
