@@ -1,6 +1,5 @@
 """What the checking queries store besides their result, and how queries are planned."""
 
-import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,7 +20,7 @@ def reports(spark, awkward, caplog):
     def run(query):
         with caplog.at_level("INFO", "placekit"):
             QUERIES[query](spark, awkward.folder)
-        root = re.search(r"writing to (\S+)", caplog.text)[1]
+        root = next(record.args[0] for record in caplog.records if record.msg == "writing to %s")
         assert root.startswith(shared_folder(spark))
         return lambda name: Store(spark, root).read(f"reports/{name}")
 
