@@ -91,6 +91,22 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
 
 
+def to_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """A ragged array as an Arrow column that holds the bytes of each row's values."""
+    byte_offsets = (offsets * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def from_binaries(binaries: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of an Arrow column, without nulls, that holds the bytes of numbers."""
+    binaries = binaries.cast(pa.large_binary())
+    _, offsets, data = binaries.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(binaries) + 1, binaries.offset * 8)
+    values = np.frombuffer(memoryview(data or b"")[offsets[0] : offsets[-1]], kind)
+    return values, (offsets - offsets[0]) // values.itemsize
+
+
 def packed(shard: np.ndarray, **columns: np.ndarray) -> dict:
     """Entries as one row of lists per ``shard``, which is far cheaper to shuffle than rows."""
     order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.llm import kneser_ney, toxicity
+from placekit.llm.best_fit import cut_to_windows, pack_best_fit
+from placekit.llm.byte_tokenizers import ByteTokenizer
 from placekit.llm.chat import format_chats
+from placekit.llm.conversation_repair import ConversationRepair
 from placekit.llm.exact_search import exact_top_k, quantized
 from placekit.llm.frames import stage, with_listed_ids
 from placekit.llm.jaccard_join import jaccard_classes
@@ -15,11 +18,15 @@ from placekit.llm.mixing import Level, Mixture, Recipe
 from placekit.llm.packing import cut_pieces, pack_pieces
 from placekit.llm.perplexity import classify_quality
 from placekit.llm.projection_forest import nearest_neighbours
+from placekit.llm.token_alignment import Alignment, Pairing, align_tokens
+from placekit.llm.token_links import count_links, score_documents
 from placekit.llm.tokenizer import Tokenizer, tokenizer_file
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+END_OF_WINDOWED_DOCUMENT = 2
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 TOXIC_FROM = 0.3
 NEIGHBOURS = 5
 
@@ -65,6 +72,12 @@ def training_pieces(documents: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def aligned_documents(spark: SparkSession, data_dir: str) -> Alignment:
+    """The tokens of all documents under the byte-level and the SentencePiece vocabulary."""
+    sides = (ByteTokenizer(spark, tokenizer_file(name)) for name in ALIGNED_TOKENIZERS)
+    return align_tokens(read_table(spark, data_dir, "documents"), Pairing(*sides))
+
+
 def exact_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five largest inner products in units of 1/256."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -128,3 +141,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training text of every conversation that is not a snapshot of a longer one."""
     return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations, after the cheapest edits that make their roles alternate."""
+    return ConversationRepair(read_table(spark, data_dir, "conversations")).repaired()
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual the links are."""
+    alignment = aligned_documents(spark, data_dir)
+    return score_documents(alignment, count_links(alignment))
+
+
+def vocabulary_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each id of one vocabulary overlaps each id of the other."""
+    return count_links(aligned_documents(spark, data_dir))
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when all are packed by best-fit decreasing."""
+    documents, tokenizer = read_table(spark, data_dir, "documents"), training_tokenizer(spark)
+    pieces = cut_to_windows(documents, tokenizer, SEQUENCE_TOKENS, END_OF_WINDOWED_DOCUMENT)
+    columns = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).select(*columns, "piece")
+    return pack_best_fit(summed, SEQUENCE_TOKENS).drop("piece")

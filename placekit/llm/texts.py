@@ -53,10 +53,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(positions[is_word], offsets, words.dictionary)
 
 
-def split_chunks(texts: pa.Array) -> Words:
+def split_chunks(texts: pa.Array, is_joined: np.ndarray | None = None) -> Words:
     """Cut texts without loss into chunks: each word with the white space in front of it.
 
-    A comma or full stop after a letter or digit starts a chunk of its own.
+    A comma or full stop after a letter or digit starts a chunk of its own. No cut falls between two
+    bytes that the square table ``is_joined`` marks.
     """
     data, offsets = text_bytes(texts)
     kinds = _BYTE_KINDS[data]
@@ -66,6 +67,9 @@ def split_chunks(texts: pa.Array) -> Words:
     is_cut[2:-1] &= data[:-2] != 0xC2
     is_cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
     is_cut[1:-1] |= (kinds[1:] == _STOP) & (kinds[:-1] == _ALPHANUMERIC)
+    if is_joined is not None:
+        cuts = np.flatnonzero(is_cut)
+        is_cut[cuts[is_joined[data[cuts - 1], data[cuts]]]] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -18,12 +21,12 @@ from placekit.llm.workers import text_function
 TOKEN_ID = np.dtype("<u4")
 _SLOT = np.dtype([("key", "u8"), ("start", "u4"), ("size", "u4")])
 _SLOTS = 1 << 22
-_CACHED_IDS = 12 << 20
+_IDS_PER_SLOT = 3
 _ENCODED_AT_ONCE = 128
 # A tokenizer is used chunk by chunk only if that changes none of the ids of this text.
 _PROBE = "It's 3.50,  isn't it?\n\nNew York, of the U.S.A.\t...Été  à\xa0 l'île.\r\n  x = 1 \n"
 
-_encoders: dict[str, _Encoder] = {}
+_encoders: dict[tuple[type, str], ChunkEncoder] = {}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,43 +59,37 @@ class Tokenizer:
         chunks, _, sizes = self._encoder().look_up(texts)
         return pa.array(np.diff(offsets_of(sizes)[chunks]))
 
-    def _encoder(self) -> _Encoder:
-        if self.version not in _encoders:
-            _encoders[self.version] = _Encoder(self._definition.value)
-        return _encoders[self.version]
+    def _encoder(self) -> ChunkEncoder:
+        key = type(self), self.version
+        if key not in _encoders:
+            _encoders[key] = self._new_encoder(self._definition.value)
+        return _encoders[key]
 
+    def _new_encoder(self, definition: bytes) -> ChunkEncoder:
+        return JsonEncoder(definition, _SLOTS)
 
-class _Encoder:
+
+class ChunkEncoder(ABC):
     """Encodes each distinct chunk once, and remembers chunks from task to task.
 
     Most tokenizers never merge across the end of a word, and most words of a corpus repeat. The
     cache is a table of fixed size, in which a chunk is known by its 64-bit hash and has one slot.
     """
 
-    def __init__(self, definition: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._slots = np.zeros(_SLOTS, _SLOT)
-        self.ids, self._used = np.empty(_CACHED_IDS, TOKEN_ID), 0
-        dividers = (
-            (token_id, token.content)
-            for token_id, token in self._tokenizer.get_added_tokens_decoder().items()
-            if not (token.lstrip or token.rstrip or token.single_word or token.normalized)
-        )
-        self._divider = min(dividers, default=None)
-        probe = split_chunks(pa.array([_PROBE]))
-        by_chunks, _ = self._encode(probe.vocabulary.take(probe.positions).tolist())
-        self._split = split_chunks if np.array_equal(by_chunks, self._ids(_PROBE)) else _unsplit
+    def __init__(self, slots: int):
+        self._slots = np.zeros(slots, _SLOT)
+        self.ids, self._used = np.empty(_IDS_PER_SLOT * slots, TOKEN_ID), 0
+        # The id and the text of a token that no other token can reach across.
+        self._divider: tuple[int, str] | None = None
+        self._cut: Callable[[pa.Array], Words] = split_chunks
 
     def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's offset among the chunks, and each chunk's start and size in ``ids``."""
-        if self._used >= _CACHED_IDS:
+        if self._used >= _IDS_PER_SLOT * len(self._slots):
             self._slots["key"], self._used = 0, 0
         positions, offsets, distinct = self._split(texts)
         keys = word_hashes(distinct)
-        places = (keys % _SLOTS).astype(np.intp)
+        places = (keys % len(self._slots)).astype(np.intp)
         found = self._slots.take(places)
         lacking = np.flatnonzero(found["key"] != keys)
         chunks = distinct.take(lacking).to_numpy(zero_copy_only=False).tolist()
@@ -108,21 +105,50 @@ class _Encoder:
             self._slots[places[lacking]] = found[lacking]
         return offsets, *(found[field].astype(np.intp)[positions] for field in ("start", "size"))
 
+    @cached_property
+    def _split(self) -> Callable[[pa.Array], Words]:
+        probe = self._cut(pa.array([_PROBE]))
+        by_chunks, _ = self._encode(probe.vocabulary.take(probe.positions).tolist())
+        return self._cut if np.array_equal(by_chunks, self._ids(_PROBE)) else _unsplit
+
     def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks, and how many each has.
 
-        A call is costly, so the chunks share one, divided by a special token that no other token
-        can reach across. That fails only if one of them holds this token itself.
+        A call is costly, so the chunks share one, with the divider after each. That fails only if
+        one of them holds the divider itself.
         """
-        if self._divider:
-            divider_id, divider = self._divider
-            ids = self._ids(divider.join([*chunks, ""]))
-            ends = np.flatnonzero(ids == divider_id)
+        if self._divider and (ids := self._encode_together(chunks)) is not None:
+            is_divider = ids == self._divider[0]
+            ends = np.flatnonzero(is_divider)
             if len(ends) == len(chunks):
-                return ids[ids != divider_id], np.diff(ends, prepend=-1) - 1
+                return ids[~is_divider], np.diff(ends, prepend=-1) - 1
         apart = [self._ids(chunk) for chunk in chunks]
         return np.concatenate(apart), np.array([len(ids) for ids in apart])
 
+    def _encode_together(self, chunks: list[str]) -> np.ndarray | None:
+        return self._ids(self._divider[1].join([*chunks, ""]))
+
+    @abstractmethod
+    def _ids(self, text: str) -> np.ndarray:
+        """The ids of one text."""
+
+
+class JsonEncoder(ChunkEncoder):
+    """The encoder for a vocabulary file of the ``tokenizers`` library."""
+
+    def __init__(self, definition: bytes, slots: int):
+        super().__init__(slots)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        dividers = (
+            (token_id, token.content)
+            for token_id, token in self._tokenizer.get_added_tokens_decoder().items()
+            if not (token.lstrip or token.rstrip or token.single_word or token.normalized)
+        )
+        self._divider = min(dividers, default=None)
+
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, TOKEN_ID)

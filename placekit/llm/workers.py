@@ -6,11 +6,13 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import placekit
@@ -19,6 +21,7 @@ from placekit.session import new_output_folder
 from placekit.sources.filesystem import FileSystem
 
 _ARCHIVE = "placekit-library.zip"
+_ROWS_AT_ONCE = 256
 _shipping = threading.Lock()
 
 
@@ -46,6 +49,20 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
+def map_to_rows(
+    rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """:func:`map_batches` for a function that yields its large rows one by one, as dictionaries."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(batches)
+        while some := list(islice(results, _ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some, layout)
+
+    return map_batches(rows, convert, schema)
+
+
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
