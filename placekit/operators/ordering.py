@@ -82,6 +82,16 @@ def lowest_before(value: Text) -> Measure:
     )
 
 
+def highest_before(value: Text) -> Measure:
+    """The highest value among the earlier rows of the group."""
+    return Measure(
+        column(value),
+        lambda values, window: F.max(values).over(_preceding(window)),
+        lambda values, order: F.max(values),
+        F.greatest,
+    )
+
+
 def following(value: Text) -> Measure:
     """The value of the group's next row. The value itself must never be null."""
     return Measure(

@@ -1,29 +1,96 @@
-"""Population figures: the current line per area and year, and whether those are plausible."""
+"""Population figures: which line is in force for an area and year, and whether it is plausible."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekit.functions.checks import adds_up, findings
-from placekit.operators.frames import latest
+from placekit.functions.places import level_name
+from placekit.operators.frames import aggregate, checkpoint, compute_once, latest
+from placekit.operators.lookup import GROUP_ROWS, Lookup, Summary
 from placekit.operators.places import base_places, clean_places
+from placekit.operators.range_joins import as_of_join
 from placekit.sources.rules import Rules
 
 # Plausible numbers of people per household.
 HOUSEHOLD_SIZES = (1, 15)
 
-_AREA = ["district", "subcounty", "parish"]
+AREA = ["district", "subcounty", "parish"]
 
 
-def current_area_lines(statistics: DataFrame, rules: Rules) -> DataFrame:
+def current_area_lines(
+    statistics: DataFrame,
+    rules: Rules,
+    figures: Sequence[str] = ("population_total", "households_total"),
+) -> DataFrame:
     """The newest line per area (by base names) and year, at all three levels."""
-    figures = statistics.select(
-        "row_id", "received_at", *_AREA, "year", "population_total", "households_total"
+    return latest(_area_lines(statistics, rules, figures), [*AREA, "year"])
+
+
+def _area_lines(statistics: DataFrame, rules: Rules, figures: Sequence[str]) -> DataFrame:
+    lines = statistics.select("row_id", "received_at", *AREA, "year", *figures)
+    placed = base_places(clean_places(lines.where("year IS NOT NULL"), rules))
+    return placed.where("district IS NOT NULL AND (subcounty IS NOT NULL OR parish IS NULL)")
+
+
+def with_population_in_force(rows: DataFrame, statistics: DataFrame, rules: Rules) -> DataFrame:
+    """Give rows with places, ``year`` and ``received_at`` the best population known on arrival.
+
+    A positive figure fits if it is for the row's place or one above it, and for no later year. The
+    deepest level is best, then the highest year, then the newest line. Adds its ``area_row_id``,
+    ``level`` ('none' without one), ``population_year``, ``population``, ``valid_from``, and as
+    ``valid_to`` the time when a better one came.
+
+    An *edition* is a place and a year with the time of its first line. A place has only a few, so
+    a lookup finds the best edition, and an as-of join then finds that edition's line.
+    """
+    usable = _area_lines(statistics.where("population_total > 0"), rules, ["population_total"])
+    placed = usable.withColumns(
+        {"place": F.array_compact(F.array(*AREA)), "valid_from": F.col("received_at")}
+    )
+    edition = ["place", "population_year"]
+    placed = placed.withColumnRenamed("year", "population_year").drop(*AREA)
+    lines = checkpoint(latest(placed, [*edition, "valid_from"]))
+
+    # The rows of one file repeat their place, year and time, so each question is asked once.
+    question = [*AREA, "year", "received_at"]
+    asked = rows.groupBy(*question).agg(F.count("*").alias(GROUP_ROWS))
+    asked = base_places(clean_places(asked.withColumn("question", F.struct(*question)), rules))
+    answers = as_of_join(_with_best_edition(asked, lines), lines, edition, "received_at", "line")
+    answers = answers.where("line IS NOT NULL").select(
+        "question.*",
+        GROUP_ROWS,
+        F.col("line.row_id").alias("area_row_id"),
+        level_name(F.size("place")).alias("level"),
+        "population_year",
+        F.col("line.population_total").alias("population"),
+        "line.valid_from",
+        F.least("line.valid_to", "outranked_at").alias("valid_to"),
+    )
+    return Summary(answers, question).onto(rows).fillna({"level": "none"})
+
+
+def _with_best_edition(asked: DataFrame, lines: DataFrame) -> DataFrame:
+    """The questions that have an edition, with its key and the time when it is ``outranked_at``."""
+    editions = lines.groupBy("place", "population_year").agg(F.min("valid_from").alias("since"))
+    listed = F.expr("collect_list((size(place) AS depth, population_year, since)) AS value")
+    by_place = Lookup(aggregate(editions, ["place"], listed).withColumnRenamed("place", "key"))
+    asked = asked.withColumn("path", F.array(*AREA))
+    found = by_place.along_path(asked, "path", len(AREA), "found")
+    fitting = F.expr("filter(flatten(array_compact(found)), one -> one.population_year <= year)")
+    best = F.expr("array_max(filter(fitting, one -> one.since <= received_at))")
+    chosen = compute_once(compute_once(found, {"fitting": fitting}), {"best": best})
+    return chosen.where("best IS NOT NULL").selectExpr(
+        "question",
+        GROUP_ROWS,
+        "received_at",
+        "slice(path, 1, best.depth) AS place",
+        "best.population_year",
+        "array_min(filter(fitting, one -> one > best).since) AS outranked_at",
     )
-    placed = base_places(clean_places(figures.where("year IS NOT NULL"), rules))
-    usable = placed.where("district IS NOT NULL AND (subcounty IS NOT NULL OR parish IS NULL)")
-    return latest(usable, [*_AREA, "year"])
 
 
 def check_rollups(lines: DataFrame) -> DataFrame:
@@ -63,7 +130,7 @@ def check_rollups(lines: DataFrame) -> DataFrame:
 def implausible_populations(lines: DataFrame) -> DataFrame:
     """One row per line and ``issue``: not positive, a jump, or an odd household size."""
     # An area has one current line per year, so the window stays small.
-    by_year = Window.partitionBy(*_AREA).orderBy("year")
+    by_year = Window.partitionBy(*AREA).orderBy("year")
     series = lines.where("population_total IS NOT NULL").withColumn(
         "previous_total", F.lag("population_total").over(by_year)
     )
