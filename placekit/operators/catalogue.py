@@ -9,8 +9,9 @@ from placekit.functions import files, headers
 from placekit.functions.checks import findings
 from placekit.functions.text import is_number, mapped, matches, text_array
 from placekit.operators.frames import compute_once
+from placekit.operators.lookup import GROUP_ROWS, Summary
 from placekit.sources.conventions import ROLE_COLUMNS, ROLE_KEYWORDS, Conventions
-from placekit.sources.raw_csv import records_of
+from placekit.sources.raw_csv import CHUNK_RECORDS, records_of
 from placekit.sources.rules import Rules
 
 _INTEGER = r"(?U)\A\s*+[+-]?[0-9]{1,18}+\s*+\z"
@@ -196,3 +197,19 @@ def column_types(chunks: DataFrame) -> DataFrame:
         "filled_cells",
         "records - filled_cells AS missing_cells",
     )
+
+
+def with_numeric_flags(chunks: DataFrame) -> DataFrame:
+    """Add ``is_numeric``: for each column, whether all its cells in the whole file are numbers."""
+    flags = F.sort_array(
+        F.collect_list(F.expr("struct(column_no, column_type != 'string' AS flag)"))
+    )
+    per_file = (
+        column_types(chunks)
+        .groupBy("file_id")
+        .agg(
+            flags["flag"].alias("is_numeric"),
+            F.expr(f"1 + max(filled_cells) div {CHUNK_RECORDS}").alias(GROUP_ROWS),
+        )
+    )
+    return Summary(per_file, ["file_id"]).onto(chunks)

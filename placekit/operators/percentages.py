@@ -91,6 +91,14 @@ def percentage_columns(rows: DataFrame) -> DataFrame:
     return judged.where("by_name OR by_values")
 
 
+def percentage_cells(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Every filled cell of the :func:`percentage_columns`, with its ``status``."""
+    filled = f"valid_values + out_of_range + bad_format AS {GROUP_ROWS}"
+    counting = columns.selectExpr("source_file", "column_name", "true AS counts", filled)
+    cells = _judged_cells(rows).where("status IS NOT NULL")
+    return Summary(counting, ["source_file", "column_name"]).onto(cells).where("counts")
+
+
 def bad_percentages(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Each value of the :func:`percentage_columns` that is no number or out of range."""
     cells = _judged_cells(rows).where("status != 'valid'")

@@ -10,12 +10,10 @@ from placekit.functions.text import blank_if_missing
 from placekit.operators import catalogue, percentages, quality, totals
 from placekit.operators.frames import checkpoint, concurrently, stage
 from placekit.operators.location_master import unknown_names
-from placekit.operators.lookup import GROUP_ROWS, Summary
 from placekit.operators.places import clean_places, levels_of
 from placekit.operators.tabulate import Tabulation
 from placekit.plans.batch import BatchResult, run_batch
 from placekit.plans.workspace import Workspace, of_file, report_prefix
-from placekit.sources.raw_csv import CHUNK_RECORDS
 from placekit.sources.rules import Rules
 from placekit.sources.store import Output
 
@@ -59,7 +57,7 @@ def clean_aggregated_files(chunks: DataFrame, workspace: Workspace) -> DataFrame
     """Run the job on raw files, finding each one's places and numbers; return the outcomes."""
 
     def process(usable: DataFrame) -> BatchResult:
-        table = Tabulation(_with_numeric_flags(usable))
+        table = Tabulation(catalogue.with_numeric_flags(usable))
         carried = ("data_type", "thematic_area", "header", "is_numeric")
         positions = (f"{level}_col" for level in LEVELS)
         records = table.records(*carried, *positions, merge_equal_names=True)
@@ -84,21 +82,6 @@ def clean_aggregated_files(chunks: DataFrame, workspace: Workspace) -> DataFrame
     return run_batch("aggregated_files", chunks, workspace, process)
 
 
-def _with_numeric_flags(chunks: DataFrame) -> DataFrame:
-    flags = F.sort_array(
-        F.collect_list(F.expr("struct(column_no, column_type != 'string' AS flag)"))
-    )
-    per_file = (
-        catalogue.column_types(chunks)
-        .groupBy("file_id")
-        .agg(
-            flags["flag"].alias("is_numeric"),
-            F.expr(f"1 + max(filled_cells) div {CHUNK_RECORDS}").alias(GROUP_ROWS),
-        )
-    )
-    return Summary(per_file, ["file_id"]).onto(chunks)
-
-
 def _check(prepared: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame, list[Output]]:
     """The coded and flagged rows, the reports on their files, and the outputs for those."""
     coder, validator = concurrently(workspace.spark, workspace.coder, workspace.validator)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from placekit.sources.schemas import STAFF_COLUMNS
 
@@ -60,8 +61,35 @@ STAFF_COUNTS = (
 SECTIONS = (
     "thematic_detection", "facility_indicators", "aggregated_indicators", "fallback_rules",
     "standard_location_columns", "facility_name_columns", "coordinate_columns", "staff_columns",
+    "data_types",
 )
 
+# The checks that settings can switch on for a data type.
+CHECKS = ("coordinates", "unique_names", "sum_consistency", "percentage_bounds")
+
+
+class Demands(NamedTuple):
+    """The columns that the files of a data type must have, and the checks that they must pass."""
+
+    required_columns: tuple[str, ...]
+    checks: tuple[str, ...]
+
+    def edited(self, section: Mapping) -> Demands:
+        """``required_columns`` replaces that list, and ``validation`` switches single checks."""
+        switches = dict.fromkeys(self.checks, True) | (section.get("validation") or {})
+        if unknown := switches.keys() - set(CHECKS):
+            raise ValueError(f"there is no check {', '.join(sorted(unknown))}")
+        required = _lowered(section.get("required_columns", self.required_columns) or ())
+        if clashing := set(required) & set(CHECKS):
+            raise ValueError(f"{', '.join(sorted(clashing))} is a check, not a column")
+        return Demands(required, tuple(check for check in CHECKS if switches.get(check)))
+
+
+DEMANDS = {
+    "facility": Demands(("name", "location"), ("coordinates", "unique_names")),
+    "aggregated": Demands(("location",), ("sum_consistency", "percentage_bounds")),
+}
+
 
 @dataclass(frozen=True)
 class Conventions:
@@ -75,6 +103,7 @@ class Conventions:
     abbreviations: Mapping[str, str] = field(default_factory=HEADER_ABBREVIATIONS.copy)
     roles: Mapping[str, Sequence[str]] = field(default_factory=ROLE_KEYWORDS.copy)
     staff_columns: Sequence[str] = STAFF_COUNTS
+    demands: Mapping[str, Demands] = field(default_factory=DEMANDS.copy)
 
     def with_sections(self, sections: Mapping) -> Conventions:
         """The conventions after settings have replaced some lists. All others stay."""
@@ -88,6 +117,9 @@ class Conventions:
         }
         if unknown := roles.keys() - ROLE_KEYWORDS.keys():
             raise ValueError(f"there is no column role {', '.join(sorted(unknown))}")
+        types = sections.get("data_types", {})
+        if unknown := types.keys() - DEMANDS.keys():
+            raise ValueError(f"there is no data type {', '.join(sorted(unknown))}")
         return replace(
             self,
             themes={theme: _lowered(keywords) for theme, keywords in themes.items()},
@@ -100,6 +132,7 @@ class Conventions:
             abbreviations=fallback.get("abbreviations", self.abbreviations),
             roles={role: _lowered(texts) for role, texts in roles.items()},
             staff_columns=sections.get("staff_columns", self.staff_columns),
+            demands={name: old.edited(types.get(name) or {}) for name, old in self.demands.items()},
         )
 
 
