@@ -16,7 +16,7 @@ from placekit.operators.hierarchy import flatten
 from placekit.operators.location_master import accepted_names, merge_into_master
 from placekit.operators.ordering import numbered
 from placekit.operators.tabulate import Tabulation
-from placekit.plans.facilities import register_output
+from placekit.plans.facilities import bucketed_name, register_output
 from placekit.plans.workspace import MASTER_RECORDS, SCHOOL_REGISTER, Workspace
 from placekit.sources.folder import read_csv_folder
 from placekit.sources.formats import write_files
@@ -92,7 +92,7 @@ def import_register(workspace: Workspace, location: str, theme: str | None = Non
     else:
         rows = with_text_columns(rows, ["facility_id"]).withColumn("thematic_area", F.lit(theme))
         output = register_output(rows, theme)
-    workspace.publish(output)
+    workspace.publish(output, withdraw=[bucketed_name(theme)] if theme else [])
 
 
 def export_hierarchy(nodes: DataFrame, folder: str) -> None:

@@ -2,6 +2,9 @@
 
 There is one register per theme. Each file replaces the earlier rows that have one of
 its facility ids. Rows without an id are appended, once per file.
+
+A register is published as CSV. From its first update on, it is also kept in buckets by key, so that
+a run shuffles only its own rows and never parses the CSV again.
 """
 
 from __future__ import annotations
@@ -19,14 +22,7 @@ from placekit.functions.headers import COORDINATE_ROLES
 from placekit.functions.places import LEVELS
 from placekit.functions.text import camel_case, mapped
 from placekit.operators import catalogue, facilities, quality, registers
-from placekit.operators.frames import (
-    checkpoint,
-    compute_once,
-    concurrently,
-    stage,
-    union_all,
-    union_keeping_text,
-)
+from placekit.operators.frames import checkpoint, compute_once, concurrently, stage, union_all
 from placekit.operators.hierarchy_growth import extend
 from placekit.operators.location_codes import LocationCoder
 from placekit.operators.lookup import Summary
@@ -34,6 +30,7 @@ from placekit.operators.places import clean_places
 from placekit.operators.tabulate import Tabulation
 from placekit.plans.batch import BatchResult, run_batch
 from placekit.plans.workspace import Workspace, of_file, report_prefix
+from placekit.session import shuffle_tasks
 from placekit.sources.conventions import ROLE_COLUMNS
 from placekit.sources.rules import Rules
 from placekit.sources.store import Output, Written
@@ -62,6 +59,20 @@ def register_output(rows: DataFrame, theme: str) -> Output:
     return Output(f"facilities/{register_name(theme)}", rows)
 
 
+def bucketed_name(theme: str) -> str:
+    """The name of the data set that holds a theme's register in buckets."""
+    return f"buckets/{register_name(theme)}"
+
+
+def find_facilities(workspace: Workspace, theme: str, ids: Sequence[str]) -> DataFrame:
+    """A register's rows with the given facility ids. Only their buckets are opened."""
+    is_wanted = F.col("_entry").isin(*ids)
+    found = workspace.read(bucketed_name(theme), lambda rows: rows.where(is_wanted))
+    if found is None:
+        found = workspace.require(f"facilities/{register_name(theme)}")
+    return found.where(F.col("facility_id").isin(*ids)).drop("_entry")
+
+
 def quality_output(reports: DataFrame, workspace: Workspace) -> Output:
     """Quality reports, each named by its first row's district, the theme and the time."""
     prefix = report_prefix("first_district", "thematic_area")
@@ -117,11 +128,25 @@ def load_facility_files(chunks: DataFrame, workspace: Workspace) -> DataFrame:
 
 def _last_row_id(workspace: Workspace, themes: Sequence[str]) -> int:
     """The highest id in the themes' registers, after which the records of new files count on."""
-    stored = (read_register(workspace, theme) for theme in themes)
+    stored = (_in_buckets(workspace, theme) for theme in themes)
     ids = [register.select("row_id") for register in stored if register is not None]
     return union_all(ids).agg(F.greatest(F.max("row_id"), F.lit(0))).first()[0] if ids else 0
 
 
+def _in_buckets(workspace: Workspace, theme: str) -> DataFrame | None:
+    """A theme's register, if any. One that is stored only as CSV so far is first put in buckets."""
+    if bucketed_name(theme) not in workspace.names():
+        if (register := read_register(workspace, theme)) is None:
+            return None
+        workspace.publish(_bucketed_output(register, theme))
+    return workspace.read(bucketed_name(theme))
+
+
+def _bucketed_output(rows: DataFrame, theme: str) -> Output:
+    buckets = shuffle_tasks(rows.sparkSession)
+    return Output(bucketed_name(theme), _with_entry(rows), "parquet", ("_entry",), buckets=buckets)
+
+
 def _with_coordinate_status(rows: DataFrame) -> DataFrame:
     return rows.withColumn("status", coordinate_status("raw_latitude", "raw_longitude"))
 
@@ -164,7 +189,8 @@ def _prepare_records(table: Tabulation, rules: Rules) -> DataFrame:
 
 def _with_entry(rows: DataFrame) -> DataFrame:
     """Add the upsert key ``_entry``. No facility id has a colon, so the two kinds never clash."""
-    return rows.withColumn("_entry", F.expr("coalesce(facility_id, 'file:' || source_file)"))
+    entry = F.expr("coalesce(nullif(facility_id, ''), 'file:' || source_file)")
+    return rows.withColumn("_entry", entry)
 
 
 class _Load:
@@ -186,11 +212,7 @@ class _Load:
         self._layout = layout
         self._workspace = workspace
         self._rows = self._prepared.select(*_CHECKED, "facility_id", "_entry")
-        self._stored = {
-            theme: _with_entry(register)
-            for theme in themes
-            if (register := read_register(workspace, theme)) is not None
-        }
+        self._stored = [theme for theme in themes if _in_buckets(workspace, theme) is not None]
         self._hierarchy, (self._order, self._upsert), self._checks = concurrently(
             workspace.spark,
             lambda: workspace.write_hierarchy(extend(workspace.nodes(), self._rows)),
@@ -207,7 +229,11 @@ class _Load:
 
     def _plan_upsert(self) -> tuple[Summary, registers.Upsert]:
         order = registers.file_order(self._rows)
-        stored = list(self._stored.values())
+        keys = self._rows.select("_entry").distinct()
+        stored = [
+            self._workspace.read(name, lambda rows: rows.join(keys, "_entry", "left_semi"))
+            for name in map(bucketed_name, self._stored)
+        ]
         return order, registers.Upsert(order.onto(self._rows), stored, _UPSERT_KEY)
 
     def _marked(self, rows: DataFrame) -> DataFrame:
@@ -218,18 +244,18 @@ class _Load:
         publish_hierarchy = partial(self._workspace.publish, *self._hierarchy)
         _, coded = concurrently(self._workspace.spark, publish_hierarchy, self._code_survivors)
         updates = (partial(self._write_register, coded, theme) for theme in self._themes)
-        return concurrently(self._workspace.spark, *updates)
+        return [one for several in concurrently(self._workspace.spark, *updates) for one in several]
 
     def _code_survivors(self) -> DataFrame:
         coder = LocationCoder(self._workspace.reread(self._hierarchy[0]))
         return coder.assign(self._marked(self._prepared).where("_survives"))
 
-    def _write_register(self, coded: DataFrame, theme: str) -> Written:
-        register = self._layout(coded.where(F.col("thematic_area") == theme), theme)
+    def _write_register(self, coded: DataFrame, theme: str) -> list[Written]:
+        register, written = self._layout(coded.where(F.col("thematic_area") == theme), theme), []
         if theme in self._stored:
-            kept = self._upsert.untouched(self._stored[theme]).drop("_entry")
-            register = union_keeping_text([kept, register])
-        return self._workspace.write(register_output(register, theme))
+            written.append(self._workspace.write(_bucketed_output(register, theme)))
+            register = self._workspace.preview(*written).drop("_entry")
+        return [*written, self._workspace.write(register_output(register, theme))]
 
     def _write_reports(self) -> tuple[DataFrame, Written]:
         changes = (

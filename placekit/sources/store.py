@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from placekit.operators.frames import concurrently, union_keeping_text
 from placekit.operators.lookup import with_group_values
+from placekit.sources import buckets
 from placekit.sources.filesystem import FileSystem
 from placekit.sources.formats import read_files, write_files
 
@@ -36,7 +37,8 @@ class Output:
     """Rows to publish under a name.
 
     By default they replace the data set. With a ``key`` they replace only the stored
-    rows that have one of their key values, and with ``append`` they replace none.
+    rows that have one of their key values, and with ``append`` they replace none. A data set
+    with a single key column can be kept in ``buckets``, whose number its first output fixes.
     """
 
     name: str
@@ -45,6 +47,7 @@ class Output:
     key: tuple[str, ...] = ()
     append: bool = False
     partition_by: tuple[str, ...] = ()
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -96,6 +99,12 @@ class Store:
             return None
         return self._combine(self._parts(name), self._datasets[name]["key"], only)
 
+    def require(self, name: str) -> DataFrame:
+        """A data set that some job must have published before."""
+        if name not in self._datasets:
+            raise LookupError(f"there is no {name} in {self.root}")
+        return self.read(name)
+
     def write(self, output: Output | Written) -> Written:
         """Write an output's files ahead of :meth:`publish`, while other work goes on."""
         if isinstance(output, Written):
@@ -112,6 +121,10 @@ class Store:
         """The rows just written, so that further outputs need not compute them again."""
         return self._load(written.entry["parts"][-1:])
 
+    def preview(self, written: Written) -> DataFrame:
+        """All rows that a keyed data set will have once the written ones are published."""
+        return self._combine(written.entry["parts"], written.entry["key"], lambda rows: rows)
+
     def publish(
         self, *outputs: Output | Written, notes: dict | None = None, withdraw: Sequence[str] = ()
     ) -> None:
@@ -144,13 +157,17 @@ class Store:
 
     def _write_part(self, output: Output) -> dict:
         folder = f"{output.name}/v{self.version + 1}-{uuid.uuid4().hex[:8]}"
-        write_files(output.rows, f"{self.root}/{folder}", output.format, output.partition_by)
         part = {
             "folder": folder,
             "format": output.format,
             "partition_by": list(output.partition_by),
             "schema": output.rows.schema.jsonValue(),
         }
+        if output.buckets:
+            count = next((old["buckets"] for old in self._parts(output.name)), output.buckets)
+            part |= buckets.write_part(output.rows, f"{self.root}/{folder}", *output.key, count)
+        else:
+            write_files(output.rows, f"{self.root}/{folder}", output.format, output.partition_by)
         if output.key:
             part["bytes"] = self._files.total_bytes(f"{self.root}/{folder}")
         return part
@@ -173,6 +190,8 @@ class Store:
     def _combine(
         self, parts: list[dict], key: Sequence[str], only: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
+        if "buckets" in parts[0]:
+            return buckets.read_parts(self.spark, self.root, parts, *key, only)
         if key and len(parts) > 1:
             ranked = [self._load([p]).withColumn("_part", F.lit(n)) for n, p in enumerate(parts)]
             rows = only(union_keeping_text(ranked))
