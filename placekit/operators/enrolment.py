@@ -31,7 +31,7 @@ def subtotal_fails() -> Column:
     return ~adds_up(F.col("subtotal").cast("bigint"), row_sum(GRADES))
 
 
-def _school_years(rows: DataFrame, rules: Rules, *figures: Column) -> DataFrame:
+def school_years(rows: DataFrame, rules: Rules, *figures: Column) -> DataFrame:
     """Rows that name a school and a year, keyed so that qualifiers and case do not matter.
 
     A school's names recur year after year, so each spelling of them is cleaned only once.
@@ -58,7 +58,7 @@ def current_figures(enrolment: DataFrame, rules: Rules) -> DataFrame:
         .otherwise("unknown")
     )
     gendered = enrolment.withColumn("gender", F.lower(trim("gender")))
-    lines = _school_years(
+    lines = school_years(
         gendered.where("gender IN ('boys', 'girls')"),
         rules,
         F.col("gender"),
@@ -133,7 +133,7 @@ def school_year_profiles(current: DataFrame, exams: DataFrame, rules: Rules) ->
 
 def ranked_exams(exams: DataFrame, rules: Rules) -> DataFrame:
     """Each school's newest exam result per year, with its rank by pass rate in the district."""
-    sittings = _school_years(
+    sittings = school_years(
         exams,
         rules,
         row_sum([*DIVISIONS, "ungraded"]).alias("candidates"),

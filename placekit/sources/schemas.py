@@ -37,15 +37,22 @@ FACILITY_DETAILS = (
     "health_facility_name", "health_center_level", "ownership", "officer_in_charge",
     "oic_phone_number", "oic_email",
 )
-_SUPPLIES_AND_SANITATION = (
+STOCK_COLUMNS = (
     "digital_respiratory_timers_yn", "oral_rehydration_salts_yn", "zinc_tablets",
     "rapid_diagnostic_test_kits_for_malaria", "act_tablets_for_treatment_of_malaria",
     "amoxicillin_tablets_for_treatment_of_pneumonia",
-    "digital_clinical_thermometers_for_measuring_fever", "main_water_supply_location",
-    "main_water_supply", "type_of_toilets", "toilet_for_females_yn",
-    "toilet_for_people_with_reduced_mobility_yn", "toilet_for_staff_yn",
+    "digital_clinical_thermometers_for_measuring_fever",
+)
+_SUPPLIES_AND_SANITATION = (
+    *STOCK_COLUMNS, "main_water_supply_location", "main_water_supply", "type_of_toilets",
+    "toilet_for_females_yn", "toilet_for_people_with_reduced_mobility_yn", "toilet_for_staff_yn",
     "hand_washing_facilities_yn",
 )
+# The questions of the school questionnaire that are answered yes or no.
+SCHOOL_AMENITIES = (
+    "separate_gender_toilets", "teacher_toilets_available", "disability_accessible_toilets",
+    "water_available", "handwashing_available", "electricity_available", "ict_lab_available",
+)
 
 # Columns of a questionnaire that describe the form rather than the school.
 FORM_METADATA = ("submitted_at", "submitted_by", "photo_url", "notes")
