@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from placekit.plans.workspace import Workspace
 from placekit.sources.store import Output, Written
 
-_MICROSECONDS_PER_DAY = 86_400_000_000
+MICROSECONDS_PER_HOUR = 3_600_000_000
+_MICROSECONDS_PER_DAY = 24 * MICROSECONDS_PER_HOUR
 
 
 def start(
@@ -21,18 +22,22 @@ def start(
     outputs: Callable[[DataFrame], Sequence[Output | Written]],
     every: str | None = None,
     withdraw: Sequence[str] = (),
+    notes: dict | None = None,
 ) -> StreamingQuery:
     """Publish the ``outputs`` of each micro-batch, and ``withdraw`` what they make stale.
 
     With ``every`` (such as '1 minute') the query keeps running; without, it ends once
     it has read what is there. A batch's number is published in the same step as its
     outputs, so a batch that Spark replays after a stop is recognised and skipped.
+
+    ``outputs`` may keep a few values in ``notes``, which are published in that step too.
     """
     note = f"{name}/last_batch"
 
     def apply(batch: DataFrame, number: int) -> None:
         if number > workspace.notes.get(note, -1):
-            workspace.publish(*outputs(batch), notes={note: number}, withdraw=withdraw)
+            results = outputs(batch)
+            workspace.publish(*results, notes={**(notes or {}), note: number}, withdraw=withdraw)
         else:
             # Spark saves a batch's state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
@@ -47,6 +52,12 @@ def start(
     )
 
 
+def stored_or_empty(workspace: Workspace, name: str, like: DataFrame) -> DataFrame:
+    """A data set of a stream, which before the first batch is empty and laid out ``like``."""
+    stored = workspace.read(name)
+    return like.limit(0) if stored is None else stored
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.
 
