@@ -13,21 +13,24 @@ from placekit import queries
 from placekit.operators.catalogue import changes_by_settings
 from placekit.plans import (
     areas,
+    audits,
+    columns,
     exchange,
     facilities,
     maintenance,
     router,
     school_surveys,
+    summaries,
     trend_files,
 )
-from placekit.plans.workspace import Workspace, of_file
+from placekit.plans.workspace import SCHOOL_REGISTER, Workspace, of_file
 from placekit.session import build_session
 from placekit.sources.folder import read_csv_folder, stream_csv_folder
 from placekit.sources.formats import write_files
-from placekit.sources.raw_csv import ENCODINGS, files_of
+from placekit.sources.raw_csv import ENCODINGS, files_of, staged
 from placekit.sources.rules import Rules
 from placekit.sources.tables import Tables
-from placekit.streaming import intake
+from placekit.streaming import alerts, exams, intake, sessions
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -37,6 +40,18 @@ _FILE_JOBS = {
     "questionnaires": (school_surveys.merge_questionnaire_files, "merge school questionnaires"),
     "aggregated": (areas.clean_aggregated_files, "clean and check figures summed up by place"),
 }
+# Commands that examine the CSV files at a location, and change no register.
+_FILE_STUDIES = {
+    "validate": (audits.validate_files, "hold files to the columns and checks of their data type"),
+    "learn-columns": (columns.learn_columns, "learn what the standard columns of files hold"),
+    "name-columns": (columns.name_columns, "name the columns of files by their cells"),
+}
+# The streams in event time: each one's job, its tables, and how its result is read.
+_STREAMS = {
+    "sessions": (sessions.follow_sessions, ["school_surveys"], sessions.read_sessions),
+    "overdue": (alerts.watch_deliveries, ["health_facilities"], alerts.read_alerts),
+    "exams": (exams.match_exams, ["exam_results", "enrolment"], exams.read_matches),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -90,6 +105,8 @@ def _parser() -> argparse.ArgumentParser:
     with_settings(sub)
     for name, (job, summary) in _FILE_JOBS.items():
         on_files(name, summary, _run_file_job).set_defaults(file_job=job)
+    for name, (job, summary) in _FILE_STUDIES.items():
+        on_files(name, summary, _study_files).set_defaults(file_job=job)
     sub = on_files("trends", "process enrolment, exam and institution count files", _trends)
     sub.add_argument("--job", choices=trend_files.JOB_NAMES, help="instead of going by file names")
     on_files("combine-exams", "combine cleaned exam files", _combine)
@@ -110,6 +127,27 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("reconcile", "check and complete the places of CSV files", _reconcile)
     sub.add_argument("location", help="a CSV file, a pattern, or a folder to search")
 
+    def on_tables(name: str, summary: str, run: Command, **options):
+        sub = command(name, summary, run)
+        sub.add_argument("tables", help="a folder of Parquet tables", **options)
+        return sub
+
+    on_tables("bounds", "check surveyed coordinates against the districts' outlines", _bounds)
+    on_tables("repair-totals", "make population figures add up", _repair_totals)
+    sub = on_tables("scorecard", "renew or read the service scorecard", _scorecard, nargs="?")
+    sub.add_argument("--district", help="only this district")
+    on_tables("overlap", "add enrolment to the sketches, and compare years", _overlap, nargs="?")
+    sub = on_tables("follow", "read tables as streams, from where the last run stopped", _follow)
+    sub.add_argument("stream", choices=_STREAMS)
+    sub.add_argument("--every", help="keep running and look this often, such as '1 minute'")
+    sub = command("compare", "list what changed in a register between two versions", _compare)
+    sub.add_argument("old", type=int, help="a version of the workspace")
+    sub.add_argument("new", type=int, nargs="?", help="by default the newest")
+    sub.add_argument("--register", default=SCHOOL_REGISTER, help="the name of its data set")
+    sub = command("find", "look up facilities in a register by their ids", _find)
+    sub.add_argument("ids", nargs="+")
+    sub.add_argument("--theme", default="health")
+
     sub = command("import", "start a workspace from existing files", _import)
     sub.add_argument("--hierarchy", help="nested JSON document")
     sub.add_argument("--master", help="JSON document with name lists and records")
@@ -161,6 +199,10 @@ def _run_file_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return outcomes.drop("fingerprint").orderBy("file_id")
 
 
+def _study_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    return options.file_job(staged(_chunks(spark, options)), _workspace(spark, options))
+
+
 def _trends(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     chunks = _chunks(spark, options)
     if options.job:
@@ -209,6 +251,46 @@ def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return maintenance.reconcile_places({options.location: rows}, _workspace(spark, options))
 
 
+def _bounds(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return audits.check_survey_bounds(Tables(spark, options.tables), _workspace(spark, options))
+
+
+def _repair_totals(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    statistics = Tables(spark, options.tables).spread("area_statistics")
+    return audits.repair_areas(statistics, _workspace(spark, options))
+
+
+def _scorecard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    workspace = _workspace(spark, options)
+    if options.tables:
+        surveys = map(Tables(spark, options.tables).spread, ("school_surveys", "health_facilities"))
+        summaries.publish_scorecard(*surveys, workspace)
+    return summaries.read_scorecard(workspace, options.district)
+
+
+def _overlap(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    workspace = _workspace(spark, options)
+    if options.tables:
+        summaries.sketch_schools(Tables(spark, options.tables).spread("enrolment"), workspace)
+    return summaries.school_overlaps(workspace).orderBy("year_a", "year_b")
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    workspace, (job, tables, read) = _workspace(spark, options), _STREAMS[options.stream]
+    streams = map(Tables(spark, options.tables).stream, tables)
+    job(*streams, workspace, options.every).awaitTermination()
+    return read(workspace)
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    workspace = _workspace(spark, options)
+    return audits.compare_versions(workspace, options.register, options.old, options.new)
+
+
+def _find(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return facilities.find_facilities(_workspace(spark, options), options.theme, options.ids)
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     workspace = _workspace(spark, options)
     if options.hierarchy:

@@ -105,6 +105,15 @@ def upsert_schools(
     return entries, [written, report]
 
 
+def preview_register(job: SchoolJob, rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """The register that a job would leave, each new entry under its school's row id."""
+    tagged = rows.withColumn("job", F.lit(job.name))
+    upsert, coder = concurrently(
+        workspace.spark, lambda: SchoolUpsert(tagged, [job], workspace), workspace.coder
+    )
+    return upsert.entries(coder).select("row_id", *REGISTER_COLUMNS)
+
+
 def code_school_rows(rows: DataFrame, rules: Rules, coder: LocationCoder) -> DataFrame:
     """Yearly rows with cleaned places, ``location_code`` and ``facility_id``."""
     coded = coder.assign(clean_places(rows, rules))

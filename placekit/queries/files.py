@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placekit.functions.files import TRENDS_FOLDER, batch_jobs, lies_in
+from placekit.functions.files import RAW_FOLDER, TRENDS_FOLDER, batch_jobs, lies_in
 from placekit.operators import catalogue
+from placekit.plans import audits, columns
 from placekit.plans.workspace import SCHOOL_REGISTER, Workspace, findings_output
 from placekit.sources.conventions import ROLE_COLUMNS, Conventions
 from placekit.sources.raw_csv import files_of, in_chunks, parse_files, records_of, staged
@@ -17,6 +18,11 @@ def _readable_files(tables: Tables) -> DataFrame:
     return parse_files(tables.spread("raw_files")).where("error IS NULL")
 
 
+def _raw_chunks(tables: Tables) -> DataFrame:
+    raw = tables.spread("raw_files").where(lies_in("path", RAW_FOLDER))
+    return staged(in_chunks(parse_files(raw)))
+
+
 def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data record of every readable CSV file. Headers and failures are stored as reports."""
     tables = Tables(spark, data_dir)
@@ -112,3 +118,18 @@ def register_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(tables, "register_csv_roundtrip")
     workspace.publish(Output(SCHOOL_REGISTER, tables.read("education_facilities")))
     return workspace.school_register()
+
+
+def validate_files_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw file and rule of its data type, the items checked and failed. Reports are stored."""
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.scratch(tables, "validate_files_by_type", folder_per_file=True)
+    return audits.validate_files(_raw_chunks(tables), workspace)
+
+
+def match_columns_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of every fifth raw file, named by their cells after learning from the others."""
+    tables = Tables(spark, data_dir)
+    workspace, chunks = Workspace.scratch(tables, "match_columns_by_content"), _raw_chunks(tables)
+    columns.learn_columns(chunks.where("file_id % 5 != 0"), workspace)
+    return columns.name_columns(chunks.where("file_id % 5 = 0"), workspace).drop("header")

@@ -12,6 +12,7 @@ from placekit.operators import schools
 from placekit.operators.frames import blank_missing_text, checkpoint, map_columns
 from placekit.plans import (
     areas,
+    audits,
     facilities,
     maintenance,
     router,
@@ -235,3 +236,21 @@ def route_and_clean_any_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job and the outcome of every CSV file after the whole data folder was processed."""
     tables, workspace = _setting(spark, data_dir, "route_and_clean_any_file")
     return router.process_data_folder(_chunks(tables, lies_in("path")), workspace)
+
+
+def compare_school_registers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of the school register that the enrolment job would add, remove or change."""
+    tables, workspace = _setting(spark, data_dir, "compare_school_registers")
+    after = yearly.preview_register(schools.ANY_ENROLMENT, tables.spread("enrolment"), workspace)
+    return audits.compare_registers(workspace.school_register(), after, workspace)
+
+
+def update_health_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health register after the rows of the last 365 days were upserted into the others."""
+    tables, workspace = _setting(spark, data_dir, "update_health_register")
+    rows = tables.spread("health_facilities")
+    since = rows.selectExpr("unix_micros(max(received_at) - INTERVAL 8760 HOURS)").first()[0]
+    is_recent = F.col("received_at") > F.timestamp_micros(F.lit(since or 0))
+    facilities.load_health_facilities(rows.where(~is_recent), workspace)
+    register = facilities.load_health_facilities(rows.where(is_recent), workspace)
+    return register.select("row_id", "source_file", "facility_id", is_recent.alias("is_recent"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placekit.operators import coordinates, percentages, population, quality, totals
 from placekit.operators.frames import checkpoint, concurrently
 from placekit.operators.places import clean_places
-from placekit.plans import areas, facilities
+from placekit.plans import areas, audits, facilities
 from placekit.plans.workspace import Workspace, findings_output
 from placekit.sources.schemas import GRADES
 from placekit.sources.tables import Tables
@@ -126,3 +126,21 @@ def area_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     workspace.publish(areas.quality_output(reports, workspace))
     return reports.drop("data_type", "thematic_area", "first_district")
+
+
+def check_district_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether facilities and schools lie within their district's outline, and if not, in whose."""
+    tables = Tables(spark, data_dir)
+    placed = audits.check_survey_bounds(tables, Workspace.scratch(tables, "check_district_bounds"))
+    return placed.selectExpr(
+        "dataset", "row_id AS record_id", "district", "status", "distance_degrees", "found_in"
+    )
+
+
+def repair_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population figures fitted to add up by sex and by place. Every change is stored."""
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.scratch(tables, "repair_area_totals")
+    return audits.repair_areas(tables.spread("area_statistics"), workspace).selectExpr(
+        "row_id", "status", "population_total AS reported_total", "male", "female", "total"
+    )

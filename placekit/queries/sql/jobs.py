@@ -133,3 +133,50 @@ MERGE_SCHOOL_SURVEYS = f"""
         {f.blanks("facility_id district county subcounty parish village school_name ownership")},
         {f.blanks("institution_type latitude longitude location_code")}, total_learners
     FROM ({_TIDY} FROM merged)"""
+
+_UNLISTED = {"latitude": "", "longitude": "", "thematic_area": "education", "village": ""}
+_FIELDS = sorted([*_ENTRY.split(), "location_code", *_UNLISTED])
+_COMPLETED = ", ".join(
+    f"if(origin = 'stored', stored.{name}, '{value}') AS {name}"
+    for name, value in _UNLISTED.items()
+)
+
+
+def _numbered_entries(rows: str) -> str:
+    return f"""
+        SELECT row_id, {f.blank("facility_id")} AS id, [{", ".join(map(f.blank, _FIELDS))}] fields,
+            row_number() OVER (PARTITION BY fields ORDER BY row_id) AS repeat
+        FROM {rows}"""
+
+
+def _left_over(side: str, other: str) -> str:
+    return f"""(
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY row_id) AS slot
+        FROM {side} ANTI JOIN {other} USING (fields, repeat))"""
+
+
+COMPARE_SCHOOL_REGISTERS = f"""
+    WITH upserted AS (
+        SELECT entries.*, {_COMPLETED}
+        FROM ({PROCESS_ENROLMENT_ANY_LEVEL}) entries
+        LEFT JOIN education_facilities stored USING (row_id)),
+    earlier AS ({_numbered_entries("education_facilities")}),
+    later AS ({_numbered_entries("upserted")})
+    SELECT a.row_id AS old_row_id, b.row_id AS new_row_id, id AS facility_id,
+        CASE WHEN a.row_id IS NULL THEN 'added' WHEN b.row_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+        list_filter({_FIELDS}, lambda name, no: a.fields[no] != b.fields[no]) AS changed_columns
+    FROM {_left_over("earlier", "later")} a
+    FULL JOIN {_left_over("later", "earlier")} b USING (id, slot)"""
+
+UPDATE_HEALTH_REGISTER = f"""
+    WITH keyed AS (
+        SELECT row_id, source_file,
+            {f.facility_id(f.camel("health_facility_name"), "subcounty")} AS facility_id,
+            received_at > max(received_at) OVER () - INTERVAL 8760 HOURS AS is_recent
+        FROM {f.cleaned("health_facilities", 2)})
+    SELECT * EXCLUDE (turn)
+    FROM (
+        SELECT *, (is_recent, min(row_id) OVER (PARTITION BY is_recent, source_file)) AS turn
+        FROM keyed)
+    QUALIFY turn = max(turn) OVER (PARTITION BY facility_id)"""

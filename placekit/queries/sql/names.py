@@ -6,12 +6,12 @@ from placekit.queries.sql import fragments as f
 from placekit.sources.schemas import STAFF_COLUMNS
 
 
-def _without_qualifiers(level: str) -> str:
+def without_qualifiers(level: str) -> str:
     stripped = f.replaced(f.camel(level), dict.fromkeys(QUALIFIERS[level], ""))
-    return f"coalesce({f.squeezed(stripped)}, '') AS {level}"
+    return f"coalesce({f.squeezed(stripped)}, '')"
 
 
-def _expanded(name: str) -> str:
+def expanded(name: str) -> str:
     # Without lookarounds a match uses up its borders, so a second pass finds the neighbours.
     name, border = f.camel(name), r"[^\p{L}\p{N}_]"
     for short, long in SCHOOL_ABBREVIATIONS.items():
@@ -21,8 +21,8 @@ def _expanded(name: str) -> str:
     return f"coalesce({name}, '')"
 
 
-STRIPPED_PLACES = ", ".join(map(_without_qualifiers, f.LEVELS))
-EXPANDED_NAME = f"{_expanded('school_name')} AS school_name"
+STRIPPED_PLACES = ", ".join(f"{without_qualifiers(level)} AS {level}" for level in f.LEVELS)
+EXPANDED_NAME = f"{expanded('school_name')} AS school_name"
 
 CLEAN_PLACE_NAMES = f"""
     SELECT row_id, district, subcounty, parish, village FROM {f.cleaned("health_facilities", 4)}"""

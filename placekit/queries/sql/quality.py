@@ -153,3 +153,44 @@ AREA_QUALITY_REPORT = f"""
             100 * valid_percentages / nullif(percentage_values, 0)]) AS quality_score,
         round(quality_score, 9) < 80 AS below_threshold
     FROM files JOIN percentages USING (source_file)"""
+
+
+def _located(dataset: str, rows: str, record_id: str, latitude: str, longitude: str) -> str:
+    points = matching.valid_points(f.cleaned(rows, 1), latitude, longitude)
+    return f"SELECT '{dataset}' dataset, {record_id} record_id, district, east, north FROM {points}"
+
+
+# An outline is stated by its edges: the ways between two points that have no other to their right.
+CHECK_DISTRICT_BOUNDS = f"""
+    WITH health AS ({_located("health_facilities", "health_facilities", "row_id", *GEO)}),
+    schools AS (
+        {_located("school_surveys", f.SUBMISSIONS, "submission_id", "latitude", "longitude")}),
+    records AS (FROM health UNION ALL FROM schools),
+    typical AS (
+        SELECT DISTINCT district AS outline, east AS x, north AS y
+        FROM (FROM health QUALIFY count(*) OVER (PARTITION BY district) >= 5)
+        WHERE record_id NOT IN (SELECT row_id FROM ({DISTRICT_COORDINATE_OUTLIERS}))),
+    edges AS (
+        SELECT outline, a.x, a.y, b.x - a.x AS dx, b.y - a.y AS dy
+        FROM typical a JOIN typical b USING (outline) JOIN typical c USING (outline)
+        GROUP BY outline, a.x, a.y, b.x, b.y
+        HAVING min((b.x - a.x) * (c.y - a.y) - (b.y - a.y) * (c.x - a.x)) > -1e-15
+            AND (dx != 0 OR dy != 0 OR count(*) = 1)),
+    offsets AS (
+        SELECT *, east - x AS px, north - y AS py,
+            least(1, greatest(0, (px * dx + py * dy) / nullif(dx * dx + dy * dy, 0))) AS along
+        FROM records LEFT JOIN edges ON true),
+    distances AS (
+        SELECT dataset, record_id, district, outline, if(min(dx * py - dy * px) > 0, 0,
+            min(sqrt((px - along * dx) ^ 2 + (py - along * dy) ^ 2))) AS distance
+        FROM offsets GROUP BY ALL),
+    judged AS (
+        SELECT dataset, record_id, district, min(distance) FILTER (outline = district) AS own,
+            coalesce(list(outline ORDER BY outline) FILTER (distance <= 1e-9), []) AS holders
+        FROM distances GROUP BY ALL)
+    SELECT dataset, record_id, district,
+        CASE WHEN own <= 1e-9 THEN 'inside' WHEN own > 0 THEN 'outside' ELSE 'no_outline' END
+            AS status,
+        if(status = 'inside', 0, own) AS distance_degrees,
+        if(status = 'inside', [], holders) AS found_in
+    FROM judged"""

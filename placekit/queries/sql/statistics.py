@@ -1,10 +1,12 @@
 """Enrolment, exams, coverage and change over time."""
 
 from placekit.queries.sql import fragments as f
+from placekit.queries.sql import names
 from placekit.queries.sql.quality import CURRENT_AREA_LINES
+from placekit.sources.schemas import SCHOOL_AMENITIES, SERVICE_COLUMNS, STOCK_COLUMNS
 
 
-def _school_years(table: str) -> str:
+def school_years(table: str) -> str:
     return f"""(
         SELECT *, {f.facility_id(f.camel("school_name"), "subcounty")} AS school_id
         FROM {f.based(table, 2)}
@@ -18,7 +20,7 @@ CURRENT_ENROLMENT = f"""
         coalesce(subtotal, list_sum([{f.PRIMARY}, {f.SECONDARY}]))::BIGINT AS learners,
         count(*) OVER line AS versions
     FROM (SELECT * REPLACE (lower({f.trimmed("gender")}) AS gender)
-        FROM {_school_years("enrolment")})
+        FROM {school_years("enrolment")})
     WHERE gender IN ('boys', 'girls')
     WINDOW line AS (PARTITION BY district, school_id, year, gender)
     QUALIFY row_number() OVER (line {f.NEWEST_FIRST}) = 1"""
@@ -58,7 +60,7 @@ SCHOOL_YEAR_PROFILE = f"""
                 AS passed,
             passed + coalesce(ungraded, 0) AS candidates,
             if(candidates > 0, passed / candidates, NULL) AS pass_rate
-        FROM {_school_years("exam_results")}
+        FROM {school_years("exam_results")}
         QUALIFY row_number() OVER (PARTITION BY district, school_id, year {f.NEWEST_FIRST}) = 1)
     SELECT district, school_id, year, learners, candidates, passed, pass_rate,
         if(pass_rate IS NULL, NULL, rank() OVER (
@@ -119,3 +121,58 @@ FACILITY_CHANGE_HISTORY = f"""
         received_at AS valid_from, lead(received_at) OVER in_order AS valid_to,
         coalesce(lead(visit) OVER in_order, visits + 1) - visit AS reports
     FROM starts WINDOW in_order AS (PARTITION BY district, facility_id ORDER BY visit)"""
+
+ENROLMENT_POPULATION_AS_OF = f"""
+    WITH fitting AS (
+        SELECT e.row_id, e.received_at AS asked_at, {{
+            'depth': 1 + (a.subcounty IS NOT NULL)::INT + (a.parish IS NOT NULL)::INT,
+            'year': a.year, 'since': a.received_at, 'id': a.row_id, 'people': a.population_total
+        }} AS line
+        FROM {f.based("enrolment", 3)} e JOIN {f.based("area_statistics", 3)} a USING (district)
+        WHERE a.population_total > 0 AND a.year <= e.year
+            AND (a.subcounty = e.subcounty OR coalesce(a.subcounty, a.parish) IS NULL)
+            AND (a.parish = e.parish OR a.parish IS NULL)),
+    chosen AS (
+        SELECT row_id, max(line) AS best FROM fitting WHERE line.since <= asked_at GROUP BY ALL)
+    SELECT row_id, best.id AS area_row_id,
+        coalesce({f.LEVEL_LIST}[best.depth], 'none') AS level,
+        best.year AS population_year, best.people AS population,
+        best.since AS valid_from, min(line.since) FILTER (line > best) AS valid_to
+    FROM enrolment LEFT JOIN chosen USING (row_id) LEFT JOIN fitting USING (row_id)
+    GROUP BY row_id, best"""
+
+
+def _latest_answers(sector: str, rows: str, name: str, key: str, columns: tuple[str, ...]) -> str:
+    answers = ", ".join(f"lower({f.trimmed(column)})" for column in columns)
+    return f"""
+        SELECT '{sector}' AS sector, district, unnest({list(columns)}) AS indicator,
+            unnest([{answers}]) AS answer
+        FROM (
+            SELECT * FROM {rows}
+            WHERE district || {f.present("subcounty")} || {f.present(name)} IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY district, {key} {f.NEWEST_FIRST}) = 1)"""
+
+
+_SCHOOL_ANSWERS = _latest_answers(
+    "education",
+    f.cleaned("(SELECT *, submission_id row_id, submitted_at received_at FROM school_surveys)", 1),
+    "school_name",
+    f.facility_id(names.expanded("school_name"), names.without_qualifiers("subcounty")),
+    SCHOOL_AMENITIES,
+)
+_HEALTH_ANSWERS = _latest_answers(
+    "health",
+    f.cleaned("health_facilities", 2),
+    "health_facility_name",
+    f.facility_id(f.camel("health_facility_name"), "subcounty"),
+    (*SERVICE_COLUMNS, *STOCK_COLUMNS),
+)
+
+DISTRICT_SERVICE_SCORECARD = f"""
+    SELECT sector, district, indicator, count(*) AS facilities,
+        count(*) FILTER (answer IN ('yes', 'no')) AS answered,
+        count(*) FILTER (answer = 'yes') AS available, available / nullif(answered, 0) AS share,
+        sum(available) OVER country / nullif(sum(answered) OVER country, 0) AS national_share
+    FROM ({_SCHOOL_ANSWERS} UNION ALL {_HEALTH_ANSWERS})
+    GROUP BY sector, district, indicator
+    WINDOW country AS (PARTITION BY sector, indicator)"""

@@ -2,6 +2,7 @@
 
 from placekit.queries.sql import fragments as f
 from placekit.queries.sql.quality import SUBTOTAL_MISSES
+from placekit.queries.sql.statistics import school_years
 
 STREAM_FACILITY_UPSERT = f"""
     SELECT facility_id, row_id, received_at, min(received_at) OVER facility AS first_received_at,
@@ -29,3 +30,39 @@ STREAM_SURVEY_PROGRESS = f"""
     FROM (SELECT *, {f.coordinate_status("latitude", "longitude")} AS status
         FROM {f.cleaned(f.SUBMISSIONS, 1)})
     GROUP BY 1, 2"""
+
+STREAM_SURVEY_SESSIONS = f"""
+    WITH judged AS (
+        SELECT {f.trimmed(f.present("submitted_by"))} AS team, submitted_at, district,
+            max(submitted_at) OVER (ORDER BY submission_id) > submitted_at + INTERVAL 168 HOURS
+                AS is_late
+        FROM {f.cleaned(f.SUBMISSIONS, 1)}),
+    marked AS (
+        SELECT *, lag(submitted_at) OVER own + INTERVAL 8 HOURS < submitted_at AS after_a_gap
+        FROM judged WHERE team IS NOT NULL WINDOW own AS (PARTITION BY team ORDER BY submitted_at))
+    SELECT team, min(submitted_at) AS started_at, max(submitted_at) AS ended_at,
+        count(*) AS submissions, count(DISTINCT district) AS districts,
+        count(*) FILTER (is_late) AS late_submissions
+    FROM (
+        SELECT *, count(*) FILTER (after_a_gap) OVER (PARTITION BY team ORDER BY submitted_at) gaps
+        FROM marked)
+    GROUP BY team, gaps"""
+
+STREAM_OVERDUE_DISTRICTS = f"""
+    SELECT district, received_at AS last_received_at, received_at + INTERVAL 8760 HOURS AS due_at,
+        lead(received_at) OVER (PARTITION BY district ORDER BY received_at) AS resolved_at
+    FROM (SELECT DISTINCT district, received_at FROM {f.cleaned("health_facilities", 1)})
+    SEMI JOIN location_master USING (district)
+    QUALIFY due_at < coalesce(resolved_at, (SELECT max(received_at) FROM health_facilities))"""
+
+STREAM_EXAM_ENROLMENT_MATCH = f"""
+    SELECT x.row_id AS exam_row_id, e.row_id AS enrolment_row_id,
+        CASE WHEN e.row_id IS NULL THEN 'exam_only' WHEN x.row_id IS NULL THEN 'enrolment_only'
+            ELSE 'matched' END AS status,
+        coalesce(x.district, e.district) AS district,
+        coalesce(x.school_id, e.school_id) AS school_id, coalesce(x.year, e.year) AS year,
+        x.total AS exam_total, e.p7
+    FROM {school_years("exam_results")} x
+    FULL JOIN {school_years("(FROM enrolment WHERE p7 IS NOT NULL)")} e
+        ON x.district = e.district AND x.school_id = e.school_id AND x.year = e.year
+        AND abs(epoch_us(x.received_at) - epoch_us(e.received_at)) <= 180 * 86400000000"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placekit.operators import enrolment, facilities
-from placekit.operators.population import current_area_lines
+from placekit.operators.population import current_area_lines, with_population_in_force
+from placekit.plans import summaries
 from placekit.plans.workspace import Workspace
 from placekit.sources.tables import Tables
 
@@ -68,3 +69,27 @@ def facility_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     rows = tables.spread("health_facilities").drop("parish", "village")
     return facilities.change_history(facilities.identify(rows, tables.rules))
+
+
+def enrolment_population_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population in force for each enrolment row when it arrived, and until when it was."""
+    tables = Tables(spark, data_dir)
+    rows, statistics = tables.read("enrolment"), tables.read("area_statistics")
+    return with_population_in_force(rows, statistics, tables.rules).drop(*rows.columns[1:])
+
+
+def district_service_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each district's schools and health facilities with each service, as stored."""
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.scratch(tables, "district_service_scorecard")
+    surveys = map(tables.spread, ("school_surveys", "health_facilities"))
+    summaries.publish_scorecard(*surveys, workspace)
+    return summaries.read_scorecard(workspace)
+
+
+def approx_school_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated numbers of schools that each two years of enrolment share, from stored sketches."""
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.scratch(tables, "approx_school_overlap")
+    summaries.sketch_schools(tables.spread("enrolment"), workspace)
+    return summaries.school_overlaps(workspace)

@@ -12,7 +12,7 @@ from placekit.functions.places import LEVELS
 from placekit.operators.hierarchy import describe, with_parent_code
 from placekit.plans.workspace import NODES, Workspace
 from placekit.sources.tables import Tables
-from placekit.streaming import facilities, intake, schools
+from placekit.streaming import alerts, exams, facilities, intake, schools, sessions
 
 StreamingJob = Callable[[DataFrame, Workspace], StreamingQuery]
 
@@ -70,3 +70,28 @@ def stream_survey_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and records that landed per month, data type and theme."""
     return _drain(Tables(spark, data_dir), "raw_files", intake.watch_files, intake.INTAKE_TOTALS)
+
+
+def stream_survey_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each survey team's sessions of field work, with the submissions that came in late."""
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.scratch(tables, "follow_sessions")
+    sessions.follow_sessions(tables.stream("school_surveys"), workspace).awaitTermination()
+    return sessions.read_sessions(workspace)
+
+
+def stream_overdue_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each time that a known district sent no health survey for over a year."""
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.scratch(tables, "watch_deliveries")
+    alerts.watch_deliveries(tables.stream("health_facilities"), workspace).awaitTermination()
+    return alerts.read_alerts(workspace)
+
+
+def stream_exam_enrolment_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exam results with the final-grade enrolment received around them, and the rows left alone."""
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.scratch(tables, "match_exams")
+    streams = map(tables.stream, ("exam_results", "enrolment"))
+    exams.match_exams(*streams, workspace).awaitTermination()
+    return exams.read_matches(workspace)

@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.brute_force import facilities, files, places, schools
+from tests.brute_force import audits, facilities, files, places, schools, timelines
 from tests.support import QUERIES, assert_same_rows
 
 EXPECTED = {
     name: function
-    for module in (facilities, files, places, schools)
+    for module in (audits, facilities, files, places, schools, timelines)
     for name, function in vars(module).items()
     if name in QUERIES
 }
@@ -24,12 +24,16 @@ SIZE_DEPENDENT = """
     export_master_json recode_school_register reconcile_place_paths
     process_enrolment_any_level rekey_education_facilities school_year_profile
     similar_facility_names unmatched_location_report update_location_master validate_locations
+    check_district_bounds compare_school_registers enrolment_population_as_of repair_area_totals
+    stream_exam_enrolment_match stream_survey_sessions update_health_register validate_files_by_type
 """.split()
 # These measure their input or must return rows even without any.
 SENSITIVE_TO_NO_ROWS = """
     batch_clean_facility_files batch_trend_files cross_reference_districts extend_hierarchy
     merge_school_surveys nearest_health_facility process_exam_results stream_enrolment_coding
-    export_master_json stream_survey_progress validate_hierarchy
+    export_master_json stream_survey_progress validate_hierarchy check_district_bounds
+    compare_school_registers enrolment_population_as_of repair_area_totals validate_files_by_type
+    stream_exam_enrolment_match stream_overdue_districts stream_survey_sessions
 """.split()
 
 CASES = [
@@ -64,8 +68,10 @@ def test_only_estimates_and_the_router_lack_a_brute_force_version():
         "approx_distinct_counts",
         "approx_enrolment_quantiles",
         "approx_school_name_matches",
+        "approx_school_overlap",
         "impute_enrolment",
         "learn_duplicate_matcher",
+        "match_columns_by_content",
         "predict_facility_level",
         "route_and_clean_any_file",
     ]

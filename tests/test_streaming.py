@@ -10,12 +10,13 @@ from placekit.operators.hierarchy import describe
 from placekit.plans.workspace import Workspace
 from placekit.sources.folder import stream_csv_folder
 from placekit.sources.tables import Tables
-from placekit.streaming import facilities, intake, schools
+from placekit.streaming import alerts, exams, facilities, intake, schools, sessions
 from tests.brute_force import facilities as expected_facilities
 from tests.brute_force import files as expected_files
 from tests.brute_force import places as expected_places
 from tests.brute_force import schools as expected_schools
 from tests.brute_force import text as t
+from tests.brute_force import timelines
 from tests.support import assert_same_rows, rows_of, stop_before_publishing
 
 
@@ -82,6 +83,26 @@ def test_survey_progress_counts_copies_once(feed, awkward):
     )
 
 
+def test_sessions_and_lateness_do_not_depend_on_the_order_of_reading(feed, awkward):
+    _, workspace = feed("school_surveys", sessions.follow_sessions)
+    assert_same_rows(sessions.read_sessions(workspace), timelines.stream_survey_sessions(awkward))
+    late = workspace.read(sessions.LATE_SUBMISSIONS).select("submission_id")
+    assert_same_rows(late, zip(timelines.late_submissions(awkward)))
+
+
+def test_no_alert_is_raised_twice(feed, awkward):
+    _, workspace = feed("health_facilities", alerts.watch_deliveries)
+    assert_same_rows(alerts.read_alerts(workspace), timelines.stream_overdue_districts(awkward))
+
+
+def test_each_match_is_stored_once(feed, awkward):
+    def job(enrolment, workspace):
+        return exams.match_exams(workspace.seed.stream("exam_results"), enrolment, workspace)
+
+    _, workspace = feed("enrolment", job)
+    assert_same_rows(exams.read_matches(workspace), timelines.stream_exam_enrolment_match(awkward))
+
+
 def test_each_file_is_logged_once(feed, awkward):
     _, workspace = feed("raw_files", intake.watch_files)
     totals = list(expected_files.stream_file_intake(awkward))
