@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -13,7 +14,11 @@ from pyspark.sql import functions as F
 from placekit.session import broadcast_bytes, new_output_folder, shared_folder, task_rows
 from placekit.sources.filesystem import FileSystem
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows hold whole texts or arrays, and a batch of them is in memory several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 # So many of the largest keys are salted; no other holds more than that fraction of the rows.
 _SALTED_KEYS = 10_000
 # What one id takes up in a broadcast hash table.
@@ -21,6 +26,8 @@ _BYTES_PER_ID = 32
 
 Stage = Callable[[DataFrame], DataFrame]
 _temporary_stage: ContextVar[Stage | None] = ContextVar("temporary_stage", default=None)
+_staging: dict[SparkSession, tuple[int, dict[str, str]]] = {}
+_switching = threading.Lock()
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -54,14 +61,29 @@ def scratch(spark: SparkSession) -> Iterator[Stage]:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    spark = rows.sparkSession
-    setting = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _staging_settings(rows.sparkSession):
         rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _staging_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings belong to a session, so the last of several overlapping steps restores them."""
+    with _switching:
+        steps, before = _staging.get(spark) or (0, {key: spark.conf.get(key) for key in _SETTINGS})
+        _staging[spark] = steps + 1, before
+        for setting in _SETTINGS.items():
+            spark.conf.set(*setting)
+    try:
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, setting)
-    return spark.read.schema(rows.schema).parquet(folder)
+        with _switching:
+            steps, before = _staging.pop(spark)
+            if steps > 1:
+                _staging[spark] = steps - 1, before
+            else:
+                for setting in before.items():
+                    spark.conf.set(*setting)
 
 
 def salted_join(
