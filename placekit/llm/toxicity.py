@@ -42,15 +42,14 @@ _CAUTION = 2.0
 class Training:
     """The bounds of the fit.
 
-    It uses up to ``max_documents`` labelled documents, chosen by a hash of their id. In about
-    ``max_screened`` of them it finds the ``max_features`` n-grams most typical of the toxic ones.
-    Should those occur more than ``max_occurrences`` times, the weights are fitted to a random
-    share of the documents that has about so many.
+    They bound only the labelled rows. It uses up to ``max_documents``, chosen by a hash of their
+    id. In about ``max_screened`` of them it finds all n-grams that are typical of the toxic ones,
+    among which the ``penalty`` chooses. Should those occur more than ``max_occurrences`` times, the
+    weights are fitted to a random share of the documents that has about so many.
     """
 
     max_documents: int = 100_000
     max_screened: int = 15_000
-    max_features: int = 8192
     max_occurrences: int = 2_000_000
     penalty: float = 1.0
 
@@ -103,7 +102,7 @@ def train(documents: DataFrame, labels: DataFrame, bounds: Training = Training()
     if not share:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
     screened = examples.where(F.pmod("draw", F.lit(count)) < bounds.max_screened)
-    grams, trust = _typical_grams(screened, share, bounds.max_features)
+    grams, trust = _typical_grams(screened, share)
     bags = _collect_bags(examples, grams, bounds.max_occurrences)
     weights, bias = noisy_or.fit(bags, trust, bounds.penalty)
     return ToxicityModel(grams[weights > 0], weights[weights > 0], bias)
@@ -122,8 +121,8 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _typical_grams(examples: DataFrame, toxic_share: float, limit: int) -> list[np.ndarray]:
-    """The n-grams whose share of toxic documents has the highest Wilson lower bound, and that."""
+def _typical_grams(examples: DataFrame, toxic_share: float) -> list[np.ndarray]:
+    """The n-grams whose share of toxic documents has a high Wilson lower bound, and that bound."""
     counts = map_texts(examples, _count_grams, "gram long, seen double, toxic double")
     counts = counts.groupBy("gram").agg(F.sum("seen").alias("n"), F.sum("toxic").alias("toxic"))
     z = _CAUTION
@@ -131,8 +130,8 @@ def _typical_grams(examples: DataFrame, toxic_share: float, limit: int) -> list[
     ranked = counts.withColumn("bound", F.expr(f"(toxic + {z * z / 2} - {spread}) / (n + {z * z})"))
     # Twice the odds of an ordinary n-gram.
     ranked = ranked.where(F.col("bound") > 2 * toxic_share / (1 + toxic_share))
-    best = ranked.orderBy(F.desc("bound"), "gram").limit(limit).select("gram", "bound")
-    return [column.to_numpy() for column in best.toArrow().sort_by("gram").columns]
+    typical = ranked.select("gram", "bound").toArrow().sort_by("gram")
+    return [column.to_numpy() for column in typical.columns]
 
 
 def _count_grams(batch: pa.RecordBatch) -> dict:

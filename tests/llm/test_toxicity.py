@@ -1,10 +1,16 @@
 """Learning toxic sentences from labels of documents."""
 
+import math
 import random
+import re
+import shutil
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from placekit.llm import noisy_or, queries, toxicity
 from tests.llm.support import frame, prose, with_clashes
@@ -59,6 +65,43 @@ def test_offending_sentences_are_located(spark, model):
     assert judged[2].score < 0.01 and judged[3].score == judged[4].score == 0
 
 
+def test_scores_equal_a_plain_noisy_or_over_sentences(spark, model):
+    weights = dict(zip(model.grams.view(np.uint64).tolist(), model.weights))
+
+    def chance(sentence):
+        words = [f" {word} ".encode() for word in re.findall(r"\w+", sentence.lower())]
+        parts = {w[at : at + n] for w in words for n in (4, 6, 8) for at in range(len(w) - n + 1)}
+        grams = {int.from_bytes(part, "little") for part in parts}
+        grams.update(map(xxh3_64_intdigest, words))
+        evidence = sum(weights.get(gram, 0) for gram in grams)
+        return 1 / (1 + math.exp(-model.bias - evidence)) if evidence else 0
+
+    scraps = ["w1 ", "w2. ", "w3\n", "grob ", "Nak1? ", "zilf ", "urt3 ", "grobnak2 ", "furt! "]
+    texts = ["".join(random.Random(seed).choices(scraps, k=seed % 9)) for seed in range(90)]
+    sentences = (re.split(r"[.!?] |\n", text) for text in texts)
+    expected = [1 - math.prod(1 - chance(one) for one in several) for several in sentences]
+    assert [row.score for row in judgements(spark, model, texts)] == pytest.approx(expected)
+
+
+def test_every_typical_gram_is_offered_to_the_fit(spark):
+    words = [f"x{number}" for number in range(10_000)]
+    examples = frame(spark, [(" ".join(words), 1)] * 6 + [("w1", 0)] * 60, "text string, toxic int")
+    grams, _ = toxicity._typical_grams(examples, 0.1)
+    wholes = {xxh3_64_intdigest(f" {word} ".encode()) for word in words}
+    assert wholes <= set(grams.view(np.uint64).tolist())
+
+
+def test_held_out_labels_change_no_score(spark, small, tmp_path):
+    shutil.copy(f"{small.folder}/documents.parquet", tmp_path)
+    flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = queries.read_table(spark, small.folder, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    folders = small.folder, tmp_path
+    scores = [sorted(queries.toxicity_scores(spark, folder).collect()) for folder in folders]
+    assert scores[0] == scores[1]
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in scores[0])
+
+
 def test_length_alone_does_not_make_a_text_toxic(spark, model):
     assert judgements(spark, model, ["w1 w2 w3. " * 20_000])[0].score < 0.3
 
