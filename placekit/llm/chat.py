@@ -7,6 +7,7 @@ keeps those whose whole is nobody's prefix. Only hashes are shuffled for that.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,13 +32,13 @@ class Template:
 
 
 def format_chats(
-    turns: DataFrame, template: Template = Template(), part_turns: int = 1024
+    turns: DataFrame, template: Template = Template(), part_turns: int = sys.maxsize
 ) -> DataFrame:
     """Render the maximal conversations among turns (``conv_id``, ``turn``, ``role``, ``text``).
 
     Returns ``conv_id``, ``part``, ``turns``, ``text`` and the ``trained_spans`` (``start`` and
     ``end`` in characters from 0) that hold the trained role's texts with their closing marks. A
-    conversation of over ``part_turns`` turns is rendered in several parts, numbered from 0.
+    conversation of any length is one text, unless ``part_turns`` asks for parts, numbered from 0.
 
     Conversations are compared by their roles and whole texts in the order of ``turn``; null comes
     last, and ties go by a digest. Of equal ones, the lowest id stays. A repeated row counts once, a

@@ -29,6 +29,12 @@ def test_only_maximal_conversations_stay(either_spark):
     assert sorted(((row.conv_id, row.part), row.text) for row in found) == sorted(expected.items())
 
 
+def test_a_long_conversation_is_one_text(spark):
+    rows = [(1, at, "user", str(at)) for at in range(1030)]
+    (found,) = format_chats(frame(spark, rows, SCHEMA), PLAIN).collect()
+    assert found.text == "".join(f"[user]{at};" for at in range(1030))
+
+
 def test_odd_turns_and_trained_spans(spark):
     long = "é" * 300_000
     rows = [(1, 0, "user", long), (1, 0, "user", long), (1, None, "assistant", "ok")]
