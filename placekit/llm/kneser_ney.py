@@ -129,7 +129,7 @@ def train(
     documents: DataFrame,
     order: int = 3,
     common_words: int = 1_000_000,
-    min_count: int = 2,
+    min_count: int = 1,
     shard_grams: int = 250_000,
 ) -> NgramModel:
     """Count all n-grams of every ``text``, and estimate the model from them.

@@ -49,18 +49,27 @@ _PARTIAL_SUMS = ", ".join(["shard long", *(f"{name} array<{of}>" for name, of in
 
 
 def classify_quality(
-    documents: DataFrame, model: NgramModel, keep_quantile: float = 0.9
+    documents: DataFrame,
+    model: NgramModel,
+    keep_quantile: float = 0.9,
+    trained_on: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of :func:`perplexities`, with their language's ``threshold`` and ``keep``.
 
     The threshold is the lowest perplexity that ``keep_quantile`` of the language's rows do not
     exceed, and all rows up to it are kept, ties included. A null language is one of its own.
+
+    The model has all but memorised the documents whose ``doc_id`` is listed in ``trained_on``, so
+    they have no say in a threshold. A language with no others has none, and keeps all.
     """
-    scored = stage(perplexities(documents, model))
+    scored = perplexities(documents, model)
+    seen = (scored.limit(0) if trained_on is None else trained_on).select("doc_id").distinct()
+    scored = stage(scored.join(seen.withColumn("seen", F.lit(True)), "doc_id", "left"))
     # The aggregate holds a count per distinct value, and rounding has bounded their number.
-    quantile = F.expr(f"percentile_disc({keep_quantile}) WITHIN GROUP (ORDER BY perplexity)")
-    judged = with_group_values(scored, ["lang"], quantile.alias("threshold"))
-    return judged.withColumn("keep", F.col("perplexity") <= F.col("threshold"))
+    unseen = "nvl2(seen, NULL, perplexity)"
+    quantile = F.expr(f"percentile_disc({keep_quantile}) WITHIN GROUP (ORDER BY {unseen})")
+    judged = with_group_values(scored, ["lang"], quantile.alias("threshold")).drop("seen")
+    return judged.withColumn("keep", F.expr("coalesce(perplexity <= threshold, true)"))
 
 
 def perplexities(
@@ -69,7 +78,8 @@ def perplexities(
     """For every row its ``doc_id``, ``lang``, ``tokens`` and ``perplexity`` per token.
 
     The end of a text is a token, so a null or empty text has one. Texts are scored whole, repeated
-    rows alike, and other columns are ignored. The log perplexity is rounded to four decimals.
+    rows alike, other columns are ignored, and no rows give no rows. The log perplexity is rounded
+    to four decimals.
 
     The other arguments only shape the work. A shard is copied until each task has about
     ``task_tokens``, and a corpus much larger than the model is scored in up to ``max_waves`` parts

@@ -105,8 +105,8 @@ def quality_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under trigrams of all good, harmless ones, and its verdict."""
     documents = read_table(spark, data_dir, "documents")
     trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
-    model = kneser_ney.train(with_listed_ids(documents, trusted), min_count=1)
-    return classify_quality(documents, model)
+    model = kneser_ney.train(with_listed_ids(documents, trusted))
+    return classify_quality(documents, model, trained_on=trusted)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 import pytest
 
 from placekit.llm import kneser_ney, queries
-from placekit.llm.frames import with_listed_ids
 from placekit.llm.perplexity import classify_quality, perplexities
 from tests.llm.support import frame, with_clashes
 
@@ -122,15 +121,17 @@ def test_without_training_text_all_documents_tie_and_are_kept(spark):
     assert classify_quality(frame(spark, [], SCHEMA), model).count() == 0
 
 
-def test_held_out_junk_lies_beyond_its_languages_threshold(spark, data_root):
-    documents = queries.read_table(spark, data_root / "sf0.1", "documents")
+def test_held_out_junk_lies_beyond_its_languages_threshold(spark, data_root, tmp_path):
     labels = queries.read_table(spark, data_root / "sf0.1", "labels")
-    trusted = labels.where("quality = 1").where(~queries.is_held_out())
-    judged = classify_quality(documents, kneser_ney.train(with_listed_ids(documents, trusted)))
-    rows = judged.join(labels.where(queries.is_held_out()), "doc_id", "left").collect()
-    for lang, threshold in {(row.lang, row.threshold) for row in rows}:
-        values = sorted(row.perplexity for row in rows if row.lang == lang)
+    labels.where(~queries.is_held_out()).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.1" / "documents.parquet")
+    judged = queries.quality_by_perplexity(spark, tmp_path).join(labels, "doc_id", "left")
+    judged = judged.withColumn("held_out", queries.is_held_out()).collect()
+    unseen = [row for row in judged if row.held_out or (row.quality, row.toxic) != (1, 0)]
+    for lang, threshold in {(row.lang, row.threshold) for row in judged}:
+        values = sorted(row.perplexity for row in unseen if row.lang == lang)
         assert threshold == values[math.ceil(0.9 * len(values)) - 1]
+    rows = [row for row in judged if row.held_out]
     outcomes = Counter((row.quality, row.keep) for row in rows)
     assert outcomes[1, False] < 0.05 * outcomes[1, True]
     assert outcomes[0, False] > outcomes[0, True]
