@@ -103,12 +103,18 @@ def salted_join(
     return salted.join(copies, [key, "salt"], how).drop("salt", "salts")
 
 
-def with_listed_ids(rows: DataFrame, listed: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows whose id is listed. They are shuffled only if the list is too long to broadcast."""
-    ids = listed.select(id_column)
+def with_listed_ids(
+    rows: DataFrame, listed: DataFrame, id_column: str = "doc_id", how: str = "left_semi"
+) -> DataFrame:
+    """The rows whose id is listed, or with 'left_anti' the others.
+
+    They are shuffled only if the list is too long to broadcast.
+    """
+    ids = listed.select(F.col(id_column).alias("listed_id"))
     if ids.count() * _BYTES_PER_ID <= broadcast_bytes(rows.sparkSession):
         ids = F.broadcast(ids)
-    return rows.join(ids, id_column, "left_semi")
+    is_listed = F.col(f"_rows.{id_column}") == F.col("_listed.listed_id")
+    return rows.alias("_rows").join(ids.alias("_listed"), is_listed, how)
 
 
 def text_or_empty(name: str = "text") -> Column:

@@ -41,10 +41,11 @@ def jaccard_classes(
     """One row per row: ``doc_id``, ``class_id``, ``links`` and ``is_first``.
 
     ``links`` counts the other rows whose text is at least as similar as the threshold. A class is
-    everything connected by links. Its first document has the lowest id (null last, ties by a
-    digest of the text), and gives the class that id. Null text is empty, and texts without words
-    are copies of each other. Texts of any length are compared whole. Repeated rows are linked and
-    get equal results. Other columns are ignored. ``block_texts`` only sizes the tasks.
+    everything connected by links. Its first document has the lowest id (null last, ties by a digest
+    of the text), and gives the class that id. Null text is empty, and texts without words are
+    copies of each other. Texts of any length are compared whole. Repeated rows are linked and get
+    equal results. Other columns are ignored, and no rows give no rows. Ids must be whole numbers.
+    ``block_texts`` only sizes the tasks.
     """
     rows = documents.select(_doc_id(), _digest())
     classes = _classes_of_texts(

@@ -60,8 +60,9 @@ class Mixture:
     """A recipe worked out for a corpus. Only a few numbers per document are ever shuffled.
 
     ``tokens`` gives each document's size; null and negative count as 0. ``identity`` fixes its
-    place in every epoch. Rows of equal identity each count, and are taken or left together. A
-    leaf without tokens yields nothing, and a budget beyond the whole supply yields that supply.
+    place in every epoch. Rows of equal identity each count, and are taken or left together. A leaf
+    without tokens yields nothing, and a budget beyond the whole supply yields that supply. No
+    documents give no rows.
 
     ``budgets`` has a row per leaf: ``path``, ``documents``, ``supply`` and ``quota`` in tokens.
     """

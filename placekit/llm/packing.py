@@ -36,7 +36,7 @@ def cut_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids`` (unsigned 32-bit, little-endian). A null or empty text is one piece holding
     ``end_id``. Every row is cut, also one that is repeated or lacks an id. Other columns are
-    ignored.
+    ignored, and no rows give no pieces.
     """
     return map_texts(
         documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")),

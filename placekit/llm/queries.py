@@ -19,8 +19,10 @@ from placekit.llm.packing import cut_pieces, pack_pieces
 from placekit.llm.perplexity import classify_quality
 from placekit.llm.projection_forest import nearest_neighbours
 from placekit.llm.token_alignment import Alignment, Pairing, align_tokens
+from placekit.llm.token_ledger import TokenLedger, count_tokens, inserted
 from placekit.llm.token_links import count_links, score_documents
 from placekit.llm.tokenizer import Tokenizer, tokenizer_file
+from placekit.session import new_output_folder
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -101,6 +103,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.selectExpr("doc_id", f"{_DOMAIN} AS domain", "lang", "source", "tokens", "epoch")
 
 
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source and language, with their sums over either and both."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), [training_tokenizer(spark)])
+    ledger = TokenLedger(spark, new_output_folder(spark, "token_ledger"))
+    ledger.commit("all documents", inserted(counts))
+    return ledger.rollup()
+
+
 def quality_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under trigrams of all good, harmless ones, and its verdict."""
     documents = read_table(spark, data_dir, "documents")

@@ -23,7 +23,7 @@ def count_tokens(documents: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataF
     """``doc_id``, ``source``, ``lang``, ``tokenizer`` (its version) and ``tokens``.
 
     There is a row per tokenizer for every row, repeated or not. A null or empty text has 0 tokens.
-    Other columns are ignored.
+    Other columns are ignored, and no rows give no rows.
     """
     text = F.col("text").cast("string")
     return union_all(

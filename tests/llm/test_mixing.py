@@ -42,6 +42,33 @@ def test_shortages_go_to_siblings_before_ancestors(spark, tokens, expected):
     assert {leaf.path[2]: leaf.quota for leaf in budgets.collect()} == expected
 
 
+def plain_quotas(supplies, budget, levels, path=()):
+    """Raise all children in proportion to their weights, setting aside each that is used up."""
+    if len(path) == len(levels):
+        return {path: budget}
+    level, offers, quotas = levels[len(path)], Counter(), {}
+    for leaf, supply in supplies.items():
+        offers[leaf[len(path)]] += supply * (leaf[: len(path)] == path)
+    weights = {name: level.weights.get(name, level.default) for name in +offers}
+    for name in sorted(weights, key=lambda name: offers[name] / weights[name]):
+        share = min(offers[name], budget / sum(weights.values()) * weights.pop(name))
+        quotas |= plain_quotas(supplies, share, levels, (*path, name))
+        budget -= share
+    return quotas
+
+
+@pytest.mark.parametrize("tokens", [3000, 60_000])
+def test_quotas_equal_a_recursion_over_the_tree(spark, tokens):
+    chance = random.Random(tokens)
+    weights = ({name: chance.uniform(0.1, 5) for name in "abc"} for _ in range(3))
+    levels = [Level(*level) for level in zip(("domain", "lang", "source"), weights)]
+    supplies = {tuple(chance.choices("abcd", k=3)): 10 ** chance.randint(1, 4) for _ in range(50)}
+    rows = [(number, *leaf, supply) for number, (leaf, supply) in enumerate(supplies.items())]
+    budgets = mixture(frame(spark, rows, SCHEMA), Recipe(levels, tokens)).budgets
+    found = {tuple(leaf.path): leaf.quota for leaf in budgets.collect()}
+    assert found == pytest.approx(plain_quotas(supplies, tokens, levels), abs=3)
+
+
 def test_each_leaf_yields_the_longest_prefix_of_its_epochs_that_fits(either_spark):
     chance = random.Random(0)
     leaves = [("web", "en", "hot")] * 12 + [("web", None, None), ("books", "fr", "b"), (None,) * 3]
