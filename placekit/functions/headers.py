@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from placekit.sources.rules import Rules
 
 UNKNOWN_COLUMN = "unknown_column"
 COORDINATE_ROLES = ("latitude", "longitude")
+# The column that lists, in order, the rules about any header of a file.
+OWN_RULES = "_own_rules"
 
 
 def fallback_name(header: Text, conventions: Conventions = Conventions()) -> Column:
@@ -36,27 +38,34 @@ def fallback_name(header: Text, conventions: Conventions = Conventions()) -> Col
 
 
 def name_by_file(header: Text, path: Text, rules: Rules) -> Column:
-    """The standard name by a global rule, else a rule for such files, else the fallback."""
-    name = F.lower(file_name(path))
-    by_file = (
-        F.when(F.contains(name, F.lit(selector)), mapped(header, targets))
-        for selector, targets in rules.in_order("file")
-    )
-    return _standard_name(header, rules, by_file)
+    """The standard name by a global rule, else a rule for such files, else the fallback.
+
+    Rules that are joined as a table are read from the column :data:`OWN_RULES`.
+    """
+    return _standard_name(header, rules, "file", F.lower(file_name(path)).contains)
 
 
 def name_by_context(header: Text, kind: str, context: Text, rules: Rules) -> Column:
     """As :func:`name_by_file`, with the rules for a 'data_type' or a 'theme' in the middle."""
-    by_context = (
-        F.when(column(context) == selector, mapped(header, targets))
-        for selector, targets in rules.in_order(kind)
-    )
-    return _standard_name(header, rules, by_context)
+    return _standard_name(header, rules, kind, lambda selector: column(context) == selector)
+
+
+def _standard_name(
+    header: Text, rules: Rules, kind: str, selects: Callable[[Column], Column]
+) -> Column:
+    def joined(of_kind: str, fits: Callable[[Column], Column]) -> Column:
+        def applies(rule: Column) -> Column:
+            return (rule.kind == of_kind) & (rule.source == column(header)) & fits(rule.selector)
 
+        return F.get(F.filter(OWN_RULES, applies), 0)["target"]
 
-def _standard_name(header: Text, rules: Rules, selective: Iterable[Column]) -> Column:
-    fallback = fallback_name(header, rules.conventions)
-    return F.coalesce(mapped(header, rules.targets("global")), *selective, fallback)
+    if rules.joins_renames():
+        names = [joined("global", F.isnotnull), joined(kind, selects)]
+    else:
+        names = [mapped(header, rules.targets("global"))]
+        for selector, targets in rules.in_order(kind):
+            names.append(F.when(selects(F.lit(selector)), mapped(header, targets)))
+    return F.coalesce(*names, fallback_name(header, rules.conventions))
 
 
 def renamed(header: Text, targets: Mapping[str, str]) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from placekit.functions import files, headers
 from placekit.functions.checks import findings
 from placekit.functions.text import is_number, mapped, matches, text_array
-from placekit.operators.frames import compute_once
-from placekit.operators.lookup import GROUP_ROWS, Summary
+from placekit.operators.frames import aggregate, compute_once
+from placekit.operators.lookup import GROUP_ROWS, Lookup, Summary
 from placekit.sources.conventions import ROLE_COLUMNS, ROLE_KEYWORDS, Conventions
 from placekit.sources.raw_csv import CHUNK_RECORDS, records_of
 from placekit.sources.rules import Rules
@@ -71,7 +71,20 @@ def school_levels(parsed: DataFrame) -> DataFrame:
 def with_standard_names(parsed: DataFrame, rules: Rules) -> DataFrame:
     """Add ``names``, the standard name of each header."""
     names = F.transform("header", lambda header: headers.name_by_file(header, "path", rules))
-    return compute_once(parsed, {"names": names})
+    return compute_once(_with_own_rules(parsed, rules), {"names": names}).drop(headers.OWN_RULES)
+
+
+def _with_own_rules(parsed: DataFrame, rules: Rules) -> DataFrame:
+    """Join the rules that are too many for a literal, once for each distinct row of headers."""
+    if not rules.joins_renames():
+        return parsed
+    by_header = rules.renames(parsed.sparkSession).groupBy(F.col("source").alias("key"))
+    by_header = Lookup(by_header.agg(F.collect_list(F.struct("*")).alias("value")))
+    layouts = parsed.groupBy("header").agg(F.count("*").alias(GROUP_ROWS))
+    asked = layouts.withColumn("text", F.explode(F.array_distinct("header")))
+    own = F.expr(f"sort_array(flatten(collect_list(found[0]))) AS {headers.OWN_RULES}")
+    found = aggregate(by_header.probe(asked, ["text"], "found"), ["header", GROUP_ROWS], own)
+    return Summary(found, ["header"]).onto(parsed)
 
 
 def with_roles(named: DataFrame, conventions: Conventions) -> DataFrame:
@@ -130,7 +143,9 @@ def standard_columns(parsed: DataFrame, rules: Rules) -> DataFrame:
 
 def columns_by_context(parsed: DataFrame, rules: Rules) -> DataFrame:
     """Each column's name by the rules for its file's data type, and by those for its theme."""
-    return _per_column(classify(parsed, rules.conventions), "data_type", "thematic_area").select(
+    classified = _with_own_rules(classify(parsed, rules.conventions), rules)
+    carried = [name for name in classified.columns if name not in ("file_id", "header")]
+    return _per_column(classified, *carried).select(
         "file_id",
         "column_no",
         "header",

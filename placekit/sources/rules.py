@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 # Up to so many district aliases are written into a query's plan. More are joined as a table.
 LITERAL_ALIASES = 200
+# The same for the kinds of rules that give headers their standard names.
+LITERAL_RENAMES = 500
+_RENAMES = ("global", "file", "data_type", "theme")
 
 # The sections of a settings file that hold rules, and the kinds of those rules.
 _KINDS = {
@@ -50,12 +53,14 @@ class Rule(NamedTuple):
 class Rules:
     """Rules in order of precedence, and the conventions that apply where no rule does.
 
-    A table with many district aliases keeps them in ``alias_table`` instead of ``entries``.
+    A table with many rules keeps its district aliases in ``alias_table``, and the rules for
+    standard names in ``rename_table``, instead of ``entries``.
     """
 
     entries: tuple[Rule, ...] = ()
     conventions: Conventions = field(default_factory=Conventions)
     alias_table: DataFrame | None = None
+    rename_table: DataFrame | None = None
 
     @classmethod
     def standard(cls) -> Rules:
@@ -72,17 +77,18 @@ class Rules:
     def from_table(cls, table: DataFrame) -> Rules:
         """Load a table of rule_no, rule_kind, selector, source_text and target_text."""
         table = table.select("rule_no", "rule_kind", "selector", "source_text", "target_text")
-        table, aliases = table.fillna(""), None
+        table, aliases, renames = table.fillna(""), None, None
         rows = table.take(LITERAL_ALIASES + 1)
         if len(rows) > LITERAL_ALIASES:
-            rows = table.where("rule_kind != 'district'").collect()
+            rows = table.where(~F.col("rule_kind").isin("district", *_RENAMES)).collect()
+            renames = table.where(F.col("rule_kind").isin(*_RENAMES)).toDF("rule_no", *Rule._fields)
             aliases = (
                 table.where("rule_kind = 'district'")
                 .groupBy(F.col("source_text").alias("alias"))
                 .agg(F.min_by("target_text", "rule_no").alias("district"))
             )
         rows.sort(key=lambda row: row.rule_no)
-        return cls(tuple(Rule(*row[1:]) for row in rows), alias_table=aliases)
+        return cls(tuple(Rule(*row[1:]) for row in rows), Conventions(), aliases, renames)
 
     def with_yaml(self, *locations: str) -> Rules:
         """:meth:`with_sections` for local YAML files, or folders of them (needs PyYAML)."""
@@ -106,11 +112,13 @@ class Rules:
             log.warning("the settings section %s is unknown and has no effect", name)
         given = {kind: sections[name] for name, kind in _KINDS.items() if name in sections}
         new = (rule for kind, section in given.items() for rule in _rules_of(kind, section))
+        renames = self.rename_table
         return replace(
             self,
             entries=(*new, *(rule for rule in self.entries if rule.kind not in given)),
             conventions=self.conventions.with_sections(sections),
             alias_table=None if "district" in given else self.alias_table,
+            rename_table=None if renames is None else renames.where(~F.col("kind").isin([*given])),
         )
 
     def targets(self, kind: str) -> dict[str, str]:
@@ -130,6 +138,20 @@ class Rules:
             return self.alias_table
         return spark.createDataFrame(list(aliases.items()), "alias string, district string")
 
+    def joins_renames(self) -> bool:
+        """Whether the rules for standard names are too many to be written into a plan."""
+        listed = sum(rule.kind in _RENAMES for rule in self.entries)
+        return self.rename_table is not None or listed > LITERAL_RENAMES
+
+    def renames(self, spark: SparkSession) -> DataFrame:
+        """Those rules as a table of ``rule_no`` and the fields of a :class:`Rule`."""
+        listed = [(no, *rule) for no, rule in enumerate(self.entries) if rule.kind in _RENAMES]
+        if not listed and self.rename_table is not None:
+            return self.rename_table
+        schema = ", ".join(["rule_no bigint", *(f"{name} string" for name in Rule._fields)])
+        table = spark.createDataFrame(listed, schema)
+        return table if self.rename_table is None else table.union(self.rename_table)
+
 
 def _rules_of(kind: str, section: Mapping | list) -> list[Rule]:
     if kind == "survey_drop":

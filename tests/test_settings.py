@@ -3,11 +3,15 @@
 import pytest
 
 from placekit.cli import main
+from placekit.operators import catalogue
 from placekit.operators.places import clean_places
 from placekit.plans import facilities
 from placekit.plans.workspace import Workspace
+from placekit.sources.raw_csv import parse_files
 from placekit.sources.rules import Rule, Rules
-from tests.support import rows_of
+from placekit.sources.tables import Tables
+from tests.brute_force import files
+from tests.support import assert_same_rows, rows_of
 
 SETTINGS = """
 thematic_detection: {energy: [Solar]}
@@ -78,3 +82,21 @@ def test_many_aliases_work_like_a_few(either_spark):
     expected = [("Abo Hills",), ("Alias-1",), ("KCC East",), ("N/a",), ("NA",), ("Émir",)]
     for rules in (few, Rules.from_table(table), listed):
         assert sorted(rows_of(clean_places(rows, rules))) == expected
+
+
+def test_many_header_rules_are_joined_and_work_like_a_few(either_spark, small):
+    tables = Tables(either_spark, small.folder)
+    more = either_spark.range(20_000).selectExpr(
+        "1000 + id", "if(id % 2 = 0, 'global', 'file')", "''", "'Question ' || id", "'answer'"
+    )
+    rules = Rules.from_table(tables.read("mapping_rules").union(more))
+    assert len(rules.entries) < 100
+    parsed = parse_files(tables.read("raw_files")).where("error IS NULL")
+    assert_same_rows(catalogue.standard_columns(parsed, rules), files.standardize_headers(small))
+    by_context = catalogue.columns_by_context(parsed, rules)
+    assert_same_rows(by_context, files.standardize_headers_by_context(small))
+
+    file = either_spark.sql("SELECT 'a.csv' path, array('Question 2', 'Question 3', 'Area') header")
+    edited = rules.with_sections({"global_mappings": {"Area": "district"}})
+    named = catalogue.with_standard_names(file, edited).first()
+    assert named.names == ["question_2", "answer", "district"]
