@@ -26,6 +26,7 @@ from placekit.sources.store import Output
 
 MASTER_DOCUMENT = "exports/location_master"
 
+_JSON_LINES = ".jsonl"
 _NAME_LISTS = dict(zip(LEVELS, documents.NAME_LISTS))
 
 
@@ -59,7 +60,8 @@ def read_csv_table(spark: SparkSession, location: str, infer_types: bool = True)
 def import_hierarchy(workspace: Workspace, path: str) -> None:
     """Make a JSON document ``{"districts": [...]}`` the workspace's hierarchy.
 
-    An export of this library, in parts or joined, is read in parallel. Any other layout is one row.
+    An export of this library, in parts or joined, is read in parallel, and so is a path that ends
+    '.jsonl' and has a district on each line. Any other layout is one row.
     """
     nodes = documents.parse_hierarchy(workspace.spark.read.text(str(path)))
     if nodes is None:
@@ -71,7 +73,8 @@ def import_master(workspace: Workspace, path: str) -> None:
     """Make a JSON document with four name lists and ``hierarchy`` records the master.
 
     A listed name that no record has becomes a record of its own. An export of this library, in
-    parts or joined, is read in parallel. Any other layout is one row.
+    parts or joined, is read in parallel, and so is a path that ends '.jsonl' and has a record on
+    each line. Any other layout is one row.
     """
     own = documents.parse_master(workspace.spark.read.text(str(path)))
     records, listed = own or _read_foreign_master(workspace.spark, path)
@@ -113,6 +116,11 @@ def export_master(workspace: Workspace) -> DataFrame:
 
 
 def _read_foreign_hierarchy(spark: SparkSession, path: str) -> DataFrame:
+    if str(path).endswith(_JSON_LINES):
+        split = "_metadata.file_path", "_metadata.file_block_start"
+        lines = spark.read.schema(DISTRICT_SCHEMA).json(str(path), mode="FAILFAST")
+        lines = lines.withColumn("place", F.struct(*split, F.monotonically_increasing_id()))
+        return flatten(numbered(lines, [], ["place"], "district_no"))
     document = _read_document(spark, path, f"districts array<struct<{DISTRICT_SCHEMA}>>")
     districts = document.select(F.posexplode("districts").alias("at", "district"))
     return flatten(districts.selectExpr("at + 1L district_no", "district.*"))
@@ -121,6 +129,9 @@ def _read_foreign_hierarchy(spark: SparkSession, path: str) -> DataFrame:
 def _read_foreign_master(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     lists = ", ".join(f"{name} array<string>" for name in _NAME_LISTS.values())
     record = ", ".join(f"{level} string" for level in LEVELS)
+    if str(path).endswith(_JSON_LINES):
+        records = spark.read.schema(record).json(str(path), mode="FAILFAST")
+        return records, empty_frame(spark, "level string, name string")
     document = _read_document(spark, path, f"{lists}, hierarchy array<struct<{record}>>")
     records = document.select(F.inline("hierarchy"))
     listed = union_all(

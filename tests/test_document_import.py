@@ -79,3 +79,19 @@ def test_damaged_documents_are_not_taken_for_whole_ones(spark, hierarchy, master
         for case, damaged in enumerate([lines[:-1], [lines[0], lines[1][:-2], *lines[2:]]]):
             folder = in_parts(tmp_path / f"{parse.__name__}{case}", damaged)
             assert parse(spark.read.text(folder)) is None
+
+
+def test_json_lines_are_read_in_splits_and_keep_their_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    (tmp_path / "tree.jsonl").write_text("\n".join(map(json.dumps, places())))
+    (tmp_path / "tree.json").write_text(json.dumps({"districts": places()}, indent=2))
+    workspace, imported = Workspace(session, tmp_path / "work"), []
+    for name in ("tree.jsonl", "tree.json"):
+        exchange.import_hierarchy(workspace, tmp_path / name)
+        imported.append(sorted(map(str, workspace.nodes().collect())))
+    assert imported[0] == imported[1]
+
+    (tmp_path / "master.jsonl").write_text('{"district": "Kel"}\n{"district": "Abo"}\n')
+    exchange.import_master(workspace, tmp_path / "master.jsonl")
+    assert sorted(row[:2] for row in workspace.master().collect()) == [(1, "Abo"), (2, "Kel")]
