@@ -23,7 +23,6 @@ from placekit.functions.places import LEVELS
 from placekit.functions.text import camel_case, mapped
 from placekit.operators import catalogue, facilities, quality, registers
 from placekit.operators.frames import checkpoint, compute_once, concurrently, stage, union_all
-from placekit.operators.hierarchy_growth import extend
 from placekit.operators.location_codes import LocationCoder
 from placekit.operators.lookup import Summary
 from placekit.operators.places import clean_places
@@ -213,9 +212,9 @@ class _Load:
         self._workspace = workspace
         self._rows = self._prepared.select(*_CHECKED, "facility_id", "_entry")
         self._stored = [theme for theme in themes if _in_buckets(workspace, theme) is not None]
-        self._hierarchy, (self._order, self._upsert), self._checks = concurrently(
+        (self._nodes, self._grown), (self._order, self._upsert), self._checks = concurrently(
             workspace.spark,
-            lambda: workspace.write_hierarchy(extend(workspace.nodes(), self._rows)),
+            lambda: workspace.write_new_places(self._rows),
             self._plan_upsert,
             lambda: quality.FacilityChecks(workspace.validator().check(self._rows)),
         )
@@ -241,14 +240,13 @@ class _Load:
 
     def _write_registers(self) -> list[Written]:
         # The hierarchy goes first, so that no stored row ever carries a code that it lacks.
-        publish_hierarchy = partial(self._workspace.publish, *self._hierarchy)
-        _, coded = concurrently(self._workspace.spark, publish_hierarchy, self._code_survivors)
+        publish = [partial(self._workspace.publish, *self._grown)] if self._grown else []
+        coded, *_ = concurrently(self._workspace.spark, self._code_survivors, *publish)
         updates = (partial(self._write_register, coded, theme) for theme in self._themes)
         return [one for several in concurrently(self._workspace.spark, *updates) for one in several]
 
     def _code_survivors(self) -> DataFrame:
-        coder = LocationCoder(self._workspace.reread(self._hierarchy[0]))
-        return coder.assign(self._marked(self._prepared).where("_survives"))
+        return LocationCoder(self._nodes).assign(self._marked(self._prepared).where("_survives"))
 
     def _write_register(self, coded: DataFrame, theme: str) -> list[Written]:
         register, written = self._layout(coded.where(F.col("thematic_area") == theme), theme), []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from placekit.functions.text import Text, replace_each, slug
 from placekit.operators.documents import hierarchy_lines
-from placekit.operators.frames import empty_frame, stage
+from placekit.operators.frames import empty_frame, measured, stage
 from placekit.operators.hierarchy import NODE_COLUMNS, flatten
+from placekit.operators.hierarchy_growth import bearing_on, extend, new_nodes
 from placekit.operators.location_codes import LocationCoder, abbreviations
 from placekit.operators.location_master import PlaceValidator
 from placekit.operators.lookup import Lookup
@@ -95,6 +96,23 @@ class Workspace(Store):
         written = self.write(nodes_output(nodes))
         return written, Output(HIERARCHY, hierarchy_lines(self.reread(written)), "text")
 
+    def write_new_places(self, rows: DataFrame) -> tuple[DataFrame, Sequence[Written | Output]]:
+        """The hierarchy with the places of the rows in it, and what to publish for that.
+
+        A stored hierarchy is read only for the districts named, and gets only the new nodes
+        written. If there are none, neither it nor its JSON document is touched.
+        """
+        stored = self.nodes()
+        if stored is None or not {NODES, HIERARCHY} <= set(self.names()):
+            outputs = self.write_hierarchy(extend(stored, rows))
+            return self.reread(outputs[0]), outputs
+        added, size = measured(new_nodes(rows, bearing_on(stored, rows)))
+        if not size["rows"]:
+            return stored, ()
+        written = self.write(nodes_output(added, append=True))
+        nodes = self.preview(written)
+        return nodes, (written, Output(HIERARCHY, hierarchy_lines(nodes), "text"))
+
     def master(self) -> DataFrame:
         """The records of the location master; empty if there is none."""
         return self._state(MASTER_RECORDS, "location_master")

@@ -122,8 +122,8 @@ class Store:
         return self._load(written.entry["parts"][-1:])
 
     def preview(self, written: Written) -> DataFrame:
-        """All rows that a keyed data set will have once the written ones are published."""
-        return self._combine(written.entry["parts"], written.entry["key"], lambda rows: rows)
+        """All rows that a data set will have once the written ones are published."""
+        return self._combine(self._parts_of(written.entry), written.entry["key"], lambda rows: rows)
 
     def publish(
         self, *outputs: Output | Written, notes: dict | None = None, withdraw: Sequence[str] = ()
@@ -147,7 +147,9 @@ class Store:
         return f"{self.root}/versions/{version:010d}.json"
 
     def _parts(self, name: str) -> list[dict]:
-        entry = self._datasets.get(name, {"parts": []})
+        return self._parts_of(self._datasets.get(name, {"parts": []}))
+
+    def _parts_of(self, entry: dict) -> list[dict]:
         runs = [entry["parts"]]
         while "earlier" in entry:
             state = json.loads(self._files.read_text(self._version_file(entry["earlier"])))

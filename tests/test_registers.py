@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from placekit.cli import main
 from placekit.operators import differences
 from placekit.operators.differences import Comparison
+from placekit.operators.places import clean_places
 from placekit.plans import exchange, facilities
-from placekit.plans.workspace import SCHOOL_REGISTER, Workspace
+from placekit.plans.workspace import NODES, SCHOOL_REGISTER, Workspace
 from placekit.sources.store import Output, Store
 from placekit.sources.tables import Tables
-from tests.brute_force import audits
+from tests.brute_force import audits, places
 from tests.brute_force import text as t
 from tests.support import assert_same_rows, rows_of, table_of
 
@@ -81,15 +82,20 @@ def test_a_search_opens_one_bucket_and_a_hot_key_lies_beside_it(loaded):
     assert in_buckets.where("facility_id = 'hot'").count() == 1
 
 
-def test_the_facility_job_keeps_buckets_and_csv_alike_until_an_import(spark, small, tmp_path):
-    rows = Tables(spark, small.folder).read("health_facilities")
-    workspace = Workspace(spark, tmp_path / "work")
+def test_the_facility_job_adds_to_buckets_and_nodes_until_an_import(spark, small, tmp_path):
+    tables = Tables(spark, small.folder)
+    rows = tables.read("health_facilities")
+    workspace = Workspace(spark, tmp_path / "work", rules=tables.rules)
     facilities.load_health_facilities(rows.where("row_id % 2 = 0"), workspace)
     published = facilities.load_health_facilities(rows.where("row_id % 2 = 1"), workspace)
     ids = sorted({row.facility_id for row in published.collect()})[:3]
     found = facilities.find_facilities(workspace, "health", ids).select("row_id")
     assert_same_rows(found, [row[:1] for row in published.collect() if row.facility_id in ids])
 
+    assert len(workspace.folders(NODES)) == 2
+    assert workspace.nodes().count() == len([*places.build_hierarchy(small)])
+    assert not workspace.write_new_places(clean_places(rows, workspace.rules))[1]
+
     (tmp_path / "own.csv").write_text(f"facility_id,beds\n{ids[0]},7\n")
     exchange.import_register(workspace, str(tmp_path / "own.csv"), "health")
     assert rows_of(facilities.find_facilities(workspace, "health", ids).select("beds")) == [("7",)]
