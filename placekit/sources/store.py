@@ -123,7 +123,7 @@ class Store:
 
     def preview(self, written: Written) -> DataFrame:
         """All rows that a data set will have once the written ones are published."""
-        return self._combine(self._parts_of(written.entry), written.entry["key"], lambda rows: rows)
+        return self._combine(self._parts(*written), written.entry["key"], lambda rows: rows)
 
     def publish(
         self, *outputs: Output | Written, notes: dict | None = None, withdraw: Sequence[str] = ()
@@ -146,10 +146,8 @@ class Store:
     def _version_file(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
 
-    def _parts(self, name: str) -> list[dict]:
-        return self._parts_of(self._datasets.get(name, {"parts": []}))
-
-    def _parts_of(self, entry: dict) -> list[dict]:
+    def _parts(self, name: str, unpublished: dict | None = None) -> list[dict]:
+        entry = unpublished or self._datasets.get(name, {"parts": []})
         runs = [entry["parts"]]
         while "earlier" in entry:
             state = json.loads(self._files.read_text(self._version_file(entry["earlier"])))
