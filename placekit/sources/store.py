@@ -123,7 +123,8 @@ class Store:
 
     def preview(self, written: Written) -> DataFrame:
         """All rows that a data set will have once the written ones are published."""
-        return self._combine(self._parts(*written), written.entry["key"], lambda rows: rows)
+        parts = self._parts(written.name, written.entry)
+        return self._combine(parts, written.entry["key"], lambda rows: rows)
 
     def publish(
         self, *outputs: Output | Written, notes: dict | None = None, withdraw: Sequence[str] = ()
