@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from placekit.operators import documents
+from placekit.operators.frames import checkpoint
 from placekit.operators.hierarchy import CHILD_LISTS, NODE_COLUMNS, flatten
 from placekit.plans import exchange
 from placekit.plans.workspace import Workspace
@@ -33,7 +34,7 @@ def in_parts(folder, lines):
 def hierarchy(spark):
     districts = [{"district_no": at, **node} for at, node in enumerate(places(), 1)]
     nodes = flatten(spark.createDataFrame(districts, f"district_no bigint, {DISTRICT_SCHEMA}"))
-    nodes = nodes.select(*NODE_COLUMNS).localCheckpoint()
+    nodes = checkpoint(nodes.select(*NODE_COLUMNS))
     lines = [row.value for row in documents.hierarchy_lines(nodes).collect()]
     return sorted(nodes.collect()), lines
 
