@@ -30,7 +30,7 @@ from placekit.sources.formats import write_files
 from placekit.sources.raw_csv import ENCODINGS, files_of, staged
 from placekit.sources.rules import Rules
 from placekit.sources.tables import Tables
-from placekit.streaming import alerts, exams, intake, sessions
+from placekit.streaming import alerts, exams, intake, pace, sessions
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -49,6 +49,7 @@ _FILE_STUDIES = {
 # The streams in event time: each one's job, its tables, and how its result is read.
 _STREAMS = {
     "sessions": (sessions.follow_sessions, ["school_surveys"], sessions.read_sessions),
+    "pace": (pace.follow_pace, ["school_surveys"], pace.read_pace),
     "overdue": (alerts.watch_deliveries, ["health_facilities"], alerts.read_alerts),
     "exams": (exams.match_exams, ["exam_results", "enrolment"], exams.read_matches),
 }

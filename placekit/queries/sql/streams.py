@@ -48,6 +48,21 @@ STREAM_SURVEY_SESSIONS = f"""
         FROM marked)
     GROUP BY team, gaps"""
 
+STREAM_SURVEY_PACE = f"""
+    WITH judged AS (
+        SELECT coalesce(district, '') AS district, {f.trimmed(f.present("submitted_by"))} AS team,
+            make_timestamp(epoch_us(submitted_at))::DATE AS survey_day, total_learners,
+            max(submitted_at) OVER (ORDER BY submission_id) > submitted_at + INTERVAL 168 HOURS
+                AS is_late
+        FROM {f.cleaned(f.SUBMISSIONS, 1)})
+    SELECT district, to_timestamp(epoch(first_day)) AS window_start,
+        to_timestamp(epoch(first_day + 7)) AS window_end, count(DISTINCT team) AS teams,
+        count(*) AS submissions, count(*) FILTER (is_late) AS late_submissions,
+        coalesce(sum(total_learners), 0)::BIGINT AS learners,
+        first_day + 14 <= (SELECT max(survey_day) FROM judged) AS is_finished
+    FROM (SELECT *, survey_day - unnest(range(7))::INT AS first_day FROM judged)
+    GROUP BY district, first_day"""
+
 STREAM_OVERDUE_DISTRICTS = f"""
     SELECT district, received_at AS last_received_at, received_at + INTERVAL 8760 HOURS AS due_at,
         lead(received_at) OVER (PARTITION BY district ORDER BY received_at) AS resolved_at

@@ -12,7 +12,7 @@ from placekit.functions.places import LEVELS
 from placekit.operators.hierarchy import describe, with_parent_code
 from placekit.plans.workspace import NODES, Workspace
 from placekit.sources.tables import Tables
-from placekit.streaming import alerts, exams, facilities, intake, schools, sessions
+from placekit.streaming import alerts, exams, facilities, intake, pace, schools, sessions
 
 StreamingJob = Callable[[DataFrame, Workspace], StreamingQuery]
 
@@ -80,6 +80,14 @@ def stream_survey_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.read_sessions(workspace)
 
 
+def stream_survey_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's teams, submissions and learners in seven-day windows that slide by a day."""
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.scratch(tables, "follow_pace")
+    pace.follow_pace(tables.stream("school_surveys"), workspace).awaitTermination()
+    return pace.read_pace(workspace)
+
+
 def stream_overdue_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time that a known district sent no health survey for over a year."""
     tables = Tables(spark, data_dir)

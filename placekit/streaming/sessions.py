@@ -1,9 +1,8 @@
 """Following the survey teams' spells of field work as their submissions arrive.
 
-The *watermark* trails the newest submission by the lateness that is usual. Sessions that end before
-it are finished and leave the state, so a batch of timely submissions works on open sessions alone.
-Spark's own watermark would drop whatever comes later still. This one is kept with the results
-instead, and such a submission reopens the finished sessions that it may touch.
+Sessions that end before the watermark (see :mod:`placekit.streaming.lateness`) are finished and
+leave the state, so a batch of timely submissions works on open sessions alone. One that comes later
+still reopens the finished sessions that it may touch.
 """
 
 from __future__ import annotations
@@ -13,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placekit.functions.text import present, trim
-from placekit.operators.frames import checkpoint, measured, union_all
-from placekit.operators.ordering import highest_before, over_groups
+from placekit.operators.frames import checkpoint, union_all
 from placekit.operators.places import clean_places
 from placekit.plans.workspace import Workspace
 from placekit.sources.store import Output
 from placekit.streaming.corrections import corrected, standing
-from placekit.streaming.runner import MICROSECONDS_PER_HOUR, start, stored_or_empty
+from placekit.streaming.lateness import Lists, News, follow_submissions, moment
+from placekit.streaming.runner import MICROSECONDS_PER_HOUR
 
 SUBMISSIONS = "live/survey_submissions"
 LATE_SUBMISSIONS = "live/late_submissions"
@@ -28,10 +27,7 @@ FINISHED_SESSIONS = "live/finished_sessions"
 
 # A team's submissions at most so many hours apart belong to one session.
 GAP_HOURS = 8
-# A submission is late if one that came before it is dated more than so many hours after it.
-LATE_HOURS = 168
 
-_NEWEST = "survey_sessions/newest"
 _SESSION = ("team", "ended_at")
 
 
@@ -48,24 +44,8 @@ def follow_sessions(
         ),
         workspace.rules,
     )
-    notes = {_NEWEST: workspace.notes.get(_NEWEST)}
-
-    def outputs(batch: DataFrame) -> list[Output]:
-        latest = F.max(F.array(F.unix_micros("submitted_at"), "submission_id"))
-        batch, span = measured(batch.distinct(), first_id=F.min("submission_id"), newest=latest)
-        news, since = measured(
-            _news(batch, span["first_id"], notes[_NEWEST], workspace),
-            at=F.min(F.unix_micros("submitted_at")),
-        )
-        notes[_NEWEST] = max(filter(None, [notes[_NEWEST], span["newest"]]), default=None)
-        watermark = (notes[_NEWEST] or [0])[0] - LATE_HOURS * MICROSECONDS_PER_HOUR
-        lists = (
-            Output(name, news.where(kind).select(batch.columns), "parquet", append=True)
-            for name, kind in ((SUBMISSIONS, "is_new"), (LATE_SUBMISSIONS, "is_late"))
-        )
-        return [*lists, *_update_sessions(news, since["at"], watermark, workspace)]
-
-    return start("survey_sessions", described, workspace, outputs, every, notes=notes)
+    name, lists = "survey_sessions", Lists(SUBMISSIONS, LATE_SUBMISSIONS)
+    return follow_submissions(name, described, workspace, lists, _update_sessions, every)
 
 
 def read_sessions(workspace: Workspace) -> DataFrame:
@@ -74,39 +54,11 @@ def read_sessions(workspace: Workspace) -> DataFrame:
     return sessions.withColumn("districts", F.size("districts").cast("bigint"))
 
 
-def _news(
-    batch: DataFrame, first_id: int, newest: list[int] | None, workspace: Workspace
-) -> DataFrame:
-    """Each submission that ``is_new``, or that ``is_late`` and was not known to be.
-
-    A batch can only make the submissions with higher ids late, so if ids arrive in order, no
-    stored one is read. ``newest`` holds the time and the id of the newest one before the batch.
-    """
-    stored, listed = (
-        stored_or_empty(workspace, name, batch) for name in (SUBMISSIONS, LATE_SUBMISSIONS)
-    )
-    is_affected, time = F.col("submission_id") >= first_id, F.unix_micros("submitted_at")
-    time_before, its_id = newest or (None, None)
-    if newest and its_id >= first_id:
-        time_before = stored.where(~is_affected).agg(F.max(time)).first()[0]
-    known = stored.where(is_affected)
-    fresh = batch.join(known.select("submission_id"), "submission_id", "left_anti")
-    both = fresh.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))
-    both = over_groups(both, [], ["submission_id"], before=highest_before(time))
-    delay = F.greatest("before", F.lit(time_before), time) - time
-    listed = listed.where(is_affected).selectExpr("submission_id", "true AS was_late")
-    is_late = (delay > LATE_HOURS * MICROSECONDS_PER_HOUR) & F.isnull("was_late")
-    judged = both.join(listed, "submission_id", "left").withColumn("is_late", is_late)
-    return judged.where("is_new OR is_late")
-
-
-def _update_sessions(
-    news: DataFrame, since: int, watermark: int, workspace: Workspace
-) -> list[Output]:
+def _update_sessions(news: News, workspace: Workspace) -> list[Output]:
     gap = GAP_HOURS * MICROSECONDS_PER_HOUR
     # All of one tumbling window lies in one session, so a busy team sends few rows on.
     spells = (
-        news.where("team IS NOT NULL")
+        news.rows.where("team IS NOT NULL")
         .groupBy("team", F.window("submitted_at", f"{GAP_HOURS} hours"))
         .agg(
             F.min("submitted_at").alias("started_at"),
@@ -119,13 +71,13 @@ def _update_sessions(
     )
 
     def within_reach(finished: DataFrame) -> DataFrame:
-        recent = finished.where(F.col("ended_at") >= _moment(since - gap))
-        return recent.join(news.select("team").distinct(), "team", "left_semi")
+        recent = finished.where(F.col("ended_at") >= moment(news.since - gap))
+        return recent.join(news.rows.select("team").distinct(), "team", "left_semi")
 
     reopened = standing(workspace, FINISHED_SESSIONS, within_reach)
     parts = [spells, workspace.read(OPEN_SESSIONS), reopened]
     sessions = checkpoint(_united(union_all([part for part in parts if part is not None])))
-    is_finished = F.col("ended_at") < _moment(watermark - gap)
+    is_finished = F.col("ended_at") < moment(news.watermark - gap)
     return [
         Output(OPEN_SESSIONS, sessions.where(~is_finished), "parquet"),
         corrected(FINISHED_SESSIONS, _SESSION, sessions.where(is_finished), reopened),
@@ -147,7 +99,3 @@ def _united(spells: DataFrame) -> DataFrame:
         )
         .drop("session_window")
     )
-
-
-def _moment(microseconds: int) -> Column:
-    return F.timestamp_micros(F.lit(microseconds))

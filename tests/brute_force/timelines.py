@@ -51,6 +51,23 @@ def stream_survey_sessions(data):
             yield team, times[start], times[end - 1], end - start, len(districts), delayed
 
 
+def stream_survey_pace(data):
+    late, week = set(late_submissions(data)), timedelta(days=7)
+    newest = max((row["submitted_at"] for row in data.submissions), default=None)
+    by_district = t.grouped(data.submissions, lambda row: t.places(data, row)[0] or "")
+    for district, rows in by_district.items():
+        times = (row["submitted_at"] for row in rows)
+        midnights = {time.replace(hour=0, minute=0, second=0, microsecond=0) for time in times}
+        for start in {day - timedelta(days=back) for day in midnights for back in range(7)}:
+            end = start + week
+            inside = [row for row in rows if start <= row["submitted_at"] < end]
+            teams = {t.trim(r["submitted_by"]) for r in inside if not t.missing(r["submitted_by"])}
+            delayed = sum(row["submission_id"] in late for row in inside)
+            learners = sum(row["total_learners"] or 0 for row in inside)
+            is_finished = end + week <= newest
+            yield district, start, end, len(teams), len(inside), delayed, learners, is_finished
+
+
 def stream_overdue_districts(data):
     known = {row["district"] for row in data.location_master} - {None}
     present = max((row["received_at"] for row in data.health_facilities), default=None)

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from placekit.plans.workspace import Workspace
 from placekit.sources.tables import Tables
-from placekit.streaming import alerts, exams, sessions
+from placekit.streaming import alerts, exams, pace, sessions
 from placekit.streaming.corrections import standing
 from tests.brute_force import timelines
 from tests.support import Data, assert_same_rows, rows_of, stop_before_publishing
@@ -78,6 +78,25 @@ def test_finished_sessions_leave_the_state_and_a_late_submission_unites_them(arr
     assert submit(late, stopping=True) == ([1, 4], [1, 1], [(30,), (60,)])
 
 
+def test_old_panes_leave_the_state_and_a_late_submission_corrects_only_its_windows(arrivals):
+    def submit(*submissions, **options):
+        names = ("submission_id", "submitted_at", "district", "submitted_by", "total_learners")
+        arrivals.add("school_surveys", [dict(zip(names, row)) for row in submissions] * 2)
+        workspace, data = arrivals.run(pace.follow_pace, "school_surveys", **options)
+        assert_same_rows(pace.read_pace(workspace), timelines.stream_survey_pace(data))
+        written = workspace.spark.read.parquet(workspace.folders(pace.FINISHED_WINDOWS)[-1])
+        return workspace.read(pace.OPEN_PANES).count(), written.count()
+
+    busy = [(number, after(minutes=number), " abo", "Red", 5) for number in range(200)]
+    last_moment = (210, after(days=7, microseconds=-1), "Abo", "Blue", None)
+    assert submit(*busy, last_moment, (220, after(days=7), None, "NA", 3)) == (3, 0)
+    assert submit((230, after(days=14), "Kel", "Red", 1), busy[0]) == (3, 7)
+    assert submit((240, after(days=60), "Kel", None, 1)) == (1, 6 + 7 + 7)
+    assert submit((250, after(days=3), "Abo", "Red ", 9), stopping=True) == (1, 7)
+    # A lower id with a later date shows that two stored submissions were late.
+    assert submit((205, after(days=20), "Kel", "Red", 1)) == (1, 7 + 7 + 7)
+
+
 def test_a_silent_district_raises_one_alert_that_late_rows_correct_and_withdraw(arrivals):
     arrivals.add("location_master", [{"record_id": 1, "district": "Abo"}])
     ids = count()

@@ -26,6 +26,7 @@ SIZE_DEPENDENT = """
     similar_facility_names unmatched_location_report update_location_master validate_locations
     check_district_bounds compare_school_registers enrolment_population_as_of repair_area_totals
     stream_exam_enrolment_match stream_survey_sessions update_health_register validate_files_by_type
+    stream_survey_pace
 """.split()
 # These measure their input or must return rows even without any.
 SENSITIVE_TO_NO_ROWS = """
@@ -33,7 +34,7 @@ SENSITIVE_TO_NO_ROWS = """
     merge_school_surveys nearest_health_facility process_exam_results stream_enrolment_coding
     export_master_json stream_survey_progress validate_hierarchy check_district_bounds
     compare_school_registers enrolment_population_as_of repair_area_totals validate_files_by_type
-    stream_exam_enrolment_match stream_overdue_districts stream_survey_sessions
+    stream_exam_enrolment_match stream_overdue_districts stream_survey_sessions stream_survey_pace
 """.split()
 
 CASES = [
