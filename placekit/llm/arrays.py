@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CACHED_VALUES = 1 << 14
-_UNPACKED_AT_ONCE = 1 << 18
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -107,15 +106,14 @@ def from_binaries(binaries: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.nd
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def by_shard(shard: np.ndarray) -> np.ndarray:
+    """The stable order of small numbers, which in a narrow type are sorted by radix."""
+    return np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+
+
 def packed(shard: np.ndarray, **columns: np.ndarray) -> dict:
     """Entries as one row of lists per ``shard``, which is far cheaper to shuffle than rows."""
-    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+    order = by_shard(shard)
     runs = run_offsets(shard[order])
     lists = {name: to_lists(values[order], runs) for name, values in columns.items()}
     return {"shard": shard[order[runs[:-1]]], **lists}
-
-
-def unpacked(rows: pa.RecordBatch | pa.Table, *names: str) -> Iterator[tuple[np.ndarray, ...]]:
-    """The values of columns of lists, from as many whole rows at a time as the first allows."""
-    for part in bounded_slices(pc.list_value_length(rows[names[0]]).to_numpy(), _UNPACKED_AT_ONCE):
-        yield tuple(from_lists(rows[name][part])[0] for name in names)

@@ -2,22 +2,17 @@
 
 See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 
-The model is stored as one *weight* per n-gram, such that the log probability of a text is simply
-the sum of the weights of the n-grams of all orders in it. An n-gram's weight is the log of how much
-likelier it is than backing off would make it, plus the log of the share that it leaves to the lower
-order when it is the context of the next word. The lookups of a text thus do not depend on each
-other, and can be answered by different shards. Words and n-grams are known by 64-bit hashes, so
-there can be any number of them.
+The model is its counts. They are shuffled once, into shards by the last two words, and one exchange
+between the shards gives each the sums of its contexts (see :mod:`placekit.llm.ngram_shards`). A
+common word is coded by its rank, which takes a byte or two, and any other by a 64-bit hash, so
+there can be any number of words and n-grams.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,73 +20,59 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placekit.llm.arrays import (
-    added_up,
-    find_sorted,
-    from_lists,
-    offsets_of,
-    packed,
-    ranges,
-    row_numbers,
-    run_offsets,
-    scramble,
-    to_lists,
-    unpacked,
-)
+from placekit.llm import ngram_shards
+from placekit.llm.arrays import find_sorted, from_lists, offsets_of, ranges, row_numbers
 from placekit.llm.frames import scratch, stage, text_or_empty
+from placekit.llm.ngram_shards import END, FIRST_WORD, ROWS, START, SUMS, UNKNOWN, Smoothing
 from placekit.llm.texts import split_words, word_hashes
 from placekit.llm.workers import map_batches, map_texts
-from placekit.operators.frames import union_all
 
-# These stand where a word has its hash.
-START, END, UNKNOWN = 1, 2, 3
 # For counts of 1, 2 and more, where there is too little text to estimate discounts.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# N-grams travel in lists. A task counts about so many, and a stored row holds about so many.
-_COUNTED_PER_TASK = 600_000
-_GRAMS_PER_ROW = 512
-_ESTIMATED = {"gram": "long", "ending": "long", "share": "double", "backoff": "double"}
-_ESTIMATES = ", ".join(
-    ["shard long", *(f"{name} array<{of}>" for name, of in _ESTIMATED.items()), "length long"]
-)
-# The shard of the weights that every task needs: those of common words and of a text's start.
-_SHARED = -1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What every task knows of the words: the sorted hashes of the ``common`` ones.
+    """What every task knows of the words: the ``common`` ones' sorted hashes, and their codes.
 
     If the model ``pools_rare`` words, a text comes with a list of its other ``known`` words.
     Otherwise an unknown word can keep its hash, for which no weight will be found.
     """
 
     common: np.ndarray
+    codes: np.ndarray
     order: int
     pools_rare: bool
 
-    def grams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each word and at the end of each text, and the texts' offsets.
+    def is_common(self, codes: np.ndarray) -> np.ndarray:
+        """Which codes are ranks or marks, and not hashes."""
+        return codes.view(np.uint64) < FIRST_WORD + len(self.common)
 
-        An n-gram is a column of word hashes.
-        """
+    def encode(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of all words, and the texts' offsets."""
         words = split_words(texts["text"])
-        hashes = word_hashes(words.vocabulary).view(np.int64)
+        codes = word_hashes(words.vocabulary).view(np.int64)
+        found = find_sorted(self.common, codes)
         if self.pools_rare:
-            is_listed = np.isin(hashes, from_lists(texts["known"])[0])
-            hashes = np.where(is_listed | (find_sorted(self.common, hashes) >= 0), hashes, UNKNOWN)
-        sizes, lead = np.diff(words.offsets), self.order - 1
-        starts = offsets_of(sizes + self.order)
+            codes[~np.isin(codes, from_lists(texts["known"])[0])] = UNKNOWN
+        codes[found >= 0] = self.codes[found[found >= 0]]
+        return codes[words.positions], words.offsets
+
+    def grams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams that end at each text's start, words and end, and the texts' offsets."""
+        codes, offsets = self.encode(texts)
+        sizes = np.diff(offsets)
+        starts = offsets_of(sizes + self.order + 1)
         padded = np.full(starts[-1], START)
-        padded[ranges(starts[:-1] + lead, sizes)] = hashes[words.positions]
+        padded[ranges(starts[:-1] + self.order, sizes)] = codes
         padded[starts[1:] - 1] = END
-        places = ranges(starts[:-1], sizes + 1) + np.arange(self.order)[:, None]
-        return padded[places], offsets_of(sizes + 1)
+        places = ranges(starts[:-1], sizes + 2) + np.arange(self.order)[:, None]
+        return padded[places], offsets_of(sizes + 2)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The weights of common words, of any token, of starting a text, and of all else by shard.
+    """The ``rows`` of all shards, how to smooth them, and the weights of common words by code.
 
     ``other_words`` are the known words beyond the common ones, if texts must be told of them.
     """
@@ -99,95 +80,47 @@ class NgramModel:
     vocabulary: Broadcast[Vocabulary]
     other_words: DataFrame | None
     word_weights: Broadcast[np.ndarray]
-    token_weight: float
-    start_weight: float
-    weights: DataFrame
+    smoothing: Smoothing
+    rows: DataFrame
     shards: int
 
 
-class _Counts(NamedTuple):
-    """N-grams, how often each was ``seen``, and the ``count`` by which it is smoothed."""
-
-    words: np.ndarray
-    seen: np.ndarray
-    count: np.ndarray
-
-    def columns(self) -> dict[str, np.ndarray]:
-        return dict(zip(_count_names(len(self.words)), (*self.words, self.seen, self.count)))
-
-
-class _Tally(NamedTuple):
-    """One order's discounts, its stored n-grams, its counts' sum, and what is taken from that."""
-
-    taken: tuple[float, ...]
-    stored: int
-    total: int
-    discounted: float
-
-
 def train(
     documents: DataFrame,
     order: int = 3,
     common_words: int = 1_000_000,
     min_count: int = 1,
-    shard_grams: int = 250_000,
+    shard_grams: int = 600_000,
 ) -> NgramModel:
     """Count all n-grams of every ``text``, and estimate the model from them.
 
     Words are the runs between white space, as written. The vocabulary holds all that occur
     ``min_count`` times; the others share the probability of one unknown word. N-grams seen less
-    often are counted but not stored: their mass goes to the lower order. Null is the empty text,
+    often are counted, but all their mass goes to the lower order. Null is the empty text,
     repeated rows count each time, and no rows give a uniform model.
 
     The other arguments only shape the work. The ``common_words`` most frequent words are broadcast.
-    All further ones lie with the longer n-grams in shards of about ``shard_grams``.
+    All further ones lie with the longer n-grams in shards that each count about ``shard_grams``.
     """
     if order < 2:
         raise ValueError("need an order of 2 or more")
     spark, texts = documents.sparkSession, documents.select(text_or_empty().alias("text"))
-    common, other_words, known, unknown, tokens = _choose_words(texts, common_words, min_count)
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(common, order, pools_rare=unknown > 0))
-    starts = np.concatenate(ending_hashes(np.full((order - 1, 1), START)))
-    tasks = 1 + tokens // _COUNTED_PER_TASK
-    with scratch(spark) as keep:
-        counts = _count(with_known_words(texts, vocabulary, other_words), vocabulary, tasks, keep)
-        tallies = {length: _tally(rows, min_count) for length, rows in counts.items()}
-        shards = 1 + sum(tally.stored for tally in tallies.values()) // shard_grams
-        # What the words leave over goes evenly to them, the unknown word and the end of a text.
-        even = (tallies[1].discounted / tallies[1].total if tallies[1].total else 1) / (known + 2)
-        chances = partial(_word_chances, tally=tallies[1], even=even)
-
-        def estimates(length: int) -> DataFrame:
-            deal = partial(_deal_estimates, min_count=min_count, shards=shards, word_shards=tasks)
-            deal = partial(deal, length=length, taken=tallies[length].taken)
-            return map_batches(counts[length], deal, _ESTIMATES)
-
-        deal_words = partial(_deal_words, chances=chances, even=even, pooled=unknown, shards=shards)
-        words = map_batches(counts[1], deal_words, _ESTIMATES)
-        met = estimates(2).groupBy("shard").cogroup(counts[1].groupBy("shard"))
-        pairs = met.applyInArrow(
-            lambda rows, last: _back_off_to_words(rows, last, chances, shards), _ESTIMATES
-        )
-        weights = stage(
-            union_all([words, pairs, *map(estimates, range(3, order + 1))])
-            .groupBy("shard")
-            .applyInArrow(
-                lambda shard: _interpolate(shard, vocabulary.value, starts),
-                "shard long, gram array<long>, weight array<double>",
-            )
-        )
-
-    shared = weights.where(F.col("shard") == _SHARED).toArrow()
-    grams, values = added_up(from_lists(shared["gram"])[0], from_lists(shared["weight"])[0])
-    return NgramModel(
-        vocabulary,
-        other_words,
-        spark.sparkContext.broadcast(np.append(values, 0)[find_sorted(grams, common)]),
-        token_weight=math.log(even),
-        start_weight=float(values[np.isin(grams, starts)].sum()),
-        weights=weights.where(F.col("shard") != _SHARED),
-        shards=shards,
-    )
+    ranked, other_words, known, unknown, tokens = _choose_words(texts, common_words, min_count)
+    ranks = np.argsort(ranked)
+    words = Vocabulary(ranked[ranks], FIRST_WORD + ranks, order, pools_rare=unknown > 0)
+    vocabulary, shards = spark.sparkContext.broadcast(words), 1 + tokens // shard_grams
+
+    counts = _count(with_known_words(texts, vocabulary, other_words), vocabulary, shards)
+    smoothing = Smoothing(_gram_discounts(counts, order), min_count, pooled=unknown)
+    counts = counts.drop("grams_by_count")
+    ask = partial(ngram_shards.ask, order=order, shards=shards, smoothing=smoothing)
+    questions = map_batches(counts, ask, ROWS).groupBy("shard")
+    sums = stage(questions.applyInArrow(ngram_shards.answer, ROWS))
+
+    of_words = sums.where((F.col("kind") == SUMS) & (F.col("length") <= 2))
+    smoothing = _with_lowest_order(smoothing, of_words, known)
+    word_weights = spark.sparkContext.broadcast(_common_weights(of_words, vocabulary, smoothing))
+    return NgramModel(vocabulary, other_words, word_weights, smoothing, counts.union(sums), shards)
 
 
 def discounts(grams_by_count: Mapping[int, int]) -> tuple[float, ...]:
@@ -200,16 +133,6 @@ def discounts(grams_by_count: Mapping[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-def ending_hashes(words: np.ndarray) -> list[np.ndarray]:
-    """The hashes of the n-grams' last words, of their last two words, and so on up to all."""
-    return list(accumulate(words[::-1], lambda rest, word: scramble(rest).view(np.int64) + word))
-
-
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each word or pair of words. A longer n-gram lies with its last two words."""
-    return ((scramble(hashes) >> 32).astype(np.int64) * shards) >> 32
-
-
 def with_known_words(
     texts: DataFrame, vocabulary: Broadcast[Vocabulary], other_words: DataFrame | None
 ) -> DataFrame:
@@ -236,7 +159,7 @@ def with_known_words(
 def _choose_words(
     texts: DataFrame, common_words: int, min_count: int
 ) -> tuple[np.ndarray, DataFrame | None, int, int, int]:
-    """The common and the other words, and the numbers of known words, unknown words and tokens."""
+    """The common words by rank, the others, and how many known, unknown and running words."""
     with scratch(texts.sparkSession) as keep:
         counts = map_texts(texts, _count_words, "word long, seen long")
         counts = keep(counts.groupBy("word").agg(F.sum("seen").alias("seen")))
@@ -244,7 +167,7 @@ def _choose_words(
         distinct, known, tokens = counts.selectExpr(*totals).first()
         words = counts.where(F.col("seen") >= min_count)
         common = words.orderBy(F.desc("seen"), "word").limit(common_words).select("word")
-        hashes = np.union1d(common.toArrow()["word"].to_numpy(), [END, UNKNOWN])
+        hashes = common.toArrow()["word"].to_numpy()
         others = words.select("word").join(common, "word", "left_anti")
         others = stage(others) if common_words < known < distinct else None
     return hashes, others, known, distinct - known, tokens
@@ -256,202 +179,58 @@ def _count_words(batch: pa.RecordBatch) -> dict:
     return {"word": word_hashes(words.vocabulary).view(np.int64)[seen > 0], "seen": seen[seen > 0]}
 
 
-def _count(
-    texts: DataFrame,
-    vocabulary: Broadcast[Vocabulary],
-    shards: int,
-    keep: Callable[[DataFrame], DataFrame],
-) -> dict[int, DataFrame]:
-    """The counts of the n-grams of each length, every context within one row.
-
-    Below the highest order, an n-gram is counted by the distinct words before it. Nothing can
-    come before the start of a text, so there the plain count stands.
-    """
-
-    def schema(length: int) -> str:
-        return ", ".join(["shard long", *(f"{name} array<long>" for name in _count_names(length))])
-
-    def dealt(counts: _Counts) -> dict:
-        counts = _added_up([counts])
-        return packed(shard_of(_contexts(counts.words), shards), **counts.columns())
-
-    def deal_grams(batch: pa.RecordBatch) -> dict:
-        grams, offsets = vocabulary.value.grams(batch)
-        return dealt(_Counts(grams, *np.ones((2, offsets[-1]), np.int64)))
+def _count(texts: DataFrame, vocabulary: Broadcast[Vocabulary], shards: int) -> DataFrame:
+    """The counts of the highest order, in one row per shard."""
+    order = vocabulary.value.order
 
-    def deal_endings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, seen, _ in _unpacked_counts(batches):
-            count = np.where(words[1] == START, seen, 1)
-            yield pa.record_batch(dealt(_Counts(words[1:], seen, count)))
+    def deal(batch: pa.RecordBatch) -> dict:
+        grams, _ = vocabulary.value.grams(batch)
+        return ngram_shards.deal_counts(grams.compress(grams[-1] != START, axis=1), shards)
 
-    def add_up(
+    def merge(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        yield _in_rows(_added_up_in_steps(_unpacked_counts(batches)), key[0].as_py())
-
-    order = vocabulary.value.order
-    levels, parts = {}, map_texts(texts, deal_grams, schema(order))
-    for length in range(order, 0, -1):
-        levels[length] = keep(parts.groupBy("shard").applyInArrow(add_up, schema(length)))
-        parts = map_batches(levels[length], deal_endings, schema(length - 1))
-    return levels
-
+        yield ngram_shards.merge_counts(batches, key[0].as_py(), order)
 
-def _count_names(length: int) -> list[str]:
-    return [*(f"word{at}" for at in range(length)), "seen", "count"]
+    dealt = map_texts(texts, deal, ROWS).groupBy("shard")
+    return stage(dealt.applyInArrow(merge, f"{ROWS}, grams_by_count array<array<long>>"))
 
 
-def _contexts(words: np.ndarray) -> np.ndarray:
-    """The hash of all but the last word of each n-gram. A single word stands for itself."""
-    return ending_hashes(words[:-1])[-1] if len(words) > 1 else words[0]
+def _gram_discounts(counts: DataFrame, order: int) -> dict[int, tuple[float, ...]]:
+    """The discounts of each length from 2."""
+    lengths, small = range(2, order + 1), range(1, 5)
+    cells = [(length, count) for length in lengths for count in small]
+    sums = (f"coalesce(sum(grams_by_count[{n - 2}][{count - 1}]), 0)" for n, count in cells)
+    grams = dict(zip(cells, counts.selectExpr(*sums).first()))
+    return {n: discounts({count: grams[n, count] for count in small}) for n in lengths}
 
 
-def _unpacked_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[_Counts]:
-    for batch in batches:
-        names = (name for name in batch.column_names if name != "shard")
-        for *words, seen, count in unpacked(batch, *names):
-            yield _Counts(np.stack(words), seen, count)
+def _with_lowest_order(smoothing: Smoothing, sums: DataFrame, known: int) -> Smoothing:
+    def word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            count, words = np.unique(ngram_shards.key_sums(batch, 1)[1], return_counts=True)
+            yield pa.record_batch({"count": count, "words": words})
 
-
-def _added_up(parts: list[_Counts]) -> _Counts:
-    words, *counts = (np.concatenate(values, axis=-1) for values in zip(*parts))
-    grams = ending_hashes(words)[-1]
-    order = np.argsort(grams)
-    starts = run_offsets(grams[order])[:-1]
-    sums = (np.add.reduceat(values[order], starts) for values in counts)
-    return _Counts(words.take(order[starts], axis=1), *sums)
-
-
-def _added_up_in_steps(parts: Iterable[_Counts]) -> _Counts:
-    """A hot context is added up as it streams in, and has at most one n-gram per word."""
-    waiting: list[_Counts] = []
-    for part in parts:
-        waiting.append(part)
-        if sum(len(counts.seen) for counts in waiting[1:]) > _COUNTED_PER_TASK:
-            waiting = [_added_up(waiting)]
-    return _added_up(waiting)
-
-
-def _in_rows(counts: _Counts, shard: int) -> pa.RecordBatch:
-    contexts = _contexts(counts.words)
-    order = np.argsort(contexts)
-    runs = run_offsets(contexts[order])
-    rows = runs[run_offsets(runs[:-1] // _GRAMS_PER_ROW)]
-    lists = {name: to_lists(values[order], rows) for name, values in counts.columns().items()}
-    return pa.record_batch({"shard": np.full(len(rows) - 1, shard), **lists})
-
-
-def _tally(counts: DataFrame, min_count: int) -> _Tally:
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for seen, count in (part for batch in batches for part in unpacked(batch, "seen", "count")):
-            kind = np.minimum(count, 5)
-            grams, stored = (np.bincount(n, minlength=6) for n in (kind, kind[seen >= min_count]))
-            total = np.bincount(kind, count, 6).astype(np.int64)
-            sums = {"grams": grams, "stored": stored, "total": total}
-            yield pa.record_batch({"count": np.arange(6), **sums})
-
-    schema = "count long, grams long, stored long, total long"
-    parts = map_batches(counts.select("seen", "count"), tally, schema)
-    totals = sorted(parts.groupBy("count").sum("grams", "stored", "total").collect())
-    taken = discounts({row[0]: row[1] for row in totals})
-    discounted = sum(row[1] * taken[min(row[0], 3) - 1] for row in totals)
-    return _Tally(taken, sum(row[2] for row in totals), sum(row[3] for row in totals), discounted)
-
-
-def _less_discounts(count: np.ndarray, taken: tuple[float, ...]) -> np.ndarray:
-    return count - np.take(taken, np.minimum(count, 3) - 1)
-
-
-def _word_chances(count: np.ndarray, tally: _Tally, even: float) -> np.ndarray:
-    """The lowest order, interpolated with an even chance for every word."""
-    return _less_discounts(count, tally.taken) / tally.total + even
-
-
-def _estimate_rows(shard: np.ndarray, length: int, *columns: np.ndarray) -> pa.RecordBatch:
-    rows = packed(shard, **dict(zip(_ESTIMATED, columns)))
-    return pa.record_batch({**rows, "length": np.full(len(rows["shard"]), length)})
-
-
-def _factor_rows(shard: np.ndarray, gram: np.ndarray, factor: np.ndarray) -> pa.RecordBatch:
-    """Estimates of the length 0, which add the log of a factor to the weights of n-grams."""
-    return _estimate_rows(shard, 0, gram, np.zeros_like(gram), np.zeros(len(gram)), factor)
-
-
-def _of_length(estimates: pa.Table, length: int) -> list[np.ndarray]:
-    rows = estimates.filter(estimates["length"].to_numpy() == length)
-    return [from_lists(rows[name])[0] for name in _ESTIMATED]
-
-
-def _deal_words(
-    batches: Iterable[pa.RecordBatch], chances: Callable, even: float, pooled: int, shards: int
-) -> Iterator[pa.RecordBatch]:
-    """Send each word to its shard, with how much likelier it is than one never seen."""
-    for (word,), _, count in _unpacked_counts(batches):
-        factor = chances(count) / even / np.where(word == UNKNOWN, max(1, pooled), 1)
-        yield _factor_rows(shard_of(word, shards), word, factor)
-
-
-def _deal_estimates(
-    batches: Iterable[pa.RecordBatch],
-    length: int,
-    taken: tuple[float, ...],
-    min_count: int,
-    shards: int,
-    word_shards: int,
-) -> Iterator[pa.RecordBatch]:
-    """Send off the stored n-grams with their shares, and their contexts with what they leave over.
-
-    Pairs of words first go to where their last word was counted.
-    """
-    for counts in _unpacked_counts(batches):
-        is_stored = counts.seen >= min_count
-        if not is_stored.any():
-            continue
-        context = row_numbers(run_offsets(_contexts(counts.words)))
-        share = _less_discounts(counts.count, taken) / np.bincount(context, counts.count)[context]
-        words, context, share = counts.words[:, is_stored], context[is_stored], share[is_stored]
-        backoff = 1 - np.bincount(context, share)[context]
-        firsts = run_offsets(context)[:-1]
-        grams, contexts = ending_hashes(words), ending_hashes(words[:-1, firsts])
-        by, limit = (0, word_shards) if length == 2 else (1, shards)
-        shard = shard_of(grams[by], limit)
-        yield _estimate_rows(shard, length, grams[-1], grams[-2], share, backoff)
-        yield _factor_rows(shard_of(contexts[by], limit), contexts[-1], backoff[firsts])
-
-
-def _back_off_to_words(
-    pairs: pa.Table, words: pa.Table, chances: Callable, shards: int
-) -> pa.Table:
-    """Multiply each pair's backoff by the chance of its last word, and send all to their shards."""
-    word, count = added_up(from_lists(words["word0"])[0], from_lists(words["count"])[0])
-    gram, ending, share, backoff = _of_length(pairs, 2)
-    backoff = backoff * chances(count)[find_sorted(word, ending)]
-    context, _, _, left_over = _of_length(pairs, 0)
-    return pa.Table.from_batches(
-        [
-            _estimate_rows(shard_of(gram, shards), 2, gram, ending, share, backoff),
-            _factor_rows(shard_of(context, shards), context, left_over),
-        ]
+    classes = map_batches(sums, word_counts, "count long, words long").groupBy(
+        F.least("count", F.lit(5))
     )
-
-
-def _interpolate(shard: pa.Table, words: Vocabulary, starts: np.ndarray) -> pa.Table:
-    """The weights of one shard, from the lowest order up. A stored n-gram's ending is here too."""
-    gram, _, _, factor = _of_length(shard, 0)
-    parts, shorter, chances = [(gram, np.log(factor))], None, None
-    for length in range(2, words.order + 1):
-        gram, ending, share, backed_off = _of_length(shard, length)
-        if length > 2:
-            backed_off = backed_off * chances[find_sorted(shorter, ending)]
-        parts.append((gram, np.log1p(share / backed_off)))
-        if length < words.order:
-            shorter, chances = added_up(gram, share + backed_off)
-
-    gram, weight = added_up(*map(np.concatenate, zip(*parts)))
-    is_shared = (find_sorted(words.common, gram) >= 0) | np.isin(gram, starts)
-    order = np.argsort(is_shared, kind="stable")
-    gram, weight, is_shared = gram[order], weight[order], is_shared[order]
-    rows = run_offsets(is_shared, np.arange(len(gram)) // _GRAMS_PER_ROW)
-    numbers = np.where(is_shared[rows[:-1]], _SHARED, shard["shard"][0].as_py())
-    lists = {"gram": to_lists(gram, rows), "weight": to_lists(weight, rows)}
-    return pa.table({"shard": numbers, **lists})
+    rows = sorted(classes.agg(F.sum("words"), F.expr("sum(count * words)")).collect())
+    taken, total = discounts({row[0]: row[1] for row in rows}), sum(row[2] for row in rows)
+    left_over = sum(words * taken[min(count, 3) - 1] for count, words, _ in rows)
+    # What the words leave over goes evenly to them, the unknown word and the end of a text.
+    even = (left_over / total if total else 1) / (known + 2)
+    return replace(smoothing, taken={**smoothing.taken, 1: taken}, word_total=total, even=even)
+
+
+def _common_weights(
+    sums: DataFrame, vocabulary: Broadcast[Vocabulary], smoothing: Smoothing
+) -> np.ndarray:
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for code, weight in ngram_shards.key_weights(batch, 2, smoothing):
+                is_common = vocabulary.value.is_common(code)
+                yield pa.record_batch({"code": code[is_common], "weight": weight[is_common]})
+
+    found = map_batches(sums, weigh, "code long, weight double").toArrow()
+    size = FIRST_WORD + len(vocabulary.value.common)
+    return np.bincount(found["code"].to_numpy(), found["weight"].to_numpy(), size).astype(float)

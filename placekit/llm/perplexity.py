@@ -3,23 +3,28 @@
 The model grows with its training text, so it is joined and never broadcast. It is sharded by the
 last two words of each n-gram, which puts the longer n-grams of one token into one shard. Single
 words are joined in the same way, but for the commonest, whose weights every task has.
-N-grams travel to their shards in arrays, and so do the sums that come back: one per document and
+N-grams travel to their shards as packed bytes, and sums come back in arrays: one per document and
 shard, which under a very large model is nearly one per token.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placekit.llm import ngram_shards
 from placekit.llm.arrays import (
     added_up,
+    bounded_slices,
+    by_shard,
     find_sorted,
     from_lists,
     offsets_of,
@@ -27,23 +32,19 @@ from placekit.llm.arrays import (
     row_numbers,
     run_offsets,
     to_lists,
-    unpacked,
 )
 from placekit.llm.frames import salted_join, stage, text_or_empty
-from placekit.llm.kneser_ney import (
-    NgramModel,
-    Vocabulary,
-    ending_hashes,
-    shard_of,
-    with_known_words,
-)
+from placekit.llm.kneser_ney import NgramModel, Vocabulary, with_known_words
+from placekit.llm.ngram_shards import END, NO_WORD, START, ending_hashes, shard_of
+from placekit.llm.varints import from_varints, to_varints
 from placekit.llm.workers import map_texts
 from placekit.operators.frames import union_all
 from placekit.operators.lookup import with_group_values
 
 # The load of the shards is estimated from one document in so many.
 _SAMPLED_ONE_IN = 50
-_REQUESTS = "shard long, copy long, documents array<long>, sizes array<long>, grams array<long>"
+_REQUESTS = "shard long, copy long, documents array<long>, sizes array<long>, grams binary"
+_REQUEST_BYTES_AT_ONCE = 2 << 20
 _SUMS = {"document": "long", "weight": "double"}
 _PARTIAL_SUMS = ", ".join(["shard long", *(f"{name} array<{of}>" for name, of in _SUMS.items())])
 
@@ -82,16 +83,15 @@ def perplexities(
     to four decimals.
 
     The other arguments only shape the work. A shard is copied until each task has about
-    ``task_tokens``, and a corpus much larger than the model is scored in up to ``max_waves`` parts
-    in turn, so that the n-grams of just one part lie on disk.
+    ``task_tokens``, and the shards are visited in up to ``max_waves`` groups in turn, so that only
+    one group's counts and lookups are shuffled at a time.
     """
     text = text_or_empty()
     rows = documents.select(
         "doc_id", "lang", text.alias("text"), F.xxhash64("doc_id", text).alias("document")
     )
     sums = _sum_weights(rows.select("document", "text"), model, task_tokens, max_waves)
-    weight = F.col("weight") + F.col("rows") * model.start_weight
-    weight += F.col("tokens") * model.token_weight
+    weight = F.col("weight") + F.col("tokens") * math.log(model.smoothing.even)
     rows = rows.drop("text").withColumn("partition", F.spark_partition_id())
     return salted_join(rows, sums, "document", "rows", "partition").select(
         "doc_id",
@@ -106,34 +106,36 @@ def _sum_weights(
 ) -> DataFrame:
     """Per ``document``: its ``rows``, and the ``tokens`` and ``weight`` of them all."""
     vocabulary, word_weights = model.vocabulary, model.word_weights
+    order, shards = vocabulary.value.order, model.shards
+    weights = partial(ngram_shards.weights, order=order, shards=shards, smoothing=model.smoothing)
     texts = with_known_words(texts, vocabulary, model.other_words)
-    tasks = _expected_lookups(texts, vocabulary, model.shards) / task_tokens
-    waves = int(np.clip(np.ceil(tasks.mean()), 1, max_waves))
-    copies = np.maximum(1, np.rint(tasks / waves)).astype(np.int64)
+    tasks = _expected_lookups(texts, vocabulary, shards) / task_tokens
+    waves, copies = min(shards, max_waves), np.maximum(1, np.rint(tasks)).astype(np.int64)
     of_shard = F.from_json(F.lit(str(copies.tolist())), "array<long>")[F.col("shard").cast("int")]
-    weights = model.weights.withColumn("copy", F.explode(F.sequence(F.lit(0), of_shard - 1)))
+    copied = model.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), of_shard - 1)))
 
     def weigh_common_words(batch: pa.RecordBatch) -> dict:
-        grams, offsets = vocabulary.value.grams(batch)
-        found = find_sorted(vocabulary.value.common, grams[-1])
-        weight = np.add.reduceat(np.where(found < 0, 0, word_weights.value[found]), offsets[:-1])
-        return {"document": batch["document"], "tokens": np.diff(offsets), "weight": weight}
+        (codes, offsets), by_code = vocabulary.value.encode(batch), word_weights.value
+        each = by_code[np.where(vocabulary.value.is_common(codes), codes, NO_WORD)]
+        weight = np.bincount(row_numbers(offsets), each, len(batch)) + by_code[[START, END]].sum()
+        tokens = np.diff(offsets) + 1
+        return {"document": batch["document"], "tokens": tokens, "weight": weight}
 
     def look_up(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        parts = _look_up(requests, shard)
+        parts = _look_up(requests, order, *weights(shard)) if len(requests) else ()
         nothing = [np.empty(0, kind) for kind in _SUMS.values()]
         sums = dict(zip(_SUMS, added_up(*map(np.concatenate, zip(nothing, *parts)))))
         return pa.table(packed(sums["document"] % copies.sum(), **sums))
 
-    def score(wave: DataFrame) -> DataFrame:
-        deal_grams = partial(_deal_grams, vocabulary=vocabulary, copies=copies)
-        requests = map_texts(wave, deal_grams, _REQUESTS).groupBy("shard", "copy")
-        met = requests.cogroup(weights.groupBy("shard", "copy"))
-        sums = met.applyInArrow(look_up, _PARTIAL_SUMS).groupBy("shard")
+    def score(wave: int) -> DataFrame:
+        is_due = np.arange(shards) % waves == wave
+        deal_grams = partial(_deal_grams, vocabulary=vocabulary, copies=copies * is_due)
+        requests = map_texts(texts, deal_grams, _REQUESTS).groupBy("shard", "copy")
+        due = copied.where(F.col("shard") % waves == wave).groupBy("shard", "copy")
+        sums = requests.cogroup(due).applyInArrow(look_up, _PARTIAL_SUMS).groupBy("shard")
         return stage(sums.applyInArrow(_add_up, ", ".join(map(" ".join, _SUMS.items()))))
 
-    wave = F.pmod(F.hash("document"), F.lit(waves))
-    joined = union_all([score(texts.where(wave == number)) for number in range(waves)])
+    joined = union_all([score(wave) for wave in range(waves)])
     common = map_texts(texts, weigh_common_words, "document long, tokens long, weight double")
     parts = common.unionByName(joined, allowMissingColumns=True).groupBy("document")
     sums = (F.sum(name).alias(name) for name in ("tokens", "weight"))
@@ -142,31 +144,43 @@ def _sum_weights(
 
 def _expected_lookups(texts: DataFrame, vocabulary: Broadcast, shards: int) -> np.ndarray:
     """About how many tokens each shard gets, so that one with a hot n-gram can be copied."""
-    deal_grams = partial(_deal_grams, vocabulary=vocabulary, copies=np.ones(shards, np.int64))
-    requests = map_texts(texts.sample(1 / _SAMPLED_ONE_IN, seed=0), deal_grams, _REQUESTS)
+
+    def count(batch: pa.RecordBatch) -> dict:
+        *_, shard = _lookups(batch, vocabulary.value, shards)
+        return dict(zip(("shard", "tokens"), np.unique(shard, return_counts=True)))
+
+    sample = map_texts(texts.sample(1 / _SAMPLED_ONE_IN, seed=0), count, "shard long, tokens long")
     lookups = np.zeros(shards)
-    for shard, sampled in requests.groupBy("shard").agg(F.sum(F.size("grams"))).collect():
-        lookups[shard] = sampled * _SAMPLED_ONE_IN / (vocabulary.value.order - 1)
+    for shard, sampled in sample.groupBy("shard").sum("tokens").collect():
+        lookups[shard] = sampled * _SAMPLED_ONE_IN
     return lookups
 
 
+def _lookups(batch: pa.RecordBatch, vocabulary: Vocabulary, shards: int) -> tuple[np.ndarray, ...]:
+    """The n-grams to look up, their documents and shards. A lone word has NO_WORD in front."""
+    words, offsets = vocabulary.grams(batch)
+    documents = batch["document"].to_numpy().repeat(np.diff(offsets))
+    uncommon = np.flatnonzero(~vocabulary.is_common(words[-1]))
+    lone = words.take(uncommon, axis=1)
+    lone[:-1] = NO_WORD
+    shard = np.append(shard_of(words, shards), shard_of(lone[-1:], shards))
+    return np.hstack([words, lone]), np.append(documents, documents[uncommon]), shard
+
+
 def _deal_grams(
     batch: pa.RecordBatch, vocabulary: Broadcast[Vocabulary], copies: np.ndarray
 ) -> dict:
     """A row per copy of a shard, with its n-grams and how many of them each document has.
 
-    Where a token goes depends only on itself and its document, so a task can safely be run again.
+    A shard without copies is left to another wave. Where a token goes depends only on itself and
+    its document, so a task can safely be run again.
     """
-    words, offsets = vocabulary.value.grams(batch)
-    last, *longer = ending_hashes(words)
-    is_joined = find_sorted(vocabulary.value.common, last) < 0
-    documents = batch["document"].to_numpy()[row_numbers(offsets)]
-    documents = np.append(documents.repeat(len(longer)), documents[is_joined])
-    grams = np.append(np.stack(longer, axis=1), last[is_joined])
-    shard = shard_of(np.append(longer[0].repeat(len(longer)), last[is_joined]), len(copies))
+    words, documents, shard = _lookups(batch, vocabulary.value, len(copies))
+    due = np.flatnonzero(copies[shard])
+    documents, shard = documents[due], shard[due]
     copy = documents % copies[shard]
     task = offsets_of(copies)[shard] + copy
-    order = np.argsort(task.astype(np.min_scalar_type(copies.sum())), kind="stable")
+    order = by_shard(task)
     task, documents = task[order], documents[order]
     task_runs, document_runs = run_offsets(task), run_offsets(task, documents)
     documents_of_tasks = np.searchsorted(document_runs, task_runs)
@@ -175,17 +189,23 @@ def _deal_grams(
         "copy": copy[order[task_runs[:-1]]],
         "documents": to_lists(documents[document_runs[:-1]], documents_of_tasks),
         "sizes": to_lists(np.diff(document_runs), documents_of_tasks),
-        "grams": to_lists(grams[order], task_runs),
+        "grams": to_varints(words.take(due[order], axis=1), task_runs),
     }
 
 
-def _look_up(requests: pa.Table, shard: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    known, weights = from_lists(shard["gram"])[0], from_lists(shard["weight"])[0]
-    order = np.argsort(known)
+def _look_up(
+    requests: pa.Table, order: int, known: np.ndarray, weights: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     # An n-gram that is not found has the position -1, and so the weight 0.
-    known, weights = known[order], np.append(weights[order], 0)
-    for grams, documents, sizes in unpacked(requests, "grams", "documents", "sizes"):
-        yield documents, np.add.reduceat(weights[find_sorted(known, grams)], offsets_of(sizes)[:-1])
+    weights = np.append(weights, 0)
+    row_bytes = pc.binary_length(requests["grams"]).to_numpy()
+    for rows in (requests[part] for part in bounded_slices(row_bytes, _REQUEST_BYTES_AT_ONCE)):
+        words, _ = from_varints(rows["grams"], order)
+        last, pair, *longer = ending_hashes(words)
+        endings = np.where(words[-2] == NO_WORD, last, pair), *longer
+        each = sum(weights[find_sorted(known, hashes)] for hashes in endings)
+        starts = offsets_of(from_lists(rows["sizes"])[0])[:-1]
+        yield from_lists(rows["documents"])[0], np.add.reduceat(each, starts)
 
 
 def _add_up(partial_sums: pa.Table) -> pa.Table:
