@@ -60,15 +60,19 @@ class Upsert:
         )
 
 
-def appended(entries: DataFrame, is_added: str, keep_gaps: bool = True) -> DataFrame:
+def appended(
+    entries: DataFrame, is_added: str, keep_gaps: bool = True, rest: DataFrame | None = None
+) -> DataFrame:
     """Checkpoint entries with a ``_stored_id`` that puts the added ones after the others.
 
     The others keep their ``row_id``. The added ones keep their order by it, and with
-    ``keep_gaps``, which saves ranking them, its gaps too unless that would overflow.
+    ``keep_gaps``, which saves ranking them, its gaps too unless that would overflow. If the
+    entries are only a part of a register, the added ones also come after the ``rest`` of it.
     """
+    last_of_rest = None if rest is None else rest.agg(F.max("row_id")).first()[0]
     entries, ids = measured(
         entries,
-        last_kept=F.expr(f"max(if({is_added}, NULL, row_id))"),
+        last_kept=F.greatest(F.expr(f"max(if({is_added}, NULL, row_id))"), F.lit(last_of_rest)),
         first=F.expr(f"min(if({is_added}, row_id, NULL))"),
         last=F.expr(f"max(if({is_added}, row_id, NULL))"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.functions.text import Text, replace_each, slug
-from placekit.operators.documents import hierarchy_lines
+from placekit.operators.documents import hierarchy_lines, parse_hierarchy
 from placekit.operators.frames import empty_frame, measured, stage
 from placekit.operators.hierarchy import NODE_COLUMNS, flatten
 from placekit.operators.hierarchy_growth import bearing_on, extend, new_nodes
@@ -35,7 +35,9 @@ ABBREVIATIONS = "locations/abbreviations"
 MASTER_RECORDS = "locations/master_records"
 MASTER_NAMES = "locations/master_names"
 MASTER_CODES = "locations/master_codes"
+# The school register as CSV, and its working copy in buckets.
 SCHOOL_REGISTER = "facilities/education_facilities"
+SCHOOL_BUCKETS = "buckets/education_facilities"
 
 _FOLDER_NAME_LENGTH = 120
 
@@ -78,13 +80,25 @@ class Workspace(Store):
         """The header and alias settings."""
         return self._rules or (self.seed.rules if self.seed else Rules.standard())
 
+    def publish(
+        self, *outputs: Output | Written, notes: dict | None = None, withdraw: Sequence[str] = ()
+    ) -> None:
+        """As in any store. A school register that is replaced whole loses its working copy."""
+        names = {output.name for output in outputs}
+        if SCHOOL_REGISTER in names and SCHOOL_BUCKETS not in names:
+            withdraw = [*withdraw, SCHOOL_BUCKETS]
+        super().publish(*outputs, notes=notes, withdraw=withdraw)
+
     def nodes(self) -> DataFrame | None:
-        """The flat hierarchy, or None if it is absent or unreadable."""
+        """The flat hierarchy, or None if it is absent or unreadable.
+
+        Damaged nodes are read from their JSON document instead, so that no code is given anew.
+        """
+        if self._has_sound_nodes():
+            return self.read(NODES)
         if NODES in self.names():
-            if not is_damaged_parquet(self.spark, self.folders(NODES)):
-                return self.read(NODES)
-            log.warning("the hierarchy in %s is unreadable", self.root)
-            return None
+            log.warning("the flat hierarchy in %s is unreadable", self.root)
+            return parse_hierarchy(self.read(HIERARCHY)) if HIERARCHY in self.names() else None
         # Workspaces of release 0.1 hold only the tree, with one district per line.
         if HIERARCHY in self.names():
             return flatten(self.read(HIERARCHY))
@@ -102,10 +116,10 @@ class Workspace(Store):
         A stored hierarchy is read only for the districts named, and gets only the new nodes
         written. If there are none, neither it nor its JSON document is touched.
         """
-        stored = self.nodes()
-        if stored is None or not {NODES, HIERARCHY} <= set(self.names()):
-            outputs = self.write_hierarchy(extend(stored, rows))
+        if HIERARCHY not in self.names() or not self._has_sound_nodes():
+            outputs = self.write_hierarchy(extend(self.nodes(), rows))
             return self.reread(outputs[0]), outputs
+        stored = self.read(NODES)
         added, size = measured(new_nodes(rows, bearing_on(stored, rows)))
         if not size["rows"]:
             return stored, ()
@@ -206,6 +220,9 @@ class Workspace(Store):
         rows = rows.repartitionByRange(shuffle_tasks(self.spark), *order)
         return Output(name, rows, file_format, key, partition_by=("file_folder",))
 
+    def _has_sound_nodes(self) -> bool:
+        return NODES in self.names() and not is_damaged_parquet(self.spark, self.folders(NODES))
+
     def _is_seeded(self, table: str) -> bool:
         return self.seed is not None and self.seed.is_readable(table)
 

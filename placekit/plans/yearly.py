@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from placekit.operators.location_codes import LocationCoder
 from placekit.operators.location_master import PlaceValidator, place_advice
 from placekit.operators.places import clean_places
 from placekit.operators.schools import ANY_ENROLMENT, EXAM, FILE, SchoolJob
-from placekit.plans.workspace import Workspace, of_file, report_prefix, school_register_output
+from placekit.plans.school_register import RegisterUpdate
+from placekit.plans.workspace import Workspace, of_file, report_prefix
 from placekit.sources.rules import Rules
 from placekit.sources.schemas import REGISTER_COLUMNS
 from placekit.sources.store import Output, Written
@@ -38,11 +40,12 @@ class SchoolUpsert:
             extraction = schools.extract(rows, jobs, workspace.rules)
             return extraction.files, checkpoint(extraction.schools)
 
-        (self._files, self._schools), self._stored, self._validator = concurrently(
-            workspace.spark, extract, workspace.school_register, workspace.validator
+        (self._files, self._schools), self._validator = concurrently(
+            workspace.spark, extract, workspace.validator
         )
         self._labels = {job.name: job.report_label for job in jobs}
-        self._upsert = registers.Upsert(self._schools, [self._stored], ["facility_id"])
+        self._register = RegisterUpdate(workspace, self._schools)
+        self._upsert = registers.Upsert(self._schools, [self._register.at_stake], ["facility_id"])
 
     def reports(self) -> DataFrame:
         """Per file: its records, and how many of its schools are new, updates and invalid."""
@@ -64,15 +67,20 @@ class SchoolUpsert:
             .withColumn("recommendations", place_advice("invalid_schools"))
         )
 
-    def entries(self, coder: LocationCoder) -> DataFrame:
-        """The register after the upsert. An entry that ``_is_added`` has its school's row id."""
+    def entries(self, coder: LocationCoder) -> tuple[DataFrame, list[Output]]:
+        """The register after the upsert, and the outputs that store it.
+
+        An entry that ``_is_added`` has its school's row id.
+        """
         coded = schools.as_register_entries(self._schools, coder)
         added = self._upsert.mark(coded).where("_survives")
         parts = [
-            self._upsert.untouched(self._stored).withColumn("_is_added", F.lit(False)),
+            self._upsert.untouched(self._register.at_stake).withColumn("_is_added", F.lit(False)),
             added.selectExpr("row_id", *REGISTER_COLUMNS, "true AS _is_added"),
         ]
-        return registers.appended(union_all(parts), "_is_added")
+        changed = self._register.appended(union_all(parts), "_is_added")
+        whole = self._register.whole(changed, _is_added=F.lit(False))
+        return whole, self._register.outputs(changed.drop("_is_added"))
 
 
 @dataclass(frozen=True)
@@ -94,15 +102,16 @@ def upsert_schools(
     """The register's entries after the upsert, and its files and reports ready to publish."""
     upsert = SchoolUpsert(rows, jobs, workspace)
 
-    def register() -> tuple[DataFrame, Written]:
-        entries = upsert.entries(coder)
-        return entries, workspace.write(school_register_output(entries.drop("_is_added")))
+    def register() -> tuple[DataFrame, list[Written]]:
+        entries, outputs = upsert.entries(coder)
+        writes = (partial(workspace.write, output) for output in outputs)
+        return entries, concurrently(workspace.spark, *writes)
 
     def reports() -> Written:
         return workspace.write(processing_output(upsert.reports(), workspace))
 
     (entries, written), report = concurrently(workspace.spark, register, reports)
-    return entries, [written, report]
+    return entries, [*written, report]
 
 
 def preview_register(job: SchoolJob, rows: DataFrame, workspace: Workspace) -> DataFrame:
@@ -111,7 +120,8 @@ def preview_register(job: SchoolJob, rows: DataFrame, workspace: Workspace) -> D
     upsert, coder = concurrently(
         workspace.spark, lambda: SchoolUpsert(tagged, [job], workspace), workspace.coder
     )
-    return upsert.entries(coder).select("row_id", *REGISTER_COLUMNS)
+    entries, _ = upsert.entries(coder)
+    return entries.select("row_id", *REGISTER_COLUMNS)
 
 
 def code_school_rows(rows: DataFrame, rules: Rules, coder: LocationCoder) -> DataFrame:

@@ -67,22 +67,7 @@ def batch_clean_facility_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_school_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The school register after the questionnaires were merged into it field by field."""
     tables, workspace = _setting(spark, data_dir, "merge_school_surveys")
-    return school_surveys.merge_submissions(tables.read("school_surveys"), workspace).selectExpr(
-        "row_id",
-        "submission_id",
-        "action",
-        "facility_id",
-        "district",
-        "county",
-        *LEVELS[1:],
-        "school_name",
-        "ownership",
-        "institution_type",
-        "latitude",
-        "longitude",
-        "location_code",
-        "int(total_learners) AS total_learners",
-    )
+    return _merge_surveys(tables, workspace)
 
 
 def batch_school_survey_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,3 +239,29 @@ def update_health_register(spark: SparkSession, data_dir: str) -> DataFrame:
     facilities.load_health_facilities(rows.where(~is_recent), workspace)
     register = facilities.load_health_facilities(rows.where(is_recent), workspace)
     return register.select("row_id", "source_file", "facility_id", is_recent.alias("is_recent"))
+
+
+def update_school_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The school register that the enrolment job left, after the questionnaires were merged in."""
+    tables, workspace = _setting(spark, data_dir, "update_school_register")
+    yearly.process_school_rows(schools.ANY_ENROLMENT, tables.spread("enrolment"), workspace)
+    return _merge_surveys(tables, workspace).drop("row_id")
+
+
+def _merge_surveys(tables: Tables, workspace: Workspace) -> DataFrame:
+    return school_surveys.merge_submissions(tables.read("school_surveys"), workspace).selectExpr(
+        "row_id",
+        "submission_id",
+        "action",
+        "facility_id",
+        "district",
+        "county",
+        *LEVELS[1:],
+        "school_name",
+        "ownership",
+        "institution_type",
+        "latitude",
+        "longitude",
+        "location_code",
+        "int(total_learners) AS total_learners",
+    )

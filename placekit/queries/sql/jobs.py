@@ -115,13 +115,15 @@ _REPLACED = ", ".join(
     for name in (*f.LEVELS, "school_name", "ownership", "location_code")
 )
 
-MERGE_SCHOOL_SURVEYS = f"""
+
+def _surveys_merged_into(register: str) -> str:
+    return f"""
     WITH new AS (
         SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY submission_id) AS slot
         FROM (SELECT *, {_SCHOOL_ID} FROM {f.coded(f"({_TIDY} FROM {f.SUBMISSIONS})", 4)})),
     old AS (
         SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY row_id) AS slot
-        FROM education_facilities),
+        FROM {register}),
     merged AS (
         SELECT row_id, submission_id, facility_id, county, total_learners, {_REPLACED},
             if(submission_id IS NULL, institution_type, 'Primary') AS institution_type,
@@ -134,12 +136,24 @@ MERGE_SCHOOL_SURVEYS = f"""
         {f.blanks("institution_type latitude longitude location_code")}, total_learners
     FROM ({_TIDY} FROM merged)"""
 
+
+MERGE_SCHOOL_SURVEYS = _surveys_merged_into("education_facilities")
+
 _UNLISTED = {"latitude": "", "longitude": "", "thematic_area": "education", "village": ""}
 _FIELDS = sorted([*_ENTRY.split(), "location_code", *_UNLISTED])
 _COMPLETED = ", ".join(
     f"if(origin = 'stored', stored.{name}, '{value}') AS {name}"
     for name, value in _UNLISTED.items()
 )
+_UPSERTED = f"""(
+    SELECT entries.*, {_COMPLETED}
+    FROM ({PROCESS_ENROLMENT_ANY_LEVEL}) entries
+    LEFT JOIN education_facilities stored USING (row_id))"""
+_RENUMBERED = f"""(
+    SELECT * REPLACE (row_number() OVER (ORDER BY origin != 'stored', row_id) AS row_id)
+    FROM {_UPSERTED})"""
+
+UPDATE_SCHOOL_REGISTER = f"SELECT * EXCLUDE (row_id) FROM ({_surveys_merged_into(_RENUMBERED)})"
 
 
 def _numbered_entries(rows: str) -> str:
@@ -156,10 +170,7 @@ def _left_over(side: str, other: str) -> str:
 
 
 COMPARE_SCHOOL_REGISTERS = f"""
-    WITH upserted AS (
-        SELECT entries.*, {_COMPLETED}
-        FROM ({PROCESS_ENROLMENT_ANY_LEVEL}) entries
-        LEFT JOIN education_facilities stored USING (row_id)),
+    WITH upserted AS {_UPSERTED},
     earlier AS ({_numbered_entries("education_facilities")}),
     later AS ({_numbered_entries("upserted")})
     SELECT a.row_id AS old_row_id, b.row_id AS new_row_id, id AS facility_id,

@@ -1,6 +1,7 @@
 """Schools: the register, questionnaires, enrolment, exams and institution counts."""
 
 from collections import Counter
+from copy import copy
 from fractions import Fraction
 from functools import cache
 
@@ -218,6 +219,20 @@ def merge_school_surveys(data):
         yield row["row_id"], row["submission_id"], *_texts(row, texts), row["total_learners"]
 
 
+def update_school_register(data):
+    names = "facility_id district county subcounty parish school_name ownership institution_type"
+    names = [*names.split(), "location_code", "village", "latitude", "longitude"]
+    upserted = sorted(process_enrolment_any_level(data), key=lambda row: row[1])
+    kept = {row[1] for row in upserted if row[0] == "stored"}
+    added = (dict(zip(names, (*row[2:], "", "", ""))) for row in upserted if row[0] != "stored")
+    later = copy(data)
+    later.education_facilities = [
+        *(row for row in data.education_facilities if row["row_id"] in kept),
+        *(row | {"row_id": None} for row in added),
+    ]
+    return (row[1:] for row in merge_school_surveys(later))
+
+
 def stream_survey_progress(data):
     def key(row):
         return row["submitted_at"].date(), t.places(data, row)[0] or ""

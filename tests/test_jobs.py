@@ -11,6 +11,7 @@ from placekit.operators import schools
 from placekit.operators.hierarchy import NODE_COLUMNS, describe, flatten
 from placekit.plans import areas, facilities, maintenance, school_surveys, yearly
 from placekit.plans.workspace import (
+    HIERARCHY,
     MASTER_CODES,
     MASTER_NAMES,
     MASTER_RECORDS,
@@ -201,4 +202,20 @@ def test_an_unreadable_hierarchy_counts_as_absent(spark, tmp_path, tables, small
     assert workspace.nodes() is not None
     damaged = Path(workspace.folders(NODES)[0]) / "part-damaged.parquet"
     damaged.write_text("deliberately not Parquet")
+    (Path(workspace.folders(HIERARCHY)[0]) / "part-damaged.txt").write_text("deliberately not JSON")
     assert workspace.nodes() is None
+
+
+def test_damaged_nodes_are_restored_from_the_document_with_their_codes(spark, tmp_path, tables):
+    def run(rows):
+        workspace = Workspace(spark, tmp_path, rules=tables.rules)
+        workspace.publish(*workspace.write_new_places(rows)[1])
+        return workspace, rows_of(workspace.nodes().select("ids", "names", "code"))
+
+    rows = tables.read("health_facilities")
+    workspace, before = run(rows)
+    damaged = Path(workspace.folders(NODES)[0]) / "part-damaged.parquet"
+    damaged.write_text("deliberately not Parquet")
+    workspace, after = run(rows.withColumn("row_id", -F.col("row_id")))
+    assert after == before
+    assert workspace.read(NODES).count() == len(before)

@@ -26,7 +26,7 @@ SIZE_DEPENDENT = """
     similar_facility_names unmatched_location_report update_location_master validate_locations
     check_district_bounds compare_school_registers enrolment_population_as_of repair_area_totals
     stream_exam_enrolment_match stream_survey_sessions update_health_register validate_files_by_type
-    stream_survey_pace
+    stream_survey_pace update_school_register
 """.split()
 # These measure their input or must return rows even without any.
 SENSITIVE_TO_NO_ROWS = """
