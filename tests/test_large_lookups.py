@@ -80,3 +80,15 @@ def test_broadcast_and_shuffled_levels_give_the_same_answers(spark, session):
     found = answers(session)
     assert found == answers(spark)
     assert {row.level for row in found} == {"none", "district", "subcounty", "parish", "village"}
+
+
+def test_facility_checks_read_the_checked_rows_once(session):
+    rows = places(session).selectExpr(
+        "*", "'a.csv' source_file", "'facility' data_type", "'health' thematic_area",
+        "village facility_name", "'' raw_latitude", "'' raw_longitude", "'missing' status",
+    )
+    checked, reads = watched(PlaceValidator(places(session)).check(rows))
+    checks = quality.FacilityChecks(checked)
+    assert checks.reports().first().valid_locations == PLACES
+    checks.issues().collect()
+    assert reads.value == PLACES
