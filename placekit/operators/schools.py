@@ -118,9 +118,14 @@ def _describe_files(spellings: DataFrame, jobs: Sequence[SchoolJob]) -> DataFram
     )
 
 
-def as_register_entries(schools: DataFrame, coder: LocationCoder) -> DataFrame:
-    """Code extracted schools and fill the register's remaining columns, which come last."""
-    coded = coder.assign_or_abbreviate(schools).withColumns(
+def as_register_entries(
+    schools: DataFrame, coder: LocationCoder, among: DataFrame | None = None
+) -> DataFrame:
+    """Code extracted schools and fill the register's remaining columns, which come last.
+
+    ``among`` is all schools of the extraction, if these are only some of them.
+    """
+    coded = coder.assign_or_abbreviate(schools, among).withColumns(
         {
             "parish": blank_if_null("parish"),
             "thematic_area": F.lit("education"),

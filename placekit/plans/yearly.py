@@ -17,7 +17,7 @@ from placekit.functions.facilities import facility_id
 from placekit.functions.files import trend_jobs
 from placekit.functions.text import file_name, mapped, present
 from placekit.operators import registers, schools
-from placekit.operators.frames import blank_missing_text, checkpoint, concurrently, union_all
+from placekit.operators.frames import blank_missing_text, checkpoint, concurrently, stage, union_all
 from placekit.operators.location_codes import LocationCoder
 from placekit.operators.location_master import PlaceValidator, place_advice
 from placekit.operators.places import clean_places
@@ -49,20 +49,19 @@ class SchoolUpsert:
 
     def reports(self) -> DataFrame:
         """Per file: its records, and how many of its schools are new, updates and invalid."""
-        counts = (
-            self._validator.check(self._upsert.mark(self._schools))
-            .groupBy(*FILE)
-            .agg(
-                F.expr("count(*) AS schools"),
-                F.expr("count_if(NOT _is_update) AS new_schools"),
-                F.expr("count_if(_is_update) AS updated_schools"),
-                F.expr("count_if(NOT is_valid) AS invalid_schools"),
-            )
+        # Counted apart, so that each join carries only its own key.
+        marked, checked = self._upsert.mark(self._schools), self._validator.check(self._schools)
+        counts = marked.groupBy(*FILE).agg(
+            F.expr("count(*) AS schools"),
+            F.expr("count_if(NOT _is_update) AS new_schools"),
+            F.expr("count_if(_is_update) AS updated_schools"),
         )
+        invalid = checked.groupBy(*FILE).agg(F.expr("count_if(NOT is_valid) AS invalid_schools"))
         prefix = report_prefix("district", mapped("job", self._labels))
         return (
             self._files.select(*FILE, prefix.alias("report_prefix"), "records")
             .join(counts, FILE, "left")
+            .join(invalid, FILE, "left")
             .fillna(0)
             .withColumn("recommendations", place_advice("invalid_schools"))
         )
@@ -72,8 +71,10 @@ class SchoolUpsert:
 
         An entry that ``_is_added`` has its school's row id.
         """
-        coded = schools.as_register_entries(self._schools, coder)
-        added = self._upsert.mark(coded).where("_survives")
+        survivors = self._upsert.mark(self._schools).where("_survives")
+        columns = (name for name in survivors.columns if name in REGISTER_COLUMNS)
+        survivors = stage(survivors.select("row_id", *columns))
+        added = schools.as_register_entries(survivors, coder, among=self._schools)
         parts = [
             self._upsert.untouched(self._register.at_stake).withColumn("_is_added", F.lit(False)),
             added.selectExpr("row_id", *REGISTER_COLUMNS, "true AS _is_added"),

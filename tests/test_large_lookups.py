@@ -92,3 +92,17 @@ def test_facility_checks_read_the_checked_rows_once(session):
     assert checks.reports().first().valid_locations == PLACES
     checks.issues().collect()
     assert reads.value == PLACES
+
+
+def test_only_schools_that_enter_the_register_are_coded(spark, small, tmp_path):
+    class CountingCoder(LocationCoder):
+        def assign(self, rows):
+            self.coded = rows.count()
+            return super().assign(rows)
+
+    tables, job = Tables(spark, small.folder), schools.ANY_ENROLMENT
+    workspace = Workspace(spark, tmp_path, tables)
+    rows = tables.read("enrolment").withColumn("job", F.lit(job.name))
+    coder = CountingCoder(workspace.nodes())
+    entries, _ = yearly.SchoolUpsert(rows, [job], workspace).entries(coder)
+    assert coder.coded == entries.where("_is_added").count() > 0
