@@ -66,7 +66,7 @@ def location_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     coder = Workspace.scratch(tables, "location_match_rates").coder()
     usage = places.clean_places(_place_usage(tables), tables.rules)
-    return location_codes.match_rates(coder.assign(usage, "matched_level"))
+    return location_codes.match_rates(coder.assign(usage, "matched_level", are_distinct=True))
 
 
 def unmatched_location_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,3 +106,11 @@ def test_only_schools_that_enter_the_register_are_coded(spark, small, tmp_path):
     coder = CountingCoder(workspace.nodes())
     entries, _ = yearly.SchoolUpsert(rows, [job], workspace).entries(coder)
     assert coder.coded == entries.where("_is_added").count() > 0
+
+
+def test_distinct_places_are_read_once_to_be_coded(session, nodes):
+    coder, strays = LocationCoder(nodes), with_strays(places(session))
+    rows, reads = watched(strays)
+    coded = coder.assign(rows, are_distinct=True).collect()
+    assert reads.value == PLACES
+    assert sorted(coded) == sorted(coder.assign(strays).collect())
