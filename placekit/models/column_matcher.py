@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from placekit.functions.places import LEVELS, strip_qualifiers
 from placekit.functions.text import number, squeeze, text_array
-from placekit.operators.frames import aggregate, checkpoint, compute_once
+from placekit.operators.frames import aggregate, checkpoint, compute_once, stage
 from placekit.operators.lookup import GROUP_ROWS, Lookup, Summary
 from placekit.sources.raw_csv import records_of
 
@@ -98,7 +98,9 @@ def _described_values(chunks: DataFrame, places: DataFrame) -> DataFrame:
     values = compute_once(values, {"figure": number("text"), "words": F.lower(squeeze("text"))})
     names = F.when(F.isnull("figure"), _bare_names(["text"] * len(LEVELS)))
     keys = [f"{depth} || names[{depth}]" for depth in range(len(LEVELS))]
-    values = Lookup(places).probe(compute_once(values, {"names": names}), keys, "levels")
+    sections = [f"startswith(key, '{depth}')" for depth in range(len(LEVELS))]
+    values = stage(values.withColumn("names", names))
+    values = Lookup(places, sections).probe(values, keys, "levels", sections)
     shortest = "array_min(transform(names, name -> (length(name), name AS text))).text"
     return values.selectExpr(
         *COLUMN,

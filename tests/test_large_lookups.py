@@ -114,3 +114,14 @@ def test_distinct_places_are_read_once_to_be_coded(session, nodes):
     coded = coder.assign(rows, are_distinct=True).collect()
     assert reads.value == PLACES
     assert sorted(coded) == sorted(coder.assign(strays).collect())
+
+
+def test_cells_are_read_once_to_be_described(session):
+    files = session.range(1).selectExpr(
+        "id file_id", "'raw/a.csv' path", "now() modified_at", r"'x\nVa1\nVa1\nZu\n' content"
+    )
+    chunks, reads = watched(in_chunks(parse_files(files)))
+    known = places(session).selectExpr("3 || lower(village) AS key", "true AS value")
+    values = column_matcher._described_values(chunks, known).select("count", "levels").collect()
+    assert sorted(values) == [(1, "[null,null,null,null]"), (2, "[null,null,null,true]")]
+    assert reads.value == 1
