@@ -12,6 +12,7 @@ from placekit.operators.lookup import Lookup, pair_up
 
 _NAMES = f"array({', '.join(LEVELS)})"
 _DEEPEST = f"greatest({', '.join(f'nvl2({name}, {at}, 0)' for at, name in enumerate(LEVELS, 1))})"
+_LONE_NAMES = "size(array_compact(key)) = 1"
 
 
 def reconcile(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -28,26 +29,26 @@ def reconcile(rows: DataFrame, known: DataFrame) -> DataFrame:
         transform(path, (name, at) -> if(getbit(gaps, at) = 1, NULL, name)))"""
     patterns = known.selectExpr("path", f"explode({with_gaps}) AS key")
     fitting = F.struct(F.count("*").alias("paths"), F.min("path").alias("path")).alias("value")
-    index = Lookup(aggregate(patterns, ["key"], fitting))
+    index = Lookup(aggregate(patterns, ["key"], fitting), [_LONE_NAMES])
 
     rows = with_text_columns(rows, LEVELS)
     named = compute_once(rows, {"_names": F.slice(base_path(LEVELS), 1, F.expr(_DEEPEST))})
-    last_only = F.expr("transform(_names, (name, at) -> if(at = size(_names) - 1, name, NULL))")
-    probed = index.probe(named.withColumn("_last", last_only), ["_names", "_last"], "_found")
+    last_only = "transform(_names, (name, at) -> if(at = size(_names) - 1, name, NULL))"
+    probed = index.probe(named, [last_only, "_names"], "_found", [_LONE_NAMES], made_from="_names")
     status = """CASE
         WHEN size(_names) = 0 THEN 'empty'
-        WHEN _found[0].paths > 1 THEN 'ambiguous'
-        WHEN _found[0].path = _names THEN 'consistent'
-        WHEN _found[0].paths = 1 THEN 'completed'
-        WHEN _found[1].paths > 0 THEN 'conflict'
+        WHEN _found[1].paths > 1 THEN 'ambiguous'
+        WHEN _found[1].path = _names THEN 'consistent'
+        WHEN _found[1].paths = 1 THEN 'completed'
+        WHEN _found[0].paths > 0 THEN 'conflict'
         ELSE 'unknown' END"""
-    path = F.expr("if(_found[0].paths = 1, _found[0].path, _names)")
+    path = F.expr("if(_found[1].paths = 1, _found[1].path, _names)")
     results = {
         "status": F.expr(status),
-        "candidates": F.expr("coalesce(_found[0].paths, 0)"),
+        "candidates": F.expr("coalesce(_found[1].paths, 0)"),
         **{LEVELS[at]: F.get(path, at) for at in range(DEPTH)},
     }
-    return probed.withColumns(results).drop("_names", "_last", "_found")
+    return probed.withColumns(results).drop("_names", "_found")
 
 
 def conflicts(reconciled: DataFrame, known: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def reconcile_places(datasets: Mapping[str, DataFrame], workspace: Workspace) ->
         ]
     )
     known = checkpoint(known_places(_required_nodes(workspace)).select("path"))
-    reconciled = place_paths.reconcile(clean_places(rows, workspace.rules), known)
+    reconciled = stage(place_paths.reconcile(clean_places(rows, workspace.rules), known))
     coded = workspace.coder().assign(reconciled, are_base_names=True)
     written = workspace.write(Output(RECONCILED_PLACES, coded, "parquet"))
     result = workspace.reread(written)

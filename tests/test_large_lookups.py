@@ -125,3 +125,13 @@ def test_cells_are_read_once_to_be_described(session):
     values = column_matcher._described_values(chunks, known).select("count", "levels").collect()
     assert sorted(values) == [(1, "[null,null,null,null]"), (2, "[null,null,null,true]")]
     assert reads.value == 1
+
+
+def test_places_are_reconciled_once_before_they_are_coded(session, nodes, tmp_path):
+    workspace = Workspace(session, tmp_path)
+    workspace.publish(*workspace.write_hierarchy(nodes))
+    rows, reads = watched(places(session))
+    result = maintenance.reconcile_places({"survey": rows}, workspace)
+    assert result.where("status = 'consistent'").count() == PLACES
+    # One pass finds the distinct paths, and one takes their answers.
+    assert reads.value == 2 * PLACES
