@@ -135,3 +135,10 @@ def test_places_are_reconciled_once_before_they_are_coded(session, nodes, tmp_pa
     assert result.where("status = 'consistent'").count() == PLACES
     # One pass finds the distinct paths, and one takes their answers.
     assert reads.value == 2 * PLACES
+
+
+def test_new_places_do_not_meet_at_the_root_of_the_hierarchy(session, nodes):
+    rows = places(session).withColumn("village", F.expr("village || 'x'"))
+    unmatched = hierarchy_growth._unmatched(rows, nodes)
+    assert re.search(r"BroadcastHashJoin \[slice\(ids#\d+, 1, 0\)", plan_of(unmatched))
+    assert unmatched.where("size(anchor.position) = 3").count() == unmatched.count() == PLACES
