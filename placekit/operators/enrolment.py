@@ -85,7 +85,7 @@ def roll_up(current: DataFrame, coder: LocationCoder) -> DataFrame:
         F.expr("sum(if(gender = 'boys', coalesce(learners, 0), 0)) AS boys"),
         F.expr("sum(if(gender = 'girls', coalesce(learners, 0), 0)) AS girls"),
     )
-    return coder.assign(totals, are_base_names=True).select(
+    return coder.assign(totals, are_base_names=True, are_distinct=True).select(
         "level",
         blank_if_null("district").alias("district"),
         blank_if_null("subcounty").alias("subcounty"),

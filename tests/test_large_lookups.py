@@ -142,3 +142,14 @@ def test_new_places_do_not_meet_at_the_root_of_the_hierarchy(session, nodes):
     unmatched = hierarchy_growth._unmatched(rows, nodes)
     assert re.search(r"BroadcastHashJoin \[slice\(ids#\d+, 1, 0\)", plan_of(unmatched))
     assert unmatched.where("size(anchor.position) = 3").count() == unmatched.count() == PLACES
+
+
+def test_enrolment_is_rolled_up_once(large_spark):
+    coder = LocationCoder(hierarchy_growth.new_nodes(places(large_spark).limit(6)))
+    lines = places(large_spark).selectExpr(
+        "*", "village AS school_id", "2020 AS year", "'boys' AS gender", "1L AS learners"
+    )
+    current, reads = watched(lines)
+    totals = enrolment.roll_up(current, coder).collect()
+    assert sorted(row.boys for row in totals) == [100] * 6 + [300] * 2 + [600]
+    assert reads.value == PLACES
