@@ -153,3 +153,9 @@ def test_enrolment_is_rolled_up_once(large_spark):
     totals = enrolment.roll_up(current, coder).collect()
     assert sorted(row.boys for row in totals) == [100] * 6 + [300] * 2 + [600]
     assert reads.value == PLACES
+
+
+def test_villages_are_matched_by_their_position_alone(session, nodes):
+    found = hierarchy_growth._anchors(nodes).probe(nodes, ["ids"], "found")
+    assert found.where("found[0].position = position").count() == nodes.count()
+    assert found.where("found[0].names IS NULL").count() == PLACES
