@@ -24,7 +24,7 @@ from placekit.functions.text import camel_case, mapped
 from placekit.operators import catalogue, facilities, quality, registers
 from placekit.operators.frames import checkpoint, compute_once, concurrently, stage, union_all
 from placekit.operators.location_codes import LocationCoder
-from placekit.operators.lookup import Summary
+from placekit.operators.lookup import SERIAL, Summary, chosen_rows, with_serials
 from placekit.operators.places import clean_places
 from placekit.operators.tabulate import Tabulation
 from placekit.plans.batch import BatchResult, run_batch
@@ -206,13 +206,13 @@ class _Load:
         layout: Callable[[DataFrame, str], DataFrame],
         workspace: Workspace,
     ):
-        self._prepared = stage(_with_entry(prepared))
+        self._prepared = stage(with_serials(_with_entry(prepared)))
         self._themes = themes
         self._layout = layout
         self._workspace = workspace
         self._rows = self._prepared.select(*_CHECKED, "facility_id", "_entry")
         self._stored = [theme for theme in themes if _in_buckets(workspace, theme) is not None]
-        (self._nodes, self._grown), (self._order, self._upsert), self._checks = concurrently(
+        (self._nodes, self._grown), (self._order, self._marked), self._checks = concurrently(
             workspace.spark,
             lambda: workspace.write_new_places(self._rows),
             self._plan_upsert,
@@ -226,17 +226,18 @@ class _Load:
         )
         return reports, [*updated, reported, issues]
 
-    def _plan_upsert(self) -> tuple[Summary, registers.Upsert]:
+    def _plan_upsert(self) -> tuple[Summary, DataFrame]:
+        """The order of the files, and what the upsert does with each row."""
         order = registers.file_order(self._rows)
         keys = self._rows.select("_entry").distinct()
         stored = [
             self._workspace.read(name, lambda rows: rows.join(keys, "_entry", "left_semi"))
             for name in map(bucketed_name, self._stored)
         ]
-        return order, registers.Upsert(order.onto(self._rows), stored, _UPSERT_KEY)
-
-    def _marked(self, rows: DataFrame) -> DataFrame:
-        return self._upsert.mark(self._order.onto(rows))
+        claims = self._prepared.select(SERIAL, "source_file", "facility_id", *_UPSERT_KEY)
+        claims = order.onto(claims)
+        marked = registers.Upsert(claims, stored, _UPSERT_KEY).mark(claims)
+        return order, checkpoint(marked.drop("_batch", *_UPSERT_KEY))
 
     def _write_registers(self) -> list[Written]:
         # The hierarchy goes first, so that no stored row ever carries a code that it lacks.
@@ -246,7 +247,8 @@ class _Load:
         return [one for several in concurrently(self._workspace.spark, *updates) for one in several]
 
     def _code_survivors(self) -> DataFrame:
-        return LocationCoder(self._nodes).assign(self._marked(self._prepared).where("_survives"))
+        survivors = chosen_rows(self._prepared, self._marked.where("_survives"))
+        return LocationCoder(self._nodes).assign(survivors)
 
     def _write_register(self, coded: DataFrame, theme: str) -> list[Written]:
         register, written = self._layout(coded.where(F.col("thematic_area") == theme), theme), []
@@ -256,14 +258,10 @@ class _Load:
         return [*written, self._workspace.write(register_output(register, theme))]
 
     def _write_reports(self) -> tuple[DataFrame, Written]:
-        changes = (
-            self._marked(self._rows)
-            .groupBy("source_file")
-            .agg(
-                F.expr("count_if(NOT _is_update) AS new_records"),
-                F.expr("count_if(_is_update) AS updated_records"),
-                F.expr("count(DISTINCT facility_id) AS facilities"),
-            )
+        changes = self._marked.groupBy("source_file").agg(
+            F.expr("count_if(NOT _is_update) AS new_records"),
+            F.expr("count_if(_is_update) AS updated_records"),
+            F.expr("count(DISTINCT facility_id) AS facilities"),
         )
         reports = checkpoint(self._checks.reports().join(changes, "source_file"))
         return reports, self._workspace.write(quality_output(reports, self._workspace))

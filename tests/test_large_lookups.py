@@ -10,6 +10,7 @@ from placekit.operators import enrolment, hierarchy_growth, quality, schools
 from placekit.operators.frames import checkpoint
 from placekit.operators.location_codes import LocationCoder
 from placekit.operators.location_master import PlaceValidator
+from placekit.operators.lookup import SERIAL, chosen_rows, with_serials
 from placekit.plans import maintenance, yearly
 from placekit.plans.workspace import Workspace
 from placekit.session import BROADCAST_BYTES
@@ -159,3 +160,11 @@ def test_villages_are_matched_by_their_position_alone(session, nodes):
     found = hierarchy_growth._anchors(nodes).probe(nodes, ["ids"], "found")
     assert found.where("found[0].position = position").count() == nodes.count()
     assert found.where("found[0].names IS NULL").count() == PLACES
+
+
+def test_chosen_rows_are_not_shuffled(session):
+    rows = checkpoint(with_serials(places(session).union(places(session))))
+    chosen = rows.where(f"{SERIAL} % 3 = 0")
+    kept = chosen_rows(rows, chosen.select(SERIAL))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert sorted(kept.collect()) == sorted(chosen.drop(SERIAL).collect())
