@@ -84,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
         if in_workspace:
             sub.add_argument("--workspace", required=True, help="folder of the stored results")
             sub.add_argument("--folder-per-file", action="store_true")
+            sub.add_argument("--compress", action=argparse.BooleanOptionalAction)
             with_settings(sub)
         return sub
 
@@ -171,7 +172,8 @@ def _parser() -> argparse.ArgumentParser:
 def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
     seed = Tables(spark, options.seed) if options.seed else None
     rules = _rules(spark, options) if options.settings else None
-    return Workspace(spark, options.workspace, seed, rules, options.folder_per_file)
+    layout = options.folder_per_file, options.compress
+    return Workspace(spark, options.workspace, seed, rules, *layout)
 
 
 def _rules(spark: SparkSession, options: argparse.Namespace) -> Rules:
