@@ -3,7 +3,11 @@
 import csv
 import gzip
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
+
+from placekit.operators.frames import stage
 from placekit.operators.schools import PRIMARY_ENROLMENT
 from placekit.plans import yearly
 from placekit.plans.workspace import SCHOOL_REGISTER, Workspace
@@ -34,3 +38,8 @@ def test_a_large_seed_gives_the_same_csv_in_gzip_files(spark, small, tmp_path):
         assert unpacked and unpacked == records(plain, name, "*.csv", open)
         assert rows_of(packed.read(name)) == rows_of(plain.read(name))
     assert packed.read("reports/processing").count() == plain.read("reports/processing").count() > 0
+
+
+def test_staged_rows_are_packed_with_zstd(spark):
+    (part,) = stage(spark.range(100, numPartitions=1)).inputFiles()
+    assert pq.read_metadata(urlparse(part).path).row_group(0).column(0).compression == "ZSTD"
