@@ -20,6 +20,7 @@ from placekit.operators import registers, schools
 from placekit.operators.frames import blank_missing_text, checkpoint, concurrently, stage, union_all
 from placekit.operators.location_codes import LocationCoder
 from placekit.operators.location_master import PlaceValidator, place_advice
+from placekit.operators.lookup import SERIAL, chosen_rows, with_serials
 from placekit.operators.places import clean_places
 from placekit.operators.schools import ANY_ENROLMENT, EXAM, FILE, SchoolJob
 from placekit.plans.school_register import RegisterUpdate
@@ -38,7 +39,7 @@ class SchoolUpsert:
     def __init__(self, rows: DataFrame, jobs: Sequence[SchoolJob], workspace: Workspace):
         def extract() -> tuple[DataFrame, DataFrame]:
             extraction = schools.extract(rows, jobs, workspace.rules)
-            return extraction.files, checkpoint(extraction.schools)
+            return extraction.files, checkpoint(with_serials(extraction.schools))
 
         (self._files, self._schools), self._validator = concurrently(
             workspace.spark, extract, workspace.validator
@@ -46,12 +47,14 @@ class SchoolUpsert:
         self._labels = {job.name: job.report_label for job in jobs}
         self._register = RegisterUpdate(workspace, self._schools)
         self._upsert = registers.Upsert(self._schools, [self._register.at_stake], ["facility_id"])
+        claims = self._schools.select(SERIAL, *FILE, "_batch", "facility_id")
+        self._marked = checkpoint(self._upsert.mark(claims).drop("_batch", "facility_id"))
 
     def reports(self) -> DataFrame:
         """Per file: its records, and how many of its schools are new, updates and invalid."""
         # Counted apart, so that each join carries only its own key.
-        marked, checked = self._upsert.mark(self._schools), self._validator.check(self._schools)
-        counts = marked.groupBy(*FILE).agg(
+        checked = self._validator.check(self._schools)
+        counts = self._marked.groupBy(*FILE).agg(
             F.expr("count(*) AS schools"),
             F.expr("count_if(NOT _is_update) AS new_schools"),
             F.expr("count_if(_is_update) AS updated_schools"),
@@ -71,7 +74,7 @@ class SchoolUpsert:
 
         An entry that ``_is_added`` has its school's row id.
         """
-        survivors = self._upsert.mark(self._schools).where("_survives")
+        survivors = chosen_rows(self._schools, self._marked.where("_survives"))
         columns = (name for name in survivors.columns if name in REGISTER_COLUMNS)
         survivors = stage(survivors.select("row_id", *columns))
         added = schools.as_register_entries(survivors, coder, among=self._schools)

@@ -11,6 +11,7 @@ from placekit.operators.frames import checkpoint
 from placekit.operators.location_codes import LocationCoder
 from placekit.operators.location_master import PlaceValidator
 from placekit.operators.lookup import SERIAL, chosen_rows, with_serials
+from placekit.operators.ordering import numbered
 from placekit.plans import maintenance, yearly
 from placekit.plans.workspace import Workspace
 from placekit.session import BROADCAST_BYTES
@@ -168,3 +169,12 @@ def test_chosen_rows_are_not_shuffled(session):
     kept = chosen_rows(rows, chosen.select(SERIAL))
     assert "hashpartitioning" not in plan_of(kept)
     assert sorted(kept.collect()) == sorted(chosen.drop(SERIAL).collect())
+
+
+def test_only_crowded_groups_are_cut_into_slices(large_spark):
+    rows = large_spark.range(PLACES).selectExpr("id", "id div 2 pair", "greatest(id, 299) own")
+    in_pairs = numbered(rows, ["pair"], ["id"], "number")
+    assert "Join" not in plan_of(in_pairs)
+    assert in_pairs.where("number = id % 2 + 1").count() == PLACES
+    one_crowd = numbered(rows, ["own"], ["id"], "number")
+    assert one_crowd.where("number = if(id < 300, id + 1, 1)").count() == PLACES
