@@ -66,36 +66,39 @@ def extract(rows: DataFrame, jobs: Sequence[SchoolJob], rules: Rules) -> Extract
     """Find the schools in rows whose column ``job`` names one of the jobs.
 
     Rows are grouped as written and cleaned afterwards, so the yearly rows pass through
-    one plain aggregation and no text function.
+    one plain aggregation. Its groups are the schools already, unless a job takes the first parish.
     """
+    by_use = {job.name: job.parish for job in jobs}
+    parish = F.when(mapped("job", by_use) != "ignored", present("parish")).alias("parish")
     has_grades = {
         level: any_value([grade for grade in grades if grade in rows.columns])
         for level, grades in (("primary", PRIMARY_GRADES), ("secondary", SECONDARY_GRADES))
     }
-    spellings = rows.groupBy(*FILE, *SCHOOL_COLUMNS).agg(
+    spellings = rows.groupBy(*FILE, *_IDENTITY, parish).agg(
         F.min("row_id").alias("row_id"),
         F.count("*").alias("records"),
         F.expr("min(if(year IS NULL, NULL, row_id)) AS year_row"),
         F.expr("min_by(year, if(year IS NULL, NULL, row_id)) AS first_year"),
         *(F.bool_or(has).alias(level) for level, has in has_grades.items()),
     )
-    spellings = checkpoint(spellings.withColumns({name: present(name) for name in SCHOOL_COLUMNS}))
+    spellings = checkpoint(spellings.withColumns({name: present(name) for name in _IDENTITY}))
     files = Summary(_describe_files(spellings, jobs), FILE)
     usable = (
         files.onto(spellings)
         .dropna(subset=_IDENTITY)
         .where("parish IS NOT NULL OR parish_use != 'groups'")
-        .withColumn("grouping_parish", F.expr("if(parish_use = 'groups', parish, NULL)"))
     )
-    schools = aggregate(
-        usable,
-        [*FILE, "_batch", "institution_type", *_IDENTITY, "grouping_parish"],
-        F.expr("min(row_id) AS row_id"),
-        F.expr("sum(records) AS records"),
-        F.expr("min_by(first_year, year_row) AS first_year"),
-        F.expr("min_by(parish, if(parish IS NULL OR parish_use = 'ignored', NULL, row_id)) parish"),
-    )
-    cleaned = clean_places(schools.drop("grouping_parish"), rules)
+    keys = [*FILE, "_batch", "institution_type", *_IDENTITY]
+    if "first" in by_use.values():
+        usable = aggregate(
+            usable.withColumn("grouping_parish", F.expr("if(parish_use = 'groups', parish, NULL)")),
+            [*keys, "grouping_parish"],
+            F.expr("min(row_id) AS row_id"),
+            F.expr("sum(records) AS records"),
+            F.expr("min_by(first_year, year_row) AS first_year"),
+            F.expr("min_by(parish, if(parish IS NULL, NULL, row_id)) AS parish"),
+        )
+    cleaned = clean_places(usable.select(*keys, "row_id", "records", "first_year", "parish"), rules)
     keyed = compute_once(cleaned, {"facility_id": facility_id("school_name", "subcounty")})
     facts = files.table.selectExpr(*FILE, "file_records AS records", "first_district AS district")
     return Extraction(clean_places(facts, rules), keyed)

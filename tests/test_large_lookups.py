@@ -178,3 +178,12 @@ def test_only_crowded_groups_are_cut_into_slices(large_spark):
     assert in_pairs.where("number = id % 2 + 1").count() == PLACES
     one_crowd = numbered(rows, ["own"], ["id"], "number")
     assert one_crowd.where("number = if(id < 300, id + 1, 1)").count() == PLACES
+
+
+def test_schools_that_parishes_tell_apart_are_grouped_once(spark, small):
+    tables, job = Tables(spark, small.folder), schools.EXAM
+    rows = tables.read("exam_results").withColumn("job", F.lit(job.name))
+    alone = schools.extract(rows, [job], tables.rules).schools
+    among_others = schools.extract(rows, schools.SCHOOL_JOBS, tables.rules).schools
+    assert "Aggregate" not in plan_of(alone)
+    assert sorted(alone.collect(), key=repr) == sorted(among_others.collect(), key=repr) != []
