@@ -15,6 +15,7 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 
 from placekit.llm.arrays import offsets_of, ranges
+from placekit.llm.memory import IdleCache
 from placekit.llm.texts import Words, split_chunks, word_hashes
 from placekit.llm.workers import text_function
 
@@ -26,7 +27,8 @@ _ENCODED_AT_ONCE = 128
 # A tokenizer is used chunk by chunk only if that changes none of the ids of this text.
 _PROBE = "It's 3.50,  isn't it?\n\nNew York, of the U.S.A.\t...Été  à\xa0 l'île.\r\n  x = 1 \n"
 
-_encoders: dict[tuple[type, str], ChunkEncoder] = {}
+# An encoder takes well over 100 MB, which the worker's next job may need.
+_encoders = IdleCache(seconds=10)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -61,9 +63,7 @@ class Tokenizer:
 
     def _encoder(self) -> ChunkEncoder:
         key = type(self), self.version
-        if key not in _encoders:
-            _encoders[key] = self._new_encoder(self._definition.value)
-        return _encoders[key]
+        return _encoders.get(key, lambda: self._new_encoder(self._definition.value))
 
     def _new_encoder(self, definition: bytes) -> ChunkEncoder:
         return JsonEncoder(definition, _SLOTS)
