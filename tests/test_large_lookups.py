@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from placekit.models import column_matcher
 from placekit.operators import enrolment, hierarchy_growth, quality, schools
 from placekit.operators.frames import checkpoint
-from placekit.operators.location_codes import LocationCoder
+from placekit.operators.location_codes import LocationCoder, known_places
 from placekit.operators.location_master import PlaceValidator
-from placekit.operators.lookup import SERIAL, chosen_rows, with_serials
+from placekit.operators.lookup import SERIAL, chosen_rows, with_own_values, with_serials
 from placekit.operators.ordering import numbered
 from placekit.plans import maintenance, yearly
 from placekit.plans.workspace import Workspace
@@ -187,3 +187,34 @@ def test_schools_that_parishes_tell_apart_are_grouped_once(spark, small):
     among_others = schools.extract(rows, schools.SCHOOL_JOBS, tables.rules).schools
     assert "Aggregate" not in plan_of(alone)
     assert sorted(alone.collect(), key=repr) == sorted(among_others.collect(), key=repr) != []
+
+
+def test_only_places_that_are_asked_for_enter_the_lookups(session, nodes):
+    few = with_strays(places(session).where("row_id < 30"))
+    assert known_places(nodes, few).count() < PLACES / 4
+    assert hierarchy_growth._anchors(nodes, hierarchy_growth.places_named(few)).entries < PLACES / 4
+    coder = LocationCoder(nodes)
+    assert sorted(coder.only_for(few).assign(few).collect()) == sorted(coder.assign(few).collect())
+
+
+def test_rows_get_their_own_values_without_a_shuffle(session):
+    rows = checkpoint(with_serials(places(session).limit(100).union(places(session).limit(100))))
+    values = rows.selectExpr(SERIAL, "nullif(row_id, 7) AS value")
+    found = with_own_values(rows, values, "value")
+    assert "hashpartitioning" not in plan_of(found)
+    assert found.where("value <=> nullif(row_id, 7)").count() == found.count() == 200
+
+
+@pytest.mark.parametrize("accepted", [0, 150, PLACES])
+def test_valid_rows_are_counted_as_they_are_checked(spark, session, accepted):
+    for each in (spark, session):
+        validator, rows = PlaceValidator(places(each).limit(accepted)), with_strays(places(each))
+        assert validator.count_valid(rows) == validator.check(rows).where("is_valid").count() > 0
+        assert validator.count_valid(rows.limit(0)) == 0
+
+
+def test_new_villages_are_not_joined_with_themselves(session):
+    rows = places(session).withColumn("parish", F.lit("Pa"))
+    added = hierarchy_growth.new_nodes(rows)
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(added))
+    assert added.where("size(position) = 4").select("code").distinct().count() == PLACES
