@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from placekit.models import column_matcher
-from placekit.operators import enrolment, hierarchy_growth, quality, schools
+from placekit.operators import enrolment, hierarchy_growth, quality, registers, schools
 from placekit.operators.frames import checkpoint
-from placekit.operators.location_codes import LocationCoder, known_places
+from placekit.operators.location_codes import LocationCoder, assign_in_turn, known_places
 from placekit.operators.location_master import PlaceValidator
 from placekit.operators.lookup import SERIAL, chosen_rows, with_own_values, with_serials
 from placekit.operators.ordering import numbered
@@ -218,3 +218,18 @@ def test_new_villages_are_not_joined_with_themselves(session):
     added = hierarchy_growth.new_nodes(rows)
     assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(added))
     assert added.where("size(position) = 4").select("code").distinct().count() == PLACES
+
+
+def test_a_small_batch_is_coded_in_turn_without_a_shuffle(session, nodes):
+    few = places(session).where("row_id < 3").withColumn("_batch", F.lit(1))
+    coded = assign_in_turn(few, nodes)
+    assert "hashpartitioning" not in plan_of(coded)
+    assert sorted(coded.collect()) == sorted(LocationCoder(nodes).assign(few).collect())
+
+
+def test_only_added_entries_are_shuffled_to_be_numbered(session):
+    rows = places(session).withColumn("is_new", F.expr("if(row_id = 1, NULL, row_id % 100 = 0)"))
+    entries = registers.appended(rows, "is_new", keep_gaps=False)
+    assert re.search(r"(?s)Union.*Filter.*Window", plan_of(entries))
+    expected = f"if(is_new, {PLACES} + row_id div 100, row_id)"
+    assert entries.where(f"_stored_id = {expected}").count() == entries.count() == PLACES
