@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CACHED_VALUES = 1 << 14
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -70,6 +71,35 @@ def find_sorted(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return positions
 
 
+class HashIndex:
+    """Distinct 64-bit integers in any order, in a mostly empty table with linear probing."""
+
+    def __init__(self, known: np.ndarray):
+        # An empty slot holds -1, which must be a position too.
+        self._known, self._bits = np.append(known, np.int64(0)), (3 * len(known) + 1).bit_length()
+        self._slots = np.full(1 << self._bits, -1, np.int32)
+        due, at = np.arange(len(known), dtype=np.int32), self._first_slots(known)
+        while len(due):
+            held = self._slots[at]
+            self._slots[at] = np.where(held < 0, due, held)
+            lost = np.flatnonzero(self._slots[at] != due)
+            due, at = due[lost], at[lost] + 1 & len(self._slots) - 1
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The position of each wanted value among the known ones, or -1."""
+        at = self._first_slots(wanted)
+        positions = self._slots[at].astype(np.intp)
+        due = np.flatnonzero((positions >= 0) & (self._known[positions] != wanted))
+        while len(due):
+            at[due] = further = at[due] + 1 & len(self._slots) - 1
+            positions[due] = found = self._slots[further]
+            due = due[(found >= 0) & (self._known[found] != wanted[due])]
+        return positions
+
+    def _first_slots(self, values: np.ndarray) -> np.ndarray:
+        return (values.view(np.uint64) * _GOLDEN_RATIO >> 64 - self._bits).view(np.int64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit integers evenly and one to one, with the finaliser of SplitMix64."""
     values = values.view(np.uint64)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekit.llm import ngram_shards
-from placekit.llm.arrays import find_sorted, from_lists, offsets_of, ranges, row_numbers
+from placekit.llm.arrays import HashIndex, from_lists, offsets_of, ranges, row_numbers
 from placekit.llm.frames import scratch, stage, text_or_empty
 from placekit.llm.ngram_shards import END, FIRST_WORD, ROWS, START, SUMS, UNKNOWN, Smoothing
-from placekit.llm.texts import split_words, word_hashes
+from placekit.llm.texts import hashed_words
 from placekit.llm.workers import map_batches, map_texts
 
 # For counts of 1, 2 and more, where there is too little text to estimate discounts.
@@ -33,30 +33,32 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What every task knows of the words: the ``common`` ones' sorted hashes, and their codes.
+    """What every task knows of the words: the hashes of the ``common`` ones, in order of rank.
 
     If the model ``pools_rare`` words, a text comes with a list of its other ``known`` words.
     Otherwise an unknown word can keep its hash, for which no weight will be found.
     """
 
     common: np.ndarray
-    codes: np.ndarray
     order: int
     pools_rare: bool
 
+    @cached_property
+    def ranks(self) -> HashIndex:
+        """Finds the common words. Each worker builds it once, so it need not be broadcast."""
+        return HashIndex(self.common)
+
     def is_common(self, codes: np.ndarray) -> np.ndarray:
         """Which codes are ranks or marks, and not hashes."""
         return codes.view(np.uint64) < FIRST_WORD + len(self.common)
 
     def encode(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The codes of all words, and the texts' offsets."""
-        words = split_words(texts["text"])
-        codes = word_hashes(words.vocabulary).view(np.int64)
-        found = find_sorted(self.common, codes)
+        hashes, offsets = hashed_words(texts["text"])
+        ranks = self.ranks.find(hashes)
         if self.pools_rare:
-            codes[~np.isin(codes, from_lists(texts["known"])[0])] = UNKNOWN
-        codes[found >= 0] = self.codes[found[found >= 0]]
-        return codes[words.positions], words.offsets
+            hashes[~np.isin(hashes, from_lists(texts["known"])[0])] = UNKNOWN
+        return np.where(ranks < 0, hashes, FIRST_WORD + ranks), offsets
 
     def grams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams that end at each text's start, words and end, and the texts' offsets."""
@@ -106,8 +108,7 @@ def train(
         raise ValueError("need an order of 2 or more")
     spark, texts = documents.sparkSession, documents.select(text_or_empty().alias("text"))
     ranked, other_words, known, unknown, tokens = _choose_words(texts, common_words, min_count)
-    ranks = np.argsort(ranked)
-    words = Vocabulary(ranked[ranks], FIRST_WORD + ranks, order, pools_rare=unknown > 0)
+    words = Vocabulary(ranked, order, pools_rare=unknown > 0)
     vocabulary, shards = spark.sparkContext.broadcast(words), 1 + tokens // shard_grams
 
     counts = _count(with_known_words(texts, vocabulary, other_words), vocabulary, shards)
@@ -142,11 +143,10 @@ def with_known_words(
         return texts.withColumn("known", none)
 
     def uncommon_words(batch: pa.RecordBatch) -> dict:
-        words = split_words(batch["text"])
-        hashes = word_hashes(words.vocabulary).view(np.int64)
-        is_due = (find_sorted(vocabulary.value.common, hashes) < 0)[words.positions]
-        digests = batch["digest"].to_numpy()[row_numbers(words.offsets)]
-        return {"digest": digests[is_due], "word": hashes[words.positions[is_due]]}
+        hashes, offsets = hashed_words(batch["text"])
+        is_due = vocabulary.value.ranks.find(hashes) < 0
+        digests = batch["digest"].to_numpy()[row_numbers(offsets)]
+        return {"digest": digests[is_due], "word": hashes[is_due]}
 
     texts = texts.withColumn("digest", F.xxhash64("text"))
     uses = map_texts(texts, uncommon_words, "digest long, word long")
@@ -166,17 +166,17 @@ def _choose_words(
         totals = ("count(*)", f"count_if(seen >= {min_count})", "coalesce(sum(seen), 0)")
         distinct, known, tokens = counts.selectExpr(*totals).first()
         words = counts.where(F.col("seen") >= min_count)
-        common = words.orderBy(F.desc("seen"), "word").limit(common_words).select("word")
-        hashes = common.toArrow()["word"].to_numpy()
+        common = keep(words.orderBy(F.desc("seen"), "word").limit(common_words))
+        ranked = common.toArrow().sort_by([("seen", "descending"), ("word", "ascending")])
+        hashes = ranked["word"].to_numpy()
         others = words.select("word").join(common, "word", "left_anti")
         others = stage(others) if common_words < known < distinct else None
     return hashes, others, known, distinct - known, tokens
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
-    words = split_words(batch["text"])
-    seen = np.bincount(words.positions, minlength=len(words.vocabulary))
-    return {"word": word_hashes(words.vocabulary).view(np.int64)[seen > 0], "seen": seen[seen > 0]}
+    words, seen = np.unique(hashed_words(batch["text"])[0], return_counts=True)
+    return {"word": words, "seen": seen}
 
 
 def _count(texts: DataFrame, vocabulary: Broadcast[Vocabulary], shards: int) -> DataFrame:

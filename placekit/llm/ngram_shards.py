@@ -24,12 +24,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from placekit.llm.arrays import added_up, by_shard, row_numbers, run_offsets, scramble
-from placekit.llm.varints import from_varints, to_varints
+from placekit.llm.varints import from_sorted_table, from_varints, to_sorted_table, to_varints
 
 # These stand where a word has its code. The codes of common words begin at FIRST_WORD.
 NO_WORD, START, END, UNKNOWN, FIRST_WORD = range(5)
-# A row of a model holds entries of one kind about the n-grams of one length.
-COUNTS, QUESTIONS, ANSWERS, SUMS = range(4)
+# A row of a model holds entries of one kind about the n-grams of one length. MERGED counts and SUMS
+# are the bulk of what is stored, and each such row is a sorted table.
+COUNTS, QUESTIONS, ANSWERS, SUMS, MERGED = range(5)
 ROWS = "shard long, kind long, length long, origin long, entries binary"
 # Discounts are whole numbers of this part of a count, so that they add up alike in any order.
 UNIT = 1 << 20
@@ -108,7 +109,7 @@ def merge_counts(batches: Iterable[pa.RecordBatch], shard: int, order: int) -> p
     entries = _merged(waiting)
     counts = (np.minimum(level.count, 5) for level in _levels(entries)[1:])
     histograms = [np.bincount(count, minlength=6)[1:5].tolist() for count in counts]
-    row = _dealt(entries, np.full(entries.shape[1], shard), COUNTS, order, shard)
+    row = _stored(entries, order, shard, MERGED, order)
     return pa.record_batch({**row, "grams_by_count": [histograms]})
 
 
@@ -118,7 +119,7 @@ def ask(
     """For each shard's counts, its parts of the totals and reserves of contexts and words."""
     for row in (batch.slice(at, 1) for batch in counts for at in range(len(batch))):
         origin = row["shard"][0].as_py()
-        for length, level in enumerate(_levels(from_varints(row["entries"], order + 1)[0]), 1):
+        for length, level in enumerate(_levels(_counts(row, order)), 1):
             keys, key = level.keys()
             reserves = smoothing.reserves(level) if length > 1 else np.zeros_like(level.count)
             entries = np.vstack([keys, _summed(key, level.count), _summed(key, reserves)])
@@ -137,14 +138,14 @@ def answer(questions: pa.Table) -> pa.Table:
         askers = rows["origin"].to_numpy()[row_numbers(offsets)]
         results += [
             _dealt(sums.take(key, axis=1), askers, ANSWERS, length, shard),
-            _dealt(np.vstack([keys, sums]), np.full(keys.shape[1], shard), SUMS, length, shard),
+            _stored(np.vstack([keys, sums]), len(keys), shard, SUMS, length),
         ]
     return pa.concat_tables(map(pa.table, results))
 
 
 def key_sums(rows: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
     """The hashes, totals and reserves of the keys under which n-grams of a length were summed."""
-    entries, _ = from_varints(_rows_of(rows, SUMS, length)["entries"], _key_length(length) + 2)
+    entries = _loaded(_rows_of(rows, SUMS, length), _key_length(length), figures=2)
     return ending_hashes(entries[:-2])[-1], *entries[-2:]
 
 
@@ -165,7 +166,7 @@ def weights(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of all that a shard knows, and their weights."""
     parts = list(key_weights(shard, order, smoothing))
-    words, *longer = _levels(from_varints(_rows_of(shard, COUNTS, order)["entries"], order + 1)[0])
+    words, *longer = _levels(_counts(shard, order))
     chances = smoothing.word_chances(_answered(shard, words, shards)[0])
     for level in longer:
         total, reserve = _answered(shard, level, shards)
@@ -236,5 +237,23 @@ def _dealt(entries: np.ndarray, shard: np.ndarray, kind: int, length: int, origi
     }
 
 
+def _stored(entries: np.ndarray, keys: int, shard: int, kind: int, length: int) -> dict:
+    labels = {"shard": shard, "kind": kind, "length": length, "origin": shard}
+    row = {**labels, "entries": to_sorted_table(entries, keys)}
+    return {name: [value] for name, value in row.items()}
+
+
+def _loaded(rows: pa.Table | pa.RecordBatch, keys: int, figures: int) -> np.ndarray:
+    height = keys + figures
+    tables = (from_sorted_table(table.as_py(), height, keys) for table in rows["entries"])
+    return np.hstack([np.empty((height, 0), np.int64), *tables])
+
+
+def _counts(rows: pa.Table | pa.RecordBatch, order: int) -> np.ndarray:
+    """The counted n-grams in the rows, as they were dealt or as they were merged."""
+    dealt, _ = from_varints(_rows_of(rows, COUNTS, order)["entries"], order + 1)
+    return np.hstack([dealt, _loaded(_rows_of(rows, MERGED, order), order, figures=1)])
+
+
 def _rows_of(rows: pa.Table | pa.RecordBatch, kind: int, length: int) -> pa.Table | pa.RecordBatch:
     return rows.filter(pc.and_(pc.equal(rows["kind"], kind), pc.equal(rows["length"], length)))

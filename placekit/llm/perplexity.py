@@ -15,17 +15,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekit.llm import ngram_shards
 from placekit.llm.arrays import (
+    HashIndex,
     added_up,
     bounded_slices,
     by_shard,
-    find_sorted,
     from_lists,
     offsets_of,
     packed,
@@ -36,15 +35,15 @@ from placekit.llm.arrays import (
 from placekit.llm.frames import salted_join, stage, text_or_empty
 from placekit.llm.kneser_ney import NgramModel, Vocabulary, with_known_words
 from placekit.llm.ngram_shards import END, NO_WORD, START, ending_hashes, shard_of
-from placekit.llm.varints import from_varints, to_varints
+from placekit.llm.varints import compressed, decompressed, from_varints, to_varints
 from placekit.llm.workers import map_texts
 from placekit.operators.frames import union_all
 from placekit.operators.lookup import with_group_values
 
 # The load of the shards is estimated from one document in so many.
 _SAMPLED_ONE_IN = 50
-_REQUESTS = "shard long, copy long, documents array<long>, sizes array<long>, grams binary"
-_REQUEST_BYTES_AT_ONCE = 2 << 20
+_REQUESTS = "shard long, copy long, documents array<long>, sizes binary, grams binary"
+_GRAMS_AT_ONCE = 1 << 16
 _SUMS = {"document": "long", "weight": "double"}
 _PARTIAL_SUMS = ", ".join(["shard long", *(f"{name} array<{of}>" for name, of in _SUMS.items())])
 
@@ -184,12 +183,13 @@ def _deal_grams(
     task, documents = task[order], documents[order]
     task_runs, document_runs = run_offsets(task), run_offsets(task, documents)
     documents_of_tasks = np.searchsorted(document_runs, task_runs)
+    grams = to_varints(words.take(due[order], axis=1), task_runs).to_pylist()
     return {
         "shard": shard[order[task_runs[:-1]]],
         "copy": copy[order[task_runs[:-1]]],
         "documents": to_lists(documents[document_runs[:-1]], documents_of_tasks),
-        "sizes": to_lists(np.diff(document_runs), documents_of_tasks),
-        "grams": to_varints(words.take(due[order], axis=1), task_runs),
+        "sizes": to_varints(np.diff(document_runs)[None], documents_of_tasks),
+        "grams": pa.array(map(compressed, grams), pa.binary()),
     }
 
 
@@ -197,14 +197,16 @@ def _look_up(
     requests: pa.Table, order: int, known: np.ndarray, weights: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     # An n-gram that is not found has the position -1, and so the weight 0.
-    weights = np.append(weights, 0)
-    row_bytes = pc.binary_length(requests["grams"]).to_numpy()
-    for rows in (requests[part] for part in bounded_slices(row_bytes, _REQUEST_BYTES_AT_ONCE)):
-        words, _ = from_varints(rows["grams"], order)
+    index, weights = HashIndex(known), np.append(weights, 0)
+    sizes, offsets = from_varints(requests["sizes"], 1)
+    row_grams = np.diff(offsets_of(sizes[0])[offsets])
+    for part in bounded_slices(row_grams, _GRAMS_AT_ONCE):
+        rows = requests[part]
+        words, _ = from_varints(pa.array(map(decompressed, rows["grams"].to_pylist())), order)
         last, pair, *longer = ending_hashes(words)
         endings = np.where(words[-2] == NO_WORD, last, pair), *longer
-        each = sum(weights[find_sorted(known, hashes)] for hashes in endings)
-        starts = offsets_of(from_lists(rows["sizes"])[0])[:-1]
+        each = sum(weights[index.find(hashes)] for hashes in endings)
+        starts = offsets_of(sizes[0, offsets[part.start] : offsets[part.stop]])[:-1]
         yield from_lists(rows["documents"])[0], np.add.reduceat(each, starts)
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from placekit.llm.arrays import bounded_slices, offsets_of
+from placekit.llm.arrays import bounded_slices, offsets_of, scramble
 
 # Working arrays take some tens of times the bytes of their texts.
 _SLICE_BYTES = 1 << 20
@@ -21,6 +21,14 @@ _BYTE_KINDS[list(b" \t\r\n")] = _SPACE
 _BYTE_KINDS[list(b".,")] = _STOP
 _BYTE_KINDS[[code for code in range(128) if chr(code).isalnum()]] = _ALPHANUMERIC
 
+# The white space beyond ASCII, by the number of its bytes and as the number that they make.
+_WIDE_SPACES = {
+    size: [int.from_bytes(chr(code).encode(), "little") for code in codes if chr(code).isspace()]
+    for size, codes in ((2, range(0x80, 0x800)), (3, range(0x800, 0x3001)))
+}
+# Words of up to so many bytes are hashed side by side, eight bytes at a time.
+_SHORT_WORD = 32
+
 
 class Words(NamedTuple):
     """The words of several texts, as positions in a vocabulary, with each text's offset."""
@@ -53,6 +61,34 @@ def split_words(texts: pa.Array) -> Words:
     return Words(positions[is_word], offsets, words.dictionary)
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word that :func:`split_words` finds, and each text's offset.
+
+    No word is copied out of its text, which makes this several times as fast.
+    """
+    data, offsets = text_bytes(texts)
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    in_word = (data - 0x09 > 4) & (data - 0x1C > 4)
+    leads = np.flatnonzero(data >= 0xC2)
+    for size, spaces in _WIDE_SPACES.items():
+        found = leads[np.isin(eights[leads].view(np.int64) & 256**size - 1, spaces)]
+        in_word[found[:, None] + np.arange(size)] = False
+    is_joined = np.zeros(len(data) + 1, bool)
+    is_joined[1:-1] = in_word[1:] & in_word[:-1]
+    is_joined[offsets] = False
+    starts = np.flatnonzero(in_word & ~is_joined[:-1])
+    sizes = np.flatnonzero(in_word & ~is_joined[1:]) + 1 - starts
+
+    hashes, due = scramble(sizes), slice(None)
+    for at in range(0, _SHORT_WORD, 8):
+        beyond = np.maximum(at + 8 - sizes[due], 0).view(np.uint64)
+        hashes[due] = scramble(hashes[due] + (eights[starts[due] + at] << 8 * beyond))
+        due = np.flatnonzero(sizes > at + 8)
+    long_words = (data[start : start + size] for start, size in zip(starts[due], sizes[due]))
+    hashes[due] = np.fromiter(map(xxh3_64_intdigest, long_words), np.uint64, len(due))
+    return hashes.view(np.int64), np.searchsorted(starts, offsets)
+
+
 def split_chunks(texts: pa.Array, is_joined: np.ndarray | None = None) -> Words:
     """Cut texts without loss into chunks: each word with the white space in front of it.
 

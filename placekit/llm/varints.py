@@ -8,6 +8,7 @@ import pyarrow as pa
 from placekit.llm.arrays import from_binaries, offsets_of, to_binaries
 
 _BITS, _LOW, _MORE = 7, 0x7F, 0x80
+_SIZE_BYTES = 4
 
 
 def to_varints(entries: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
@@ -43,3 +44,42 @@ def from_varints(
         values[longer] |= (byte & _LOW).astype(np.uint64) << _BITS * at
         longer, at = longer[byte > _LOW], at + 1
     return values.view(np.int64).reshape(-1, height).T, np.searchsorted(bounds, offsets) // height
+
+
+def compressed(data: bytes) -> bytes:
+    """Varints under zstd, which gives frequent bytes short codes. A shuffle's LZ4 does not."""
+    return len(data).to_bytes(_SIZE_BYTES) + pa.compress(data, "zstd", asbytes=True)
+
+
+def decompressed(data: bytes) -> bytes:
+    """What :func:`compressed` was given."""
+    size = int.from_bytes(data[:_SIZE_BYTES])
+    return pa.decompress(data[_SIZE_BYTES:], size, "zstd", asbytes=True)
+
+
+def to_sorted_table(entries: np.ndarray, keys: int) -> bytes:
+    """A large table whose order does not matter, in about half the bytes of :func:`to_varints`.
+
+    The entries are sorted by their first ``keys`` numbers, the last of them foremost. While all
+    keys before it stay the same, a key is stored as its step from the previous entry. Numbers of
+    one meaning then lie together, and are compressed.
+    """
+    steps = entries.take(np.lexsort(entries[:keys].view(np.uint64)), axis=1)
+    is_continued = np.ones_like(steps[0, 1:], bool)
+    for key in steps[:keys][::-1]:
+        step = np.diff(key)
+        np.copyto(key[1:], step, where=is_continued)
+        is_continued &= step == 0
+    data = b"".join(to_varints(row[None], np.array([0, len(row)]))[0].as_py() for row in steps)
+    return compressed(data)
+
+
+def from_sorted_table(table: bytes, height: int, keys: int) -> np.ndarray:
+    """The entries that :func:`to_sorted_table` was given, in its order."""
+    entries = from_varints(pa.array([decompressed(table)]), 1)[0].reshape(height, -1)
+    is_restart = np.arange(entries.shape[1]) == 0
+    for key in entries[:keys][::-1]:
+        restarts, sums = np.flatnonzero(is_restart), np.cumsum(key)
+        is_restart |= key != 0
+        key[:] = sums - (sums - key)[restarts].repeat(np.diff(restarts, append=len(key)))
+    return entries

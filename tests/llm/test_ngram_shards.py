@@ -2,12 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from placekit.llm import ngram_shards
-from placekit.llm.arrays import offsets_of
-from placekit.llm.varints import from_varints, to_varints
+from placekit.llm.arrays import HashIndex, offsets_of
+from placekit.llm.texts import hashed_words, split_words
+from placekit.llm.varints import from_sorted_table, from_varints, to_sorted_table, to_varints
 
 INTEGERS = st.integers(0, 20_000) | st.integers(-(2**63), 2**63 - 1)
 
@@ -25,6 +26,26 @@ def test_small_integers_take_few_bytes():
     assert packed == [b"\x00", b"\x7f", b"\x80\x01", b"\xac\x02", b"\xff" * 9 + b"\x01"]
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.integers(0, 2) | INTEGERS] * 4), max_size=20), st.integers(1, 3))
+def test_sorted_tables_give_back_their_entries(rows, keys):
+    entries = np.array(rows, np.int64).reshape(-1, 4).T
+    found = from_sorted_table(to_sorted_table(entries, keys), 4, keys)
+    assert sorted(map(tuple, found.T.tolist())) == sorted(rows)
+
+
+def test_merged_counts_take_far_fewer_bytes_than_dealt_ones():
+    # Made up for the test: word ranks that follow Zipf's law.
+    grams = (50_000 ** np.random.default_rng(0).random((3, 100_000))).astype(np.int64) + 4
+    dealt = pa.record_batch(ngram_shards.deal_counts(grams, 1))
+    merged = ngram_shards.merge_counts([dealt], 0, 3)
+    assert merged["entries"].nbytes < 0.55 * dealt["entries"].nbytes
+
+    smoothing = ngram_shards.Smoothing(dict.fromkeys((2, 3), (0.5, 0.75, 1.5)), min_count=1)
+    one, other = (list(ngram_shards.ask([rows], 3, 1, smoothing)) for rows in (dealt, merged))
+    assert one == other
+
+
 def test_a_hot_context_is_spread_over_all_shards_and_summed_from_one_entry_of_each():
     shards, followers = 8, 8000
     grams = np.stack([np.full(followers, 10), np.full(followers, 11), 12 + np.arange(followers)])
@@ -38,3 +59,21 @@ def test_a_hot_context_is_spread_over_all_shards_and_summed_from_one_entry_of_ea
     _, total, reserve = ngram_shards.key_sums(ngram_shards.answer(about_context), 3)
     assert total.tolist() == [2 * followers]
     assert reserve.tolist() == [0.75 * followers * ngram_shards.UNIT]
+
+
+@given(st.lists(INTEGERS, unique=True, max_size=60), st.lists(INTEGERS, max_size=20))
+def test_a_hash_index_finds_the_known_values_and_no_others(known, others):
+    wanted = [*others, *known, 0]
+    found = HashIndex(np.array(known, np.int64)).find(np.array(wanted, np.int64))
+    assert found.tolist() == [known.index(value) if value in known else -1 for value in wanted]
+
+
+def test_hashed_words_are_the_split_words():
+    marks = [chr(code) for code in (*range(0x3100), 0xFEFF, 0x1F600)]
+    sizes = [f"{'a' * size}{end}" for size in range(42) for end in ("", "b", "\0", "é")]
+    texts = pa.array([None, "", *(f"a{mark}b {mark}" for mark in marks), " ".join(sizes), *sizes])
+    for part in (texts, texts[5:], texts[:2], texts[:0]):
+        (hashes, offsets), words = hashed_words(part), split_words(part)
+        assert offsets.tolist() == words.offsets.tolist()
+        pairs = set(zip(hashes.tolist(), words.positions.tolist()))
+        assert len(pairs) == len(set(hashes.tolist())) == len(set(words.positions.tolist()))
